@@ -1,0 +1,187 @@
+"""Exact Gaussian maximum likelihood for ARIMA(1,1,1) with drift.
+
+The differences d of a series follow z(t) = phi*z(t-1) + e(t) + theta*e(t-1), where z = d - mu. Passing
+d, a unit impulse and a run of ones through the filter 1/(1 + theta*B) gives a, h and b with
+
+    a(t) - phi*a(t-1) = mu*(1 - phi)*b(t) + (mu*phi + u)*h(t) + e(t).
+
+Here u is all that the time before the series contributes; its variance is sigma2*(phi + theta)^2 /
+(1 - phi^2). For a given theta the likelihood thus depends on the data only through the inner products
+of a, h and b. These are polynomials in theta, so a fit is a global search along one axis and takes
+about a tenth of a millisecond.
+"""
+
+import numpy as np
+
+from viewcast.kernels.padding import Series, lengths_of, side_by_side
+
+# Grid position k stands for theta = -cos(k*pi/GRID_STEPS). The nodes crowd towards -1 and 1, where
+# the peaks of the likelihood are narrowest.
+GRID_STEPS = 64
+THETA_LIMIT = 1 - 1e-4
+PHI_LIMIT = 1 - 1e-7
+# Keeps the likelihood finite for a series that the model reproduces without error.
+LEAST_SQUARED_ERROR = 1e-30
+
+
+def estimate(differences: Series) -> np.ndarray:
+    """The rows mu, phi and theta that maximise each series' likelihood."""
+    sides = 8 * np.ceil(np.sqrt(lengths_of(differences)) / 8).astype(int)
+    estimates = np.empty((3, len(differences)))
+    # A series is padded by its own length alone, so that its neighbours cannot change even the last bit.
+    for side in np.unique(sides):
+        members = np.flatnonzero(sides == side)
+        estimates[:, members] = _search(_Likelihood([differences[i] for i in members], side))
+    return estimates
+
+
+def one_step(differences: Series, mu, phi, theta, first_step=None, first_variance=None):
+    """Predict every difference, and one more, from all earlier ones (the innovations recursion).
+
+    Returns two time-by-series matrices: the predictions and their variances in units of sigma2. Given the
+    last entries of an earlier call as ``first_step`` and ``first_variance``, it carries on from there.
+    """
+    centred = side_by_side(differences) - mu
+    predicted, variance = np.empty((2, len(centred) + 1, len(differences)))
+    predicted[0] = 0 if first_step is None else first_step - mu
+    variance[0] = 1 + (phi + theta) ** 2 / (1 - phi**2) if first_variance is None else first_variance
+    for t, z in enumerate(centred):
+        gain = theta / variance[t]
+        predicted[t + 1] = phi * z + gain * (z - predicted[t])
+        variance[t + 1] = 1 + theta * (theta - gain)
+    return predicted + mu, variance
+
+
+def evaluate(differences: Series, mu, phi, theta) -> dict[str, np.ndarray]:
+    """The quality of the fit at given parameters, and the state from which forecasts continue."""
+    n, columns = lengths_of(differences), np.arange(len(differences))
+    predicted, variance = one_step(differences, mu, phi, theta)
+    squared = (side_by_side(differences) - predicted[:-1]) ** 2
+    rss, squares, log_determinant = (
+        terms.cumsum(axis=0)[n - 1, columns] for terms in (squared, squared / variance[:-1], np.log(variance))
+    )
+    return {
+        "sigma2": squares / n,
+        "loglik": gaussian_loglik(n, squares, log_determinant),
+        "rss": rss,
+        "fitted": [values[:size] for values, size in zip(predicted.T, n)],
+        "next_step": predicted[n, columns],
+        "next_variance": variance[n, columns],
+    }
+
+
+def standard_errors(differences: np.ndarray, mu: float, phi: float, theta: float) -> np.ndarray:
+    """From the inverse Hessian of the negative log-likelihood; NaN unless that is positive definite."""
+    steps = 1e-3 * np.array([np.std(differences) / len(differences) * 10, min(1 - abs(phi), 0.1), 0.03])
+    if steps[0] == 0:
+        return np.full(3, np.nan)
+    signs, moves = np.array([1, -1]), np.diag(steps)
+    points = [(mu, phi, theta) + s * row + r * column for row in moves for column in moves for s in signs for r in signs]
+    loglik = evaluate([differences] * len(points), *np.transpose(points))["loglik"].reshape(3, 3, 2, 2)
+    hessian = -(loglik @ signs @ signs) / 4
+    if np.linalg.eigvalsh(hessian)[0] <= 0:
+        return np.full(3, np.nan)
+    return steps * np.sqrt(np.diag(np.linalg.inv(hessian)))
+
+
+def gaussian_loglik(n, squares, log_determinant):
+    """The log-likelihood of ``n`` points at the best innovation variance, ``squares / n``."""
+    return -0.5 * (n * (np.log(np.maximum(squares, LEAST_SQUARED_ERROR) * (2 * np.pi / n)) + 1) + log_determinant)
+
+
+class _Likelihood:
+    """The likelihood along theta, for series of at most ``side**2`` differences."""
+
+    def __init__(self, differences: Series, side: int):
+        self.n, self.side = lengths_of(differences)[:, None], side
+        self.mean = np.array([d.sum() for d in differences])[:, None] / self.n
+        rows = np.zeros((len(differences), 3, side * side))
+        for (forwards, backwards, _), d, mean in zip(rows, differences, self.mean):
+            forwards[: len(d)] = backwards[len(d) - 1 :: -1] = d - mean
+        spectrum = np.fft.rfft(rows[:, 0], 2 * side * side)
+        lagged_products = np.fft.irfft(spectrum.real**2 + spectrum.imag**2)
+        self.squares, rows[:, 2] = lagged_products[:, :1], lagged_products[:, 1 : side * side + 1]
+        self.coefficients = rows.reshape(-1, 3 * side, side)
+
+    def best_at(self, positions: np.ndarray):
+        """Log-likelihood, mu, phi and theta of the best fit at each series' grid positions."""
+        theta = -THETA_LIMIT * np.cos(positions * (np.pi / GRID_STEPS))
+        terms = np.broadcast_arrays(self.n, theta, *self._regression(-theta))
+        rest_a, rest_both, rest_lag = terms[-3:]
+        phi = np.clip(rest_both / rest_lag, 1 / self.n - 1, 1 - 1 / self.n)
+        loglik, mu = _given_phi(phi, *terms)
+        # Least squares bounds the likelihood from above, which spares most positions the tuning of phi.
+        bound = gaussian_loglik(self.n, rest_a - rest_both**2 / rest_lag, 0)
+        hopeful = np.nonzero(bound >= loglik.max(axis=1, keepdims=True))
+        few = np.array([term[hopeful] for term in terms])
+        phi[hopeful] = _tune_phi(phi[hopeful], few)
+        loglik[hopeful], mu[hopeful] = _given_phi(phi[hopeful], *few)
+        return loglik, mu + self.mean, phi, theta
+
+    def _regression(self, rho: np.ndarray):
+        """Regress a and its lag on h and b: the inverse Gram matrix, the coefficients and what is left."""
+        low = np.vander(rho.ravel(), self.side, increasing=True).reshape(*rho.shape, -1)
+        high = np.vander(rho.ravel() ** self.side, self.side, increasing=True).reshape(low.shape)
+        blocks = (self.coefficients @ low.swapaxes(1, 2)).reshape(len(self.n), 3, self.side, -1)
+        forwards, a, carried = np.einsum("spbk,sbk->psk", blocks, np.ascontiguousarray(high.swapaxes(1, 2)))
+        h, once, twice = rho ** (self.n - 1), 1 / (1 - rho), 1 / (1 - rho * rho)
+        b, hh = (1 - rho * h) * once, (1 - (rho * h) ** 2) * twice
+        hb, bb = (b * b + hh) / 2, (self.n - rho * (2 * b - rho * hh)) * once**2
+        aa, ah = (self.squares + rho * (2 * carried - rho * a * a)) * twice, (forwards - rho * rho * h * a) * twice
+        ab, lag_lag, lag_h = -rho * once * (a * once + ah), aa - a * a, rho * (ah - a * h)
+        lag_b, scale = ab - a * b + lag_h, 1 / (hh * bb - hb * hb)
+        var_h, var_b, cov = bb * scale, hh * scale, -hb * scale
+        a_on_h, a_on_b = var_h * ah + cov * ab, cov * ah + var_b * ab
+        lag_on_h, lag_on_b = var_h * lag_h + cov * lag_b, cov * lag_h + var_b * lag_b
+        rest_a = aa - a_on_h * ah - a_on_b * ab
+        rest_both = carried + rho * lag_lag - a_on_h * lag_h - a_on_b * lag_b
+        rest_lag = np.maximum(lag_lag - lag_on_h * lag_h - lag_on_b * lag_b, LEAST_SQUARED_ERROR)
+        return hh, var_h, var_b, cov, a_on_h, a_on_b, lag_on_h, lag_on_b, rest_a, rest_both, rest_lag
+
+
+def _given_phi(phi, n, theta, hh, var_h, var_b, cov, a_on_h, a_on_b, lag_on_h, lag_on_b, rest_a, rest_both, rest_lag):
+    """The log-likelihood at the best mu and sigma2, and that mu."""
+    gap = 1 - phi
+    var_u = (phi + theta) ** 2 / (gap * (1 + phi))
+    on_h, on_b = a_on_h - phi * lag_on_h, a_on_b - phi * lag_on_b
+    # Both coefficients measure mu. Their disagreement, over its variance, adds to the sum of squares.
+    conflict = gap * on_h - phi * on_b
+    cov_h, cov_b = gap * (var_h + var_u) - phi * cov, gap * cov - phi * var_b
+    pull = conflict / (gap * cov_h - phi * cov_b)
+    squares = rest_a + phi * (phi * rest_lag - 2 * rest_both) + conflict * pull
+    return gaussian_loglik(n, squares, np.log(1 + var_u * hh)), on_h + on_b - pull * (cov_h + cov_b)
+
+
+def _tune_phi(phi: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """Newton steps on atanh(phi), until they promise no more gain."""
+    x, moving, limit = np.arctanh(phi), np.arange(len(phi)), np.arctanh(PHI_LIMIT)
+    for reach in np.geomspace(800, 200, 12):
+        around = _given_phi(np.tanh(x[moving] + [[-1e-3], [0], [1e-3]]), *terms[:, moving])[0]
+        offset, height = _vertex(*around, reach)
+        x[moving] = np.clip(x[moving] + 1e-3 * offset, -limit, limit)
+        moving = moving[height > around[1] + 1e-4]
+        if not len(moving):
+            break
+    return np.tanh(x)
+
+
+def _search(likelihood: _Likelihood) -> np.ndarray:
+    """Scan the whole grid, look closer at its two most promising places and settle on the higher."""
+    loglik = likelihood.best_at(np.arange(GRID_STEPS + 1)[None])[0]
+    mirrored = np.pad(loglik, ((0, 0), (1, 1)), mode="reflect")
+    offset, height = _vertex(mirrored[:, :-2], loglik, mirrored[:, 2:], reach=1)
+    # A second peak of nearly the same height goes before the flank of the first.
+    height[(loglik < mirrored[:, :-2]) | (loglik < mirrored[:, 2:])] -= 0.1
+    nodes = np.argpartition(height, -2, axis=1)[:, -2:]
+    peaks = nodes + np.take_along_axis(offset, nodes, axis=1)
+    closer = likelihood.best_at(np.hstack([peaks - 0.2, peaks, peaks + 0.2]))[0]
+    offset, height = _vertex(*np.hsplit(closer, 3), reach=2)
+    top = np.take_along_axis(peaks + 0.2 * offset, height.argmax(axis=1)[:, None], axis=1)
+    return np.hstack(likelihood.best_at(top)[1:]).T
+
+
+def _vertex(below, here, above, reach):
+    """Offset, in steps, and height of the top of the parabola through three evenly spaced values."""
+    slope, bend = (above - below) / 2, np.maximum(2 * here - below - above, 1e-14)
+    offset = np.clip(slope / bend, -reach, reach)
+    return offset, here + offset * (slope - offset * bend / 2)

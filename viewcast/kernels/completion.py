@@ -1,0 +1,38 @@
+"""Complete curves, given as the rows of a matrix with NaN in the gaps."""
+
+import numpy as np
+
+# Residuals are averaged with weights that fall by 1/e over each of these numbers of days.
+REACHES = (0.7, 2.0, 6.0, 20.0)
+
+
+def bridged(curves: np.ndarray, half_window: int = 7) -> np.ndarray:
+    """Fill each gap with a line between the local means at its ends; a row without any value becomes 0."""
+    known, days = ~np.isnan(curves), np.arange(curves.shape[1])
+    filled = np.nan_to_num(curves)
+    near = (np.abs(days[:, None] - days) <= half_window).astype(float)
+    local = (filled @ near) / (known @ near).clip(min=1)
+    for row, seen, means in zip(filled, known, local):
+        if seen.any():
+            row[~seen] = np.interp(days[~seen], days[seen], means[seen])
+    return filled
+
+
+def completed(curves: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Expected values on all days, given patterns (rows of ``basis``) whose weights have variance 1."""
+    known, days = ~np.isnan(curves), np.arange(curves.shape[1])
+    values, design = np.nan_to_num(curves), np.vstack([np.ones(len(days)), basis])
+    jitter = np.diff(curves) ** 2 / 2
+    noise = (np.nansum(jitter, axis=1) + 1e-6) / (np.isfinite(jitter).sum(axis=1) + 1e-3)
+    penalty = 10 * noise[:, None, None] * np.diag([1e-6] + [1.0] * len(basis))
+    weights = np.linalg.solve((known[:, None] * design) @ design.T + penalty, (values @ design.T)[:, :, None])
+    shared = weights[:, :, 0] @ design
+    residuals = (values - shared) * known
+    # Each row takes the reach that best predicts its own observed days from their neighbours.
+    best, least = np.zeros_like(values), (residuals**2).sum(axis=1)
+    for reach in REACHES:
+        near = np.exp(-np.abs(days[:, None] - days).clip(max=30 * reach) / reach) - np.eye(len(days))
+        local = (residuals @ near) / (known @ near + 0.1 * reach)
+        error = ((residuals - local) ** 2 * known).sum(axis=1)
+        best, least = np.where((error < least)[:, None], local, best), np.minimum(error, least)
+    return shared + best

@@ -1,0 +1,71 @@
+"""Parse the lines of the CSV export strictly, and say what is wrong with those that fail."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from viewcast.functions import csv_fields, vectors
+from viewcast.sources.export import Export
+
+
+def parse(export: Export) -> DataFrame:
+    """Add to every line its verdict, and to a good line its ``page`` and its array of ``views``.
+
+    ``reason`` is null for a good line, else the first that applies of ``empty_line``, ``bad_quoting``,
+    ``too_few_fields``, ``too_many_fields`` and ``not_a_number``. ``n_fields`` counts the fields where they
+    can be told apart, and ``bad_ds`` is the day of the first that is no number. ``line_text`` is kept for
+    bad lines only.
+    """
+    line, fields, expected = F.col("line_text"), F.col("fields"), len(export.days) + 1
+    cells, n_fields = F.slice(fields, 2, expected), F.array_size(fields)
+    sound = F.col("numeric") | csv_fields.has_sound_quoting(line)
+    reason = (
+        F.when(line == "", "empty_line")
+        .when(fields.isNull(), "bad_quoting")
+        .when(n_fields < expected, "too_few_fields")
+        .when(n_fields > expected, "too_many_fields")
+        .when(~F.col("numeric"), "not_a_number")
+    )
+    first_bad = F.array_position(F.transform(cells, csv_fields.is_number_or_empty), False).cast("int") - 1
+    good = F.isnull("reason")
+    return (
+        export.lines.withColumn("numeric", csv_fields.has_only_numbers(line))
+        .withColumn("fields", F.when((line != "") & sound, csv_fields.split_fields(line)))
+        .withColumn("reason", reason)
+        .withColumns(
+            {
+                "n_fields": n_fields,
+                "bad_ds": F.when(F.col("reason") == "not_a_number", vectors.date_at(export.days, first_bad)),
+                "page": F.when(good & (fields[0] != ""), fields[0]),
+                "views": F.when(good, F.transform(cells, lambda cell: F.when(cell != "", cell.cast("double")))),
+                "line_text": F.when(~good, line),
+            }
+        )
+        .drop("numeric", "fields")
+    )
+
+
+def repeated_pages(parsed: DataFrame) -> DataFrame:
+    """The pages that more than one good line has, with ``n_rows``."""
+    counts = parsed.where(F.isnotnull("page")).groupBy("page").agg(F.count("*").alias("n_rows"))
+    return counts.where("n_rows > 1")
+
+
+def with_key_checks(parsed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Also fail the well-formed lines whose page is missing or among ``repeated``."""
+    key_reason = F.when(F.isnull("page"), "missing_page").when(F.isnotnull("n_rows"), "repeated_page")
+    return parsed.join(repeated, "page", "left").withColumn("reason", F.coalesce("reason", key_reason)).drop("n_rows")
+
+
+def file_ledger(parsed: DataFrame) -> DataFrame:
+    """Per file with a non-empty line: its good and bad lines, and the empty cells and views of the good ones."""
+    views = F.col("views")
+    return (
+        parsed.where(~F.col("reason").eqNullSafe("empty_line"))
+        .groupBy("file_name")
+        .agg(
+            F.count(views).alias("n_good"),
+            F.count("reason").alias("n_bad"),
+            F.zeroifnull(F.sum(F.array_size(F.filter(views, F.isnull)))).alias("n_null"),
+            F.zeroifnull(F.sum(vectors.total(views))).alias("total_views"),
+        )
+    )
