@@ -1 +1 @@
-"""Column expressions: they take columns, return a column and never start a job."""
+"""Expressions on single rows, as columns or as SQL text. None of them starts a job."""

@@ -1,12 +1,8 @@
 """Forecast errors, information criteria and the distributions behind the statistical tests."""
 
-from math import factorial
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from viewcast.functions.vectors import add_up
-
 # The 97.5% quantile of the standard normal distribution.
 Z_95 = 1.959964
 # Response surfaces for the Dickey-Fuller test with a constant (MacKinnon 2010): for each level in
@@ -33,25 +29,19 @@ def from_log1p(x: Column) -> Column:
     return F.when(x < 0, 0.0).otherwise(F.expm1(x))
 
 
-def aic(loglik: Column, n_parameters: Column | int) -> Column:
-    return -2 * loglik + 2 * n_parameters
-
-
-def bic(loglik: Column, n_parameters: int, n_obs: Column) -> Column:
-    return -2 * loglik + n_parameters * F.ln(n_obs)
-
-
-def hqic(loglik: Column, n_parameters: int, n_obs: Column) -> Column:
-    return -2 * loglik + 2 * n_parameters * F.ln(F.ln(n_obs))
+def information_criteria(loglik: str, n_parameters: int, n_obs: str) -> dict[str, Column]:
+    """``aic``, ``bic`` and ``hqic``, which differ in what a parameter costs."""
+    costs = {"aic": "2", "bic": f"ln({n_obs})", "hqic": f"2 * ln(ln({n_obs}))"}
+    return {name: F.expr(f"-2 * {loglik} + {n_parameters} * {cost}") for name, cost in costs.items()}
 
 
-def dickey_fuller_critical_value(percent: int, n_obs: Column) -> Column:
-    return add_up(coefficient / n_obs**power for power, coefficient in enumerate(DICKEY_FULLER_SURFACES[percent]))
+def dickey_fuller_critical_value(percent: int, n_obs: str) -> Column:
+    return F.expr(" + ".join(f"{b}D / pow({n_obs}, {power})" for power, b in enumerate(DICKEY_FULLER_SURFACES[percent])))
 
 
-def chi_square_tail(statistic: Column, degrees: int) -> Column:
+def chi_square_tail(statistic: str, degrees: int) -> Column:
     """The upper tail probability. For even degrees of freedom it is a finite Poisson sum."""
     if degrees <= 0 or degrees % 2:
         raise ValueError(f"degrees of freedom must be even and positive, not {degrees}")
-    half = statistic / 2
-    return F.exp(-half) * add_up(half**k / float(factorial(k)) for k in range(degrees // 2))
+    horner = f"aggregate(sequence({degrees // 2}, 1), 0D, (sum, k) -> 1 + sum * {statistic} / 2 / k)"
+    return F.expr(f"exp(-{statistic} / 2) * {horner}")

@@ -1,13 +1,7 @@
-"""Expressions over arrays that hold one value per day.
-
-``t`` is a position in such an array, counted from 0. A position outside the array gives null, so a
-trailing statistic is null until its window is full.
-"""
+"""Expressions over arrays that hold one value per day. Positions in them count from 0."""
 
 from collections.abc import Iterable, Sequence
 from datetime import date
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,102 +9,45 @@ from pyspark.sql import functions as F
 
 def date_array(days: Sequence[date]) -> Column:
     """The days as one literal, which is far cheaper to plan than a literal per day."""
-    return F.from_json(F.lit(str([day.isoformat() for day in days])), "array<string>").cast("array<date>")
+    return F.expr(f"""CAST(from_json("{[day.isoformat() for day in days]}", 'array<string>') AS array<date>)""")
 
 
-def date_at(days: Sequence[date], t: Column) -> Column:
+def date_at(days: Sequence[date], t: Column | str) -> Column:
     return F.get(date_array(days), t)
 
 
-def elements(values: Column) -> Column:
+def elements(values: str, position: str, value: str) -> Column:
     """``posexplode`` for an array that is costly to compute.
 
     For a plain column Spark would infer a filter on its size, and compute the array once more for that.
     """
-    return F.posexplode(F.when(F.size(values) > 0, values))
-
-
-def scatter(entries: Column, size: Column | int, fill: Column, first: Column | int = 0) -> Column:
-    """An array of ``size`` cells from structs of ``t`` and ``views`` in ascending order of ``t``.
-
-    An entry goes to position ``t - first``, and all other positions hold ``fill``.
-    """
-
-    def with_gap_before(entry: Column, i: Column) -> Column:
-        free_from = F.coalesce(F.get(entries, i - 1)["t"] + 1, F.lit(first))
-        return F.array_append(F.array_repeat(fill, entry["t"] - free_from), entry["views"])
-
-    covered = F.zeroifnull(F.try_element_at(entries, F.lit(-1))["t"] + 1 - first)
-    up_to_last = F.coalesce(F.flatten(F.transform(entries, with_gap_before)), F.array())
-    return F.concat(up_to_last, F.array_repeat(fill, size - covered))
+    return F.expr(f"posexplode(IF(size({values}) > 0, {values}, NULL)) AS ({position}, {value})")
 
 
-def observed(cell: Column) -> Column:
+def observed(cell: Column | str) -> Column:
     """The cell, with NaN turned into null: both mean that nothing was counted."""
-    return F.nanvl(cell, F.lit(None).cast("double"))
+    return F.nanvl(cell, F.expr("double(NULL)"))
 
 
-def or_zero(cell: Column) -> Column:
+def or_zero(cell: Column | str) -> Column:
     return F.coalesce(observed(cell), F.lit(0.0))
 
 
-def zero_filled(cells: Column) -> Column:
+def zero_filled(cells: Column | str) -> Column:
     return F.transform(cells, or_zero)
 
 
-def total(cells: Column) -> Column:
+def total(cells: Column | str) -> Column:
     """The sum of the observed cells, 0 if there are none."""
     return F.aggregate(cells, F.lit(0.0), lambda so_far, cell: so_far + or_zero(cell))
 
 
-def totals_at(cells: Column, groups: Sequence[Sequence[int]]) -> Column:
+def totals_at(cells: Column | str, groups: Iterable[Sequence[int]]) -> Column:
     """One sum of observed cells for each group of positions, such as the days of each week."""
-    positions = F.from_json(F.lit(str([list(group) for group in groups])), "array<array<int>>")
-    return F.transform(positions, lambda group: F.aggregate(group, F.lit(0.0), lambda s, t: s + or_zero(cells[t])))
-
-
-def is_constant(values: Column) -> Column:
-    return F.array_min(values) == F.array_max(values)
-
-
-def without_last(values: Column, count: Column | int) -> Column:
-    return F.slice(values, 1, F.greatest(F.size(values) - count, F.lit(0)))
-
-
-def logs(values: Column) -> Column:
-    """Natural logarithms, null where a value is not positive."""
-    return F.transform(values, F.ln)
+    positions = F.expr(f"from_json('{[list(group) for group in groups]}', 'array<array<int>>')")
+    return F.transform(positions, lambda group: F.aggregate(group, F.lit(0.0), lambda s, t: s + or_zero(F.get(cells, t))))
 
 
-def differences(values: Column) -> Column:
+def differences(values: str) -> Column:
     """Each value minus the one before it; one element shorter than ``values``."""
-    return F.zip_with(F.slice(values, 2, F.size(values)), without_last(values, 1), lambda now, before: now - before)
-
-
-def add_up(terms: Iterable[Column]) -> Column:
-    return reduce(add, terms)
-
-
-def trailing_mean(values: Column, t: Column, window: int) -> Column:
-    """The mean of the ``window`` values that end at ``t``."""
-    return add_up(_trailing(values, t, window)) / window
-
-
-def trailing_std(values: Column, t: Column, window: int) -> Column:
-    """The sample standard deviation of the ``window`` values that end at ``t``.
-
-    It is computed from the distances to the last value, so a high level costs no precision.
-    """
-    last, *earlier = _trailing(values, t, window)
-    gaps = [(value - last).cast("double") for value in earlier]
-    return F.sqrt((add_up(gap**2 for gap in gaps) - add_up(gaps) ** 2 / window) / (window - 1))
-
-
-def trailing_median(values: Column, t: Column, window: int) -> Column:
-    """The exact median of the ``window`` values that end at ``t``."""
-    ordered = F.sort_array(F.slice(values, t - window + 2, window))
-    return F.when(t >= window - 1, (ordered[(window - 1) // 2] + ordered[window // 2]) / 2)
-
-
-def _trailing(values: Column, t: Column, window: int) -> list[Column]:
-    return [F.get(values, t - lag) for lag in range(window)]
+    return F.expr(f"transform(slice({values}, 2, greatest(size({values}), 0)), (value, t) -> value - {values}[t])")

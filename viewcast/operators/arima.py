@@ -36,29 +36,21 @@ def fit(screened: DataFrame, keep_fitted: bool = False) -> DataFrame:
         return dict(zip(TERMS, estimates)) | arima.evaluate(differences, *estimates)
 
     fields = [f"{name} double" for name in MODEL_FIELDS] + ["fitted array<double>"] * keep_fitted
-    n_obs, loglik = F.array_size("x") - 1, F.col("model.loglik")
-    return screened.withColumn("model", batched(fit_arima, ", ".join(fields), "x")).select(
-        *screened.columns,
-        "model.*",
-        n_obs.alias("n_obs"),
-        F.element_at("x", -1).alias("last_log"),
-        scores.aic(loglik, N_PARAMETERS).alias("aic"),
-        scores.bic(loglik, N_PARAMETERS, n_obs).alias("bic"),
-        scores.hqic(loglik, N_PARAMETERS, n_obs).alias("hqic"),
-    )
+    models = screened.withColumn("model", batched(fit_arima, ", ".join(fields), "x"))
+    flat = models.selectExpr(*screened.columns, "model.*", "array_size(x) - 1 AS n_obs", "element_at(x, -1) AS last_log")
+    return flat.withColumns(scores.information_criteria("loglik", N_PARAMETERS, "n_obs"))
 
 
 def residuals() -> Column:
     """The array of one-step errors of a model that was fitted with ``keep_fitted``."""
-    return F.zip_with(vectors.differences(F.col("x")), "fitted", lambda observed, fitted: observed - fitted)
+    return F.expr("transform(fitted, (expected, i) -> x[i + 1] - x[i] - expected)")
 
 
 def in_sample(screened: DataFrame) -> DataFrame:
     """One row per model and position ``t`` from 1, with the ``observed`` and ``fitted`` difference and ``residual``."""
     models = fit(screened, keep_fitted=True)
-    steps = models.select(*(name for name in models.columns if name != "fitted"), _each(F.col("fitted"), "fitted"))
-    observed = F.expr("x[i + 1] - x[i]")
-    return steps.withColumns({"t": F.col("i") + 1, "observed": observed, "residual": observed - F.col("fitted")})
+    steps = models.select(F.expr("* EXCEPT (fitted)"), vectors.elements("fitted", "i", "fitted"))
+    return steps.selectExpr("*", "i + 1 AS t", "x[t] - x[i] AS observed", "observed - fitted AS residual")
 
 
 def summary(screened: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,32 +64,29 @@ def summary(screened: DataFrame, keys: Sequence[str]) -> DataFrame:
         return {"coef": estimates, "std_err": errors, "p_value": two_sided}
 
     found = batched(summarise, "coef array<double>, std_err array<double>, p_value array<double>", "x")
-    terms = screened.withColumn("found", found).select(*keys, "found", _each(F.col("found.coef"), "coef"))
-    term, coef, error = F.get(F.lit(list(TERMS)), "i"), F.col("coef"), F.get("found.std_err", "i")
-    return terms.select(
+    terms = screened.withColumn("found", found).selectExpr(*keys, "found", "posexplode(found.coef) AS (i, coef)")
+    return terms.selectExpr(
         *keys,
-        term.alias("term"),
-        coef,
-        error.alias("std_err"),
-        F.try_divide(coef, error).alias("z_score"),
-        F.get("found.p_value", "i").alias("p_value"),
-        (coef - scores.Z_95 * error).alias("ci_low"),
-        (coef + scores.Z_95 * error).alias("ci_high"),
-        F.try_divide(F.when(term == "phi", 1).when(term == "theta", -1), coef).alias("root"),
+        f"array{TERMS}[i] AS term",
+        "coef",
+        "found.std_err[i] AS std_err",
+        "try_divide(coef, std_err) AS z_score",
+        "found.p_value[i] AS p_value",
+        f"coef - {scores.Z_95} * std_err AS ci_low",
+        f"coef + {scores.Z_95} * std_err AS ci_high",
+        "try_divide(CASE term WHEN 'phi' THEN 1 WHEN 'theta' THEN -1 END, coef) AS root",
     )
 
 
-def expected_log(horizon: Column) -> Column:
+def expected_log(horizon: str | int) -> Column:
     """A fitted model's expectation of ``x``, ``horizon`` days after its last day."""
-    mu, phi = F.col("mu"), F.col("phi")
-    return F.col("last_log") + horizon * mu + (F.col("next_step") - mu) * (1 - phi**horizon) / (1 - phi)
+    return F.expr(f"last_log + ({horizon}) * mu + (next_step - mu) * (1 - pow(phi, {horizon})) / (1 - phi)")
 
 
-def forecast_variance(horizon: Column) -> Column:
+def forecast_variance(horizon: str | int) -> Column:
     """The variance of the error of ``expected_log``."""
-    phi, theta = F.col("phi"), F.col("theta")
-    weights = F.transform(F.sequence(F.lit(0), horizon - 1), lambda j: (1 + (phi + theta) * (1 - phi**j) / (1 - phi)) ** 2)
-    return F.col("sigma2") * vectors.total(weights)
+    weight = "1 + (phi + theta) * (1 - pow(phi, j)) / (1 - phi)"
+    return F.expr(f"sigma2 * aggregate(sequence(0, {horizon} - 1), 0D, (sum, j) -> sum + pow({weight}, 2))")
 
 
 def forecast(models: DataFrame, days_ahead: int) -> DataFrame:
@@ -105,12 +94,11 @@ def forecast(models: DataFrame, days_ahead: int) -> DataFrame:
 
     The forecast is the median of the predictive distribution: it has no correction for the logarithm's bias.
     """
-    horizons = F.when(F.col("mu").isNotNull(), F.sequence(F.lit(1), F.lit(days_ahead)))
-    centre, margin = expected_log(F.col("horizon")), F.col("margin")
-    return (
-        models.withColumn("horizon", F.explode(horizons))
-        .withColumn("margin", scores.Z_95 * F.sqrt(forecast_variance(F.col("horizon"))))
-        .withColumns({"forecast": F.exp(centre), "lower_95": F.exp(centre - margin), "upper_95": F.exp(centre + margin)})
+    horizons = models.selectExpr("*", f"explode(IF(mu IS NULL, NULL, sequence(1, {days_ahead}))) AS horizon")
+    moments = horizons.withColumns({"centre": expected_log("horizon"), "variance": forecast_variance("horizon")})
+    margin = f"{scores.Z_95} * sqrt(variance)"
+    return moments.selectExpr(
+        "*", "exp(centre) AS forecast", f"exp(centre - {margin}) AS lower_95", f"exp(centre + {margin}) AS upper_95"
     )
 
 
@@ -142,17 +130,16 @@ def walk_forward(screened: DataFrame, holdout: int = HOLDOUT_DAYS, allow_zero: b
 
     fields = ", ".join(f"{name} array<double>" for name in (*TERMS, "step"))
     refits = screened.withColumn("refits", batched(backtest_arima, fields, "x", rows_per_call=math.ceil(400 / holdout)))
-    t = F.size("y") - holdout + F.col("i")
-    to_views = scores.from_log1p if allow_zero else F.exp
-    days = refits.select("*", F.posexplode_outer("refits.step").alias("i", "step")).select(
+    days = refits.selectExpr("*", "posexplode_outer(refits.step) AS (i, step)").selectExpr(
         *(name for name in screened.columns if name not in ("x", "y")),
-        t.alias("t"),
-        *(F.get(f"refits.{term}", "i").alias(term) for term in TERMS),
-        F.get("y", t).alias("actual"),
-        to_views(F.get("x", t - 1) + F.col("step")).alias("forecast"),
-        F.get("y", t - 1).alias("naive"),
+        f"size(y) - {holdout} + i AS t",
+        *(f"refits.{term}[i] AS {term}" for term in TERMS),
+        "y[t] AS actual",
+        "y[t - 1] AS naive",
+        "x[t - 1] + step AS forecast",
     )
-    return days.withColumn("ape", scores.percentage_error(F.col("forecast"), F.col("actual")))
+    forecast = (scores.from_log1p if allow_zero else F.exp)(F.col("forecast"))
+    return days.withColumns({"forecast": forecast, "ape": scores.percentage_error(forecast, F.col("actual"))})
 
 
 def order_search(screened: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -163,31 +150,22 @@ def order_search(screened: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     names = ("p", "q", "mu", "ar_1", "ar_2", "ma_1", "ma_2", "loglik")
     fields = ", ".join(f"{name} array<{'int' if name in ('p', 'q') else 'double'}>" for name in names)
-    fitted = screened.withColumn("fits", batched(fit_orders, fields, "x", rows_per_call=128)).select("*", "fits.*")
-
-    def ranking(model: Column) -> Column:
-        aic = scores.aic(model["loglik"], model["p"] + model["q"] + 2)
-        return F.struct(aic.alias("aic"), model["p"].alias("p"), model["q"].alias("q"))
-
-    model = F.col("model")
-    return (
-        fitted.select(*keys, (F.array_size("x") - 1).alias("n_obs"), F.arrays_zip(*names).alias("models"))
-        .withColumn("best", F.array_min(F.transform("models", ranking)))
-        .select("*", _each(F.col("models"), "model"))
-        .select(
-            *keys,
-            "model.p",
-            "model.q",
-            "n_obs",
-            "model.mu",
-            F.expr("slice(array(model.ar_1, model.ar_2), 1, model.p) AS ar"),
-            F.expr("slice(array(model.ma_1, model.ma_2), 1, model.q) AS ma"),
-            "model.loglik",
-            ranking(model)["aic"].alias("aic"),
-            F.expr("model.p = best.p AND model.q = best.q AS is_best"),
-        )
+    fits = screened.withColumn("fits", batched(fit_orders, fields, "x", rows_per_call=128)).selectExpr(
+        *keys,
+        "array_size(x) - 1 AS n_obs",
+        "fits",
+        "transform(fits.loglik, (loglik, i) -> -2 * loglik + 2 * (fits.p[i] + fits.q[i] + 2)) AS aics",
+    )
+    # The orders are listed by p and then by q, so the first least AIC is that of the smallest order.
+    return fits.selectExpr("*", "posexplode(fits.p) AS (i, p)").selectExpr(
+        *keys,
+        "p",
+        "fits.q[i] AS q",
+        "n_obs",
+        "fits.mu[i] AS mu",
+        "slice(array(fits.ar_1[i], fits.ar_2[i]), 1, p) AS ar",
+        "slice(array(fits.ma_1[i], fits.ma_2[i]), 1, q) AS ma",
+        "fits.loglik[i] AS loglik",
+        "aics[i] AS aic",
+        "i + 1 = array_position(aics, array_min(aics)) AS is_best",
     )
-
-
-def _each(array: Column, name: str) -> Column:
-    return vectors.elements(array).alias("i", name)

@@ -41,7 +41,7 @@ def cluster_profiles(profiles: DataFrame, k: int = N_CLUSTERS, seed: int = 0) ->
             kmeans = KMeans(k=k, seed=seed + attempt, initSteps=2 + attempt, maxIter=300, tol=2e-5)
             centres = [centre.tolist() for centre in kmeans.fit(points).clusterCenters()]
         centres = sorted(centres, key=lambda centre: sum(centre[5:])) or [[0.0] * len(WEEKDAYS)]
-        distances = F.array(*(_distance(profile, centre) for centre in centres))
+        distances = F.array(*(_distance(f"array({', '.join(f'{share!r}D' for share in centre)})") for centre in centres))
         assigned = profiles.withColumn("cluster", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
         means = aggregate_vectors(assigned, ["cluster"], "profile", len(WEEKDAYS), {"mean_profile": "avg({cell})"})
         found = means.withColumnRenamed("n_rows", "n_pages").toArrow()
@@ -49,9 +49,9 @@ def cluster_profiles(profiles: DataFrame, k: int = N_CLUSTERS, seed: int = 0) ->
         if found.num_rows == min(k, len(few)):
             break
     clusters = profiles.sparkSession.createDataFrame(found)
-    distance = _distance(profile, F.col("mean_profile")).alias("distance")
+    distance = _distance("mean_profile").alias("distance")
     return assigned.join(F.broadcast(clusters), "cluster").select("page", profile, "cluster", distance), clusters
 
 
-def _distance(profile: Column, centre: Column | list[float]) -> Column:
-    return F.sqrt(vectors.add_up((profile[weekday] - centre[weekday]) ** 2 for weekday in WEEKDAYS))
+def _distance(centre: str) -> Column:
+    return F.expr(f"sqrt({' + '.join(f'pow(profile[{day}] - {centre}[{day}], 2)' for day in WEEKDAYS)})")

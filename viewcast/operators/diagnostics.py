@@ -28,7 +28,7 @@ def stationarity(series: DataFrame, keys: Sequence[str], percent: int = 1, max_l
     test = batched(dickey_fuller, "used_lag int, n_obs int, adf_stat double, p_value double", "y")
     tested = series.withColumn("test", test).select(*keys, "test.*")
     critical = {
-        f"crit_{level}pct": scores.dickey_fuller_critical_value(level, F.col("n_obs"))
+        f"crit_{level}pct": scores.dickey_fuller_critical_value(level, "n_obs")
         for level in scores.DICKEY_FULLER_SURFACES
     }
     return tested.withColumns(critical).withColumn("is_stationary", F.col("adf_stat") <= F.col(f"crit_{percent}pct"))
@@ -51,12 +51,11 @@ def ljung_box(frame: DataFrame, residuals: Column, fitted_terms: int = 2, max_la
     def autocorrelate(values):
         return {"acf": correlation.autocorrelations(values, max_lag)}
 
-    n, acf = F.col("n_obs").cast("double"), F.col("acf")
-    weighted = F.aggregate(F.sequence(F.lit(1), F.lit(max_lag)), F.lit(0.0), lambda q, k: q + acf[k] ** 2 / (n - k))
+    q_stat = f"n_obs * (n_obs + 2D) * aggregate(sequence(1, {max_lag}), 0D, (q, k) -> q + acf[k] * acf[k] / (n_obs - k))"
     return (
         frame.withColumn("acf", batched(autocorrelate, "acf array<double>", residuals)["acf"])
-        .withColumn("q_stat", n * (n + 2) * weighted)
-        .withColumn("p_value", scores.chi_square_tail(F.col("q_stat"), max_lag - fitted_terms))
+        .withColumn("q_stat", F.expr(q_stat))
+        .withColumn("p_value", scores.chi_square_tail("q_stat", max_lag - fitted_terms))
     )
 
 
@@ -67,7 +66,7 @@ def cross_correlation(screened: DataFrame, key: str, members: Sequence[str], max
     """
     x, a, b, lag = F.col("x"), F.col("z_a"), F.col("z_b"), F.col("lag")
     drift = (F.element_at(x, -1) - x[0]) / (F.size(x) - 1)
-    centred = screened.where("status = 'ok'").select(key, F.transform(vectors.differences(x), lambda d: d - drift))
+    centred = screened.where("status = 'ok'").select(key, F.transform(vectors.differences("x"), lambda d: d - drift))
     partners = F.filter(F.lit(list(members)), lambda other: other > F.col(f"{key}_a"))
     left = centred.toDF(f"{key}_a", "z_a").withColumn(f"{key}_b", F.explode(partners))
     pairs = left.join(centred.toDF(f"{key}_b", "z_b"), f"{key}_b")

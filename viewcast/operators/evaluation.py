@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewcast.functions import scores, vectors
+from viewcast.functions import scores, windows
 from viewcast.operators.series import HOLDOUT_DAYS, LEAST_DAYS, MEAN_WINDOW, PAGE, each_day
 
 
@@ -29,23 +29,28 @@ def overlay(history: DataFrame, backtest: DataFrame, keys: Sequence[str]) -> Dat
     return history.join(backtest.select(*keys, "t", "forecast"), [*keys, "t"], "left")
 
 
-def simple_forecasts(y: Column, last: Column, horizon: Column | int = 1) -> dict[str, Column]:
-    """What four rules of thumb forecast up to a week after position ``last``."""
-    return {
-        "previous_day": F.get(y, last).cast("double"),
-        "previous_week": F.get(y, last + horizon - 7).cast("double"),
-        f"mean_{MEAN_WINDOW}": vectors.trailing_mean(y, last, MEAN_WINDOW),
-        f"median_{MEAN_WINDOW}": vectors.trailing_median(y, last, MEAN_WINDOW),
+def simple_forecasts(last: str, horizon: str | int = 1) -> dict[str, Column]:
+    """What four rules of thumb forecast for ``y``, up to a week after position ``last``."""
+    rules = {
+        "previous_day": f"double(get(y, {last}))",
+        "previous_week": f"double(get(y, {last} + {horizon} - 7))",
+        f"mean_{MEAN_WINDOW}": windows.mean("y", last, MEAN_WINDOW),
+        f"median_{MEAN_WINDOW}": windows.median("y", last, MEAN_WINDOW),
     }
+    return {name: F.expr(rule) for name, rule in rules.items()}
+
+
+def one_row_each(frame: DataFrame, kept: Sequence[str], forecasts: dict[str, Column], label: str) -> DataFrame:
+    """A row per row and named ``forecast``. Unlike ``unpivot`` this keeps the partitioning, which saves a shuffle."""
+    pairs = ", ".join(f"'{name}', {name}" for name in forecasts)
+    return frame.withColumns(forecasts).selectExpr(*kept, f"stack({len(forecasts)}, {pairs}) AS ({label}, forecast)")
 
 
 def baseline_scores(series: DataFrame, keys: Sequence[str] = PAGE, holdout: int = HOLDOUT_DAYS) -> DataFrame:
     """The one-day-ahead errors of ``simple_forecasts`` over the last ``holdout`` days of long enough series."""
-    y, t = F.col("y"), F.col("t")
-    start = F.when(F.size(y) >= LEAST_DAYS + holdout, F.size(y) - holdout).otherwise(F.size(y))
-    rules = simple_forecasts(y, t - 1)
-    days = each_day(series, start).withColumns({"actual": y[t], **rules})
-    forecasts = days.unpivot([*keys, "actual"], list(rules), "method", "forecast")
+    long_enough, rules = series.where(f"size(y) >= {LEAST_DAYS + holdout}"), simple_forecasts("t - 1")
+    days = each_day(long_enough, f"size(y) - {holdout}")
+    forecasts = one_row_each(days.selectExpr("*", "y[t] AS actual"), [*keys, "actual"], rules, "method")
     error, ape = F.col("forecast") - F.col("actual"), scores.percentage_error(F.col("forecast"), F.col("actual"))
     return forecasts.groupBy(*keys, "method").agg(
         F.count(ape).alias("n_scored"),

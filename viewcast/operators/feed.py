@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewcast.functions import vectors
+from viewcast.functions import vectors, windows
 from viewcast.functions.csv_fields import quote_if_needed
-from viewcast.operators import traffic
+from viewcast.operators import packing, traffic
 from viewcast.operators.series import MEAN_WINDOW
 
 IS_COMPLETE = "page IS NOT NULL AND viewed_at IS NOT NULL AND views IS NOT NULL"
@@ -31,16 +31,13 @@ def page_days(log: DataFrame) -> DataFrame:
     return daily.agg(F.sum("views").alias("views"), F.count("*").alias("n_records"))
 
 
-def on_calendar(members: DataFrame, daily: DataFrame, key: str, days: Sequence[date]) -> DataFrame:
-    """Add to each member the array ``views`` with a cell for each of ``days``, null where ``daily`` has no row.
-
-    ``daily`` has at most one row per ``key`` and ``ds``. Only those rows are shuffled, not the empty cells.
-    """
-    calendar = daily.sparkSession.range(0, 1, 1, 1).select(F.posexplode(vectors.date_array(days)).alias("t", "ds"))
-    placed = daily.join(F.broadcast(calendar), "ds")
-    sparse = placed.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("t", "views"))).alias("cells"))
-    views = vectors.scatter(F.col("cells"), len(days), F.lit(None).cast("bigint"))
-    return members.join(sparse, key, "left").select(*members.columns, views.alias("views"))
+def on_calendar(members: DataFrame, dated: DataFrame, key: str, days: Sequence[date]) -> DataFrame:
+    """Add to each member the array ``views``: its sum in ``dated`` on each of ``days``, null if it has no row."""
+    calendar = dated.sparkSession.range(0, 1, 1, 1).select(F.posexplode(vectors.date_array(days)).alias("t", "ds"))
+    packed = packing.pack(dated.join(F.broadcast(calendar), "ds"), [key], "sum(IF({here}, views, NULL))", position="t")
+    empty = "array_repeat(bigint(NULL), {})"
+    padded = f"concat({empty.format('first')}, cells, {empty.format(f'{len(days)} - first - size(cells)')})"
+    return members.join(packed, key, "left").selectExpr(*members.columns, f"nvl({padded}, {empty.format(len(days))}) AS views")
 
 
 def csv_lines(pages: DataFrame) -> DataFrame:
@@ -56,11 +53,11 @@ def language_views(daily: DataFrame, listed: DataFrame) -> DataFrame:
 
 def language_trend(log: DataFrame, listed: DataFrame, days: Sequence[date]) -> DataFrame:
     """Per language and day the mean views of the ``listed`` pages, viewed or not, and its rolling mean."""
-    sums = on_calendar(traffic.count_pages(listed), language_views(page_days(log), listed), "language", days)
-    means = sums.withColumn("y", F.transform("views", lambda views: F.zeroifnull(views) / F.col("n_pages")))
-    y, t = F.col("y"), F.col("t")
-    rolling_mean = vectors.trailing_mean(y, t, MEAN_WINDOW).alias("rolling_mean")
-    return traffic.by_day(means, days).select("language", "ds", t, "n_pages", y[t].alias("mean_views"), rolling_mean)
+    daily = language_views(page_days(log), listed)
+    sums = on_calendar(traffic.count_pages(listed), daily, "language", days)
+    means = traffic.by_day(sums.selectExpr("*", "transform(views, sum -> nvl(sum, 0) / n_pages) AS y"), days)
+    rolling_mean = f"{windows.mean('y', 't', MEAN_WINDOW)} AS rolling_mean"
+    return means.selectExpr("language", "ds", "t", "n_pages", "y[t] AS mean_views", rolling_mean)
 
 
 def restatement(log: DataFrame, report_hour: int = 6) -> DataFrame:

@@ -40,26 +40,25 @@ def missing_runs(wide: WideTable) -> DataFrame:
     )
 
 
-def interpolate(daily: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
-    """Every day from a key's first to its last, given one row per key and day.
+def interpolate(series: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
+    """Every day of series whose ``y`` has gaps, with its ``views`` and their ``source``.
 
-    A day without a count of 0 or more lies on the line between the nearest known days, or takes the value
-    of the only one there is. ``source`` is ``observed``, ``interpolated``, ``carried`` or ``unknown``.
+    A missing day lies on the line between the nearest known days, or takes the value of the only one there is.
     """
-    in_time = Window.partitionBy(*keys).orderBy("ds")
-    neighbours = daily.withColumn("known", F.when(F.col("views") >= 0, F.struct("ds", "views"))).select(
-        *keys,
-        F.last("known", ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, 0)).alias("before"),
-        F.expr("lead(known) IGNORE NULLS").over(in_time).alias("after"),
-        F.sequence(F.unix_date("ds"), F.unix_date(F.coalesce(F.lead("ds").over(in_time) - 1, "ds"))).alias("span"),
+    known = series.selectExpr("*", "filter(sequence(0, size(y) - 1), t -> y[t] IS NOT NULL) AS known")
+    # A stretch runs from one known day up to the next; the first one holds the days before any is known.
+    stretches = known.selectExpr("*", "posexplode(array_prepend(known, int(NULL))) AS (i, before)").selectExpr(
+        "*", "get(known, i) AS after", "nvl(before, 0) AS begins", "nvl(after, size(y)) - 1 AS ends"
     )
-    days = neighbours.withColumn("day", F.explode_outer("span")).withColumn("ds", F.date_from_unix_date("day"))
-    rise = "double(after.views - before.views) * datediff(ds, before.ds) / datediff(after.ds, before.ds)"
-    source = (
-        F.when(F.col("ds") == F.col("before.ds"), "observed")
-        .when(F.isnotnull("before") & F.isnotnull("after"), "interpolated")
-        .when(F.isnotnull("before") | F.isnotnull("after"), "carried")
-        .otherwise("unknown")
+    rise = "double(y[after] - y[before]) * (t - before) / (after - before)"
+    return stretches.selectExpr("*", "explode(IF(begins <= ends, sequence(begins, ends), NULL)) AS t").selectExpr(
+        *keys,
+        "first_ds + t AS ds",
+        f"coalesce(y[before] + {rise}, y[before], y[after]) AS views",
+        """CASE
+            WHEN t = before THEN 'observed'
+            WHEN before < after THEN 'interpolated'
+            WHEN nvl(before, after) IS NOT NULL THEN 'carried'
+            ELSE 'unknown'
+        END AS source""",
     )
-    views = F.expr(f"coalesce(before.views + {rise}, before.views, after.views)")
-    return days.select(*keys, "ds", views.alias("views"), source.alias("source"))

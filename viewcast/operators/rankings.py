@@ -92,7 +92,7 @@ def jump_causes(wide: WideTable, n_jumps: int = 10, count: int = TOP_PAGES) -> D
     t, views = F.col("t"), F.col("views")
     change = vectors.or_zero(views[t + 1]) - vectors.or_zero(views[t])
     changes = traffic.daily_sums(named, "language").select(
-        "language", F.posexplode(vectors.differences(views)).alias("t", "language_change")
+        "language", F.posexplode(vectors.differences("views")).alias("t", "language_change")
     )
     jumps = top_per_group(changes.where("language_change != 0"), ["language"], [-F.abs("language_change"), t], n_jumps)
     # The broadcast holds `n_jumps` rows per language.

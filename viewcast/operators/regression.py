@@ -8,25 +8,39 @@ from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewcast.functions import scores, vectors
+from viewcast.functions import scores, windows
 from viewcast.functions.batched import batched
-from viewcast.operators.series import HOLDOUT_DAYS, LEAST_DAYS, PAGE, each_day
+from viewcast.operators.series import HOLDOUT_DAYS, LEAST_DAYS, LOG1P, PAGE, each_day
 
 # Directions of the scaled normal equations that are weaker than this do not determine a coefficient.
 RANK_TOLERANCE = 1e-11
 
-
-def least_squares(examples: DataFrame, keys: Sequence[str], features: dict[str, Column], target: Column) -> DataFrame:
+CHANGE = "x[t] - x[t - 1]"
+# Levels of the recent past as distances from yesterday, so that pages of any size can share one model.
+SHARED_FEATURES = {
+    "intercept": "1D",
+    "two_days_ago": "x[t - 2] - x[t - 1]",
+    "week_median": f"{windows.median('x', 't - 1', 7)} - x[t - 1]",
+    "fortnight_mean": f"{windows.mean('x', 't - 1', 14)} - x[t - 1]",
+    "same_weekday_mean": "(x[t - 7] + x[t - 14] + x[t - 21] + x[t - 28]) / 4 - x[t - 1]",
+    "weekend_begins_or_ends": "CASE weekday(ds) WHEN 5 THEN 1D WHEN 0 THEN -1D ELSE 0D END",
+    # A zero is often a day that was not counted, after which a page returns to its level.
+    "zero_yesterday": "IF(x[t - 1] = 0, x[t - 7], 0)",
+    "zero_two_days_ago": "IF(x[t - 2] = 0, x[t - 1], 0)",
+}
+
+
+def least_squares(examples: DataFrame, keys: Sequence[str], features: dict[str, str], target: str) -> DataFrame:
     """Ordinary least squares per group: one row per ``term`` with ``coef``, ``n_examples``, ``rmse``, ``is_unique``.
 
-    Where many solutions fit equally well, ``coef`` is the smallest of them.
+    ``features`` and ``target`` are SQL. Where many solutions fit equally well, ``coef`` is the smallest of them.
     """
     size = len(features) + 1
     upper = np.triu_indices(size)
-    columns = examples.select(*keys, *(value.alias(f"v{i}") for i, value in enumerate([*features.values(), target])))
+    columns = examples.selectExpr(*keys, *(f"{value} AS v{i}" for i, value in enumerate([*features.values(), target])))
     products = F.expr(f"array({', '.join(f'sum(v{i} * v{j})' for i, j in zip(*upper))})")
     moments = columns.groupBy(*keys).agg(F.count("*").alias("n_examples"), products.alias("products"))
 
@@ -56,13 +70,9 @@ def pooled_autoregression(series: DataFrame, keys: Sequence[str], lags: int = 7,
 
     Each series' last ``holdout`` days are left out. Results are null where the solution is not unique.
     """
-
-    def change(lag: int) -> Column:
-        return F.expr(f"x[t - {lag}] - x[t - {lag + 1}]")
-
-    examples = each_day(series.withColumn("x", F.transform("y", F.log1p)), start=lags + 1, skip_last=holdout)
-    features = {"intercept": F.lit(1.0)} | {f"lag_{lag}": change(lag) for lag in range(1, lags + 1)}
-    return least_squares(examples, keys, features, change(0)).selectExpr(
+    examples = each_day(series.selectExpr("*", f"{LOG1P} AS x"), start=lags + 1, skip_last=holdout)
+    features = {"intercept": "1D"} | {f"lag_{lag}": f"x[t - {lag}] - x[t - {lag + 1}]" for lag in range(1, lags + 1)}
+    return least_squares(examples, keys, features, CHANGE).selectExpr(
         *keys, "term", "IF(is_unique, coef, NULL) AS coef", "n_examples", "IF(is_unique, rmse, NULL) AS rmse"
     )
 
@@ -70,7 +80,7 @@ def pooled_autoregression(series: DataFrame, keys: Sequence[str], lags: int = 7,
 def train_shared_model(series: DataFrame, before: date) -> DataFrame:
     """One model for all series of the change of ln(1 + y) to the next day, learnt from days before ``before``."""
     examples = _forecastable_days(series).where(F.col("ds") < before)
-    return least_squares(examples, [], _shared_features(), F.expr("x[t] - x[t - 1]"))
+    return least_squares(examples, [], SHARED_FEATURES, CHANGE)
 
 
 def apply_shared_model(series: DataFrame, model: DataFrame, start: date, keys: Sequence[str] = PAGE) -> DataFrame:
@@ -78,10 +88,10 @@ def apply_shared_model(series: DataFrame, model: DataFrame, start: date, keys: S
 
     A model without terms, which had nothing to learn from, repeats the day before.
     """
-    features = _shared_features()
-    terms = (row.coef * features[row.term] for row in sorted(model.select("term", "coef").collect()))
-    days = _forecastable_days(series, F.datediff(F.lit(start), "first_ds"))
-    expected = days.withColumn("expected", vectors.add_up([F.expr("x[t - 1]"), *terms]))
+    coefs = dict(model.select("term", "coef").collect())
+    terms = (f"{coefs[term]!r}D * ({feature})" for term, feature in SHARED_FEATURES.items() if term in coefs)
+    days = _forecastable_days(series, f"datediff(DATE '{start}', first_ds)")
+    expected = days.selectExpr("*", f"{' + '.join(['x[t - 1]', *terms])} AS expected")
     forecast = scores.from_log1p(F.col("expected")).alias("forecast")
     return expected.select(*keys, "ds", F.expr("y[t] AS actual"), F.expr("y[t - 1] AS naive"), forecast)
 
@@ -92,22 +102,5 @@ def holdout_error(forecasts: DataFrame) -> DataFrame:
     return forecasts.agg(F.count("*").alias("n_days"), *errors)
 
 
-def _forecastable_days(series: DataFrame, start: Column | int = 0) -> DataFrame:
-    return each_day(series.withColumn("x", F.transform("y", F.log1p)), F.greatest(F.lit(LEAST_DAYS), F.lit(start)))
-
-
-def _shared_features() -> dict[str, Column]:
-    """Levels of the recent past as distances from yesterday, so that pages of any size share one model."""
-    x, t = F.col("x"), F.col("t")
-    yesterday, usual = x[t - 1], vectors.trailing_mean(x, t - 1, 28)
-    return {
-        "intercept": F.lit(1.0),
-        "two_days_ago": x[t - 2] - yesterday,
-        "three_days_ago": x[t - 3] - yesterday,
-        "week_median": vectors.trailing_median(x, t - 1, 7) - yesterday,
-        "month_mean": usual - yesterday,
-        "same_weekday_mean": vectors.add_up(x[t - lag] for lag in (7, 14, 21, 28)) / 4 - yesterday,
-        # A zero is often a day that was not counted, after which a page returns to its level.
-        "zero_yesterday": F.when(yesterday == 0, usual).otherwise(0.0),
-        "zero_two_days_ago": F.when(x[t - 2] == 0, yesterday).otherwise(0.0),
-    }
+def _forecastable_days(series: DataFrame, start: str | int = 0) -> DataFrame:
+    return each_day(series.selectExpr("*", f"{LOG1P} AS x"), f"greatest({LEAST_DAYS}, {start})")

@@ -1,8 +1,10 @@
 """Turn daily rows into series, and series back into daily rows.
 
-A series is one row: its keys, ``first_ds`` and an array ``y`` with a value for every day. Rows are
-reduced to one per key and day before they are gathered, so however many rows a key has, its series is
-no longer than the calendar. Whatever follows works within the row and needs no further shuffle or sort.
+A series is one row: its keys, ``first_ds`` and an array ``y`` with a value for every day. It is no longer
+than the calendar, however many rows its key had. Whatever follows works within the row and needs no
+further shuffle or sort.
+
+A day that was fetched twice was unfinished once, so its count is the greatest of its rows.
 """
 
 from collections.abc import Sequence
@@ -10,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewcast.functions import vectors
-from viewcast.operators.grouping import spread
+from viewcast.functions import windows
+from viewcast.operators import packing
 
 PAGE = ("page",)
 MEAN_WINDOW = 22
@@ -20,119 +22,111 @@ HOLDOUT_DAYS = 100
 # The fewest days on which a model of a page is estimated.
 LEAST_DAYS = 30
 
+GREATEST_COUNT = "max(IF({here}, views, NULL))"
+FIRST_DS = "date_from_unix_date(first) AS first_ds"
+LOG = "transform(y, v -> ln(v))"
+LOG1P = "transform(y, v -> log1p(v))"
+
 
 def daily_counts(rows: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
-    """One row per key and ``ds`` with the greatest ``views``: a day fetched twice was unfinished once."""
-    return rows.groupBy(*keys, "ds").agg(F.max("views").alias("views"))
+    """One row, with its ``views``, for each key and ``ds`` that has any."""
+    blocks = packing.blocks(rows, keys, packing.DAY_NUMBER, GREATEST_COUNT, "bit_or(shiftleft(1, lane)) AS seen")
+    days = blocks.selectExpr("*", "posexplode(cells) AS (lane, views)").where("getbit(seen, lane) = 1")
+    return days.selectExpr(*keys, "date_from_unix_date(start + lane) AS ds", "views")
+
 
+def zero_filled(rows: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
+    """Series from each key's first to its last day, with 0 for absent, null and negative counts."""
+    return packing.pack(rows, keys, f"greatest({GREATEST_COUNT}, 0)", fill="0L").selectExpr(*keys, FIRST_DS, "cells AS y")
 
-def zero_filled(daily: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
-    """Series from ``daily_counts``, from first to last day, with 0 for absent, null and negative counts."""
-    days = F.col("days")
-    first, last = days[0]["t"], F.element_at(days, -1)["t"]
-    with_zeros = vectors.scatter(days, last - first + 1, F.lit(0).cast("bigint"), first)
-    gathered = _gathered(daily.withColumn("views", F.greatest("views", F.lit(0))), keys)
-    return gathered.select(*keys, "first_ds", F.when(F.col("unbroken"), days["views"]).otherwise(with_zeros).alias("y"))
+
+def with_gaps(rows: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
+    """Series from each key's first to its last day, with null for absent, null and negative counts."""
+    return packing.pack(rows, keys, "max(IF({here} AND views >= 0, views, NULL))").selectExpr(*keys, FIRST_DS, "cells AS y")
 
 
 def as_recorded(rows: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
     """Series without any repair: ``y`` is null if a day is missing, repeated or has a null count."""
-    daily = rows.groupBy(*keys, "ds").agg(F.when(F.count("*") == 1, F.max("views")).alias("views"))
-    y = F.col("days.views")
-    return _gathered(daily, keys).select(*keys, "first_ds", F.when(F.col("unbroken"), y).alias("y"))
-
-
-def _gathered(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return (
-        spread(daily, *keys)
-        .groupBy(*keys)
-        .agg(
-            F.min("ds").alias("first_ds"),
-            (F.count("views") == F.datediff(F.max("ds"), F.min("ds")) + 1).alias("unbroken"),
-            F.sort_array(F.collect_list(F.struct(F.unix_date("ds").alias("t"), "views"))).alias("days"),
-        )
-    )
+    regular = "n_rows = size(cells) AND NOT exists(cells, views -> views IS NULL)"
+    return packing.pack(rows, keys, GREATEST_COUNT).selectExpr(*keys, FIRST_DS, f"IF({regular}, cells, NULL) AS y")
 
 
 def health(rows: DataFrame, keys: Sequence[str] = PAGE, least_days: int = LEAST_DAYS) -> DataFrame:
     """What is wrong with each series as it was recorded, and the ``status`` that follows from it."""
-    daily = rows.groupBy(*keys, "ds").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.isnull("views")).alias("n_null"),
-        F.count_if(F.col("views") <= 0).alias("n_non_positive"),
-        F.max("views").alias("views"),
-    )
-    missing = F.datediff(F.max("ds"), F.min("ds")) + 1 - F.count("*")
-    repeated = F.count_if(F.col("n_rows") > 1)
-    status = (
-        F.when(missing + repeated + F.sum("n_null") > 0, "irregular")
-        .when(F.count("*") < least_days, "too_short")
-        .when(F.sum("n_non_positive") > 0, "non_positive")
-        .when(F.min("views") == F.max("views"), "constant")
-        .otherwise("ok")
-    )
-    return daily.groupBy(*keys).agg(
-        F.min("ds").alias("first_ds"),
-        F.max("ds").alias("last_ds"),
-        F.sum("n_rows").alias("n_rows"),
-        missing.alias("n_missing_days"),
-        repeated.alias("n_repeated_days"),
-        F.sum("n_null").alias("n_null"),
-        F.sum("n_non_positive").alias("n_non_positive"),
-        status.alias("status"),
+    measures = {
+        "first_ds": ("min", "ds"),
+        "last_ds": ("max", "ds"),
+        "n_rows": ("sum", "1"),
+        "n_null": ("sum", "IF(views IS NULL, 1, 0)"),
+        "n_non_positive": ("sum", "IF(views <= 0, 1, 0)"),
+        "least": ("min", "views"),
+        "most": ("max", "views"),
+    }
+    per_block = (f"{combine}({value}) AS {name}" for name, (combine, value) in measures.items())
+    blocks = packing.blocks(rows, keys, packing.DAY_NUMBER, "count(IF({here}, 1, NULL))", *per_block)
+    totals = blocks.groupBy(*keys).agg(
+        *(F.expr(f"{combine}({name}) AS {name}") for name, (combine, _) in measures.items()),
+        F.expr("datediff(max(last_ds), min(first_ds)) + 1 - sum(size(array_remove(cells, 0))) AS n_missing_days"),
+        F.expr("sum(size(array_remove(array_remove(cells, 0), 1))) AS n_repeated_days"),
     )
+    status = f"""CASE
+        WHEN n_missing_days + n_repeated_days + n_null > 0 THEN 'irregular'
+        WHEN n_rows < {least_days} THEN 'too_short'
+        WHEN n_non_positive > 0 THEN 'non_positive'
+        WHEN least = most THEN 'constant'
+        ELSE 'ok'
+    END AS status"""
+    counts = ("n_rows", "n_missing_days", "n_repeated_days", "n_null", "n_non_positive")
+    return totals.selectExpr(*keys, "first_ds", "last_ds", *counts, status)
 
 
 def screen(series: DataFrame, least_days: int = LEAST_DAYS, holdout: int = 0, allow_zero: bool = False) -> DataFrame:
     """Add ``status`` and, where that is ``ok``, the series ``x`` that models are fitted to.
 
     ``x`` is ln(y), or ln(1 + y) with ``allow_zero``. A series must have ``least_days`` days, not all equal,
-    before its last ``holdout`` days. The status is the first that applies of ``irregular``, ``too_short``,
-    ``non_positive`` (``negative`` with ``allow_zero``), ``constant`` and ``ok``.
+    before its last ``holdout`` days.
     """
-    y = F.col("y")
-    no_log = (F.array_min(y) < 0, "negative") if allow_zero else (F.array_min(y) <= 0, "non_positive")
-    status = (
-        F.when(y.isNull(), "irregular")
-        .when(F.size(y) < least_days + holdout, "too_short")
-        .when(*no_log)
-        .when(vectors.is_constant(vectors.without_last(y, holdout)), "constant")
-        .otherwise("ok")
-    )
-    x = F.transform(y, F.log1p) if allow_zero else vectors.logs(y)
-    return series.withColumn("status", status).withColumn("x", F.when(F.col("status") == "ok", x))
+    training = f"slice(y, 1, greatest(size(y) - {holdout}, 0))"
+    without_log = "array_min(y) < 0 THEN 'negative'" if allow_zero else "array_min(y) <= 0 THEN 'non_positive'"
+    status = f"""CASE
+        WHEN y IS NULL THEN 'irregular'
+        WHEN size(y) < {least_days + holdout} THEN 'too_short'
+        WHEN {without_log}
+        WHEN array_min({training}) = array_max({training}) THEN 'constant'
+        ELSE 'ok'
+    END AS status"""
+    return series.selectExpr("*", status, f"IF(status = 'ok', {LOG1P if allow_zero else LOG}, NULL) AS x")
 
 
 def with_transforms(series: DataFrame) -> DataFrame:
     """Each series twice: with ``transform`` ``level`` as it is, with ``log_diff`` as its log differences."""
-    y = F.col("y")
-    both = F.create_map(F.lit("level"), y.cast("array<double>"), F.lit("log_diff"), vectors.differences(F.col("log_y")))
+    log_diff = "transform(slice(y, 2, greatest(size(y), 0)), (v, t) -> ln(v) - ln(y[t]))"
     others = [name for name in series.columns if name != "y"]
-    return series.withColumn("log_y", vectors.logs(y)).select(*others, F.explode(both).alias("transform", "y"))
+    return series.selectExpr(*others, f"explode(map('level', y, 'log_diff', {log_diff})) AS (transform, y)")
 
 
-def each_day(series: DataFrame, start: Column | int = 0, skip_last: int = 0) -> DataFrame:
-    """One row per series and position ``t`` from ``start`` on, with its date ``ds``.
+def each_day(series: DataFrame, start: str | int = 0, skip_last: int = 0) -> DataFrame:
+    """One row per series and position ``t`` from ``start``, which may be SQL, with its date ``ds``.
 
     The arrays stay in reach for lags and windows. Generated code passes them on without copying them.
     """
-    first, last = F.greatest(F.lit(start), F.lit(0)), F.size("y") - 1 - skip_last
-    days = series.withColumn("t", F.explode(F.when(first <= last, F.sequence(first, last))))
-    return days.withColumn("ds", F.date_add("first_ds", "t"))
+    first, last = f"greatest({start}, 0)", f"size(y) - {1 + skip_last}"
+    days = series.selectExpr("*", f"explode(IF({first} <= {last}, sequence({first}, {last}), NULL)) AS t")
+    return days.selectExpr("*", "first_ds + t AS ds")
 
 
-def rolling_columns(values: Column, t: Column, mean_window: int = MEAN_WINDOW, std_window: int = STD_WINDOW):
-    """``rolling_mean`` and ``rolling_std`` at ``t``, each null until its window is full of values."""
-    return (
-        vectors.trailing_mean(values, t, mean_window).alias("rolling_mean"),
-        vectors.trailing_std(values, t, std_window).alias("rolling_std"),
-    )
+def rolling_columns(t: str = "t", mean_window: int = MEAN_WINDOW, std_window: int = STD_WINDOW) -> list[Column]:
+    """``rolling_mean`` and ``rolling_std`` of ``y`` at ``t``, each null until its window is full of values."""
+    return [
+        F.expr(f"{windows.mean('y', t, mean_window)} AS rolling_mean"),
+        F.expr(f"{windows.std('y', t, std_window)} AS rolling_std"),
+    ]
 
 
-def modelling_columns(y: Column, t: Column, holdout: int = HOLDOUT_DAYS):
+def modelling_columns(holdout: int = HOLDOUT_DAYS) -> list[Column]:
     """``log_y``, ``log_diff`` and ``is_test`` at ``t``. The logarithm of 0 is null, and so is its difference."""
-    return (
-        F.ln(y[t]).alias("log_y"),
-        (F.ln(y[t]) - F.ln(F.get(y, t - 1))).alias("log_diff"),
-        (t >= F.size(y) - holdout).alias("is_test"),
-    )
+    return [
+        F.expr("ln(y[t]) AS log_y"),
+        F.expr("ln(y[t]) - ln(get(y, t - 1)) AS log_diff"),
+        F.expr(f"t >= size(y) - {holdout} AS is_test"),
+    ]

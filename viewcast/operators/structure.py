@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewcast.functions import vectors
+from viewcast.functions import vectors, windows
 from viewcast.functions.batched import batched
 from viewcast.kernels import segmentation
-from viewcast.operators.series import MEAN_WINDOW, PAGE, STD_WINDOW, each_day
+from viewcast.operators.series import LOG1P, MEAN_WINDOW, PAGE, STD_WINDOW, each_day
 
 # Whole-number counts can give a score of exactly the threshold, which rounding must not tip over.
 ROUNDING = 1e-12
@@ -16,16 +16,10 @@ ROUNDING = 1e-12
 
 def spikes(series: DataFrame, keys: Sequence[str] = PAGE, threshold: float = 3.0) -> DataFrame:
     """Days that exceed the mean of the days before them by more than ``threshold`` standard deviations."""
-    y, t = F.col("y"), F.col("t")
-    days = each_day(series, start=MEAN_WINDOW).select(
-        *keys,
-        "ds",
-        y[t].alias("y"),
-        vectors.trailing_mean(y, t - 1, MEAN_WINDOW).alias("baseline"),
-        vectors.trailing_std(y, t - 1, STD_WINDOW).alias("spread"),
-    )
-    scored = days.withColumn("score", F.expr("try_divide(y - baseline, spread)"))
-    return scored.where(F.col("score") > threshold + ROUNDING)
+    recent = f"{windows.mean('y', 't - 1', MEAN_WINDOW)} AS baseline, {windows.std('y', 't - 1', STD_WINDOW)} AS spread"
+    # Behind a generator the two statistics are computed once; a filter would get copies of its own.
+    days = each_day(series, start=MEAN_WINDOW).selectExpr(*keys, "ds", f"inline(array(struct(y[t] AS y, {recent})))")
+    return days.selectExpr("*", "try_divide(y - baseline, spread) AS score").where(f"score > {threshold + ROUNDING}D")
 
 
 def level_shifts(
@@ -37,9 +31,9 @@ def level_shifts(
         return segmentation.cuts(x, least_days, least_shift)
 
     fields = "t array<int>, depth array<int>, mean_before array<double>, mean_after array<double>"
-    found = series.withColumn("cuts", batched(find_cuts, fields, F.transform("y", F.log1p))).select("*", "cuts.*")
-    cuts = found.select(*keys, "first_ds", F.inline(F.arrays_zip("t", "depth", "mean_before", "mean_after")))
-    return cuts.select(*keys, F.date_add("first_ds", "t").alias("ds"), "depth", "mean_before", "mean_after")
+    found = series.withColumn("cuts", batched(find_cuts, fields, F.expr(LOG1P))).selectExpr("*", "cuts.*")
+    cuts = found.selectExpr(*keys, "first_ds", "inline(arrays_zip(t, depth, mean_before, mean_after))")
+    return cuts.selectExpr(*keys, "first_ds + t AS ds", "depth", "mean_before", "mean_after")
 
 
 def weekly_decomposition(series: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
@@ -47,23 +41,16 @@ def weekly_decomposition(series: DataFrame, keys: Sequence[str] = PAGE) -> DataF
 
     Series that are constant or shorter than two weeks give no rows.
     """
-    x, t, y = F.col("x"), F.col("t"), F.col("y")
-
-    def trend(at: Column) -> Column:
-        return vectors.trailing_mean(x, at + 3, 7)
-
-    def mean_excess(phase: Column) -> Column:
-        positions = F.sequence(3 + F.pmod(phase - 3, 7), F.size(x) - 4, F.lit(7))
-        return F.aggregate(positions, F.lit(0.0), lambda so_far, at: so_far + x[at] - trend(at)) / F.size(positions)
-
-    usable = series.withColumn("x", F.when((F.size(y) >= 14) & ~vectors.is_constant(y), F.transform(y, F.log1p)))
-    weekly = usable.withColumn("excess", F.transform(F.sequence(F.lit(0), F.lit(6)), mean_excess))
-    days = weekly.withColumn("mean_excess", vectors.total(F.col("excess")) / 7)
-    parts = days.select("*", vectors.elements(x).alias("t", "value")).select(
+    trend = windows.mean("x", "t + 3", 7)
+    weekly = series.selectExpr(
         *keys,
-        F.date_add("first_ds", t).alias("ds"),
-        F.col("value").alias("x"),
-        trend(t).alias("trend"),
-        F.expr("excess[t % 7] - mean_excess AS seasonal"),
+        "first_ds",
+        f"IF(size(y) >= 14 AND array_min(y) < array_max(y), {LOG1P}, NULL) AS x",
+        "transform(sequence(3, 9), first -> IF(x IS NULL, NULL, sequence(first, size(x) - 4, 7))) AS weekdays",
+        f"transform(weekdays, days -> aggregate(days, 0D, (sum, t) -> sum + x[t] - {trend}) / size(days)) AS excess",
+        "aggregate(excess, 0D, (sum, part) -> sum + part) / 7 AS mean_excess",
+    )
+    parts = weekly.select("*", vectors.elements("x", "t", "value")).selectExpr(
+        *keys, "first_ds + t AS ds", "value AS x", f"{trend} AS trend", "excess[(t + 4) % 7] - mean_excess AS seasonal"
     )
-    return parts.withColumn("remainder", F.expr("x - trend - seasonal"))
+    return parts.selectExpr("*", "x - trend - seasonal AS remainder")

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewcast.functions import scores, vectors
+from viewcast.functions import scores
 from viewcast.functions.batched import batched
 from viewcast.kernels import weekly
 from viewcast.kernels.weekly import WEEK
 from viewcast.operators import arima
-from viewcast.operators.evaluation import simple_forecasts
-from viewcast.operators.series import LEAST_DAYS, PAGE
+from viewcast.operators.evaluation import one_row_each, simple_forecasts
+from viewcast.operators.series import LEAST_DAYS, LOG1P, PAGE, screen
 
 LEAST_SEASONAL_DAYS = 62
 
@@ -41,7 +41,7 @@ def seasonal_arima_week(screened: DataFrame, keys: Sequence[str] = PAGE) -> Data
 
 def holt_winters_week(series: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
     """The smoothing model of each ln(1 + y) and its forecast for each of the next seven days."""
-    x = F.when(F.size("y") >= LEAST_DAYS, F.transform("y", F.log1p))
+    x = F.expr(f"IF(size(y) >= {LEAST_DAYS}, {LOG1P}, NULL)")
     return _next_week(series, keys, holt_winters_model(x), scores.from_log1p)
 
 
@@ -57,28 +57,21 @@ def candidate_forecasts(series: DataFrame, keys: Sequence[str] = PAGE, weeks: in
     ``weeks_back`` is 0 for the coming week, whose ``actual`` is null. Each week is forecast by models fitted
     to the days before it alone; a model for which those are too few, or all equal, has a null ``forecast``.
     """
-    y, x, ahead = F.col("y"), F.col("x"), F.col("ahead")
-    testable = F.least(F.lit(weeks), F.greatest((F.size(y) / WEEK).cast("int") - 1, F.lit(0)))
-    origins = (
-        series.select(*keys, "first_ds", y.alias("truth"), F.explode(F.sequence(F.lit(0), testable)).alias("weeks_back"))
-        .withColumn("y", vectors.without_last(F.col("truth"), WEEK * F.col("weeks_back")))
-        .withColumn("x", F.when((F.size(y) >= LEAST_DAYS) & ~vectors.is_constant(y), F.transform(y, F.log1p)))
-    )
-    fitted = arima.fit(origins).withColumns(
-        {
-            "seasonal": seasonal_arima_model(F.when(F.size(x) >= LEAST_SEASONAL_DAYS, x))["path"],
-            "smoothed": holt_winters_model(x)["path"],
-        }
-    )
-    models = simple_forecasts(y, F.size(y) - 1, ahead + 1) | {
-        "arima": scores.from_log1p(arima.expected_log(ahead + 1)),
-        "seasonal_arima": scores.from_log1p(F.get("seasonal", ahead)),
-        "holt_winters": scores.from_log1p(F.get("smoothed", ahead)),
+    testable = f"least({weeks}, greatest(int(size(y) / {WEEK}) - 1, 0))"
+    origins = series.selectExpr(*keys, "first_ds", "y AS truth", f"explode(sequence(0, {testable})) AS weeks_back")
+    known = screen(origins.selectExpr("*", f"slice(truth, 1, size(truth) - {WEEK} * weeks_back) AS y"), allow_zero=True)
+    seasonal = seasonal_arima_model(F.expr(f"IF(size(x) >= {LEAST_SEASONAL_DAYS}, x, NULL)"))
+    fitted = arima.fit(known).withColumns({"seasonal": seasonal, "smoothed": holt_winters_model(F.col("x"))})
+    models = simple_forecasts("size(y) - 1", "ahead + 1") | {
+        "arima": scores.from_log1p(arima.expected_log("ahead + 1")),
+        "seasonal_arima": scores.from_log1p(F.expr("seasonal.path[ahead]")),
+        "holt_winters": scores.from_log1p(F.expr("smoothed.path[ahead]")),
     }
-    days = fitted.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(WEEK - 1)))).withColumns(
-        {"ds": F.date_add("first_ds", F.size(y) + ahead), "actual": F.get("truth", F.size(y) + ahead), **models}
+    days = (
+        fitted.selectExpr("*", f"explode(sequence(0, {WEEK - 1})) AS ahead")
+        .selectExpr("*", "first_ds + size(y) + ahead AS ds", "get(truth, size(y) + ahead) AS actual")
     )
-    return days.unpivot([*keys, "weeks_back", "ds", "actual"], list(models), "model", "forecast")
+    return one_row_each(days, [*keys, "weeks_back", "ds", "actual"], models, "model")
 
 
 def leaderboard(candidates: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:

@@ -75,7 +75,7 @@ def language_next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tomorrow's mean views per page in each language that can be modelled, with a 95% prediction interval."""
     study = _study(spark, data_dir, REPORTED_LANGUAGES)
     tomorrow = F.lit(study.days[-1] + timedelta(days=1)).alias("ds")
-    return arima.forecast(study.models(), days_ahead=1).select("language", tomorrow, "forecast", "lower_95", "upper_95")
+    return arima.forecast(arima.fit(study.screened()), days_ahead=1).select("language", tomorrow, "forecast", "lower_95", "upper_95")
 
 
 def language_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def top_down_page_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's forecast for tomorrow, divided among its pages by their views in the last 22 days."""
     rows, days = traffic.in_languages(read_wide(spark, data_dir), REPORTED_LANGUAGES)
     named, window = rows.where(F.isnotnull("page")), min(MEAN_WINDOW, len(days))
-    recent = vectors.add_up(vectors.or_zero(F.col("views")[t]) for t in range(len(days) - window, len(days)))
+    recent = vectors.total(F.slice("views", -window, window))
     sums = traffic.daily_sums(WideTable(named, days), "language").withColumn("language_recent", recent)
     models = Study(sums.withColumnRenamed("views", "y"), days).models().where("status = 'ok'")
     pages = named.groupBy("page", "language").agg(F.sum(recent).alias("recent"))

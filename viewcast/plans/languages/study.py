@@ -28,16 +28,14 @@ class Study:
 
     def model_input(self) -> DataFrame:
         """Each day's value, its logarithm and log difference, and whether the day is held out."""
-        y, t = F.col("y"), F.col("t")
         daily = traffic.by_day(self.means, self.days)
-        return daily.select(*self.keys, "ds", t, y[t].alias("y"), *series.modelling_columns(y, t, self.holdout))
+        return daily.select(*self.keys, "ds", "t", F.expr("y[t] AS y"), *series.modelling_columns(self.holdout))
 
     def rolling_stats(self) -> DataFrame:
         """The rolling mean and deviation of the level and of the log difference, which starts a day later."""
         daily = traffic.by_day(series.with_transforms(self.means), self.days)
-        y, at = F.col("y"), F.col("at")
-        defined = daily.withColumn("at", F.col("t") - len(self.days) + F.size(y)).where(at >= 0)
-        return defined.select(*self.keys, "transform", "ds", "t", y[at].alias("value"), *series.rolling_columns(y, at))
+        defined = daily.selectExpr("*", f"t + size(y) - {len(self.days)} AS at").where("at >= 0")
+        return defined.select(*self.keys, "transform", "ds", "t", F.expr("y[at] AS value"), *series.rolling_columns("at"))
 
     def stationarity(self) -> DataFrame:
         return diagnostics.stationarity(series.with_transforms(self.means), [*self.keys, "transform"])
@@ -48,7 +46,7 @@ class Study:
 
     def models(self) -> DataFrame:
         """The model of each series, with the ``forecast`` of the day after the last."""
-        return arima.fit(self.screened()).withColumn("forecast", F.exp(arima.expected_log(F.lit(1)))).drop("x", "y")
+        return arima.fit(self.screened()).withColumn("forecast", F.exp(arima.expected_log(1))).drop("x", "y")
 
     def fitted_values(self) -> DataFrame:
         """Each day's log difference beside what the model expected from the days before."""

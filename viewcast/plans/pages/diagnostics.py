@@ -15,16 +15,14 @@ def page_series_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 22-day rolling mean and 12-day rolling standard deviation of every page."""
-    y, t = F.col("y"), F.col("t")
     days = series.each_day(filled_series(spark, data_dir))
-    return days.select("page", "ds", t, y[t].alias("y"), *series.rolling_columns(y, t))
+    return days.select("page", "ds", "t", F.expr("y[t] AS y"), *series.rolling_columns())
 
 
 def page_holdout_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page ready for modelling: day index, logarithm, log difference and its last 100 days as the test."""
-    y, t = F.col("y"), F.col("t")
     days = series.each_day(filled_series(spark, data_dir))
-    return days.select("page", "ds", t, y[t].alias("y"), *series.modelling_columns(y, t))
+    return days.select("page", "ds", "t", F.expr("y[t] AS y"), *series.modelling_columns())
 
 
 def page_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,4 +53,4 @@ def weekly_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's series with its missing days repaired from their neighbours instead of set to 0."""
-    return gaps.interpolate(series.daily_counts(read_table(spark, data_dir, "page_daily")))
+    return gaps.interpolate(series.with_gaps(read_table(spark, data_dir, "page_daily")))

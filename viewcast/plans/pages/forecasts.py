@@ -16,7 +16,7 @@ def page_next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tomorrow's views of every page in the wide table. The model is fitted to ln(1 + views), so zeros are fine."""
     pages, days = traffic.merge_repeated_pages(read_wide(spark, data_dir))
     models = arima.fit(series.screen(pages.withColumnRenamed("views", "y"), allow_zero=True))
-    forecast = scores.from_log1p(arima.expected_log(F.lit(1))).alias("forecast")
+    forecast = scores.from_log1p(arima.expected_log(1)).alias("forecast")
     return models.select("page", F.lit(days[-1] + timedelta(days=1)).alias("ds"), "status", *arima.TERMS, forecast)
 
 

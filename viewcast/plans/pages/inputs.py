@@ -13,7 +13,7 @@ MONITORING_START = date(2016, 9, 23)
 
 def filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page from its first to its last day, with 0 for every day that lacks a valid count."""
-    return series.zero_filled(series.daily_counts(read_table(spark, data_dir, "page_daily")))
+    return series.zero_filled(read_table(spark, data_dir, "page_daily"))
 
 
 def screened_series(spark: SparkSession, data_dir: str, least_days: int = series.LEAST_DAYS, holdout: int = 0) -> DataFrame:

@@ -44,7 +44,8 @@ class LanguageTotals:
         self._corrections = UpsertTable(spark, f"{folder}/corrections", f"{VERSIONS}, original bigint", BY_MONTH)
 
     def create(self) -> None:
-        by_language = traffic.with_language(series.daily_counts(self._page_daily)).groupBy("language", "ds")
+        daily = series.daily_counts(traffic.with_language(self._page_daily), ["page", "language"])
+        by_language = daily.groupBy("language", "ds")
         totals = by_language.agg(F.zeroifnull(F.sum("views")).alias("old_views"))
         self._totals.replace(INITIAL, (), totals.selectExpr("*", "old_views AS new_views", "0L AS n_changed"))
 

@@ -19,7 +19,7 @@ class ForecastMonitor(StreamJob):
     """Each modelled page's days from ``start`` on, beside their one-day-ahead forecasts. Nothing is refitted.
 
     A late or repeated row changes the forecasts of all later days. The pages of a batch are therefore scored
-    anew from their model's last day, and the months in which a score differs are rewritten.
+    anew from their model's last day, and the months from their earliest new row on are rewritten.
     """
 
     def __init__(self, spark: SparkSession, folder: str, start: date):
@@ -30,7 +30,7 @@ class ForecastMonitor(StreamJob):
 
     def fit(self, page_daily: DataFrame) -> None:
         """Fit and store a model of each page's days before ``start``, unless that has been done."""
-        history = series.zero_filled(series.daily_counts(page_daily.where(F.col("ds") < self.first_day)))
+        history = series.zero_filled(page_daily.where(F.col("ds") < self.first_day))
         models = arima.fit(series.screen(history, allow_zero=True).where("status = 'ok'"))
         self.models.publish("initial", models.withColumn("last_ds", F.date_add("first_ds", "n_obs")))
 
@@ -50,28 +50,19 @@ class ForecastMonitor(StreamJob):
         return self.scores.read()
 
     def _changed_scores(self, batch: DataFrame) -> DataFrame:
-        known = self.scores.read().join(batch.select("page").distinct(), "page", "semi")
-        arrived = batch.select("page", "ds", F.greatest("views", F.lit(0)).alias("arrived"))
-        days = (
-            known.select("page", "ds", "actual")
-            .unionByName(arrived, allowMissingColumns=True)
-            .groupBy("page", "ds")
-            .agg(F.expr("max(nvl(arrived, actual)) AS views"), F.expr("max(arrived) > nvl(max(actual), -1) AS is_new"))
-        )
-        pages = days.groupBy("page").agg(
-            F.min(F.when(F.col("is_new"), F.col("ds"))).alias("changed_from"),
-            F.max("ds").alias("latest_ds"),
-            F.sort_array(F.collect_list(F.struct(F.unix_date("ds").alias("t"), "views"))).alias("days"),
-        )
-        later = vectors.scatter(
-            F.col("days"), F.datediff("latest_ds", "last_ds"), F.lit(0).cast("bigint"), F.unix_date("last_ds") + 1
-        )
+        # A row that arrives without a valid count still extends its page's series.
+        arrived = batch.selectExpr("page", "ds", "greatest(views, 0) AS views")
+        known = self.scores.read().join(arrived.select("page").distinct(), "page", "semi")
+        rows = arrived.selectExpr("*", "true AS is_new").union(known.selectExpr("page", "ds", "actual", "false"))
+        unchanged_until = f"nvl(max(IF(is_new, NULL, ds)) + 1, DATE '{self.first_day}')"
+        changes = rows.groupBy("page").agg(F.expr(f"least(min(IF(is_new, ds, NULL)), {unchanged_until}) AS changed_from"))
         return (
-            pages.where(F.isnotnull("changed_from"))
+            series.zero_filled(rows)
+            .join(changes, "page")
             .join(self.models.read(), "page")
-            .withColumn("y", later)
-            .withColumn("expected", arima.continued_predictions(F.transform("y", F.log1p)))
-            .select("*", vectors.elements(F.col("y")).alias("t", "actual"))
+            .withColumn("y", F.expr("concat(array_repeat(0L, datediff(first_ds, last_ds) - 1), y)"))
+            .withColumn("expected", arima.continued_predictions(F.expr(series.LOG1P)))
+            .select("*", vectors.elements("y", "t", "actual"))
             .withColumns({"ds": F.date_add("last_ds", F.col("t") + 1), "forecast": scores.from_log1p(F.get("expected", "t"))})
             .where("ds >= changed_from")
             .withColumn("ape", scores.percentage_error(F.col("forecast"), F.col("actual")))
