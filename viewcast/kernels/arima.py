@@ -12,26 +12,31 @@ about a tenth of a millisecond.
 """
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from viewcast.kernels.padding import Series, lengths_of, side_by_side
 
-# Grid position k stands for theta = -cos(k*pi/GRID_STEPS). The nodes crowd towards -1 and 1, where
-# the peaks of the likelihood are narrowest.
-GRID_STEPS = 64
+GRID_STEPS = 32
 THETA_LIMIT = 1 - 1e-4
-PHI_LIMIT = 1 - 1e-7
+PHI_LIMIT = 1 - 1e-8
 # Keeps the likelihood finite for a series that the model reproduces without error.
 LEAST_SQUARED_ERROR = 1e-30
 
 
 def estimate(differences: Series) -> np.ndarray:
     """The rows mu, phi and theta that maximise each series' likelihood."""
+    return estimate_prefixes(differences, 1)[:3, :, 0]
+
+
+def estimate_prefixes(differences: Series, count: int) -> np.ndarray:
+    """mu, phi, theta and the expected next difference, by series, for each of its ``count`` longest prefixes."""
     sides = 8 * np.ceil(np.sqrt(lengths_of(differences)) / 8).astype(int)
-    estimates = np.empty((3, len(differences)))
+    estimates = np.empty((4, len(differences), count))
     # A series is padded by its own length alone, so that its neighbours cannot change even the last bit.
     for side in np.unique(sides):
         members = np.flatnonzero(sides == side)
-        estimates[:, members] = _search(_Likelihood([differences[i] for i in members], side))
+        likelihood = _Likelihood([differences[i] for i in members], count, side)
+        estimates[:, members] = np.reshape(likelihood.model_at(_search(likelihood)), (4, -1, count))
     return estimates
 
 
@@ -90,45 +95,63 @@ def gaussian_loglik(n, squares, log_determinant):
 
 
 class _Likelihood:
-    """The likelihood along theta, for series of at most ``side**2`` differences."""
-
-    def __init__(self, differences: Series, side: int):
-        self.n, self.side = lengths_of(differences)[:, None], side
-        self.mean = np.array([d.sum() for d in differences])[:, None] / self.n
-        rows = np.zeros((len(differences), 3, side * side))
-        for (forwards, backwards, _), d, mean in zip(rows, differences, self.mean):
-            forwards[: len(d)] = backwards[len(d) - 1 :: -1] = d - mean
-        spectrum = np.fft.rfft(rows[:, 0], 2 * side * side)
-        lagged_products = np.fft.irfft(spectrum.real**2 + spectrum.imag**2)
-        self.squares, rows[:, 2] = lagged_products[:, :1], lagged_products[:, 1 : side * side + 1]
-        self.coefficients = rows.reshape(-1, 3 * side, side)
-
-    def best_at(self, positions: np.ndarray):
-        """Log-likelihood, mu, phi and theta of the best fit at each series' grid positions."""
-        theta = -THETA_LIMIT * np.cos(positions * (np.pi / GRID_STEPS))
-        terms = np.broadcast_arrays(self.n, theta, *self._regression(-theta))
-        rest_a, rest_both, rest_lag = terms[-3:]
-        phi = np.clip(rest_both / rest_lag, 1 / self.n - 1, 1 - 1 / self.n)
-        loglik, mu = _given_phi(phi, *terms)
+    """The likelihood along theta, with a row for each prefix of series of at most ``side**2`` differences."""
+
+    def __init__(self, differences: Series, count: int, side: int):
+        n, width = lengths_of(differences)[:, None] + np.arange(1 - count, 1), side * side
+        centres = [d[:size].sum() / size for d, size in zip(differences, n[:, 0])]
+        whole, reverse = np.zeros((2, len(n), width + count))
+        for d, centre, forwards, backwards in zip(differences, centres, whole, reverse):
+            forwards[: len(d)] = backwards[len(d) - 1 :: -1] = d - centre
+        # The polynomials' coefficients: each prefix forwards and backwards, and its sums of lagged products.
+        rows, recent = np.empty((*n.shape, 3, width)), sliding_window_view(reverse, width + 1, axis=1)[:, ::-1]
+        rows[:, :, 0], rows[:, :, 1] = whole[:, None, :width] * (np.arange(width) < n[:, :, None]), recent[:, :, :-1]
+        products, spectrum = recent * recent[:, :, :1], np.fft.rfft(rows[:, 0, 0], 2 * width)
+        products[:, 0] = np.fft.irfft(spectrum.real**2 + spectrum.imag**2)[:, : width + 1]
+        for shorter in range(count - 1):
+            products[:, shorter + 1] += products[:, shorter]
+        rows[:, :, 2] = products[:, :, 1:]
+        self.side, self.coefficients = side, rows.reshape(n.size, 3 * side, side)
+        columns = (n, np.repeat(centres, count), rows[:, :, 0].sum(axis=2), products[:, :, 0])
+        self.n, self.centre, self.total, self.squares = (column.reshape(-1, 1) for column in columns)
+
+    def profile(self, positions: np.ndarray) -> np.ndarray:
+        """The greatest log-likelihood at each grid position; it may fall short where a row's best is elsewhere."""
+        terms, _ = self._regression(_theta_at(positions))
+        phi = _least_squares_phi(terms)
+        loglik = _given_phi(phi, *terms)[0]
         # Least squares bounds the likelihood from above, which spares most positions the tuning of phi.
-        bound = gaussian_loglik(self.n, rest_a - rest_both**2 / rest_lag, 0)
-        hopeful = np.nonzero(bound >= loglik.max(axis=1, keepdims=True))
+        rest_a, rest_both, rest_lag = terms[-3:]
+        hopeful = np.nonzero(gaussian_loglik(self.n, rest_a - rest_both**2 / rest_lag, 0) >= loglik.max(axis=1)[:, None])
         few = np.array([term[hopeful] for term in terms])
-        phi[hopeful] = _tune_phi(phi[hopeful], few)
-        loglik[hopeful], mu[hopeful] = _given_phi(phi[hopeful], *few)
-        return loglik, mu + self.mean, phi, theta
-
-    def _regression(self, rho: np.ndarray):
-        """Regress a and its lag on h and b: the inverse Gram matrix, the coefficients and what is left."""
-        low = np.vander(rho.ravel(), self.side, increasing=True).reshape(*rho.shape, -1)
-        high = np.vander(rho.ravel() ** self.side, self.side, increasing=True).reshape(low.shape)
-        blocks = (self.coefficients @ low.swapaxes(1, 2)).reshape(len(self.n), 3, self.side, -1)
-        forwards, a, carried = np.einsum("spbk,sbk->psk", blocks, np.ascontiguousarray(high.swapaxes(1, 2)))
-        h, once, twice = rho ** (self.n - 1), 1 / (1 - rho), 1 / (1 - rho * rho)
+        loglik[hopeful] = _given_phi(_best_phi(few), *few)[0]
+        return loglik
+
+    def model_at(self, position: np.ndarray):
+        """mu, phi, theta and the expected next difference of the best model at each row's position."""
+        theta = _theta_at(position)
+        terms, (a, h, b) = self._regression(theta)
+        phi = _best_phi(np.array(terms)[:, :, 0])[:, None]
+        _, mu, u = _given_phi(phi, *terms)
+        step = mu * (1 - phi) * (1 - theta * b) + (phi + theta) * a - theta * (mu * phi + u) * h
+        return mu + self.centre, phi, theta, step + self.centre
+
+    def _regression(self, theta: np.ndarray):
+        """Regress a and its lag on h and b. Returns the arguments of ``_given_phi``, and the last a, h and b."""
+        rho = -theta
+        low = np.vander(rho.ravel(), self.side + 1, increasing=True)
+        # Flushing tiny powers to 0 keeps the arithmetic off the slow path for subnormal numbers.
+        high = np.vander(np.where(low[:, -1] > 1e-18, low[:, -1], 0), self.side, increasing=True)
+        high[high < 1e-18] = 0
+        low, high = (np.reshape(p[:, : self.side], (*rho.shape, -1)).swapaxes(1, 2).copy() for p in (low, high))
+        blocks = (self.coefficients @ low).reshape(len(self.n), 3, self.side, -1)
+        forwards, a, carried = np.einsum("spbk,sbk->psk", blocks, high, order="C")
+        row, (block, place) = np.arange(len(rho)), np.divmod(self.n[:, 0] - 1, self.side)
+        h, once, twice = high[row, block] * low[row, place], 1 / (1 - rho), 1 / (1 - rho * rho)
         b, hh = (1 - rho * h) * once, (1 - (rho * h) ** 2) * twice
         hb, bb = (b * b + hh) / 2, (self.n - rho * (2 * b - rho * hh)) * once**2
         aa, ah = (self.squares + rho * (2 * carried - rho * a * a)) * twice, (forwards - rho * rho * h * a) * twice
-        ab, lag_lag, lag_h = -rho * once * (a * once + ah), aa - a * a, rho * (ah - a * h)
+        ab, lag_lag, lag_h = ((self.total - rho * a) * once - rho * ah) * once, aa - a * a, rho * (ah - a * h)
         lag_b, scale = ab - a * b + lag_h, 1 / (hh * bb - hb * hb)
         var_h, var_b, cov = bb * scale, hh * scale, -hb * scale
         a_on_h, a_on_b = var_h * ah + cov * ab, cov * ah + var_b * ab
@@ -136,11 +159,18 @@ class _Likelihood:
         rest_a = aa - a_on_h * ah - a_on_b * ab
         rest_both = carried + rho * lag_lag - a_on_h * lag_h - a_on_b * lag_b
         rest_lag = np.maximum(lag_lag - lag_on_h * lag_h - lag_on_b * lag_b, LEAST_SQUARED_ERROR)
-        return hh, var_h, var_b, cov, a_on_h, a_on_b, lag_on_h, lag_on_b, rest_a, rest_both, rest_lag
+        terms = (hh, var_h, var_b, cov, a_on_h, a_on_b, lag_on_h, lag_on_b, rest_a, rest_both, rest_lag)
+        return np.broadcast_arrays(self.n.astype(float), theta, *terms), (a, h, b)
+
+
+def _theta_at(position: np.ndarray) -> np.ndarray:
+    """Grid positions crowd towards -1 and 1, where the peaks of the likelihood are narrowest."""
+    angle = position * (np.pi / GRID_STEPS)
+    return -THETA_LIMIT * np.cos(angle - 0.3 * np.sin(2 * angle))
 
 
 def _given_phi(phi, n, theta, hh, var_h, var_b, cov, a_on_h, a_on_b, lag_on_h, lag_on_b, rest_a, rest_both, rest_lag):
-    """The log-likelihood at the best mu and sigma2, and that mu."""
+    """The log-likelihood at the best mu and sigma2, that mu, and the expectation of u."""
     gap = 1 - phi
     var_u = (phi + theta) ** 2 / (gap * (1 + phi))
     on_h, on_b = a_on_h - phi * lag_on_h, a_on_b - phi * lag_on_b
@@ -149,13 +179,19 @@ def _given_phi(phi, n, theta, hh, var_h, var_b, cov, a_on_h, a_on_b, lag_on_h, l
     cov_h, cov_b = gap * (var_h + var_u) - phi * cov, gap * cov - phi * var_b
     pull = conflict / (gap * cov_h - phi * cov_b)
     squares = rest_a + phi * (phi * rest_lag - 2 * rest_both) + conflict * pull
-    return gaussian_loglik(n, squares, np.log(1 + var_u * hh)), on_h + on_b - pull * (cov_h + cov_b)
+    loglik = gaussian_loglik(n, squares, np.log(1 + var_u * hh))
+    return loglik, on_h + on_b - pull * (cov_h + cov_b), pull * gap * var_u
+
+
+def _least_squares_phi(terms) -> np.ndarray:
+    n, *_, rest_both, rest_lag = terms
+    return np.clip(rest_both / rest_lag, 1 / n - 1, 1 - 1 / n)
 
 
-def _tune_phi(phi: np.ndarray, terms: np.ndarray) -> np.ndarray:
+def _best_phi(terms: np.ndarray) -> np.ndarray:
     """Newton steps on atanh(phi), until they promise no more gain."""
-    x, moving, limit = np.arctanh(phi), np.arange(len(phi)), np.arctanh(PHI_LIMIT)
-    for reach in np.geomspace(800, 200, 12):
+    x, moving, limit = np.arctanh(_least_squares_phi(terms)), np.arange(terms.shape[1]), np.arctanh(PHI_LIMIT)
+    for reach in range(900, 100, -40):
         around = _given_phi(np.tanh(x[moving] + [[-1e-3], [0], [1e-3]]), *terms[:, moving])[0]
         offset, height = _vertex(*around, reach)
         x[moving] = np.clip(x[moving] + 1e-3 * offset, -limit, limit)
@@ -167,17 +203,16 @@ def _tune_phi(phi: np.ndarray, terms: np.ndarray) -> np.ndarray:
 
 def _search(likelihood: _Likelihood) -> np.ndarray:
     """Scan the whole grid, look closer at its two most promising places and settle on the higher."""
-    loglik = likelihood.best_at(np.arange(GRID_STEPS + 1)[None])[0]
+    loglik = likelihood.profile(np.arange(GRID_STEPS + 1)[None])
     mirrored = np.pad(loglik, ((0, 0), (1, 1)), mode="reflect")
     offset, height = _vertex(mirrored[:, :-2], loglik, mirrored[:, 2:], reach=1)
     # A second peak of nearly the same height goes before the flank of the first.
     height[(loglik < mirrored[:, :-2]) | (loglik < mirrored[:, 2:])] -= 0.1
     nodes = np.argpartition(height, -2, axis=1)[:, -2:]
     peaks = nodes + np.take_along_axis(offset, nodes, axis=1)
-    closer = likelihood.best_at(np.hstack([peaks - 0.2, peaks, peaks + 0.2]))[0]
+    closer = likelihood.profile(np.hstack([peaks - 0.2, peaks, peaks + 0.2]))
     offset, height = _vertex(*np.hsplit(closer, 3), reach=2)
-    top = np.take_along_axis(peaks + 0.2 * offset, height.argmax(axis=1)[:, None], axis=1)
-    return np.hstack(likelihood.best_at(top)[1:]).T
+    return np.take_along_axis(peaks + 0.2 * offset, height.argmax(axis=1)[:, None], axis=1)
 
 
 def _vertex(below, here, above, reach):

@@ -123,10 +123,7 @@ def walk_forward(screened: DataFrame, holdout: int = HOLDOUT_DAYS, allow_zero: b
     """
 
     def backtest_arima(x):
-        known = [d[:-unseen] for d in map(np.diff, x) for unseen in range(holdout, 0, -1)]
-        estimates = arima.estimate(known)
-        steps = arima.one_step(known, *estimates)[0][[len(d) for d in known], range(len(known))]
-        return dict(zip((*TERMS, "step"), np.reshape([*estimates, steps], (4, len(x), holdout))))
+        return dict(zip((*TERMS, "step"), arima.estimate_prefixes([np.diff(values[:-1]) for values in x], holdout)))
 
     fields = ", ".join(f"{name} array<double>" for name in (*TERMS, "step"))
     refits = screened.withColumn("refits", batched(backtest_arima, fields, "x", rows_per_call=math.ceil(400 / holdout)))
