@@ -6,7 +6,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from pytest import approx
 
 from tests import awkward, brute_force
@@ -49,8 +48,8 @@ def test_splitting_undoes_a_csv_writer(spark):
         csv.writer(line, lineterminator="", quoting=[csv.QUOTE_ALL, csv.QUOTE_MINIMAL][rng.integers(2)]).writerow(fields)
         cases.append((line.getvalue(), fields))
     cases.append((",".join(['"a""b"'] * 50_000), ['a"b'] * 50_000))
-    lines, line = spark.createDataFrame(cases, "line string, fields array<string>"), F.col("line")
-    assert lines.where(csv_fields.has_sound_quoting(line) & (csv_fields.split_fields(line) == F.col("fields"))).count() == 501
+    lines = spark.createDataFrame(cases, "line string, fields array<string>")
+    assert lines.where(f"{csv_fields.has_sound_quoting('line')} AND {csv_fields.split_fields('line')} = fields").count() == 501
 
 
 def test_validation_reports_on_every_file(spark, tmp_path):

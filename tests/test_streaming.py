@@ -5,15 +5,14 @@ import pytest
 from pytest import approx
 
 from tests import awkward
-from tests.comparison import assert_matches_statement
+from tests.comparison import assert_matches_statement, select
 from tests.expected_series import Series, assert_best_fit, column, expected_levels, paired, watched_pages
-from tests.comparison import select
 from tests.faults import stop_before_commit
 from viewcast.plans.pages.inputs import MONITORING_START
 from viewcast.sources import export
 from viewcast.sources.tables import SCHEMAS, read_table
 from viewcast.streaming import backfill
-from viewcast.streaming.export_loader import ExportLoader, landing_files
+from viewcast.streaming.export_loader import ExportLoader, landing_files, restored_files
 from viewcast.streaming.feed_jobs import SurgeAlerts
 
 
@@ -85,6 +84,6 @@ def test_landing_files_are_loaded_once_and_checked_against_the_header(spark, tmp
 
 def test_a_long_file_is_restored_in_pieces_that_add_up(spark, awkward_dir, tmp_path):
     export.restore_files(read_table(spark, awkward_dir, "export_lines"), f"{tmp_path}/landing", lines_per_file=7)
-    ledger = ExportLoader(spark, f"{tmp_path}/job", awkward.DAYS).catch_up(landing_files(spark, f"{tmp_path}/landing", 8))
+    ledger = ExportLoader(spark, f"{tmp_path}/job", awkward.DAYS).catch_up(restored_files(spark, f"{tmp_path}/landing", 8))
     assert len(list(tmp_path.glob("landing/*/part-*"))) > 8
     assert_matches_statement(ledger, "stream_export_files", awkward_dir)

@@ -12,7 +12,6 @@ from viewcast.operators import factors, similarity, traffic
 from viewcast.plans.wide import audience, patterns, quality
 from viewcast.sources.tables import read_wide
 from viewcast.sources.wide import WideTable
-from viewcast.sources.workspace import materialize
 
 
 def raw_cells(data_dir):
@@ -78,7 +77,7 @@ def test_similar_pages_are_exact_in_small_languages(spark, data_dir):
 
 def test_similar_pages_are_close_when_a_language_needs_many_blocks(spark, larger_dir):
     wide = traffic.in_languages(read_wide(spark, larger_dir))
-    result = similarity.nearest_curves(materialize(similarity.page_curves(wide), "curves"), len(wide.days), block_size=16)
+    result = similarity.nearest_curves(wide, block_size=16)
     assert np.mean(shortfalls(result, larger_dir) <= 0.05) >= 0.9
 
 
@@ -136,5 +135,4 @@ def test_estimates_of_hidden_cells_beat_simple_fills(spark, larger_dir):
 
     logs, t = np.log1p(shown), np.arange(len(days))
     interpolated = np.array([np.interp(t, t[np.isfinite(row)], row[np.isfinite(row)]) for row in logs])
-    print(error(np.log1p(learned)), error(interpolated), error(np.nanmean(logs, axis=1, keepdims=True)))
     assert error(np.log1p(learned)) < 0.9 * min(error(interpolated), error(np.nanmean(logs, axis=1, keepdims=True)))

@@ -1,54 +1,65 @@
-"""Strict handling of CSV lines, for the checks that Spark's forgiving CSV reader cannot make.
+"""SQL for the strict handling of CSV lines, for the checks that Spark's forgiving CSV reader cannot make.
 
-A quoted field doubles its quotes, a backslash is plain text and an empty field is null. All quantifiers
+A quoted field doubles its quotes, a backslash is plain text and an empty field is null. All repetitions
 are possessive, so that a line of any length is matched in one pass and without recursion.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 NUMBER = r"-?+[0-9]++(?:[.][0-9]++)?+"
 # Column types from the narrowest to the widest.
 FIELD_TYPES = ("int", "bigint", "double", "string")
 
 
-def has_sound_quoting(line: Column) -> Column:
+def has_sound_quoting(line: str) -> str:
     """Whether every quoted field is closed and followed by a comma or the end of the line."""
-    return line.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z")
+    return _is(line, f"{FIELD}(?:,{FIELD})*+")
+
+
+def has_numbers(line: str, count: int) -> str:
+    """Whether a sound first field is followed by exactly ``count`` fields that are empty or numbers."""
+    return _is(line, f'{FIELD}(?:,(?:{NUMBER}|"(?:{NUMBER})?+")?+){{{count}}}+')
+
 
+def is_number_or_empty(field: str) -> str:
+    return _is(field, f"(?:{NUMBER})?+")
 
-def split_fields(line: Column) -> Column:
+
+def split_fields(line: str) -> str:
     """The fields of a soundly quoted line, without their quotes. An empty field is an empty string."""
-    first = F.regexp_extract(line, rf"\A{FIELD}", 0)
-    others = F.substr(line, F.length(first) + 2)
-    in_general = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({FIELD})")), _unquote)
-    # Nearly always only the first field is quoted, and a plain split is much faster.
-    is_plain = line.rlike(rf'\A{FIELD},[^"]*+\z')
-    return F.when(is_plain, F.concat(F.array(_unquote(first)), F.split(others, ","))).otherwise(in_general)
+    return f"transform(regexp_extract_all(',' || {line}, r',({FIELD})'), field -> {_unquoted('field')})"
+
 
+def first_field(line: str) -> str:
+    return _unquoted(rf"regexp_extract({line}, r'\A{FIELD}', 0)")
 
-def quote_if_needed(text: Column) -> Column:
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text)
 
+def numbers(line: str) -> str:
+    """The fields after the first as an array of doubles, for a line that ``has_numbers``.
 
-def has_only_numbers(line: Column) -> Column:
-    """Whether the line is soundly quoted and every field after the first is empty or a number."""
-    return line.rlike(rf'\A{FIELD}(?:,(?:{NUMBER}|"(?:{NUMBER})?+")?+)*+\z')
+    They are rewritten as a JSON array, which Spark parses several times faster than it casts single fields.
+    """
+    rest = rf"""replace(regexp_extract({line}, r'(?s)\A{FIELD}(.*+)'), '"') || ','"""
+    with_nulls = f"btrim(replace(replace({rest}, ',,', ',null,'), ',,', ',null,'), ',')"
+    return f"from_json('[' || {with_nulls} || ']', 'array<double>', map('allowNumericLeadingZeros', 'true'))"
 
 
-def is_number_or_empty(field: Column) -> Column:
-    return field.rlike(rf"\A(?:{NUMBER})?+\z")
+def quoted_if_needed(text: str) -> str:
+    return rf"""IF({text} RLIKE r'[,"\r\n]', '"' || replace({text}, '"', '""') || '"', {text})"""
 
 
-def narrowest_type(field: Column) -> Column:
+def narrowest_type(field: str) -> str:
     """The position in ``FIELD_TYPES`` of the first type that can hold the field; null for a null field."""
-    whole = F.when(field.try_cast("int").isNotNull(), 0).when(field.try_cast("bigint").isNotNull(), 1).otherwise(2)
-    fractional = r"\A(?:[+-]?(?:(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?|Inf|Infinity)|NaN)\z"
-    return F.when(field.rlike(r"\A[+-]?[0-9]++\z"), whole).when(field.rlike(fractional), 2).when(field.isNotNull(), 3)
+    fraction = "[+-]?(?:(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?|Inf|Infinity)|NaN"
+    return f"""CASE
+        WHEN {_is(field, "[+-]?[0-9]++")} THEN nvl2(try_cast({field} AS int), 0, nvl2(try_cast({field} AS bigint), 1, 2))
+        WHEN {_is(field, fraction)} THEN 2
+        WHEN {field} IS NOT NULL THEN 3
+    END"""
+
+
+def _is(text: str, pattern: str) -> str:
+    return rf"({text} RLIKE r'\A(?:{pattern})\z')"
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _unquoted(field: str) -> str:
+    return f"""IF(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""

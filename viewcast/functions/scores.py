@@ -1,7 +1,4 @@
-"""Forecast errors, information criteria and the distributions behind the statistical tests."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""SQL for forecast errors, information criteria and the distributions behind the statistical tests."""
 
 # The 97.5% quantile of the standard normal distribution.
 Z_95 = 1.959964
@@ -14,34 +11,37 @@ DICKEY_FULLER_SURFACES = {
 }
 
 
-def percentage_error(forecast: Column, actual: Column) -> Column:
+def percentage_error(forecast: str, actual: str = "actual") -> str:
     """The absolute error in percent of the actual value; null if that is 0."""
-    return F.try_divide(100 * F.abs(forecast - actual).cast("double"), actual)
+    return f"try_divide(100D * abs({forecast} - {actual}), {actual})"
 
 
-def accuracy(mape: Column) -> Column:
+def accuracy(mape: str) -> str:
     """100 minus the mean percentage error. It is negative for forecasts that are off by more than 100%."""
-    return 100 - mape
+    return f"100 - {mape}"
+
+
+def from_log(x: str) -> str:
+    return f"exp({x})"
 
 
-def from_log1p(x: Column) -> Column:
+def from_log1p(x: str) -> str:
     """Views for a value on the scale ln(1 + views), never below 0."""
-    return F.when(x < 0, 0.0).otherwise(F.expm1(x))
+    return f"IF({x} < 0, 0D, expm1({x}))"
 
 
-def information_criteria(loglik: str, n_parameters: int, n_obs: str) -> dict[str, Column]:
+def information_criteria(loglik: str, n_parameters: str | int, n_obs: str) -> dict[str, str]:
     """``aic``, ``bic`` and ``hqic``, which differ in what a parameter costs."""
     costs = {"aic": "2", "bic": f"ln({n_obs})", "hqic": f"2 * ln(ln({n_obs}))"}
-    return {name: F.expr(f"-2 * {loglik} + {n_parameters} * {cost}") for name, cost in costs.items()}
+    return {name: f"-2 * {loglik} + ({n_parameters}) * {cost}" for name, cost in costs.items()}
 
 
-def dickey_fuller_critical_value(percent: int, n_obs: str) -> Column:
-    return F.expr(" + ".join(f"{b}D / pow({n_obs}, {power})" for power, b in enumerate(DICKEY_FULLER_SURFACES[percent])))
+def dickey_fuller_critical_value(percent: int, n_obs: str) -> str:
+    return " + ".join(f"{b}D / pow({n_obs}, {power})" for power, b in enumerate(DICKEY_FULLER_SURFACES[percent]))
 
 
-def chi_square_tail(statistic: str, degrees: int) -> Column:
+def chi_square_tail(statistic: str, degrees: int) -> str:
     """The upper tail probability. For even degrees of freedom it is a finite Poisson sum."""
     if degrees <= 0 or degrees % 2:
         raise ValueError(f"degrees of freedom must be even and positive, not {degrees}")
-    horner = f"aggregate(sequence({degrees // 2}, 1), 0D, (sum, k) -> 1 + sum * {statistic} / 2 / k)"
-    return F.expr(f"exp(-{statistic} / 2) * {horner}")
+    return f"exp(-{statistic} / 2) * aggregate(sequence({degrees // 2}, 1), 0D, (sum, k) -> 1 + sum * {statistic} / 2 / k)"

@@ -1,53 +1,59 @@
-"""Expressions over arrays that hold one value per day. Positions in them count from 0."""
+"""SQL for arrays that hold one value per day. Arguments are SQL too, and positions count from 0."""
 
+import json
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def date_array(days: Sequence[date]) -> Column:
+def date_array(days: Sequence[date]) -> str:
     """The days as one literal, which is far cheaper to plan than a literal per day."""
-    return F.expr(f"""CAST(from_json("{[day.isoformat() for day in days]}", 'array<string>') AS array<date>)""")
+    return f"CAST(from_json('{json.dumps([day.isoformat() for day in days])}', 'array<string>') AS array<date>)"
 
 
-def date_at(days: Sequence[date], t: Column | str) -> Column:
-    return F.get(date_array(days), t)
+def date_at(days: Sequence[date], t: str) -> str:
+    return f"get({date_array(days)}, {t})"
 
 
-def elements(values: str, position: str, value: str) -> Column:
+def elements(values: str) -> str:
     """``posexplode`` for an array that is costly to compute.
 
     For a plain column Spark would infer a filter on its size, and compute the array once more for that.
     """
-    return F.expr(f"posexplode(IF(size({values}) > 0, {values}, NULL)) AS ({position}, {value})")
+    return f"posexplode(IF(size({values}) > 0, {values}, NULL))"
 
 
-def observed(cell: Column | str) -> Column:
+def observed(cell: str) -> str:
     """The cell, with NaN turned into null: both mean that nothing was counted."""
-    return F.nanvl(cell, F.expr("double(NULL)"))
+    return f"nanvl({cell}, NULL)"
 
 
-def or_zero(cell: Column | str) -> Column:
-    return F.coalesce(observed(cell), F.lit(0.0))
+def or_zero(cell: str) -> str:
+    return f"nvl(nanvl({cell}, 0D), 0D)"
 
 
-def zero_filled(cells: Column | str) -> Column:
-    return F.transform(cells, or_zero)
+def zero_filled(cells: str) -> str:
+    return f"transform({cells}, cell -> {or_zero('cell')})"
 
 
-def total(cells: Column | str) -> Column:
+def total(cells: str) -> str:
     """The sum of the observed cells, 0 if there are none."""
-    return F.aggregate(cells, F.lit(0.0), lambda so_far, cell: so_far + or_zero(cell))
+    return f"aggregate({cells}, 0D, (sum, cell) -> sum + {or_zero('cell')})"
 
 
-def totals_at(cells: Column | str, groups: Iterable[Sequence[int]]) -> Column:
+def totals_at(cells: str, groups: Iterable[Sequence[int]]) -> str:
     """One sum of observed cells for each group of positions, such as the days of each week."""
-    positions = F.expr(f"from_json('{[list(group) for group in groups]}', 'array<array<int>>')")
-    return F.transform(positions, lambda group: F.aggregate(group, F.lit(0.0), lambda s, t: s + or_zero(F.get(cells, t))))
+    positions = f"from_json('{[list(group) for group in groups]}', 'array<array<int>>')"
+    return let("cells", cells, f"transform({positions}, days -> aggregate(days, 0D, (sum, t) -> sum + {or_zero('cells[t]')}))")
 
 
-def differences(values: str) -> Column:
+def differences(values: str) -> str:
     """Each value minus the one before it; one element shorter than ``values``."""
-    return F.expr(f"transform(slice({values}, 2, greatest(size({values}), 0)), (value, t) -> value - {values}[t])")
+    return f"transform(slice({values}, 2, greatest(size({values}), 0)), (value, t) -> value - {values}[t])"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` bound to ``value``, which is computed once.
+
+    Spark inlines a column that is mentioned once, even into a lambda that then computes it for every element.
+    """
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -14,8 +14,8 @@ def std(values: str, t: str, size: int) -> str:
     """The sample standard deviation, from the distances to the last value so that a high level costs no precision."""
     last, *earlier = _terms(values, t, size)
     gaps = [f"({value} - {last})" for value in earlier]
-    squares, total = " + ".join(f"{gap} * {gap}" for gap in gaps), " + ".join(gaps)
-    return f"sqrt(({squares} - ({total}) * ({total}) / {size}) / {size - 1})"
+    squares = " + ".join(f"pow({gap}, 2)" for gap in gaps)
+    return f"sqrt(({squares} - pow({' + '.join(gaps)}, 2) / {size}) / {size - 1})"
 
 
 def median(values: str, t: str, size: int) -> str:

@@ -12,9 +12,11 @@ from viewcast.kernels import arima, newton
 from viewcast.kernels.padding import Series, lengths_of, side_by_side
 
 ORDERS = tuple(product(range(3), range(3)))
-# Two nearly cancelling pairs of roots with a period of seven days, the usual best ARMA(2,2) of daily views.
-WEEKLY_START = np.arcsin([np.cos(2 * np.pi / 7), -0.9, np.cos(2 * np.pi / 8), -0.8])
-LIMITS = np.array([arima.PHI_LIMIT, arima.THETA_LIMIT, arima.THETA_LIMIT, arima.THETA_LIMIT])[:, None, None]
+LIMITS = np.array([arima.PHI_LIMIT, arima.THETA_LIMIT, arima.THETA_LIMIT, arima.THETA_LIMIT])
+# Where a model with one coefficient starts. A moving average often has peaks both at and near the limit.
+SINGLE_STARTS = (-1.56, -1.45, -1.35, -1.2, -0.9, -0.5, 0, 0.5, 0.9, 1.2, 1.35, 1.45, 1.56)
+# Two nearly cancelling pairs of roots with a period of about a week, which no smaller order leads to.
+WEEKLY_START = np.arcsin([np.cos(2 * np.pi / 7), -0.99, np.cos(2 * np.pi / 7), -0.93])
 TOLERANCE = 2e-3
 
 
@@ -26,66 +28,76 @@ def fit_all(differences: Series) -> dict[str, np.ndarray]:
     n, everyone = lengths_of(differences), np.arange(len(differences))
     mean = np.array([d.mean() for d in differences])
     centred = side_by_side([d - m for d, m in zip(differences, mean)], align_ends=True)
-    inputs = np.zeros((len(centred) + 2, 2, len(n)))
+    inputs = np.zeros((len(centred) + 2, 3, len(n)))
     inputs[2:, 0], inputs[len(inputs) - n, 1, everyone] = centred, 1
-    fitted = {(0, 0): np.zeros((4, len(n)))}
-    for p, q in ORDERS[1:]:
+    inputs[:, 2] = inputs[:, 1].cumsum(axis=0)
+    _, phi, theta = arima.estimate(differences)
+    one_and_one = np.arcsin(np.clip([phi, 0 * phi, -theta, 0 * theta] / LIMITS[:, None], -1, 1))
+    fitted = {(0, 0): np.zeros((4, len(n))), (1, 1): one_and_one}
+    for p, q in (order for order in ORDERS if order not in fitted):
         free = np.eye(4)[:, [*range(p), *range(2, 2 + q)]]
 
         def loss(angles, members, free=free):
-            return -_likelihood(np.tensordot(free, angles, 1), inputs.take(members, axis=2), n[members])[0]
+            return -_likelihood(np.tensordot(free, angles, 1), inputs, members, n[members])[0]
 
-        nested = [free.T @ fitted[order] for order in ((p - 1, q), (p, q - 1)) if order in fitted]
-        starts = np.stack(nested, axis=1)
         if p + q == 1:
-            starts = np.hstack([starts, newton.grid(len(n), [-1.56, -1.45, -1.35, -1.2, -0.9, -0.5, 0.5, 1, 1.3, 1.56])])
-        if (p, q) == (1, 1):
-            _, phi, theta = arima.estimate(differences)
-            fitted[p, q] = free @ np.arcsin(np.clip([phi, -theta] / LIMITS[[0, 2], 0], -1, 1))
-            continue
-        starts = newton.best_of(loss, starts, 2 if (p, q) == (0, 1) else 1)
-        if (p, q) == (2, 2):
+            starts = newton.best_of(loss, newton.grid(len(n), SINGLE_STARTS), count=1 + q)
+        else:
+            nested = [free.T @ fitted[order] for order in ((p - 1, q), (p, q - 1)) if order in fitted]
+            starts = newton.best_of(loss, np.stack(nested, axis=1))
+        if p + q == 4:
             starts = np.hstack([starts, newton.grid(len(n), *WEEKLY_START)])
         fitted[p, q] = free @ newton.minimise(loss, starts, TOLERANCE, max_steps=20)
     angles = np.stack([fitted[order] for order in ORDERS], axis=1)
-    loglik, drift = _likelihood(angles, inputs, n)
-    orders = np.transpose([ORDERS] * len(n))
-    names = ("p", "q", "ar_1", "ar_2", "ma_1", "ma_2", "loglik", "mu")
-    return {name: values.T for name, values in zip(names, (*orders, *_coefficients(angles), loglik, drift + mean))}
+    loglik, drift = _likelihood(angles, inputs, everyone, n)
+    results = (*np.transpose([ORDERS] * len(n)), *_coefficients(angles), loglik, drift + mean)
+    return dict(zip(("p", "q", "ar_1", "ar_2", "ma_1", "ma_2", "loglik", "mu"), map(np.transpose, results)))
 
 
 def _coefficients(angles):
-    ar_1, ar_2, ma_1, ma_2 = LIMITS * np.sin(angles)
+    ar_1, ar_2, ma_1, ma_2 = LIMITS[:, None, None] * np.sin(angles)
     return ar_1 * (1 - ar_2), ar_2, ma_1 * (ma_2 - 1), -ma_2
 
 
-def _likelihood(angles, inputs, n):
+def _inner_products(inputs, members, ma_1, ma_2):
+    """Undo the moving average on the differences, an impulse and a run of ones, which gives a, h and b.
+
+    Returns the inner products of h, its lag, b, a and its two lags. Candidates that differ only in their
+    autoregression share them.
+    """
+    lanes = np.stack(np.broadcast_arrays(members, ma_1, ma_2), axis=-1).reshape(-1, 3)
+    _, distinct, lane = np.unique(lanes.view("V24"), return_index=True, return_inverse=True)
+    series, first, second = lanes[distinct].T.copy()
+    filtered = inputs.take(series.astype(int), axis=2)
+    if first.any() or second.any():
+        for before, earlier, day in zip(filtered, filtered[1:], filtered[2:]):
+            day -= first * earlier + second * before
+    a, h, b = filtered.swapaxes(0, 1)
+    columns, gram = (h[2:], h[1:-1], b[2:], a[2:], a[1:-1], a[:-2]), np.empty((len(series), 6, 6))
+    for i, j in zip(*np.triu_indices(6)):
+        if {i, j} <= {1, 4, 5}:
+            gram[:, i, j] = gram[:, j, i] = gram[:, i - 1, j - 1] - columns[i - 1][-1] * columns[j - 1][-1]
+        else:
+            gram[:, i, j] = gram[:, j, i] = np.einsum("tl,tl->l", columns[i], columns[j])
+    return gram[lane.reshape(ma_1.shape)]
+
+
+def _likelihood(angles, inputs, members, n):
     """The log-likelihood at the best drift and variance, and that drift.
 
     Residuals that assume nothing before the series are off by the filter's response to two unknown start
     values. Both are integrated out under their stationary covariance.
     """
     ar_1, ar_2, ma_1, ma_2 = _coefficients(angles)
-    filtered = np.repeat(inputs[:, :, None], len(ar_1), axis=2)
-    for before, earlier, day in zip(filtered, filtered[1:], filtered[2:]):
-        day -= ma_1 * earlier + ma_2 * before
-    a, h = filtered[:, 0], filtered[:, 1]
-    columns = (h[2:], h[1:-1], h[2:].cumsum(axis=0), a[2:] - ar_1 * a[1:-1] - ar_2 * a[:-2])
-    gram = np.empty((*ar_1.shape, 4, 4))
-    for i, j in zip(*np.triu_indices(4)):
-        gram[..., i, j] = gram[..., j, i] = np.einsum("tks,tks->ks", columns[i], columns[j])
-
-    first, second = ar_1 + ma_1, ar_2 + ma_2
-    variance = ((1 - ar_2) * (first**2 + second**2) + 2 * ar_1 * first * second) / (
-        (1 + ar_2) * (1 - ar_2 - ar_1) * (1 - ar_2 + ar_1)
-    )
+    first, second, gap = ar_1 + ma_1, ar_2 + ma_2, 1 - ar_1 - ar_2
+    variance = ((1 - ar_2) * (first**2 + second**2) + 2 * ar_1 * first * second) / ((1 + ar_2) * gap * (gap + 2 * ar_1))
     spread = np.sqrt(np.maximum(variance, 1e-300))
     shared = (ar_1 * ar_2 * variance + first * second) / (1 - ar_2) / spread
-    basis = np.zeros_like(gram)
-    basis[..., 0, 0], basis[..., 1, 0] = spread, shared
-    basis[..., 1, 1] = np.sqrt(np.maximum(ar_2**2 * variance + second**2 - shared**2, 0))
-    basis[..., 0, 2], basis[..., 1, 2], basis[..., 2, 2], basis[..., 3, 3] = ar_1 + ar_2, ar_2, 1 - ar_1 - ar_2, 1
-    gram = basis.swapaxes(-1, -2) @ gram @ basis + np.diag([1, 1, 0, 0])
+    own = np.sqrt(np.maximum(ar_2**2 * variance + second**2 - shared**2, 0))
+    # The rows weigh the six filtered columns into the two start values, the drift and the residuals.
+    rows = ((spread, shared, 0, 0, 0, 0), (0, own, 0, 0, 0, 0), (1 - gap, ar_2, gap, 0, 0, 0), (0, 0, 0, 1, -ar_1, -ar_2))
+    weights = np.stack(np.broadcast_arrays(*sum(rows, ())), axis=-1).reshape(*ar_1.shape, 4, 6)
+    gram = weights @ _inner_products(inputs, members, ma_1, ma_2) @ weights.mT + np.diag([1, 1, 0, 0])
     log_determinant = 0
     for _ in range(2):
         log_determinant = log_determinant + np.log(gram[..., 0, 0])

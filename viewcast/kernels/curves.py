@@ -1,4 +1,4 @@
-"""Complete curves, given as the rows of a matrix with NaN in the gaps."""
+"""Traffic curves as the rows of a matrix, with NaN for missing days."""
 
 import numpy as np
 
@@ -6,15 +6,32 @@ import numpy as np
 REACHES = (0.7, 2.0, 6.0, 20.0)
 
 
+def on_log_scale(views: np.ndarray) -> np.ndarray:
+    """ln(1 + views), with negative views as 0."""
+    return np.log1p(views.clip(min=0))
+
+
+def centred(curves: np.ndarray) -> np.ndarray:
+    """Each curve minus its mean; exactly 0 for a constant curve."""
+    shifted = curves - curves[:, :1]
+    return shifted - shifted.mean(axis=1, keepdims=True)
+
+
+def standardised(views: np.ndarray) -> np.ndarray:
+    """Log curves centred and scaled to length 1, so that their inner products are correlations."""
+    curves = centred(on_log_scale(views))
+    return curves / np.linalg.norm(curves, axis=1, keepdims=True)
+
+
 def bridged(curves: np.ndarray, half_window: int = 7) -> np.ndarray:
-    """Fill each gap with a line between the local means at its ends; a row without any value becomes 0."""
+    """The curves that have any value, each gap filled with a line between the local means at its ends."""
+    curves = curves[~np.isnan(curves).all(axis=1)]
     known, days = ~np.isnan(curves), np.arange(curves.shape[1])
     filled = np.nan_to_num(curves)
     near = (np.abs(days[:, None] - days) <= half_window).astype(float)
     local = (filled @ near) / (known @ near).clip(min=1)
     for row, seen, means in zip(filled, known, local):
-        if seen.any():
-            row[~seen] = np.interp(days[~seen], days[seen], means[seen])
+        row[~seen] = np.interp(days[~seen], days[seen], means[seen])
     return filled
 
 

@@ -8,7 +8,7 @@ from viewcast.kernels.padding import Series, side_by_side
 WEEK = 7
 COEFFICIENT_LIMIT = 1 - 1e-6
 # A descent ends when a step lowers the sum of squares by less than this fraction.
-TOLERANCE = 2e-5
+TOLERANCE = 2e-4
 TINY = 1e-30
 
 

@@ -9,11 +9,10 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from viewcast.functions import scores, vectors
 from viewcast.functions.batched import batched
-from viewcast.kernels import arima, arima_orders
+from viewcast.kernels import arima, arima_orders, correlation
 from viewcast.operators.series import HOLDOUT_DAYS
 
 TERMS = ("mu", "phi", "theta")
@@ -24,32 +23,38 @@ N_PARAMETERS = 4
 MODEL_FIELDS = (*TERMS, "sigma2", "loglik", "rss", "next_step", "next_variance")
 
 
-def fit(screened: DataFrame, keep_fitted: bool = False) -> DataFrame:
+def fit(screened: DataFrame, keep_fitted: bool = False, residual_lags: int = 0) -> DataFrame:
     """Add the exact maximum-likelihood model: ``MODEL_FIELDS``, ``n_obs``, ``last_log``, ``aic``, ``bic``, ``hqic``.
 
-    With ``keep_fitted`` also ``fitted``, the expectation of each difference given all earlier ones.
+    ``keep_fitted`` adds ``fitted``, the expectation of each difference given all earlier ones, and
+    ``residual_lags`` adds ``residual_acf``, the autocorrelations of their errors from lag 0 to that lag.
     """
 
     def fit_arima(x):
         differences = [np.diff(values) for values in x]
         estimates = arima.estimate(differences)
-        return dict(zip(TERMS, estimates)) | arima.evaluate(differences, *estimates)
-
-    fields = [f"{name} double" for name in MODEL_FIELDS] + ["fitted array<double>"] * keep_fitted
-    models = screened.withColumn("model", batched(fit_arima, ", ".join(fields), "x"))
-    flat = models.selectExpr(*screened.columns, "model.*", "array_size(x) - 1 AS n_obs", "element_at(x, -1) AS last_log")
-    return flat.withColumns(scores.information_criteria("loglik", N_PARAMETERS, "n_obs"))
-
-
-def residuals() -> Column:
-    """The array of one-step errors of a model that was fitted with ``keep_fitted``."""
-    return F.expr("transform(fitted, (expected, i) -> x[i + 1] - x[i] - expected)")
+        model = dict(zip(TERMS, estimates)) | arima.evaluate(differences, *estimates)
+        if residual_lags:
+            residuals = [observed - fitted for observed, fitted in zip(differences, model["fitted"])]
+            model["residual_acf"] = correlation.autocorrelations(residuals, residual_lags)
+        return model
+
+    arrays = [name for name, wanted in (("fitted", keep_fitted), ("residual_acf", residual_lags)) if wanted]
+    fields = [f"{name} double" for name in MODEL_FIELDS] + [f"{name} array<double>" for name in arrays]
+    criteria = scores.information_criteria("model.loglik", N_PARAMETERS, "n_obs")
+    return screened.withColumn("model", batched(fit_arima, ", ".join(fields), "x")).selectExpr(
+        *screened.columns,
+        "model.*",
+        "array_size(x) - 1 AS n_obs",
+        "element_at(x, -1) AS last_log",
+        *(f"{criterion} AS {name}" for name, criterion in criteria.items()),
+    )
 
 
 def in_sample(screened: DataFrame) -> DataFrame:
     """One row per model and position ``t`` from 1, with the ``observed`` and ``fitted`` difference and ``residual``."""
     models = fit(screened, keep_fitted=True)
-    steps = models.select(F.expr("* EXCEPT (fitted)"), vectors.elements("fitted", "i", "fitted"))
+    steps = models.selectExpr("* EXCEPT (fitted)", f"{vectors.elements('fitted')} AS (i, fitted)")
     return steps.selectExpr("*", "i + 1 AS t", "x[t] - x[i] AS observed", "observed - fitted AS residual")
 
 
@@ -78,15 +83,15 @@ def summary(screened: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def expected_log(horizon: str | int) -> Column:
-    """A fitted model's expectation of ``x``, ``horizon`` days after its last day."""
-    return F.expr(f"last_log + ({horizon}) * mu + (next_step - mu) * (1 - pow(phi, {horizon})) / (1 - phi)")
+def expected_log(horizon: str | int) -> str:
+    """SQL for a fitted model's expectation of ``x``, ``horizon`` days after its last day."""
+    return f"last_log + ({horizon}) * mu + (next_step - mu) * (1 - pow(phi, {horizon})) / (1 - phi)"
 
 
-def forecast_variance(horizon: str | int) -> Column:
-    """The variance of the error of ``expected_log``."""
+def forecast_variance(horizon: str | int) -> str:
+    """SQL for the variance of the error of ``expected_log``."""
     weight = "1 + (phi + theta) * (1 - pow(phi, j)) / (1 - phi)"
-    return F.expr(f"sigma2 * aggregate(sequence(0, {horizon} - 1), 0D, (sum, j) -> sum + pow({weight}, 2))")
+    return f"sigma2 * aggregate(sequence(0, {horizon} - 1), 0D, (sum, j) -> sum + pow({weight}, 2))"
 
 
 def forecast(models: DataFrame, days_ahead: int) -> DataFrame:
@@ -95,11 +100,14 @@ def forecast(models: DataFrame, days_ahead: int) -> DataFrame:
     The forecast is the median of the predictive distribution: it has no correction for the logarithm's bias.
     """
     horizons = models.selectExpr("*", f"explode(IF(mu IS NULL, NULL, sequence(1, {days_ahead}))) AS horizon")
-    moments = horizons.withColumns({"centre": expected_log("horizon"), "variance": forecast_variance("horizon")})
-    margin = f"{scores.Z_95} * sqrt(variance)"
-    return moments.selectExpr(
-        "*", "exp(centre) AS forecast", f"exp(centre - {margin}) AS lower_95", f"exp(centre + {margin}) AS upper_95"
-    )
+    return horizons.selectExpr(
+        "*",
+        f"{expected_log('horizon')} AS centre",
+        f"{scores.Z_95} * sqrt({forecast_variance('horizon')}) AS margin",
+        "exp(centre) AS forecast",
+        "exp(centre - margin) AS lower_95",
+        "exp(centre + margin) AS upper_95",
+    ).drop("centre", "margin")
 
 
 def continued_predictions(later: Column) -> Column:
@@ -127,16 +135,16 @@ def walk_forward(screened: DataFrame, holdout: int = HOLDOUT_DAYS, allow_zero: b
 
     fields = ", ".join(f"{name} array<double>" for name in (*TERMS, "step"))
     refits = screened.withColumn("refits", batched(backtest_arima, fields, "x", rows_per_call=math.ceil(400 / holdout)))
-    days = refits.selectExpr("*", "posexplode_outer(refits.step) AS (i, step)").selectExpr(
+    to_views = scores.from_log1p if allow_zero else scores.from_log
+    return refits.selectExpr("*", "posexplode_outer(refits.step) AS (i, step)").selectExpr(
         *(name for name in screened.columns if name not in ("x", "y")),
         f"size(y) - {holdout} + i AS t",
-        *(f"refits.{term}[i] AS {term}" for term in TERMS),
-        "y[t] AS actual",
-        "y[t - 1] AS naive",
-        "x[t - 1] + step AS forecast",
+        *(f"get(refits.{term}, i) AS {term}" for term in TERMS),
+        "get(y, t) AS actual",
+        "get(y, t - 1) AS naive",
+        f"{to_views('get(x, t - 1) + step')} AS forecast",
+        f"{scores.percentage_error('forecast')} AS ape",
     )
-    forecast = (scores.from_log1p if allow_zero else F.exp)(F.col("forecast"))
-    return days.withColumns({"forecast": forecast, "ape": scores.percentage_error(forecast, F.col("actual"))})
 
 
 def order_search(screened: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,13 +4,14 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewcast.functions import vectors
 from viewcast.operators import traffic
 from viewcast.operators.grouping import aggregate_vectors
 from viewcast.sources.wide import WideTable
+from viewcast.sources.workspace import materialize
 
 N_CLUSTERS = 5
 WEEKDAYS = range(7)
@@ -21,37 +22,43 @@ def weekday_profiles(wide: WideTable) -> DataFrame:
     """Per page the ``profile``: its mean views on each weekday from Monday, as shares of their positive sum."""
     by_weekday = traffic.positions_by(wide.days, date.weekday)
     groups = [by_weekday.get(weekday, []) for weekday in WEEKDAYS]
-    sums = wide.rows.where(F.col("page").isNotNull()).withColumn("sums", vectors.totals_at(F.col("views"), groups))
-    means = F.array(*(F.sum(F.col("sums")[weekday]) / max(len(group), 1) for weekday, group in enumerate(groups)))
-    pages = sums.groupBy("page").agg(means.alias("means")).withColumn("week", vectors.total(F.col("means")))
-    return pages.where("week > 0").select("page", F.transform("means", lambda mean: mean / F.col("week")).alias("profile"))
+    sums = wide.rows.where("page IS NOT NULL").selectExpr("page", f"{vectors.totals_at('views', groups)} AS sums")
+    means = ", ".join(f"sum(sums[{weekday}]) / {max(len(group), 1)}" for weekday, group in enumerate(groups))
+    pages = sums.groupBy("page").agg(F.expr(f"array({means}) AS means")).selectExpr("*", f"{vectors.total('means')} AS week")
+    return pages.where("week > 0").selectExpr("page", "transform(means, mean -> mean / week) AS profile")
 
 
 def cluster_profiles(profiles: DataFrame, k: int = N_CLUSTERS, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """Run k-means; return the pages with ``cluster`` and ``distance``, and each cluster's size and mean profile.
 
-    ``profiles`` is read several times. Clusters are numbered from the most workday-heavy to the most weekend-heavy.
+    Clusters are numbered from the most workday-heavy to the most weekend-heavy.
     """
-    profile = F.col("profile")
-    points = profiles.select(array_to_vector(profile).alias("features"))
-    few = [row.profile for row in profiles.select(profile).distinct().take(k + 1)]
+    profiles = materialize(profiles, "profiles")
+    few = [row.profile for row in profiles.select("profile").distinct().take(k + 1)]
     for attempt in range(MAX_ATTEMPTS):
-        centres = few
-        if len(few) > k:
-            kmeans = KMeans(k=k, seed=seed + attempt, initSteps=2 + attempt, maxIter=300, tol=2e-5)
-            centres = [centre.tolist() for centre in kmeans.fit(points).clusterCenters()]
-        centres = sorted(centres, key=lambda centre: sum(centre[5:])) or [[0.0] * len(WEEKDAYS)]
-        distances = F.array(*(_distance(f"array({', '.join(f'{share!r}D' for share in centre)})") for centre in centres))
-        assigned = profiles.withColumn("cluster", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+        centres = few if len(few) <= k else _k_means(profiles, k, seed + attempt, init_steps=2 + attempt)
+        assigned = _with_nearest(profiles, sorted(centres, key=lambda centre: sum(centre[5:])))
         means = aggregate_vectors(assigned, ["cluster"], "profile", len(WEEKDAYS), {"mean_profile": "avg({cell})"})
         found = means.withColumnRenamed("n_rows", "n_pages").toArrow()
         # An unlucky start can leave a cluster without pages.
         if found.num_rows == min(k, len(few)):
             break
     clusters = profiles.sparkSession.createDataFrame(found)
-    distance = _distance("mean_profile").alias("distance")
-    return assigned.join(F.broadcast(clusters), "cluster").select("page", profile, "cluster", distance), clusters
+    pages = assigned.join(F.broadcast(clusters), "cluster")
+    return pages.selectExpr("page", "profile", "cluster", f"{_distance_to('mean_profile')} AS distance"), clusters
 
 
-def _distance(centre: str) -> Column:
-    return F.expr(f"sqrt({' + '.join(f'pow(profile[{day}] - {centre}[{day}], 2)' for day in WEEKDAYS)})")
+def _k_means(profiles: DataFrame, k: int, seed: int, init_steps: int) -> list[list[float]]:
+    points = profiles.select(array_to_vector("profile").alias("features"))
+    model = KMeans(k=k, seed=seed, initSteps=init_steps, maxIter=300, tol=2e-5).fit(points)
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
+def _with_nearest(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
+    distances = f"transform(from_json('{centres}', 'array<array<double>>'), centre -> {_distance_to('centre')})"
+    measured = profiles.withColumn("distances", F.expr(distances))
+    return measured.selectExpr(*profiles.columns, "int(array_position(distances, array_min(distances))) - 1 AS cluster")
+
+
+def _distance_to(centre: str) -> str:
+    return f"sqrt({' + '.join(f'pow(profile[{day}] - {centre}[{day}], 2)' for day in WEEKDAYS)})"

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewcast.functions import scores, vectors
@@ -28,7 +28,7 @@ def stationarity(series: DataFrame, keys: Sequence[str], percent: int = 1, max_l
     test = batched(dickey_fuller, "used_lag int, n_obs int, adf_stat double, p_value double", "y")
     tested = series.withColumn("test", test).select(*keys, "test.*")
     critical = {
-        f"crit_{level}pct": scores.dickey_fuller_critical_value(level, "n_obs")
+        f"crit_{level}pct": F.expr(scores.dickey_fuller_critical_value(level, "n_obs"))
         for level in scores.DICKEY_FULLER_SURFACES
     }
     return tested.withColumns(critical).withColumn("is_stationary", F.col("adf_stat") <= F.col(f"crit_{percent}pct"))
@@ -45,18 +45,11 @@ def correlogram(screened: DataFrame, keys: Sequence[str], max_lag: int = MAX_LAG
     return lags.select(*keys, "lag", "acf", F.get("found.pacf", "lag").alias("pacf"))
 
 
-def ljung_box(frame: DataFrame, residuals: Column, fitted_terms: int = 2, max_lag: int = MAX_LAG) -> DataFrame:
-    """Add the residuals' ``acf`` and the Ljung-Box test of their being white noise: ``q_stat`` and ``p_value``."""
-
-    def autocorrelate(values):
-        return {"acf": correlation.autocorrelations(values, max_lag)}
-
-    q_stat = f"n_obs * (n_obs + 2D) * aggregate(sequence(1, {max_lag}), 0D, (q, k) -> q + acf[k] * acf[k] / (n_obs - k))"
-    return (
-        frame.withColumn("acf", batched(autocorrelate, "acf array<double>", residuals)["acf"])
-        .withColumn("q_stat", F.expr(q_stat))
-        .withColumn("p_value", scores.chi_square_tail("q_stat", max_lag - fitted_terms))
-    )
+def ljung_box(frame: DataFrame, acf: str, fitted_terms: int, max_lag: int = MAX_LAG) -> DataFrame:
+    """Test whether ``n_obs`` residuals with the autocorrelations ``acf`` are white noise: ``q_stat``, ``p_value``."""
+    weighted = f"aggregate(sequence(1, {max_lag}), 0D, (sum, k) -> sum + {acf}[k] * {acf}[k] / (n_obs - k))"
+    p_value = scores.chi_square_tail("q_stat", max_lag - fitted_terms)
+    return frame.selectExpr("*", f"n_obs * (n_obs + 2D) * {weighted} AS q_stat").selectExpr("*", f"{p_value} AS p_value")
 
 
 def cross_correlation(screened: DataFrame, key: str, members: Sequence[str], max_lag: int = 7) -> DataFrame:
@@ -64,18 +57,14 @@ def cross_correlation(screened: DataFrame, key: str, members: Sequence[str], max
 
     The series must cover the same days. A peak at a positive ``lag`` means that ``<key>_a`` leads ``<key>_b``.
     """
-    x, a, b, lag = F.col("x"), F.col("z_a"), F.col("z_b"), F.col("lag")
-    drift = (F.element_at(x, -1) - x[0]) / (F.size(x) - 1)
-    centred = screened.where("status = 'ok'").select(key, F.transform(vectors.differences("x"), lambda d: d - drift))
-    partners = F.filter(F.lit(list(members)), lambda other: other > F.col(f"{key}_a"))
-    left = centred.toDF(f"{key}_a", "z_a").withColumn(f"{key}_b", F.explode(partners))
-    pairs = left.join(centred.toDF(f"{key}_b", "z_b"), f"{key}_b")
-
-    def product(first: Column, second: Column, shift: Column | int = 0) -> Column:
-        return vectors.total(F.transform(first, lambda value, t: value * F.get(second, t + shift)))
-
-    return (
-        pairs.withColumn("scale", F.sqrt(product(a, a) * product(b, b)))
-        .withColumn("lag", F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))))
-        .select(f"{key}_a", f"{key}_b", lag, F.try_divide(product(a, b, lag), "scale").alias("correlation"))
+    drift = "(element_at(x, -1) - x[0]) / (size(x) - 1)"
+    centred = screened.where("status = 'ok'").selectExpr(
+        key,
+        f"transform({vectors.differences('x')}, d -> d - {drift}) AS z",
+        "sqrt(aggregate(z, 0D, (sum, value) -> sum + value * value)) AS norm",
     )
+    first, second = (centred.toDF(*(f"{name}_{side}" for name in centred.columns)) for side in "ab")
+    pairs = first.withColumn(f"{key}_b", F.explode(F.lit(list(members)))).where(f"{key}_a < {key}_b").join(second, f"{key}_b")
+    products = vectors.total("transform(z_a, (value, t) -> value * get(z_b, t + lag))")
+    lags = pairs.selectExpr("*", f"explode(sequence({-max_lag}, {max_lag})) AS lag")
+    return lags.selectExpr(f"{key}_a", f"{key}_b", "lag", f"try_divide({products}, norm_a * norm_b) AS correlation")

@@ -1,6 +1,6 @@
 """How a language's views are distributed over its pages, its access channels and the months."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewcast.functions import vectors
@@ -8,38 +8,38 @@ from viewcast.functions.page_keys import channel_of, key_parts
 from viewcast.operators import traffic
 from viewcast.operators.grouping import aggregate_vectors, with_running_totals
 from viewcast.sources.wide import WideTable
+from viewcast.sources.workspace import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# A KLL sketch of this size is exact up to as many values, and beyond that off by about 0.02% in rank.
+SKETCH_SIZE = 6000
 
 
 def concentration(rows: DataFrame) -> DataFrame:
     """Exact order statistics of the page totals per language: median, top percent, half the views, Gini."""
-    totals = traffic.with_total(rows).selectExpr("language", "total_views AS x")
-    levels = with_running_totals(totals, ["language"], "x")
-    x, n, views = F.col("x"), F.col("n_all"), F.col("sum_all")
-    equal, below = F.col("n_equal"), F.col("n_below")
-    above, views_above = n - below - equal, views - F.col("sum_below") - x * equal
-
-    def at_rank(rank: Column) -> Column:
-        return F.max(F.when(below < rank, x))
-
-    in_top_percent = F.least(equal, F.greatest(F.ceil(n / 100) - above, F.lit(0)))
-    still_needed = F.ceil(F.try_divide(views / 2 - views_above, x))
-    return levels.groupBy("language").agg(
-        F.max(n).alias("n_pages"),
-        F.max(views).alias("total_views"),
-        ((at_rank(F.ceil(n / 2)) + at_rank(F.floor(n / 2) + 1)) / 2).alias("median_views"),
-        F.sum(F.when(views > 0, x * in_top_percent / views)).alias("top_share"),
-        F.min(F.when((views > 0) & (x > 0) & still_needed.between(1, equal), above + still_needed)).alias("pages_for_half"),
-        F.try_divide(F.sum(F.when(views > 0, x * equal * (below - above))), F.max(n * views)).alias("gini"),
+    totals = materialize(traffic.with_total(rows).selectExpr("language", "total_views AS x"), "totals")
+    levels = with_running_totals(totals, "language", "x").selectExpr(
+        "*",
+        "n_all - n_below - n_equal AS n_above",
+        "IF(sum_all > 0, x / sum_all, NULL) AS share",
+        "ceil(try_divide(sum_below + x * n_equal - sum_all / 2, x)) AS needed_for_half",
+    )
+    measures = (
+        "max(n_all) AS n_pages",
+        "max(sum_all) AS total_views",
+        "(max(IF(2 * n_below < n_all, x, NULL)) + min(IF(2 * n_above < n_all, x, NULL))) / 2 AS median_views",
+        "sum(share * least(n_equal, greatest(ceil(n_all / 100) - n_above, 0))) AS top_share",
+        "min(IF(share > 0 AND needed_for_half BETWEEN 1 AND n_equal, n_above + needed_for_half, NULL)) AS pages_for_half",
+        "sum(share * n_equal * (n_below - n_above) / n_all) AS gini",
     )
+    return levels.groupBy("language").agg(*map(F.expr, measures))
 
 
-def daily_quantiles(wide: WideTable, rank_error: float = 0.0005) -> DataFrame:
+def daily_quantiles(wide: WideTable, sketch_size: int = SKETCH_SIZE) -> DataFrame:
     """``QUANTILES`` of the page views per language and day, from sketches of bounded size. Missing is 0."""
-    levels = ", ".join(map(str, QUANTILES.values()))
-    sketch = f"percentile_approx(coalesce(nanvl({{cell}}, 0D), 0D), array({levels}), {round(1 / rank_error)})"
-    sketched = aggregate_vectors(wide.rows, ["language"], "views", len(wide.days), {"quantiles": sketch}, lanes=8)
+    sketch = f"kll_sketch_agg_double({vectors.or_zero('{cell}')}, {sketch_size})"
+    quantiles = f"kll_sketch_get_quantile_double({sketch}, array({', '.join(f'{q}D' for q in QUANTILES.values())}))"
+    sketched = aggregate_vectors(wide.rows, ["language"], "views", len(wide.days), {"quantiles": quantiles})
     return traffic.by_day(sketched, wide.days, "quantiles").selectExpr(
         "language", "ds", "n_rows AS n_pages", *(f"quantiles[{i}] AS {name}" for i, name in enumerate(QUANTILES))
     )

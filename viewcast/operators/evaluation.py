@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewcast.functions import scores, windows
@@ -11,12 +11,9 @@ from viewcast.operators.series import HOLDOUT_DAYS, LEAST_DAYS, MEAN_WINDOW, PAG
 
 def score(backtest: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series ``n_scored``, ``mape``, ``accuracy``, ``naive_mape`` and ``skill``. Days with 0 views are not scored."""
-    means = backtest.groupBy(*keys).agg(
-        F.count("ape").alias("n_scored"),
-        F.avg("ape").alias("mape"),
-        F.avg(scores.percentage_error(F.col("naive"), F.col("actual"))).alias("naive_mape"),
-    )
-    return means.withColumns({"accuracy": scores.accuracy(F.col("mape")), "skill": 1 - F.try_divide("mape", "naive_mape")})
+    measures = ("count(ape) AS n_scored", "avg(ape) AS mape", f"avg({scores.percentage_error('naive')}) AS naive_mape")
+    means = backtest.groupBy(*keys).agg(*map(F.expr, measures))
+    return means.selectExpr("*", f"{scores.accuracy('mape')} AS accuracy", "1 - try_divide(mape, naive_mape) AS skill")
 
 
 def with_mean_error(backtest: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,21 +26,20 @@ def overlay(history: DataFrame, backtest: DataFrame, keys: Sequence[str]) -> Dat
     return history.join(backtest.select(*keys, "t", "forecast"), [*keys, "t"], "left")
 
 
-def simple_forecasts(last: str, horizon: str | int = 1) -> dict[str, Column]:
-    """What four rules of thumb forecast for ``y``, up to a week after position ``last``."""
-    rules = {
+def simple_forecasts(last: str, horizon: str | int = 1) -> dict[str, str]:
+    """SQL for what four rules of thumb forecast for ``y``, up to a week after position ``last``."""
+    return {
         "previous_day": f"double(get(y, {last}))",
         "previous_week": f"double(get(y, {last} + {horizon} - 7))",
         f"mean_{MEAN_WINDOW}": windows.mean("y", last, MEAN_WINDOW),
         f"median_{MEAN_WINDOW}": windows.median("y", last, MEAN_WINDOW),
     }
-    return {name: F.expr(rule) for name, rule in rules.items()}
 
 
-def one_row_each(frame: DataFrame, kept: Sequence[str], forecasts: dict[str, Column], label: str) -> DataFrame:
+def one_row_each(frame: DataFrame, kept: Sequence[str], forecasts: dict[str, str], label: str) -> DataFrame:
     """A row per row and named ``forecast``. Unlike ``unpivot`` this keeps the partitioning, which saves a shuffle."""
-    pairs = ", ".join(f"'{name}', {name}" for name in forecasts)
-    return frame.withColumns(forecasts).selectExpr(*kept, f"stack({len(forecasts)}, {pairs}) AS ({label}, forecast)")
+    pairs = ", ".join(f"'{name}', {forecast}" for name, forecast in forecasts.items())
+    return frame.selectExpr(*kept, f"stack({len(forecasts)}, {pairs}) AS ({label}, forecast)")
 
 
 def baseline_scores(series: DataFrame, keys: Sequence[str] = PAGE, holdout: int = HOLDOUT_DAYS) -> DataFrame:
@@ -51,11 +47,7 @@ def baseline_scores(series: DataFrame, keys: Sequence[str] = PAGE, holdout: int
     long_enough, rules = series.where(f"size(y) >= {LEAST_DAYS + holdout}"), simple_forecasts("t - 1")
     days = each_day(long_enough, f"size(y) - {holdout}")
     forecasts = one_row_each(days.selectExpr("*", "y[t] AS actual"), [*keys, "actual"], rules, "method")
-    error, ape = F.col("forecast") - F.col("actual"), scores.percentage_error(F.col("forecast"), F.col("actual"))
-    return forecasts.groupBy(*keys, "method").agg(
-        F.count(ape).alias("n_scored"),
-        F.avg(F.abs(error)).alias("mae"),
-        F.sqrt(F.avg(error * error)).alias("rmse"),
-        F.avg(ape).alias("mape"),
-        scores.accuracy(F.avg(ape)).alias("accuracy"),
-    )
+    errors = forecasts.selectExpr("*", "forecast - actual AS error", f"{scores.percentage_error('forecast')} AS ape")
+    measures = ("count(ape) AS n_scored", "avg(abs(error)) AS mae", "sqrt(avg(error * error)) AS rmse", "avg(ape) AS mape")
+    means = errors.groupBy(*keys, "method").agg(*map(F.expr, measures))
+    return means.selectExpr("*", f"{scores.accuracy('mape')} AS accuracy")

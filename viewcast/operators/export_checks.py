@@ -15,32 +15,27 @@ def parse(export: Export) -> DataFrame:
     can be told apart, and ``bad_ds`` is the day of the first that is no number. ``line_text`` is kept for
     bad lines only.
     """
-    line, fields, expected = F.col("line_text"), F.col("fields"), len(export.days) + 1
-    cells, n_fields = F.slice(fields, 2, expected), F.array_size(fields)
-    sound = F.col("numeric") | csv_fields.has_sound_quoting(line)
-    reason = (
-        F.when(line == "", "empty_line")
-        .when(fields.isNull(), "bad_quoting")
-        .when(n_fields < expected, "too_few_fields")
-        .when(n_fields > expected, "too_many_fields")
-        .when(~F.col("numeric"), "not_a_number")
-    )
-    first_bad = F.array_position(F.transform(cells, csv_fields.is_number_or_empty), False).cast("int") - 1
-    good = F.isnull("reason")
-    return (
-        export.lines.withColumn("numeric", csv_fields.has_only_numbers(line))
-        .withColumn("fields", F.when((line != "") & sound, csv_fields.split_fields(line)))
-        .withColumn("reason", reason)
-        .withColumns(
-            {
-                "n_fields": n_fields,
-                "bad_ds": F.when(F.col("reason") == "not_a_number", vectors.date_at(export.days, first_bad)),
-                "page": F.when(good & (fields[0] != ""), fields[0]),
-                "views": F.when(good, F.transform(cells, lambda cell: F.when(cell != "", cell.cast("double")))),
-                "line_text": F.when(~good, line),
-            }
-        )
-        .drop("numeric", "fields")
+    line, n_days = "line_text", len(export.days)
+    # A single pattern passes the good lines. Only the few others are taken apart, to find out why they fail.
+    judged = export.lines.selectExpr("*", f"{line} != '' AND {csv_fields.has_numbers(line, n_days)} AS is_good")
+    separable = f"NOT is_good AND {line} != '' AND {csv_fields.has_sound_quoting(line)}"
+    numeric = f"transform(slice(fields, 2, {n_days}), field -> {csv_fields.is_number_or_empty('field')})"
+    first_bad_day = vectors.date_at(export.days, f"int(array_position({numeric}, false)) - 1")
+    return judged.selectExpr("*", f"IF({separable}, {csv_fields.split_fields(line)}, NULL) AS fields").selectExpr(
+        f"* EXCEPT (is_good, fields, {line})",
+        f"""CASE
+            WHEN is_good THEN NULL
+            WHEN {line} = '' THEN 'empty_line'
+            WHEN fields IS NULL THEN 'bad_quoting'
+            WHEN size(fields) < {n_days + 1} THEN 'too_few_fields'
+            WHEN size(fields) > {n_days + 1} THEN 'too_many_fields'
+            ELSE 'not_a_number'
+        END AS reason""",
+        f"IF(is_good, {n_days + 1}, array_size(fields)) AS n_fields",
+        f"IF(size(fields) = {n_days + 1}, {first_bad_day}, NULL) AS bad_ds",
+        f"IF(is_good, nullif({csv_fields.first_field(line)}, ''), NULL) AS page",
+        f"IF(is_good, {csv_fields.numbers(line)}, NULL) AS views",
+        f"IF(is_good, NULL, {line}) AS {line}",
     )
 
 
@@ -66,6 +61,6 @@ def file_ledger(parsed: DataFrame) -> DataFrame:
             F.count(views).alias("n_good"),
             F.count("reason").alias("n_bad"),
             F.zeroifnull(F.sum(F.array_size(F.filter(views, F.isnull)))).alias("n_null"),
-            F.zeroifnull(F.sum(vectors.total(views))).alias("total_views"),
+            F.zeroifnull(F.sum(F.expr(vectors.total("views")))).alias("total_views"),
         )
     )

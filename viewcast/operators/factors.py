@@ -1,65 +1,62 @@
 """The daily patterns that pages share, and their use in estimating missing cells."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewcast.functions import scores, vectors
 from viewcast.functions.batched import batched, to_arrow, to_numpy
-from viewcast.kernels import completion
+from viewcast.kernels import curves
 from viewcast.operators.grouping import aggregate_vectors
 from viewcast.sources.wide import WideTable
 
 
 class Patterns(NamedTuple):
-    """Unit eigenvectors as rows of ``loadings``, strongest first, their eigenvalues and the sum of all eigenvalues."""
+    """Unit eigenvectors as the rows of ``loadings``, strongest first, with their eigenvalues and the sum of all."""
 
     loadings: np.ndarray
     strengths: np.ndarray
     trace: float
+    n_curves: int
+    mean_curve: np.ndarray
 
 
-def log_curve(views: Column) -> Column:
-    """ln(1 + views), with missing and negative cells as 0."""
-    return F.transform(views, lambda cell: F.log1p(F.greatest(vectors.observed(cell), F.lit(0.0))))
+def principal_patterns(wide: WideTable, count: int, to_curves: Callable[[np.ndarray], np.ndarray]) -> Patterns:
+    """The leading eigenvectors of the summed outer products of the rows' curves, each minus its own mean.
 
-
-def principal_patterns(curves: DataFrame, column: str, width: int, count: int) -> Patterns:
-    """The leading eigenvectors of the summed outer products of the curves, each minus its own mean.
-
-    Every task multiplies out its own rows and Spark adds up the results. The matrix that is collected has
-    ``width`` rows and columns, whatever the number of curves.
+    Every task multiplies out its own rows and Spark adds up the results. The matrix that is collected has a
+    row and a column per day, whatever the number of pages.
     """
+    width = len(wide.days)
 
     def outer_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros((width, width))
+        # Below the products lie two more rows: the sum of the curves and their number.
+        sums = np.zeros((width + 2, width))
         for batch in batches:
-            rows = np.reshape(to_numpy(batch[0]), (-1, width))
-            shifted = rows - rows[:, :1]
-            centred = shifted - shifted.mean(axis=1, keepdims=True)
-            gram += centred.T @ centred
-        if gram.any():
-            yield pa.record_batch({"t": np.arange(width), "sums": to_arrow(gram, pa.list_(pa.float64()))})
-
-    partial = curves.select(column).mapInArrow(outer_products, "t bigint, sums array<double>")
-    summed = aggregate_vectors(partial, ["t"], "sums", width, {"sums": "sum({cell})"}).toArrow().sort_by("t")
-    if not summed.num_rows:
-        return Patterns(np.zeros((0, width)), np.zeros(0), 0.0)
-    gram = np.array(to_numpy(summed["sums"].combine_chunks()))
+            rows = to_curves(np.reshape(to_numpy(batch["views"]), (-1, width)))
+            centred = curves.centred(rows)
+            sums += np.vstack([centred.T @ centred, rows.sum(axis=0), np.full(width, len(rows))])
+        if sums.any():
+            yield pa.record_batch({"row": np.arange(len(sums)), "sums": to_arrow(sums, pa.list_(pa.float64()))})
+
+    partial = wide.rows.select("views").mapInArrow(outer_products, "row bigint, sums array<double>")
+    summed = aggregate_vectors(partial, ["row"], "sums", width, {"sums": "sum({cell})"}).toArrow().sort_by("row")
+    sums = np.array(to_numpy(summed["sums"].combine_chunks())) if summed.num_rows else np.zeros((width + 2, width))
+    gram, total, n_curves = sums[:-2], sums[-2], int(sums[-1, 0])
     strengths, directions = np.linalg.eigh(gram)
-    loadings = directions.T[::-1][:count]
+    kept = count if gram.trace() > 0 else 0
+    loadings, strengths = directions.T[::-1][:kept], strengths[::-1][:kept].clip(min=0)
     largest = np.take_along_axis(loadings, np.abs(loadings).argmax(axis=1)[:, None], axis=1)
-    return Patterns(loadings * np.sign(largest), strengths[::-1][:count].clip(min=0), gram.trace())
+    return Patterns(loadings * np.sign(largest), strengths, gram.trace(), n_curves, total / max(n_curves, 1))
 
 
 def daily_factors(wide: WideTable, count: int = 3) -> DataFrame:
-    """Per ``factor`` and day the ``loading``, with the share of all variation that the factor explains."""
-    curves = wide.rows.select(log_curve(F.col("views")).alias("curve"))
-    found = principal_patterns(curves, "curve", len(wide.days), count)
+    """Per ``factor`` of ln(1 + views) and day the ``loading``, with the share of all variation that it explains."""
+    found = principal_patterns(wide, count, lambda views: np.nan_to_num(curves.on_log_scale(views)))
     table = pa.table(
         {
             "factor": np.arange(1, len(found.strengths) + 1, dtype=np.int32).repeat(len(wide.days)),
@@ -68,38 +65,30 @@ def daily_factors(wide: WideTable, count: int = 3) -> DataFrame:
             "explained_share": (found.strengths / found.trace).repeat(len(wide.days)),
         }
     )
-    return curves.sparkSession.createDataFrame(table)
+    return wide.rows.sparkSession.createDataFrame(table)
 
 
 def estimate_missing(wide: WideTable, n_patterns: int = 16) -> DataFrame:
     """An estimate of ``views`` for every missing cell, with the ``basis`` it rests on.
 
     The shared patterns of ln(1 + views) are learnt from all rows. A row with observed cells (basis ``page``)
-    gets the mix of patterns that fits those cells, moved to meet its own values on both sides of each gap. A
-    row without any (basis ``all_pages``) gets the day's geometric mean over the observed rows.
+    gets the mix of patterns that fits those cells, moved towards its own values near each gap. A row without
+    any (basis ``all_pages``) gets the mean curve of the others.
     """
-    width = len(wide.days)
-    x = F.transform("views", lambda cell: F.log1p(F.when(cell < 0, 0.0).otherwise(vectors.observed(cell))))
-    rows = wide.rows.select("page", x.alias("x"))
-
-    def bridge(curves):
-        return {"curve": completion.bridged(np.array(curves))}
-
-    bridged = rows.select(batched(bridge, "curve array<double>", "x")["curve"].alias("curve"))
-    found = principal_patterns(bridged, "curve", width, n_patterns)
-    overall = aggregate_vectors(rows, [], "x", width, {"typical": "avg({cell})"}).first()
-    basis = found.loadings * np.sqrt(found.strengths / max(overall.n_rows, 1))[:, None]
-    typical = completion.bridged(np.array([overall.typical or [None] * width], dtype=float))[0]
+    found = principal_patterns(wide, n_patterns, lambda views: curves.bridged(curves.on_log_scale(views)))
+    basis, typical = found.loadings * np.sqrt(found.strengths / max(found.n_curves, 1))[:, None], found.mean_curve
 
-    def complete(curves):
-        gaps = np.isnan(curves)
-        filled = np.where(gaps.all(axis=1, keepdims=True), typical, completion.completed(np.array(curves), basis))
+    def complete(views):
+        x = curves.on_log_scale(np.array(views))
+        gaps = np.isnan(x)
+        filled = np.where(gaps.all(axis=1, keepdims=True), typical, curves.completed(x, basis))
         return {"t": [np.flatnonzero(row) for row in gaps], "x": [values[row] for values, row in zip(filled, gaps)]}
 
-    estimated = rows.select("page", batched(complete, "t array<int>, x array<double>", "x").alias("gaps"))
-    return estimated.select("*", F.posexplode("gaps.t").alias("i", "t")).select(
+    incomplete = F.expr(f"IF(exists(views, cell -> {vectors.observed('cell')} IS NULL), views, NULL)")
+    estimated = wide.rows.select("page", batched(complete, "t array<int>, x array<double>", incomplete).alias("gaps"))
+    return estimated.selectExpr("*", "posexplode(gaps.t) AS (i, t)").selectExpr(
         "page",
-        vectors.date_at(wide.days, F.col("t")).alias("ds"),
-        scores.from_log1p(F.get("gaps.x", "i")).alias("views"),
-        F.when(F.size("gaps.t") < width, "page").otherwise("all_pages").alias("basis"),
+        f"{vectors.date_at(wide.days, 't')} AS ds",
+        f"{scores.from_log1p('gaps.x[i]')} AS views",
+        f"IF(size(gaps.t) < {len(wide.days)}, 'page', 'all_pages') AS basis",
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewcast.functions import vectors, windows
-from viewcast.functions.csv_fields import quote_if_needed
+from viewcast.functions.csv_fields import quoted_if_needed
 from viewcast.operators import packing, traffic
 from viewcast.operators.series import MEAN_WINDOW
 
@@ -33,7 +33,7 @@ def page_days(log: DataFrame) -> DataFrame:
 
 def on_calendar(members: DataFrame, dated: DataFrame, key: str, days: Sequence[date]) -> DataFrame:
     """Add to each member the array ``views``: its sum in ``dated`` on each of ``days``, null if it has no row."""
-    calendar = dated.sparkSession.range(0, 1, 1, 1).select(F.posexplode(vectors.date_array(days)).alias("t", "ds"))
+    calendar = dated.sparkSession.range(0, 1, 1, 1).selectExpr(f"posexplode({vectors.date_array(days)}) AS (t, ds)")
     packed = packing.pack(dated.join(F.broadcast(calendar), "ds"), [key], "sum(IF({here}, views, NULL))", position="t")
     empty = "array_repeat(bigint(NULL), {})"
     padded = f"concat({empty.format('first')}, cells, {empty.format(f'{len(days)} - first - size(cells)')})"
@@ -42,8 +42,8 @@ def on_calendar(members: DataFrame, dated: DataFrame, key: str, days: Sequence[d
 
 def csv_lines(pages: DataFrame) -> DataFrame:
     """``page`` and ``line_text``, its line in the wide export, from ``on_calendar``."""
-    fields = F.array_prepend(F.col("views").cast("array<string>"), quote_if_needed(F.col("page")))
-    return pages.select("page", F.array_join(fields, ",", "").alias("line_text"))
+    fields = f"array_prepend(CAST(views AS array<string>), {quoted_if_needed('page')})"
+    return pages.selectExpr("page", f"array_join({fields}, ',', '') AS line_text")
 
 
 def language_views(daily: DataFrame, listed: DataFrame) -> DataFrame:

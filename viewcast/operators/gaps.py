@@ -16,27 +16,24 @@ def missing_runs(wide: WideTable) -> DataFrame:
     Only the days on which a row starts or stops being observed are shuffled. Their running sum tells how
     many of the page's rows cover a day.
     """
-    t, n_days = F.col("t"), len(wide.days)
-    today, yesterday = (vectors.observed(F.get("views", at)).isNotNull().cast("int") for at in (t, t - 1))
-    matters = (F.col("change") != 0) | (t == 0)
+    today, yesterday = (f"int({vectors.observed(cell)} IS NOT NULL)" for cell in ("cell", "get(views, t - 1)"))
     edges = (
-        wide.rows.where(F.col("page").isNotNull())
-        .select("page", "views", F.posexplode_outer("views").alias("t", "cell"))
-        .select("page", t, (today - yesterday).alias("change"))
-        .where(matters)
+        wide.rows.where("page IS NOT NULL")
+        .selectExpr("*", "posexplode_outer(views) AS (t, cell)")
+        .selectExpr("page", "t", f"{today} - {yesterday} AS change")
+        .where("change != 0 OR t = 0")
         .groupBy("page", "t")
-        .agg(F.sum("change").alias("change"))
-        .where(matters)
+        .agg(F.expr("sum(change) AS change"))
+        .where("change != 0 OR t = 0")
     )
-    in_time, end = Window.partitionBy("page").orderBy("t"), F.col("end")
-    stretches = edges.withColumns({"cover": F.sum("change").over(in_time), "end": F.lead(t, 1, n_days).over(in_time)})
-    kind = F.when(end - t == n_days, "whole").when(t == 0, "leading").when(end == n_days, "trailing").otherwise("inner")
-    return stretches.where("cover = 0").select(
+    in_time, width = Window.partitionBy("page").orderBy("t"), len(wide.days)
+    stretches = edges.withColumns({"cover": F.sum("change").over(in_time), "next": F.lead("t", 1, width).over(in_time)})
+    return stretches.where("cover = 0").selectExpr(
         "page",
-        vectors.date_at(wide.days, t).alias("first_ds"),
-        vectors.date_at(wide.days, end - 1).alias("last_ds"),
-        (end - t).alias("n_days"),
-        kind.alias("kind"),
+        f"{vectors.date_at(wide.days, 't')} AS first_ds",
+        f"{vectors.date_at(wide.days, 'next - 1')} AS last_ds",
+        "next - t AS n_days",
+        f"IF(t = 0, IF(next = {width}, 'whole', 'leading'), IF(next = {width}, 'trailing', 'inner')) AS kind",
     )
 
 
@@ -50,11 +47,11 @@ def interpolate(series: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
     stretches = known.selectExpr("*", "posexplode(array_prepend(known, int(NULL))) AS (i, before)").selectExpr(
         "*", "get(known, i) AS after", "nvl(before, 0) AS begins", "nvl(after, size(y)) - 1 AS ends"
     )
-    rise = "double(y[after] - y[before]) * (t - before) / (after - before)"
+    rise = "double(get(y, after) - get(y, before)) * (t - before) / (after - before)"
     return stretches.selectExpr("*", "explode(IF(begins <= ends, sequence(begins, ends), NULL)) AS t").selectExpr(
         *keys,
         "first_ds + t AS ds",
-        f"coalesce(y[before] + {rise}, y[before], y[after]) AS views",
+        f"coalesce(get(y, before) + {rise}, get(y, before), get(y, after)) AS views",
         """CASE
             WHEN t = before THEN 'observed'
             WHEN before < after THEN 'interpolated'

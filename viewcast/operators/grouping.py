@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # How many positions of an array one aggregation handles; few enough for Spark to generate code.
@@ -21,12 +21,6 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
-def in_order(position: str, value: Column | str) -> Column:
-    """Aggregate the values into an array sorted by ``position``. For groups bounded by the calendar."""
-    entry = F.named_struct(F.lit("position"), position, F.lit("value"), value)
-    return F.sort_array(F.collect_list(entry))["value"]
-
-
 def aggregate_vectors(
     frame: DataFrame,
     keys: Sequence[str],
@@ -42,62 +36,52 @@ def aggregate_vectors(
     ``n_rows`` and one array per template. Rows are combined before the shuffle, a slice of ``lanes`` cells
     at a time, so a group of any size costs each map task one row per slice.
     """
-    slices = frame.select(*keys, vector, F.expr(f"explode(sequence(0, {max(width - 1, 0)}, {lanes})) AS start"))
-    cells = [f"get({vector}, start + {lane})" for lane in range(min(lanes, max(width, 1)))]
-    per_slice = slices.groupBy(*keys, "start").agg(
-        F.count("*").alias("n_rows"),
-        *(
-            F.expr(f"array({', '.join(template.format(cell=cell) for cell in cells)})").alias(name)
-            for name, template in aggregates.items()
-        ),
-    )
+    starts = frame.selectExpr(*keys, vector, f"explode(sequence(1, {max(width, 1)}, {lanes})) AS start")
+    slices = starts.selectExpr(*keys, "start", f"slice({vector}, start, {lanes}) AS cells")
+    cells = [f"get(cells, {lane})" for lane in range(min(lanes, max(width, 1)))]
+    parts = (f"array({', '.join(sql.format(cell=cell) for cell in cells)}) AS {name}" for name, sql in aggregates.items())
+    per_slice = slices.groupBy(*keys, "start").agg(*map(F.expr, ("count(*) AS n_rows", *parts)))
     if 0 < width <= lanes:
         return per_slice.drop("start")
-    return (
-        (spread(per_slice, *keys) if spread_result else per_slice)
-        .groupBy(*keys)
-        .agg(
-            F.coalesce(F.max("n_rows"), F.lit(0)).alias("n_rows"),
-            *(F.slice(F.flatten(in_order("start", name)), 1, width).alias(name) for name in aggregates),
-        )
-    )
+    whole = (f"slice(flatten(sort_array(collect_list((start, {name}))).{name}), 1, {width}) AS {name}" for name in aggregates)
+    groups = (spread(per_slice, *keys) if spread_result else per_slice).groupBy(*keys)
+    return groups.agg(*map(F.expr, ("nvl(max(n_rows), 0) AS n_rows", *whole)))
 
 
-def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first ``count`` rows of each group, with their ``rank`` from 1.
+def top_per_group(frame: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
+    """The first ``count`` rows of each group in a SQL sort ``order``, with their ``rank`` from 1.
 
     Spark applies the limit within every map task, so only a few candidates per group are shuffled.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return frame.withColumn("rank", rank).where(F.col("rank") <= count)
+    rank = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})")
+    return frame.withColumn("rank", rank).where(f"rank <= {count}")
 
 
-def with_running_totals(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def with_running_totals(frame: DataFrame, key: str, value: str) -> DataFrame:
     """Place every distinct value of a group in ascending order, without sorting the group in one task.
 
-    Returns ``keys``, ``value``, ``n_equal``, ``n_below``, ``sum_below``, ``n_all`` and ``sum_all``. Values
-    are ordered within narrow logarithmic bands, and only the bands' totals are ordered per group.
+    Returns ``key``, ``value``, ``n_equal``, ``n_below``, ``sum_below``, ``n_all`` and ``sum_all``. Values are
+    ordered within narrow logarithmic bands, and only the bands' totals are ordered per group.
     """
-    x, in_group = F.col(value), Window.partitionBy(*keys)
-    levels = frame.groupBy(*keys, value).agg(F.count("*").alias("n_equal"))
-    levels = levels.withColumns(
-        {"sum_equal": x * F.col("n_equal"), "band": F.floor(F.asinh(x) * BANDS_PER_LOG_UNIT)}
+    levels = frame.groupBy(key, value).count().selectExpr(
+        key, value, "count AS n", f"{value} * count AS sum", f"floor(asinh({value}) * {BANDS_PER_LOG_UNIT}) AS band"
     )
-
-    def before(order: str, *partition: str):
-        return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-
-    bands = levels.groupBy(*keys, "band").agg(F.sum("n_equal").alias("n"), F.sum("sum_equal").alias("sum"))
-    bands = bands.select(
-        *keys,
+    bands = levels.groupBy(key, "band").agg(F.expr("sum(n) AS n"), F.expr("sum(sum) AS sum"))
+    earlier_bands, in_band = f"(PARTITION BY {key} ORDER BY band)", f"(PARTITION BY {key}, band ORDER BY {value})"
+    offsets = bands.selectExpr(
+        key,
         "band",
-        *(F.zeroifnull(F.sum(m).over(before("band", *keys))).alias(f"{m}_before_band") for m in ("n", "sum")),
-        *(F.sum(m).over(in_group).alias(f"{m}_all") for m in ("n", "sum")),
+        f"sum(n) OVER {earlier_bands} - n AS n_offset",
+        f"sum(sum) OVER {earlier_bands} - sum AS sum_offset",
+        f"sum(n) OVER (PARTITION BY {key}) AS n_all",
+        f"sum(sum) OVER (PARTITION BY {key}) AS sum_all",
     )
-    below = (
-        (F.col(f"{m}_before_band") + F.zeroifnull(F.sum(f"{m}_equal").over(before(value, *keys, "band")))).alias(
-            f"{m}_below"
-        )
-        for m in ("n", "sum")
+    return levels.join(offsets, [key, "band"]).selectExpr(
+        key,
+        value,
+        "n AS n_equal",
+        f"n_offset + sum(n) OVER {in_band} - n AS n_below",
+        f"sum_offset + sum(sum) OVER {in_band} - sum AS sum_below",
+        "n_all",
+        "sum_all",
     )
-    return levels.join(bands, [*keys, "band"]).select(*keys, value, "n_equal", *below, "n_all", "sum_all")

@@ -34,15 +34,10 @@ def pack(
     ``fill`` is SQL for what ``cell`` gives on a day without rows.
     """
     parts = blocks(rows, keys, position, cell, "min(at) AS first", "max(at) AS last", "count(*) AS n_rows")
-    gathered = ("min(first) AS first", "max(last) AS last", "sum(n_rows) AS n_rows", "collect_list((start, cells)) AS parts")
-    whole = spread(parts, *keys).groupBy(*keys).agg(*map(F.expr, gathered))
-    return whole.selectExpr("*", "map_from_entries(parts) AS by_start", f"pmod(first, {LANES}) AS lead_in").selectExpr(
-        *keys,
-        "n_rows",
-        "first",
-        f"""slice(
-            flatten(transform(sequence(first - lead_in, last, {LANES}), s -> nvl(by_start[s], array_repeat({fill}, {LANES})))),
-            lead_in + 1,
-            last - first + 1
-        ) AS cells""",
-    )
+    span = ("min(first) AS first", "max(last) AS last", "sum(n_rows) AS n_rows")
+    by_start = "map_from_entries(collect_list((start, cells))) AS by_start"
+    whole = spread(parts, *keys).groupBy(*keys).agg(*map(F.expr, (*span, by_start)))
+    starts = f"sequence(array_min(map_keys(by_start)), last, {LANES})"
+    every_block = f"transform({starts}, start -> nvl(by_start[start], array_repeat({fill}, {LANES})))"
+    cells = f"slice(flatten({every_block}), pmod(first, {LANES}) + 1, last - first + 1) AS cells"
+    return whole.selectExpr(*keys, "n_rows", "first", cells)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewcast.functions.csv_fields import FIELD_TYPES, narrowest_type
-from viewcast.operators.grouping import aggregate_vectors, in_order
+from viewcast.operators.grouping import aggregate_vectors
 from viewcast.sources.wide import quoted
 
 PREVIEW_ROWS = 5
@@ -40,17 +40,15 @@ def infer_types(text_table: DataFrame) -> DataFrame:
     Columns: ``position``, ``column_name``, ``data_type``, ``n_rows`` and ``n_null``.
     """
     fields = text_table.selectExpr(f"array({', '.join(map(quoted, text_table.columns))}) AS fields")
-    field = F.col("field")
-    facts = F.struct(F.count("*").alias("n_rows"), F.count(field).alias("n_set"), F.max(narrowest_type(field)).alias("kind"))
-    columns = fields.select(F.posexplode_outer("fields").alias("position", "field")).groupBy("position")
-    found = columns.agg(facts.alias("facts")).agg(in_order("position", "facts").alias("facts"))
-    own = F.get("facts", "position")
-    return _per_column(found, text_table.columns).select(
+    facts = f"(count(*) AS n_rows, count(field) AS n_set, max({narrowest_type('field')}) AS kind) AS facts"
+    columns = fields.selectExpr("posexplode_outer(fields) AS (position, field)").groupBy("position").agg(F.expr(facts))
+    found = columns.agg(F.expr("map_from_entries(collect_list((position, facts))) AS facts"))
+    return _per_column(found, text_table.columns).selectExpr(
         "position",
         "column_name",
-        F.coalesce(F.get(_text_array(FIELD_TYPES), own["kind"]), F.lit("string")).alias("data_type"),
-        F.zeroifnull(own["n_rows"]).alias("n_rows"),
-        F.zeroifnull(own["n_rows"] - own["n_set"]).alias("n_null"),
+        f"nvl(get(array{FIELD_TYPES}, facts[position].kind), 'string') AS data_type",
+        "zeroifnull(facts[position].n_rows) AS n_rows",
+        "zeroifnull(facts[position].n_rows - facts[position].n_set) AS n_null",
     )
 
 

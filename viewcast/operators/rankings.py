@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from viewcast.functions import vectors
 from viewcast.operators import traffic
-from viewcast.operators.grouping import in_order, top_per_group
+from viewcast.operators.grouping import top_per_group
 from viewcast.sources.wide import WideTable
 
 TOP_PAGES = 5
@@ -19,15 +19,14 @@ TOP_PAGES = 5
 def top_pages(rows: DataFrame, count: int = TOP_PAGES) -> DataFrame:
     """Each language's rows with the most views over all days."""
     totals = traffic.with_total(rows).select("language", "page", "total_views")
-    ranked = top_per_group(totals, ["language"], [F.desc("total_views"), F.asc_nulls_last("page")], count)
+    ranked = top_per_group(totals, ["language"], "total_views DESC, page NULLS LAST", count)
     return ranked.select("language", "rank", "page", "total_views")
 
 
 def leader_series(wide: WideTable) -> DataFrame:
     """Each language's most viewed row day by day, with its ``share`` of the language's views."""
-    filled = traffic.with_total(wide.rows).withColumn("views", vectors.zero_filled(F.col("views")))
-    order = [F.desc("total_views"), F.asc_nulls_last("page"), F.desc("views")]
-    leaders = top_per_group(filled, ["language"], order, 1).select("language", "page", "views")
+    filled = traffic.with_total(wide.rows).withColumn("views", F.expr(vectors.zero_filled("views")))
+    leaders = top_per_group(filled, ["language"], "total_views DESC, page NULLS LAST, views DESC", 1)
     sums = traffic.daily_sums(wide, "language").selectExpr("language", "views AS language_views")
     daily = traffic.by_day(leaders.join(sums, "language"), wide.days, "views", "language_views")
     return daily.selectExpr("language", "ds", "page", "views", "try_divide(views, language_views) AS share")
@@ -39,75 +38,79 @@ def daily_top(pages: WideTable, count: int = TOP_PAGES) -> DataFrame:
     ``pages`` has one zero-filled row per page and is read three times. No day is ranked in full: a few
     large pages set a bar that a day's leaders must reach, and an earlier rank is a count of better pages.
     """
-    large = top_per_group(traffic.with_total(pages.rows), ["language"], [F.desc("total_views"), "page"], 4 * count)
-    bars = (
-        large.select("language", F.posexplode("views").alias("t", "cell"))
-        .groupBy("language", "t")
-        .agg(F.get(F.sort_array(F.collect_list("cell"), asc=False), count - 1).alias("bar"))
-        .groupBy("language")
-        .agg(in_order("t", "bar").alias("bars"))
+    large = top_per_group(traffic.with_total(pages.rows), ["language"], "total_views DESC, page", 4 * count)
+    bars = large.selectExpr("language", "posexplode(views) AS (t, cell)").groupBy("language", "t")
+    bars = bars.agg(F.expr(f"nvl(get(sort_array(collect_list(cell), false), {count - 1}), 0) AS day"))
+    contenders = _cells_beside(pages.rows, bars).where("cell > 0 AND cell >= days[t]").drop("days")
+    leaders = top_per_group(contenders, ["t", "language"], "cell DESC, page", count)
+
+    boards = leaders.groupBy("t", "language").agg(
+        F.expr("(min(cell) AS bar, min(IF(before > 0, before, NULL)) AS bar_before, collect_list(struct(*)) AS top) AS day")
     )
-
-    def cells(rows: DataFrame) -> DataFrame:
-        daily = rows.select("*", F.posexplode_outer("views").alias("t", "cell"))
-        return daily.withColumn("cell_before", F.expr("get(views, t - 1)")).drop("views")
-
-    # Neither broadcast grows with the pages: they hold 1 and `count` entries per language and day.
-    contenders = cells(pages.rows.join(F.broadcast(bars), "language")).where("cell > 0 AND cell >= nvl(bars[t], 0)")
-    leaders = top_per_group(contenders.drop("bars"), ["t", "language"], [F.desc("cell"), "page"], count)
-    leaders = leaders.selectExpr("language", "t", "rank", "page AS leader", "cell AS views", "cell_before AS before")
-    was_ahead = "before > 0 AND (cell_before > before OR cell_before = before AND page < leader)"
-    return (
-        cells(pages.rows)
-        .join(F.broadcast(leaders), ["language", "t"])
-        .where(f"{was_ahead} OR cell = views AND page = leader")
-        .groupBy(*leaders.columns)
+    was_ahead = "leader.before > 0 AND (before > leader.before OR before = leader.before AND page < leader.page)"
+    counted = (
+        _cells_beside(pages.rows, boards)
+        .where("cell >= days[t].bar OR before >= days[t].bar_before")
+        .selectExpr("page", "before", "explode(days[t].top) AS leader")
+        .where(f"page = leader.page OR {was_ahead}")
+        .groupBy(*(f"leader.{name}" for name in leaders.columns))
         .count()
-        .withColumn("ds", vectors.date_at(pages.days, F.col("t")))
-        .selectExpr("language", "ds", "rank", "leader AS page", "views", "int(IF(before > 0, count, NULL)) AS previous_rank")
     )
+    return counted.selectExpr(
+        "language",
+        f"{vectors.date_at(pages.days, 't')} AS ds",
+        "rank",
+        "page",
+        "cell AS views",
+        "int(IF(before > 0, count, NULL)) AS previous_rank",
+    )
+
+
+def _cells_beside(pages: DataFrame, facts: DataFrame) -> DataFrame:
+    """Every ``cell`` and the one ``before`` it, with ``days``: the ``day`` facts of its language by position."""
+    listed = facts.groupBy("language").agg(F.expr("map_from_entries(collect_list((t, day))) AS by_day"))
+    # The broadcast has one entry per language and day, whatever the number of pages.
+    days = listed.selectExpr("language", "transform(sequence(0, array_max(map_keys(by_day))), t -> by_day[t]) AS days")
+    cells = pages.join(F.broadcast(days), "language").selectExpr("*", "explode(sequence(0, size(days) - 1)) AS t")
+    return cells.selectExpr("language", "page", "t", "views[t] AS cell", "get(views, t - 1) AS before", "days")
 
 
 def trending(wide: WideTable, count: int = TOP_PAGES, least_previous_views: float = 100) -> DataFrame:
     """Per language and complete week from Monday, the pages that grew most against the week before."""
     by_monday = traffic.positions_by(wide.days, lambda day: day - timedelta(days=day.weekday()))
     weeks = {monday: positions for monday, positions in by_monday.items() if len(positions) == 7}
-    weekly = WideTable(wide.rows.withColumn("views", vectors.totals_at(F.col("views"), weeks.values())), tuple(weeks))
-    pages = traffic.merge_repeated_pages(weekly).rows.withColumnRenamed("views", "weekly")
-    week = F.col("week")
+    weekly = WideTable(wide.rows.withColumn("views", F.expr(vectors.totals_at("views", weeks.values()))), tuple(weeks))
     growing = (
-        pages.select("*", F.posexplode_outer("weekly").alias("week", "views"))
-        .withColumns({"week_start": vectors.date_at(weekly.days, week), "previous_views": F.get("weekly", week - 1)})
-        .where(vectors.date_at(weekly.days, week - 1) == F.date_sub("week_start", 7))
-        .where((F.col("previous_views") >= least_previous_views) & (F.col("views") > F.col("previous_views")))
-        .selectExpr("language", "week_start", "page", "views", "previous_views", "views / previous_views AS growth")
+        traffic.by_day(*traffic.merge_repeated_pages(weekly))
+        .where(f"{vectors.date_at(weekly.days, 't - 1')} = ds - 7")
+        .selectExpr("language", "ds AS week_start", "page", "views[t] AS views", "get(views, t - 1) AS previous_views")
+        .where(f"previous_views >= {least_previous_views} AND views > previous_views")
+        .selectExpr("*", "views / previous_views AS growth")
     )
-    ranked = top_per_group(growing, ["week_start", "language"], [F.desc("growth"), "page"], count)
+    ranked = top_per_group(growing, ["week_start", "language"], "growth DESC, page", count)
     return ranked.select("language", "week_start", "rank", "page", "views", "previous_views", "growth")
 
 
 def jump_causes(wide: WideTable, n_jumps: int = 10, count: int = TOP_PAGES) -> DataFrame:
     """For each language's largest day-to-day changes, the pages that moved most in the same direction."""
-    named = WideTable(wide.rows.where(F.col("page").isNotNull()), wide.days)
-    t, views = F.col("t"), F.col("views")
-    change = vectors.or_zero(views[t + 1]) - vectors.or_zero(views[t])
-    changes = traffic.daily_sums(named, "language").select(
-        "language", F.posexplode(vectors.differences("views")).alias("t", "language_change")
+    named = WideTable(wide.rows.where("page IS NOT NULL"), wide.days)
+    changes = traffic.daily_sums(named, "language").selectExpr(
+        "language", f"posexplode({vectors.differences('views')}) AS (t, language_change)"
     )
-    jumps = top_per_group(changes.where("language_change != 0"), ["language"], [-F.abs("language_change"), t], n_jumps)
+    jumps = top_per_group(changes.where("language_change != 0"), ["language"], "abs(language_change) DESC, t", n_jumps)
     # The broadcast holds `n_jumps` rows per language.
     moves = (
         named.rows.join(F.broadcast(jumps), "language")
         .groupBy("language", "t", "language_change", "page")
-        .agg(F.sum(change).alias("page_change"))
+        .agg(F.expr(f"sum({vectors.or_zero('views[t + 1]')} - {vectors.or_zero('views[t]')}) AS page_change"))
         .where("sign(page_change) = sign(language_change)")
     )
-    return top_per_group(moves, ["t", "language"], [-F.abs("page_change"), "page"], count).select(
+    return top_per_group(moves, ["t", "language"], "abs(page_change) DESC, page", count).selectExpr(
         "language",
-        vectors.date_at(wide.days, t + 1).alias("ds"),
+        f"{vectors.date_at(wide.days, 't + 1')} AS ds",
         "rank",
         "page",
         "page_change",
         "language_change",
-        F.expr("page_change / language_change AS share"),
+        "page_change / language_change AS share",
     )

@@ -92,8 +92,8 @@ def apply_shared_model(series: DataFrame, model: DataFrame, start: date, keys: S
     terms = (f"{coefs[term]!r}D * ({feature})" for term, feature in SHARED_FEATURES.items() if term in coefs)
     days = _forecastable_days(series, f"datediff(DATE '{start}', first_ds)")
     expected = days.selectExpr("*", f"{' + '.join(['x[t - 1]', *terms])} AS expected")
-    forecast = scores.from_log1p(F.col("expected")).alias("forecast")
-    return expected.select(*keys, "ds", F.expr("y[t] AS actual"), F.expr("y[t - 1] AS naive"), forecast)
+    forecast = f"{scores.from_log1p('expected')} AS forecast"
+    return expected.selectExpr(*keys, "ds", "y[t] AS actual", "y[t - 1] AS naive", forecast)
 
 
 def holdout_error(forecasts: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ arrives afterwards still loses against it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewcast.operators import traffic
+from viewcast.operators import series, traffic
 
 KEY = ["page", "ds"]
 
@@ -27,6 +27,13 @@ def revised(stored: DataFrame, revisions: DataFrame) -> DataFrame:
     return old.join(new, KEY, "full").select(*KEY, *values)
 
 
+def revised_series(page_daily: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Zero-filled series over the days of both tables, in which a day's winning revision overrides its count."""
+    overrides = latest(revisions).selectExpr(*KEY, "nvl(views, 0) AS revised")
+    count = f"nvl(max(IF({{here}}, revised, NULL)), {series.GREATEST_COUNT})"
+    return series.zero_filled(page_daily.unionByName(overrides, allowMissingColumns=True), count=count)
+
+
 def as_originals(daily: DataFrame) -> DataFrame:
     return daily.selectExpr(*KEY, "views", "bigint(NULL) AS revision_id", "CAST(NULL AS timestamp_ntz) AS revised_at")
 

@@ -35,14 +35,15 @@ def daily_counts(rows: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
     return days.selectExpr(*keys, "date_from_unix_date(start + lane) AS ds", "views")
 
 
-def zero_filled(rows: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
+def zero_filled(rows: DataFrame, keys: Sequence[str] = PAGE, count: str = GREATEST_COUNT) -> DataFrame:
     """Series from each key's first to its last day, with 0 for absent, null and negative counts."""
-    return packing.pack(rows, keys, f"greatest({GREATEST_COUNT}, 0)", fill="0L").selectExpr(*keys, FIRST_DS, "cells AS y")
+    return packing.pack(rows, keys, f"greatest({count}, 0)", fill="0L").selectExpr(*keys, FIRST_DS, "cells AS y")
 
 
 def with_gaps(rows: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
     """Series from each key's first to its last day, with null for absent, null and negative counts."""
-    return packing.pack(rows, keys, "max(IF({here} AND views >= 0, views, NULL))").selectExpr(*keys, FIRST_DS, "cells AS y")
+    valid_count = "max(IF({here} AND views >= 0, views, NULL))"
+    return packing.pack(rows, keys, valid_count).selectExpr(*keys, FIRST_DS, "cells AS y")
 
 
 def as_recorded(rows: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:

@@ -19,11 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewcast.functions import vectors
 from viewcast.functions.batched import batched, to_numpy
+from viewcast.kernels import curves
 from viewcast.operators import factors, traffic
 from viewcast.operators.grouping import spread, top_per_group
 from viewcast.sources.wide import WideTable
+from viewcast.sources.workspace import materialize
 
 BLOCK_SIZE = 8192
 SIGNATURE_BITS = 40
@@ -32,19 +33,18 @@ SIGNATURE_PATTERNS = 32
 ROWS_PER_PRODUCT = 512
 
 
-def page_curves(wide: WideTable) -> DataFrame:
-    """``page``, ``language`` and ``curve``, ln(1 + views), of the pages whose curve is not constant."""
-    pages = traffic.merge_repeated_pages(wide).rows
-    varies = F.greatest(F.array_min("views"), F.lit(0.0)) < F.array_max("views")
-    return pages.where(varies).select("page", "language", factors.log_curve(F.col("views")).alias("curve"))
+def varying_pages(wide: WideTable) -> DataFrame:
+    """One zero-filled row for each page whose curve is not constant."""
+    return traffic.merge_repeated_pages(wide).rows.where("greatest(array_min(views), 0) < array_max(views)")
 
 
-def nearest_curves(curves: DataFrame, width: int, count: int = 3, block_size: int = BLOCK_SIZE, seed: int = 0) -> DataFrame:
-    """Each page's ``count`` best-correlated partners by ``rank``. ``curves`` is read several times."""
-    sizes = dict(curves.groupBy("language").count().collect())
+def nearest_curves(wide: WideTable, count: int = 3, block_size: int = BLOCK_SIZE, seed: int = 0) -> DataFrame:
+    """For each page, the ``count`` others of its language whose ln(1 + views) correlates best with its own."""
+    pages = materialize(varying_pages(wide), "pages")
+    sizes = dict(pages.groupBy("language").count().collect())
     n_blocks = {language: -(-size // block_size) for language, size in sizes.items() if size > block_size}
     blocks_of_language = F.coalesce(*(F.when(F.col("language") == code, n) for code, n in n_blocks.items()), F.lit(1))
-    drawn = curves.withColumn("group", F.concat_ws("/", "language", F.pmod(F.xxhash64("page"), blocks_of_language)))
+    drawn = pages.withColumn("group", F.concat_ws("/", "language", F.pmod(F.xxhash64("page"), blocks_of_language)))
 
     def partners(ordered: DataFrame) -> DataFrame:
         search = partial(_best_in_blocks, count=count, block_size=block_size)
@@ -53,30 +53,31 @@ def nearest_curves(curves: DataFrame, width: int, count: int = 3, block_size: in
     found = partners(spread(drawn, "group").sortWithinPartitions("group", "page"))
     if n_blocks:
         n_orders = 2 + max(n_blocks.values()).bit_length()
-        signed = _with_signatures(curves.where(F.col("language").isin(*n_blocks)), width, n_orders, seed)
+        signed = _with_signatures(WideTable(pages.where(F.col("language").isin(*n_blocks)), wide.days), n_orders, seed)
         order = ("group", "signature", "page")
         found = found.union(partners(signed.repartitionByRange(*order).sortWithinPartitions(*order)))
         found = found.groupBy("page", "language", "similar_page").agg(F.max("correlation").alias("correlation"))
-    ranked = top_per_group(found, ["page"], [F.desc("correlation"), "similar_page"], count)
+    ranked = top_per_group(found, ["page"], "correlation DESC, similar_page", count)
     return ranked.select("page", "rank", "language", "similar_page", "correlation")
 
 
-def _with_signatures(curves: DataFrame, width: int, n_orders: int, seed: int) -> DataFrame:
-    patterns = factors.principal_patterns(curves, "curve", width, SIGNATURE_PATTERNS).loadings
-    planes = np.random.default_rng(seed).normal(size=(n_orders * SIGNATURE_BITS, len(patterns))) @ patterns
+def _with_signatures(pages: WideTable, n_orders: int, seed: int) -> DataFrame:
+    patterns = factors.principal_patterns(pages, SIGNATURE_PATTERNS, curves.standardised)
+    planes = np.random.default_rng(seed).normal(size=(n_orders * SIGNATURE_BITS, len(patterns.loadings))) @ patterns.loadings
+    through_the_middle = planes @ patterns.mean_curve
 
-    def sign_curves(rows):
-        sides = (_unit(rows) @ planes.T > 0).reshape(-1, n_orders, SIGNATURE_BITS)
-        return {"signatures": sides @ (1 << np.arange(SIGNATURE_BITS))}
+    def sign_curves(views):
+        sides = curves.standardised(np.array(views)) @ planes.T > through_the_middle
+        return {"signatures": sides.reshape(-1, n_orders, SIGNATURE_BITS) @ (1 << np.arange(SIGNATURE_BITS))}
 
-    signed = curves.withColumn("signed", batched(sign_curves, "signatures array<bigint>", "curve"))
-    orders = signed.select(*curves.columns, F.posexplode("signed.signatures").alias("order", "signature"))
+    signed = pages.rows.withColumn("signed", batched(sign_curves, "signatures array<bigint>", "views"))
+    orders = signed.selectExpr(*pages.rows.columns, "posexplode(signed.signatures) AS (order, signature)")
     return orders.withColumn("group", F.concat_ws("/", "language", "order"))
 
 
 def _best_in_blocks(batches: Iterator[pa.RecordBatch], count: int, block_size: int) -> Iterator[pa.RecordBatch]:
     for block in _blocks(batches, block_size):
-        unit = _unit(to_numpy(block["curve"]))
+        unit = curves.standardised(np.array(to_numpy(block["views"])))
         rough = unit.astype(np.float32)
         for start in range(0, len(unit), ROWS_PER_PRODUCT):
             rows = np.arange(start, min(start + ROWS_PER_PRODUCT, len(unit)))
@@ -103,10 +104,3 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_size: int) -> Iterator[pa.R
                 rows = rows[block_size:]
             pending = [rows]
     yield from pending
-
-
-def _unit(rows: list[np.ndarray]) -> np.ndarray:
-    """Centred and scaled to length 1, so that inner products are correlations."""
-    centred = np.array(rows)
-    centred -= centred.mean(axis=1, keepdims=True)
-    return centred / np.linalg.norm(centred, axis=1, keepdims=True)

@@ -16,10 +16,16 @@ ROUNDING = 1e-12
 
 def spikes(series: DataFrame, keys: Sequence[str] = PAGE, threshold: float = 3.0) -> DataFrame:
     """Days that exceed the mean of the days before them by more than ``threshold`` standard deviations."""
-    recent = f"{windows.mean('y', 't - 1', MEAN_WINDOW)} AS baseline, {windows.std('y', 't - 1', STD_WINDOW)} AS spread"
-    # Behind a generator the two statistics are computed once; a filter would get copies of its own.
-    days = each_day(series, start=MEAN_WINDOW).selectExpr(*keys, "ds", f"inline(array(struct(y[t] AS y, {recent})))")
-    return days.selectExpr("*", "try_divide(y - baseline, spread) AS score").where(f"score > {threshold + ROUNDING}D")
+    days = each_day(series, start=MEAN_WINDOW).selectExpr(
+        *keys,
+        "ds",
+        "y[t] AS y",
+        f"{windows.mean('y', 't - 1', MEAN_WINDOW)} AS baseline",
+        f"{windows.std('y', 't - 1', STD_WINDOW)} AS spread",
+    )
+    # A filter would be pushed below the two statistics and compute them again; a generator is not.
+    score = "try_divide(y - baseline, spread)"
+    return days.selectExpr("*", f"explode(IF({score} > {threshold + ROUNDING}D, array({score}), NULL)) AS score")
 
 
 def level_shifts(
@@ -50,7 +56,7 @@ def weekly_decomposition(series: DataFrame, keys: Sequence[str] = PAGE) -> DataF
         f"transform(weekdays, days -> aggregate(days, 0D, (sum, t) -> sum + x[t] - {trend}) / size(days)) AS excess",
         "aggregate(excess, 0D, (sum, part) -> sum + part) / 7 AS mean_excess",
     )
-    parts = weekly.select("*", vectors.elements("x", "t", "value")).selectExpr(
+    parts = weekly.selectExpr("*", f"{vectors.elements('x')} AS (t, value)").selectExpr(
         *keys, "first_ds + t AS ds", "value AS x", f"{trend} AS trend", "excess[(t + 4) % 7] - mean_excess AS seasonal"
     )
     return parts.selectExpr("*", "x - trend - seasonal AS remainder")

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from viewcast.functions import vectors
 from viewcast.functions.page_keys import DEFAULT_SITE, language_of
-from viewcast.operators.grouping import aggregate_vectors
+from viewcast.operators.grouping import aggregate_vectors, spread
 from viewcast.sources.wide import WideTable
 
-SUM_OBSERVED = "sum(coalesce(nanvl({cell}, 0D), 0D))"
-COUNT_OBSERVED = "count(nanvl({cell}, NULL))"
+SUM_OBSERVED = f"sum({vectors.or_zero('{cell}')})"
+COUNT_OBSERVED = f"count({vectors.observed('{cell}')})"
+# The most rows of one page that may be held in memory together.
+MOST_ROWS_GATHERED = 200
 
 
 def with_language(frame: DataFrame, only: Sequence[str] | None = None, site: str = DEFAULT_SITE) -> DataFrame:
@@ -35,7 +37,7 @@ def count_pages(frame: DataFrame) -> DataFrame:
 
 
 def with_total(frame: DataFrame) -> DataFrame:
-    return frame.withColumn("total_views", vectors.total(F.col("views")))
+    return frame.withColumn("total_views", F.expr(vectors.total("views")))
 
 
 def containing(frame: DataFrame, needles: Sequence[str]) -> DataFrame:
@@ -47,8 +49,8 @@ def containing(frame: DataFrame, needles: Sequence[str]) -> DataFrame:
 def by_day(frame: DataFrame, days: Sequence[date], *arrays: str) -> DataFrame:
     """One row per row and day, with ``t``, ``ds`` and each of ``arrays`` replaced by that day's element."""
     others = [name for name in frame.columns if name not in arrays]
-    daily = frame.select("*", F.posexplode(vectors.date_array(days)).alias("t", "ds"))
-    return daily.select(*others, "ds", "t", *(F.get(name, "t").alias(name) for name in arrays))
+    daily = frame.selectExpr("*", f"posexplode({vectors.date_array(days)}) AS (t, ds)")
+    return daily.selectExpr(*others, "ds", "t", *(f"{name}[t] AS {name}" for name in arrays))
 
 
 def positions_by(days: Sequence[date], period_of: Callable[[date], Hashable]) -> dict[Hashable, list[int]]:
@@ -75,10 +77,19 @@ def mean_series(wide: WideTable, *keys: str) -> DataFrame:
 
 
 def merge_repeated_pages(wide: WideTable) -> WideTable:
-    """One zero-filled row per non-null page, with the rows of a repeated page added up day by day."""
-    named = WideTable(wide.rows.where(F.col("page").isNotNull()), wide.days)
-    keys = [name for name in wide.rows.columns if name != "views"]
-    return WideTable(daily_sums(named, *keys, spread_result=True).drop("n_pages"), wide.days)
+    """One zero-filled row per non-null page, with the rows of a repeated page added up day by day.
+
+    The keys are counted first. If no page has many rows, rows are shuffled whole, which costs a third as much
+    as adding them up slice by slice on the map side.
+    """
+    named = wide.rows.where("page IS NOT NULL")
+    keys = [name for name in named.columns if name != "views"]
+    if not named.groupBy("page").count().where(f"count > {MOST_ROWS_GATHERED}").isEmpty():
+        return WideTable(daily_sums(WideTable(named, wide.days), *keys, spread_result=True).drop("n_pages"), wide.days)
+    add = f"(sums, row) -> zip_with(sums, row, (sum, cell) -> sum + {vectors.or_zero('cell')})"
+    added = f"aggregate(slice(copies, 2, size(copies)), {vectors.zero_filled('copies[0]')}, {add}) AS views"
+    gathered = spread(named, *keys).groupBy(*keys).agg(F.expr("collect_list(views) AS copies"))
+    return WideTable(gathered.selectExpr(*keys, added), wide.days)
 
 
 def fill_effect(wide: WideTable, *keys: str) -> DataFrame:

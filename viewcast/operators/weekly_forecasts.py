@@ -1,6 +1,6 @@
 """Forecasts of the coming week by models that know the weekly cycle, and the choice among models."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ def holt_winters_model(x: Column) -> Column:
 
 def seasonal_arima_week(screened: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
     """The seasonal ARIMA model of each ``x`` = ln(y) and its forecast for each of the next seven days."""
-    return _next_week(screened, keys, seasonal_arima_model(F.col("x")), F.exp)
+    return _next_week(screened, keys, seasonal_arima_model(F.col("x")), scores.from_log)
 
 
 def holt_winters_week(series: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
@@ -45,10 +45,10 @@ def holt_winters_week(series: DataFrame, keys: Sequence[str] = PAGE) -> DataFram
     return _next_week(series, keys, holt_winters_model(x), scores.from_log1p)
 
 
-def _next_week(series: DataFrame, keys: Sequence[str], model: Column, to_views) -> DataFrame:
-    days = series.withColumn("model", model).select("*", F.posexplode("model.path").alias("ahead", "value"))
-    ds = F.date_add("first_ds", F.size("y") + F.col("ahead"))
-    return days.select(*keys, ds.alias("ds"), "model.*", to_views(F.col("value")).alias("forecast")).drop("path")
+def _next_week(series: DataFrame, keys: Sequence[str], model: Column, to_views: Callable[[str], str]) -> DataFrame:
+    days = series.withColumn("model", model).selectExpr("*", "posexplode(model.path) AS (ahead, value)")
+    forecast = f"{to_views('value')} AS forecast"
+    return days.selectExpr(*keys, "first_ds + size(y) + ahead AS ds", "model.* EXCEPT (path)", forecast)
 
 
 def candidate_forecasts(series: DataFrame, keys: Sequence[str] = PAGE, weeks: int = 4) -> DataFrame:
@@ -64,8 +64,8 @@ def candidate_forecasts(series: DataFrame, keys: Sequence[str] = PAGE, weeks: in
     fitted = arima.fit(known).withColumns({"seasonal": seasonal, "smoothed": holt_winters_model(F.col("x"))})
     models = simple_forecasts("size(y) - 1", "ahead + 1") | {
         "arima": scores.from_log1p(arima.expected_log("ahead + 1")),
-        "seasonal_arima": scores.from_log1p(F.expr("seasonal.path[ahead]")),
-        "holt_winters": scores.from_log1p(F.expr("smoothed.path[ahead]")),
+        "seasonal_arima": scores.from_log1p("seasonal.path[ahead]"),
+        "holt_winters": scores.from_log1p("smoothed.path[ahead]"),
     }
     days = (
         fitted.selectExpr("*", f"explode(sequence(0, {WEEK - 1})) AS ahead")

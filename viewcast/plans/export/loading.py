@@ -62,7 +62,7 @@ def validate(lines: DataFrame, out_dir: str, expected_header: str | None = None)
     verdicts = materialize(parsed.drop("views", "line_text"), "verdicts")
     # With both sides stored, Spark broadcasts the repeated pages if they are few and splits a hot page if not.
     checked = export_checks.with_key_checks(verdicts, materialize(export_checks.repeated_pages(verdicts), "repeated"))
-    failed = checked.where(F.isnotnull("reason")).select("file_name", "line_no", "reason", "n_fields", "bad_ds")
+    failed = materialize(checked.where("reason IS NOT NULL").drop("page"), "failed")
     header_checks = headers.select("file_name", (F.col("line_text") == expected_header).alias("header_ok"))
     files = (
         checked.unionByName(header_checks, allowMissingColumns=True)
@@ -73,7 +73,8 @@ def validate(lines: DataFrame, out_dir: str, expected_header: str | None = None)
             F.count("reason").alias("n_failed"),
         )
     )
-    return publish(out_dir, quarantine=failed.join(lines, ["file_name", "line_no"]), files=files)["quarantine"].drop("line_text")
+    publish(out_dir, quarantine=failed.join(lines, ["file_name", "line_no"]), files=files)
+    return failed
 
 
 def load_long_table(lines: DataFrame, out_dir: str, load: str = "export") -> DataFrame:

@@ -43,7 +43,7 @@ def language_stationarity_report(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def language_correlogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Autocorrelation and partial autocorrelation of the log differences up to 30 days, to judge model orders."""
+    """Autocorrelation and partial autocorrelation of the log differences up to 30 days, to choose model orders."""
     return _study(spark, data_dir).correlogram()
 
 
@@ -110,7 +110,7 @@ def top_down_page_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's forecast for tomorrow, divided among its pages by their views in the last 22 days."""
     rows, days = traffic.in_languages(read_wide(spark, data_dir), REPORTED_LANGUAGES)
     named, window = rows.where(F.isnotnull("page")), min(MEAN_WINDOW, len(days))
-    recent = vectors.total(F.slice("views", -window, window))
+    recent = F.expr(vectors.total(f"slice(views, -{window}, {window})"))
     sums = traffic.daily_sums(WideTable(named, days), "language").withColumn("language_recent", recent)
     models = Study(sums.withColumnRenamed("views", "y"), days).models().where("status = 'ok'")
     pages = named.groupBy("page", "language").agg(F.sum(recent).alias("recent"))

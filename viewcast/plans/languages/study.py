@@ -46,7 +46,7 @@ class Study:
 
     def models(self) -> DataFrame:
         """The model of each series, with the ``forecast`` of the day after the last."""
-        return arima.fit(self.screened()).withColumn("forecast", F.exp(arima.expected_log(1))).drop("x", "y")
+        return arima.fit(self.screened()).withColumn("forecast", F.expr(f"exp({arima.expected_log(1)})")).drop("x", "y")
 
     def fitted_values(self) -> DataFrame:
         """Each day's log difference beside what the model expected from the days before."""
@@ -70,4 +70,4 @@ class Study:
         return series.screen(self.means, LEAST_TRAINING_DAYS, holdout)
 
     def _dated(self, frame: DataFrame) -> DataFrame:
-        return frame.withColumn("ds", vectors.date_at(self.days, F.col("t")))
+        return frame.withColumn("ds", F.expr(vectors.date_at(self.days, "t")))

@@ -1,7 +1,5 @@
 """Forecast the coming days of single pages."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +14,8 @@ def page_next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tomorrow's views of every page in the wide table. The model is fitted to ln(1 + views), so zeros are fine."""
     pages, days = traffic.merge_repeated_pages(read_wide(spark, data_dir))
     models = arima.fit(series.screen(pages.withColumnRenamed("views", "y"), allow_zero=True))
-    forecast = scores.from_log1p(arima.expected_log(1)).alias("forecast")
-    return models.select("page", F.lit(days[-1] + timedelta(days=1)).alias("ds"), "status", *arima.TERMS, forecast)
+    forecast = f"{scores.from_log1p(arima.expected_log(1))} AS forecast"
+    return models.selectExpr("page", f"DATE '{days[-1]}' + 1 AS ds", "status", *arima.TERMS, forecast)
 
 
 def page_horizon_forecast(spark: SparkSession, data_dir: str, days_ahead: int = 30) -> DataFrame:

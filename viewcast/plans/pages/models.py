@@ -26,7 +26,8 @@ def page_arima_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_residual_whiteness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Ljung-Box test of each model's residuals. A large ``acf_7`` points to a weekly cycle it misses."""
     sound = screened_series(spark, data_dir, diagnostics.LEAST_CORRELOGRAM_DAYS).where("status = 'ok'")
-    return diagnostics.ljung_box(arima.fit(sound, keep_fitted=True), arima.residuals()).selectExpr(
+    models = arima.fit(sound, residual_lags=diagnostics.MAX_LAG).withColumnRenamed("residual_acf", "acf")
+    return diagnostics.ljung_box(models, "acf", fitted_terms=2).selectExpr(
         "page", "n_obs", *arima.TERMS, "acf[7] AS acf_7", "q_stat", "p_value", f"p_value >= {SIGNIFICANCE} AS is_white"
     )
 

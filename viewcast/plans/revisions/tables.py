@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from viewcast.operators import arima, revisions, series, traffic
 from viewcast.sources.stored import BY_MONTH, Partitioning, UpsertTable, by_page_hash
+from viewcast.sources.workspace import materialize
 
 INITIAL = "initial"
 VERSIONS = "page string, ds date, views bigint, revision_id bigint, revised_at timestamp_ntz"
@@ -50,12 +51,14 @@ class LanguageTotals:
         self._totals.replace(INITIAL, (), totals.selectExpr("*", "old_views AS new_views", "0L AS n_changed"))
 
     def revise(self, batch: str, corrections: DataFrame) -> None:
-        first, last = corrections.agg(F.min("ds"), F.max("ds")).first()
-        concerned = self._page_daily.where(F.col("ds").between(first, last)).join(corrections, revisions.KEY, "semi")
-        originals = series.daily_counts(concerned).withColumnRenamed("views", "original")
+        # Stored, the winners have a known size: Spark broadcasts them if it may and otherwise splits hot keys.
+        winners = materialize(revisions.latest(corrections), "winners")
+        period = self._page_daily.where(F.col("ds").between(*winners.agg(F.min("ds"), F.max("ds")).first()))
+        concerned = period.join(winners, revisions.KEY, "semi")
+        originals = concerned.groupBy(*revisions.KEY).agg(F.max("views").alias("original"))
 
         def merge_corrections(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return revisions.latest(stored.unionByName(revisions.latest(new).join(originals, revisions.KEY, "left")))
+            return revisions.latest(stored.unionByName(new.join(originals, revisions.KEY, "left")))
 
         def merge_totals(stored: DataFrame, effect: DataFrame) -> DataFrame:
             joined = stored.join(effect.withColumnRenamed("n_changed", "n_now"), ["language", "ds"], "full")
@@ -63,7 +66,7 @@ class LanguageTotals:
                 {"new_views": F.expr("nvl(old_views + change, new_views)"), "n_changed": F.nvl("n_now", "n_changed")}
             )
 
-        months = self._corrections.upsert(batch, corrections, merge_corrections)
+        months = self._corrections.upsert(batch, winners, merge_corrections)
         self._totals.upsert(batch, revisions.effect_on_languages(self._corrections.read(months)), merge_totals)
 
     def read(self) -> DataFrame:
@@ -83,17 +86,20 @@ class PageModels:
 
     def refit(self, batch: str, pages: DataFrame, page_daily: DataFrame, corrections: DataFrame) -> None:
         """Replace the models of ``pages`` alone. ``corrections`` are all there are, not only the batch's."""
-        pages = pages.select("page").distinct()
+        pages = materialize(pages.select("page").distinct(), "revised-pages")
         buckets = self._table.partitioning.values_in(pages)
         fresh = self._fit(batch, page_daily.join(pages, "page", "semi"), corrections.join(pages, "page", "semi"))
         kept = self._table.read(buckets).join(pages, "page", "anti")
         self._table.replace(batch, buckets, kept.unionByName(fresh.select(kept.columns)))
 
+    def refits(self) -> list[str]:
+        """The names of the batches refitted so far, oldest first."""
+        return [name for name in self._table.committed() if name != INITIAL]
+
     def read(self) -> DataFrame:
         return self._table.read()
 
     @staticmethod
     def _fit(batch: str, page_daily: DataFrame, corrections: DataFrame) -> DataFrame:
-        daily = revisions.revised(revisions.as_originals(series.daily_counts(page_daily)), corrections)
-        screened = series.screen(series.zero_filled(daily), allow_zero=True)
+        screened = series.screen(revisions.revised_series(page_daily, corrections), allow_zero=True)
         return arima.fit(screened).withColumns({"batch": F.lit(batch), "n_days": F.size("y")})

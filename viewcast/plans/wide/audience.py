@@ -30,15 +30,14 @@ def page_substring_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's observed days, its total views and its busiest day, the earliest on ties."""
     rows, days = traffic.in_languages(read_wide(spark, data_dir))
-    seen = rows.withColumn("seen", F.filter("views", lambda cell: vectors.observed(cell).isNotNull()))
-    peak_at = F.array_position("views", F.array_max("seen")).cast("int") - 1
-    return seen.select(
+    seen = rows.selectExpr("*", f"filter(views, cell -> {vectors.observed('cell')} IS NOT NULL) AS seen")
+    return seen.selectExpr(
         "page",
         "language",
-        F.size("seen").alias("n_days"),
-        vectors.total(F.col("seen")).alias("total_views"),
-        F.array_max("seen").alias("peak_views"),
-        vectors.date_at(days, peak_at).alias("peak_ds"),
+        "size(seen) AS n_days",
+        f"{vectors.total('seen')} AS total_views",
+        "array_max(seen) AS peak_views",
+        f"{vectors.date_at(days, 'int(array_position(views, peak_views)) - 1')} AS peak_ds",
     )
 
 
@@ -47,6 +46,11 @@ def language_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.top_pages(_reported(spark, data_dir).rows)
 
 
+def most_viewed_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single most viewed row of each language."""
+    return rankings.top_pages(_reported(spark, data_dir).rows, count=1).drop("rank")
+
+
 def most_viewed_page_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's most viewed page day by day, with its share of the language's views."""
     return rankings.leader_series(_reported(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewcast.operators import clustering, factors, similarity, traffic
 from viewcast.sources.tables import read_wide
-from viewcast.sources.workspace import materialize, new_folder, save
+from viewcast.sources.workspace import new_folder, save
 
 
 def common_daily_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,13 +14,11 @@ def common_daily_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_traffic_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every page, the three pages of its language whose curves correlate best with its own."""
-    wide = traffic.in_languages(read_wide(spark, data_dir))
-    return similarity.nearest_curves(materialize(similarity.page_curves(wide), "curves"), len(wide.days))
+    return similarity.nearest_curves(traffic.in_languages(read_wide(spark, data_dir)))
 
 
 def page_shape_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Five groups of pages by the shape of their week. Writes ``clusters``: their sizes and mean profiles."""
-    profiles = materialize(clustering.weekday_profiles(read_wide(spark, data_dir)), "profiles")
-    pages, clusters = clustering.cluster_profiles(profiles)
+    pages, clusters = clustering.cluster_profiles(clustering.weekday_profiles(read_wide(spark, data_dir)))
     save(clusters.coalesce(1), f"{out_dir or new_folder(spark, 'shapes')}/clusters")
     return pages

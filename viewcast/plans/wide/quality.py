@@ -38,15 +38,13 @@ def page_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per row and day; missing cells are kept as nulls."""
     rows, days = read_wide(spark, data_dir)
-    return traffic.by_day(rows, days, "views").withColumn("views", vectors.observed(F.col("views")))
+    return traffic.by_day(rows, days, "views").withColumn("views", F.expr(vectors.observed("views")))
 
 
 def wide_fill_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row as a complete daily vector, with 0 for its ``n_filled`` missing cells."""
-    views = F.col("views")
-    missing = F.filter(views, lambda cell: vectors.observed(cell).isNull())
-    rows = read_wide(spark, data_dir).rows
-    return rows.select("page", vectors.zero_filled(views).alias("views"), F.size(missing).alias("n_filled"))
+    n_filled = f"size(filter(views, cell -> {vectors.observed('cell')} IS NULL)) AS n_filled"
+    return read_wide(spark, data_dir).rows.selectExpr("page", f"{vectors.zero_filled('views')} AS views", n_filled)
 
 
 def zero_fill_effect(spark: SparkSession, data_dir: str) -> DataFrame:

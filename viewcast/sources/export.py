@@ -78,11 +78,16 @@ def first_lines(lines: DataFrame) -> DataFrame:
     return opening.groupBy("file_path").agg(F.min_by("line_text", "order").alias("line_text"))
 
 
-def with_headers(lines: DataFrame) -> DataFrame:
-    """Add its file's ``header`` and ``is_header`` to each of the ``located_lines`` of a bounded number of files."""
-    ordered = lines.withColumn("order", F.struct("split_start", F.monotonically_increasing_id()))
-    headers = ordered.groupBy("file_path").agg(F.min("order").alias("first"), F.min_by("line_text", "order").alias("header"))
-    return ordered.join(headers, "file_path").selectExpr(*lines.columns, "header", "order = first AS is_header")
+def checked_against(lines: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The data lines among ``located_lines``, with ``header_ok``: whether their file's header lists ``days``.
+
+    One short row per file is broadcast, so this is for a bounded number of files, such as one micro-batch.
+    """
+    ordered = lines.withColumn("order", F.monotonically_increasing_id())
+    header = F.replace(F.min_by("line_text", "order"), F.lit('"'))
+    opening = ordered.where("split_start = 0").groupBy("file_path")
+    files = opening.agg(F.min("order").alias("first"), (header == header_of(days)).alias("header_ok"))
+    return ordered.join(F.broadcast(files), "file_path").where("order != first").drop("order", "first")
 
 
 def read_csv(spark: SparkSession, folder: str, **options) -> DataFrame:

@@ -11,17 +11,24 @@ from viewcast.operators import export_checks
 from viewcast.sources import export
 from viewcast.sources.stored import AppendTable
 from viewcast.sources.workspace import concurrently
-from viewcast.streaming.job import StreamJob
+from viewcast.streaming.job import MOST_FILES_PER_BATCH, StreamJob
 
 LEDGER = "file_name string, n_good bigint, n_bad bigint, n_null bigint, total_views double"
 
 
 def landing_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The lines of the files that appear, each as a whole, anywhere under ``folder``."""
-    reader = spark.readStream.schema("value string").option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema("value string")
+    reader.option("maxFilesPerTrigger", min(files_per_batch, MOST_FILES_PER_BATCH))
     return export.located_lines(reader.text(folder, recursiveFileLookup=True))
 
 
+def restored_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """``landing_files`` for a folder written by ``export.restore_files``, under the files' original names."""
+    lines = landing_files(spark, folder, files_per_batch)
+    return lines.withColumn("file_name", export.original_file_name(F.col("file_path")))
+
+
 class ExportLoader(StreamJob):
     """Appends good lines to ``pages`` and bad ones to ``quarantine``, and keeps a ledger of what each file held.
 
@@ -36,14 +43,13 @@ class ExportLoader(StreamJob):
         self.ledger = AppendTable(spark, f"{folder}/ledger", LEDGER)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = export.with_headers(batch).where("NOT is_header").withColumn("text", F.col("line_text"))
-        expected = F.replace("header", F.lit('"')) == export.header_of(self.days)
-        parsed = export_checks.parse(export.Export(lines, self.days)).select(
+        lines = export.checked_against(batch, self.days).selectExpr("*", "IF(header_ok, NULL, line_text) AS refused")
+        parsed = export_checks.parse(export.Export(lines, self.days)).selectExpr(
             "file_name",
             "page",
-            F.when(expected, F.col("views")).alias("views"),
-            F.when(expected | (F.col("text") == ""), F.col("reason")).otherwise("wrong_header").alias("reason"),
-            F.when(expected, F.col("line_text")).otherwise(F.col("text")).alias("line_text"),
+            "IF(header_ok, views, NULL) AS views",
+            "IF(refused != '', 'wrong_header', reason) AS reason",
+            "nvl(refused, line_text) AS line_text",
         )
         try:
             parsed.persist()

@@ -62,9 +62,14 @@ class ForecastMonitor(StreamJob):
             .join(self.models.read(), "page")
             .withColumn("y", F.expr("concat(array_repeat(0L, datediff(first_ds, last_ds) - 1), y)"))
             .withColumn("expected", arima.continued_predictions(F.expr(series.LOG1P)))
-            .select("*", vectors.elements("y", "t", "actual"))
-            .withColumns({"ds": F.date_add("last_ds", F.col("t") + 1), "forecast": scores.from_log1p(F.get("expected", "t"))})
-            .where("ds >= changed_from")
-            .withColumn("ape", scores.percentage_error(F.col("forecast"), F.col("actual")))
-            .select("page", "ds", "actual", *arima.TERMS, "forecast", "ape")
+            .selectExpr("*", f"{vectors.elements('y')} AS (t, actual)")
+            .where("last_ds + t + 1 >= changed_from")
+            .selectExpr(
+                "page",
+                "last_ds + t + 1 AS ds",
+                "actual",
+                *arima.TERMS,
+                f"{scores.from_log1p('expected[t]')} AS forecast",
+                f"{scores.percentage_error('forecast')} AS ape",
+            )
         )
