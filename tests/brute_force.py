@@ -84,7 +84,9 @@ def dickey_fuller(x) -> tuple[int, int, float] | None:
     d, most = np.diff(x), min(math.ceil(12 * (len(x) / 100) ** 0.25), len(x) // 2 - 2)
 
     def regress(lags, first):
-        design = np.array([[1, x[t], *(d[t - j] for j in range(1, lags + 1))] for t in range(first, len(d))], dtype=float)
+        design = np.array(
+            [[1, x[t], *(d[t - j] for j in range(1, lags + 1))] for t in range(first, len(d))], dtype=float
+        )
         design /= np.abs(design).max(axis=0).clip(min=1e-9)
         coefs, _, rank, _ = np.linalg.lstsq(design, d[first:], rcond=1e-11)
         squares = np.sum((d[first:] - design @ coefs) ** 2)

@@ -48,7 +48,9 @@ def sound_pages(data_dir: str, least_days: int = 30) -> dict[str, Series]:
 @cache
 def grouped(data_dir: str, daily: str) -> dict[str, Series]:
     """The series in ``daily``, a SELECT of name, day and value."""
-    rows = select(data_dir, f"SELECT name, min(ds), list(y ORDER BY ds) FROM ({daily}) AS daily (name, ds, y) GROUP BY name")
+    rows = select(
+        data_dir, f"SELECT name, min(ds), list(y ORDER BY ds) FROM ({daily}) AS daily (name, ds, y) GROUP BY name"
+    )
     return {name: Series(first, np.array(y)) for name, first, y in rows}
 
 

@@ -16,7 +16,9 @@ def test_query_saves_its_result(spark, awkward_dir, tmp_path):
 
 def test_study_of_another_site(spark, tmp_path, capsys):
     counts = awkward.traffic(np.random.default_rng(0), 100)
-    (tmp_path / "views.csv").write_text(f"{awkward.HEADER}\nHome_fr.books.example_desktop_all-agents,{','.join(map(str, counts))}\n")
+    (tmp_path / "views.csv").write_text(
+        f"{awkward.HEADER}\nHome_fr.books.example_desktop_all-agents,{','.join(map(str, counts))}\n"
+    )
     cli.main(["study", f"{tmp_path}/views.csv", f"{tmp_path}/out", "--site", "books.example", "--languages", "fr"])
     assert "accuracy" in capsys.readouterr().out
     assert spark.read.parquet(f"{tmp_path}/out/accuracy").first()[:4] == ("fr", "ok", 1, 100)

@@ -36,7 +36,9 @@ def test_profile_and_its_deliveries(spark, tmp_path):
     loaded = spark.read.parquet(f"{out}/loaded")
     assert [kind for _, kind in loaded.dtypes] == [row.data_type for row in profile]
     assert ('Beta_"B",_2\\', 0, 4.0, 3_000_000_000, "0", "n/a") in loaded.collect()
-    assert dict(spark.read.parquet(f"{out}/key_counts").collect()) == {"Alpha": 2, 'Beta_"B",_2\\': 1, "Unclosed,1,2": 1, None: 1}
+    assert dict(spark.read.parquet(f"{out}/key_counts").collect()) == {
+        "Alpha": 2, 'Beta_"B",_2\\': 1, "Unclosed,1,2": 1, None: 1
+    }
     assert spark.read.parquet(f"{out}/preview").count() == 5
 
 
@@ -45,11 +47,13 @@ def test_splitting_undoes_a_csv_writer(spark):
     for _ in range(500):
         fields = ["".join(rng.choice(list('a1 ,"\\é\U0001f600'), rng.integers(5))) for _ in range(rng.integers(2, 6))]
         line = io.StringIO()
-        csv.writer(line, lineterminator="", quoting=[csv.QUOTE_ALL, csv.QUOTE_MINIMAL][rng.integers(2)]).writerow(fields)
+        quoting = [csv.QUOTE_ALL, csv.QUOTE_MINIMAL][rng.integers(2)]
+        csv.writer(line, lineterminator="", quoting=quoting).writerow(fields)
         cases.append((line.getvalue(), fields))
     cases.append((",".join(['"a""b"'] * 50_000), ['a"b'] * 50_000))
     lines = spark.createDataFrame(cases, "line string, fields array<string>")
-    assert lines.where(f"{csv_fields.has_sound_quoting('line')} AND {csv_fields.split_fields('line')} = fields").count() == 501
+    sound = lines.where(csv_fields.has_sound_quoting("line"))
+    assert sound.where(f"{csv_fields.split_fields('line')} = fields").count() == len(cases)
 
 
 def test_validation_reports_on_every_file(spark, tmp_path):
@@ -88,8 +92,12 @@ def test_long_table_survives_a_stop_and_a_repeat(spark, awkward_dir, tmp_path):
     for _ in range(2):
         result = loading.export_to_long_table(spark, awkward_dir, str(tmp_path))
         assert_matches_statement(result, "export_to_long_table", awkward_dir)
-    assert {path.name for path in tmp_path.glob("views/*/month=*")} == {f"month=2016-{month:02}-01" for month in range(6, 11)}
-    bad = select(awkward_dir, "SELECT file_name, line_no, reason, line_text FROM export_verdicts WHERE reason IS NOT NULL")
+    assert {path.name for path in tmp_path.glob("views/*/month=*")} == {
+        f"month=2016-{month:02}-01" for month in range(6, 11)
+    }
+    bad = select(
+        awkward_dir, "SELECT file_name, line_no, reason, line_text FROM export_verdicts WHERE reason IS NOT NULL"
+    )
     assert sorted(spark.read.parquet(f"{tmp_path}/quarantine/*").collect()) == sorted(bad)
 
 
@@ -111,7 +119,14 @@ def test_whole_study(spark, tmp_path):
         else:
             assert (row.n_scored, row.mape, row.accuracy) == (0, None, None)
 
-    sizes = {"profile": 151, "daily_means": 8 * 150, "stationarity": 6, "correlogram": 62, "model_summary": 6, "backtest": 201}
+    sizes = {
+        "profile": 151,
+        "daily_means": 8 * 150,
+        "stationarity": 6,
+        "correlogram": 62,
+        "model_summary": 6,
+        "backtest": 201,
+    }
     assert {name: spark.read.parquet(f"{out}/{name}").count() for name in sizes} == sizes
     reasons = Counter(row.reason for row in spark.read.parquet(f"{out}/quarantine").collect())
     assert reasons == {"bad_quoting": 3, "too_few_fields": 1, "too_many_fields": 1, "not_a_number": 4}

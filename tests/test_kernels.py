@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pytest import approx
 
 from tests import brute_force
-from viewcast.kernels import arima, arima_orders, correlation, newton, unit_root, weekly
+from viewcast.kernels import arima_filter, arima_fit, arima_orders, correlation, newton, unit_root, weekly
 
 TEN_POINTS = np.array([10, 12, 11, 15, 14, 18, 16, 21, 19, 24.0])
 COEFFICIENTS = st.floats(-0.95, 0.95)
@@ -24,55 +24,64 @@ def test_hand_computed_values():
     assert found["acf"][0] == approx([1, 86 / 184, 0.5, 0])
     assert found["pacf"][0] == approx([1, 0.519324, 0.486514, -0.752228], abs=1e-6)
     assert unit_root.dickey_fuller(TEN_POINTS, max_lag=0) == approx((0, 9, -0.641068, 0.861430), abs=1e-6)
-    model = arima.evaluate([np.diff(np.log(TEN_POINTS))], 0.1, -0.5, -0.3)
+    model = arima_filter.evaluate([np.diff(np.log(TEN_POINTS))], 0.1, -0.5, -0.3)
     assert (*model["loglik"], *model["sigma2"]) == approx((9.516236, 0.006564), abs=1e-6)
     assert 24 * np.exp(model["next_step"]) == approx([24.797954])
 
 
-@pytest.mark.parametrize(("statistic", "expected"), [(-3.43035, 0.01), (-2.86154, 0.05), (-2.56677, 0.1), (-19, 0), (3, 1)])
+@pytest.mark.parametrize(
+    ("statistic", "expected"), [(-3.43035, 0.01), (-2.86154, 0.05), (-2.56677, 0.1), (-19, 0), (3, 1)]
+)
 def test_p_values_at_the_asymptotic_critical_values(statistic, expected):
     assert unit_root.p_value(statistic) == approx(expected, abs=2e-4)
 
 
 def test_known_parameters_are_recovered():
-    assert arima.estimate([simulated(0, 4000, 0.6, -0.2)]).ravel() == approx([0.01, 0.6, -0.2], abs=0.05)
+    assert arima_fit.estimate([simulated(0, 4000, 0.6, -0.2)]).ravel() == approx([0.01, 0.6, -0.2], abs=0.05)
 
 
 @repeatable
 @given(st.integers(0, 10**6), st.integers(29, 300), COEFFICIENTS, COEFFICIENTS)
 def test_estimates_reach_the_global_maximum(seed, n, phi, theta):
     d = simulated(seed, n, phi, theta)
-    mu, phi, theta = arima.estimate([d]).ravel()
-    (loglik,) = arima.evaluate([d], mu, phi, theta)["loglik"]
+    mu, phi, theta = arima_fit.estimate([d]).ravel()
+    (loglik,) = arima_filter.evaluate([d], mu, phi, theta)["loglik"]
     assert loglik == approx(brute_force.dense_loglik(d, mu, [phi], [theta])[0], abs=1e-5)
     assert loglik > brute_force.best_arima(d)[0] - 0.01
 
 
 def test_a_fit_does_not_depend_on_its_batch():
     batch = [simulated(seed, n, 0.3, -0.7) for seed, n in enumerate((40, 549, 130, 549, 900))]
-    assert np.array_equal(arima.estimate(batch), np.hstack([arima.estimate([d]) for d in batch]))
+    assert np.array_equal(arima_fit.estimate(batch), np.hstack([arima_fit.estimate([d]) for d in batch]))
     for fit in (weekly.holt_winters, weekly.seasonal_arima):
         assert fit(batch, 7)["path"] == approx(np.vstack([fit([x], 7)["path"] for x in batch]))
 
 
 def test_predictions_continue_from_a_stored_state():
     d, model = simulated(1, 80, 0.5, -0.9), (0.01, 0.5, -0.99)
-    state = arima.evaluate([d[:50]], *model)
-    continued, _ = arima.one_step([d[50:]], *model, state["next_step"], state["next_variance"])
+    state = arima_filter.evaluate([d[:50]], *model)
+    continued, _ = arima_filter.one_step([d[50:]], *model, state["next_step"], state["next_variance"])
     assert continued[:, 0] == approx(brute_force.expected_steps(d, *model)[50:])
 
 
 @pytest.mark.filterwarnings("error")
 @pytest.mark.parametrize(
     "x",
-    [np.arange(70.0), np.tile([0.0, 1], 35), np.eye(70)[0], np.eye(70)[30], np.eye(70)[69], np.tile(np.arange(7.0), 10)],
+    [
+        np.arange(70.0),
+        np.tile([0.0, 1], 35),
+        np.eye(70)[0],
+        np.eye(70)[30],
+        np.eye(70)[69],
+        np.tile(np.arange(7.0), 10),
+    ],
     ids=["ramp", "alternating", "first day only", "one day only", "last day only", "weekly"],
 )
 def test_series_without_noise_give_finite_models(x):
-    estimates = arima.estimate([np.diff(x)])
+    estimates = arima_fit.estimate([np.diff(x)])
     assert np.abs(estimates[1:]).max() < 1
     fits = (
-        arima.evaluate([np.diff(x)], *estimates),
+        arima_filter.evaluate([np.diff(x)], *estimates),
         arima_orders.fit_all([np.diff(x)]),
         weekly.holt_winters([x], 7),
         weekly.seasonal_arima([x], 7),

@@ -7,7 +7,16 @@ from pytest import approx
 
 from tests import brute_force
 from tests.comparison import select
-from tests.expected_series import assert_best_fit, column, expected_levels, grouped, paired, rows_by, studied_languages, wide_pages
+from tests.expected_series import (
+    assert_best_fit,
+    column,
+    expected_levels,
+    grouped,
+    paired,
+    rows_by,
+    studied_languages,
+    wide_pages,
+)
 from viewcast.plans.languages import reports
 
 
@@ -50,7 +59,9 @@ def test_fit_and_fitted_values(spark, data_dir, tmp_path):
         assert_best_fit(x, row)
         assert column(fitted[row.language], "residual") == approx(errors, abs=1e-8)
         assert row.rss == approx(errors @ errors)
-        assert [row.aic, row.bic, row.hqic] == approx(np.array([8, 4 * np.log(n), 8 * np.log(np.log(n))]) - 2 * row.loglik)
+        assert [row.aic, row.bic, row.hqic] == approx(
+            np.array([8, 4 * np.log(n), 8 * np.log(np.log(n))]) - 2 * row.loglik
+        )
 
 
 def test_summary_matches_the_hessian_of_the_dense_likelihood(spark, data_dir):
@@ -61,7 +72,8 @@ def test_summary_matches_the_hessian_of_the_dense_likelihood(spark, data_dir):
         hessian, steps = np.zeros((3, 3)), np.diag([1e-6, 2e-5, 2e-5])
         for i, j, first, second in product(range(3), range(3), (1, -1), (1, -1)):
             mu, phi, theta = coefs + first * steps[i] + second * steps[j]
-            hessian[i, j] -= first * second * brute_force.dense_loglik(d, mu, [phi], [theta])[0] / (4 * steps[i, i] * steps[j, j])
+            loglik, _ = brute_force.dense_loglik(d, mu, [phi], [theta])
+            hessian[i, j] -= first * second * loglik / (4 * steps[i, i] * steps[j, j])
         assert column(rows, "std_err") == approx(np.sqrt(np.linalg.inv(hessian).diagonal()), rel=0.005)
         assert column(rows, "root") == [None, approx(1 / coefs[1]), approx(-1 / coefs[2])]
         for row in rows:
@@ -114,7 +126,9 @@ def test_segment_skill(spark, awkward_dir):
 
 
 def test_top_down_forecasts_add_up(spark, data_dir):
-    sums = grouped(data_dir, "SELECT language, ds, sum(views) FROM merged_cells JOIN reported USING (language) GROUP BY ALL")
+    sums = grouped(
+        data_dir, "SELECT language, ds, sum(views) FROM merged_cells JOIN reported USING (language) GROUP BY ALL"
+    )
     members = dict(select(data_dir, "SELECT language, list(DISTINCT page) FROM merged_cells GROUP BY language"))
     for series, rows in paired(reports.top_down_page_forecast(spark, data_dir), usable(sums), "language", "page"):
         shares = [wide_pages(data_dir)[row.page].y[-22:].sum() / series.y[-22:].sum() for row in rows]

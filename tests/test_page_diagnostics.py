@@ -10,11 +10,15 @@ from viewcast.plans.pages import diagnostics
 def test_stationarity_matches_plain_regressions(spark, data_dir):
     result = diagnostics.page_stationarity(spark, data_dir)
     for series, rows in paired(result, watched_pages(data_dir), "page", "transform"):
-        assert [(row.transform, row.status) for row in rows] == [("level", series.status()), ("log_diff", series.status())]
+        assert [(row.transform, row.status) for row in rows] == [
+            ("level", series.status()), ("log_diff", series.status())
+        ]
         for row in rows:
             expected = None
             if row.status == "ok":
-                expected = brute_force.dickey_fuller(series.y if row.transform == "level" else np.diff(np.log(series.y)))
+                expected = brute_force.dickey_fuller(
+                    series.y if row.transform == "level" else np.diff(np.log(series.y))
+                )
             if expected is None:
                 assert set(row[3:]) == {None}
             else:

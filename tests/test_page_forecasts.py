@@ -3,7 +3,16 @@ from pytest import approx
 
 from tests import brute_force
 from tests.awkward import DAYS, write_tables
-from tests.expected_series import assert_best_fit, column, expected_levels, paired, rows_by, sound_pages, watched_pages, wide_pages
+from tests.expected_series import (
+    assert_best_fit,
+    column,
+    expected_levels,
+    paired,
+    rows_by,
+    sound_pages,
+    watched_pages,
+    wide_pages,
+)
 from viewcast.plans.pages import forecasts
 
 
@@ -23,7 +32,9 @@ def test_next_day_forecast(spark, data_dir):
 
 
 def test_horizon_forecast_is_the_conditional_expectation(spark, data_dir):
-    for series, rows in paired(forecasts.page_horizon_forecast(spark, data_dir), sound_pages(data_dir), "page", "horizon"):
+    for series, rows in paired(
+        forecasts.page_horizon_forecast(spark, data_dir), sound_pages(data_dir), "page", "horizon"
+    ):
         _, _, _, mu, phi, theta, sigma2, *_ = rows[0]
         centre = brute_force.expected_path(np.log(series.y), mu, phi, theta, 30)
         weights = np.cumsum([1, *((phi + theta) * phi ** np.arange(29))])
@@ -35,7 +46,9 @@ def test_horizon_forecast_is_the_conditional_expectation(spark, data_dir):
 
 
 def test_seasonal_arima(spark, data_dir):
-    for series, rows in paired(forecasts.seasonal_arima_forecast(spark, data_dir), sound_pages(data_dir, 62), "page", "ds"):
+    for series, rows in paired(
+        forecasts.seasonal_arima_forecast(spark, data_dir), sound_pages(data_dir, 62), "page", "ds"
+    ):
         x, terms = np.log(series.y), (rows[0].phi, rows[0].theta, rows[0].theta_7)
         sse, path = brute_force.seasonal_arima(x, *terms)
 

@@ -1,5 +1,8 @@
+from datetime import datetime
+
 import numpy as np
 
+from tests import awkward
 from tests.comparison import assert_matches_statement, select
 from tests.expected_series import Series, assert_best_fit, paired
 from tests.faults import stop_before_commit
@@ -46,15 +49,36 @@ def test_model_refresh_refits_only_the_newest_batch(spark, data_dir, tmp_path):
     expected = {}
     for page, days, counts in select(
         data_dir,
-        """SELECT page, list(ds ORDER BY ds), list(greatest(if(revision_id IS NULL, old.views, new.views), 0) ORDER BY ds)
+        """SELECT page, list(ds ORDER BY ds),
+                  list(greatest(if(revision_id IS NULL, old.views, new.views), 0) ORDER BY ds)
            FROM daily_counts AS old FULL JOIN winning_revisions AS new USING (page, ds) GROUP BY page""",
     ):
         expected[page] = Series(days[0], np.bincount([(day - days[0]).days for day in days], counts))
     month = "date_trunc('month', revised_at)"
-    newest = {page for (page,) in select(data_dir, f"SELECT page FROM view_revisions QUALIFY {month} = max({month}) OVER ()")}
+    newest = {
+        page for (page,) in select(data_dir, f"SELECT page FROM view_revisions QUALIFY {month} = max({month}) OVER ()")
+    }
 
     for series, (row,) in paired(refresh.page_model_refresh(spark, data_dir, str(tmp_path)), expected, "page"):
-        assert (row.n_days, row.status, row.refitted) == (len(series.y), series.status(as_recorded=False), row.page in newest)
+        assert (row.n_days, row.status, row.refitted) == (
+            len(series.y), series.status(as_recorded=False), row.page in newest
+        )
         assert row.refitted or row.mu == before[row.page]
         if row.status == "ok":
             assert_best_fit(np.log1p(series.y), row)
+
+
+def test_a_later_refresh_refits_the_pages_of_all_corrections_since(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    daily = [(page, day, views) for page in "abc" for day, views in zip(awkward.DAYS, awkward.traffic(rng, 50))]
+    corrections = [(1, "a", awkward.DAYS[3], 9, datetime(2016, 11, 5))]
+
+    def refitted():
+        folder = awkward.write_tables(tmp_path, page_daily=daily, view_revisions=corrections)
+        models = refresh.page_model_refresh(spark, folder, f"{tmp_path}/out").collect()
+        assert len(models) == 3
+        return {row.page for row in models if row.refitted}
+
+    assert refitted() == {"a"}
+    corrections.append((2, "b", awkward.DAYS[3], 9, datetime(2016, 10, 30)))
+    assert refitted() == {"b"}

@@ -31,6 +31,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert touched == {"2016-02-01"} and [path.name for path in tmp_path.glob("*-a/month=*")] == ["month=2016-02-01"]
     assert sorted(table.read().collect()) == [(JANUARY, 1), (FEBRUARY, 2), (FEBRUARY, 3)]
     assert sorted(before.collect()) == [(JANUARY, 1), (FEBRUARY, 2)]
+    assert table.superseded() == {str(path) for path in tmp_path.glob("*-z/month=2016-02-01")}
     table.replace("emptied", touched, before.limit(0))
     assert table.read().collect() == [(JANUARY, 1)]
 
@@ -52,6 +53,8 @@ def test_a_cluster_must_name_its_shared_folder():
     def cluster(conf):
         return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
-    assert workspace.new_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "job").startswith("hdfs:///shared/viewcast/")
+    assert workspace.new_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "job").startswith(
+        "hdfs:///shared/viewcast/"
+    )
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         workspace.new_folder(cluster({}), "job")

@@ -51,19 +51,30 @@ def test_late_records_update_and_withdraw_an_alert(spark, tmp_path):
 def test_monitor_scores_days_as_a_batch_filter_would(spark, data_dir, tmp_path):
     with stop_before_commit("scores", 1):
         backfill.stream_forecast_errors(spark, data_dir, str(tmp_path))
-    history_days = dict(select(data_dir, f"SELECT page, max(ds) - min(ds) + 1 FROM page_daily WHERE ds < '{MONITORING_START}' GROUP BY page"))
+    history_days = dict(
+        select(
+            data_dir,
+            f"SELECT page, max(ds) - min(ds) + 1 FROM page_daily WHERE ds < '{MONITORING_START}' GROUP BY page",
+        )
+    )
     monitored = {
         page: series
         for page, series in watched_pages(data_dir).items()
         if series.day(len(series.y)) > MONITORING_START
         and Series(series.first_ds, series.y[: history_days.get(page, 0)]).status(as_recorded=False) == "ok"
     }
-    for series, rows in paired(backfill.stream_forecast_errors(spark, data_dir, str(tmp_path)), monitored, "page", "ds"):
+    for series, rows in paired(
+        backfill.stream_forecast_errors(spark, data_dir, str(tmp_path)), monitored, "page", "ds"
+    ):
         x, first = np.log1p(series.y), (MONITORING_START - series.first_ds).days
         assert_best_fit(x[: history_days[rows[0].page]], rows[0])
         assert [(row.ds, row.actual) for row in rows] == [(series.day(t), series.y[t]) for t in range(first, len(x))]
-        assert column(rows, "forecast") == approx(np.expm1(expected_levels(x, rows[0])[first - 1 : -1]).clip(min=0), abs=1e-6, rel=1e-6)
-        assert column(rows, "ape") == [approx(100 * abs(row.forecast / row.actual - 1)) if row.actual else None for row in rows]
+        assert column(rows, "forecast") == approx(
+            np.expm1(expected_levels(x, rows[0])[first - 1 : -1]).clip(min=0), abs=1e-6, rel=1e-6
+        )
+        assert column(rows, "ape") == [
+            approx(100 * abs(row.forecast / row.actual - 1)) if row.actual else None for row in rows
+        ]
 
 
 def test_landing_files_are_loaded_once_and_checked_against_the_header(spark, tmp_path):
@@ -84,6 +95,8 @@ def test_landing_files_are_loaded_once_and_checked_against_the_header(spark, tmp
 
 def test_a_long_file_is_restored_in_pieces_that_add_up(spark, awkward_dir, tmp_path):
     export.restore_files(read_table(spark, awkward_dir, "export_lines"), f"{tmp_path}/landing", lines_per_file=7)
-    ledger = ExportLoader(spark, f"{tmp_path}/job", awkward.DAYS).catch_up(restored_files(spark, f"{tmp_path}/landing", 8))
+    ledger = ExportLoader(spark, f"{tmp_path}/job", awkward.DAYS).catch_up(
+        restored_files(spark, f"{tmp_path}/landing", 8)
+    )
     assert len(list(tmp_path.glob("landing/*/part-*"))) > 8
     assert_matches_statement(ledger, "stream_export_files", awkward_dir)

@@ -29,7 +29,9 @@ def test_quantiles_are_within_their_rank_error(spark, tmp_path):
     cells = np.random.default_rng(0).lognormal(5, 2, (6000, awkward.N)).round()
     cells[::9], cells[:2000, 3] = np.nan, 77
     rows = [(awkward.key(str(i), "en" if i > 6 else "fr"), *row) for i, row in enumerate(cells)]
-    found = rows_by(audience.approx_view_quantiles(spark, awkward.write_tables(tmp_path, traffic_wide=rows)), "language", "ds")
+    found = rows_by(
+        audience.approx_view_quantiles(spark, awkward.write_tables(tmp_path, traffic_wide=rows)), "language", "ds"
+    )
     for language, members in (("fr", cells[:7]), ("en", cells[7:])):
         ordered, n = np.sort(np.nan_to_num(members), axis=0), len(members)
         assert [(row.ds, row.n_pages) for row in found[language]] == [(day, n) for day in awkward.DAYS]
@@ -61,7 +63,9 @@ def shortfalls(result, data_dir) -> np.ndarray:
     pages = [page for page, curve in curves.items() if np.ptp(curve) > 0]
     found, gaps = rows_by(result, "page", "rank"), []
     for page, correlations in zip(pages, np.corrcoef([curves[page] for page in pages])):
-        partners = {other: r for other, r in zip(pages, correlations) if other != page and languages[other] == languages[page]}
+        partners = {
+            other: r for other, r in zip(pages, correlations) if other != page and languages[other] == languages[page]
+        }
         rows = found.pop(page, [])
         assert column(rows, "rank") == [1, 2, 3][: len(partners)]
         assert len(set(column(rows, "similar_page"))) == len(rows)
@@ -103,7 +107,9 @@ def test_clusters_have_settled(spark, data_dir, tmp_path):
 @pytest.mark.parametrize("n_shapes", [2, 5, 6])
 def test_few_distinct_profiles_leave_no_cluster_empty(spark, tmp_path, n_shapes):
     shapes = [0] * 300 + list(range(n_shapes))
-    rows = [(f"page {i}", *[1000 + shape**4 * (t % 7 == 0) for t in range(awkward.N)]) for i, shape in enumerate(shapes)]
+    rows = [
+        (f"page {i}", *[1000 + shape**4 * (t % 7 == 0) for t in range(awkward.N)]) for i, shape in enumerate(shapes)
+    ]
     result = patterns.page_shape_clusters(spark, awkward.write_tables(tmp_path, traffic_wide=rows))
     assigned = result.select("profile", "cluster").distinct().collect()
     assert len(assigned) == n_shapes and set(column(assigned, "cluster")) == set(range(min(n_shapes, 5)))

@@ -50,8 +50,9 @@ def quoted_if_needed(text: str) -> str:
 def narrowest_type(field: str) -> str:
     """The position in ``FIELD_TYPES`` of the first type that can hold the field; null for a null field."""
     fraction = "[+-]?(?:(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?|Inf|Infinity)|NaN"
+    whole = f"nvl2(try_cast({field} AS int), 0, nvl2(try_cast({field} AS bigint), 1, 2))"
     return f"""CASE
-        WHEN {_is(field, "[+-]?[0-9]++")} THEN nvl2(try_cast({field} AS int), 0, nvl2(try_cast({field} AS bigint), 1, 2))
+        WHEN {_is(field, "[+-]?[0-9]++")} THEN {whole}
         WHEN {_is(field, fraction)} THEN 2
         WHEN {field} IS NOT NULL THEN 3
     END"""

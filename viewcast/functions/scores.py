@@ -44,4 +44,5 @@ def chi_square_tail(statistic: str, degrees: int) -> str:
     """The upper tail probability. For even degrees of freedom it is a finite Poisson sum."""
     if degrees <= 0 or degrees % 2:
         raise ValueError(f"degrees of freedom must be even and positive, not {degrees}")
-    return f"exp(-{statistic} / 2) * aggregate(sequence({degrees // 2}, 1), 0D, (sum, k) -> 1 + sum * {statistic} / 2 / k)"
+    series = f"aggregate(sequence({degrees // 2}, 1), 0D, (sum, k) -> 1 + sum * {statistic} / 2 / k)"
+    return f"exp(-{statistic} / 2) * {series}"

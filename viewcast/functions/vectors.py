@@ -43,17 +43,12 @@ def total(cells: str) -> str:
 def totals_at(cells: str, groups: Iterable[Sequence[int]]) -> str:
     """One sum of observed cells for each group of positions, such as the days of each week."""
     positions = f"from_json('{[list(group) for group in groups]}', 'array<array<int>>')"
-    return let("cells", cells, f"transform({positions}, days -> aggregate(days, 0D, (sum, t) -> sum + {or_zero('cells[t]')}))")
+    sums = f"transform({positions}, days -> aggregate(days, 0D, (sum, t) -> sum + {or_zero('cells[t]')}))"
+    # The array is passed in from outside. Spark would inline a column that is mentioned only within a
+    # lambda, and then build it anew for every element.
+    return f"transform(array({cells}), cells -> {sums})[0]"
 
 
 def differences(values: str) -> str:
     """Each value minus the one before it; one element shorter than ``values``."""
     return f"transform(slice({values}, 2, greatest(size({values}), 0)), (value, t) -> value - {values}[t])"
-
-
-def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` bound to ``value``, which is computed once.
-
-    Spark inlines a column that is mentioned once, even into a lambda that then computes it for every element.
-    """
-    return f"transform(array({value}), {name} -> {body})[0]"

@@ -8,19 +8,18 @@ d, a unit impulse and a run of ones through the filter 1/(1 + theta*B) gives a,
 Here u is all that the time before the series contributes; its variance is sigma2*(phi + theta)^2 /
 (1 - phi^2). For a given theta the likelihood thus depends on the data only through the inner products
 of a, h and b. These are polynomials in theta, so a fit is a global search along one axis and takes
-about a tenth of a millisecond.
+about a tenth of a millisecond. The prefixes of a backtest share the work on their common days.
 """
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from viewcast.kernels.padding import Series, lengths_of, side_by_side
+from viewcast.kernels.arima_filter import LEAST_SQUARED_ERROR, gaussian_loglik
+from viewcast.kernels.padding import Series, lengths_of
 
 GRID_STEPS = 32
 THETA_LIMIT = 1 - 1e-4
 PHI_LIMIT = 1 - 1e-8
-# Keeps the likelihood finite for a series that the model reproduces without error.
-LEAST_SQUARED_ERROR = 1e-30
 
 
 def estimate(differences: Series) -> np.ndarray:
@@ -40,60 +39,6 @@ def estimate_prefixes(differences: Series, count: int) -> np.ndarray:
     return estimates
 
 
-def one_step(differences: Series, mu, phi, theta, first_step=None, first_variance=None):
-    """Predict every difference, and one more, from all earlier ones (the innovations recursion).
-
-    Returns two time-by-series matrices: the predictions and their variances in units of sigma2. Given the
-    last entries of an earlier call as ``first_step`` and ``first_variance``, it carries on from there.
-    """
-    centred = side_by_side(differences) - mu
-    predicted, variance = np.empty((2, len(centred) + 1, len(differences)))
-    predicted[0] = 0 if first_step is None else first_step - mu
-    variance[0] = 1 + (phi + theta) ** 2 / (1 - phi**2) if first_variance is None else first_variance
-    for t, z in enumerate(centred):
-        gain = theta / variance[t]
-        predicted[t + 1] = phi * z + gain * (z - predicted[t])
-        variance[t + 1] = 1 + theta * (theta - gain)
-    return predicted + mu, variance
-
-
-def evaluate(differences: Series, mu, phi, theta) -> dict[str, np.ndarray]:
-    """The quality of the fit at given parameters, and the state from which forecasts continue."""
-    n, columns = lengths_of(differences), np.arange(len(differences))
-    predicted, variance = one_step(differences, mu, phi, theta)
-    squared = (side_by_side(differences) - predicted[:-1]) ** 2
-    rss, squares, log_determinant = (
-        terms.cumsum(axis=0)[n - 1, columns] for terms in (squared, squared / variance[:-1], np.log(variance))
-    )
-    return {
-        "sigma2": squares / n,
-        "loglik": gaussian_loglik(n, squares, log_determinant),
-        "rss": rss,
-        "fitted": [values[:size] for values, size in zip(predicted.T, n)],
-        "next_step": predicted[n, columns],
-        "next_variance": variance[n, columns],
-    }
-
-
-def standard_errors(differences: np.ndarray, mu: float, phi: float, theta: float) -> np.ndarray:
-    """From the inverse Hessian of the negative log-likelihood; NaN unless that is positive definite."""
-    steps = 1e-3 * np.array([np.std(differences) / len(differences) * 10, min(1 - abs(phi), 0.1), 0.03])
-    if steps[0] == 0:
-        return np.full(3, np.nan)
-    signs, moves = np.array([1, -1]), np.diag(steps)
-    points = [(mu, phi, theta) + s * row + r * column for row in moves for column in moves for s in signs for r in signs]
-    loglik = evaluate([differences] * len(points), *np.transpose(points))["loglik"].reshape(3, 3, 2, 2)
-    hessian = -(loglik @ signs @ signs) / 4
-    if np.linalg.eigvalsh(hessian)[0] <= 0:
-        return np.full(3, np.nan)
-    return steps * np.sqrt(np.diag(np.linalg.inv(hessian)))
-
-
-def gaussian_loglik(n, squares, log_determinant):
-    """The log-likelihood of ``n`` points at the best innovation variance, ``squares / n``."""
-    return -0.5 * (n * (np.log(np.maximum(squares, LEAST_SQUARED_ERROR) * (2 * np.pi / n)) + 1) + log_determinant)
-
-
 class _Likelihood:
     """The likelihood along theta, with a row for each prefix of series of at most ``side**2`` differences."""
 
@@ -122,7 +67,8 @@ class _Likelihood:
         loglik = _given_phi(phi, *terms)[0]
         # Least squares bounds the likelihood from above, which spares most positions the tuning of phi.
         rest_a, rest_both, rest_lag = terms[-3:]
-        hopeful = np.nonzero(gaussian_loglik(self.n, rest_a - rest_both**2 / rest_lag, 0) >= loglik.max(axis=1)[:, None])
+        bound = gaussian_loglik(self.n, rest_a - rest_both**2 / rest_lag, 0)
+        hopeful = np.nonzero(bound >= loglik.max(axis=1)[:, None])
         few = np.array([term[hopeful] for term in terms])
         loglik[hopeful] = _given_phi(_best_phi(few), *few)[0]
         return loglik
@@ -136,28 +82,39 @@ class _Likelihood:
         step = mu * (1 - phi) * (1 - theta * b) + (phi + theta) * a - theta * (mu * phi + u) * h
         return mu + self.centre, phi, theta, step + self.centre
 
-    def _regression(self, theta: np.ndarray):
-        """Regress a and its lag on h and b. Returns the arguments of ``_given_phi``, and the last a, h and b."""
-        rho = -theta
+    def _polynomials(self, rho: np.ndarray):
+        """The three polynomials at ``rho``, and ``rho**(n - 1)``. Each power is a low one times a high one."""
         low = np.vander(rho.ravel(), self.side + 1, increasing=True)
         # Flushing tiny powers to 0 keeps the arithmetic off the slow path for subnormal numbers.
         high = np.vander(np.where(low[:, -1] > 1e-18, low[:, -1], 0), self.side, increasing=True)
         high[high < 1e-18] = 0
         low, high = (np.reshape(p[:, : self.side], (*rho.shape, -1)).swapaxes(1, 2).copy() for p in (low, high))
         blocks = (self.coefficients @ low).reshape(len(self.n), 3, self.side, -1)
-        forwards, a, carried = np.einsum("spbk,sbk->psk", blocks, high, order="C")
         row, (block, place) = np.arange(len(rho)), np.divmod(self.n[:, 0] - 1, self.side)
-        h, once, twice = high[row, block] * low[row, place], 1 / (1 - rho), 1 / (1 - rho * rho)
+        return *np.einsum("spbk,sbk->psk", blocks, high, order="C"), high[row, block] * low[row, place]
+
+    def _regression(self, theta: np.ndarray):
+        """Regress a and its lag on h and b. Returns the arguments of ``_given_phi``, and the last a, h and b."""
+        rho = -theta
+        forwards, a, carried, h = self._polynomials(rho)
+
+        # The inner products follow by geometric sums, as h(t) = rho^(t - 1) and b adds up h.
+        once, twice = 1 / (1 - rho), 1 / (1 - rho * rho)
         b, hh = (1 - rho * h) * once, (1 - (rho * h) ** 2) * twice
         hb, bb = (b * b + hh) / 2, (self.n - rho * (2 * b - rho * hh)) * once**2
-        aa, ah = (self.squares + rho * (2 * carried - rho * a * a)) * twice, (forwards - rho * rho * h * a) * twice
-        ab, lag_lag, lag_h = ((self.total - rho * a) * once - rho * ah) * once, aa - a * a, rho * (ah - a * h)
-        lag_b, scale = ab - a * b + lag_h, 1 / (hh * bb - hb * hb)
+        aa = (self.squares + rho * (2 * carried - rho * a * a)) * twice
+        ah = (forwards - rho * rho * h * a) * twice
+        ab = ((self.total - rho * a) * once - rho * ah) * once
+        lag_lag, lag_h = aa - a * a, rho * (ah - a * h)
+        lag_a, lag_b = carried + rho * lag_lag, ab - a * b + lag_h
+
+        # The inverse Gram matrix of h and b, the coefficients on them, and the sums of what they leave over.
+        scale = 1 / (hh * bb - hb * hb)
         var_h, var_b, cov = bb * scale, hh * scale, -hb * scale
         a_on_h, a_on_b = var_h * ah + cov * ab, cov * ah + var_b * ab
         lag_on_h, lag_on_b = var_h * lag_h + cov * lag_b, cov * lag_h + var_b * lag_b
         rest_a = aa - a_on_h * ah - a_on_b * ab
-        rest_both = carried + rho * lag_lag - a_on_h * lag_h - a_on_b * lag_b
+        rest_both = lag_a - a_on_h * lag_h - a_on_b * lag_b
         rest_lag = np.maximum(lag_lag - lag_on_h * lag_h - lag_on_b * lag_b, LEAST_SQUARED_ERROR)
         terms = (hh, var_h, var_b, cov, a_on_h, a_on_b, lag_on_h, lag_on_b, rest_a, rest_both, rest_lag)
         return np.broadcast_arrays(self.n.astype(float), theta, *terms), (a, h, b)

@@ -8,11 +8,11 @@ from itertools import product
 
 import numpy as np
 
-from viewcast.kernels import arima, newton
+from viewcast.kernels import arima_filter, arima_fit, newton
 from viewcast.kernels.padding import Series, lengths_of, side_by_side
 
 ORDERS = tuple(product(range(3), range(3)))
-LIMITS = np.array([arima.PHI_LIMIT, arima.THETA_LIMIT, arima.THETA_LIMIT, arima.THETA_LIMIT])
+LIMITS = np.array([arima_fit.PHI_LIMIT, *[arima_fit.THETA_LIMIT] * 3])
 # Where a model with one coefficient starts. A moving average often has peaks both at and near the limit.
 SINGLE_STARTS = (-1.56, -1.45, -1.35, -1.2, -0.9, -0.5, 0, 0.5, 0.9, 1.2, 1.35, 1.45, 1.56)
 # Two nearly cancelling pairs of roots with a period of about a week, which no smaller order leads to.
@@ -31,7 +31,7 @@ def fit_all(differences: Series) -> dict[str, np.ndarray]:
     inputs = np.zeros((len(centred) + 2, 3, len(n)))
     inputs[2:, 0], inputs[len(inputs) - n, 1, everyone] = centred, 1
     inputs[:, 2] = inputs[:, 1].cumsum(axis=0)
-    _, phi, theta = arima.estimate(differences)
+    _, phi, theta = arima_fit.estimate(differences)
     one_and_one = np.arcsin(np.clip([phi, 0 * phi, -theta, 0 * theta] / LIMITS[:, None], -1, 1))
     fitted = {(0, 0): np.zeros((4, len(n))), (1, 1): one_and_one}
     for p, q in (order for order in ORDERS if order not in fitted):
@@ -95,7 +95,12 @@ def _likelihood(angles, inputs, members, n):
     shared = (ar_1 * ar_2 * variance + first * second) / (1 - ar_2) / spread
     own = np.sqrt(np.maximum(ar_2**2 * variance + second**2 - shared**2, 0))
     # The rows weigh the six filtered columns into the two start values, the drift and the residuals.
-    rows = ((spread, shared, 0, 0, 0, 0), (0, own, 0, 0, 0, 0), (1 - gap, ar_2, gap, 0, 0, 0), (0, 0, 0, 1, -ar_1, -ar_2))
+    rows = (
+        (spread, shared, 0, 0, 0, 0),
+        (0, own, 0, 0, 0, 0),
+        (1 - gap, ar_2, gap, 0, 0, 0),
+        (0, 0, 0, 1, -ar_1, -ar_2),
+    )
     weights = np.stack(np.broadcast_arrays(*sum(rows, ())), axis=-1).reshape(*ar_1.shape, 4, 6)
     gram = weights @ _inner_products(inputs, members, ma_1, ma_2) @ weights.mT + np.diag([1, 1, 0, 0])
     log_determinant = 0
@@ -103,4 +108,4 @@ def _likelihood(angles, inputs, members, n):
         log_determinant = log_determinant + np.log(gram[..., 0, 0])
         gram = gram[..., 1:, 1:] - gram[..., 1:, :1] * gram[..., :1, 1:] / gram[..., :1, :1]
     drift = gram[..., 0, 1] / gram[..., 0, 0]
-    return arima.gaussian_loglik(n, gram[..., 1, 1] - drift * gram[..., 0, 1], log_determinant), drift
+    return arima_filter.gaussian_loglik(n, gram[..., 1, 1] - drift * gram[..., 0, 1], log_determinant), drift

@@ -4,6 +4,7 @@ import numpy as np
 
 # Residuals are averaged with weights that fall by 1/e over each of these numbers of days.
 REACHES = (0.7, 2.0, 6.0, 20.0)
+ROWS_PER_PRODUCT = 512
 
 
 def on_log_scale(views: np.ndarray) -> np.ndarray:
@@ -53,3 +54,16 @@ def completed(curves: np.ndarray, basis: np.ndarray) -> np.ndarray:
         error = ((residuals - local) ** 2 * known).sum(axis=1)
         best, least = np.where((error < least)[:, None], local, best), np.minimum(error, least)
     return shared + best
+
+
+def best_partners(unit: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the ``standardised`` curves, up to ``count`` others that correlate best: their rows and how well."""
+    rough = unit.astype(np.float32)
+    partners = np.empty((len(unit), min(count, len(unit) - 1)), dtype=int)
+    for start in range(0, len(unit), ROWS_PER_PRODUCT):
+        rows = np.arange(start, min(start + ROWS_PER_PRODUCT, len(unit)))
+        correlations, taken = rough[rows] @ rough.T, rows
+        for place in range(partners.shape[1]):
+            correlations[rows - start, taken] = -np.inf
+            partners[rows, place] = taken = correlations.argmax(axis=1)
+    return partners, np.einsum("it,ipt->ip", unit, unit[partners]).clip(-1, 1)

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of table names or folders."""
+"""Transformations from DataFrames to DataFrames, independent of where the tables are stored."""

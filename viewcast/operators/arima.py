@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 
 from viewcast.functions import scores, vectors
 from viewcast.functions.batched import batched
-from viewcast.kernels import arima, arima_orders, correlation
+from viewcast.kernels import arima_filter, arima_fit, arima_orders, correlation
 from viewcast.operators.series import HOLDOUT_DAYS
 
 TERMS = ("mu", "phi", "theta")
@@ -32,8 +32,8 @@ def fit(screened: DataFrame, keep_fitted: bool = False, residual_lags: int = 0)
 
     def fit_arima(x):
         differences = [np.diff(values) for values in x]
-        estimates = arima.estimate(differences)
-        model = dict(zip(TERMS, estimates)) | arima.evaluate(differences, *estimates)
+        estimates = arima_fit.estimate(differences)
+        model = dict(zip(TERMS, estimates)) | arima_filter.evaluate(differences, *estimates)
         if residual_lags:
             residuals = [observed - fitted for observed, fitted in zip(differences, model["fitted"])]
             model["residual_acf"] = correlation.autocorrelations(residuals, residual_lags)
@@ -63,8 +63,8 @@ def summary(screened: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def summarise(x):
         differences = [np.diff(values) for values in x]
-        estimates = arima.estimate(differences).T
-        errors = np.array([arima.standard_errors(d, *terms) for d, terms in zip(differences, estimates)])
+        estimates = arima_fit.estimate(differences).T
+        errors = np.array([arima_filter.standard_errors(d, *terms) for d, terms in zip(differences, estimates)])
         two_sided = np.vectorize(math.erfc)(np.abs(estimates / errors) / math.sqrt(2))
         return {"coef": estimates, "std_err": errors, "p_value": two_sided}
 
@@ -115,7 +115,7 @@ def continued_predictions(later: Column) -> Column:
 
     def continue_arima(x, last_log, *model):
         levels = [np.append(last, values) for last, values in zip(last_log, x)]
-        steps, _ = arima.one_step([np.diff(values) for values in levels], *model)
+        steps, _ = arima_filter.one_step([np.diff(values) for values in levels], *model)
         return {"expected": [values[:-1] + step[: len(values) - 1] for values, step in zip(levels, steps.T)]}
 
     state = ("last_log", *TERMS, "next_step", "next_variance")
@@ -131,7 +131,7 @@ def walk_forward(screened: DataFrame, holdout: int = HOLDOUT_DAYS, allow_zero: b
     """
 
     def backtest_arima(x):
-        return dict(zip((*TERMS, "step"), arima.estimate_prefixes([np.diff(values[:-1]) for values in x], holdout)))
+        return dict(zip((*TERMS, "step"), arima_fit.estimate_prefixes([np.diff(values[:-1]) for values in x], holdout)))
 
     fields = ", ".join(f"{name} array<double>" for name in (*TERMS, "step"))
     refits = screened.withColumn("refits", batched(backtest_arima, fields, "x", rows_per_call=math.ceil(400 / holdout)))

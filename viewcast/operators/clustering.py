@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from viewcast.functions import vectors
 from viewcast.operators import traffic
-from viewcast.operators.grouping import aggregate_vectors
+from viewcast.operators.grouping import aggregate_vectors, group
 from viewcast.sources.wide import WideTable
 from viewcast.sources.workspace import materialize
 
 N_CLUSTERS = 5
 WEEKDAYS = range(7)
 MAX_ATTEMPTS = 5
+# The clustering ends when no centre moves by more than this fraction of the profiles' standard deviation.
+SETTLED = 5e-4
 
 
 def weekday_profiles(wide: WideTable) -> DataFrame:
@@ -24,7 +26,7 @@ def weekday_profiles(wide: WideTable) -> DataFrame:
     groups = [by_weekday.get(weekday, []) for weekday in WEEKDAYS]
     sums = wide.rows.where("page IS NOT NULL").selectExpr("page", f"{vectors.totals_at('views', groups)} AS sums")
     means = ", ".join(f"sum(sums[{weekday}]) / {max(len(group), 1)}" for weekday, group in enumerate(groups))
-    pages = sums.groupBy("page").agg(F.expr(f"array({means}) AS means")).selectExpr("*", f"{vectors.total('means')} AS week")
+    pages = group(sums, ["page"], f"array({means}) AS means").selectExpr("*", f"{vectors.total('means')} AS week")
     return pages.where("week > 0").selectExpr("page", "transform(means, mean -> mean / week) AS profile")
 
 
@@ -50,7 +52,8 @@ def cluster_profiles(profiles: DataFrame, k: int = N_CLUSTERS, seed: int = 0) ->
 
 def _k_means(profiles: DataFrame, k: int, seed: int, init_steps: int) -> list[list[float]]:
     points = profiles.select(array_to_vector("profile").alias("features"))
-    model = KMeans(k=k, seed=seed, initSteps=init_steps, maxIter=300, tol=2e-5).fit(points)
+    (scale,) = profiles.selectExpr(f"sqrt({' + '.join(f'var_pop(profile[{day}])' for day in WEEKDAYS)})").first()
+    model = KMeans(k=k, seed=seed, initSteps=init_steps, maxIter=300, tol=SETTLED * scale).fit(points)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

@@ -48,8 +48,8 @@ def correlogram(screened: DataFrame, keys: Sequence[str], max_lag: int = MAX_LAG
 def ljung_box(frame: DataFrame, acf: str, fitted_terms: int, max_lag: int = MAX_LAG) -> DataFrame:
     """Test whether ``n_obs`` residuals with the autocorrelations ``acf`` are white noise: ``q_stat``, ``p_value``."""
     weighted = f"aggregate(sequence(1, {max_lag}), 0D, (sum, k) -> sum + {acf}[k] * {acf}[k] / (n_obs - k))"
-    p_value = scores.chi_square_tail("q_stat", max_lag - fitted_terms)
-    return frame.selectExpr("*", f"n_obs * (n_obs + 2D) * {weighted} AS q_stat").selectExpr("*", f"{p_value} AS p_value")
+    tested = frame.selectExpr("*", f"n_obs * (n_obs + 2D) * {weighted} AS q_stat")
+    return tested.selectExpr("*", f"{scores.chi_square_tail('q_stat', max_lag - fitted_terms)} AS p_value")
 
 
 def cross_correlation(screened: DataFrame, key: str, members: Sequence[str], max_lag: int = 7) -> DataFrame:
@@ -64,7 +64,8 @@ def cross_correlation(screened: DataFrame, key: str, members: Sequence[str], max
         "sqrt(aggregate(z, 0D, (sum, value) -> sum + value * value)) AS norm",
     )
     first, second = (centred.toDF(*(f"{name}_{side}" for name in centred.columns)) for side in "ab")
-    pairs = first.withColumn(f"{key}_b", F.explode(F.lit(list(members)))).where(f"{key}_a < {key}_b").join(second, f"{key}_b")
+    partners = first.withColumn(f"{key}_b", F.explode(F.lit(list(members)))).where(f"{key}_a < {key}_b")
+    pairs = partners.join(second, f"{key}_b")
     products = vectors.total("transform(z_a, (value, t) -> value * get(z_b, t + lag))")
     lags = pairs.selectExpr("*", f"explode(sequence({-max_lag}, {max_lag})) AS lag")
     return lags.selectExpr(f"{key}_a", f"{key}_b", "lag", f"try_divide({products}, norm_a * norm_b) AS correlation")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewcast.functions import vectors
 from viewcast.functions.page_keys import channel_of, key_parts
 from viewcast.operators import traffic
-from viewcast.operators.grouping import aggregate_vectors, with_running_totals
+from viewcast.operators.grouping import aggregate_vectors, group, with_running_totals
 from viewcast.sources.wide import WideTable
 from viewcast.sources.workspace import materialize
 
@@ -22,17 +22,19 @@ def concentration(rows: DataFrame) -> DataFrame:
         "*",
         "n_all - n_below - n_equal AS n_above",
         "IF(sum_all > 0, x / sum_all, NULL) AS share",
-        "ceil(try_divide(sum_below + x * n_equal - sum_all / 2, x)) AS needed_for_half",
+        # How many of the pages with this total it takes, after all greater ones, to reach half the views.
+        "ceil(try_divide(sum_below + x * n_equal - sum_all / 2, x)) AS needed",
     )
-    measures = (
+    return group(
+        levels,
+        ["language"],
         "max(n_all) AS n_pages",
         "max(sum_all) AS total_views",
         "(max(IF(2 * n_below < n_all, x, NULL)) + min(IF(2 * n_above < n_all, x, NULL))) / 2 AS median_views",
         "sum(share * least(n_equal, greatest(ceil(n_all / 100) - n_above, 0))) AS top_share",
-        "min(IF(share > 0 AND needed_for_half BETWEEN 1 AND n_equal, n_above + needed_for_half, NULL)) AS pages_for_half",
+        "min(IF(share > 0 AND needed BETWEEN 1 AND n_equal, n_above + needed, NULL)) AS pages_for_half",
         "sum(share * n_equal * (n_below - n_above) / n_all) AS gini",
     )
-    return levels.groupBy("language").agg(*map(F.expr, measures))
 
 
 def daily_quantiles(wide: WideTable, sketch_size: int = SKETCH_SIZE) -> DataFrame:
@@ -47,34 +49,31 @@ def daily_quantiles(wide: WideTable, sketch_size: int = SKETCH_SIZE) -> DataFram
 
 def channel_mix(rows: DataFrame) -> DataFrame:
     """One row per host and title, with its views on each channel and the mobile share of human traffic."""
-    parts = traffic.with_total(rows).where("page LIKE '%$_%$_%$_%' ESCAPE '$'").withColumn("key", key_parts(F.col("page")))
-    conditions = {
-        "all_views": "key.access = 'all-access' AND key.agent = 'all-agents'",
-        "desktop_views": "key.access = 'desktop' AND key.agent = 'all-agents'",
-        "mobile_views": "key.access = 'mobile-web' AND key.agent = 'all-agents'",
-        "spider_views": "key.agent = 'spider'",
-    }
-    sums = (F.sum(F.when(F.expr(condition), F.col("total_views"))).alias(name) for name, condition in conditions.items())
-    articles = parts.groupBy("key.host", "key.title").agg(*sums)
-    return articles.withColumn("mobile_share", F.expr("try_divide(mobile_views, mobile_views + desktop_views)"))
+    parts = traffic.with_total(rows).withColumn("key", key_parts(F.col("page"))).where("key IS NOT NULL")
+    articles = group(
+        parts.select("key.*", "total_views"),
+        ["host", "title"],
+        "sum(total_views) FILTER (WHERE access = 'all-access' AND agent = 'all-agents') AS all_views",
+        "sum(total_views) FILTER (WHERE access = 'desktop' AND agent = 'all-agents') AS desktop_views",
+        "sum(total_views) FILTER (WHERE access = 'mobile-web' AND agent = 'all-agents') AS mobile_views",
+        "sum(total_views) FILTER (WHERE agent = 'spider') AS spider_views",
+    )
+    return articles.selectExpr("*", "try_divide(mobile_views, mobile_views + desktop_views) AS mobile_share")
 
 
 def monthly_rollup(wide: WideTable) -> DataFrame:
     """Views by language, channel and month, with subtotals; ``depth`` counts the columns not rolled up."""
     months = traffic.positions_by(wide.days, lambda day: day.replace(day=1))
     segments = WideTable(wide.rows.withColumn("channel", channel_of(F.col("page"))), wide.days)
-    daily = traffic.by_day(traffic.daily_sums(segments, "language", "channel"), wide.days, "views")
+    daily = traffic.by_day(traffic.daily_sums(segments, "language", "channel"), wide.days, "views").withColumns(
+        {"month": F.trunc("ds", "month"), "opens_month": F.col("t").isin([days[0] for days in months.values()])}
+    )
     # A page has a cell on every day, so the pages of a group are those counted on its first day.
-    opens_month = F.col("t").isin([positions[0] for positions in months.values()])
-    pages = [F.sum(F.when(first_day, F.col("n_pages"))) for first_day in (opens_month, F.col("t") == 0)]
-    return (
-        daily.withColumn("month", F.trunc("ds", "month"))
-        .rollup("language", "channel", "month")
-        .agg(
-            (3 - F.bit_count(F.grouping_id())).alias("depth"),
-            F.when(F.grouping("month") == 0, pages[0]).otherwise(pages[1]).alias("n_pages"),
-            F.sum("views").alias("total_views"),
-            (F.sum("views") / F.sum("n_pages")).alias("mean_views"),
-        )
-        .select("depth", "language", "channel", "month", "n_pages", "total_views", "mean_views")
+    n_pages = "IF(grouping(month) = 0, sum(IF(opens_month, n_pages, 0)), sum(IF(t = 0, n_pages, 0)))"
+    totals = daily.rollup("language", "channel", "month").agg(
+        F.expr("3 - bit_count(grouping_id()) AS depth"),
+        F.expr(f"{n_pages} AS n_pages"),
+        F.expr("sum(views) AS total_views"),
+        F.expr("sum(views) / sum(n_pages) AS mean_views"),
     )
+    return totals.select("depth", "language", "channel", "month", "n_pages", "total_views", "mean_views")

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewcast.functions import scores, windows
+from viewcast.operators.grouping import group
 from viewcast.operators.series import HOLDOUT_DAYS, LEAST_DAYS, MEAN_WINDOW, PAGE, each_day
 
 
 def score(backtest: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per series ``n_scored``, ``mape``, ``accuracy``, ``naive_mape`` and ``skill``. Days with 0 views are not scored."""
-    measures = ("count(ape) AS n_scored", "avg(ape) AS mape", f"avg({scores.percentage_error('naive')}) AS naive_mape")
-    means = backtest.groupBy(*keys).agg(*map(F.expr, measures))
+    """Per series ``n_scored``, ``mape``, ``accuracy``, ``naive_mape`` and ``skill``, over the days that have views."""
+    naive_mape = f"avg({scores.percentage_error('naive')}) AS naive_mape"
+    means = group(backtest, keys, "count(ape) AS n_scored", "avg(ape) AS mape", naive_mape)
     return means.selectExpr("*", f"{scores.accuracy('mape')} AS accuracy", "1 - try_divide(mape, naive_mape) AS skill")
 
 
@@ -48,6 +49,12 @@ def baseline_scores(series: DataFrame, keys: Sequence[str] = PAGE, holdout: int
     days = each_day(long_enough, f"size(y) - {holdout}")
     forecasts = one_row_each(days.selectExpr("*", "y[t] AS actual"), [*keys, "actual"], rules, "method")
     errors = forecasts.selectExpr("*", "forecast - actual AS error", f"{scores.percentage_error('forecast')} AS ape")
-    measures = ("count(ape) AS n_scored", "avg(abs(error)) AS mae", "sqrt(avg(error * error)) AS rmse", "avg(ape) AS mape")
-    means = errors.groupBy(*keys, "method").agg(*map(F.expr, measures))
+    means = group(
+        errors,
+        [*keys, "method"],
+        "count(ape) AS n_scored",
+        "avg(abs(error)) AS mae",
+        "sqrt(avg(error * error)) AS rmse",
+        "avg(ape) AS mape",
+    )
     return means.selectExpr("*", f"{scores.accuracy('mape')} AS accuracy")

@@ -33,11 +33,12 @@ def page_days(log: DataFrame) -> DataFrame:
 
 def on_calendar(members: DataFrame, dated: DataFrame, key: str, days: Sequence[date]) -> DataFrame:
     """Add to each member the array ``views``: its sum in ``dated`` on each of ``days``, null if it has no row."""
-    calendar = dated.sparkSession.range(0, 1, 1, 1).selectExpr(f"posexplode({vectors.date_array(days)}) AS (t, ds)")
+    one_row = dated.sparkSession.range(0, 1, 1, 1)
+    calendar = one_row.selectExpr(f"posexplode({vectors.date_array(days)}) AS (t, ds)")
     packed = packing.pack(dated.join(F.broadcast(calendar), "ds"), [key], "sum(IF({here}, views, NULL))", position="t")
-    empty = "array_repeat(bigint(NULL), {})"
-    padded = f"concat({empty.format('first')}, cells, {empty.format(f'{len(days)} - first - size(cells)')})"
-    return members.join(packed, key, "left").selectExpr(*members.columns, f"nvl({padded}, {empty.format(len(days))}) AS views")
+    before, after, none = (f"array_repeat(bigint(NULL), {n})" for n in ("first", f"{len(days)} - first", len(days)))
+    views = f"nvl(slice(concat({before}, cells, {after}), 1, {len(days)}), {none}) AS views"
+    return members.join(packed, key, "left").selectExpr(*members.columns, views)
 
 
 def csv_lines(pages: DataFrame) -> DataFrame:
@@ -125,7 +126,7 @@ def active_pages(log: DataFrame, calendar: DataFrame, window: int = MEAN_WINDOW)
     daily = viewed.groupBy(F.col("viewed_at").cast("date").alias("day"), "language").agg(
         F.hll_sketch_agg(F.xxhash64("page"), SKETCH_BITS).alias("pages")
     )
-    reach = daily.withColumn("age", F.expr(f"explode(sequence(0, {window - 1}))")).withColumn("ds", F.date_add("day", "age"))
+    reach = daily.selectExpr("*", f"explode(sequence(0, {window - 1})) AS age").selectExpr("*", "day + age AS ds")
     estimate = F.hll_sketch_estimate(F.hll_union_agg("pages"))
     return reach.join(calendar, "ds", "semi").groupBy("language", "ds").agg(estimate.alias("active_pages"))
 

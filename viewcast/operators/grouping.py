@@ -5,20 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewcast.session import task_count
+
 # How many positions of an array one aggregation handles; few enough for Spark to generate code.
 LANES = 16
 # Bands per factor of e into which ``with_running_totals`` divides a group's values.
 BANDS_PER_LOG_UNIT = 256
 
 
+def group(frame: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """One row per value of ``keys``, with aggregates given as SQL."""
+    return frame.groupBy(*keys).agg(*map(F.expr, aggregates))
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by ``keys`` into a fixed number of partitions, ahead of work that costs much per byte.
 
-    Left to itself, adaptive execution judges by bytes and would merge such work into a few tasks.
+    Left to itself, adaptive execution goes by bytes and would merge such work into a few tasks.
     """
-    spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return frame.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
 def aggregate_vectors(
@@ -27,25 +32,35 @@ def aggregate_vectors(
     vector: str,
     width: int,
     aggregates: dict[str, str],
-    lanes: int = LANES,
     spread_result: bool = False,
 ) -> DataFrame:
     """Aggregate arrays of ``width`` cells position by position.
 
     ``aggregates`` maps output names to SQL templates such as ``"sum({cell})"``. The result has ``keys``,
-    ``n_rows`` and one array per template. Rows are combined before the shuffle, a slice of ``lanes`` cells
+    ``n_rows`` and one array per template. Rows are combined before the shuffle, a slice of ``LANES`` cells
     at a time, so a group of any size costs each map task one row per slice.
     """
-    starts = frame.selectExpr(*keys, vector, f"explode(sequence(1, {max(width, 1)}, {lanes})) AS start")
-    slices = starts.selectExpr(*keys, "start", f"slice({vector}, start, {lanes}) AS cells")
-    cells = [f"get(cells, {lane})" for lane in range(min(lanes, max(width, 1)))]
-    parts = (f"array({', '.join(sql.format(cell=cell) for cell in cells)}) AS {name}" for name, sql in aggregates.items())
-    per_slice = slices.groupBy(*keys, "start").agg(*map(F.expr, ("count(*) AS n_rows", *parts)))
-    if 0 < width <= lanes:
+
+    def over_lanes(template: str) -> str:
+        return ", ".join(template.format(cell=f"get(cells, {lane})") for lane in range(min(LANES, max(width, 1))))
+
+    starts = frame.selectExpr(*keys, vector, f"explode(sequence(1, {max(width, 1)}, {LANES})) AS start")
+    slices = starts.selectExpr(*keys, "start", f"slice({vector}, start, {LANES}) AS cells")
+    per_slice = group(
+        slices,
+        [*keys, "start"],
+        "count(*) AS n_rows",
+        *(f"array({over_lanes(template)}) AS {name}" for name, template in aggregates.items()),
+    )
+    if keys and 0 < width <= LANES:
         return per_slice.drop("start")
-    whole = (f"slice(flatten(sort_array(collect_list((start, {name}))).{name}), 1, {width}) AS {name}" for name in aggregates)
-    groups = (spread(per_slice, *keys) if spread_result else per_slice).groupBy(*keys)
-    return groups.agg(*map(F.expr, ("nvl(max(n_rows), 0) AS n_rows", *whole)))
+    joined_up = "slice(flatten(sort_array(collect_list((start, {0}))).{0}), 1, {1}) AS {0}"
+    return group(
+        spread(per_slice, *keys) if spread_result else per_slice,
+        keys,
+        "nvl(max(n_rows), 0) AS n_rows",
+        *(joined_up.format(name, width) for name in aggregates),
+    )
 
 
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
@@ -63,25 +78,25 @@ def with_running_totals(frame: DataFrame, key: str, value: str) -> DataFrame:
     Returns ``key``, ``value``, ``n_equal``, ``n_below``, ``sum_below``, ``n_all`` and ``sum_all``. Values are
     ordered within narrow logarithmic bands, and only the bands' totals are ordered per group.
     """
-    levels = frame.groupBy(key, value).count().selectExpr(
-        key, value, "count AS n", f"{value} * count AS sum", f"floor(asinh({value}) * {BANDS_PER_LOG_UNIT}) AS band"
+    levels = group(frame, [key, value], "count(*) AS n").selectExpr(
+        "*", f"{value} * n AS total", f"floor(asinh({value}) * {BANDS_PER_LOG_UNIT}) AS band"
     )
-    bands = levels.groupBy(key, "band").agg(F.expr("sum(n) AS n"), F.expr("sum(sum) AS sum"))
-    earlier_bands, in_band = f"(PARTITION BY {key} ORDER BY band)", f"(PARTITION BY {key}, band ORDER BY {value})"
-    offsets = bands.selectExpr(
+    up_to_band = f"(PARTITION BY {key} ORDER BY band)"
+    offsets = group(levels, [key, "band"], "sum(n) AS n", "sum(total) AS total").selectExpr(
         key,
         "band",
-        f"sum(n) OVER {earlier_bands} - n AS n_offset",
-        f"sum(sum) OVER {earlier_bands} - sum AS sum_offset",
+        f"sum(n) OVER {up_to_band} - n AS n_offset",
+        f"sum(total) OVER {up_to_band} - total AS sum_offset",
         f"sum(n) OVER (PARTITION BY {key}) AS n_all",
-        f"sum(sum) OVER (PARTITION BY {key}) AS sum_all",
+        f"sum(total) OVER (PARTITION BY {key}) AS sum_all",
     )
+    within_band = f"(PARTITION BY {key}, band ORDER BY {value})"
     return levels.join(offsets, [key, "band"]).selectExpr(
         key,
         value,
         "n AS n_equal",
-        f"n_offset + sum(n) OVER {in_band} - n AS n_below",
-        f"sum_offset + sum(sum) OVER {in_band} - sum AS sum_below",
+        f"n_offset + sum(n) OVER {within_band} - n AS n_below",
+        f"sum_offset + sum(total) OVER {within_band} - total AS sum_below",
         "n_all",
         "sum_all",
     )

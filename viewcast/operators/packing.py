@@ -8,9 +8,8 @@ block instead of once per day.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from viewcast.operators.grouping import LANES, spread
+from viewcast.operators.grouping import LANES, group, spread
 
 DAY_NUMBER = "unix_date(ds)"
 
@@ -23,21 +22,29 @@ def blocks(rows: DataFrame, keys: Sequence[str], position: str, cell: str, *also
     """
     placed = rows.selectExpr("*", f"{position} AS at", f"pmod(at, {LANES}) AS lane", "at - lane AS start")
     cells = ", ".join(cell.format(here=f"lane = {lane}") for lane in range(LANES))
-    return placed.groupBy(*keys, "start").agg(*map(F.expr, (f"array({cells}) AS cells", *also)))
+    return group(placed, [*keys, "start"], f"array({cells}) AS cells", *also)
 
 
 def pack(
-    rows: DataFrame, keys: Sequence[str], cell: str, fill: str = "bigint(NULL)", position: str = DAY_NUMBER
+    rows: DataFrame, keys: Sequence[str], cell: str, fill: str = "bigint(NULL)", position: str = DAY_NUMBER, **also: str
 ) -> DataFrame:
     """Per key ``n_rows``, its ``first`` position and the ``cells`` from there to its last.
 
-    ``fill`` is SQL for what ``cell`` gives on a day without rows.
+    ``fill`` is SQL for what ``cell`` gives on a day without rows. ``also`` names further columns, each with the
+    aggregate that is kept of it: ``"min"``, ``"max"`` or ``"sum"``.
     """
-    parts = blocks(rows, keys, position, cell, "min(at) AS first", "max(at) AS last", "count(*) AS n_rows")
-    span = ("min(first) AS first", "max(last) AS last", "sum(n_rows) AS n_rows")
-    by_start = "map_from_entries(collect_list((start, cells))) AS by_start"
-    whole = spread(parts, *keys).groupBy(*keys).agg(*map(F.expr, (*span, by_start)))
+    kept = [f"{aggregate}({name}) AS {name}" for name, aggregate in also.items()]
+    parts = blocks(rows, keys, position, cell, "min(at) AS first", "max(at) AS last", "count(*) AS n_rows", *kept)
+    whole = group(
+        spread(parts, *keys),
+        keys,
+        "min(first) AS first",
+        "max(last) AS last",
+        "sum(n_rows) AS n_rows",
+        "map_from_entries(collect_list((start, cells))) AS by_start",
+        *kept,
+    )
     starts = f"sequence(array_min(map_keys(by_start)), last, {LANES})"
     every_block = f"transform({starts}, start -> nvl(by_start[start], array_repeat({fill}, {LANES})))"
     cells = f"slice(flatten({every_block}), pmod(first, {LANES}) + 1, last - first + 1) AS cells"
-    return whole.selectExpr(*keys, "n_rows", "first", cells)
+    return whole.selectExpr(*keys, *also, "n_rows", "first", cells)

@@ -10,6 +10,7 @@ from viewcast.operators.grouping import aggregate_vectors
 from viewcast.sources.wide import quoted
 
 PREVIEW_ROWS = 5
+FLOATING = ("float", "double")
 
 
 def column_profile(table: DataFrame) -> DataFrame:
@@ -18,11 +19,10 @@ def column_profile(table: DataFrame) -> DataFrame:
     Columns: ``position``, ``column_name``, ``data_type``, ``n_rows``, ``n_null`` and ``n_nan``.
     """
     names, types = zip(*table.dtypes)
-    cells = (
-        quoted(name) if kind in ("float", "double") else f"nvl2({quoted(name)}, 0D, NULL)" for name, kind in table.dtypes
-    )
+    cells = (quoted(name) if kind in FLOATING else f"nvl2({quoted(name)}, 0D, NULL)" for name, kind in table.dtypes)
+    rows = table.selectExpr(f"array({', '.join(cells)}) AS row")
     counters = {"present": "count({cell})", "numbers": "count(nanvl({cell}, NULL))"}
-    counts = aggregate_vectors(table.selectExpr(f"array({', '.join(cells)}) AS cells"), [], "cells", len(names), counters)
+    counts = aggregate_vectors(rows, [], "row", len(names), counters)
     present, numbers = (F.zeroifnull(F.get(name, "position")) for name in counters)
     return _per_column(counts, names).select(
         "position",

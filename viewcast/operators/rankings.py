@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from viewcast.functions import vectors
 from viewcast.operators import traffic
-from viewcast.operators.grouping import top_per_group
+from viewcast.operators.grouping import group, top_per_group
 from viewcast.sources.wide import WideTable
 
 TOP_PAGES = 5
@@ -39,14 +39,16 @@ def daily_top(pages: WideTable, count: int = TOP_PAGES) -> DataFrame:
     large pages set a bar that a day's leaders must reach, and an earlier rank is a count of better pages.
     """
     large = top_per_group(traffic.with_total(pages.rows), ["language"], "total_views DESC, page", 4 * count)
-    bars = large.selectExpr("language", "posexplode(views) AS (t, cell)").groupBy("language", "t")
-    bars = bars.agg(F.expr(f"nvl(get(sort_array(collect_list(cell), false), {count - 1}), 0) AS day"))
+    bars = group(
+        large.selectExpr("language", "posexplode(views) AS (t, cell)"),
+        ["language", "t"],
+        f"nvl(get(sort_array(collect_list(cell), false), {count - 1}), 0) AS day",
+    )
     contenders = _cells_beside(pages.rows, bars).where("cell > 0 AND cell >= days[t]").drop("days")
     leaders = top_per_group(contenders, ["t", "language"], "cell DESC, page", count)
 
-    boards = leaders.groupBy("t", "language").agg(
-        F.expr("(min(cell) AS bar, min(IF(before > 0, before, NULL)) AS bar_before, collect_list(struct(*)) AS top) AS day")
-    )
+    board = "min(cell) AS bar, min(IF(before > 0, before, NULL)) AS bar_before, collect_list(struct(*)) AS top"
+    boards = group(leaders, ["t", "language"], f"struct({board}) AS day")
     was_ahead = "leader.before > 0 AND (before > leader.before OR before = leader.before AND page < leader.page)"
     counted = (
         _cells_beside(pages.rows, boards)
@@ -68,7 +70,7 @@ def daily_top(pages: WideTable, count: int = TOP_PAGES) -> DataFrame:
 
 def _cells_beside(pages: DataFrame, facts: DataFrame) -> DataFrame:
     """Every ``cell`` and the one ``before`` it, with ``days``: the ``day`` facts of its language by position."""
-    listed = facts.groupBy("language").agg(F.expr("map_from_entries(collect_list((t, day))) AS by_day"))
+    listed = group(facts, ["language"], "map_from_entries(collect_list((t, day))) AS by_day")
     # The broadcast has one entry per language and day, whatever the number of pages.
     days = listed.selectExpr("language", "transform(sequence(0, array_max(map_keys(by_day))), t -> by_day[t]) AS days")
     cells = pages.join(F.broadcast(days), "language").selectExpr("*", "explode(sequence(0, size(days) - 1)) AS t")

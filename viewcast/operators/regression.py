@@ -7,17 +7,15 @@ examples there are. Only those reach the solver.
 from collections.abc import Sequence
 from datetime import date
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewcast.functions import scores, windows
 from viewcast.functions.batched import batched
+from viewcast.kernels import normal_equations
+from viewcast.operators.grouping import group
 from viewcast.operators.series import HOLDOUT_DAYS, LEAST_DAYS, LOG1P, PAGE, each_day
 
-# Directions of the scaled normal equations that are weaker than this do not determine a coefficient.
-RANK_TOLERANCE = 1e-11
-
 CHANGE = "x[t] - x[t - 1]"
 # Levels of the recent past as distances from yesterday, so that pages of any size can share one model.
 SHARED_FEATURES = {
@@ -39,19 +37,12 @@ def least_squares(examples: DataFrame, keys: Sequence[str], features: dict[str,
     ``features`` and ``target`` are SQL. Where many solutions fit equally well, ``coef`` is the smallest of them.
     """
     size = len(features) + 1
-    upper = np.triu_indices(size)
     columns = examples.selectExpr(*keys, *(f"{value} AS v{i}" for i, value in enumerate([*features.values(), target])))
-    products = F.expr(f"array({', '.join(f'sum(v{i} * v{j})' for i, j in zip(*upper))})")
-    moments = columns.groupBy(*keys).agg(F.count("*").alias("n_examples"), products.alias("products"))
-
-    def solve(all_products):
-        solutions = []
-        for sums in all_products:
-            gram = np.empty((size, size))
-            gram[upper] = gram[upper[::-1]] = sums
-            scale = np.sqrt(gram.diagonal()[:-1]).clip(min=1e-12)
-            scaled, _, rank, _ = np.linalg.lstsq(gram[:-1, :-1] / np.outer(scale, scale), gram[-1, :-1] / scale, RANK_TOLERANCE)
-            solutions.append((scaled / scale, max(gram[-1, -1] - gram[-1, :-1] @ (scaled / scale), 0.0), rank == size - 1))
+    products = ", ".join(f"sum(v{i} * v{j})" for i in range(size) for j in range(i, size))
+    moments = group(columns, keys, "count(*) AS n_examples", f"array({products}) AS products")
+
+    def solve(groups):
+        solutions = [normal_equations.solve(sums, size) for sums in groups]
         return dict(zip(("coefs", "squares", "is_unique"), zip(*solutions)))
 
     fit = batched(solve, "coefs array<double>, squares double, is_unique boolean", "products")
@@ -65,7 +56,9 @@ def least_squares(examples: DataFrame, keys: Sequence[str], features: dict[str,
     )
 
 
-def pooled_autoregression(series: DataFrame, keys: Sequence[str], lags: int = 7, holdout: int = HOLDOUT_DAYS) -> DataFrame:
+def pooled_autoregression(
+    series: DataFrame, keys: Sequence[str], lags: int = 7, holdout: int = HOLDOUT_DAYS
+) -> DataFrame:
     """Per group of series, regress the daily change of ln(1 + y) on its last ``lags`` values.
 
     Each series' last ``holdout`` days are left out. Results are null where the solution is not unique.

@@ -30,7 +30,6 @@ BLOCK_SIZE = 8192
 SIGNATURE_BITS = 40
 # Hyperplanes are drawn within the span of this many shared patterns; outside it curves are mostly noise.
 SIGNATURE_PATTERNS = 32
-ROWS_PER_PRODUCT = 512
 
 
 def varying_pages(wide: WideTable) -> DataFrame:
@@ -63,7 +62,8 @@ def nearest_curves(wide: WideTable, count: int = 3, block_size: int = BLOCK_SIZE
 
 def _with_signatures(pages: WideTable, n_orders: int, seed: int) -> DataFrame:
     patterns = factors.principal_patterns(pages, SIGNATURE_PATTERNS, curves.standardised)
-    planes = np.random.default_rng(seed).normal(size=(n_orders * SIGNATURE_BITS, len(patterns.loadings))) @ patterns.loadings
+    mixes = np.random.default_rng(seed).normal(size=(n_orders * SIGNATURE_BITS, len(patterns.loadings)))
+    planes = mixes @ patterns.loadings
     through_the_middle = planes @ patterns.mean_curve
 
     def sign_curves(views):
@@ -77,17 +77,10 @@ def _with_signatures(pages: WideTable, n_orders: int, seed: int) -> DataFrame:
 
 def _best_in_blocks(batches: Iterator[pa.RecordBatch], count: int, block_size: int) -> Iterator[pa.RecordBatch]:
     for block in _blocks(batches, block_size):
-        unit = curves.standardised(np.array(to_numpy(block["views"])))
-        rough = unit.astype(np.float32)
-        for start in range(0, len(unit), ROWS_PER_PRODUCT):
-            rows = np.arange(start, min(start + ROWS_PER_PRODUCT, len(unit)))
-            correlations, best = rough[rows] @ rough.T, rows
-            for _ in range(min(count, len(unit) - 1)):
-                correlations[rows - start, best] = -np.inf
-                best = correlations.argmax(axis=1)
-                exact = np.einsum("ij,ij->i", unit[rows], unit[best]).clip(-1, 1)
-                pairs = block.select(["page", "language"]).take(rows)
-                yield pairs.append_column("similar_page", block["page"].take(best)).append_column("correlation", pa.array(exact))
+        partners, correlations = curves.best_partners(curves.standardised(np.array(to_numpy(block["views"]))), count)
+        pairs = block.select(["page", "language"]).take(np.arange(len(block)).repeat(partners.shape[1]))
+        pairs = pairs.append_column("similar_page", block["page"].take(partners.ravel()))
+        yield pairs.append_column("correlation", pa.array(correlations.ravel()))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_size: int) -> Iterator[pa.RecordBatch]:

@@ -63,7 +63,7 @@ def positions_by(days: Sequence[date], period_of: Callable[[date], Hashable]) ->
 
 def daily_sums(wide: WideTable, *keys: str, spread_result: bool = False) -> DataFrame:
     """One row per group with ``n_pages`` and ``views``, its sum on each day. Missing cells count as 0."""
-    sums = aggregate_vectors(wide.rows, keys, "views", len(wide.days), {"views": SUM_OBSERVED}, spread_result=spread_result)
+    sums = aggregate_vectors(wide.rows, keys, "views", len(wide.days), {"views": SUM_OBSERVED}, spread_result)
     return sums.withColumnRenamed("n_rows", "n_pages")
 
 

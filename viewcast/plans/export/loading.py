@@ -43,7 +43,8 @@ def load_and_profile(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFra
     """
     text = export.read_csv(spark, csv_dir)
     key = text.columns[0]
-    profile = publish(out_dir, profile=profiling.infer_types(text), key_counts=profiling.key_counts(text, key))["profile"]
+    counts = profiling.key_counts(text, key)
+    profile = publish(out_dir, profile=profiling.infer_types(text), key_counts=counts)["profile"]
     types = dict(profile.select("column_name", "data_type").collect())
     loaded = save(profiling.typed_and_filled(text, types, key), f"{out_dir}/loaded")
     save(profiling.preview(loaded, key), f"{out_dir}/preview")
@@ -89,7 +90,6 @@ def load_long_table(lines: DataFrame, out_dir: str, load: str = "export") -> Dat
     if not (table.has(load) and quarantine.has(load)):
         parsed = materialize(export_checks.parse(source), "parsed")
         cells = traffic.by_day(parsed.where(F.isnull("reason")), source.days, "views").where(F.isnotnull("views"))
-        concurrently(
-            spark, partial(table.append, load, cells), partial(quarantine.append, load, parsed.where(F.isnotnull("reason")))
-        )
+        bad_lines = parsed.where(F.isnotnull("reason"))
+        concurrently(spark, partial(table.append, load, cells), partial(quarantine.append, load, bad_lines))
     return table.read()

@@ -50,7 +50,11 @@ def summarise(spark: SparkSession, csv_dir: str, out_dir: str, site: str = DEFAU
 
 
 def run_study(
-    spark: SparkSession, csv_dir: str, out_dir: str, site: str = DEFAULT_SITE, languages: Sequence[str] = STUDIED_LANGUAGES
+    spark: SparkSession,
+    csv_dir: str,
+    out_dir: str,
+    site: str = DEFAULT_SITE,
+    languages: Sequence[str] = STUDIED_LANGUAGES,
 ) -> DataFrame:
     """The whole study; returns the one-day-ahead forecast accuracy of each of the reported ``languages``.
 

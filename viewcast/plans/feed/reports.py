@@ -57,4 +57,5 @@ def approx_heavy_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _listed_pages(spark: SparkSession, data_dir: str) -> WideTable:
     days, listed = read_calendar(spark, data_dir), read_table(spark, data_dir, "page_catalog").select("page")
-    return WideTable(feed.on_calendar(listed, feed.page_days(read_table(spark, data_dir, "view_log")), "page", days), days)
+    counted = feed.records(read_table(spark, data_dir, "view_log"), "page", "ds", "views")
+    return WideTable(feed.on_calendar(listed, counted, "page", days), days)

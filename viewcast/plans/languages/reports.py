@@ -57,8 +57,9 @@ def language_arima_fit(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Each language's model and the quality of its fit. Writes ``models`` and their ``fitted_values``."""
     study = _study(spark, data_dir)
     study = Study(materialize(study.means, "means"), study.days)
-    saved = publish(out_dir or new_folder(spark, "language-models"), models=study.models(), fitted_values=study.fitted_values())
-    return saved["models"].select("language", "status", "n_obs", *arima.TERMS, "sigma2", "loglik", "aic", "bic", "hqic", "rss")
+    out_dir = out_dir or new_folder(spark, "language-models")
+    models = publish(out_dir, models=study.models(), fitted_values=study.fitted_values())["models"]
+    return models.select("language", "status", "n_obs", *arima.TERMS, "sigma2", "loglik", "aic", "bic", "hqic", "rss")
 
 
 def language_arima_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,8 @@ def language_next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tomorrow's mean views per page in each language that can be modelled, with a 95% prediction interval."""
     study = _study(spark, data_dir, REPORTED_LANGUAGES)
     tomorrow = F.lit(study.days[-1] + timedelta(days=1)).alias("ds")
-    return arima.forecast(arima.fit(study.screened()), days_ahead=1).select("language", tomorrow, "forecast", "lower_95", "upper_95")
+    forecasts = arima.forecast(arima.fit(study.screened()), days_ahead=1)
+    return forecasts.select("language", tomorrow, "forecast", "lower_95", "upper_95")
 
 
 def language_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ class Study:
         """The rolling mean and deviation of the level and of the log difference, which starts a day later."""
         daily = traffic.by_day(series.with_transforms(self.means), self.days)
         defined = daily.selectExpr("*", f"t + size(y) - {len(self.days)} AS at").where("at >= 0")
-        return defined.select(*self.keys, "transform", "ds", "t", F.expr("y[at] AS value"), *series.rolling_columns("at"))
+        value = F.expr("y[at] AS value")
+        return defined.select(*self.keys, "transform", "ds", "t", value, *series.rolling_columns("at"))
 
     def stationarity(self) -> DataFrame:
         return diagnostics.stationarity(series.with_transforms(self.means), [*self.keys, "transform"])
@@ -50,7 +51,8 @@ class Study:
 
     def fitted_values(self) -> DataFrame:
         """Each day's log difference beside what the model expected from the days before."""
-        return self._dated(arima.in_sample(self.screened())).select(*self.keys, "ds", "t", "observed", "fitted", "residual")
+        days = self._dated(arima.in_sample(self.screened()))
+        return days.select(*self.keys, "ds", "t", "observed", "fitted", "residual")
 
     def model_summary(self) -> DataFrame:
         return arima.summary(self.screened(), self.keys)
@@ -61,7 +63,8 @@ class Study:
 
     def overlay(self, backtest: DataFrame) -> DataFrame:
         history = self.model_input().withColumnRenamed("y", "actual")
-        return evaluation.overlay(history, backtest, self.keys).select(*self.keys, "ds", "t", "actual", "is_test", "forecast")
+        days = evaluation.overlay(history, backtest, self.keys)
+        return days.select(*self.keys, "ds", "t", "actual", "is_test", "forecast")
 
     def scores(self, backtest: DataFrame) -> DataFrame:
         return evaluation.score(backtest, [*self.keys, "status", "n_pages"])

@@ -21,7 +21,9 @@ def page_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select("page", ds, "status", "t", "actual", *arima.TERMS, "forecast", "ape")
 
 
-def page_forecast_accuracy(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_shards: int = 2) -> DataFrame:
+def page_forecast_accuracy(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_shards: int = 2
+) -> DataFrame:
     """Every page's backtest scores beside those of repeating yesterday. Writes ``scores``.
 
     The pages are scored in ``n_shards`` parts, each committed on its own. Run again with the same ``out_dir``,
@@ -42,7 +44,8 @@ def score_pages(filled: DataFrame) -> DataFrame:
     """One row of ``SCORES`` per zero-filled series, from a backtest on ln(1 + y)."""
     screened = series.screen(filled, holdout=series.HOLDOUT_DAYS, allow_zero=True)
     scores = evaluation.score(arima.walk_forward(screened, allow_zero=True), ["page", "status"])
-    return scores.selectExpr("page", "status", "IF(status = 'ok', n_scored, NULL) AS n_scored", "mape", "accuracy", "naive_mape")
+    n_scored = "IF(status = 'ok', n_scored, NULL) AS n_scored"
+    return scores.selectExpr("page", "status", n_scored, "mape", "accuracy", "naive_mape")
 
 
 def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

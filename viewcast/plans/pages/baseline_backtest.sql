@@ -10,6 +10,7 @@ WITH forecasts AS (
     QUALIFY n_days >= 130 AND t >= n_days - 100
 )
 SELECT page, method, count(*) FILTER (y > 0) AS n_scored, avg(abs(forecast - y)) AS mae,
-       sqrt(avg((forecast - y) ** 2)) AS rmse, avg(100 * abs(forecast - y) / nullif(y, 0)) AS mape, 100 - mape AS accuracy
+       sqrt(avg((forecast - y) ** 2)) AS rmse, avg(100 * abs(forecast - y) / nullif(y, 0)) AS mape,
+       100 - mape AS accuracy
 FROM forecasts UNPIVOT (forecast FOR method IN (previous_day, previous_week, mean_22, median_22))
 GROUP BY page, method

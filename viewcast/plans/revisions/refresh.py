@@ -20,7 +20,8 @@ def revisions_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def language_totals_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored daily totals of each language before and after the corrections, and how many pages changed."""
-    totals = LanguageTotals(spark, out_dir or new_folder(spark, "language-totals"), read_table(spark, data_dir, "page_daily"))
+    out_dir = out_dir or new_folder(spark, "language-totals")
+    totals = LanguageTotals(spark, out_dir, read_table(spark, data_dir, "page_daily"))
     totals.create()
     for name, batch in arrival_batches(read_table(spark, data_dir, "view_revisions"), 1).items():
         totals.revise(name, batch)

@@ -20,7 +20,8 @@ wide_days AS (
     WHERE position > 0
 ),
 wide_cells AS (
-    SELECT row_id, page, language, channel, t, ds, nullif(cell, 'NaN') AS cell, coalesce(nullif(cell, 'NaN'), 0) AS views
+    SELECT row_id, page, language, channel, t, ds,
+           nullif(cell, 'NaN') AS cell, coalesce(nullif(cell, 'NaN'), 0) AS views
     FROM (SELECT * EXCLUDE (raw), unnest(raw) AS cell, CAST(generate_subscripts(raw, 1) - 1 AS INT) AS t FROM wide_rows)
     JOIN wide_days USING (t)
 ),
@@ -70,7 +71,10 @@ listed_languages AS (
     GROUP BY ALL
 ),
 listed_views AS (
-    SELECT language, ds, CAST(sum(views) AS BIGINT) AS views FROM record_days JOIN page_catalog USING (page) GROUP BY ALL
+    SELECT language, ds, CAST(sum(views) AS BIGINT) AS views
+    FROM record_days
+    JOIN page_catalog USING (page)
+    GROUP BY ALL
 ),
 calendar AS (
     SELECT ds, CAST(row_number() OVER (ORDER BY ds) - 1 AS INT) AS t FROM calendar_days

@@ -1,5 +1,6 @@
 WITH ordered AS (
-    SELECT language, total_views AS x, row_number() OVER descending AS place, sum(total_views) OVER descending AS reached,
+    SELECT language, total_views AS x,
+           row_number() OVER descending AS place, sum(total_views) OVER descending AS reached,
            count(*) OVER whole AS n, sum(total_views) OVER whole AS total
     FROM wide_totals
     WINDOW whole AS (PARTITION BY language), descending AS (PARTITION BY language ORDER BY total_views DESC, row_id)

@@ -1,4 +1,4 @@
-"""A session for the command line. The library itself works with whatever session it is given."""
+"""Recommended session settings, and what the library reads from whatever session it is given."""
 
 from pyspark.sql import SparkSession
 
@@ -14,3 +14,15 @@ SETTINGS = {
 
 def builder(name: str = "viewcast") -> SparkSession.Builder:
     return SparkSession.builder.appName(name).config(map=SETTINGS)
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, at least one per core. One machine needs no more unless told so."""
+    shuffle = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(shuffle, "1") if is_local(spark) else spark.conf.get(shuffle)
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "1")
+    return max(int(configured), int(adaptive), spark.sparkContext.defaultParallelism)

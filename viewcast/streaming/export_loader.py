@@ -13,6 +13,8 @@ from viewcast.sources.stored import AppendTable
 from viewcast.sources.workspace import concurrently
 from viewcast.streaming.job import MOST_FILES_PER_BATCH, StreamJob
 
+PAGES = "file_name string, page string, views array<double>"
+BAD_LINES = "file_name string, reason string, line_text string"
 LEDGER = "file_name string, n_good bigint, n_bad bigint, n_null bigint, total_views double"
 
 
@@ -38,8 +40,8 @@ class ExportLoader(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, days: Sequence[date]):
         super().__init__(spark, folder)
         self.days = tuple(days)
-        self.pages = AppendTable(spark, f"{folder}/pages", "file_name string, page string, views array<double>")
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", "file_name string, reason string, line_text string")
+        self.pages = AppendTable(spark, f"{folder}/pages", PAGES)
+        self.quarantine = AppendTable(spark, f"{folder}/quarantine", BAD_LINES)
         self.ledger = AppendTable(spark, f"{folder}/ledger", LEDGER)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

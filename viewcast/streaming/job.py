@@ -5,10 +5,13 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from viewcast.session import task_count
+
 # A backlog is worked off in batches of at most this many files, so that a stop loses little work.
 MOST_FILES_PER_BATCH = 10_000
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_STORE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -39,10 +42,11 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start with the given trigger. Unless the session says otherwise, state is kept off the heap in RocksDB."""
         writer = self.prepare(stream).writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
-        unset = [key for key in STATE_STORE_SETTINGS if self.spark.conf.get(key, None) is None]
+        defaults = STATE_STORE_SETTINGS | {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        unset = [key for key in defaults if self.spark.conf.get(key, None) is None]
         try:
             for key in unset:
-                self.spark.conf.set(key, STATE_STORE_SETTINGS[key])
+                self.spark.conf.set(key, defaults[key])
             return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self.process).start()
         finally:
             # The query has copied the settings by now.

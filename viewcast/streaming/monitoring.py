@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewcast.functions import scores, vectors
-from viewcast.operators import arima, series
+from viewcast.operators import arima, packing, series
 from viewcast.sources.stored import BY_MONTH, SnapshotTable, UpsertTable
 from viewcast.streaming.job import StreamJob
 
@@ -42,7 +42,7 @@ class ForecastMonitor(StreamJob):
             return
         changed = self._changed_scores(batch).persist()
         try:
-            self.scores.upsert(batch_id, changed, lambda stored, new: stored.join(new, ["page", "ds"], "anti").union(new))
+            self.scores.upsert(batch_id, changed, _replace_days)
         finally:
             changed.unpersist()
 
@@ -53,14 +53,15 @@ class ForecastMonitor(StreamJob):
         # A row that arrives without a valid count still extends its page's series.
         arrived = batch.selectExpr("page", "ds", "greatest(views, 0) AS views")
         known = self.scores.read().join(arrived.select("page").distinct(), "page", "semi")
-        rows = arrived.selectExpr("*", "true AS is_new").union(known.selectExpr("page", "ds", "actual", "false"))
-        unchanged_until = f"nvl(max(IF(is_new, NULL, ds)) + 1, DATE '{self.first_day}')"
-        changes = rows.groupBy("page").agg(F.expr(f"least(min(IF(is_new, ds, NULL)), {unchanged_until}) AS changed_from"))
+        rows = arrived.selectExpr("*", "ds AS new_day", "NULL AS scored_day").union(
+            known.selectExpr("page", "ds", "actual", "NULL AS new_day", "ds AS scored_day")
+        )
+        pages = packing.pack(rows, ["page"], f"nvl({series.GREATEST_COUNT}, 0)", "0L", new_day="min", scored_day="max")
+        # Scores are due from a page's earliest new day, or from its first day without a score if that is earlier.
         return (
-            series.zero_filled(rows)
-            .join(changes, "page")
+            pages.withColumn("changed_from", F.expr(f"least(new_day, nvl(scored_day + 1, DATE '{self.first_day}'))"))
             .join(self.models.read(), "page")
-            .withColumn("y", F.expr("concat(array_repeat(0L, datediff(first_ds, last_ds) - 1), y)"))
+            .withColumn("y", F.expr("concat(array_repeat(0L, first - unix_date(last_ds) - 1), cells)"))
             .withColumn("expected", arima.continued_predictions(F.expr(series.LOG1P)))
             .selectExpr("*", f"{vectors.elements('y')} AS (t, actual)")
             .where("last_ds + t + 1 >= changed_from")
@@ -73,3 +74,7 @@ class ForecastMonitor(StreamJob):
                 f"{scores.percentage_error('forecast')} AS ape",
             )
         )
+
+
+def _replace_days(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return stored.join(new, ["page", "ds"], "anti").union(new)
