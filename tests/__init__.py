@@ -1,0 +1,4 @@
+import os
+
+# The textbook calculations solve thousands of small systems, which threads only slow down.
+os.environ.setdefault("OMP_NUM_THREADS", "1")

@@ -101,7 +101,7 @@ def export_lines(wide: list[tuple]) -> list[tuple]:
         key('Inner"quote') + ones, key("Quoted_cells") + ',"12","",1,1,1,1,3000000000' + ones[14:], key("Short") + ones
     ]
     files = {
-        "a.csv": good[:20] + bad[:5], "b #1+%20.csv": bad[5:] + good[20:] + unusual, "blank.csv": [""], "bare.csv": []
+        "a.csv": good[:20] + bad[:5], "b #1+%20-é.csv": bad[5:] + good[20:] + unusual, "blank.csv": [""], "bare.csv": []
     }
     return [(name, no, text) for name, lines in files.items() for no, text in enumerate([HEADER, *lines], start=1)]
 

@@ -100,3 +100,12 @@ def test_a_long_file_is_restored_in_pieces_that_add_up(spark, awkward_dir, tmp_p
     )
     assert len(list(tmp_path.glob("landing/*/part-*"))) > 8
     assert_matches_statement(ledger, "stream_export_files", awkward_dir)
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward_dir, tmp_path):
+    log = read_table(spark, awkward_dir, "view_log")
+    storm = log.where("log_id = 5").selectExpr("*", "explode(sequence(1, 2000)) AS copy").drop("copy")
+    log.union(storm).repartition(5).write.parquet(f"{tmp_path}/view_log.parquet")
+    result = backfill.stream_daily_page_views(spark, str(tmp_path), f"{tmp_path}/job")
+    assert_matches_statement(result, "stream_daily_page_views", awkward_dir)
+    assert len(list(tmp_path.glob("job/daily_views/*"))) == 3 and not (tmp_path / "job" / "input").exists()

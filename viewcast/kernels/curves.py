@@ -27,13 +27,12 @@ def standardised(views: np.ndarray) -> np.ndarray:
 def bridged(curves: np.ndarray, half_window: int = 7) -> np.ndarray:
     """The curves that have any value, each gap filled with a line between the local means at its ends."""
     curves = curves[~np.isnan(curves).all(axis=1)]
-    known, days = ~np.isnan(curves), np.arange(curves.shape[1])
-    filled = np.nan_to_num(curves)
-    near = (np.abs(days[:, None] - days) <= half_window).astype(float)
-    local = (filled @ near) / (known @ near).clip(min=1)
-    for row, seen, means in zip(filled, known, local):
-        row[~seen] = np.interp(days[~seen], days[seen], means[seen])
-    return filled
+    days, window = np.arange(curves.shape[1]), np.ones(2 * half_window + 1)
+    for row, gaps in zip(curves, np.isnan(curves)):
+        if gaps.any():
+            sums, counts = (np.convolve(v, window)[days[~gaps] + half_window] for v in (np.nan_to_num(row), ~gaps))
+            row[gaps] = np.interp(days[gaps], days[~gaps], sums / counts)
+    return curves
 
 
 def completed(curves: np.ndarray, basis: np.ndarray) -> np.ndarray:

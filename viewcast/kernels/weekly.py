@@ -34,10 +34,9 @@ def seasonal_arima(series: Series, horizon: int) -> dict[str, np.ndarray]:
     def loss(angles, members):
         return np.log(filtered(angles, members)[0] + TINY)
 
-    # Near phi = -theta the two terms cancel, which often leaves a minimum on either side.
-    weekly = [-1.2, -0.7, 0.3]
-    sides = ([-1.45, -1.15, -0.8, -0.4], [0.1, 0.6, 1.0, 1.4])
-    starts = np.hstack([newton.best_of(loss, newton.grid(len(series), side, weekly)) for side in sides])
+    # Along phi = -theta the two terms cancel, which leaves several minima. Each range of theta gets its own start.
+    ranges, weekly = ([-1.45, -1.2], [-0.9, -0.55, -0.15], [0.3, 0.9, 1.4]), [-1.2, -0.7, 0.3]
+    starts = np.hstack([newton.best_of(loss, newton.grid(len(series), daily, weekly)) for daily in ranges])
     angles = newton.minimise(loss, starts, TOLERANCE)
     theta, theta_7 = COEFFICIENT_LIMIT * np.sin(angles)
     _, (phi,), a = filtered(angles[:, None], np.arange(len(series)))

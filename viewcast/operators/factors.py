@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from viewcast.functions import scores, vectors
 from viewcast.functions.batched import batched, to_arrow, to_numpy
 from viewcast.kernels import curves
+from viewcast.kernels.curves import ROWS_PER_PRODUCT
 from viewcast.operators.grouping import aggregate_vectors
 from viewcast.sources.wide import WideTable
 
@@ -37,9 +38,13 @@ def principal_patterns(wide: WideTable, count: int, to_curves: Callable[[np.ndar
         # Below the products lie two more rows: the sum of the curves and their number.
         sums = np.zeros((width + 2, width))
         for batch in batches:
-            rows = to_curves(np.reshape(to_numpy(batch["views"]), (-1, width)))
-            centred = curves.centred(rows)
-            sums += np.vstack([centred.T @ centred, rows.sum(axis=0), np.full(width, len(rows))])
+            views = to_numpy(batch["views"])
+            for start in range(0, len(views), ROWS_PER_PRODUCT):
+                rows = to_curves(np.array(views[start : start + ROWS_PER_PRODUCT]))
+                centred = curves.centred(rows)
+                sums[:-2] += centred.T @ centred
+                sums[-2] += rows.sum(axis=0)
+                sums[-1] += len(rows)
         if sums.any():
             yield pa.record_batch({"row": np.arange(len(sums)), "sums": to_arrow(sums, pa.list_(pa.float64()))})
 

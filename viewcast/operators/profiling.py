@@ -52,15 +52,12 @@ def infer_types(text_table: DataFrame) -> DataFrame:
     )
 
 
-def typed_and_filled(text_table: DataFrame, types: dict[str, str], key: str) -> DataFrame:
-    """Cast each column to its type and set missing values to 0, except in ``key``.
-
-    A day column that stays text, because it is empty or holds a stray word, is filled too.
-    """
-    return text_table.selectExpr(
+def with_zeros(table: DataFrame, key: str) -> DataFrame:
+    """Set missing values to 0 in all columns but ``key``, also in those that an empty column or a word made text."""
+    return table.selectExpr(
         *(
-            quoted(name) if name == key else f"CAST(coalesce({quoted(name)}, '0') AS {types[name]}) AS {quoted(name)}"
-            for name in text_table.columns
+            quoted(name) if name == key else f"nvl({quoted(name)}, CAST(0 AS {kind})) AS {quoted(name)}"
+            for name, kind in table.dtypes
         )
     )
 

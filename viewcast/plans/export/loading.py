@@ -9,6 +9,7 @@ from viewcast.operators import export_checks, profiling, traffic
 from viewcast.sources import export
 from viewcast.sources.stored import BY_MONTH, AppendTable
 from viewcast.sources.tables import read_table
+from viewcast.sources.wide import quoted
 from viewcast.sources.workspace import concurrently, materialize, new_folder, publish, save
 
 LONG_ROWS = "file_name string, line_no bigint, ds date, page string, views double"
@@ -45,9 +46,9 @@ def load_and_profile(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFra
     key = text.columns[0]
     counts = profiling.key_counts(text, key)
     profile = publish(out_dir, profile=profiling.infer_types(text), key_counts=counts)["profile"]
-    types = dict(profile.select("column_name", "data_type").collect())
-    loaded = save(profiling.typed_and_filled(text, types, key), f"{out_dir}/loaded")
-    save(profiling.preview(loaded, key), f"{out_dir}/preview")
+    schema = ", ".join(f"{quoted(column.column_name)} {column.data_type}" for column in sorted(profile.collect()))
+    loaded = save(profiling.with_zeros(export.read_csv(spark, csv_dir, schema=schema), key), f"{out_dir}/loaded")
+    save(loaded.limit(profiling.PREVIEW_ROWS), f"{out_dir}/preview")
     return profile
 
 
@@ -58,7 +59,7 @@ def validate(lines: DataFrame, out_dir: str, expected_header: str | None = None)
     whether it has the expected header, which is by default the one that most files have.
     """
     headers = lines.where("line_no = 1")
-    expected_header = expected_header or headers.agg(F.mode("line_text", True)).first()[0] or export.KEY_COLUMN
+    expected_header = expected_header or export.usual_header(headers)
     parsed = export_checks.parse(export.Export(lines.where("line_no > 1"), export.days_of(expected_header)))
     verdicts = materialize(parsed.drop("views", "line_text"), "verdicts")
     # With both sides stored, Spark broadcasts the repeated pages if they are few and splits a hot page if not.

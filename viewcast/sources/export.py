@@ -37,6 +37,12 @@ def shared_header(first_lines: DataFrame) -> str:
     return headers[0].line_text if headers else KEY_COLUMN
 
 
+def usual_header(first_lines: DataFrame) -> str:
+    """The header that most files have."""
+    usual = first_lines.groupBy("line_text").count().orderBy(F.desc("count"), "line_text").first()
+    return usual.line_text if usual else KEY_COLUMN
+
+
 def from_numbered_lines(lines: DataFrame) -> Export:
     """The export held in a table of ``file_name``, ``line_no`` (from 1) and ``line_text``."""
     return Export(lines.where("line_no > 1"), days_of(shared_header(lines.where("line_no = 1"))))
@@ -91,7 +97,10 @@ def checked_against(lines: DataFrame, days: Sequence[date]) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """The files as Spark's forgiving CSV reader sees them: text columns, short lines padded, long ones cut."""
+    """The files as Spark's forgiving CSV reader sees them: short lines are padded and long ones cut.
+
+    All columns are text unless ``options`` hold a ``schema`` or ``inferSchema``.
+    """
     return spark.read.csv(folder, header=True, escape='"', **options)
 
 
@@ -118,14 +127,15 @@ def restore_files(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER
     """
     pieces = lines.where("line_no > 1").withColumn("piece", F.expr(f"(line_no - 2) DIV {lines_per_file}"))
     headers = lines.where("line_no = 1").join(pieces.select("file_name", "piece").distinct(), "file_name")
-    text = pieces.unionByName(headers).withColumn("original", F.concat("file_name", F.lit("#"), "piece"))
+    text = pieces.unionByName(headers).withColumn("original", F.expr("url_encode(file_name) || '-' || piece"))
     ordered = text.repartition("original").sortWithinPartitions("original", "line_no")
     ordered.select("original", "line_text").write.option("maxRecordsPerFile", 0).partitionBy("original").text(folder)
 
 
 def original_file_name(file_path: Column) -> Column:
     """The name that a file written by ``restore_files`` had in the table."""
-    return F.regexp_extract(_unescaped(_unescaped(file_path)), r"(?s)/original=(.*)#\d+/[^/]*\z", 1)
+    # The encoded name was escaped once more for its partition folder, and again for the path's URI.
+    return F.url_decode(F.url_decode(F.url_decode(F.regexp_extract(file_path, r"/original=([^/]*)-\d+/[^/]*$", 1))))
 
 
 def _unescaped(text: Column) -> Column:
