@@ -50,6 +50,13 @@ def test_estimates_reach_the_global_maximum(seed, n, phi, theta):
     assert loglik > brute_force.best_arima(d)[0] - 0.01
 
 
+@pytest.mark.parametrize("day", [0, 1, 14, 27, 28])
+def test_a_single_jump_is_fitted_at_the_global_maximum(day):
+    jumps = [height * np.eye(29)[day] for height in np.linspace(0.5, 9, 12)]
+    reached = arima_filter.evaluate(jumps, *arima_fit.estimate(jumps))["loglik"]
+    assert all(loglik > brute_force.best_arima(d)[0] - 0.01 for loglik, d in zip(reached, jumps))
+
+
 def test_a_fit_does_not_depend_on_its_batch():
     batch = [simulated(seed, n, 0.3, -0.7) for seed, n in enumerate((40, 549, 130, 549, 900))]
     assert np.array_equal(arima_fit.estimate(batch), np.hstack([arima_fit.estimate([d]) for d in batch]))

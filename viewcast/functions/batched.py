@@ -18,25 +18,31 @@ cloudpickle.register_pickle_by_value(viewcast)
 Kernel = Callable[..., Mapping[str, np.ndarray | list[np.ndarray]]]
 
 
-def batched(kernel: Kernel, fields: str, *columns: Column | str, rows_per_call: int = 256) -> Column:
-    """A struct column with the given ``fields``, computed by ``kernel`` from ``columns``.
+def batched(kernel: Kernel, fields: str, *columns: Column | str, cells_per_call: int = 150_000) -> Column:
+    """A struct column with the given ``fields``, computed by ``kernel`` from ``columns``, the first an array.
 
     The kernel gets a list of vectors for each array column and one vector for each other column, and
     returns the fields in the same form. NaN becomes null. A row whose first column is null is not shown
-    to the kernel and gets nulls. ``rows_per_call`` keeps the kernel's working set within the CPU cache.
+    to the kernel and gets nulls.
+
+    Rows of similar length go together, at most ``cells_per_call`` cells when padded to the longest. That keeps
+    the kernel's working set small, and one very long series from inflating its neighbours.
     """
     result_type = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(result_type)
 
     def run(*arrays: pa.Array) -> pa.Array:
-        present = arrays[0].is_valid().to_numpy(zero_copy_only=False)
-        inputs = [to_numpy(array.filter(present)) for array in arrays]
-        parts = [pa.array([], arrow_type)]
-        for start in range(0, present.sum(), rows_per_call):
-            results = kernel(*(values[start : start + rows_per_call] for values in inputs))
+        lengths = arrays[0].value_lengths().fill_null(-1).to_numpy()
+        order = np.argsort(-lengths, kind="stable")
+        present = order[lengths[order] >= 0]
+        inputs, parts, start = [to_numpy(array.take(present)) for array in arrays], [], 0
+        while start < len(present):
+            end = start + max(cells_per_call // max(lengths[present[start]], 1), 1)
+            results = kernel(*(values[start:end] for values in inputs))
             converted = [to_arrow(results[field.name], field.type) for field in arrow_type]
             parts.append(pa.StructArray.from_arrays(converted, fields=list(arrow_type)))
-        return pa.concat_arrays(parts).take(pa.array(present.cumsum() - 1, mask=~present))
+            start = end
+        return pa.concat_arrays([*parts, pa.nulls(len(order) - len(present), arrow_type)]).take(np.argsort(order))
 
     run.__name__ = kernel.__name__
     return F.arrow_udf(run, result_type)(*columns)

@@ -11,13 +11,17 @@ of a, h and b. These are polynomials in theta, so a fit is a global search along
 about a tenth of a millisecond. The prefixes of a backtest share the work on their common days.
 """
 
+import math
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from viewcast.kernels.arima_filter import LEAST_SQUARED_ERROR, gaussian_loglik
 from viewcast.kernels.padding import Series, lengths_of
 
+# The steps of the scan over theta for up to 24^2 days. Longer series have narrower peaks and get more.
 GRID_STEPS = 32
+# Where the two terms nearly cancel at the edge, phi has to come much closer to it than theta.
 THETA_LIMIT = 1 - 1e-4
 PHI_LIMIT = 1 - 1e-8
 
@@ -57,12 +61,13 @@ class _Likelihood:
             products[:, shorter + 1] += products[:, shorter]
         rows[:, :, 2] = products[:, :, 1:]
         self.side, self.coefficients = side, rows.reshape(n.size, 3 * side, side)
+        self.steps = GRID_STEPS * math.ceil(side / 24)
         columns = (n, np.repeat(centres, count), rows[:, :, 0].sum(axis=2), products[:, :, 0])
         self.n, self.centre, self.total, self.squares = (column.reshape(-1, 1) for column in columns)
 
     def profile(self, positions: np.ndarray) -> np.ndarray:
         """The greatest log-likelihood at each grid position; it may fall short where a row's best is elsewhere."""
-        terms, _ = self._regression(_theta_at(positions))
+        terms, _ = self._regression(_theta_at(positions / self.steps))
         phi = _least_squares_phi(terms)
         loglik = _given_phi(phi, *terms)[0]
         # Least squares bounds the likelihood from above, which spares most positions the tuning of phi.
@@ -75,7 +80,7 @@ class _Likelihood:
 
     def model_at(self, position: np.ndarray):
         """mu, phi, theta and the expected next difference of the best model at each row's position."""
-        theta = _theta_at(position)
+        theta = _theta_at(position / self.steps)
         terms, (a, h, b) = self._regression(theta)
         phi = _best_phi(np.array(terms)[:, :, 0])[:, None]
         _, mu, u = _given_phi(phi, *terms)
@@ -120,9 +125,9 @@ class _Likelihood:
         return np.broadcast_arrays(self.n.astype(float), theta, *terms), (a, h, b)
 
 
-def _theta_at(position: np.ndarray) -> np.ndarray:
-    """Grid positions crowd towards -1 and 1, where the peaks of the likelihood are narrowest."""
-    angle = position * (np.pi / GRID_STEPS)
+def _theta_at(fraction: np.ndarray) -> np.ndarray:
+    """Even steps from 0 to 1 crowd towards theta = -1 and 1, where the peaks of the likelihood are narrowest."""
+    angle = fraction * np.pi
     return -THETA_LIMIT * np.cos(angle - 0.3 * np.sin(2 * angle))
 
 
@@ -141,26 +146,31 @@ def _given_phi(phi, n, theta, hh, var_h, var_b, cov, a_on_h, a_on_b, lag_on_h, l
 
 
 def _least_squares_phi(terms) -> np.ndarray:
-    n, *_, rest_both, rest_lag = terms
-    return np.clip(rest_both / rest_lag, 1 / n - 1, 1 - 1 / n)
+    """A first guess. The tiny ridge makes it 0 instead of noise when only the last difference stands out."""
+    n, *_, rest_a, rest_both, rest_lag = terms
+    return np.clip(rest_both / (rest_lag + 1e-7 * np.abs(rest_a)), 1 / n - 1, 1 - 1 / n)
 
 
 def _best_phi(terms: np.ndarray) -> np.ndarray:
-    """Newton steps on atanh(phi), until they promise no more gain."""
-    x, moving, limit = np.arctanh(_least_squares_phi(terms)), np.arange(terms.shape[1]), np.arctanh(PHI_LIMIT)
-    for reach in range(900, 100, -40):
-        around = _given_phi(np.tanh(x[moving] + [[-1e-3], [0], [1e-3]]), *terms[:, moving])[0]
-        offset, height = _vertex(*around, reach)
-        x[moving] = np.clip(x[moving] + 1e-3 * offset, -limit, limit)
-        moving = moving[height > around[1] + 1e-4]
+    """Newton steps on atanh(phi), until they promise no more gain. A step that loses is halved."""
+    best, moving, limit = np.arctanh(_least_squares_phi(terms)), np.arange(terms.shape[1]), np.arctanh(PHI_LIMIT)
+    x, reached = best.copy(), np.full(len(best), -np.inf)
+    for _ in range(30):
+        below, here, above = _given_phi(np.tanh(x + [[-1e-3], [0], [1e-3]]), *terms[:, moving])[0]
+        offset, height = _vertex(below, here, above, reach=800)
+        gained = here > reached[moving]
+        best[moving[gained]], reached[moving[gained]] = x[gained], here[gained]
+        goes_on = np.where(gained, height > here + 1e-5, np.abs(x - best[moving]) > 1e-3)
+        x = np.where(gained, np.clip(x + 1e-3 * offset, -limit, limit), (x + best[moving]) / 2)
+        x, moving = x[goes_on], moving[goes_on]
         if not len(moving):
             break
-    return np.tanh(x)
+    return np.tanh(best)
 
 
 def _search(likelihood: _Likelihood) -> np.ndarray:
     """Scan the whole grid, look closer at its two most promising places and settle on the higher."""
-    loglik = likelihood.profile(np.arange(GRID_STEPS + 1)[None])
+    loglik = likelihood.profile(np.arange(likelihood.steps + 1)[None])
     mirrored = np.pad(loglik, ((0, 0), (1, 1)), mode="reflect")
     offset, height = _vertex(mirrored[:, :-2], loglik, mirrored[:, 2:], reach=1)
     # A second peak of nearly the same height goes before the flank of the first.

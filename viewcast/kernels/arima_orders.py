@@ -13,9 +13,8 @@ from viewcast.kernels.padding import Series, lengths_of, side_by_side
 
 ORDERS = tuple(product(range(3), range(3)))
 LIMITS = np.array([arima_fit.PHI_LIMIT, *[arima_fit.THETA_LIMIT] * 3])
-# Where a model with one coefficient starts. A moving average often has one peak inside and another at a limit.
-INNER_STARTS = (-1.42, -1.3, -1.15, -0.9, -0.5, 0, 0.5, 0.9, 1.15, 1.3, 1.42)
-LIMIT_STARTS = (-1.55, 1.55)
+# Where a model with one coefficient starts. A moving average can have a peak in each of these ranges.
+START_RANGES = ((-0.9, -0.5, 0, 0.5, 0.9), (-1.42, -1.3, -1.15, 1.15, 1.3, 1.42), (-1.55, 1.55))
 # Two nearly cancelling pairs of roots with a period of about a week, which no smaller order leads to.
 WEEKLY_START = np.arcsin([np.cos(2 * np.pi / 7), -0.99, np.cos(2 * np.pi / 7), -0.93])
 TOLERANCE = 2e-3
@@ -42,7 +41,7 @@ def fit_all(differences: Series) -> dict[str, np.ndarray]:
             return -_likelihood(np.tensordot(free, angles, 1), inputs, members, n[members])[0]
 
         if p + q == 1:
-            ranges = (INNER_STARTS, LIMIT_STARTS)[: 1 + q]
+            ranges = START_RANGES if q else START_RANGES[:1]
             starts = np.hstack([newton.best_of(loss, newton.grid(len(n), angles)) for angles in ranges])
         else:
             nested = [free.T @ fitted[order] for order in ((p - 1, q), (p, q - 1)) if order in fitted]

@@ -134,7 +134,7 @@ def walk_forward(screened: DataFrame, holdout: int = HOLDOUT_DAYS, allow_zero: b
         return dict(zip((*TERMS, "step"), arima_fit.estimate_prefixes([np.diff(values[:-1]) for values in x], holdout)))
 
     fields = ", ".join(f"{name} array<double>" for name in (*TERMS, "step"))
-    refits = screened.withColumn("refits", batched(backtest_arima, fields, "x", rows_per_call=math.ceil(400 / holdout)))
+    refits = screened.withColumn("refits", batched(backtest_arima, fields, "x", cells_per_call=250_000 // holdout))
     to_views = scores.from_log1p if allow_zero else scores.from_log
     return refits.selectExpr("*", "posexplode_outer(refits.step) AS (i, step)").selectExpr(
         *(name for name in screened.columns if name not in ("x", "y")),
@@ -155,11 +155,12 @@ def order_search(screened: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     names = ("p", "q", "mu", "ar_1", "ar_2", "ma_1", "ma_2", "loglik")
     fields = ", ".join(f"{name} array<{'int' if name in ('p', 'q') else 'double'}>" for name in names)
-    fits = screened.withColumn("fits", batched(fit_orders, fields, "x", rows_per_call=128)).selectExpr(
+    aic = scores.information_criteria("loglik", "fits.p[i] + fits.q[i] + 2", "n_obs")["aic"]
+    fits = screened.withColumn("fits", batched(fit_orders, fields, "x", cells_per_call=75_000)).selectExpr(
         *keys,
         "array_size(x) - 1 AS n_obs",
         "fits",
-        "transform(fits.loglik, (loglik, i) -> -2 * loglik + 2 * (fits.p[i] + fits.q[i] + 2)) AS aics",
+        f"transform(fits.loglik, (loglik, i) -> {aic}) AS aics",
     )
     # The orders are listed by p and then by q, so the first least AIC is that of the smallest order.
     return fits.selectExpr("*", "posexplode(fits.p) AS (i, p)").selectExpr(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from viewcast.functions import vectors, windows
 from viewcast.functions.csv_fields import quoted_if_needed
 from viewcast.operators import packing, traffic
+from viewcast.operators.grouping import group
 from viewcast.operators.series import MEAN_WINDOW
 
 IS_COMPLETE = "page IS NOT NULL AND viewed_at IS NOT NULL AND views IS NOT NULL"
@@ -81,11 +82,8 @@ def coverage(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
     The feed is reduced to days first, so the most requested page weighs no more in the join than any other.
     """
-    days = page_days(log).groupBy("page").agg(
-        F.sum("n_records").alias("n_records"),
-        F.sum("views").alias("total_views"),
-        F.collect_list(F.struct("ds", "views")).alias("days"),
-    )
+    sums = ("sum(n_records) AS n_records", "sum(views) AS total_views")
+    days = group(page_days(log), ["page"], *sums, "collect_list((ds, views)) AS days")
     early = "aggregate(days, 0L, (total, day) -> total + IF(day.ds < created_on, day.views, 0))"
     return days.join(catalog.withColumn("listed", F.lit(True)), "page", "full").selectExpr(
         "page",

@@ -1,6 +1,7 @@
 """First looks at a table: its size, types, missing values, repeated keys and a few rows."""
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,9 +84,9 @@ def preview(table: DataFrame, key: str = "page", count: int = PREVIEW_ROWS) -> D
     return table.orderBy(F.asc_nulls_last(key)).limit(count)
 
 
-def _per_column(totals: DataFrame, names) -> DataFrame:
+def _per_column(totals: DataFrame, names: Sequence[str]) -> DataFrame:
     return totals.select("*", F.posexplode(_text_array(names)).alias("position", "column_name"))
 
 
-def _text_array(texts) -> Column:
+def _text_array(texts: Sequence[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")

@@ -28,6 +28,8 @@ from viewcast.sources.workspace import materialize
 
 BLOCK_SIZE = 8192
 SIGNATURE_BITS = 40
+# Every doubling of the blocks gets one more sort order, and each order shuffles the curves once more.
+MOST_ORDERS = 12
 # Hyperplanes are drawn within the span of this many shared patterns; outside it curves are mostly noise.
 SIGNATURE_PATTERNS = 32
 
@@ -51,7 +53,7 @@ def nearest_curves(wide: WideTable, count: int = 3, block_size: int = BLOCK_SIZE
 
     found = partners(spread(drawn, "group").sortWithinPartitions("group", "page"))
     if n_blocks:
-        n_orders = 2 + max(n_blocks.values()).bit_length()
+        n_orders = min(2 + max(n_blocks.values()).bit_length(), MOST_ORDERS)
         signed = _with_signatures(WideTable(pages.where(F.col("language").isin(*n_blocks)), wide.days), n_orders, seed)
         order = ("group", "signature", "page")
         found = found.union(partners(signed.repartitionByRange(*order).sortWithinPartitions(*order)))

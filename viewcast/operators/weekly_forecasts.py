@@ -67,9 +67,8 @@ def candidate_forecasts(series: DataFrame, keys: Sequence[str] = PAGE, weeks: in
         "seasonal_arima": scores.from_log1p("seasonal.path[ahead]"),
         "holt_winters": scores.from_log1p("smoothed.path[ahead]"),
     }
-    days = (
-        fitted.selectExpr("*", f"explode(sequence(0, {WEEK - 1})) AS ahead")
-        .selectExpr("*", "first_ds + size(y) + ahead AS ds", "get(truth, size(y) + ahead) AS actual")
+    days = fitted.selectExpr("*", f"explode(sequence(0, {WEEK - 1})) AS ahead").selectExpr(
+        "*", "first_ds + size(y) + ahead AS ds", "get(truth, size(y) + ahead) AS actual"
     )
     return one_row_each(days, [*keys, "weeks_back", "ds", "actual"], models, "model")
 
@@ -78,7 +77,7 @@ def leaderboard(candidates: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
     """Each series' models by ``rank``, with their ``backtest_error`` and their forecast of the ``coming_week``.
 
     The error is the mean absolute gap between ln(1 + forecast) and ln(1 + actual), which days without views
-    and single bursts cannot dominate. Only models that forecast every week take part, so all are judged on
+    and single bursts cannot dominate. Only models that forecast every week take part, so all are scored on
     the same days. A series too short for any backtest falls back on repeating its last day.
     """
     coming = F.when(F.col("weeks_back") == 0, F.struct("ds", "forecast"))
