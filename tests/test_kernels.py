@@ -57,6 +57,13 @@ def test_a_single_jump_is_fitted_at_the_global_maximum(day):
     assert all(loglik > brute_force.best_arima(d)[0] - 0.01 for loglik, d in zip(reached, jumps))
 
 
+def test_steady_pages_whose_last_day_is_missing_are_fitted_at_the_global_maximum():
+    counts = np.random.default_rng(0).poisson(400_000, (30, 100))
+    pages = [np.diff(np.log1p([*views, 0])) for views in counts]
+    reached = arima_filter.evaluate(pages, *arima_fit.estimate(pages))["loglik"]
+    assert all(loglik > brute_force.best_arima(d)[0] - 0.01 for loglik, d in zip(reached, pages))
+
+
 def test_a_fit_does_not_depend_on_its_batch():
     batch = [simulated(seed, n, 0.3, -0.7) for seed, n in enumerate((40, 549, 130, 549, 900))]
     assert np.array_equal(arima_fit.estimate(batch), np.hstack([arima_fit.estimate([d]) for d in batch]))

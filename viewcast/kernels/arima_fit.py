@@ -173,8 +173,9 @@ def _search(likelihood: _Likelihood) -> np.ndarray:
     loglik = likelihood.profile(np.arange(likelihood.steps + 1)[None])
     mirrored = np.pad(loglik, ((0, 0), (1, 1)), mode="reflect")
     offset, height = _vertex(mirrored[:, :-2], loglik, mirrored[:, 2:], reach=1)
-    # A second peak of nearly the same height goes before the flank of the first.
+    # One place is the best node. For the other, a second peak of nearly the same height goes before its flank.
     height[(loglik < mirrored[:, :-2]) | (loglik < mirrored[:, 2:])] -= 0.1
+    height[np.arange(len(height)), loglik.argmax(axis=1)] = np.inf
     nodes = np.argpartition(height, -2, axis=1)[:, -2:]
     peaks = nodes + np.take_along_axis(offset, nodes, axis=1)
     closer = likelihood.profile(np.hstack([peaks - 0.2, peaks, peaks + 0.2]))
