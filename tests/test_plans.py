@@ -6,6 +6,7 @@ import re
 import pytest
 
 from tests import awkward
+from tests.together import run_selected
 from viewcast.catalog import queries
 from viewcast.plans.statements import statements
 
@@ -13,8 +14,14 @@ NEVER = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return awkward.write_tables(tmp_path_factory.mktemp("empty"), export_lines=[("a.csv", 1, awkward.HEADER)])
+def on_empty_tables(spark, tmp_path_factory, request):
+    folder = awkward.write_tables(tmp_path_factory.mktemp("empty"), export_lines=[("a.csv", 1, awkward.HEADER)])
+
+    def run(name):
+        result = queries()[name](spark, folder)
+        return plan_of(result), result.collect()
+
+    return run_selected(spark, request, test_empty_tables_and_plan_shape, run)
 
 
 def plan_of(frame) -> str:
@@ -22,15 +29,14 @@ def plan_of(frame) -> str:
 
 
 @pytest.mark.parametrize("name", queries())
-def test_empty_tables_and_plan_shape(spark, empty_dir, name):
-    result = queries()[name](spark, empty_dir)
-    plan = plan_of(result)
+def test_empty_tables_and_plan_shape(on_empty_tables, name):
+    plan, rows = on_empty_tables[name].result()
     assert inspect.getdoc(queries()[name])
     assert not any(node in plan for node in NEVER)
     assert "EvalPython" not in plan or name not in statements()
     kernels = re.findall(r"ArrowEvalPython \[(\w+)\(", plan)
     assert len(kernels) == len(set(kernels)), "a kernel runs twice"
-    assert not result.collect() or name in ("export_load_profile", "wide_null_counts", "wide_table_profile")
+    assert not rows or name in ("export_load_profile", "wide_null_counts", "wide_table_profile")
 
 
 @pytest.mark.parametrize("name", ["language_top_pages", "trending_pages", "language_jump_drivers"])

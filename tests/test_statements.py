@@ -2,11 +2,20 @@
 
 import pytest
 
-from tests.comparison import assert_matches_statement
+from tests.comparison import assert_same_rows, run_sql
+from tests.together import run_selected
 from viewcast.catalog import queries
 from viewcast.plans.statements import statements
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    def run(name):
+        return queries()[name](spark, data_dir).toArrow()
+
+    return run_selected(spark, request, test_query_matches_its_statement, run)
+
+
 @pytest.mark.parametrize("name", statements())
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_statement(queries()[name](spark, data_dir), name, data_dir)
+def test_query_matches_its_statement(results, data_dir, name):
+    assert_same_rows(results[name].result(), run_sql(data_dir, statements()[name]))
