@@ -17,11 +17,11 @@ def parse(export: Export) -> DataFrame:
     """
     line, n_days = "line_text", len(export.days)
     # A single pattern passes the good lines. Only the few others are taken apart, to find out why they fail.
-    judged = export.lines.selectExpr("*", f"{line} != '' AND {csv_fields.has_numbers(line, n_days)} AS is_good")
+    tested = export.lines.selectExpr("*", f"{line} != '' AND {csv_fields.has_numbers(line, n_days)} AS is_good")
     separable = f"NOT is_good AND {line} != '' AND {csv_fields.has_sound_quoting(line)}"
     numeric = f"transform(slice(fields, 2, {n_days}), field -> {csv_fields.is_number_or_empty('field')})"
     first_bad_day = vectors.date_at(export.days, f"int(array_position({numeric}, false)) - 1")
-    return judged.selectExpr("*", f"IF({separable}, {csv_fields.split_fields(line)}, NULL) AS fields").selectExpr(
+    return tested.selectExpr("*", f"IF({separable}, {csv_fields.split_fields(line)}, NULL) AS fields").selectExpr(
         f"* EXCEPT (is_good, fields, {line})",
         f"""CASE
             WHEN is_good THEN NULL
@@ -45,7 +45,7 @@ def repeated_pages(parsed: DataFrame) -> DataFrame:
     return counts.where("n_rows > 1")
 
 
-def with_key_checks(parsed: DataFrame, repeated: DataFrame) -> DataFrame:
+def with_key_verdicts(parsed: DataFrame, repeated: DataFrame) -> DataFrame:
     """Also fail the well-formed lines whose page is missing or among ``repeated``."""
     key_reason = F.when(F.isnull("page"), "missing_page").when(F.isnotnull("n_rows"), "repeated_page")
     return parsed.join(repeated, "page", "left").withColumn("reason", F.coalesce("reason", key_reason)).drop("n_rows")

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewcast.operators import export_checks, profiling, traffic
+from viewcast.operators import export_parsing, profiling, traffic
 from viewcast.sources import export
 from viewcast.sources.stored import BY_MONTH, AppendTable
 from viewcast.sources.tables import read_table
@@ -60,14 +60,15 @@ def validate(lines: DataFrame, out_dir: str, expected_header: str | None = None)
     """
     headers = lines.where("line_no = 1")
     expected_header = expected_header or export.usual_header(headers)
-    parsed = export_checks.parse(export.Export(lines.where("line_no > 1"), export.days_of(expected_header)))
+    parsed = export_parsing.parse(export.Export(lines.where("line_no > 1"), export.days_of(expected_header)))
     verdicts = materialize(parsed.drop("views", "line_text"), "verdicts")
     # With both sides stored, Spark broadcasts the repeated pages if they are few and splits a hot page if not.
-    checked = export_checks.with_key_checks(verdicts, materialize(export_checks.repeated_pages(verdicts), "repeated"))
+    repeated = materialize(export_parsing.repeated_pages(verdicts), "repeated")
+    checked = export_parsing.with_key_verdicts(verdicts, repeated)
     failed = materialize(checked.where("reason IS NOT NULL").drop("page"), "failed")
-    header_checks = headers.select("file_name", (F.col("line_text") == expected_header).alias("header_ok"))
+    header_verdicts = headers.select("file_name", (F.col("line_text") == expected_header).alias("header_ok"))
     files = (
-        checked.unionByName(header_checks, allowMissingColumns=True)
+        checked.unionByName(header_verdicts, allowMissingColumns=True)
         .groupBy("file_name")
         .agg(
             (F.count_if("header_ok") > 0).alias("has_expected_header"),
@@ -89,7 +90,7 @@ def load_long_table(lines: DataFrame, out_dir: str, load: str = "export") -> Dat
     table = AppendTable(spark, f"{out_dir}/views", LONG_ROWS, BY_MONTH)
     quarantine = AppendTable(spark, f"{out_dir}/quarantine", BAD_LINES)
     if not (table.has(load) and quarantine.has(load)):
-        parsed = materialize(export_checks.parse(source), "parsed")
+        parsed = materialize(export_parsing.parse(source), "parsed")
         cells = traffic.by_day(parsed.where(F.isnull("reason")), source.days, "views").where(F.isnotnull("views"))
         bad_lines = parsed.where(F.isnotnull("reason"))
         concurrently(spark, partial(table.append, load, cells), partial(quarantine.append, load, bad_lines))

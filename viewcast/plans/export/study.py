@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewcast.functions.page_keys import DEFAULT_SITE, REPORTED_LANGUAGES, STUDIED_LANGUAGES
-from viewcast.operators import evaluation, export_checks, profiling, rankings, traffic
+from viewcast.operators import evaluation, export_parsing, profiling, rankings, traffic
 from viewcast.plans.export.loading import export_files
 from viewcast.plans.languages.study import Study
 from viewcast.sources import export
@@ -34,7 +34,7 @@ def summarise(spark: SparkSession, csv_dir: str, out_dir: str, site: str = DEFAU
     with all codes, each language's ``top_pages``, and the reports in ``also``.
     """
     source = export.read_export(spark, csv_dir)
-    parsed = materialize(export_checks.parse(source), "parsed")
+    parsed = materialize(export_parsing.parse(source), "parsed")
     pages = traffic.with_language(parsed.where(F.isnull("reason")).select("page", "views"), site=site)
     reported = WideTable(pages.where(F.col("language").isin(*REPORTED_LANGUAGES)), source.days)
     saved = publish(
@@ -43,7 +43,7 @@ def summarise(spark: SparkSession, csv_dir: str, out_dir: str, site: str = DEFAU
         series=traffic.mean_series(reported, "language"),
         top_pages=rankings.top_pages(reported.rows),
         pages_per_language=traffic.count_pages(pages),
-        repeated_pages=export_checks.repeated_pages(parsed),
+        repeated_pages=export_parsing.repeated_pages(parsed),
         quarantine=parsed.where("reason != 'empty_line'").select("file_name", "reason", "line_text"),
     )
     return Study(saved["series"], source.days)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewcast.operators import export_checks
+from viewcast.operators import export_parsing
 from viewcast.sources import export
 from viewcast.sources.stored import AppendTable
 from viewcast.sources.workspace import concurrently
@@ -46,7 +46,7 @@ class ExportLoader(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         lines = export.checked_against(batch, self.days).selectExpr("*", "IF(header_ok, NULL, line_text) AS refused")
-        parsed = export_checks.parse(export.Export(lines, self.days)).selectExpr(
+        parsed = export_parsing.parse(export.Export(lines, self.days)).selectExpr(
             "file_name",
             "page",
             "IF(header_ok, views, NULL) AS views",
@@ -61,7 +61,7 @@ class ExportLoader(StreamJob):
                 partial(self.quarantine.append, batch_id, parsed.where("reason != 'empty_line'")),
             )
             # A file enters the ledger only when its lines are stored.
-            self.ledger.append(batch_id, export_checks.file_ledger(parsed))
+            self.ledger.append(batch_id, export_parsing.file_ledger(parsed))
         finally:
             parsed.unpersist()
 
