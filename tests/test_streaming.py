@@ -10,10 +10,11 @@ from tests.expected_series import Series, assert_best_fit, column, expected_leve
 from tests.faults import stop_before_commit
 from viewcast.plans.pages.inputs import MONITORING_START
 from viewcast.sources import export
+from viewcast.sources.stored import BY_DAY
 from viewcast.sources.tables import SCHEMAS, read_table
 from viewcast.streaming import backfill
 from viewcast.streaming.export_loader import ExportLoader, landing_files, restored_files
-from viewcast.streaming.feed_jobs import SurgeAlerts
+from viewcast.streaming.feed_jobs import DailyPageViews, SurgeAlerts
 
 
 @pytest.mark.parametrize(
@@ -48,6 +49,15 @@ def test_late_records_update_and_withdraw_an_alert(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_late_record_rewrites_only_its_own_day(spark, tmp_path):
+    job, arrival = DailyPageViews(spark, str(tmp_path), BY_DAY), datetime(2016, 3, 1)
+    records = [(day, "page", datetime(2016, 1, day), 10, arrival) for day in (1, 2)]
+    for batch_id, rows in enumerate([records, [(3, "page", datetime(2016, 1, 1, 23), 5, arrival)]]):
+        job.process(spark.createDataFrame(rows, SCHEMAS["view_log"]), batch_id)
+    assert sorted(job.read().collect()) == [("page", date(2016, 1, 1), 15, 2), ("page", date(2016, 1, 2), 10, 1)]
+    assert [path.name for path in tmp_path.glob("daily_views/*-1/day=*")] == ["day=2016-01-01"]
+
+
 def test_monitor_scores_days_as_a_batch_filter_would(spark, data_dir, tmp_path):
     with stop_before_commit("scores", 1):
         backfill.stream_forecast_errors(spark, data_dir, str(tmp_path))
