@@ -64,6 +64,14 @@ def test_steady_pages_whose_last_day_is_missing_are_fitted_at_the_global_maximum
     assert all(loglik > brute_force.best_arima(d)[0] - 0.01 for loglik, d in zip(reached, pages))
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_long_series_of_pure_noise_reach_the_likelihood_at_the_edge(seed):
+    d = np.diff(np.random.default_rng(seed).normal(size=4001))
+    mu, phi, theta = arima_fit.estimate([d])
+    at_the_edge = arima_filter.evaluate([d], mu, phi, np.array([-1.0]))["loglik"]
+    assert arima_filter.evaluate([d], mu, phi, theta)["loglik"] > at_the_edge - 0.002
+
+
 def test_a_fit_does_not_depend_on_its_batch():
     batch = [simulated(seed, n, 0.3, -0.7) for seed, n in enumerate((40, 549, 130, 549, 900))]
     assert np.array_equal(arima_fit.estimate(batch), np.hstack([arima_fit.estimate([d]) for d in batch]))

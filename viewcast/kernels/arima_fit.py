@@ -21,8 +21,9 @@ from viewcast.kernels.padding import Series, lengths_of
 
 # The steps of the scan over theta for up to 24^2 days. Longer series have narrower peaks and get more.
 GRID_STEPS = 32
-# Where the two terms nearly cancel at the edge, phi has to come much closer to it than theta.
+# The greatest theta for that many days. For longer series it is nearer to 1 in proportion.
 THETA_LIMIT = 1 - 1e-4
+# Where the two terms nearly cancel at the edge, phi has to come much closer to it than theta.
 PHI_LIMIT = 1 - 1e-8
 
 
@@ -32,14 +33,14 @@ def estimate(differences: Series) -> np.ndarray:
 
 
 def estimate_prefixes(differences: Series, count: int) -> np.ndarray:
-    """mu, phi, theta and the expected next difference, by series, for each of its ``count`` longest prefixes."""
+    """mu, phi, theta, the expected next difference and sigma2, by series, for its ``count`` longest prefixes."""
     sides = 8 * np.ceil(np.sqrt(lengths_of(differences)) / 8).astype(int)
-    estimates = np.empty((4, len(differences), count))
+    estimates = np.empty((5, len(differences), count))
     # A series is padded by its own length alone, so that its neighbours cannot change even the last bit.
     for side in np.unique(sides):
         members = np.flatnonzero(sides == side)
         likelihood = _Likelihood([differences[i] for i in members], count, side)
-        estimates[:, members] = np.reshape(likelihood.model_at(_search(likelihood)), (4, -1, count))
+        estimates[:, members] = np.reshape(likelihood.model_at(_search(likelihood)), (5, -1, count))
     return estimates
 
 
@@ -62,12 +63,13 @@ class _Likelihood:
         rows[:, :, 2] = products[:, :, 1:]
         self.side, self.coefficients = side, rows.reshape(n.size, 3 * side, side)
         self.steps = GRID_STEPS * math.ceil(side / 24)
+        self.limit = 1 - (1 - THETA_LIMIT) * min(24**2 / width, 1)
         columns = (n, np.repeat(centres, count), rows[:, :, 0].sum(axis=2), products[:, :, 0])
         self.n, self.centre, self.total, self.squares = (column.reshape(-1, 1) for column in columns)
 
     def profile(self, positions: np.ndarray) -> np.ndarray:
         """The greatest log-likelihood at each grid position; it may fall short where a row's best is elsewhere."""
-        terms, _ = self._regression(_theta_at(positions / self.steps))
+        terms, _ = self._regression(self.limit * _theta_at(positions / self.steps))
         phi = _least_squares_phi(terms)
         loglik = _given_phi(phi, *terms)[0]
         # Least squares bounds the likelihood from above, which spares most positions the tuning of phi.
@@ -79,13 +81,13 @@ class _Likelihood:
         return loglik
 
     def model_at(self, position: np.ndarray):
-        """mu, phi, theta and the expected next difference of the best model at each row's position."""
-        theta = _theta_at(position / self.steps)
+        """mu, phi, theta, the expected next difference and sigma2 of the best model at each row's position."""
+        theta = self.limit * _theta_at(position / self.steps)
         terms, (a, h, b) = self._regression(theta)
         phi = _best_phi(np.array(terms)[:, :, 0])[:, None]
-        _, mu, u = _given_phi(phi, *terms)
+        _, mu, u, squares = _given_phi(phi, *terms)
         step = mu * (1 - phi) * (1 - theta * b) + (phi + theta) * a - theta * (mu * phi + u) * h
-        return mu + self.centre, phi, theta, step + self.centre
+        return mu + self.centre, phi, theta, step + self.centre, np.maximum(squares, LEAST_SQUARED_ERROR) / self.n
 
     def _polynomials(self, rho: np.ndarray):
         """The three polynomials at ``rho``, and ``rho**(n - 1)``. Each power is a low one times a high one."""
@@ -128,11 +130,11 @@ class _Likelihood:
 def _theta_at(fraction: np.ndarray) -> np.ndarray:
     """Even steps from 0 to 1 crowd towards theta = -1 and 1, where the peaks of the likelihood are narrowest."""
     angle = fraction * np.pi
-    return -THETA_LIMIT * np.cos(angle - 0.3 * np.sin(2 * angle))
+    return -np.cos(angle - 0.3 * np.sin(2 * angle))
 
 
 def _given_phi(phi, n, theta, hh, var_h, var_b, cov, a_on_h, a_on_b, lag_on_h, lag_on_b, rest_a, rest_both, rest_lag):
-    """The log-likelihood at the best mu and sigma2, that mu, and the expectation of u."""
+    """The log-likelihood at the best mu and sigma2, that mu, the expectation of u, and the sum of squares."""
     gap = 1 - phi
     var_u = (phi + theta) ** 2 / (gap * (1 + phi))
     on_h, on_b = a_on_h - phi * lag_on_h, a_on_b - phi * lag_on_b
@@ -142,7 +144,7 @@ def _given_phi(phi, n, theta, hh, var_h, var_b, cov, a_on_h, a_on_b, lag_on_h, l
     pull = conflict / (gap * cov_h - phi * cov_b)
     squares = rest_a + phi * (phi * rest_lag - 2 * rest_both) + conflict * pull
     loglik = gaussian_loglik(n, squares, np.log(1 + var_u * hh))
-    return loglik, on_h + on_b - pull * (cov_h + cov_b), pull * gap * var_u
+    return loglik, on_h + on_b - pull * (cov_h + cov_b), pull * gap * var_u, squares
 
 
 def _least_squares_phi(terms) -> np.ndarray:
@@ -155,7 +157,7 @@ def _best_phi(terms: np.ndarray) -> np.ndarray:
     """Newton steps on atanh(phi), until they promise no more gain. A step that loses is halved."""
     best, moving, limit = np.arctanh(_least_squares_phi(terms)), np.arange(terms.shape[1]), np.arctanh(PHI_LIMIT)
     x, reached = best.copy(), np.full(len(best), -np.inf)
-    for _ in range(30):
+    while len(moving):
         below, here, above = _given_phi(np.tanh(x + [[-1e-3], [0], [1e-3]]), *terms[:, moving])[0]
         offset, height = _vertex(below, here, above, reach=800)
         gained = here > reached[moving]
@@ -163,8 +165,6 @@ def _best_phi(terms: np.ndarray) -> np.ndarray:
         goes_on = np.where(gained, height > here + 1e-5, np.abs(x - best[moving]) > 1e-3)
         x = np.where(gained, np.clip(x + 1e-3 * offset, -limit, limit), (x + best[moving]) / 2)
         x, moving = x[goes_on], moving[goes_on]
-        if not len(moving):
-            break
     return np.tanh(best)
 
 

@@ -48,7 +48,7 @@ def fit_all(differences: Series) -> dict[str, np.ndarray]:
             starts = newton.best_of(loss, np.stack(nested, axis=1))
         if p + q == 4:
             starts = np.hstack([starts, newton.grid(len(n), *WEEKLY_START)])
-        fitted[p, q] = free @ newton.minimise(loss, starts, TOLERANCE, max_steps=20)
+        fitted[p, q] = free @ newton.minimise(loss, starts, TOLERANCE)
     angles = np.stack([fitted[order] for order in ORDERS], axis=1)
     loglik, drift = _likelihood(angles, inputs, everyone, n)
     results = (*np.transpose([ORDERS] * len(n)), *_coefficients(angles), loglik, drift + mean)

@@ -18,7 +18,7 @@ def best_of(loss: Loss, candidates: np.ndarray, count: int = 1) -> np.ndarray:
     return np.take_along_axis(candidates, np.argsort(values, axis=0, kind="stable")[None, :count], axis=1)
 
 
-def minimise(loss: Loss, starts: np.ndarray, tolerance: float, max_steps: int = 40) -> np.ndarray:
+def minimise(loss: Loss, starts: np.ndarray, tolerance: float) -> np.ndarray:
     """Descend from every start until a step gains less than ``tolerance``; return each series' best end point."""
     size, n_starts, n_series = starts.shape
     points, series = starts.reshape(size, -1).copy(), np.tile(np.arange(n_series), n_starts)
@@ -26,7 +26,7 @@ def minimise(loss: Loss, starts: np.ndarray, tolerance: float, max_steps: int =
     diagonals = [sign * (axes[i] + axes[j]) for i, j in pairs for sign in (1, -1)]
     probes = PROBE * np.column_stack([np.zeros(size), *axes, *-axes, *diagonals])
     least, moving = np.empty(len(series)), np.arange(len(series))
-    for _ in range(max_steps):
+    while len(moving):
         values = _finite(loss, points[:, None, moving] + probes[:, :, None], series[moving])
         ahead, behind, across = np.split(values[1:] - values[0], [size, 2 * size])
         hessian = (ahead + behind).T[:, :, None] * axes
@@ -41,8 +41,6 @@ def minimise(loss: Loss, starts: np.ndarray, tolerance: float, max_steps: int =
         points[:, moving] = np.where(gain > 0, chosen, points[:, moving])
         least[moving] = np.minimum(values[0], tried.min(axis=0))
         moving = moving[gain > tolerance]
-        if not len(moving):
-            break
     winner = least.reshape(n_starts, n_series).argmin(axis=0)
     return points.reshape(starts.shape)[:, winner, np.arange(n_series)]
 
