@@ -1,7 +1,7 @@
 """A logistic additive model with pairwise interactions (Lou, Caruana, Gehrke and Hooker, 2013)."""
 
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 
@@ -33,7 +33,9 @@ class AdditiveModel:
         return sum(entries, np.full(bins.shape[1], self.intercept))
 
 
-def fit_additive_model(features: np.ndarray, labels: np.ndarray, n_pairs: int, cycles: int, rate: float) -> AdditiveModel:
+def fit_additive_model(
+    features: np.ndarray, labels: np.ndarray, n_pairs: int, cycles: int, rate: float
+) -> AdditiveModel:
     """Boost the single features, then the ``n_pairs`` pairs on which one tree explains most of what is left.
 
     Labels lie between 0 and 1. Without any, every probability is one half.
@@ -53,7 +55,9 @@ def fit_additive_model(features: np.ndarray, labels: np.ndarray, n_pairs: int, c
     return model
 
 
-def _boost(model: AdditiveModel, terms: list[Term], bins: np.ndarray, labels: np.ndarray, cycles: int, rate: float) -> None:
+def _boost(
+    model: AdditiveModel, terms: list[Term], bins: np.ndarray, labels: np.ndarray, cycles: int, rate: float
+) -> None:
     """Visit the terms in turn, each time adding a small share of one shallow tree to the term's table."""
     log_odds = model.log_odds(bins)
     cells = {term: _cells(bins, term) for term in terms}
@@ -64,21 +68,27 @@ def _boost(model: AdditiveModel, terms: list[Term], bins: np.ndarray, labels: np
 
 
 def _tree(residuals: np.ndarray, weights: np.ndarray, depth: int) -> np.ndarray:
-    """For each cell of a histogram, the Newton step of its leaf in a greedily grown tree."""
-    total, weight = residuals.sum(), weights.sum()
-    best_gain, best_cut = total**2 / (weight + RIDGE) + 1e-9, None
-    for axis, size in enumerate(residuals.shape):
-        if depth and size > 1:
-            left, left_weight = (
-                np.moveaxis(sums, axis, 0).reshape(size, -1).sum(axis=1).cumsum()[:-1] for sums in (residuals, weights)
-            )
-            gains = left**2 / (left_weight + RIDGE) + (total - left) ** 2 / (weight - left_weight + RIDGE)
-            if gains.max() > best_gain:
-                best_gain, best_cut = gains.max(), ([gains.argmax() + 1], axis)
-    if best_cut is None:
-        return np.full(residuals.shape, total / (weight + RIDGE))
-    halves = zip(np.split(residuals, *best_cut), np.split(weights, *best_cut))
-    return np.concatenate([_tree(*half, depth - 1) for half in halves], best_cut[1])
+    """For each cell of a histogram, the Newton step of its leaf in a greedily grown tree.
+
+    A node cuts all axes at once, so it finds an interaction even where neither feature tells anything alone.
+    """
+    if depth < residuals.ndim or min(residuals.shape) < 2:
+        return np.full(residuals.shape, residuals.sum() / (weights.sum() + RIDGE))
+    gains = sum(total**2 / (weight + RIDGE) for total, weight in zip(_sides(residuals), _sides(weights)))
+    cuts = np.unravel_index(gains.argmax(), gains.shape)
+    steps = np.empty(residuals.shape)
+    for child in product(*((slice(cut + 1), slice(cut + 1, None)) for cut in cuts)):
+        steps[child] = _tree(residuals[child], weights[child], depth - residuals.ndim)
+    return steps
+
+
+def _sides(histogram: np.ndarray) -> list[np.ndarray]:
+    """For every possible cut, the sums of its two halves or its four quadrants."""
+    sides = [histogram]
+    for axis in range(histogram.ndim):
+        running = (np.split(side.cumsum(axis), [-1], axis) for side in sides)
+        sides = [side for before, total in running for side in (before, total - before)]
+    return sides
 
 
 def _histograms(cells: np.ndarray, term: Term, probabilities: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
