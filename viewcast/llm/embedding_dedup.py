@@ -54,7 +54,8 @@ def near_duplicate_vectors(
     found = materialize(found, "lattice-links")
 
     degrees = points.join(found.groupBy("point").agg(F.sum("links").alias("links")), "point", "left")
-    counted = rows.withColumn("label", F.expr("if(vec_id IS NULL, NULL, label)")).join(degrees, ["label", "embedding"], "left")
+    identified = rows.withColumn("label", F.expr("if(vec_id IS NULL, NULL, label)"))
+    counted = identified.join(degrees, ["label", "embedding"], "left")
     counted = counted.selectExpr("vec_id", "original", "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links")
     counted = materialize(counted, "lattice-degrees")
     components = connected_components(counted.select("vec_id", "original").union(found.select("original", "root")))
@@ -76,7 +77,7 @@ def _placements(points: DataFrame, hasher: LatticeHash) -> DataFrame:
         return {"cells": row_lists(cells)}
 
     hashed = with_fields(points, lattice_cells, "cells array<long>", "embedding")
-    slots = hashed.selectExpr(*points.columns, "size(embedding) AS dimension", "posexplode_outer(cells) AS (slot, cell)")
+    slots = hashed.selectExpr("* EXCEPT (cells)", "size(embedding) dimension", "posexplode_outer(cells) (slot, cell)")
     return slots.selectExpr("* EXCEPT (slot)", f"slot div {per_table} AS table", f"slot % {per_table} = 0 AS is_home")
 
 

@@ -85,7 +85,8 @@ class Vocabulary:
         cuts = [match.start() for match in AFTER_LONG_BLANK.finditer(text)] if len(text) > LONG_BLANK_CHARS else []
         cuts = [cut for cut in cuts if not text.startswith(tuple(self.special), cut + 1)]
         parts = (text[start:end] for start, end in zip([0, *cuts], [*cuts, len(text)]))
-        return np.concatenate([self._engine.encode_to_numpy(part, allowed_special="all") for part in parts]).view(np.int32)
+        encoded = [self._engine.encode_to_numpy(part, allowed_special="all") for part in parts]
+        return np.concatenate(encoded).view(np.int32)
 
     def _continues_character(self, token: int) -> bool:
         return self.tokens[token].as_py()[0] & 0xC0 == 0x80

@@ -42,7 +42,8 @@ def label_probabilities(network: Network, windows: np.ndarray) -> np.ndarray:
 def gradients(network: Network, windows: np.ndarray, labels: np.ndarray) -> Network:
     """Of the mean cross-entropy of all positions against their window's label, by backpropagation through time."""
     traces = [
-        [np.stack(part) for part in zip(*_steps(network, side, windows[order]))] for side, order in enumerate(DIRECTIONS)
+        [np.stack(part) for part in zip(*_steps(network, side, windows[order]))]
+        for side, order in enumerate(DIRECTIONS)
     ]
     logits = network.bias + sum(
         network.outputs[side] @ traces[side][0][order].swapaxes(1, 2) for side, order in enumerate(DIRECTIONS)

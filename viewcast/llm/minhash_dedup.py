@@ -134,14 +134,14 @@ def _pairs_across_components(sets: DataFrame, percent: int) -> DataFrame:
     passage that many documents quote is too common to be among them. Shingles first meet whole components, so
     members of one component are never paired.
     """
-    shingles = sets.selectExpr("doc_id", "component", "xxhash64(shingles) AS version", "size(shingles) AS size", "shingles")
-    shingles = shingles.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    sized = sets.selectExpr("*", "xxhash64(shingles) AS version", "size(shingles) AS size")
+    shingles = sized.withColumn("shingle", F.explode("shingles")).drop("shingles")
     shared = materialize(shingles.groupBy("shingle").count().where("count > 1"), "minhash-shared")
     common_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), "shingle")
     ranked = shingles.join(shared, "shingle").withColumn("rest", F.row_number().over(common_first))
     rest, size = F.col("rest"), F.col("size")
-    prefixes = ranked.where(_similar(rest, rest, size, percent)).select("shingle", "component", "doc_id", "size", "rest")
-    prefixes = materialize(prefixes, "minhash-prefixes")
+    prefixes = ranked.where(_similar(rest, rest, size, percent))
+    prefixes = materialize(prefixes.select("shingle", "component", "doc_id", "size", "rest"), "minhash-prefixes")
 
     # The smaller set of a similar pair would also be similar to a set of its own size.
     smaller = prefixes.where(_similar(rest, size, size, percent))

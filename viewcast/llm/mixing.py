@@ -89,8 +89,8 @@ def _rounded_up(residuals: DataFrame, most_docs: int, fan_in: int) -> DataFrame:
         docs_per_node *= fan_in
         level = len(winners)
         node = F.pmod(F.xxhash64(F.lit(level), "residual.fingerprint"), F.ceil(F.col("n_docs") / docs_per_node))
-        nodes = residuals.groupBy("origin", "n_docs", node).agg(F.sort_array(F.collect_list("residual")).alias("rivals"))
-        outcomes = nodes.select("origin", "n_docs", _duels(F.col("rivals"), level).alias("outcome"))
+        nodes = residuals.groupBy("origin", "n_docs", node).agg(F.collect_list("residual").alias("rivals"))
+        outcomes = nodes.select("origin", "n_docs", _duels(F.sort_array("rivals"), level).alias("outcome"))
         residuals = materialize(outcomes.select("origin", "n_docs", "outcome.*"), "mix-level")
         winners.append(residuals.select("origin", F.explode("winners")))
     is_lucky = _uniform(F.col("residual.fingerprint"), len(winners)) * F.col("residual.size") < F.col("residual.mass")

@@ -47,8 +47,9 @@ def passes_mod_97(match: Column) -> Column:
     """The check of ISO 13616: with its first four characters moved to the end and A to Z read as 10 to 35, an account
     number leaves 1 when divided by 97."""
     moved = F.regexp_replace(match, "^(.{4})(.*)", "$2$1")
-    values = F.transform(F.regexp_extract_all(moved, F.lit("[0-9A-Z]"), 0), lambda each: F.conv(each, 36, 10).cast("int"))
-    return F.aggregate(values, F.lit(0), lambda rest, value: (rest * F.when(value > 9, 100).otherwise(10) + value) % 97) == 1
+    characters = F.regexp_extract_all(moved, F.lit("[0-9A-Z]"), 0)
+    rest = F.aggregate(characters, F.lit(0), lambda rest, each: F.concat(rest, F.conv(each, 36, 10)).cast("int") % 97)
+    return rest == 1
 
 
 def _digit_count(match: Column) -> Column:
@@ -133,7 +134,7 @@ RECOGNIZERS = (EMAIL, IP, CARD, PHONE, IBAN, LOCAL_PHONE, SSN, CREDENTIAL)
 
 
 def with_spans(docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, threshold: float = 0.5) -> DataFrame:
-    """Add ``spans``, an array of ``kind``, ``start``, ``end`` and ``score`` for the personal data in the whole ``text``.
+    """Add ``spans``, an array of ``kind``, ``start``, ``end`` and ``score`` for personal data in the whole ``text``.
 
     Offsets count code points and the end is exclusive. Spans of different kinds may overlap; they are ordered by
     start, and on a tie as the ``recognizers`` are. At the default ``threshold`` no opposing word can remove a valid
@@ -163,7 +164,8 @@ def _spans(text: Column, recognizers: Sequence[Recognizer], threshold: float) ->
         is_marked = text.contains(marks) if len(marks) == 1 else text.rlike(rf"[\Q{marks}\E]")
         found.append(F.when(is_marked, F.concat(*sharing)).otherwise(F.array()))
     confirmed = F.sort_array(F.filter(F.concat(*found), lambda span: span["score"] >= threshold))
-    return F.transform(confirmed, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "score"))))
+    fields = ("kind", "start", "end", "score")
+    return F.transform(confirmed, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
 
 
 def _scored(text: Column, recognizer: Recognizer, rank: int) -> Column:

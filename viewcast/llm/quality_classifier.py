@@ -27,7 +27,12 @@ FEATURES = (
 
 
 def fit_quality_classifier(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, n_pairs: int = 8, cycles: int = 100, rate: float = 0.05
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 50_000,
+    n_pairs: int = 8,
+    cycles: int = 100,
+    rate: float = 0.05,
 ) -> AdditiveModel:
     """Learn ``labels.quality``, 0 or 1, from the ``text`` of the documents with the same ``doc_id``.
 

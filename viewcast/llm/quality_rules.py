@@ -63,6 +63,7 @@ def judge_quality(
     chosen = choices.join(estimates, "group").groupBy("groups").agg(narrowest).select("groups", "estimate.*")
 
     measured = counted.join(materialize(chosen, "quality-estimates"), "groups", "left")
-    measured = measured.select("doc_id", *COUNTS, "base_failed", F.sqrt(squared_distance(len(STATISTICS))).alias("distance"))
+    distance = F.sqrt(squared_distance(len(STATISTICS)))
+    measured = measured.select("doc_id", *COUNTS, "base_failed", distance.alias("distance"))
     is_usual = F.coalesce(F.col("distance") <= chi_square_quantile(confidence, len(STATISTICS)) ** 0.5, F.lit(True))
     return measured.withColumn("kept", ~F.col("base_failed") & is_usual)

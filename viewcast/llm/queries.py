@@ -49,7 +49,8 @@ def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from all but a held-out fifth of them."""
     docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", in_fold(0, 5))
-    return with_language(docs.select("doc_id", "held_out", "text"), fit_language_identifier(docs.where("NOT held_out"))).drop("text")
+    identifier = fit_language_identifier(docs.where("NOT held_out"))
+    return with_language(docs.select("doc_id", "held_out", "text"), identifier).drop("text")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return pii.with_spans(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",

@@ -2,7 +2,7 @@
 
 The estimate of a group is the mean and covariance of the share of its rows whose covariance has the least determinant.
 It is found by concentration steps (Rousseeuw and Van Driessen, 1999): take the rows nearest to the current estimate,
-and estimate again from those. A ridge keeps the covariance regular where a statistic hardly varies (Boudt et al., 2020).
+and estimate again from those. A ridge keeps a covariance regular where a statistic hardly varies (Boudt et al., 2020).
 """
 
 import math

@@ -41,7 +41,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
     hold a null are ignored. Repeated rows are each returned; columns with the five names are replaced; an empty table
     stays empty.
     """
-    links = materialize(links.toDF("url", "target").where("contains(url, '://') AND contains(target, '://')"), "url-links")
+    absolute = links.toDF("url", "target").where("contains(url, '://') AND contains(target, '://')")
+    links = materialize(absolute, "url-links")
     urls = pages.select("url").union(links.select(F.explode(F.array("url", "target")))).where("contains(url, '://')")
     ruled = _with_rule(urls.distinct(), rules).withColumn("address", address_of(F.col("url")))
     aliases = connected_components(links.select(address_of(F.col("url")), address_of(F.col("target"))))
@@ -62,7 +63,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
 
 
 def declared_aliases(pages: DataFrame) -> DataFrame:
-    """``url`` and ``target`` for every canonical link and refresh redirect in ``html``, outside comments and scripts."""
+    """``url`` and ``target`` for each canonical link and refresh redirect in ``html``, outside comments and scripts."""
     markup = F.regexp_replace("html", NOT_MARKUP, "")
     tags = pages.where(F.col("html").rlike("(?i)canonical|refresh")).select(
         "url", F.explode(F.regexp_extract_all(markup, F.lit(r"(?i)<(?:link|meta)\s[^<>]*+>"), 0)).alias("tag")
@@ -100,7 +101,7 @@ def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).select(ascii_lower(F.col("host")), "path", "verdict")
     rules = rules.toDF("suffix", "prefix", "ruling").dropna()
     most_labels = rules.agg(F.max(F.size(F.split("suffix", r"\.")))).first()[0] or 1
-    suffixes = F.array_distinct(F.array(*(F.substring_index("host", ".", -count) for count in range(1, most_labels + 1))))
+    suffixes = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1))))
     parsed = urls.select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     tried = parsed.select("url", "path", F.explode(suffixes).alias("domain"))
     fitted = tried.join(rules, F.expr("domain = suffix AND startswith(path, prefix)"), "left")
