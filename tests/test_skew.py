@@ -6,7 +6,6 @@ from tests import awkward
 from tests.comparison import assert_matches_statement
 from tests.faults import settings
 from viewcast.catalog import queries
-from viewcast.operators.traffic import MOST_ROWS_GATHERED
 
 CLUSTER_LIKE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -21,7 +20,7 @@ CLUSTER_LIKE = {
 def skewed_dir(tmp_path_factory):
     tables, hot = awkward.tables(), awkward.key("Hot")
     wide, lines = tables["traffic_wide"], tables["export_lines"]
-    wide += [(hot, *wide[i % 40][1:]) for i in range(MOST_ROWS_GATHERED + 1)]
+    wide += [(hot, *wide[i % 40][1:]) for i in range(201)]
     lines += [("hot.csv", 1, awkward.HEADER)] + [("hot.csv", no, hot + f",{no}" * awkward.N) for no in range(2, 200)]
     tables["page_daily"] += [(hot, awkward.DAYS[i % 140], i) for i in range(3000)]
     tables["view_revisions"] += [(1000 + i, hot, *row[2:]) for i, row in enumerate(tables["view_revisions"])]
@@ -43,6 +42,7 @@ def skewed_dir(tmp_path_factory):
         "page_series_health",
         "gap_interpolation",
         "weekly_decomposition",
+        "revisions_upsert",
         "language_totals_refresh",
         "densify_page_days",
         "sparse_language_trend",

@@ -1,6 +1,6 @@
 """Grouped operations that stay spread over many tasks even when one group holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,21 @@ def group(frame: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
     return frame.groupBy(*keys).agg(*map(F.expr, aggregates))
 
 
+def latest_by(keys: Collection[str], *order: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps each key's last row in the ``order`` of some columns, in which null comes first."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        rest = [name for name in rows.columns if name not in (*keys, *order)]
+        return rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("latest")).select(*keys, "latest.*")
+
+    return merge
+
+
+def sum_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds up each key's rows."""
+    return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by ``keys`` into a fixed number of partitions, ahead of work that costs much per byte.
 
@@ -27,12 +42,7 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
 
 def aggregate_vectors(
-    frame: DataFrame,
-    keys: Sequence[str],
-    vector: str,
-    width: int,
-    aggregates: dict[str, str],
-    spread_result: bool = False,
+    frame: DataFrame, keys: Sequence[str], vector: str, width: int, aggregates: dict[str, str]
 ) -> DataFrame:
     """Aggregate arrays of ``width`` cells position by position.
 
@@ -55,12 +65,8 @@ def aggregate_vectors(
     if keys and 0 < width <= LANES:
         return per_slice.drop("start")
     joined_up = "slice(flatten(sort_array(collect_list((start, {0}))).{0}), 1, {1}) AS {0}"
-    return group(
-        spread(per_slice, *keys) if spread_result else per_slice,
-        keys,
-        "nvl(max(n_rows), 0) AS n_rows",
-        *(joined_up.format(name, width) for name in aggregates),
-    )
+    arrays = (joined_up.format(name, width) for name in aggregates)
+    return group(per_slice, keys, "nvl(max(n_rows), 0) AS n_rows", *arrays)
 
 
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:

@@ -25,8 +25,11 @@ def top_pages(rows: DataFrame, count: int = TOP_PAGES) -> DataFrame:
 
 def leader_series(wide: WideTable) -> DataFrame:
     """Each language's most viewed row day by day, with its ``share`` of the language's views."""
-    filled = traffic.with_total(wide.rows).withColumn("views", F.expr(vectors.zero_filled("views")))
-    leaders = top_per_group(filled, ["language"], "total_views DESC, page NULLS LAST, views DESC", 1)
+    # Only the rows of the winning keys, one key per language, are sorted with their cells.
+    winners = F.broadcast(top_pages(wide.rows, 1).selectExpr("page AS winner"))
+    finalists = traffic.with_total(wide.rows.join(winners, F.expr("page <=> winner"), "semi"))
+    filled = finalists.withColumn("views", F.expr(vectors.zero_filled("views")))
+    leaders = top_per_group(filled, ["language"], "total_views DESC, views DESC", 1)
     sums = traffic.daily_sums(wide, "language").selectExpr("language", "views AS language_views")
     daily = traffic.by_day(leaders.join(sums, "language"), wide.days, "views", "language_views")
     return daily.selectExpr("language", "ds", "page", "views", "try_divide(views, language_views) AS share")

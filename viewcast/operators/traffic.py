@@ -7,23 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewcast.functions import vectors
-from viewcast.functions.page_keys import DEFAULT_SITE, language_of
-from viewcast.operators.grouping import aggregate_vectors, spread
+from viewcast.functions.page_keys import language_of
+from viewcast.operators.grouping import aggregate_vectors
+from viewcast.session import site_of
 from viewcast.sources.wide import WideTable
 
 SUM_OBSERVED = f"sum({vectors.or_zero('{cell}')})"
 COUNT_OBSERVED = f"count({vectors.observed('{cell}')})"
-# The most rows of one page that may be held in memory together.
-MOST_ROWS_GATHERED = 200
 
 
-def with_language(frame: DataFrame, only: Sequence[str] | None = None, site: str = DEFAULT_SITE) -> DataFrame:
-    """Add each page's ``language``; with ``only``, drop the rows of all other languages."""
-    tagged = frame.withColumn("language", language_of(F.col("page"), site))
+def with_language(frame: DataFrame, only: Sequence[str] | None = None, site: str | None = None) -> DataFrame:
+    """Add each page's ``language`` on ``site``, by default the session's; with ``only``, drop all other languages."""
+    tagged = frame.withColumn("language", language_of(F.col("page"), site or site_of(frame.sparkSession)))
     return tagged if only is None else tagged.where(F.col("language").isin(*only))
 
 
-def in_languages(wide: WideTable, only: Sequence[str] | None = None, site: str = DEFAULT_SITE) -> WideTable:
+def in_languages(wide: WideTable, only: Sequence[str] | None = None, site: str | None = None) -> WideTable:
     return WideTable(with_language(wide.rows, only, site), wide.days)
 
 
@@ -61,9 +60,9 @@ def positions_by(days: Sequence[date], period_of: Callable[[date], Hashable]) ->
     return periods
 
 
-def daily_sums(wide: WideTable, *keys: str, spread_result: bool = False) -> DataFrame:
+def daily_sums(wide: WideTable, *keys: str) -> DataFrame:
     """One row per group with ``n_pages`` and ``views``, its sum on each day. Missing cells count as 0."""
-    sums = aggregate_vectors(wide.rows, keys, "views", len(wide.days), {"views": SUM_OBSERVED}, spread_result)
+    sums = aggregate_vectors(wide.rows, keys, "views", len(wide.days), {"views": SUM_OBSERVED})
     return sums.withColumnRenamed("n_rows", "n_pages")
 
 
@@ -79,17 +78,14 @@ def mean_series(wide: WideTable, *keys: str) -> DataFrame:
 def merge_repeated_pages(wide: WideTable) -> WideTable:
     """One zero-filled row per non-null page, with the rows of a repeated page added up day by day.
 
-    The keys are counted first. If no page has many rows, rows are shuffled whole, which costs a third as much
-    as adding them up slice by slice on the map side.
+    Pages that have one row pass through. Only the others are aggregated, on the map side, however many rows they have.
     """
     named = wide.rows.where("page IS NOT NULL")
     keys = [name for name in named.columns if name != "views"]
-    if not named.groupBy("page").count().where(f"count > {MOST_ROWS_GATHERED}").isEmpty():
-        return WideTable(daily_sums(WideTable(named, wide.days), *keys, spread_result=True).drop("n_pages"), wide.days)
-    add = f"(sums, row) -> zip_with(sums, row, (sum, cell) -> sum + {vectors.or_zero('cell')})"
-    added = f"aggregate(slice(copies, 2, size(copies)), {vectors.zero_filled('copies[0]')}, {add}) AS views"
-    gathered = spread(named, *keys).groupBy(*keys).agg(F.expr("collect_list(views) AS copies"))
-    return WideTable(gathered.selectExpr(*keys, added), wide.days)
+    repeated = named.groupBy("page").count().where("count > 1")
+    single = named.join(repeated, "page", "anti").selectExpr(*keys, f"{vectors.zero_filled('views')} AS views")
+    added = daily_sums(WideTable(named.join(repeated, "page", "semi"), wide.days), *keys)
+    return WideTable(single.union(added.drop("n_pages")), wide.days)
 
 
 def fill_effect(wide: WideTable, *keys: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+from viewcast.functions.page_keys import DEFAULT_SITE
+
+SITE_SETTING = "spark.viewcast.site"
 SETTINGS = {
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -16,6 +19,11 @@ def builder(name: str = "viewcast") -> SparkSession.Builder:
     return SparkSession.builder.appName(name).config(map=SETTINGS)
 
 
+def site_of(spark: SparkSession) -> str:
+    """The host name that follows the language in the page keys of this session's tables."""
+    return spark.conf.get(SITE_SETTING, DEFAULT_SITE)
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
