@@ -8,7 +8,7 @@ from pytest import approx
 from tests import awkward
 from tests.comparison import select
 from tests.expected_series import column, rows_by, wide_pages
-from viewcast.operators import factors, similarity, traffic
+from viewcast.operators import clustering, distribution, factors, similarity, traffic
 from viewcast.plans.wide import audience, patterns, quality
 from viewcast.sources.tables import read_wide
 from viewcast.sources.wide import WideTable
@@ -40,6 +40,13 @@ def test_quantiles_are_within_their_rank_error(spark, tmp_path):
             assert (allowed == column(found[language], name)).any(axis=0).all()
 
 
+def test_quantiles_of_twenty_times_the_sketch_size_keep_their_rank_error(spark):
+    n = 20 * distribution.SKETCH_SIZE
+    rows = spark.range(n).selectExpr("'en' AS language", f"array(double(id), id * 7919 % {n}) AS views")
+    result = distribution.daily_quantiles(WideTable(rows, tuple(awkward.DAYS[:2]))).collect()
+    assert [(row.p50, row.p90, row.p99) for row in result] == [approx((0.5 * n, 0.9 * n, 0.99 * n), abs=0.001 * n)] * 2
+
+
 def test_factors_match_a_singular_value_decomposition(spark, data_dir):
     curves = np.log1p(np.nan_to_num(raw_cells(data_dir)).clip(min=0))
     _, strengths, directions = np.linalg.svd(curves - curves.mean(axis=1, keepdims=True))
@@ -85,6 +92,22 @@ def test_similar_pages_are_close_when_a_language_needs_many_blocks(spark, larger
     assert np.mean(shortfalls(result, larger_dir) <= 0.05) >= 0.9
 
 
+def test_small_families_of_loosely_similar_pages_are_found_among_hundreds_of_blocks(spark):
+    rng, n = np.random.default_rng(0), 2400
+    logs = 8 + 0.6**0.5 * rng.normal(size=(n // 4, 100)).repeat(4, axis=0) + 0.4**0.5 * rng.normal(size=(n, 100))
+    rows = pa.table({"page": [str(i) for i in range(n)], "language": ["en"] * n, "views": np.expm1(logs).tolist()})
+    wide = WideTable(spark.createDataFrame(rows), tuple(awkward.DAYS[:100]))
+    result = similarity.nearest_curves(wide, block_size=12).collect()
+    truth = np.sort(np.corrcoef(logs), axis=1)
+    assert len(result) == 3 * n
+    assert np.mean([row.correlation >= truth[int(row.page), -1 - row.rank] - 0.05 for row in result]) >= 0.9
+
+
+def test_a_poor_start_is_carried_on_until_the_clusters_are_full_and_settled(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(clustering, "_k_means", lambda profiles, k, seed: [[float(far)] * 7 for far in range(k)])
+    test_clusters_have_settled(spark, awkward_dir, tmp_path)
+
+
 def test_clusters_have_settled(spark, data_dir, tmp_path):
     expected = {}
     for page, series in wide_pages(data_dir).items():

@@ -1,5 +1,7 @@
 """Traffic curves as the rows of a matrix, with NaN for missing days."""
 
+import math
+
 import numpy as np
 
 # Residuals are averaged with weights that fall by 1/e over each of these numbers of days.
@@ -57,12 +59,20 @@ def completed(curves: np.ndarray, basis: np.ndarray) -> np.ndarray:
 
 def best_partners(unit: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """For each of the ``standardised`` curves, up to ``count`` others that correlate best: their rows and how well."""
-    rough = unit.astype(np.float32)
     partners = np.empty((len(unit), min(count, len(unit) - 1)), dtype=int)
     for start in range(0, len(unit), ROWS_PER_PRODUCT):
         rows = np.arange(start, min(start + ROWS_PER_PRODUCT, len(unit)))
-        correlations, taken = rough[rows] @ rough.T, rows
+        correlations, taken = unit[rows] @ unit.T, rows
         for place in range(partners.shape[1]):
             correlations[rows - start, taken] = -np.inf
             partners[rows, place] = taken = correlations.argmax(axis=1)
-    return partners, np.einsum("it,ipt->ip", unit, unit[partners]).clip(-1, 1)
+    return partners, np.einsum("it,ipt->ip", unit, unit[partners], dtype=float).clip(-1, 1)
+
+
+def nearest_direction(unit: np.ndarray, n_cells: int, seed: int) -> np.ndarray:
+    """One of at least ``n_cells`` cells for each curve. Each digit of it is the nearest of up to 256 directions."""
+    n_digits = max(math.ceil(math.log(n_cells, 256)), 1)
+    base = math.ceil(n_cells ** (1 / n_digits))
+    directions = np.random.default_rng(seed).standard_normal((n_digits, unit.shape[1], base), np.float32)
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+    return base ** np.arange(n_digits) @ (unit @ directions).argmax(axis=2)

@@ -15,8 +15,9 @@ from viewcast.sources.workspace import materialize
 
 N_CLUSTERS = 5
 WEEKDAYS = range(7)
-MAX_ATTEMPTS = 5
-# The clustering ends when no centre moves by more than this fraction of the profiles' standard deviation.
+# The share of pages that may be nearer to the mean of another cluster than to that of their own.
+MOST_UNSETTLED = 0.005
+# Spark's k-means ends when no centre moves by more than this fraction of the profiles' standard deviation.
 SETTLED = 5e-4
 
 
@@ -33,34 +34,41 @@ def weekday_profiles(wide: WideTable) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, k: int = N_CLUSTERS, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """Run k-means; return the pages with ``cluster`` and ``distance``, and each cluster's size and mean profile.
 
-    Clusters are numbered from the most workday-heavy to the most weekend-heavy.
+    Clusters are numbered from the most workday-heavy to the most weekend-heavy. Spark's k-means gives the start. Then
+    further steps are taken until no cluster is empty and no more than ``MOST_UNSETTLED`` of the pages would move.
     """
     profiles = materialize(profiles, "profiles")
     few = [row.profile for row in profiles.select("profile").distinct().take(k + 1)]
-    for attempt in range(MAX_ATTEMPTS):
-        centres = few if len(few) <= k else _k_means(profiles, k, seed + attempt, init_steps=2 + attempt)
-        assigned = _with_nearest(profiles, sorted(centres, key=lambda centre: sum(centre[5:])))
+    centres, tried = few if len(few) <= k else _k_means(profiles, k, seed), []
+    while centres not in tried:
+        tried.append(centres)
+        assigned = _with_nearest(profiles, sorted(centres, key=lambda centre: sum(centre[5:])), "cluster")
         means = aggregate_vectors(assigned, ["cluster"], "profile", len(WEEKDAYS), {"mean_profile": "avg({cell})"})
-        found = means.withColumnRenamed("n_rows", "n_pages").toArrow()
-        # An unlucky start can leave a cluster without pages.
-        if found.num_rows == min(k, len(few)):
-            break
-    clusters = profiles.sparkSession.createDataFrame(found)
-    pages = assigned.join(F.broadcast(clusters), "cluster")
-    return pages.selectExpr("page", "profile", "cluster", f"{_distance_to('mean_profile')} AS distance"), clusters
+        found = means.withColumnRenamed("n_rows", "n_pages").toArrow().sort_by("cluster")
+        centres = found["mean_profile"].to_pylist()
+        reassigned = _with_nearest(assigned, centres, "nearest")
+        if len(centres) < min(k, len(few)):
+            centres.append(reassigned.orderBy(F.desc("gap"), "page").first().profile)
+        elif reassigned.where("nearest != cluster").count() <= MOST_UNSETTLED * sum(found["n_pages"].to_pylist()):
+            clusters = profiles.sparkSession.createDataFrame(found)
+            distance = f"{_distance_to('mean_profile')} AS distance"
+            pages = assigned.join(F.broadcast(clusters), "cluster").selectExpr("page", "profile", "cluster", distance)
+            return pages, clusters
+    raise RuntimeError(f"the profiles differ too little to settle into {k} clusters")
 
 
-def _k_means(profiles: DataFrame, k: int, seed: int, init_steps: int) -> list[list[float]]:
+def _k_means(profiles: DataFrame, k: int, seed: int) -> list[list[float]]:
     points = profiles.select(array_to_vector("profile").alias("features"))
     (scale,) = profiles.selectExpr(f"sqrt({' + '.join(f'var_pop(profile[{day}])' for day in WEEKDAYS)})").first()
-    model = KMeans(k=k, seed=seed, initSteps=init_steps, maxIter=300, tol=SETTLED * scale).fit(points)
+    model = KMeans(k=k, seed=seed, maxIter=300, tol=SETTLED * scale).fit(points)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 
-def _with_nearest(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
+def _with_nearest(profiles: DataFrame, centres: list[list[float]], name: str) -> DataFrame:
+    """Add the number of the nearest centre under that ``name``, and the ``gap`` to it."""
     distances = f"transform(from_json('{centres}', 'array<array<double>>'), centre -> {_distance_to('centre')})"
-    measured = profiles.withColumn("distances", F.expr(distances))
-    return measured.selectExpr(*profiles.columns, "int(array_position(distances, array_min(distances))) - 1 AS cluster")
+    measured = profiles.withColumn("distances", F.expr(distances)).withColumn("gap", F.array_min("distances"))
+    return measured.withColumn(name, F.expr("int(array_position(distances, gap)) - 1")).drop("distances")
 
 
 def _distance_to(centre: str) -> str:

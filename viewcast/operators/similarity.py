@@ -1,37 +1,33 @@
 """Find, within each language, the pages whose traffic curves are most alike.
 
-Pages are only ever compared inside blocks of bounded size, by one matrix product per block, and only each
-page's best partners leave the task. The work thus grows with the number of pages, not with its square.
-
-* Every page lies in one block drawn at random from its language. This guarantees partners, and gives
-  the exact answer for a language that fits into a block.
-* The pages of larger languages are also sorted by several random-hyperplane signatures and cut into
-  blocks in each of these orders, which brings similar curves together. Equal signatures are divided
-  among blocks like any others, so a crowd of near copies makes no block larger.
+Pages are only ever compared inside blocks of bounded size, by one matrix product per block, and only each page's best
+partners leave the task. A sweep deals all pages of a language into blocks. The first deals at random, which gives
+every page partners. Later ones deal by the nearest of a fresh set of random directions (cross-polytope hashing),
+which brings similar curves together.
+
+How many sweeps suffice depends on the data, so it is measured: the true partners of an audit sample are found by one
+scan, and sweeps are added until the result is close enough for that sample.
 """
 
+import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewcast.functions.batched import batched, to_numpy
+from viewcast.functions.batched import batched
 from viewcast.kernels import curves
-from viewcast.operators import factors, traffic
+from viewcast.operators import traffic
 from viewcast.operators.grouping import spread, top_per_group
 from viewcast.sources.wide import WideTable
 from viewcast.sources.workspace import materialize
 
-BLOCK_SIZE = 8192
-SIGNATURE_BITS = 40
-# Every doubling of the blocks gets one more sort order, and each order shuffles the curves once more.
-MOST_ORDERS = 12
-# Hyperplanes are drawn within the span of this many shared patterns; outside it curves are mostly noise.
-SIGNATURE_PATTERNS = 32
+BLOCK_SIZE = 4096
+AUDIT_PAGES = 1000
+PAIRS = "page string, language string, similar_page string, correlation double"
 
 
 def varying_pages(wide: WideTable) -> DataFrame:
@@ -39,63 +35,104 @@ def varying_pages(wide: WideTable) -> DataFrame:
     return traffic.merge_repeated_pages(wide).rows.where("greatest(array_min(views), 0) < array_max(views)")
 
 
-def nearest_curves(wide: WideTable, count: int = 3, block_size: int = BLOCK_SIZE, seed: int = 0) -> DataFrame:
-    """For each page, the ``count`` others of its language whose ln(1 + views) correlates best with its own."""
-    pages = materialize(varying_pages(wide), "pages")
-    sizes = dict(pages.groupBy("language").count().collect())
-    n_blocks = {language: -(-size // block_size) for language, size in sizes.items() if size > block_size}
-    blocks_of_language = F.coalesce(*(F.when(F.col("language") == code, n) for code, n in n_blocks.items()), F.lit(1))
-    drawn = pages.withColumn("group", F.concat_ws("/", "language", F.pmod(F.xxhash64("page"), blocks_of_language)))
-
-    def partners(ordered: DataFrame) -> DataFrame:
-        search = partial(_best_in_blocks, count=count, block_size=block_size)
-        return ordered.mapInArrow(search, "page string, language string, similar_page string, correlation double")
-
-    found = partners(spread(drawn, "group").sortWithinPartitions("group", "page"))
-    if n_blocks:
-        n_orders = min(2 + max(n_blocks.values()).bit_length(), MOST_ORDERS)
-        signed = _with_signatures(WideTable(pages.where(F.col("language").isin(*n_blocks)), wide.days), n_orders, seed)
-        order = ("group", "signature", "page")
-        found = found.union(partners(signed.repartitionByRange(*order).sortWithinPartitions(*order)))
-        found = found.groupBy("page", "language", "similar_page").agg(F.max("correlation").alias("correlation"))
-    ranked = top_per_group(found, ["page"], "correlation DESC, similar_page", count)
-    return ranked.select("page", "rank", "language", "similar_page", "correlation")
+def nearest_curves(
+    wide: WideTable, count: int = 3, block_size: int = BLOCK_SIZE, tolerance: float = 0.05, share: float = 0.9
+) -> DataFrame:
+    """For each page, ``count`` others of its language whose ln(1 + views) correlates best with its own.
+
+    In each language, at least ``share`` of the correlations are within ``tolerance`` of the true one of their rank:
+    the audit must exceed that share by three standard errors. Raises if many times the work of comparing all pairs
+    does not get there.
+    """
+
+    def standardise(views):
+        return {"curve": curves.standardised(np.array(views))}
+
+    unit_curve = batched(standardise, "curve array<float>", "views")["curve"].alias("curve")
+    pages = materialize(varying_pages(wide).select("page", "language", unit_curve), "curves")
+    n_blocks = {language: -(-size // block_size) for language, size in pages.groupBy("language").count().collect()}
+    drawn = pages.withColumn("blocks", F.array(F.pmod(F.xxhash64("page"), _by_language(n_blocks))))
+    best = _ranked(_partners(drawn, count, block_size), count)
+
+    # In a language of one block every pair has met.
+    unsure = {language: n for language, n in n_blocks.items() if n > 1}
+    audit = _audit(pages, list(unsure), count) if unsure else None
+    required, done = min(share + 3 * math.sqrt(share * (1 - share) / AUDIT_PAGES), 1), 0
+    while unsure:
+        if done > 16 * max(unsure.values()):
+            raise RuntimeError(f"{done} sweeps did not find close enough partners in {sorted(unsure)}")
+        sweeps = range(done, done + max(done // 2, 4))
+        hashed = materialize(_hashed(pages, unsure, sweeps), "hashed-curves")
+        found = best.drop("rank").union(_partners(hashed, count, block_size))
+        distinct = found.groupBy("page", "language", "similar_page").agg(F.max("correlation").alias("correlation"))
+        best, done = materialize(_ranked(distinct, count), "partners"), sweeps.stop
+        is_close = (F.col("correlation") >= F.col("truth") - tolerance).cast("int")
+        reached = dict(best.join(audit, ["page", "rank"]).groupBy("language").agg(F.avg(is_close)).collect())
+        unsure = {language: n for language, n in unsure.items() if reached[language] < required}
+    return best
+
+
+def _by_language(numbers: dict[str, int]) -> Column:
+    return F.coalesce(*(F.when(F.col("language") == code, number) for code, number in numbers.items()), F.lit(1))
+
 
+def _hashed(pages: DataFrame, n_blocks: dict[str, int], sweeps: range) -> DataFrame:
+    """The pages of those languages with their block in each of the sweeps."""
 
-def _with_signatures(pages: WideTable, n_orders: int, seed: int) -> DataFrame:
-    patterns = factors.principal_patterns(pages, SIGNATURE_PATTERNS, curves.standardised)
-    mixes = np.random.default_rng(seed).normal(size=(n_orders * SIGNATURE_BITS, len(patterns.loadings)))
-    planes = mixes @ patterns.loadings
-    through_the_middle = planes @ patterns.mean_curve
+    def deal_curves(units, sizes):
+        units, blocks = np.array(units, np.float32), np.empty((len(sizes), len(sweeps)), int)
+        for size in np.unique(sizes):
+            dealt = [curves.nearest_direction(units[sizes == size], int(size), sweep) for sweep in sweeps]
+            blocks[sizes == size] = np.transpose(dealt)
+        return {"blocks": blocks}
 
-    def sign_curves(views):
-        sides = curves.standardised(np.array(views)) @ planes.T > through_the_middle
-        return {"signatures": sides.reshape(-1, n_orders, SIGNATURE_BITS) @ (1 << np.arange(SIGNATURE_BITS))}
+    dealt = batched(deal_curves, "blocks array<bigint>", "curve", _by_language(n_blocks), cells_per_call=2_000_000)
+    return pages.where(F.col("language").isin(*n_blocks)).withColumn("blocks", dealt["blocks"])
 
-    signed = pages.rows.withColumn("signed", batched(sign_curves, "signatures array<bigint>", "views"))
-    orders = signed.selectExpr(*pages.rows.columns, "posexplode(signed.signatures) AS (order, signature)")
-    return orders.withColumn("group", F.concat_ws("/", "language", "order"))
 
+def _partners(dealt: DataFrame, count: int, block_size: int) -> DataFrame:
+    """Each page's best partners in each of its ``blocks``. A block that attracts a crowd is split at random."""
+    block = ["language", "sweep", "block"]
+    placed = dealt.selectExpr("*", "hash(page, blocks) AS draw", "posexplode(blocks) AS (sweep, block)").drop("blocks")
+    crowded = placed.groupBy(*block).agg(F.ceil(F.count("*") / block_size).alias("n_parts")).where("n_parts > 2")
+    parts = placed.join(crowded, block, "left").withColumn("part", F.expr("pmod(hash(draw, sweep), nvl(n_parts, 1))"))
 
-def _best_in_blocks(batches: Iterator[pa.RecordBatch], count: int, block_size: int) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches, block_size):
-        partners, correlations = curves.best_partners(curves.standardised(np.array(to_numpy(block["views"]))), count)
-        pairs = block.select(["page", "language"]).take(np.arange(len(block)).repeat(partners.shape[1]))
-        pairs = pairs.append_column("similar_page", block["page"].take(partners.ravel()))
-        yield pairs.append_column("correlation", pa.array(correlations.ravel()))
+    def best_in_block(rows: pa.Table) -> pa.Table:
+        partners, correlations = curves.best_partners(_matrix(rows["curve"].combine_chunks()), count)
+        pairs = rows.select(["page", "language"]).take(np.arange(len(rows)).repeat(partners.shape[1]))
+        pairs = pairs.append_column("similar_page", rows["page"].take(partners.ravel()))
+        return pairs.append_column("correlation", pa.array(correlations.ravel()))
 
+    return spread(parts, *block, "part").groupBy(*block, "part").applyInArrow(best_in_block, PAIRS)
 
-def _blocks(batches: Iterator[pa.RecordBatch], block_size: int) -> Iterator[pa.RecordBatch]:
-    """Cut rows sorted by ``group`` into blocks of one group. A remainder of under half a block joins the last."""
-    pending = []
+
+def _ranked(pairs: DataFrame, count: int) -> DataFrame:
+    ranked = top_per_group(pairs, ["page"], "correlation DESC, similar_page", count)
+    return ranked.select("page", "rank", "language", "similar_page", "correlation")
+
+
+def _audit(pages: DataFrame, languages: list[str], count: int) -> DataFrame:
+    """``page``, ``rank`` and the true correlation ``truth`` for ``AUDIT_PAGES`` pages of each language, whose curves
+    travel with the tasks."""
+    scans = []
+    for language in languages:
+        own = pages.where(F.col("language") == language)
+        sample = own.orderBy(F.xxhash64("page")).limit(AUDIT_PAGES).toArrow().combine_chunks().to_batches()[0]
+        scans.append(own.mapInArrow(partial(_best_for_sample, sample=sample, count=count), "page string, truth double"))
+    return materialize(top_per_group(reduce(DataFrame.union, scans), ["page"], "truth DESC", count), "audit")
+
+
+def _best_for_sample(batches: Iterator[pa.RecordBatch], sample: pa.RecordBatch, count: int) -> Iterator[pa.RecordBatch]:
+    names, units = sample["page"].to_pylist(), _matrix(sample["curve"])
+    rows, best = {name: row for row, name in enumerate(names)}, np.full((len(names), count), -np.inf)
     for batch in batches:
-        ends = pc.run_end_encode(batch["group"]).run_ends.to_pylist()
-        for start, end in zip([0, *ends], ends):
-            if pending and pending[0]["group"][0] != batch["group"][start]:
-                yield pending.pop()
-            rows = pa.concat_batches([*pending, batch[start:end]])
-            while len(rows) > 1.5 * block_size:
-                yield rows[:block_size]
-                rows = rows[block_size:]
-            pending = [rows]
-    yield from pending
+        correlations = units @ _matrix(batch["curve"]).T
+        for column, name in enumerate(batch["page"].to_pylist()):
+            if name in rows:
+                correlations[rows[name], column] = -np.inf
+        best = np.partition(np.hstack([best, correlations], dtype=np.float32), -count, axis=1)[:, -count:]
+    yield pa.record_batch({"page": sample["page"].take(np.arange(best.size) // count), "truth": best.ravel().tolist()})
+
+
+def _matrix(unit_curves: pa.ListArray) -> np.ndarray:
+    return unit_curves.flatten().to_numpy().reshape(len(unit_curves), -1)
