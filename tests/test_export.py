@@ -12,6 +12,7 @@ from tests import awkward, brute_force
 from tests.comparison import assert_matches_statement, select
 from tests.expected_series import grouped, paired
 from tests.faults import settings, stop_before_commit
+from tests.plan_log import recorded_plans
 from viewcast.functions import csv_fields
 from viewcast.plans.export import loading, study
 from viewcast.sources import export
@@ -42,6 +43,30 @@ def test_profile_and_its_deliveries(spark, tmp_path):
     assert spark.read.parquet(f"{out}/preview").count() == 5
 
 
+def text_scans(plans):
+    return sum(plan.count("FileScan text") for plan in plans if "CollectLimit 1" not in plan)
+
+
+def test_blank_very_long_and_header_like_lines_are_loaded(spark, tmp_path):
+    header = "Page,2016-01-01,2016-01-02"
+    (tmp_path / "views.csv").write_text("\n".join([header, "x,1,2", "   ", "", "y" + ",3" * 21_000, header]))
+    with recorded_plans() as plans:
+        profile = loading.load_and_profile(spark, f"{tmp_path}/views.csv", f"{tmp_path}/out")
+    assert [row[2:] for row in sorted(profile.collect())] == [("string", 4, 0), ("string", 4, 1), ("string", 4, 1)]
+    loaded = sorted(",".join(row) for row in spark.read.parquet(f"{tmp_path}/out/loaded").collect())
+    assert loaded == ["   ,0,0", header, "x,1,2", "y,3,3"] and text_scans(plans) == 2
+
+
+def test_the_quarantine_tells_the_file_and_number_of_each_line(spark, tmp_path):
+    header = "Page,2016-01-01,2016-01-02"
+    bad = [("a é+1.csv", 4, header), ("a é+1.csv", 120_007, "far,1"), ("headless.csv", 2, "   ")]
+    lines = [("a é+1.csv", 1, header), ("a é+1.csv", 2, "x,1,2"), *bad]
+    with recorded_plans() as plans, settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        study.export_language_trends(spark, awkward.write_tables(tmp_path, export_lines=lines), f"{tmp_path}/out")
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    assert sorted(quarantine.drop("reason").collect()) == bad and text_scans(plans) == 1
+
+
 def test_splitting_undoes_a_csv_writer(spark):
     rng, cases = np.random.default_rng(0), []
     for _ in range(500):
@@ -75,7 +100,7 @@ def test_files_with_different_headers_are_not_loaded(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Page,2016-01-01\nx,1\n")
     (tmp_path / "b.csv").write_text("Page,2016-01-02\ny,1\n")
     with pytest.raises(ValueError, match="share one header"):
-        export.read_export(spark, str(tmp_path))
+        export.scan_export(spark, str(tmp_path), lambda lines, header: lines)
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
@@ -92,13 +117,13 @@ def test_long_table_survives_a_stop_and_a_repeat(spark, awkward_dir, tmp_path):
     for _ in range(2):
         result = loading.export_to_long_table(spark, awkward_dir, str(tmp_path))
         assert_matches_statement(result, "export_to_long_table", awkward_dir)
-    assert {path.name for path in tmp_path.glob("views/*/month=*")} == {
+    assert {path.name for path in tmp_path.glob("views/*/*/month=*")} == {
         f"month=2016-{month:02}-01" for month in range(6, 11)
     }
     bad = select(
         awkward_dir, "SELECT file_name, line_no, reason, line_text FROM export_verdicts WHERE reason IS NOT NULL"
     )
-    assert sorted(spark.read.parquet(f"{tmp_path}/quarantine/*").collect()) == sorted(bad)
+    assert sorted(spark.read.parquet(f"{tmp_path}/quarantine/1/*").collect()) == sorted(bad)
 
 
 def test_whole_study(spark, tmp_path):
@@ -110,7 +135,10 @@ def test_whole_study(spark, tmp_path):
     language = "regexp_extract(page, '([a-z]{2}).pedia.example', 1)"
     means = grouped(folder, f"SELECT {language}, ds, avg(ifnull(views, 0)) FROM export_cells GROUP BY ALL")
     studied = {code: means[code] for code in ("en", "es", "zh")}
-    for series, (row,) in paired(study.export_forecast_accuracy(spark, folder, str(out)), studied, "language"):
+    with recorded_plans() as plans:
+        result = study.export_forecast_accuracy(spark, folder, str(out))
+    assert text_scans(plans) == 1
+    for series, (row,) in paired(result, studied, "language"):
         assert row.status == series.status(holdout=100)
         if row.status == "ok":
             d = np.diff(np.log(series.y))

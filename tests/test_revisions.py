@@ -5,7 +5,7 @@ import numpy as np
 from tests import awkward
 from tests.comparison import assert_matches_statement, select
 from tests.expected_series import Series, assert_best_fit, paired
-from tests.faults import stop_before_commit
+from tests.faults import rows_written, stop_before_commit
 from viewcast.plans.revisions import refresh
 from viewcast.plans.revisions.tables import DailyViews, LanguageTotals, PageModels
 from viewcast.sources.tables import read_table
@@ -23,6 +23,8 @@ def test_daily_views_ignore_the_order_and_repetition_of_batches(spark, awkward_d
     for name, batch in newest_first_and_repeated(spark, awkward_dir):
         table.revise(name, batch)
     assert_matches_statement(table.read(), "revisions_upsert", awkward_dir)
+    table.revise("single", read_table(spark, awkward_dir, "view_revisions").where("revision_id = 200"))
+    assert rows_written(tmp_path / "daily_views", "single") == 1
 
 
 def test_totals_ignore_the_order_and_repetition_of_batches(spark, awkward_dir, tmp_path):
@@ -42,7 +44,7 @@ def test_totals_resume_after_a_stop_between_their_two_tables(spark, awkward_dir,
 
 
 def test_model_refresh_refits_only_the_newest_batch(spark, data_dir, tmp_path):
-    with stop_before_commit("models", "up_to_"):
+    with stop_before_commit("models", 1):
         refresh.page_model_refresh(spark, data_dir, str(tmp_path))
     before = {row.page: row.mu for row in PageModels(spark, str(tmp_path)).read().collect()}
 
@@ -68,17 +70,21 @@ def test_model_refresh_refits_only_the_newest_batch(spark, data_dir, tmp_path):
             assert_best_fit(np.log1p(series.y), row)
 
 
-def test_a_later_refresh_refits_the_pages_of_all_corrections_since(spark, tmp_path):
-    rng = np.random.default_rng(0)
-    daily = [(page, day, views) for page in "abc" for day, views in zip(awkward.DAYS, awkward.traffic(rng, 50))]
-    corrections = [(1, "a", awkward.DAYS[3], 9, datetime(2016, 11, 5))]
+def test_a_resumed_refresh_equals_a_fresh_one(spark, tmp_path):
+    rng, days = np.random.default_rng(0), awkward.DAYS
+    daily = [(page, day, views) for page in "abcd" for day, views in zip(days[:140], awkward.traffic(rng, 50))]
+    corrections = [(5, "a", days[144], 9, datetime(2016, 11, 30))]
 
-    def refitted():
+    def run(out_dir):
         folder = awkward.write_tables(tmp_path, page_daily=daily, view_revisions=corrections)
-        models = refresh.page_model_refresh(spark, folder, f"{tmp_path}/out").collect()
-        assert len(models) == 3
-        return {row.page for row in models if row.refitted}
+        return sorted(refresh.page_model_refresh(spark, folder, f"{tmp_path}/{out_dir}").collect())
 
-    assert refitted() == {"a"}
-    corrections.append((2, "b", awkward.DAYS[3], 9, datetime(2016, 10, 30)))
-    assert refitted() == {"b"}
+    with stop_before_commit("models", 1):
+        run("resumed")
+    corrections.append((6, "b", days[3], 9, datetime(2016, 12, 1)))
+    assert [(row.n_days, row.refitted) for row in run("resumed")] == [(145, False), (140, True), *[(140, False)] * 2]
+
+    corrections += [(7, "c", days[3], 9, datetime(2016, 12, 2)), (1, "d", days[3], 9, datetime(2016, 10, 30))]
+    resumed = run("resumed")
+    assert [row.refitted for row in resumed] == [False, True, True, False] and resumed == run("fresh")
+    assert rows_written(tmp_path / "resumed/models", 2) == 2

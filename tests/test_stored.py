@@ -4,42 +4,67 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.faults import stop_before_commit
-from viewcast.sources import workspace
-from viewcast.sources.stored import BY_MONTH, AppendTable, SnapshotTable, UpsertTable
+from tests.faults import rows_written, stop_before_commit
+from viewcast.operators.grouping import sum_by
+from viewcast.sources import stored, workspace
+from viewcast.sources.stored import BY_MONTH, Batches, SnapshotTable, StoredTable
 
 SCHEMA = "ds date, views bigint"
 JANUARY, FEBRUARY = date(2016, 1, 5), date(2016, 2, 5)
 
 
+def row(spark, day, views):
+    return spark.sql(f"SELECT DATE '{day}' AS ds, {views}L AS views")
+
+
 def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path):
-    table = AppendTable(spark, f"{tmp_path}/table", SCHEMA)
-    rows = spark.createDataFrame([(JANUARY, 1)], SCHEMA)
+    table, rows = StoredTable(spark, f"{tmp_path}/table", SCHEMA), row(spark, JANUARY, 1)
     with stop_before_commit("table", "first"):
-        table.append("first", rows)
+        table.add("first", rows)
     assert not table.has("first") and table.read().isEmpty()
-    for batch in ("first", "first", "second"):
-        table.append(batch, rows)
+    for batch in ("second", "first", "first", "second"):
+        table.add(batch, rows)
     assert table.read().collect() == [(JANUARY, 1)] * 2
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, BY_MONTH)
-    table.replace("z", (), spark.createDataFrame([(JANUARY, 1), (FEBRUARY, 2)], SCHEMA))
+def test_a_batch_writes_its_own_rows_and_readers_merge_them(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, BY_MONTH, sum_by("ds"))
+    table.add("z", row(spark, JANUARY, 1).union(row(spark, FEBRUARY, 2)))
     before = table.read()
-    touched = table.upsert("a", spark.createDataFrame([(FEBRUARY, 3)], SCHEMA), lambda stored, new: stored.union(new))
-    assert touched == {"2016-02-01"} and [path.name for path in tmp_path.glob("*-a/month=*")] == ["month=2016-02-01"]
-    assert sorted(table.read().collect()) == [(JANUARY, 1), (FEBRUARY, 2), (FEBRUARY, 3)]
+    table.add("a", row(spark, FEBRUARY, 3))
+    assert rows_written(tmp_path, "a") == 1
+    assert sorted(table.read().collect()) == [(JANUARY, 1), (FEBRUARY, 5)]
     assert sorted(before.collect()) == [(JANUARY, 1), (FEBRUARY, 2)]
-    assert table.superseded() == {str(path) for path in tmp_path.glob("*-z/month=2016-02-01")}
-    table.replace("emptied", touched, before.limit(0))
-    assert table.read().collect() == [(JANUARY, 1)]
+    assert len(table.read({"2016-01-01", "2016-03-01"}).inputFiles()) == 1
+
+
+def test_folding_keeps_the_content_and_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "FOLD", 3)
+    table = StoredTable(spark, f"{tmp_path}/table", SCHEMA, BY_MONTH, sum_by("ds"))
+    for number, n_files in enumerate([1, 2, 1, 2, 3, 2, 3, 4, 1, 2], start=1):
+        if number == 9:
+            with stop_before_commit("table", 9):
+                table.add(9, row(spark, JANUARY, 9))
+        table.add(number, row(spark, JANUARY, number))
+        assert len(table.read().inputFiles()) == n_files
+    table.add(2, row(spark, JANUARY, 2))
+    assert table.read().collect() == [(JANUARY, 55)]
+
+
+def test_a_long_history_is_never_listed(spark, tmp_path, monkeypatch):
+    for number in range(1, 2001):
+        (tmp_path / f"{number}/attempt-{number}/{stored.MARKER}").mkdir(parents=True)
+    seen, matches = [], Batches._matches
+    monkeypatch.setattr(Batches, "_matches", lambda *given: seen.extend(found := matches(*given)) or found)
+    table = StoredTable(spark, str(tmp_path), SCHEMA)
+    assert table.count() == 2000 and table.read().isEmpty() and len(seen) < 60
+    assert len(table.live_batches(105_000)) < 20
 
 
 def test_a_snapshot_shows_its_latest_batch(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), SCHEMA)
     for batch in (9, 10, 9):
-        table.publish(batch, spark.createDataFrame([(JANUARY, batch)], SCHEMA))
+        table.add(batch, row(spark, JANUARY, batch))
     assert table.read().collect() == [(JANUARY, 10)]
 
 

@@ -1,20 +1,46 @@
+import shutil
 from datetime import date, datetime
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
 from tests import awkward
 from tests.comparison import assert_matches_statement, select
 from tests.expected_series import Series, assert_best_fit, column, expected_levels, paired, watched_pages
-from tests.faults import stop_before_commit
+from tests.faults import rows_written, stop_before_commit
 from viewcast.plans.pages.inputs import MONITORING_START
 from viewcast.sources import export
 from viewcast.sources.stored import BY_DAY
 from viewcast.sources.tables import SCHEMAS, read_table
 from viewcast.streaming import backfill
-from viewcast.streaming.export_loader import ExportLoader, landing_files, restored_files
-from viewcast.streaming.feed_jobs import DailyPageViews, SurgeAlerts
+from viewcast.streaming.export_loader import ExportLoader, landing_files
+from viewcast.streaming.feed_jobs import DailyPageViews, MonthlyTopPages, SurgeAlerts
+from viewcast.streaming.monitoring import ForecastMonitor
+
+
+def growing_table(data_dir, name, folder, n_files):
+    """Copy a data folder with most of one table as ``n_files`` files. The returned function adds the rest as one more.
+
+    Export files arrive whole, and the days on which models are fitted are there from the start.
+    """
+    shutil.copytree(data_dir, folder, ignore=shutil.ignore_patterns(f"{name}.*"), dirs_exist_ok=True)
+    folder.chmod(0o700)
+    rows, target = pq.read_table(f"{data_dir}/{name}.parquet"), folder / f"{name}.parquet"
+    draws = np.arange(len(rows))
+    if name == "export_lines":
+        draws = np.unique(rows["file_name"], return_inverse=True)[1]
+    if name == "page_daily":
+        draws *= rows["ds"].to_numpy() >= MONITORING_START
+    target.mkdir()
+
+    def write(number):
+        pq.write_table(rows.filter(draws % (n_files + 1) == number), target / f"part {number}.parquet")
+
+    for number in range(n_files):
+        write(number)
+    return lambda: write(n_files)
 
 
 @pytest.mark.parametrize(
@@ -33,6 +59,37 @@ def test_a_stopped_stream_resumes_without_loss_or_doubling(spark, awkward_dir, t
     assert_matches_statement(query(spark, awkward_dir, str(tmp_path)), query.__name__, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("query", "table", "n_files"),
+    [
+        (backfill.stream_daily_page_views, "view_log", 1),
+        (backfill.stream_language_daily_mean, "view_log", 2),
+        (backfill.stream_top_pages, "view_log", 3),
+        (backfill.stream_surge_alerts, "view_log", 1),
+        (backfill.stream_export_files, "export_lines", 1),
+    ],
+)
+def test_a_file_that_arrives_between_runs_is_taken_in(spark, awkward_dir, tmp_path, query, table, n_files):
+    add_the_rest = growing_table(awkward_dir, table, tmp_path, n_files)
+    query(spark, str(tmp_path), f"{tmp_path}/job")
+    add_the_rest()
+    with stop_before_commit("input", 1):
+        query(spark, str(tmp_path), f"{tmp_path}/job")
+    assert_matches_statement(query(spark, str(tmp_path), f"{tmp_path}/job"), query.__name__, awkward_dir)
+
+
+@pytest.mark.parametrize("n_files", [1, 2, 3])
+def test_a_replay_takes_every_row_once_from_any_number_of_files(spark, awkward_dir, tmp_path, monkeypatch, n_files):
+    monkeypatch.setattr(backfill, "MOST_FILES_PER_BATCH", 2)
+    add_the_rest = growing_table(awkward_dir, "page_daily", tmp_path, n_files)
+    backfill.replay(spark, str(tmp_path), "page_daily", f"{tmp_path}/job")
+    add_the_rest()
+    for _ in range(2):
+        backfill.replay(spark, str(tmp_path), "page_daily", f"{tmp_path}/job")
+    delivered = spark.read.parquet(f"{tmp_path}/job/input/*/*/files")
+    assert delivered.count() == read_table(spark, awkward_dir, "page_daily").count()
+
+
 def test_late_records_update_and_withdraw_an_alert(spark, tmp_path):
     job, landing = SurgeAlerts(spark, f"{tmp_path}/job"), f"{tmp_path}/landing"
 
@@ -49,18 +106,55 @@ def test_late_records_update_and_withdraw_an_alert(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_a_late_record_rewrites_only_its_own_day(spark, tmp_path):
+def test_a_late_record_writes_only_its_own_day(spark, tmp_path):
     job, arrival = DailyPageViews(spark, str(tmp_path), BY_DAY), datetime(2016, 3, 1)
     records = [(day, "page", datetime(2016, 1, day), 10, arrival) for day in (1, 2)]
     for batch_id, rows in enumerate([records, [(3, "page", datetime(2016, 1, 1, 23), 5, arrival)]]):
         job.process(spark.createDataFrame(rows, SCHEMAS["view_log"]), batch_id)
     assert sorted(job.read().collect()) == [("page", date(2016, 1, 1), 15, 2), ("page", date(2016, 1, 2), 10, 1)]
-    assert [path.name for path in tmp_path.glob("daily_views/*-1/day=*")] == ["day=2016-01-01"]
+    assert [path.name for path in tmp_path.glob("daily_views/*/*-1/day=*")] == ["day=2016-01-01"]
+
+
+def test_a_batch_of_one_record_writes_one_row_of_each_large_table(spark, tmp_path):
+    def records(*rows):
+        return spark.createDataFrame([(0, *row, datetime(2016, 3, 1)) for row in rows], SCHEMAS["view_log"])
+
+    days = {datetime(2016, 1, 5): 22, datetime(2016, 1, 20): 500}
+    history = records(*((f"page {n}", day, views + n) for n in range(40) for day, views in days.items()))
+    alerts, top = SurgeAlerts(spark, f"{tmp_path}/surges"), MonthlyTopPages(spark, f"{tmp_path}/top", count=2)
+    for job in (alerts, top):
+        job.process(history, 0)
+        job.process(records(("page 0", datetime(2016, 1, 20), 77)), 1)
+    tables = ("surges/daily_views", "surges/alerts", "top/monthly_views")
+    assert [rows_written(tmp_path / table, 1) for table in tables] == [1, 1, 1] and alerts.read().count() == 40
+    assert column(sorted(top.read().collect()), "page") == ["page 39", "page 0"]
+    top.process(records(("page 39", datetime(2016, 1, 20), -100)), 2)
+    assert column(sorted(top.read().collect()), "page") == ["page 0", "page 38"]
+
+
+def test_the_monitor_takes_a_page_up_at_its_last_unchanged_day(spark, tmp_path):
+    counts = awkward.traffic(np.random.default_rng(0), 50)
+    daily = [(page, day, views) for page in "ab" for day, views in zip(awkward.DAYS, counts)]
+    rows = read_table(spark, awkward.write_tables(tmp_path, page_daily=daily), "page_daily")
+    job = ForecastMonitor(spark, f"{tmp_path}/job", awkward.DAYS[40])
+    job.fit(rows)
+    job.process(job.prepare(rows), 0)
+    before, months_read, read = sorted(job.read().collect()), [], job.scores.read
+    job.scores.read = lambda months=None: months_read.append(months) or read(months)
+    job.process(rows.where(f"page = 'a' AND ds = '{awkward.DAYS[-3]}'"), 1)
+    assert rows_written(tmp_path / "job/scores", 1) == 3 and months_read == [{"2016-10-01"}]
+    assert column(sorted(job.read().collect()), "forecast") == approx(column(before, "forecast"))
 
 
 def test_monitor_scores_days_as_a_batch_filter_would(spark, data_dir, tmp_path):
-    with stop_before_commit("scores", 1):
-        backfill.stream_forecast_errors(spark, data_dir, str(tmp_path))
+    def run():
+        return backfill.stream_forecast_errors(spark, str(tmp_path), f"{tmp_path}/job")
+
+    add_the_rest = growing_table(data_dir, "page_daily", tmp_path, 2)
+    for table in ("scores", "ends"):
+        with stop_before_commit(table, 1):
+            run()
+    add_the_rest()
     history_days = dict(
         select(
             data_dir,
@@ -73,9 +167,7 @@ def test_monitor_scores_days_as_a_batch_filter_would(spark, data_dir, tmp_path):
         if series.day(len(series.y)) > MONITORING_START
         and Series(series.first_ds, series.y[: history_days.get(page, 0)]).status(as_recorded=False) == "ok"
     }
-    for series, rows in paired(
-        backfill.stream_forecast_errors(spark, data_dir, str(tmp_path)), monitored, "page", "ds"
-    ):
+    for series, rows in paired(run(), monitored, "page", "ds"):
         x, first = np.log1p(series.y), (MONITORING_START - series.first_ds).days
         assert_best_fit(x[: history_days[rows[0].page]], rows[0])
         assert [(row.ds, row.actual) for row in rows] == [(series.day(t), series.y[t]) for t in range(first, len(x))]
@@ -104,18 +196,19 @@ def test_landing_files_are_loaded_once_and_checked_against_the_header(spark, tmp
 
 
 def test_a_long_file_is_restored_in_pieces_that_add_up(spark, awkward_dir, tmp_path):
-    export.restore_files(read_table(spark, awkward_dir, "export_lines"), f"{tmp_path}/landing", lines_per_file=7)
+    lines = read_table(spark, awkward_dir, "export_lines")
+    export.restore_files(lines, awkward.HEADER, f"{tmp_path}/landing", lines_per_file=7)
     ledger = ExportLoader(spark, f"{tmp_path}/job", awkward.DAYS).catch_up(
-        restored_files(spark, f"{tmp_path}/landing", 8)
+        landing_files(spark, f"{tmp_path}/landing", 8)
     )
     assert len(list(tmp_path.glob("landing/*/part-*"))) > 8
     assert_matches_statement(ledger, "stream_export_files", awkward_dir)
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward_dir, tmp_path):
+def test_a_storm_of_copies_over_several_batches_counts_once(spark, awkward_dir, tmp_path):
     log = read_table(spark, awkward_dir, "view_log")
     storm = log.where("log_id = 5").selectExpr("*", "explode(sequence(1, 2000)) AS copy").drop("copy")
     log.union(storm).repartition(5).write.parquet(f"{tmp_path}/view_log.parquet")
     result = backfill.stream_daily_page_views(spark, str(tmp_path), f"{tmp_path}/job")
     assert_matches_statement(result, "stream_daily_page_views", awkward_dir)
-    assert len(list(tmp_path.glob("job/daily_views/*"))) == 3 and not (tmp_path / "job" / "input").exists()
+    assert DailyPageViews(spark, f"{tmp_path}/job").totals.count() == 3

@@ -5,6 +5,8 @@ are possessive, so that a line of any length is matched in one pass and without
 """
 
 FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+# Any text is a sequence of these: an unclosed quote runs to the end of the line, and text may follow a closed one.
+LOOSE_FIELD = r'(?:"(?:[^"]++|"")*+)?+[^,]*+'
 NUMBER = r"-?+[0-9]++(?:[.][0-9]++)?+"
 # Column types from the narrowest to the widest.
 FIELD_TYPES = ("int", "bigint", "double", "string")
@@ -29,6 +31,32 @@ def split_fields(line: str) -> str:
     return f"transform(regexp_extract_all(',' || {line}, r',({FIELD})'), field -> {_unquoted('field')})"
 
 
+def loose_fields(line: str, count: int) -> str:
+    """The first ``count`` fields of any line, or all if it has fewer. An empty field is an empty string."""
+    first, rest = rf"regexp_extract({line}, r'\A{LOOSE_FIELD}', 0)", rf"regexp_replace({line}, r'\A{LOOSE_FIELD}', '')"
+    careful = f"transform(regexp_extract_all(rest, r',({LOOSE_FIELD})'), field -> {_loosely_unquoted('field')})"
+    others = f"""IF(contains(rest, '"'), {careful}, slice(split(rest, ',', {count + 1}), 2, {count}))"""
+    return f"slice(array({_loosely_unquoted(first)}) || transform(array({rest}), rest -> {others})[0], 1, {count})"
+
+
+def narrowest_types(line: str, count: int) -> str:
+    """A text with a character for each of the ``loose_fields``: its ``narrowest_type``, or a blank if it is empty.
+
+    The usual line, with nothing but short numbers after its key, is rewritten as a whole and never taken apart.
+    """
+
+    def type_of(field: str) -> str:
+        return f"IF({field} = '', ' ', string({narrowest_type(field)}))"
+
+    is_usual = _is(line, f"{FIELD}(?:,(?:[0-9]{{1,9}}+(?:[.][0-9]++)?+)?+){{{count - 1}}}+")
+    rest = rf"regexp_replace({line}, r'\A{FIELD}', '') || ','"
+    without_digits = f"regexp_replace(replace(replace({rest}, ',,', ', ,'), ',,', ', ,'), '[0-9]++', '')"
+    cells = f"replace(replace(replace(substr({without_digits}, 2), '.,', '2'), ' ,', ' '), ',', '0')"
+    key = f"transform(array({first_field(line)}), field -> {type_of('field')})[0]"
+    careful = f"array_join(transform({loose_fields(line, count)}, field -> {type_of('field')}), '')"
+    return f"IF({is_usual}, {key} || {cells}, {careful})"
+
+
 def first_field(line: str) -> str:
     return _unquoted(rf"regexp_extract({line}, r'\A{FIELD}', 0)")
 
@@ -64,3 +92,8 @@ def _is(text: str, pattern: str) -> str:
 
 def _unquoted(field: str) -> str:
     return f"""IF(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+
+
+def _loosely_unquoted(field: str) -> str:
+    inside = rf"""regexp_replace({field}, r'\A"((?:[^"]++|"")*+)"?+', '$1')"""
+    return f"""IF(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""

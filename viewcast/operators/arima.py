@@ -8,6 +8,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 
 from viewcast.functions import scores, vectors
@@ -21,6 +22,7 @@ N_PARAMETERS = 4
 # The next difference that the model expects and its variance in units of sigma2 are all that it
 # needs, beside the last value, to go on forecasting.
 MODEL_FIELDS = (*TERMS, "sigma2", "loglik", "rss", "next_step", "next_variance")
+STATE = ("last_log", *TERMS, "next_step", "next_variance")
 
 
 def fit(screened: DataFrame, keep_fitted: bool = False, residual_lags: int = 0) -> DataFrame:
@@ -110,16 +112,21 @@ def forecast(models: DataFrame, days_ahead: int) -> DataFrame:
     ).drop("centre", "margin")
 
 
-def continued_predictions(later: Column) -> Column:
-    """For each of the values of ``x`` that followed a stored model's last, its expectation given all before it."""
+def continued(later: Column) -> Column:
+    """Carry a stored ``STATE`` through the values of ``x`` that followed it. For each value: ``expected``, its
+    expectation given all before it, and the ``next_step`` and ``next_variance`` after it."""
 
     def continue_arima(x, last_log, *model):
         levels = [np.append(last, values) for last, values in zip(last_log, x)]
-        steps, _ = arima_filter.one_step([np.diff(values) for values in levels], *model)
-        return {"expected": [values[:-1] + step[: len(values) - 1] for values, step in zip(levels, steps.T)]}
+        steps, variances = arima_filter.one_step([np.diff(values) for values in levels], *model)
+        return {
+            "expected": [values[:-1] + step[: len(values) - 1] for values, step in zip(levels, steps.T)],
+            "next_step": [step[1 : len(values)] for values, step in zip(levels, steps.T)],
+            "next_variance": [variance[1 : len(values)] for values, variance in zip(levels, variances.T)],
+        }
 
-    state = ("last_log", *TERMS, "next_step", "next_variance")
-    return batched(continue_arima, "expected array<double>", later, *state)["expected"]
+    fields = "expected array<double>, next_step array<double>, next_variance array<double>"
+    return batched(continue_arima, fields, later, *STATE)
 
 
 def walk_forward(screened: DataFrame, holdout: int = HOLDOUT_DAYS, allow_zero: bool = False) -> DataFrame:
@@ -147,6 +154,28 @@ def walk_forward(screened: DataFrame, holdout: int = HOLDOUT_DAYS, allow_zero: b
     )
 
 
+def horizon_backtest(screened: DataFrame, keys: Sequence[str], days_ahead: int, holdout: int) -> DataFrame:
+    """Refit before each of the last ``holdout`` days and forecast up to ``days_ahead``, as far as the series reaches.
+
+    One row per forecast: its ``horizon``, its ``error`` on the scale of ``x``, and the ``variance`` claimed for that.
+    """
+
+    def backtest_horizons(x):
+        refits = arima_fit.estimate_prefixes([np.diff(values[:-1]) for values in x], holdout)
+        mu, phi, theta, step, sigma2 = refits[..., None]
+        decay = phi ** np.arange(days_ahead)
+        recent = np.array([np.append(values[-holdout - 1 :], np.full(days_ahead - 1, np.nan)) for values in x])
+        paths = sliding_window_view(recent, days_ahead + 1, axis=1)
+        error = paths[..., :1] + np.cumsum(mu + (step - mu) * decay, axis=2) - paths[..., 1:]
+        variance = sigma2 * np.cumsum((1 + (phi + theta) * (decay.cumsum(axis=2) - decay)) ** 2, axis=2)
+        return {"error": error.reshape(len(x), -1), "variance": variance.reshape(len(x), -1)}
+
+    fields = "error array<double>, variance array<double>"
+    found = screened.withColumn("found", batched(backtest_horizons, fields, "x", cells_per_call=250_000 // holdout))
+    forecasts = found.selectExpr(*keys, "found", "posexplode_outer(found.error) AS (i, error)").dropna(subset="error")
+    return forecasts.selectExpr(*keys, f"i % {days_ahead} + 1 AS horizon", "error", "found.variance[i] AS variance")
+
+
 def order_search(screened: DataFrame, keys: Sequence[str]) -> DataFrame:
     """ARIMA(p,1,q) with drift for p and q from 0 to 2; ``is_best`` marks each series' order of least AIC."""
 

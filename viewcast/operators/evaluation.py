@@ -17,6 +17,19 @@ def score(backtest: DataFrame, keys: Sequence[str]) -> DataFrame:
     return means.selectExpr("*", f"{scores.accuracy('mape')} AS accuracy", "1 - try_divide(mape, naive_mape) AS skill")
 
 
+def calibration(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From each forecast's ``error`` in logarithms and its claimed ``variance``: ``n_forecasts``, ``mape``, the
+    ``coverage`` of the 95% intervals, and the ``width_factor`` by which they must be stretched to cover 95%."""
+    return group(
+        forecasts.selectExpr("*", f"try_divide(abs(error), {scores.Z_95} * sqrt(variance)) AS reach"),
+        keys,
+        "count(*) AS n_forecasts",
+        "avg(100 * abs(expm1(error))) AS mape",
+        "avg(int(reach <= 1)) AS coverage",
+        "approx_percentile(reach, 0.95) AS width_factor",
+    )
+
+
 def with_mean_error(backtest: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put each series' ``mean_ape`` beside its daily errors."""
     return backtest.withColumn("mean_ape", F.avg("ape").over(Window.partitionBy(*keys)))

@@ -1,13 +1,15 @@
 """First looks at a table: its size, types, missing values, repeated keys and a few rows."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from viewcast.functions.csv_fields import FIELD_TYPES, narrowest_type
-from viewcast.operators.grouping import aggregate_vectors
+from viewcast.functions.csv_fields import FIELD_TYPES, loose_fields, narrowest_types
+from viewcast.functions.vectors import observed
+from viewcast.operators.grouping import aggregate_vectors, group
 from viewcast.sources.wide import quoted
 
 PREVIEW_ROWS = 5
@@ -35,30 +37,58 @@ def column_profile(table: DataFrame) -> DataFrame:
     )
 
 
-def infer_types(text_table: DataFrame) -> DataFrame:
-    """Profile a table of text columns and find the narrowest type that fits all of each column, in one pass.
+def column_summary(table: DataFrame) -> DataFrame:
+    """One row per column of any table: its type, its values and distinct values, and for numbers their least,
+    greatest, mean and sample deviation. Null and NaN are no values. Cells are combined by value on the map side."""
+    names, types = zip(*table.dtypes)
+    numeric = {field.name for field in table.schema if isinstance(field.dataType, NumericType)}
+
+    def summarised(columns: Collection[str], kind: str, value: str, *measures: str) -> DataFrame:
+        cells = ", ".join(f"{kind}({quoted(name)})" for name in names if name in columns)
+        positions = f"from_json('{[i for i, name in enumerate(names) if name in columns]}', 'array<int>')"
+        values = table.selectExpr(f"posexplode(CAST(array({cells}) AS array<{kind}>)) AS (i, cell)")
+        values = values.selectExpr(f"{positions}[i] AS position", f"{value} AS value")
+        return group(values, ["position"], "count(value) AS n_values", "count(DISTINCT value) AS n_distinct", *measures)
+
+    measures = (f"{measure}(value) AS {measure}_value" for measure in ("min", "max", "mean", "std"))
+    found = summarised(numeric, "double", observed("cell"), *measures)
+    found = found.unionByName(summarised(set(names) - numeric, "string", "cell"), allowMissingColumns=True)
+    listed = _per_column(table.sparkSession.range(0, 1, 1, 1), names).join(found, "position", "left")
+    data_type = F.get(_text_array(types), "position").alias("data_type")
+    return listed.select("column_name", "position", data_type, *found.columns[1:]).fillna(0, ["n_values", "n_distinct"])
+
+
+def with_field_types(lines: DataFrame, n_columns: int) -> DataFrame:
+    """Add ``field_types``, a character for the type of each field of ``line_text``; null for an empty line."""
+    return lines.selectExpr("*", f"IF(line_text = '', NULL, {narrowest_types('line_text', n_columns)}) AS field_types")
+
+
+def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """From the ``field_types`` of CSV lines, the narrowest type that fits all of each column.
 
     Columns: ``position``, ``column_name``, ``data_type``, ``n_rows`` and ``n_null``.
     """
-    fields = text_table.selectExpr(f"array({', '.join(map(quoted, text_table.columns))}) AS fields")
-    facts = f"(count(*) AS n_rows, count(field) AS n_set, max({narrowest_type('field')}) AS kind) AS facts"
-    columns = fields.selectExpr("posexplode_outer(fields) AS (position, field)").groupBy("position").agg(F.expr(facts))
+    shapes = lines.where("field_types IS NOT NULL").groupBy("field_types").count()
+    fields = shapes.selectExpr("count", f"posexplode(split(rpad(field_types, {len(names)}), '')) AS (position, kind)")
+    facts = "(sum(count) AS n_rows, sum(IF(kind = ' ', count, 0)) AS n_null, max(ascii(kind)) AS kind) AS facts"
+    columns = fields.groupBy("position").agg(F.expr(facts))
     found = columns.agg(F.expr("map_from_entries(collect_list((position, facts))) AS facts"))
-    return _per_column(found, text_table.columns).selectExpr(
+    return _per_column(found, names).selectExpr(
         "position",
         "column_name",
-        f"nvl(get(array{FIELD_TYPES}, facts[position].kind), 'string') AS data_type",
+        f"nvl(get(array{FIELD_TYPES}, facts[position].kind - ascii('0')), 'string') AS data_type",
         "zeroifnull(facts[position].n_rows) AS n_rows",
-        "zeroifnull(facts[position].n_rows - facts[position].n_set) AS n_null",
+        "zeroifnull(facts[position].n_null) AS n_null",
     )
 
 
-def with_zeros(table: DataFrame, key: str) -> DataFrame:
-    """Set missing values to 0 in all columns but ``key``, also in those that an empty column or a word made text."""
-    return table.selectExpr(
+def typed_with_zeros(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """CSV lines as columns of the given types. Missing values are 0 in all but the first, text columns included."""
+    fields = lines.selectExpr(f"explode(array({loose_fields('line_text', len(types))})) AS fields")
+    return fields.selectExpr(
         *(
-            quoted(name) if name == key else f"nvl({quoted(name)}, CAST(0 AS {kind})) AS {quoted(name)}"
-            for name, kind in table.dtypes
+            f"CAST(IF(get(fields, {i}) != '', get(fields, {i}), string({0 if i else 'NULL'})) AS {kind}) {quoted(name)}"
+            for i, (name, kind) in enumerate(types.items())
         )
     )
 

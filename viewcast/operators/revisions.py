@@ -8,23 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewcast.operators import series, traffic
+from viewcast.operators.grouping import latest_by
 
 KEY = ["page", "ds"]
 
 
 def latest(versions: DataFrame) -> DataFrame:
-    """The winning row of each page and day. Rows without ``revised_at`` are originals and lose to any other."""
-    order = ["revised_at", "revision_id"]
-    rest = [name for name in versions.columns if name not in KEY + order]
-    return versions.groupBy(*KEY).agg(F.max(F.struct(*order, *rest)).alias("winner")).select(*KEY, "winner.*")
-
-
-def revised(stored: DataFrame, revisions: DataFrame) -> DataFrame:
-    """``stored``, which has one row per page and day, after ``revisions``; withdrawals are still among the rows."""
-    old, new = stored.alias("old"), latest(revisions).alias("new")
-    wins = F.expr("(new.revised_at, new.revision_id) > (old.revised_at, old.revision_id)")
-    values = (F.when(wins, new[name]).otherwise(old[name]).alias(name) for name in stored.columns if name not in KEY)
-    return old.join(new, KEY, "full").select(*KEY, *values)
+    """The winning row of each page and day."""
+    return latest_by(KEY, "revised_at", "revision_id")(versions)
+
+
+def revised(versions: DataFrame) -> DataFrame:
+    """``latest`` for corrections mixed with originals, which have no ``revision_id`` and one row per page and day.
+
+    Only the corrections are aggregated. Withdrawals are still among the rows.
+    """
+    corrections = versions.where("revision_id IS NOT NULL")
+    return versions.where("revision_id IS NULL").join(corrections, KEY, "anti").unionByName(latest(corrections))
 
 
 def revised_series(page_daily: DataFrame, revisions: DataFrame) -> DataFrame:

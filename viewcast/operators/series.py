@@ -81,19 +81,30 @@ def health(rows: DataFrame, keys: Sequence[str] = PAGE, least_days: int = LEAST_
     return totals.selectExpr(*keys, "first_ds", "last_ds", *counts, status)
 
 
-def screen(series: DataFrame, least_days: int = LEAST_DAYS, holdout: int = 0, allow_zero: bool = False) -> DataFrame:
+def screen(
+    series: DataFrame,
+    least_days: int = LEAST_DAYS,
+    holdout: int = 0,
+    allow_zero: bool = False,
+    steady_growth: str | None = None,
+) -> DataFrame:
     """Add ``status`` and, where that is ``ok``, the series ``x`` that models are fitted to.
 
     ``x`` is ln(y), or ln(1 + y) with ``allow_zero``. A series must have ``least_days`` days, not all equal,
-    before its last ``holdout`` days.
+    before its last ``holdout`` days. If ``steady_growth`` is given, it is the status of a series whose ``x`` changes
+    by the same amount on all those days, so that its likelihood has no maximum.
     """
     training = f"slice(y, 1, greatest(size(y) - {holdout}, 0))"
     without_log = "array_min(y) < 0 THEN 'negative'" if allow_zero else "array_min(y) <= 0 THEN 'non_positive'"
+    shift = int(allow_zero)
+    same_ratio = f"(y[t] + {shift}) / (y[t - 1] + {shift}) = (y[1] + {shift}) / (y[0] + {shift})"
+    is_steady = f"forall(sequence(1, size(y) - {holdout + 1}), t -> {same_ratio})" if steady_growth else "false"
     status = f"""CASE
         WHEN y IS NULL THEN 'irregular'
         WHEN size(y) < {least_days + holdout} THEN 'too_short'
         WHEN {without_log}
         WHEN array_min({training}) = array_max({training}) THEN 'constant'
+        WHEN {is_steady} THEN '{steady_growth}'
         ELSE 'ok'
     END AS status"""
     return series.selectExpr("*", status, f"IF(status = 'ok', {LOG1P if allow_zero else LOG}, NULL) AS x")

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from viewcast.operators import export_parsing, profiling, traffic
 from viewcast.sources import export
-from viewcast.sources.stored import BY_MONTH, AppendTable
+from viewcast.sources.stored import BY_MONTH, StoredTable
 from viewcast.sources.tables import read_table
-from viewcast.sources.wide import quoted
 from viewcast.sources.workspace import concurrently, materialize, new_folder, publish, save
 
 LONG_ROWS = "file_name string, line_no bigint, ds date, page string, views double"
@@ -33,25 +32,33 @@ def export_to_long_table(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def export_files(spark: SparkSession, data_dir: str) -> str:
     """A folder of CSV files with the lines of the table ``export_lines``."""
-    return export.unpack_lines(read_table(spark, data_dir, "export_lines"), new_folder(spark, "export-files"))
+    lines, folder = read_table(spark, data_dir, "export_lines"), new_folder(spark, "export-files")
+    export.restore_files(lines, export.shared_header(lines.where("line_no = 1")), folder)
+    return folder
 
 
 def load_and_profile(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
     """Load CSV files as they are, and return each column's inferred type and its missing values.
 
     Writes that ``profile``, the typed table with missing views as 0 (``loaded``), a ``preview`` of five rows
-    and the rows per page (``key_counts``). No line is rejected and no repeated page is removed.
+    and the rows per page (``key_counts``). Only empty lines are skipped: short ones are padded, long ones are cut, and
+    no repeated page is removed. The text is read twice, for the types and for the values.
     """
-    text = export.read_csv(spark, csv_dir)
-    key = text.columns[0]
-    counts = profiling.key_counts(text, key)
-    profile = publish(out_dir, profile=profiling.infer_types(text), key_counts=counts)["profile"]
-    schema = ", ".join(f"{quoted(column.column_name)} {column.data_type}" for column in sorted(profile.collect()))
-    loaded = save(profiling.with_zeros(export.read_csv(spark, csv_dir, schema=schema), key), f"{out_dir}/loaded")
-    save(loaded.limit(profiling.PREVIEW_ROWS), f"{out_dir}/preview")
+    header, numbered, _ = export.scan_export(spark, csv_dir, _field_types_only)
+    names = export.columns_of(header)
+    profile = save(profiling.infer_types(numbered, names), f"{out_dir}/profile")
+    types = {column.column_name: column.data_type for column in sorted(profile.collect())}
+    ordinary = export.read_lines(spark, csv_dir).select("line_text").where(~F.col("line_text").isin("", header))
+    lines = ordinary.union(numbered.where("is_header").select(F.lit(header)))
+    loaded = save(profiling.typed_with_zeros(lines, types), f"{out_dir}/loaded")
+    publish(out_dir, preview=loaded.limit(profiling.PREVIEW_ROWS), key_counts=profiling.key_counts(loaded, names[0]))
     return profile
 
 
+def _field_types_only(lines: DataFrame, header: str) -> DataFrame:
+    return profiling.with_field_types(lines, len(export.columns_of(header))).drop("line_text")
+
+
 def validate(lines: DataFrame, out_dir: str, expected_header: str | None = None) -> DataFrame:
     """The numbered lines that are malformed, lack a page or share it with another line, with the ``reason``.
 
@@ -87,11 +94,11 @@ def load_long_table(lines: DataFrame, out_dir: str, load: str = "export") -> Dat
     job can be repeated or restarted at any point; a further export is added under another name.
     """
     spark, source = lines.sparkSession, export.from_numbered_lines(lines)
-    table = AppendTable(spark, f"{out_dir}/views", LONG_ROWS, BY_MONTH)
-    quarantine = AppendTable(spark, f"{out_dir}/quarantine", BAD_LINES)
+    table = StoredTable(spark, f"{out_dir}/views", LONG_ROWS, BY_MONTH)
+    quarantine = StoredTable(spark, f"{out_dir}/quarantine", BAD_LINES)
     if not (table.has(load) and quarantine.has(load)):
         parsed = materialize(export_parsing.parse(source), "parsed")
         cells = traffic.by_day(parsed.where(F.isnull("reason")), source.days, "views").where(F.isnotnull("views"))
         bad_lines = parsed.where(F.isnotnull("reason"))
-        concurrently(spark, partial(table.append, load, cells), partial(quarantine.append, load, bad_lines))
+        concurrently(spark, partial(table.add, load, cells), partial(quarantine.add, load, bad_lines))
     return table.read()

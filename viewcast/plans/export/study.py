@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewcast.functions.page_keys import DEFAULT_SITE, REPORTED_LANGUAGES, STUDIED_LANGUAGES
-from viewcast.operators import evaluation, export_parsing, profiling, rankings, traffic
+from viewcast.functions.page_keys import REPORTED_LANGUAGES, STUDIED_LANGUAGES
+from viewcast.operators import export_parsing, profiling, rankings, traffic
+from viewcast.operators.series import HOLDOUT_DAYS
 from viewcast.plans.export.loading import export_files
 from viewcast.plans.languages.study import Study
 from viewcast.sources import export
@@ -27,53 +28,52 @@ def export_forecast_accuracy(spark: SparkSession, data_dir: str, out_dir: str |
     return run_study(spark, export_files(spark, data_dir), out_dir or new_folder(spark, "export-study"))
 
 
-def summarise(spark: SparkSession, csv_dir: str, out_dir: str, site: str = DEFAULT_SITE, **also: DataFrame) -> Study:
-    """Reduce the CSV files to one mean series per reported language.
+def summarise(
+    spark: SparkSession,
+    csv_dir: str,
+    out_dir: str,
+    site: str | None = None,
+    languages: Sequence[str] = REPORTED_LANGUAGES,
+    with_profile: bool = False,
+) -> Study:
+    """Reduce the CSV files, in one pass over their text, to one mean series for each of the ``languages``.
 
-    Writes those ``series``, the malformed lines (``quarantine``), ``repeated_pages``, ``pages_per_language``
-    with all codes, each language's ``top_pages``, and the reports in ``also``.
+    Writes those ``series``, the malformed lines with their file and number (``quarantine``), ``repeated_pages``,
+    ``pages_per_language`` with all codes, each language's ``top_pages`` and, if asked, the ``profile`` of the columns.
     """
-    source = export.read_export(spark, csv_dir)
-    parsed = materialize(export_parsing.parse(source), "parsed")
+
+    def parse(lines: DataFrame, header: str) -> DataFrame:
+        typed = profiling.with_field_types(lines, len(export.columns_of(header))) if with_profile else lines
+        return export_parsing.parse(export.Export(typed, export.days_of(header)))
+
+    header, numbered, parsed = export.scan_export(spark, csv_dir, parse)
     pages = traffic.with_language(parsed.where(F.isnull("reason")).select("page", "views"), site=site)
-    reported = WideTable(pages.where(F.col("language").isin(*REPORTED_LANGUAGES)), source.days)
+    reported = WideTable(pages.where(F.col("language").isin(*languages)), export.days_of(header))
     saved = publish(
         out_dir,
-        **also,
+        **({"profile": profiling.infer_types(numbered, export.columns_of(header))} if with_profile else {}),
         series=traffic.mean_series(reported, "language"),
         top_pages=rankings.top_pages(reported.rows),
         pages_per_language=traffic.count_pages(pages),
         repeated_pages=export_parsing.repeated_pages(parsed),
-        quarantine=parsed.where("reason != 'empty_line'").select("file_name", "reason", "line_text"),
+        quarantine=numbered.where("reason != 'empty_line'").select("file_name", "line_no", "reason", "line_text"),
     )
-    return Study(saved["series"], source.days)
+    return Study(saved["series"], reported.days)
 
 
 def run_study(
     spark: SparkSession,
     csv_dir: str,
     out_dir: str,
-    site: str = DEFAULT_SITE,
+    site: str | None = None,
     languages: Sequence[str] = STUDIED_LANGUAGES,
+    holdout: int = HOLDOUT_DAYS,
 ) -> DataFrame:
-    """The whole study; returns the one-day-ahead forecast accuracy of each of the reported ``languages``.
+    """The whole study; returns the one-day-ahead forecast accuracy of each of the ``languages``.
 
-    Writes what ``summarise`` does, the files' ``profile``, ``daily_means``, ``rolling_stats``, ``stationarity``,
-    ``correlogram``, ``models``, ``model_summary``, ``fitted_values``, every holdout forecast (``backtest``),
-    the ``overlay`` of those on the history, and the ``accuracy``.
+    Writes what ``summarise`` does, with the profile, the ``daily_means`` of all reported languages, and what
+    ``Study.deliver`` does.
     """
-    reported = summarise(spark, csv_dir, out_dir, site, profile=profiling.infer_types(export.read_csv(spark, csv_dir)))
-    study = Study(reported.means.where(F.col("language").isin(*languages)), reported.days)
-    backtest = publish(
-        out_dir,
-        backtest=evaluation.with_mean_error(study.backtest(), study.keys),
-        daily_means=reported.daily_means(),
-        rolling_stats=study.rolling_stats(),
-        stationarity=study.stationarity(),
-        correlogram=study.correlogram(),
-        models=study.models(),
-        model_summary=study.model_summary(),
-        fitted_values=study.fitted_values(),
-    )["backtest"]
-    accuracy = study.scores(backtest).select("language", "status", "n_pages", "n_scored", "mape", "accuracy")
-    return publish(out_dir, accuracy=accuracy, overlay=study.overlay(backtest))["accuracy"]
+    reported = summarise(spark, csv_dir, out_dir, site, [*REPORTED_LANGUAGES, *languages], with_profile=True)
+    study = Study(reported.means.where(F.col("language").isin(*languages)), reported.days, holdout=holdout)
+    return study.deliver(out_dir, daily_means=reported.daily_means())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from viewcast.functions import vectors
 from viewcast.operators import arima, diagnostics, evaluation, series, traffic
+from viewcast.sources.workspace import publish
 
 # Fewer days than this leave too few differences for the model's four parameters.
 LEAST_TRAINING_DAYS = 6
@@ -21,6 +22,7 @@ class Study:
     days: tuple[date, ...]
     keys: tuple[str, ...] = ("language",)
     holdout: int = series.HOLDOUT_DAYS
+    steady_growth: str | None = None
 
     def daily_means(self) -> DataFrame:
         daily = traffic.by_day(self.means, self.days, "y")
@@ -69,8 +71,28 @@ class Study:
     def scores(self, backtest: DataFrame) -> DataFrame:
         return evaluation.score(backtest, [*self.keys, "status", "n_pages"])
 
+    def deliver(self, out_dir: str, **also: DataFrame) -> DataFrame:
+        """Write the reports in ``also`` and those of every step, and return the last, the ``accuracy``.
+
+        The others are ``rolling_stats``, ``stationarity``, ``correlogram``, ``models``, ``model_summary``,
+        ``fitted_values``, every holdout forecast (``backtest``) and the ``overlay`` of those on the history.
+        """
+        backtest = publish(
+            out_dir,
+            backtest=evaluation.with_mean_error(self.backtest(), self.keys),
+            **also,
+            rolling_stats=self.rolling_stats(),
+            stationarity=self.stationarity(),
+            correlogram=self.correlogram(),
+            models=self.models(),
+            model_summary=self.model_summary(),
+            fitted_values=self.fitted_values(),
+        )["backtest"]
+        accuracy = self.scores(backtest).select(*self.keys, "status", "n_pages", "n_scored", "mape", "accuracy")
+        return publish(out_dir, accuracy=accuracy, overlay=self.overlay(backtest))["accuracy"]
+
     def screened(self, holdout: int = 0) -> DataFrame:
-        return series.screen(self.means, LEAST_TRAINING_DAYS, holdout)
+        return series.screen(self.means, LEAST_TRAINING_DAYS, holdout, steady_growth=self.steady_growth)
 
     def _dated(self, frame: DataFrame) -> DataFrame:
         return frame.withColumn("ds", F.expr(vectors.date_at(self.days, "t")))

@@ -1,14 +1,14 @@
-"""Measure one-day-ahead forecasts of the watched pages on days that the models have not seen."""
+"""Measure forecasts of the watched pages on days that the models have not seen."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewcast.operators import arima, evaluation, regression, series
+from viewcast.operators import arima, evaluation, regression, series, traffic
 from viewcast.operators.grouping import spread
 from viewcast.plans.pages.inputs import MONITORING_START, filled_series, screened_series
-from viewcast.sources.stored import AppendTable
+from viewcast.sources.stored import StoredTable
 from viewcast.sources.workspace import materialize, new_folder, save
 
 SCORES = "page string, status string, n_scored bigint, mape double, accuracy double, naive_mape double"
@@ -22,21 +22,18 @@ def page_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_forecast_accuracy(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_shards: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_shards: int = 8
 ) -> DataFrame:
     """Every page's backtest scores beside those of repeating yesterday. Writes ``scores``.
 
     The pages are scored in ``n_shards`` parts, each committed on its own. Run again with the same ``out_dir``,
-    the job scores only the pages that are still missing, so more shards mean less work lost to a stop.
+    the job scores only the pages that are still missing, new ones included. A stop loses at most one part.
     """
-    table = AppendTable(spark, f"{out_dir or new_folder(spark, 'page-accuracy')}/scores", SCORES)
-    shards = {shard: f"shard_{shard}_of_{n_shards}" for shard in range(n_shards)}
-    unfinished = [shard for shard, name in shards.items() if not table.has(name)]
-    if unfinished:
-        pages = filled_series(spark, data_dir).join(table.read(), "page", "anti")
-        pending = materialize(pages.withColumn("shard", F.pmod(F.xxhash64("page"), n_shards)), "unscored", by="shard")
-        for shard in unfinished:
-            table.append(shards[shard], score_pages(spread(pending.where(F.col("shard") == shard), "page")))
+    table = StoredTable(spark, f"{out_dir or new_folder(spark, 'page-accuracy')}/scores", SCORES)
+    pages = filled_series(spark, data_dir).join(table.read(), "page", "anti")
+    pending = materialize(pages.withColumn("shard", F.pmod(F.xxhash64("page"), n_shards)), "unscored", by="shard")
+    for (shard,) in sorted(pending.select("shard").distinct().collect()):
+        table.add(table.count(), score_pages(spread(pending.where(F.col("shard") == shard), "page")))
     return table.read()
 
 
@@ -48,6 +45,15 @@ def score_pages(filled: DataFrame) -> DataFrame:
     return scores.selectExpr("page", "status", n_scored, "mape", "accuracy", "naive_mape")
 
 
+def interval_calibration(
+    spark: SparkSession, data_dir: str, days_ahead: int = 30, holdout: int = series.HOLDOUT_DAYS
+) -> DataFrame:
+    """By language and horizon: the error of page forecasts, how often their 95% intervals hold, and what would."""
+    pages = traffic.with_language(screened_series(spark, data_dir, holdout=holdout, steady_growth="constant_growth"))
+    forecasts = arima.horizon_backtest(pages, ["language"], days_ahead, holdout)
+    return evaluation.calibration(forecasts, ["language", "horizon"])
+
+
 def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of four rules of thumb on each page's last 100 days: the bar that a model must clear."""
     return evaluation.baseline_scores(filled_series(spark, data_dir))

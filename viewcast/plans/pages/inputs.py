@@ -16,8 +16,6 @@ def filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.zero_filled(read_table(spark, data_dir, "page_daily"))
 
 
-def screened_series(
-    spark: SparkSession, data_dir: str, least_days: int = series.LEAST_DAYS, holdout: int = 0
-) -> DataFrame:
-    """Each page as it was recorded, with a ``status`` that tells whether it can be modelled without repair."""
-    return series.screen(series.as_recorded(read_table(spark, data_dir, "page_daily")), least_days, holdout)
+def screened_series(spark: SparkSession, data_dir: str, least_days: int = series.LEAST_DAYS, **options) -> DataFrame:
+    """Each page as it was recorded, with the ``status`` of ``series.screen``: can it be modelled without repair?"""
+    return series.screen(series.as_recorded(read_table(spark, data_dir, "page_daily")), least_days, **options)

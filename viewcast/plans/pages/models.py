@@ -12,7 +12,7 @@ SIGNIFICANCE = 0.05
 
 def page_arima_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One ARIMA(1,1,1) with drift per page, or the reason why there is none. Writes ``models``."""
-    models = arima.fit(screened_series(spark, data_dir)).drop("x", "y")
+    models = arima.fit(screened_series(spark, data_dir, steady_growth="constant_growth")).drop("x", "y")
     stored = save(models, f"{out_dir or new_folder(spark, 'page-models')}/models")
     return stored.select("page", "status", "n_obs", "last_log", *arima.TERMS, "sigma2", "loglik", "aic")
 

@@ -31,20 +31,18 @@ def language_totals_refresh(spark: SparkSession, data_dir: str, out_dir: str | N
 def page_model_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored page models after refitting only the pages that the newest corrections touch.
 
-    On the first run those are the corrections of the latest month that has any; on later runs, all that have
-    arrived since the run before.
+    The newest corrections are those of the latest month that has any, and ``refitted`` marks their pages. A later
+    run refits every page whose rows have changed since its stored fit, so it ends with the table of a fresh run.
     """
     page_daily, corrections = read_table(spark, data_dir, "page_daily"), read_table(spark, data_dir, "view_revisions")
     month = F.trunc("revised_at", "month")
-    latest_month, last_id = corrections.agg(F.max(month), F.max("revision_id")).first()
+    (latest_month,) = corrections.agg(F.max(month)).first()
     models = PageModels(spark, out_dir or new_folder(spark, "refreshed-models"))
     models.create(page_daily, corrections.where(month < latest_month))
-    batch, applied = f"up_to_{last_id}", [int(name.removeprefix("up_to_")) for name in models.refits()]
-    if last_id is not None and last_id not in applied:
-        is_new = F.col("revision_id") > max(applied) if applied else month == latest_month
-        models.refit(batch, corrections.where(is_new), page_daily, corrections)
-    refitted = (F.col("batch") == batch).alias("refitted")
-    return models.read().select("page", "n_days", "status", refitted, *arima.TERMS)
+    models.refresh(page_daily, corrections)
+    newest = corrections.where(month == latest_month).selectExpr("page", "true AS refitted").distinct()
+    marked = models.read().join(newest, "page", "left").fillna({"refitted": False})
+    return marked.select("page", "n_days", "status", "refitted", *arima.TERMS)
 
 
 def arrival_batches(corrections: DataFrame, count: int) -> dict[str, DataFrame]:

@@ -1,14 +1,15 @@
 """Stored tables that take corrections batch by batch.
 
-A batch rewrites only the partitions it touches. Applying it again, under its own name or another, changes
-nothing, and the order of batches does not matter.
+A batch writes only what it changes. Applying it again, under its own name or another, changes nothing, and the order
+of batches does not matter.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewcast.operators import arima, revisions, series, traffic
-from viewcast.sources.stored import BY_MONTH, Partitioning, UpsertTable, by_page_hash
+from viewcast.operators.grouping import latest_by
+from viewcast.sources.stored import BY_MONTH, Partitioning, SnapshotTable, StoredTable
 from viewcast.sources.workspace import materialize
 
 INITIAL = "initial"
@@ -16,16 +17,17 @@ VERSIONS = "page string, ds date, views bigint, revision_id bigint, revised_at t
 
 
 class DailyViews:
-    """One count per page and day, with the correction it stems from."""
+    """One count per page and day, with the correction it stems from. Corrections are stored as a layer over the
+    original counts, and take their place when the table is read."""
 
-    def __init__(self, spark: SparkSession, folder: str, partitioning: Partitioning = BY_MONTH):
-        self._table = UpsertTable(spark, f"{folder}/daily_views", VERSIONS, partitioning)
+    def __init__(self, spark: SparkSession, folder: str, partitioning: Partitioning | None = None):
+        self._table = StoredTable(spark, f"{folder}/daily_views", VERSIONS, partitioning, revisions.revised)
 
     def create(self, page_daily: DataFrame) -> None:
-        self._table.replace(INITIAL, (), revisions.as_originals(series.daily_counts(page_daily)))
+        self._table.add(INITIAL, revisions.as_originals(series.daily_counts(page_daily)))
 
     def revise(self, batch: str, corrections: DataFrame) -> None:
-        self._table.upsert(batch, corrections, revisions.revised)
+        self._table.add(batch, revisions.latest(corrections))
 
     def read(self) -> DataFrame:
         return revisions.without_withdrawn(self._table.read())
@@ -40,15 +42,16 @@ class LanguageTotals:
 
     def __init__(self, spark: SparkSession, folder: str, page_daily: DataFrame):
         totals = "language string, ds date, old_views bigint, new_views bigint, n_changed bigint"
+        corrections = f"{VERSIONS}, original bigint"
         self._page_daily = page_daily
-        self._totals = UpsertTable(spark, f"{folder}/totals", totals, Partitioning("year", "year(ds)"))
-        self._corrections = UpsertTable(spark, f"{folder}/corrections", f"{VERSIONS}, original bigint", BY_MONTH)
+        self._totals = SnapshotTable(spark, f"{folder}/totals", totals)
+        self._corrections = StoredTable(spark, f"{folder}/corrections", corrections, BY_MONTH, revisions.latest)
 
     def create(self) -> None:
         daily = series.daily_counts(traffic.with_language(self._page_daily), ["page", "language"])
         by_language = daily.groupBy("language", "ds")
         totals = by_language.agg(F.zeroifnull(F.sum("views")).alias("old_views"))
-        self._totals.replace(INITIAL, (), totals.selectExpr("*", "old_views AS new_views", "0L AS n_changed"))
+        self._totals.add(INITIAL, totals.selectExpr("*", "old_views AS new_views", "0L AS n_changed"))
 
     def revise(self, batch: str, corrections: DataFrame) -> None:
         # Stored, the winners have a known size: Spark broadcasts them if it may and otherwise splits hot keys.
@@ -56,50 +59,48 @@ class LanguageTotals:
         period = self._page_daily.where(F.col("ds").between(*winners.agg(F.min("ds"), F.max("ds")).first()))
         concerned = period.join(winners, revisions.KEY, "semi")
         originals = concerned.groupBy(*revisions.KEY).agg(F.max("views").alias("original"))
+        self._corrections.add(batch, winners.join(originals, revisions.KEY, "left"))
 
-        def merge_corrections(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return revisions.latest(stored.unionByName(new.join(originals, revisions.KEY, "left")))
-
-        def merge_totals(stored: DataFrame, effect: DataFrame) -> DataFrame:
-            joined = stored.join(effect.withColumnRenamed("n_changed", "n_now"), ["language", "ds"], "full")
-            return joined.withColumn("old_views", F.zeroifnull("old_views")).withColumns(
-                {"new_views": F.expr("nvl(old_views + change, new_views)"), "n_changed": F.nvl("n_now", "n_changed")}
-            )
-
-        months = self._corrections.upsert(batch, winners, merge_corrections)
-        self._totals.upsert(batch, revisions.effect_on_languages(self._corrections.read(months)), merge_totals)
+        effect = revisions.effect_on_languages(self._corrections.read(BY_MONTH.values_in(winners)))
+        joined = self.read().join(effect.withColumnRenamed("n_changed", "n_now"), ["language", "ds"], "full")
+        updated = joined.withColumn("old_views", F.zeroifnull("old_views")).withColumns(
+            {"new_views": F.expr("nvl(old_views + change, new_views)"), "n_changed": F.nvl("n_now", "n_changed")}
+        )
+        self._totals.add(batch, updated)
 
     def read(self) -> DataFrame:
         return self._totals.read()
 
 
 class PageModels:
-    """One model of ln(1 + views) per page, with the ``batch`` that last fitted it."""
+    """One model of ln(1 + views) per page, with a digest of the ``inputs`` that it was fitted to."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, folder: str):
         fields = ", ".join(f"{name} double" for name in ("last_log", *arima.MODEL_FIELDS))
-        schema = f"page string, batch string, first_ds date, n_days int, status string, {fields}"
-        self._table = UpsertTable(spark, f"{folder}/models", schema, by_page_hash(buckets))
+        schema = f"page string, batch int, inputs bigint, first_ds date, n_days int, status string, {fields}"
+        self._table = StoredTable(spark, f"{folder}/models", schema, merge=latest_by(["page"], "batch"))
 
     def create(self, page_daily: DataFrame, corrections: DataFrame) -> None:
-        self._table.replace(INITIAL, (), self._fit(INITIAL, page_daily, corrections))
-
-    def refit(self, batch: str, pages: DataFrame, page_daily: DataFrame, corrections: DataFrame) -> None:
-        """Replace the models of ``pages`` alone. ``corrections`` are all there are, not only the batch's."""
-        pages = materialize(pages.select("page").distinct(), "revised-pages")
-        buckets = self._table.partitioning.values_in(pages)
-        fresh = self._fit(batch, page_daily.join(pages, "page", "semi"), corrections.join(pages, "page", "semi"))
-        kept = self._table.read(buckets).join(pages, "page", "anti")
-        self._table.replace(batch, buckets, kept.unionByName(fresh.select(kept.columns)))
+        """Fit all pages, unless the table exists."""
+        self._fit(0, _input_digests(page_daily, corrections), page_daily, corrections)
 
-    def refits(self) -> list[str]:
-        """The names of the batches refitted so far, oldest first."""
-        return [name for name in self._table.committed() if name != INITIAL]
+    def refresh(self, page_daily: DataFrame, corrections: DataFrame) -> None:
+        """Refit and write only the pages whose stored model does not stem from exactly these rows."""
+        stale = _input_digests(page_daily, corrections).join(self.read(), ["page", "inputs"], "anti")
+        stale = materialize(stale, "stale-pages")
+        if not stale.isEmpty():
+            concerned = (rows.join(stale, "page", "semi") for rows in (page_daily, corrections))
+            self._fit(self._table.count(), stale, *concerned)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    @staticmethod
-    def _fit(batch: str, page_daily: DataFrame, corrections: DataFrame) -> DataFrame:
+    def _fit(self, batch: int, digests: DataFrame, page_daily: DataFrame, corrections: DataFrame) -> None:
         screened = series.screen(revisions.revised_series(page_daily, corrections), allow_zero=True)
-        return arima.fit(screened).withColumns({"batch": F.lit(batch), "n_days": F.size("y")})
+        models = arima.fit(screened).withColumns({"batch": F.lit(batch), "n_days": F.size("y")})
+        self._table.add(batch, models.join(digests, "page"))
+
+
+def _input_digests(page_daily: DataFrame, corrections: DataFrame) -> DataFrame:
+    rows = page_daily.unionByName(corrections, allowMissingColumns=True)
+    return rows.groupBy("page").agg(F.sum(F.hash("ds", "views", "revision_id", "revised_at")).alias("inputs"))

@@ -1,17 +1,22 @@
 """The wide CSV export: files that share the header ``Page,<date>,<date>,...`` and hold one line per page."""
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewcast.operators.grouping import spread
 from viewcast.sources.wide import day_of
+from viewcast.sources.workspace import materialize
 
 KEY_COLUMN = "Page"
 LINES_PER_RESTORED_FILE = 50_000
+RESTORED_PATH = r"/original=([^/]*)-(\d+)/[^/]*$"
+SPLIT = ["file_path", "split_start"]
+DIFFERENT_HEADERS = "the files do not share one header; validate the export to see which of them differ"
 
 
 class Export(NamedTuple):
@@ -25,15 +30,19 @@ def header_of(days: Sequence[date]) -> str:
     return ",".join([KEY_COLUMN, *(day.isoformat() for day in days)])
 
 
+def columns_of(header: str) -> list[str]:
+    return next(csv.reader([header]))
+
+
 def days_of(header: str) -> tuple[date, ...]:
-    return tuple(day_of(name) for name in next(csv.reader([header]))[1:])
+    return tuple(map(day_of, columns_of(header)[1:]))
 
 
 def shared_header(first_lines: DataFrame) -> str:
     """The header of all files. Loading files with different headers would put views on the wrong days."""
     headers = first_lines.select("line_text").distinct().take(2)
     if len(headers) > 1:
-        raise ValueError("the files do not share one header; validate the export to see which of them differ")
+        raise ValueError(DIFFERENT_HEADERS)
     return headers[0].line_text if headers else KEY_COLUMN
 
 
@@ -48,40 +57,60 @@ def from_numbered_lines(lines: DataFrame) -> Export:
     return Export(lines.where("line_no > 1"), days_of(shared_header(lines.where("line_no = 1"))))
 
 
-def read_export(spark: SparkSession, folder: str) -> Export:
-    """The export held in a folder of CSV files."""
-    lines = located_lines(spark.read.text(folder))
-    header = shared_header(first_lines(lines))
-    return Export(lines.where(F.col("line_text") != header).select("file_name", "line_text"), days_of(header))
+class ScannedExport(NamedTuple):
+    """What one pass over CSV files has stored about their lines.
+
+    ``numbered`` has all data lines, with ``file_name`` and ``line_no``. ``plain`` needs no join for that, but lacks the
+    numbers and the lines that repeat the ``header``.
+    """
 
+    header: str
+    numbered: DataFrame
+    plain: DataFrame
 
-def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` of every line in a folder of text files.
 
-    A large file is read in splits. Each split numbers its own lines and adds the lines of the splits before it.
+def scan_export(spark: SparkSession, folder: str, describe: Callable[[DataFrame, str], DataFrame]) -> ScannedExport:
+    """Read a folder of CSV files once and store ``describe(lines, header)``, which may replace only ``line_text``.
+
+    The header is taken from one file. The others are checked against it, and lines are numbered, from what is stored.
     """
-    lines = located_lines(spark.read.text(folder)).withColumn("order", F.monotonically_increasing_id())
-    split = ["file_path", "split_start"]
-    earlier = F.sum("count").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("count")
-    offsets = lines.groupBy(*split).count().select(*split, earlier.alias("earlier"))
-    numbered = lines.withColumn("within", F.row_number().over(Window.partitionBy(*split).orderBy("order")))
-    return numbered.join(offsets, split).selectExpr("file_name", "earlier + within AS line_no", "line_text")
+    lines = read_lines(spark, folder)
+    first = lines.where("split_start = 0").select("line_text").first()
+    header = first.line_text if first else KEY_COLUMN
+    marked = lines.withColumns({"order": F.monotonically_increasing_id(), "is_header": F.col("line_text") == header})
+    stored = materialize(describe(marked, header), "scanned")
+    splits = materialize(_splits(stored, F.min_by("is_header", "order").alias("has_header")), "splits")
+    if not splits.where("split_start = 0 AND NOT has_header").isEmpty():
+        raise ValueError(DIFFERENT_HEADERS)
+    numbered = _numbered(stored, splits).where("split_start > 0 OR order > first")
+    return ScannedExport(header, numbered, stored.where("NOT is_header"))
+
+
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name``, ``line_no`` and ``line_text`` of every line in a folder of text files."""
+    lines = materialize(read_lines(spark, folder).withColumn("order", F.monotonically_increasing_id()), "lines")
+    return _numbered(lines, _splits(lines)).select("file_name", "line_no", "line_text")
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return located_lines(spark.read.text(folder, recursiveFileLookup=True))
 
 
 def located_lines(text: DataFrame) -> DataFrame:
-    """The lines of a batch or streaming text source, with the file and split that each comes from."""
-    return text.selectExpr(
+    """The lines of a batch or streaming text source, with the file and split that each comes from.
+
+    A file written by ``restore_files`` has the name that it had in the table.
+    """
+    lines = text.selectExpr(
         "_metadata.file_path",
         "_metadata.file_name",
         "_metadata.file_block_start AS split_start",
         "value AS line_text",
-    ).withColumn("file_name", _unescaped(F.col("file_name")))
-
-
-def first_lines(lines: DataFrame) -> DataFrame:
-    """``file_path`` and ``line_text`` of each file's first line, from unshuffled ``located_lines``."""
-    opening = lines.where("split_start = 0").withColumn("order", F.monotonically_increasing_id())
-    return opening.groupBy("file_path").agg(F.min_by("line_text", "order").alias("line_text"))
+    )
+    # The encoded name was escaped once more for its partition folder, and again for the path's URI.
+    original = F.url_decode(F.url_decode(F.url_decode(F.regexp_extract("file_path", RESTORED_PATH, 1))))
+    own = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+    return lines.withColumn("file_name", F.when(F.col("file_path").rlike(RESTORED_PATH), original).otherwise(own))
 
 
 def checked_against(lines: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -96,14 +125,6 @@ def checked_against(lines: DataFrame, days: Sequence[date]) -> DataFrame:
     return ordered.join(F.broadcast(files), "file_path").where("order != first").drop("order", "first")
 
 
-def read_csv(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """The files as Spark's forgiving CSV reader sees them: short lines are padded and long ones cut.
-
-    All columns are text unless ``options`` hold a ``schema`` or ``inferSchema``.
-    """
-    return spark.read.csv(folder, header=True, escape='"', **options)
-
-
 def write_csv_lines(lines: DataFrame, header: str, folder: str) -> None:
     """Write ``line_text`` as UTF-8 files, one per partition, each of which begins with ``header``."""
     # The lower 33 bits of the id count the rows of a partition.
@@ -112,31 +133,28 @@ def write_csv_lines(lines: DataFrame, header: str, folder: str) -> None:
     lines.select(text).write.option("maxRecordsPerFile", 0).text(folder)
 
 
-def unpack_lines(lines: DataFrame, folder: str) -> str:
-    """Write a table of numbered lines out as CSV files, without a shuffle and so without the old file bounds."""
-    header = shared_header(lines.where("line_no = 1"))
-    # Blank lines, which readers skip, stand in for the old headers, so that an export without data keeps its header.
-    write_csv_lines(lines.selectExpr("IF(line_no = 1, '', line_text) AS line_text"), header, folder)
-    return folder
-
-
-def restore_files(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_RESTORED_FILE) -> None:
+def restore_files(lines: DataFrame, header: str, folder: str, lines_per_file: int = LINES_PER_RESTORED_FILE) -> None:
     """Write a table of numbered lines out as CSV files, in a folder for each original file.
 
-    A long file becomes several, each with the header, so that no task has to write all of it.
+    A long file becomes several, each with the header, so that no task has to write all of it. The folder's name tells
+    how many lines were skipped, and blank lines stand in for absent ones, so every line can be given its number again.
     """
-    pieces = lines.where("line_no > 1").withColumn("piece", F.expr(f"(line_no - 2) DIV {lines_per_file}"))
-    headers = lines.where("line_no = 1").join(pieces.select("file_name", "piece").distinct(), "file_name")
-    text = pieces.unionByName(headers).withColumn("original", F.expr("url_encode(file_name) || '-' || piece"))
-    ordered = text.repartition("original").sortWithinPartitions("original", "line_no")
-    ordered.select("original", "line_text").write.option("maxRecordsPerFile", 0).partitionBy("original").text(folder)
+    skipped = f"greatest(line_no - 2, 0) DIV {lines_per_file} * {lines_per_file}"
+    pieces = lines.selectExpr("*", f"{skipped} AS skipped", "url_encode(file_name) || '-' || skipped AS original")
+    previous = "lag(line_no) OVER (PARTITION BY original ORDER BY line_no) AS previous"
+    ordered = spread(pieces.where("line_no > 0"), "original").selectExpr("*", previous)
+    line = F.expr(r"IF(line_no > 1, repeat('\n', line_no - nvl(previous, skipped + 1) - 1) || line_text, NULL)")
+    text = F.concat_ws("\n", F.when(F.isnull("previous"), header), line)
+    ordered.select("original", text).write.option("maxRecordsPerFile", 0).partitionBy("original").text(folder)
 
 
-def original_file_name(file_path: Column) -> Column:
-    """The name that a file written by ``restore_files`` had in the table."""
-    # The encoded name was escaped once more for its partition folder, and again for the path's URI.
-    return F.url_decode(F.url_decode(F.url_decode(F.regexp_extract(file_path, r"/original=([^/]*)-\d+/[^/]*$", 1))))
+def _splits(lines: DataFrame, *also: Column) -> DataFrame:
+    """A large file is read in splits. For each: the ``order`` of its ``first`` line, and the lines ``earlier``."""
+    splits = lines.groupBy(*SPLIT).agg(F.min("order").alias("first"), F.count("*").alias("n_lines"), *also)
+    up_to = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
+    skipped = F.concat(F.lit("0"), F.regexp_extract("file_path", RESTORED_PATH, 2)).cast("bigint")
+    return splits.withColumn("earlier", skipped + up_to - F.col("n_lines"))
 
 
-def _unescaped(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _numbered(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    return lines.join(splits, SPLIT).withColumn("line_no", F.expr("earlier + order - first + 1"))

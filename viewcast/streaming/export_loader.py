@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from viewcast.operators import export_parsing
 from viewcast.sources import export
-from viewcast.sources.stored import AppendTable
+from viewcast.sources.stored import StoredTable
 from viewcast.sources.workspace import concurrently
 from viewcast.streaming.job import MOST_FILES_PER_BATCH, StreamJob
 
@@ -25,12 +25,6 @@ def landing_files(spark: SparkSession, folder: str, files_per_batch: int) -> Dat
     return export.located_lines(reader.text(folder, recursiveFileLookup=True))
 
 
-def restored_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """``landing_files`` for a folder written by ``export.restore_files``, under the files' original names."""
-    lines = landing_files(spark, folder, files_per_batch)
-    return lines.withColumn("file_name", export.original_file_name(F.col("file_path")))
-
-
 class ExportLoader(StreamJob):
     """Appends good lines to ``pages`` and bad ones to ``quarantine``, and keeps a ledger of what each file held.
 
@@ -40,9 +34,9 @@ class ExportLoader(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, days: Sequence[date]):
         super().__init__(spark, folder)
         self.days = tuple(days)
-        self.pages = AppendTable(spark, f"{folder}/pages", PAGES)
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", BAD_LINES)
-        self.ledger = AppendTable(spark, f"{folder}/ledger", LEDGER)
+        self.pages = StoredTable(spark, f"{folder}/pages", PAGES)
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", BAD_LINES)
+        self.ledger = StoredTable(spark, f"{folder}/ledger", LEDGER)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         lines = export.checked_against(batch, self.days).selectExpr("*", "IF(header_ok, NULL, line_text) AS refused")
@@ -57,11 +51,11 @@ class ExportLoader(StreamJob):
             parsed.persist()
             concurrently(
                 self.spark,
-                partial(self.pages.append, batch_id, parsed.where(F.isnull("reason"))),
-                partial(self.quarantine.append, batch_id, parsed.where("reason != 'empty_line'")),
+                partial(self.pages.add, batch_id, parsed.where(F.isnull("reason"))),
+                partial(self.quarantine.add, batch_id, parsed.where("reason != 'empty_line'")),
             )
             # A file enters the ledger only when its lines are stored.
-            self.ledger.append(batch_id, export_parsing.file_ledger(parsed))
+            self.ledger.add(batch_id, export_parsing.file_ledger(parsed))
         finally:
             parsed.unpersist()
 

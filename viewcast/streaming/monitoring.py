@@ -7,74 +7,75 @@ from pyspark.sql import functions as F
 
 from viewcast.functions import scores, vectors
 from viewcast.operators import arima, packing, series
-from viewcast.sources.stored import BY_MONTH, SnapshotTable, UpsertTable
+from viewcast.operators.grouping import group, latest_by
+from viewcast.sources.stored import BY_MONTH, SnapshotTable, StoredTable
 from viewcast.streaming.job import StreamJob
 
-STATE = ("last_log", *arima.TERMS, "next_step", "next_variance")
-MODELS = "page string, last_ds date, " + ", ".join(f"{name} double" for name in STATE)
-SCORES = "page string, ds date, actual bigint, mu double, phi double, theta double, forecast double, ape double"
+STATE = ", ".join(f"{name} double" for name in arima.STATE)
+SCORE_COLUMNS = ("page", "ds", "actual", *arima.TERMS, "forecast", "ape")
 
 
 class ForecastMonitor(StreamJob):
     """Each modelled page's days from ``start`` on, beside their one-day-ahead forecasts. Nothing is refitted.
 
-    A late or repeated row changes the forecasts of all later days. The pages of a batch are therefore scored
-    anew from their model's last day, and the months from their earliest new row on are rewritten.
+    A late or repeated row changes the forecasts of all later days. Every score is stored with the state of the model
+    after its day, so a page of a batch is taken up at its last unchanged day, and nothing earlier is read or written.
     """
 
     def __init__(self, spark: SparkSession, folder: str, start: date):
         super().__init__(spark, folder)
         self.first_day = start
-        self.models = SnapshotTable(spark, f"{folder}/models", MODELS)
-        self.scores = UpsertTable(spark, f"{folder}/scores", SCORES, BY_MONTH)
+        self.models = SnapshotTable(spark, f"{folder}/models", f"page string, ds date, {STATE}")
+        schema = f"page string, ds date, batch bigint, actual bigint, forecast double, ape double, {STATE}"
+        self.scores = StoredTable(spark, f"{folder}/scores", schema, BY_MONTH, latest_by(["page", "ds"], "batch"))
+        self.ends = StoredTable(spark, f"{folder}/ends", "page string, ds date", merge=latest_by(["page"], "ds"))
 
     def fit(self, page_daily: DataFrame) -> None:
         """Fit and store a model of each page's days before ``start``, unless that has been done."""
         history = series.zero_filled(page_daily.where(F.col("ds") < self.first_day))
         models = arima.fit(series.screen(history, allow_zero=True).where("status = 'ok'"))
-        self.models.publish("initial", models.withColumn("last_ds", F.date_add("first_ds", "n_obs")))
+        self.models.add("initial", models.withColumn("ds", F.date_add("first_ds", "n_obs")))
+        self.ends.add("initial", self.models.read())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("ds") >= self.first_day)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.scores.has(batch_id):
-            return
-        changed = self._changed_scores(batch).persist()
+        # A row that arrives without a valid count still extends its page's series.
+        arrived = batch.selectExpr("page", "ds", "greatest(views, 0) AS views")
+        spans = group(arrived, ["page"], "min(ds) AS first", "max(ds) AS last").join(self.ends.read(), "page")
+        spans = spans.selectExpr("page", "least(first - 1, ds) AS unchanged", "greatest(last, ds) AS last").persist()
         try:
-            self.scores.upsert(batch_id, changed, _replace_days)
+            self.scores.add(batch_id, self._changed_scores(arrived, spans).withColumn("batch", F.lit(batch_id)))
+            self.ends.add(batch_id, spans.withColumnRenamed("last", "ds"))
         finally:
-            changed.unpersist()
+            spans.unpersist()
 
     def read(self) -> DataFrame:
-        return self.scores.read()
+        return self.scores.read().select(*SCORE_COLUMNS)
 
-    def _changed_scores(self, batch: DataFrame) -> DataFrame:
-        # A row that arrives without a valid count still extends its page's series.
-        arrived = batch.selectExpr("page", "ds", "greatest(views, 0) AS views")
-        known = self.scores.read().join(arrived.select("page").distinct(), "page", "semi")
-        rows = arrived.selectExpr("*", "ds AS new_day", "NULL AS scored_day").union(
-            known.selectExpr("page", "ds", "actual", "NULL AS new_day", "ds AS scored_day")
-        )
-        pages = packing.pack(rows, ["page"], f"nvl({series.GREATEST_COUNT}, 0)", "0L", new_day="min", scored_day="max")
-        # Scores are due from a page's earliest new day, or from its first day without a score if that is earlier.
+    def _changed_scores(self, arrived: DataFrame, spans: DataFrame) -> DataFrame:
+        months = spans.selectExpr("explode(sequence(trunc(unchanged, 'month'), last, INTERVAL 1 MONTH)) AS ds")
+        known = self.scores.read(BY_MONTH.values_in(months)).join(spans, "page", "semi").join(spans, "page")
+        unscored = self.models.read().join(spans.where(F.col("unchanged") < self.first_day), "page", "semi")
+        states = unscored.union(known.where("ds = unchanged").select(unscored.columns))
+        later = arrived.union(known.where("ds > unchanged").select("page", "ds", "actual"))
         return (
-            pages.withColumn("changed_from", F.expr(f"least(new_day, nvl(scored_day + 1, DATE '{self.first_day}'))"))
-            .join(self.models.read(), "page")
-            .withColumn("y", F.expr("concat(array_repeat(0L, first - unix_date(last_ds) - 1), cells)"))
-            .withColumn("expected", arima.continued_predictions(F.expr(series.LOG1P)))
+            packing.pack(later, ["page"], f"nvl({series.GREATEST_COUNT}, 0)", "0L")
+            .join(states, "page")
+            .withColumn("y", F.expr("concat(array_repeat(0L, first - unix_date(ds) - 1), cells)"))
+            .withColumn("path", arima.continued(F.expr(series.LOG1P)))
             .selectExpr("*", f"{vectors.elements('y')} AS (t, actual)")
-            .where("last_ds + t + 1 >= changed_from")
             .selectExpr(
                 "page",
-                "last_ds + t + 1 AS ds",
+                "ds + t + 1 AS ds",
                 "actual",
                 *arima.TERMS,
-                f"{scores.from_log1p('expected[t]')} AS forecast",
+                f"{scores.from_log1p('path.expected[t]')} AS forecast",
                 f"{scores.percentage_error('forecast')} AS ape",
+                "log1p(actual) AS last_log",
+                "path.next_step[t] AS next_step",
+                "path.next_variance[t] AS next_variance",
             )
+            .where(F.col("ds") >= self.first_day)
         )
-
-
-def _replace_days(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return stored.join(new, ["page", "ds"], "anti").union(new)
