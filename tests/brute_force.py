@@ -144,3 +144,11 @@ def level_shifts(x, start: int = 0, depth: int = 1) -> list[tuple]:
         return []
     nested = level_shifts(x[:cut], start, depth + 1) + level_shifts(x[cut:], start + cut, depth + 1)
     return [(start + cut, depth, before, after), *nested]
+
+
+def dickey_fuller_p_value(statistic: float) -> float:
+    """MacKinnon's (1994) approximation for a regression with a constant; the numbers are its coefficients."""
+    if not -18.83 <= statistic <= 2.74:
+        return float(statistic > 0)
+    terms = (2.1659, 1.4412, 0.038269) if statistic <= -1.61 else (1.7339, 0.93202, -0.12745, -0.010368)
+    return math.erfc(-sum(term * statistic**power for power, term in enumerate(terms)) / math.sqrt(2)) / 2

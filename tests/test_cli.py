@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from tests import awkward
 from viewcast import cli
@@ -22,3 +23,15 @@ def test_study_of_another_site(spark, tmp_path, capsys):
     cli.main(["study", f"{tmp_path}/views.csv", f"{tmp_path}/out", "--site", "books.example", "--languages", "fr"])
     assert "accuracy" in capsys.readouterr().out
     assert spark.read.parquet(f"{tmp_path}/out/accuracy").first()[:4] == ("fr", "ok", 1, 100)
+
+
+def test_wide_study_of_another_site_language_and_holdout(spark, tmp_path):
+    row = ("Home_nl.books.example_desktop_all-agents", *awkward.traffic(np.random.default_rng(0), 100))
+    folder = awkward.write_tables(tmp_path, traffic_wide=[row])
+    scope = "--site books.example --languages nl --holdout 7"
+    cli.main(["wide-study", folder, f"{tmp_path}/out", *scope.split()])
+    assert spark.read.parquet(f"{tmp_path}/out/accuracy").first()[:4] == ("nl", "ok", 1, 7)
+    cli.main(["query", "language_walk_forward", folder, "--save", f"{tmp_path}/days", *scope.split()])
+    assert spark.read.parquet(f"{tmp_path}/days").where("language = 'nl'").count() == 7
+    with pytest.raises(SystemExit, match="takes no holdout"):
+        cli.main(["query", "page_totals", folder, "--holdout", "7"])

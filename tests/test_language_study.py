@@ -5,7 +5,7 @@ import numpy as np
 from pyspark.sql import Row
 from pytest import approx
 
-from tests import brute_force
+from tests import awkward, brute_force
 from tests.comparison import select
 from tests.expected_series import (
     assert_best_fit,
@@ -18,6 +18,7 @@ from tests.expected_series import (
     wide_pages,
 )
 from viewcast.plans.languages import reports
+from viewcast.plans.languages.configured import Setting, configured_studies
 
 
 def usable(all_series):
@@ -32,8 +33,10 @@ def test_stationarity_report(spark, data_dir):
     result = reports.language_stationarity_report(spark, data_dir)
     for series, (level, log_diff) in paired(result, studied_languages(data_dir), "language", "transform"):
         assert level[2:5] == approx(brute_force.dickey_fuller(series.y))
+        assert level.p_value == approx(brute_force.dickey_fuller_p_value(level.adf_stat))
         if series.y.min() > 0:
             assert log_diff[2:5] == approx(brute_force.dickey_fuller(np.diff(np.log(series.y))))
+            assert log_diff.p_value == approx(brute_force.dickey_fuller_p_value(log_diff.adf_stat))
         else:
             assert set(log_diff[2:]) == {None}
 
@@ -99,14 +102,37 @@ def test_backtest_overlay_and_accuracy_agree(spark, data_dir):
         assert column(rows, "is_test") == [False] * n_before + [True] * 100
         assert column(rows, "forecast") == [None] * n_before + forecasts.get(rows[0].language, [None] * 100)
 
-    assert {row.language: row.mape for row in reports.language_forecast_accuracy(spark, data_dir).collect()} == mapes
+    scores = reports.language_forecast_accuracy(spark, data_dir).collect()
+    assert {row.language: row.mape for row in scores} == mapes
+    assert {row.language: row.accuracy and 100 - row.accuracy for row in scores} == mapes
 
 
 def test_next_day_forecast(spark, awkward_dir):
     means = grouped(awkward_dir, "SELECT language, ds, y FROM language_means JOIN reported USING (language)")
+    models = rows_by(reports.language_arima_fit(spark, awkward_dir, languages=list(means)), "language")
     for series, (row,) in paired(reports.language_next_day_forecast(spark, awkward_dir), usable(means), "language"):
         assert row.ds == series.day(len(series.y))
-        assert row.lower_95 < row.forecast < row.upper_95 and row.forecast == approx(best_forecast(series.y), rel=0.005)
+        assert row.forecast == approx(best_forecast(series.y), rel=0.005)
+        (model,) = models[row.language]
+        _, sigma2 = brute_force.dense_loglik(np.diff(np.log(series.y)), model.mu, [model.phi], [model.theta])
+        assert (row.lower_95, row.upper_95) == approx(row.forecast * np.exp([-1.959964, 1.959964]) ** np.sqrt(sigma2))
+
+
+def test_each_configured_study_has_its_own_site_languages_and_holdout(spark, tmp_path):
+    y = np.array(awkward.traffic(np.random.default_rng(0), 100))
+    doubling = 2.0 ** np.arange(len(y))
+    pages = {"A_it.books.example": y, "B_it.films.example": 0 * y, "C_nl.films.example": doubling, None: y}
+    folder = awkward.write_tables(tmp_path, traffic_wide=[(page, *views) for page, views in pages.items()])
+    settings = [Setting("books.example", ["it", "nl"], 5), Setting("films.example", ["it", "nl"], 20)]
+    mape = np.mean([100 * abs(best_forecast(y[:t]) / y[t] - 1) for t in range(-5, 0)])
+    assert sorted(configured_studies(spark, folder, f"{tmp_path}/out", settings).collect()) == [
+        ("books.example", "it", 5, "ok", 1, approx(mape, rel=0.01), approx(100 - mape, rel=0.01)),
+        ("books.example", "nl", 5, "no_pages", 0, None, None),
+        ("films.example", "it", 20, "non_positive", 1, None, None),
+        ("films.example", "nl", 20, "constant", 1, None, None),
+    ]
+    sizes = dict(daily_means=150, top_pages=1, stationarity=2, correlogram=31, model_summary=3, backtest=5)
+    assert {name: spark.read.parquet(f"{tmp_path}/out/study_0/{name}").count() for name in sizes} == sizes
 
 
 def test_segment_skill(spark, awkward_dir):

@@ -23,6 +23,7 @@ def test_stationarity_matches_plain_regressions(spark, data_dir):
                 assert set(row[3:]) == {None}
             else:
                 assert (row.used_lag, row.n_obs, row.adf_stat) == approx(expected)
+                assert row.p_value == approx(brute_force.dickey_fuller_p_value(expected[2]), rel=1e-5)
                 assert row.crit_1pct < row.crit_5pct < row.crit_10pct
                 assert row.is_stationary == (row.adf_stat <= row.crit_1pct)
 

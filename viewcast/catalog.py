@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from viewcast.plans.export import loading, study
 from viewcast.plans.feed import reports as feed_reports
+from viewcast.plans.languages import configured
 from viewcast.plans.languages import reports as language_reports
 from viewcast.plans.pages import backtests, diagnostics, forecasts, models
 from viewcast.plans.revisions import refresh
@@ -20,6 +21,7 @@ MODULES = (
     audience,
     patterns,
     language_reports,
+    configured,
     diagnostics,
     models,
     forecasts,

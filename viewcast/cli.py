@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from viewcast import catalog, session
-from viewcast.functions.page_keys import DEFAULT_SITE, REPORTED_LANGUAGES, STUDIED_LANGUAGES
 from viewcast.plans.export import loading, study
+from viewcast.plans.languages import configured
 from viewcast.sources.export import read_numbered_lines
+from viewcast.sources.tables import read_wide
 from viewcast.sources.workspace import save
 
 SHOWN_ROWS = 20
@@ -20,14 +21,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         for name, query in catalog.queries().items():
             print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
-    else:
-        _run(session.builder().getOrCreate(), options).show(SHOWN_ROWS, truncate=50)
+        return
+    spark = session.builder().getOrCreate()
+    usual_site = session.site_of(spark)
+    spark.conf.set(session.SITE_SETTING, getattr(options, "site", usual_site))
+    try:
+        _run(spark, options).show(SHOWN_ROWS, truncate=50)
+    finally:
+        spark.conf.set(session.SITE_SETTING, usual_site)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    chosen = {name: getattr(options, name) for name in ("out_dir", "languages", "holdout") if name in options}
     match options.command:
         case "study":
-            return study.run_study(spark, options.csv_dir, options.out_dir, options.site, options.languages)
+            return study.run_study(spark, options.csv_dir, **chosen)
+        case "wide-study":
+            return configured.run_study(read_wide(spark, options.data_dir), **chosen)
         case "profile":
             return loading.load_and_profile(spark, options.csv_dir, options.out_dir)
         case "validate":
@@ -35,10 +45,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         case "load":
             return loading.load_long_table(read_numbered_lines(spark, options.csv_dir), options.out_dir, options.name)
     query = catalog.queries()[options.name]
-    if "out_dir" in inspect.signature(query).parameters:
-        result = query(spark, options.data_dir, out_dir=options.out_dir)
-    else:
-        result = query(spark, options.data_dir)
+    if unknown := chosen.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{options.name} takes no {' or '.join(sorted(unknown))}")
+    result = query(spark, options.data_dir, **chosen)
     return save(result, options.save) if options.save else result
 
 
@@ -47,10 +56,15 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the queries")
 
-    query = commands.add_parser("query", help="run a query on a folder of Parquet tables")
+    scope = argparse.ArgumentParser(add_help=False, argument_default=argparse.SUPPRESS)
+    scope.add_argument("--site", help="the host name that follows the language in a page key")
+    scope.add_argument("--languages", nargs="+", help="the two-letter codes to study")
+    scope.add_argument("--holdout", type=int, help="how many of the last days are forecast")
+
+    query = commands.add_parser("query", parents=[scope], help="run a query on a folder of Parquet tables")
     query.add_argument("name", choices=catalog.queries(), metavar="name")
     query.add_argument("data_dir")
-    query.add_argument("--out-dir", help="where a query that writes tables keeps them")
+    query.add_argument("--out-dir", default=argparse.SUPPRESS, help="where a query that writes tables keeps them")
     query.add_argument("--save", metavar="PATH", help="write the whole result to this new Parquet folder")
 
     folders = argparse.ArgumentParser(add_help=False)
@@ -60,7 +74,8 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("validate", parents=[folders], help="list the malformed and repeated lines of CSV files")
     load = commands.add_parser("load", parents=[folders], help="add CSV files to a long table of page, day and views")
     load.add_argument("--name", default="export", help="a load of this name is taken only once")
-    whole = commands.add_parser("study", parents=[folders], help="from CSV files to forecast accuracy")
-    whole.add_argument("--site", default=DEFAULT_SITE, help="the host name that follows the language in a page key")
-    whole.add_argument("--languages", nargs="+", choices=REPORTED_LANGUAGES, default=STUDIED_LANGUAGES)
+    commands.add_parser("study", parents=[folders, scope], help="from CSV files to forecast accuracy")
+    wide = commands.add_parser("wide-study", parents=[scope], help="from the wide table to forecast accuracy")
+    wide.add_argument("data_dir")
+    wide.add_argument("out_dir")
     return parser

@@ -1,7 +1,8 @@
 """The study run on the wide table.
 
 A language's series is its summed views divided by its number of rows, with missing cells as 0. The
-model is ARIMA(1,1,1) with drift on the logarithm of that series.
+model is ARIMA(1,1,1) with drift on the logarithm of that series. The caller may choose other
+``languages`` and another ``holdout``, and the site through the session (``viewcast.session.SITE_SETTING``).
 """
 
 from collections.abc import Sequence
@@ -14,97 +15,121 @@ from viewcast.functions import vectors
 from viewcast.functions.page_keys import REPORTED_LANGUAGES, STUDIED_LANGUAGES, channel_of
 from viewcast.operators import arima, diagnostics, evaluation, traffic
 from viewcast.operators.grouping import spread
-from viewcast.operators.series import MEAN_WINDOW
+from viewcast.operators.series import HOLDOUT_DAYS, MEAN_WINDOW
 from viewcast.plans.languages.study import Study
 from viewcast.sources.tables import read_table, read_wide
 from viewcast.sources.wide import WideTable
 from viewcast.sources.workspace import materialize, new_folder, publish
 
 
-def language_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_daily_means(
+    spark: SparkSession, data_dir: str, languages: Sequence[str] = REPORTED_LANGUAGES
+) -> DataFrame:
     """The mean daily views per page of all eight reported languages, labelled for a chart."""
-    daily = _study(spark, data_dir, REPORTED_LANGUAGES).daily_means()
+    daily = _study(spark, data_dir, languages).daily_means()
     return traffic.with_label(daily, read_table(spark, data_dir, "language_labels"))
 
 
-def language_holdout_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_holdout_series(
+    spark: SparkSession, data_dir: str, languages: Sequence[str] = STUDIED_LANGUAGES, holdout: int = HOLDOUT_DAYS
+) -> DataFrame:
     """What the language models are given: day index, logarithm, log difference and the 100 held-out days."""
-    return _study(spark, data_dir).model_input()
+    return _study(spark, data_dir, languages, holdout).model_input()
 
 
-def language_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_rolling_stats(
+    spark: SparkSession, data_dir: str, languages: Sequence[str] = STUDIED_LANGUAGES
+) -> DataFrame:
     """The 22-day mean and 12-day standard deviation, which are flat if a series is stationary."""
-    return _study(spark, data_dir).rolling_stats()
+    return _study(spark, data_dir, languages).rolling_stats()
 
 
-def language_stationarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_stationarity_report(
+    spark: SparkSession, data_dir: str, languages: Sequence[str] = STUDIED_LANGUAGES
+) -> DataFrame:
     """The augmented Dickey-Fuller test of each series and its log difference, judged at the 1% level."""
-    return _study(spark, data_dir).stationarity()
+    return _study(spark, data_dir, languages).stationarity()
 
 
-def language_correlogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_correlogram(spark: SparkSession, data_dir: str, languages: Sequence[str] = STUDIED_LANGUAGES) -> DataFrame:
     """Autocorrelation and partial autocorrelation of the log differences up to 30 days, to choose model orders."""
-    return _study(spark, data_dir).correlogram()
+    return _study(spark, data_dir, languages).correlogram()
 
 
-def language_cross_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_cross_correlation(
+    spark: SparkSession, data_dir: str, languages: Sequence[str] = REPORTED_LANGUAGES
+) -> DataFrame:
     """Which of the eight languages move together, and which leads by up to a week."""
-    screened = _study(spark, data_dir, REPORTED_LANGUAGES).screened()
-    return diagnostics.cross_correlation(screened, "language", REPORTED_LANGUAGES)
+    screened = _study(spark, data_dir, languages).screened()
+    return diagnostics.cross_correlation(screened, "language", languages)
 
 
-def language_arima_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def language_arima_fit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, languages: Sequence[str] = STUDIED_LANGUAGES
+) -> DataFrame:
     """Each language's model and the quality of its fit. Writes ``models`` and their ``fitted_values``."""
-    study = _study(spark, data_dir)
+    study = _study(spark, data_dir, languages)
     study = Study(materialize(study.means, "means"), study.days)
     out_dir = out_dir or new_folder(spark, "language-models")
     models = publish(out_dir, models=study.models(), fitted_values=study.fitted_values())["models"]
     return models.select("language", "status", "n_obs", *arima.TERMS, "sigma2", "loglik", "aic", "bic", "hqic", "rss")
 
 
-def language_arima_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_arima_fitted(
+    spark: SparkSession, data_dir: str, languages: Sequence[str] = STUDIED_LANGUAGES
+) -> DataFrame:
     """The observed log differences beside the model's in-sample one-step predictions."""
-    return _study(spark, data_dir).fitted_values()
+    return _study(spark, data_dir, languages).fitted_values()
 
 
-def language_arima_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_arima_summary(
+    spark: SparkSession, data_dir: str, languages: Sequence[str] = STUDIED_LANGUAGES
+) -> DataFrame:
     """The coefficient table of each model: standard errors, significance, intervals and roots."""
-    return _study(spark, data_dir).model_summary()
+    return _study(spark, data_dir, languages).model_summary()
 
 
-def language_next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_next_day_forecast(
+    spark: SparkSession, data_dir: str, languages: Sequence[str] = REPORTED_LANGUAGES
+) -> DataFrame:
     """Tomorrow's mean views per page in each language that can be modelled, with a 95% prediction interval."""
-    study = _study(spark, data_dir, REPORTED_LANGUAGES)
+    study = _study(spark, data_dir, languages)
     tomorrow = F.lit(study.days[-1] + timedelta(days=1)).alias("ds")
     forecasts = arima.forecast(arima.fit(study.screened()), days_ahead=1)
     return forecasts.select("language", tomorrow, "forecast", "lower_95", "upper_95")
 
 
-def language_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_walk_forward(
+    spark: SparkSession, data_dir: str, languages: Sequence[str] = STUDIED_LANGUAGES, holdout: int = HOLDOUT_DAYS
+) -> DataFrame:
     """Each of the last 100 days as forecast by a model refitted on the days before it, with the errors."""
-    days = _study(spark, data_dir).backtest().where("status = 'ok'")
+    days = _study(spark, data_dir, languages, holdout).backtest().where("status = 'ok'")
     return evaluation.with_mean_error(days.select("language", "ds", "t", "actual", "forecast", "ape"), ["language"])
 
 
-def language_forecast_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_forecast_overlay(
+    spark: SparkSession, data_dir: str, languages: Sequence[str] = STUDIED_LANGUAGES, holdout: int = HOLDOUT_DAYS
+) -> DataFrame:
     """The whole history with the holdout forecasts beside it, each on the day it was made for."""
-    study = _study(spark, data_dir)
+    study = _study(spark, data_dir, languages, holdout)
     return study.overlay(study.backtest())
 
 
-def language_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_forecast_accuracy(
+    spark: SparkSession, data_dir: str, languages: Sequence[str] = STUDIED_LANGUAGES, holdout: int = HOLDOUT_DAYS
+) -> DataFrame:
     """The languages side by side: mean percentage error and accuracy over the holdout, labelled for a chart."""
-    study = _study(spark, data_dir)
+    study = _study(spark, data_dir, languages, holdout)
     labelled = traffic.with_label(study.scores(study.backtest()), read_table(spark, data_dir, "language_labels"))
     return labelled.select("language", "label", "status", "n_scored", "mape", "accuracy")
 
 
-def segment_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_forecast_skill(spark: SparkSession, data_dir: str, holdout: int = HOLDOUT_DAYS) -> DataFrame:
     """The backtest of every language and access channel; ``skill`` is the gain over repeating yesterday."""
     rows, days = traffic.in_languages(read_wide(spark, data_dir))
     keys = ("language", "channel")
     means = traffic.mean_series(WideTable(rows.withColumn("channel", channel_of(F.col("page"))), days), *keys)
-    study = Study(spread(means, *keys), days, keys)
+    study = Study(spread(means, *keys), days, keys, holdout)
     return study.scores(study.backtest()).select(*keys, "status", "mape", "naive_mape", "skill")
 
 
@@ -128,6 +153,6 @@ def top_down_page_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _study(spark: SparkSession, data_dir: str, languages: Sequence[str] = STUDIED_LANGUAGES) -> Study:
+def _study(spark: SparkSession, data_dir: str, languages: Sequence[str], holdout: int = HOLDOUT_DAYS) -> Study:
     wide = traffic.in_languages(read_wide(spark, data_dir), languages)
-    return Study(traffic.mean_series(wide, "language"), wide.days)
+    return Study(traffic.mean_series(wide, "language"), wide.days, holdout=holdout)
