@@ -6,11 +6,14 @@ import re
 import pytest
 
 from tests import awkward
+from tests.plan_log import NEVER, plan_of, recorded_plans
 from tests.together import run_selected
 from viewcast.catalog import queries
+from viewcast.operators import traffic
 from viewcast.plans.statements import statements
+from viewcast.sources.tables import read_wide
 
-NEVER = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+NEVER_EMPTY = "export_load_profile wide_null_counts wide_table_profile wide_column_summary configured_studies".split()
 
 
 @pytest.fixture(scope="module")
@@ -21,22 +24,29 @@ def on_empty_tables(spark, tmp_path_factory, request):
         result = queries()[name](spark, folder)
         return plan_of(result), result.collect()
 
-    return run_selected(spark, request, test_empty_tables_and_plan_shape, run)
-
-
-def plan_of(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+    with recorded_plans() as plans:
+        return run_selected(spark, request, test_empty_tables_and_plan_shape, run), plans
 
 
 @pytest.mark.parametrize("name", queries())
 def test_empty_tables_and_plan_shape(on_empty_tables, name):
-    plan, rows = on_empty_tables[name].result()
+    plan, rows = on_empty_tables[0][name].result()
     assert inspect.getdoc(queries()[name])
     assert not any(node in plan for node in NEVER)
     assert "EvalPython" not in plan or name not in statements()
     kernels = re.findall(r"ArrowEvalPython \[(\w+)\(", plan)
     assert len(kernels) == len(set(kernels)), "a kernel runs twice"
-    assert not rows or name in ("export_load_profile", "wide_null_counts", "wide_table_profile")
+    assert not rows or name in NEVER_EMPTY
+
+
+def test_no_step_that_a_query_writes_or_fetches_has_a_banned_node(on_empty_tables):
+    assert not [plan for plan in on_empty_tables[1] if any(node in plan for node in NEVER)]
+
+
+def test_merging_repeated_pages_starts_no_job(spark, awkward_dir):
+    with recorded_plans() as plans:
+        traffic.merge_repeated_pages(read_wide(spark, awkward_dir))
+    assert not plans
 
 
 @pytest.mark.parametrize("name", ["language_top_pages", "trending_pages", "language_jump_drivers"])

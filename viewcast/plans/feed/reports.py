@@ -1,13 +1,18 @@
 """Batch reports on the hourly feed. Every record counts once, and incomplete records not at all."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from viewcast.functions.page_keys import REPORTED_LANGUAGES
-from viewcast.operators import feed, traffic
+from viewcast.functions.page_keys import REPORTED_LANGUAGES, STUDIED_LANGUAGES
+from viewcast.operators import feed, feed_forecasts, key_repair, traffic
+from viewcast.operators.grouping import group
+from viewcast.operators.series import HOLDOUT_DAYS
 from viewcast.sources import export
 from viewcast.sources.tables import read_calendar, read_table
 from viewcast.sources.wide import WideTable
-from viewcast.sources.workspace import materialize, new_folder
+from viewcast.sources.workspace import materialize, new_folder, publish, save
 
 
 def sparse_language_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +60,52 @@ def approx_heavy_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.heavy_pages(read_table(spark, data_dir, "view_log"))
 
 
+def feed_key_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every key of the feed that the catalog lacks, with the page that it stands for if that is certain.
+
+    Writes the ``daily_views`` of the listed pages with the recovered views, and the other records to ``set_aside``.
+    """
+    out_dir, catalog = out_dir or new_folder(spark, "key-repair"), read_table(spark, data_dir, "page_catalog")
+    counted = read_table(spark, data_dir, "view_log").where(feed.IS_COMPLETE).distinct()
+    records = materialize(counted.withColumnRenamed("page", "raw_page"), "records")
+    keys = group(records, ["raw_page"], "count(*) AS n_records", "sum(views) AS total_views")
+    listed = catalog.selectExpr("page AS raw_page", "page")
+    matches = save(key_repair.match_keys(keys.join(listed, "raw_page", "anti"), catalog), f"{out_dir}/matches")
+    days = group(records.selectExpr("*", "date(viewed_at) AS ds"), ["raw_page", "ds"], "sum(views) AS views")
+    resolved = days.join(listed.union(matches.select(listed.columns).dropna()), "raw_page")
+    publish(
+        out_dir,
+        daily_views=group(resolved, ["page", "ds"], "sum(views) AS views"),
+        set_aside=records.join(matches.where("page IS NULL"), "raw_page", "semi"),
+    )
+    return matches
+
+
+def point_in_time_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    languages: Sequence[str] = STUDIED_LANGUAGES,
+    holdout: int = HOLDOUT_DAYS,
+) -> DataFrame:
+    """The last 100 mornings' forecasts from the records that had arrived by 06:00, beside those from all records.
+
+    Writes the ``forecasts``, and as ``errors`` each language's mean error on both, which is what late records cost.
+    """
+    out_dir, days = out_dir or new_folder(spark, "mornings"), read_calendar(spark, data_dir)
+    log, first_day = read_table(spark, data_dir, "view_log"), min(days, default=date.today())
+    replayed = feed_forecasts.morning_backtest(log, languages, first_day, days[-holdout:])
+    forecasts = save(replayed, f"{out_dir}/forecasts")
+    errors = (f"avg(IF(basis = '{basis}', ape, NULL)) AS {basis}_mape" for basis in ("known", "final"))
+    save(group(forecasts, ["language"], *errors), f"{out_dir}/errors")
+    return forecasts
+
+
+def intermittent_page_forecast(spark: SparkSession, data_dir: str, holdout: int = HOLDOUT_DAYS) -> DataFrame:
+    """For every listed page, however rarely viewed: the chance of a view tomorrow, the expected views and the error."""
+    return feed_forecasts.intermittent(_listed_pages(spark, data_dir).rows, holdout=holdout)
+
+
 def _listed_pages(spark: SparkSession, data_dir: str) -> WideTable:
     days, listed = read_calendar(spark, data_dir), read_table(spark, data_dir, "page_catalog").select("page")
     counted = feed.records(read_table(spark, data_dir, "view_log"), "page", "ds", "views")

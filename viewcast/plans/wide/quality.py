@@ -23,6 +23,11 @@ def wide_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.select("column_name", "position", "n_rows", "n_null", "n_nan")
 
 
+def wide_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column with its type, its number of values and of distinct ones, and their range, mean and deviation."""
+    return profiling.column_summary(read_table(spark, data_dir, "traffic_wide"))
+
+
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five rows with the smallest page keys, so that a preview is the same every time."""
     first = profiling.preview(read_wide(spark, data_dir).rows)
