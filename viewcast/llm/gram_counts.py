@@ -1,7 +1,7 @@
 """Sum counts by n-gram in a Spark shuffle that moves compressed blocks of n-grams instead of a row for each.
 
 A tally is an unsigned matrix with a column per n-gram: first the rows of its words, then those of its counts. As Spark
-rows, the trigrams of a corpus would take several times its size; in blocks they take about four bytes each.
+rows, the trigrams of a corpus would take several times its size; in blocks they take about five bytes each.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -10,12 +10,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from viewcast.llm.kernels.hash_arrays import shard_of
 from viewcast.llm.kernels.hashing import hash_tuples, run_starts
 
 FAN_OUT_BITS = 9
+FIRST_WORD_BITS = 24
 PENDING_GRAMS = 2_000_000
 
 Tallies = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
@@ -45,47 +47,56 @@ class GramCounter:
         return frame
 
     def receive(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        """The summed tally of a partition of blocks, unless it has none."""
+        """The tally of a partition of blocks, with each n-gram once; nothing if it has none."""
         pending, n_pending = [], 0
         for batch in batches:
-            for size, item_bytes, block in zip(*(batch[name].to_pylist() for name in ("size", "bytes", "block"))):
-                planes = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(item_bytes, -1, size)
-                pending.append(np.stack(planes, axis=-1).view(f"<u{item_bytes}")[..., 0])
-                n_pending += size
+            for block in zip(*(batch[name].to_pylist() for name in ("block", "size", "bytes"))):
+                pending.append(_decompressed(*block))
+                n_pending += pending[-1].shape[1]
                 if n_pending > PENDING_GRAMS:
-                    pending, n_pending = [self._summed(np.hstack(pending))[0]], 0
+                    pending, n_pending = [self._merged(pending)], 0
         if pending:
-            yield self._summed(np.hstack(pending))[0]
+            yield self._merged(pending)
+
+    def _merged(self, tallies: list[np.ndarray]) -> np.ndarray:
+        tally = np.hstack(tallies)
+        keys = hash_tuples(tally[: self.width])
+        return self._summed(tally, keys, np.argsort(keys))[0]
 
     def _sender(self, tallies: Tallies, settled_bits: int) -> Callable:
         free_bits = self.shard_bits - settled_bits
 
         def send_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             compressor = zstandard.ZstdCompressor(level=1)
-            for tally, keys in (self._summed(tally) for tally in tallies(batches) if tally.size):
+            # A task that is repeated sends each n-gram to the same target, in whatever order it reads its rows.
+            salt = TaskContext.get().partitionId() % (1 << free_bits)
+            for tally in filter(np.size, tallies(batches)):
+                keys = hash_tuples(tally[: self.width])
+                # One sort by shard, first word and hash brings repeats together and makes the blocks compressible.
+                rank = shard_of(keys, settled_bits).astype(np.uint64) << FIRST_WORD_BITS
+                rank |= tally[0] & np.uint64((1 << FIRST_WORD_BITS) - 1)
+                hash_bits = 64 - settled_bits - FIRST_WORD_BITS
+                tally, keys = self._summed(tally, keys, np.argsort(rank << hash_bits | keys & (1 << hash_bits) - 1))
                 shards = shard_of(keys, settled_bits)
-                order = np.argsort(shards.astype(np.uint64) << 32 | tally[0].astype(np.uint32))
-                starts = np.flatnonzero(run_starts(shards[order]))
-                parts = np.split(tally.take(order, axis=1), starts[1:], axis=1)
-                salt = int(keys.sum()) % (1 << free_bits)
+                starts = np.flatnonzero(run_starts(shards))
                 columns = {
-                    "target": shards[order[starts]].astype(np.int32) << free_bits | salt,
+                    "target": shards[starts].astype(np.int32) << free_bits | salt,
                     "size": np.diff(starts, append=len(keys)).astype(np.int32),
-                    "bytes": np.full(len(parts), tally.itemsize, np.int32),
-                    "block": [_compressed(part, compressor) for part in parts],
+                    "bytes": np.full(len(starts), tally.itemsize, np.int32),
+                    "block": [_compressed(part, compressor) for part in np.split(tally, starts[1:], axis=1)],
                 }
                 yield pa.record_batch(columns)
 
         return send_blocks
 
-    def _summed(self, tally: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tally with each n-gram once, in the narrowest type that holds it, and the n-grams' hashes."""
-        keys = hash_tuples(tally[: self.width])
-        order = np.argsort(keys)
-        starts = np.flatnonzero(run_starts(keys[order]))
-        words = tally[: self.width].take(order[starts], axis=1)
-        counts = (narrowed(np.add.reduceat(row[order], starts, dtype=np.uint64)) for row in tally[self.width :])
-        return np.vstack([narrowed(words), *counts]), keys[order[starts]]
+    def _summed(self, tally: np.ndarray, keys: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tally in that ``order``, with neighbours of equal key added up, and the keys that remain."""
+        keys = keys.take(order)
+        lasts = np.flatnonzero(np.roll(run_starts(keys), -1))
+        words = tally[: self.width].take(order.take(lasts), axis=1)
+        running_sums = (row.take(order).cumsum(dtype=np.uint64).take(lasts) for row in tally[self.width :])
+        counts = (narrowed(np.diff(sums, prepend=np.uint64(0))) for sums in running_sums)
+        return np.vstack([narrowed(words), *counts]), keys.take(lasts)
 
 
 def narrowed(numbers: np.ndarray) -> np.ndarray:
@@ -93,6 +104,15 @@ def narrowed(numbers: np.ndarray) -> np.ndarray:
 
 
 def _compressed(tally: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Low bytes first, high bytes last: frequent words have small ids, so most high bytes are zero."""
-    planes = np.ascontiguousarray(tally).view(np.uint8).reshape(-1, tally.itemsize).T
-    return compressor.compress(planes.tobytes())
+    """First words as differences, and low bytes before high bytes, most of which are zero."""
+    steps = tally.copy()
+    steps[0, 1:] -= tally[0, :-1]
+    by_number = steps.view(np.uint8).reshape(-1, tally.itemsize)
+    return compressor.compress(np.concatenate(by_number.T))
+
+
+def _decompressed(block: bytes, size: int, item_bytes: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(item_bytes, -1, size)
+    tally = np.stack(planes, axis=-1).view(f"<u{item_bytes}")[..., 0]
+    np.cumsum(tally[0], out=tally[0])
+    return tally

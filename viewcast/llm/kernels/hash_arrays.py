@@ -56,15 +56,21 @@ class HashArrays:
         shards = shard_of(keys, self.shard_bits)
         order = np.argsort(shards, kind="stable")
         bounds = np.concatenate([[0], np.bincount(shards, minlength=1 << self.shard_bits).cumsum()])
-        found = np.zeros((len(keys), width), np.int64)
+        by_shard, found = keys.take(order) << self.shard_bits, np.zeros((len(keys), width), np.int64)
         for number, (entries, rows, _) in self.tables[table].items():
-            askers = order[bounds[number] : bounds[number + 1]]
-            mask = _code_mask(len(rows))
-            wanted = (keys[askers] << self.shard_bits) & ~mask
-            codes = entries[_first_at_least(entries, wanted)] ^ wanted
-            hits = np.flatnonzero(codes <= mask)
-            found[askers[hits]] = rows.take(codes[hits].view(np.int64), axis=0)
-        return found
+            part, mask = slice(*bounds[number : number + 2]), _code_mask(len(rows))
+            wanted = by_shard[part] & ~mask
+            codes = entries.take(_first_at_least(entries, wanted), mode="clip") ^ wanted
+            rows.take(codes.view(np.int64), axis=0, mode="clip", out=found[part])
+            found[part][codes > mask] = 0
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return found.take(places, axis=0)
+
+    def look_up_repeated(self, table: int, keys: np.ndarray, width: int) -> np.ndarray:
+        """The same, faster where most keys are repeats."""
+        distinct = pa.array(keys).dictionary_encode()
+        return self.look_up(table, distinct.dictionary.to_numpy(), width).take(distinct.indices.to_numpy(), axis=0)
 
 
 def _code_mask(n_rows: int) -> np.uint64:
@@ -72,20 +78,18 @@ def _code_mask(n_rows: int) -> np.uint64:
 
 
 def _first_at_least(entries: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The position of the first entry that is not below each value, or of the last entry.
+    """The position of the first entry that is not below each value. It may lie beyond either end.
 
     Hashes are spread evenly, so three interpolations land within a few places and touch two pages of the file, where
-    a binary search would touch a dozen.
+    a binary search would touch a dozen. That is left for the few values that are further off.
     """
-    last, density = len(entries) - 1, len(entries) / 2.0**64
-    at = np.minimum((wanted * density).astype(np.int64), last)
+    density = len(entries) / 2.0**64
+    at = ((wanted >> 1).view(np.int64) * (2 * density)).astype(np.int64)
     for _ in range(3):
-        at += ((wanted - entries[at]).view(np.int64) * density).astype(np.int64)
-        np.minimum(np.maximum(at, 0), last, out=at)
-    moving = np.flatnonzero(entries[at] < wanted)
-    while len(moving := moving[(at[moving] < last) & (entries[at[moving]] < wanted[moving])]):
-        at[moving] += 1
-    moving = np.flatnonzero(entries[at - 1] >= wanted)
-    while len(moving := moving[(at[moving] > 0) & (entries[at[moving] - 1] >= wanted[moving])]):
-        at[moving] -= 1
-    return at
+        at += ((wanted - entries.take(at, mode="clip")).view(np.int64) * density).astype(np.int64)
+    below = at - 8
+    for step in (8, 4, 2, 1):
+        below += step * (entries.take(below + step, mode="clip") < wanted)
+    astray = (entries.take(below, mode="clip") >= wanted) | (entries.take(below + 1, mode="clip") < wanted)
+    below[astray] = np.searchsorted(entries, wanted[astray]) - 1
+    return below + 1

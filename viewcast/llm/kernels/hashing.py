@@ -24,10 +24,11 @@ def mix(numbers: np.ndarray) -> np.ndarray:
 
 def hash_tuples(columns: Iterable[np.ndarray]) -> np.ndarray:
     """One hash for each position of equally shaped integer arrays. The order of the arrays matters."""
-    hashes = np.uint64(0)
+    combined = np.zeros(1, np.uint64)
     for column in columns:
-        hashes = mix(hashes + column.astype(np.uint64, copy=False))
-    return hashes
+        combined = np.add(combined, column, dtype=np.uint64, casting="unsafe")
+        combined *= MULTIPLIERS[0]
+    return mix(combined)
 
 
 def windows(values: np.ndarray, width: int) -> list[np.ndarray]:

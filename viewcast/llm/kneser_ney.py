@@ -26,6 +26,7 @@ from viewcast.llm.gram_counts import GramCounter, Tallies, narrowed
 from viewcast.llm.kernels.hash_arrays import HashArrays, shard_file, shard_of
 from viewcast.llm.kernels.hashing import hash_tuples, windows
 from viewcast.llm.kernels.words import Words
+from viewcast.llm.scratch import shuffles_released, with_scheme
 from viewcast.sources.workspace import new_folder
 
 VOCABULARY = 0
@@ -50,9 +51,10 @@ class MappedTables:
     @classmethod
     def write(cls, files: DataFrame, shard_bits: int) -> "MappedTables":
         """The text writer passes bytes through as they are, and commits each file once even if tasks are repeated."""
-        tables = cls(new_folder(files.sparkSession, "hash-arrays"), shard_bits)
-        writer = files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
-        writer.text(tables.folder, compression="none")
+        tables = cls(with_scheme(files.sparkSession, new_folder(files.sparkSession, "hash-arrays")), shard_bits)
+        with shuffles_released(files.sparkSession):
+            writer = files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
+            writer.text(tables.folder, compression="none")
         if not tables.is_mounted:
             files.sparkSession.sparkContext.addFile(tables.folder, recursive=True)
         return tables
@@ -71,7 +73,8 @@ class MappedTables:
 class KneserNeyModel:
     order: int
     vocabulary: MappedTables
-    grams: MappedTables
+    lower_orders: MappedTables | None
+    highest_order: MappedTables
 
     def probabilities(self, ids: np.ndarray) -> np.ndarray:
         """The probability of each token given those before it, for texts in a row that begin with start symbols."""
@@ -80,7 +83,8 @@ class KneserNeyModel:
         unigrams = self.totals[1]
         contexts = np.array([[unigrams.total, *unigrams.by_count[1:3], unigrams.by_count[3:].sum()]])
         for width in range(1, self.order + 1):
-            rows = self.grams.arrays.look_up(width, hash_tuples(windows(ids, width)), 1 if width == self.order else 5)
+            look_up = self._arrays(width).look_up if width > 1 else self._arrays(width).look_up_repeated
+            rows = look_up(width, hash_tuples(windows(ids, width)), 1 if width == self.order else 5)
             counts, discounts = rows[targets - width + 1, 0], self.totals[width].discounts
             mass = counts - discounts[np.minimum(counts, 3)] + (contexts[:, 1:] @ discounts[1:]) * probabilities
             np.divide(mass, contexts[:, 0], out=probabilities, where=contexts[:, 0] > 0)
@@ -89,9 +93,12 @@ class KneserNeyModel:
 
     @cached_property
     def totals(self) -> list["TableTotals"]:
-        grams = [TableTotals(self.grams.arrays, width) for width in range(1, self.order + 1)]
+        grams = [TableTotals(self._arrays(width), width) for width in range(1, self.order + 1)]
         return [TableTotals(self.vocabulary.arrays, VOCABULARY), *grams]
 
+    def _arrays(self, width: int) -> HashArrays:
+        return (self.highest_order if width == self.order else self.lower_orders).arrays
+
 
 class TableTotals:
     """Of one table's counts: their ``total``, how many are ``distinct`` n-grams, how many are 0, 1, 2, 3, 4 and more
@@ -113,8 +120,9 @@ class TableTotals:
 def fit_kneser_ney(docs: DataFrame, order: int = 3, shard_bytes: int = 8 << 20) -> KneserNeyModel:
     """Count all n-grams of every whole ``text`` and write the model to the shared folder. Nothing is pruned.
 
-    One job counts the tokens. A second counts the longest n-grams, from which each lower order follows by one more
-    shuffle of the order above. A task holds the n-grams of about ``shard_bytes`` of text, and no count is collected.
+    One job counts the tokens and one the longest n-grams. A third derives each lower order by one more shuffle of the
+    order above. It counts the longest anew, so that its shuffles and the largest table are never on disk together.
+    A task holds the n-grams of about ``shard_bytes`` of text, and no count is collected.
 
     A null text is an empty one, which has only its end token. Repeated rows each count. An empty table gives a model
     that knows only the unknown token, with probability 1.
@@ -134,7 +142,8 @@ def fit_kneser_ney(docs: DataFrame, order: int = 3, shard_bytes: int = 8 << 20)
         counter = GramCounter(width, shard_bits)
         blocks, tallies = counter.shuffle(blocks, tallies), _shorter_tallies(counter)
         files.append(_files(blocks, counter, width))
-    return KneserNeyModel(order, vocabulary, MappedTables.write(reduce(DataFrame.union, files), shard_bits))
+    lower_orders = MappedTables.write(reduce(DataFrame.union, files[1:]), shard_bits) if order > 1 else None
+    return KneserNeyModel(order, vocabulary, lower_orders, MappedTables.write(files[0], shard_bits))
 
 
 def with_perplexity(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
@@ -170,7 +179,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _known(vocabulary: MappedTables, hashes: np.ndarray) -> np.ndarray:
     """The count and the id of each token."""
-    return vocabulary.arrays.look_up(VOCABULARY, hash_tuples([hashes]), 2).T
+    return vocabulary.arrays.look_up_repeated(VOCABULARY, hash_tuples([hashes]), 2).T
 
 
 def _with_starts(ids: np.ndarray, sizes: np.ndarray, order: int) -> np.ndarray:
