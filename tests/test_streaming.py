@@ -1,5 +1,7 @@
 import shutil
 from datetime import date, datetime
+from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -7,10 +9,12 @@ import pytest
 from pytest import approx
 
 from tests import awkward
-from tests.comparison import assert_matches_statement, select
+from tests.comparison import assert_matches_statement, assert_same_rows, run_sql, select
 from tests.expected_series import Series, assert_best_fit, column, expected_levels, paired, watched_pages
 from tests.faults import rows_written, stop_before_commit
+from tests.together import run_selected
 from viewcast.plans.pages.inputs import MONITORING_START
+from viewcast.plans.statements import statements
 from viewcast.sources import export
 from viewcast.sources.stored import BY_DAY
 from viewcast.sources.tables import SCHEMAS, read_table
@@ -19,6 +23,15 @@ from viewcast.streaming.export_loader import ExportLoader, landing_files
 from viewcast.streaming.feed_jobs import DailyPageViews, MonthlyTopPages, SurgeAlerts
 from viewcast.streaming.monitoring import ForecastMonitor
 
+STREAMED_TABLES = {
+    "stream_daily_page_views": "view_log",
+    "stream_language_daily_mean": "view_log",
+    "stream_top_pages": "view_log",
+    "stream_surge_alerts": "view_log",
+    "stream_forecast_errors": "page_daily",
+    "stream_export_files": "export_lines",
+}
+
 
 def growing_table(data_dir, name, folder, n_files):
     """Copy a data folder with most of one table as ``n_files`` files. The returned function adds the rest as one more.
@@ -59,23 +72,29 @@ def test_a_stopped_stream_resumes_without_loss_or_doubling(spark, awkward_dir, t
     assert_matches_statement(query(spark, awkward_dir, str(tmp_path)), query.__name__, awkward_dir)
 
 
-@pytest.mark.parametrize(
-    ("query", "table", "n_files"),
-    [
-        (backfill.stream_daily_page_views, "view_log", 1),
-        (backfill.stream_language_daily_mean, "view_log", 2),
-        (backfill.stream_top_pages, "view_log", 3),
-        (backfill.stream_surge_alerts, "view_log", 1),
-        (backfill.stream_export_files, "export_lines", 1),
-    ],
-)
-def test_a_file_that_arrives_between_runs_is_taken_in(spark, awkward_dir, tmp_path, query, table, n_files):
-    add_the_rest = growing_table(awkward_dir, table, tmp_path, n_files)
-    query(spark, str(tmp_path), f"{tmp_path}/job")
-    add_the_rest()
-    with stop_before_commit("input", 1):
-        query(spark, str(tmp_path), f"{tmp_path}/job")
-    assert_matches_statement(query(spark, str(tmp_path), f"{tmp_path}/job"), query.__name__, awkward_dir)
+@pytest.fixture(scope="module")
+def after_growth(spark, awkward_dir, tmp_path_factory, request):
+    base = tmp_path_factory.mktemp("growing")
+
+    def run(case):
+        name, n_files = case
+        folder, query = base / f"{name}_{n_files}", getattr(backfill, name)
+        add_the_rest = growing_table(awkward_dir, STREAMED_TABLES[name], folder, n_files)
+        query(spark, str(folder), f"{folder}/job")
+        add_the_rest()
+        return query(spark, str(folder), f"{folder}/job").toArrow()
+
+    # Other tests cover runs of several batches.
+    with patch.object(backfill, "N_BATCHES", 1):
+        fresh = backfill.stream_forecast_errors(spark, awkward_dir).toArrow()
+        return run_selected(spark, request, test_a_file_that_arrives_between_runs_is_taken_in, run), fresh
+
+
+@pytest.mark.parametrize("name", list(product(STREAMED_TABLES, [1, 2, 3])), ids=str)
+def test_a_file_that_arrives_between_runs_is_taken_in(after_growth, awkward_dir, name):
+    results, fresh_forecast_errors = after_growth
+    statement = statements().get(name[0])
+    assert_same_rows(results[name].result(), run_sql(awkward_dir, statement) if statement else fresh_forecast_errors)
 
 
 @pytest.mark.parametrize("n_files", [1, 2, 3])
@@ -84,6 +103,8 @@ def test_a_replay_takes_every_row_once_from_any_number_of_files(spark, awkward_d
     add_the_rest = growing_table(awkward_dir, "page_daily", tmp_path, n_files)
     backfill.replay(spark, str(tmp_path), "page_daily", f"{tmp_path}/job")
     add_the_rest()
+    with stop_before_commit("input", ""):
+        backfill.replay(spark, str(tmp_path), "page_daily", f"{tmp_path}/job")
     for _ in range(2):
         backfill.replay(spark, str(tmp_path), "page_daily", f"{tmp_path}/job")
     delivered = spark.read.parquet(f"{tmp_path}/job/input/*/*/files")
