@@ -4,7 +4,7 @@ from pytest import approx
 
 from tests.comparison import select
 from viewcast.plans.feed import reports
-from viewcast.sources import export, wide
+from viewcast.sources import wide
 
 
 def test_active_pages_are_close_to_the_true_counts(spark, data_dir):
@@ -30,5 +30,5 @@ def test_exported_files_read_back_as_the_same_cells(spark, data_dir, tmp_path):
         found |= {page: [int(cell) if cell else None for cell in cells] for page, *cells in lines}
     assert found == expected
 
-    loaded = wide.from_day_columns(export.read_csv(spark, f"{tmp_path}/csv", multiLine=True))
+    loaded = wide.from_day_columns(spark.read.csv(f"{tmp_path}/csv", header=True, escape='"', multiLine=True))
     assert (dict(loaded.rows.collect()), loaded.days) == (expected, days)
