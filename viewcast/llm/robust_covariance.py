@@ -74,8 +74,10 @@ def fit_robust_estimates(
 
 
 def _first_estimates(points: DataFrame, floors: Sequence[float], min_rows: int) -> DataFrame:
+    """Rounded to half a floor, a coordinate has few values, so its exact quartiles come from a small histogram."""
     axes = range(len(floors))
-    quartiles = [F.expr(f"approx_percentile(point[{k}], array(0.25, 0.5, 0.75)) AS q{k}") for k in axes]
+    rounded = (F.rint(F.col("point")[k] / (floors[k] / 2)) * (floors[k] / 2) for k in axes)
+    quartiles = [F.percentile(value, [0.25, 0.5, 0.75]).alias(f"q{k}") for k, value in enumerate(rounded)]
     groups = points.groupBy("group").agg(F.count("*").alias("n_rows"), *quartiles).where(F.col("n_rows") >= min_rows)
     scales = [f"1 / hypot((q{k}[2] - q{k}[0]) / {NORMAL_QUARTILE_RANGE}, {floors[k]})" for k in axes]
     return groups.selectExpr(
