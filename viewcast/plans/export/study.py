@@ -13,7 +13,7 @@ from viewcast.plans.languages.study import Study
 from viewcast.sources import export
 from viewcast.sources.tables import read_table
 from viewcast.sources.wide import WideTable
-from viewcast.sources.workspace import materialize, new_folder, publish
+from viewcast.sources.workspace import new_folder, publish
 
 
 def export_language_trends(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
