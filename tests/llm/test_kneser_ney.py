@@ -91,7 +91,7 @@ def test_probabilities_sum_to_one_when_spark_brings_the_files(spark, monkeypatch
     docs = frame(spark, [(1, text)])
     model = fit_kneser_ney(docs)
     assert figures(with_perplexity(docs, model).first()) == TextbookModel([text], 3).scores(text)
-    ids = [0, *(row[1] for shard in model.vocabulary.arrays.tables[0].values() for row in shard.rows)]
+    ids = sorted({0, *(row[1] for shard in model.vocabulary.arrays.tables[0].values() for row in shard.rows)})
     for context in ([], ids[:1], ids[1:3], ids[3:1:-1]):
         sentences = np.array([[kneser_ney.START_ID] * 2 + context + [token] for token in ids])
         assert model.probabilities(sentences.ravel()).reshape(len(ids), -1)[:, -1].sum() == approx(1)

@@ -3,8 +3,8 @@
 A table is sharded by the leading bits of the hash. Few rows of counts are distinct, so a shard lists those once, and an
 entry is eight bytes: the hash without the shard's bits, with the number of its row in place of the lowest bits.
 
-A shard's file is a sequence of 64-bit words: a header (table, shard, entries, rows, columns), the sorted entries, the
-distinct rows, and the number of entries that have each row.
+A shard's file is a sequence of 64-bit words: a header (table, shard, entries, rows, columns, greatest count), the
+sorted entries, the distinct rows and one of zeros, and the number of entries that have each row.
 """
 
 from collections import defaultdict
@@ -16,7 +16,7 @@ import pyarrow as pa
 
 from viewcast.llm.kernels.hashing import hash_tuples
 
-HEADER_WORDS = 5
+HEADER_WORDS = 6
 
 
 class Shard(NamedTuple):
@@ -32,9 +32,10 @@ def shard_of(keys: np.ndarray, shard_bits: int) -> np.ndarray:
 def shard_file(table: int, keys: np.ndarray, columns: np.ndarray, shard_bits: int) -> bytes:
     """The content of the file for distinct ``keys`` of one shard and the ``columns`` of their counts."""
     _, firsts, codes, uses = np.unique(hash_tuples(columns), return_index=True, return_inverse=True, return_counts=True)
+    rows, uses = np.pad(columns[:, firsts].T, ((0, 1), (0, 0))), np.append(uses, 0)
     entries = np.sort((keys << shard_bits) & ~_code_mask(len(uses)) | codes.astype(np.uint64))
-    header = [table, shard_of(keys[:1], shard_bits)[0], len(keys), len(uses), len(columns)]
-    return b"".join(np.asarray(part, "<u8").tobytes() for part in (header, entries, columns[:, firsts].T, uses))
+    header = [table, shard_of(keys[:1], shard_bits)[0], len(keys), *rows.shape, rows.max()]
+    return b"".join(np.asarray(part, "<u8").tobytes() for part in (header, entries, rows, uses))
 
 
 class HashArrays:
@@ -43,26 +44,27 @@ class HashArrays:
     def __init__(self, folder: str, shard_bits: int):
         self.shard_bits = shard_bits
         self.tables: dict[int, dict[int, Shard]] = defaultdict(dict)
+        self.types = defaultdict(lambda: np.uint8)
         for path in Path(folder).glob("part-*"):
             with pa.memory_map(str(path)) as file:
                 words = np.frombuffer(file.read_buffer(), "<i8", file.size() // 8)
             if len(words):
-                table, shard, n_entries, n_rows, width = words[:HEADER_WORDS].tolist()
+                table, shard, n_entries, n_rows, width, greatest = words[:HEADER_WORDS].tolist()
                 entries, rows, uses = np.split(words[HEADER_WORDS:], [n_entries, n_entries + n_rows * width])
                 self.tables[table][shard] = Shard(entries.view("<u8"), rows.reshape(n_rows, width), uses)
+                self.types[table] = np.promote_types(self.types[table], np.min_scalar_type(greatest))
 
     def look_up(self, table: int, keys: np.ndarray, width: int) -> np.ndarray:
-        """The row of ``width`` counts for each key, zeros if the table lacks it."""
+        """The row of ``width`` counts for each key in the narrowest type, zeros if the table lacks it."""
         shards = shard_of(keys, self.shard_bits)
         order = np.argsort(shards, kind="stable")
         bounds = np.concatenate([[0], np.bincount(shards, minlength=1 << self.shard_bits).cumsum()])
-        by_shard, found = keys.take(order) << self.shard_bits, np.zeros((len(keys), width), np.int64)
+        by_shard, found = keys.take(order) << self.shard_bits, np.zeros((len(keys), width), self.types[table])
         for number, (entries, rows, _) in self.tables[table].items():
             part, mask = slice(*bounds[number : number + 2]), _code_mask(len(rows))
             wanted = by_shard[part] & ~mask
             codes = entries.take(_first_at_least(entries, wanted), mode="clip") ^ wanted
-            rows.take(codes.view(np.int64), axis=0, mode="clip", out=found[part])
-            found[part][codes > mask] = 0
+            found[part] = rows.take(np.minimum(codes, mask).view(np.int64), axis=0, mode="clip")
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
         return found.take(places, axis=0)

@@ -8,17 +8,20 @@ import numpy as np
 INCREMENT = np.uint64(0x9E3779B97F4A7C15)
 MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# So many numbers stay in the CPU cache through all the steps of mixing.
+CACHED_NUMBERS = 16_384
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def mix(numbers: np.ndarray) -> np.ndarray:
     """Scramble integers one to one."""
-    mixed = numbers.astype(np.uint64)
-    mixed += INCREMENT
-    for shift, multiplier in zip((30, 27), MULTIPLIERS):
-        mixed ^= mixed >> shift
-        mixed *= multiplier
-    mixed ^= mixed >> 31
+    mixed = numbers.astype(np.uint64, order="C")
+    for part in np.split(mixed.ravel(), range(CACHED_NUMBERS, mixed.size, CACHED_NUMBERS)):
+        part += INCREMENT
+        for shift, multiplier in zip((30, 27), MULTIPLIERS):
+            part ^= part >> shift
+            part *= multiplier
+        part ^= part >> 31
     return mixed
 
 

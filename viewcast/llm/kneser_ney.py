@@ -78,18 +78,20 @@ class KneserNeyModel:
 
     def probabilities(self, ids: np.ndarray) -> np.ndarray:
         """The probability of each token given those before it, for texts in a row that begin with start symbols."""
-        targets = np.flatnonzero(ids != START_ID)
-        probabilities = np.full(len(targets), 1 / (self.totals[VOCABULARY].distinct + 1))
+        is_token = ids[self.order - 1 :] != START_ID
+        probabilities = np.full(len(is_token), 1 / (self.totals[VOCABULARY].distinct + 1))
         unigrams = self.totals[1]
-        contexts = np.array([[unigrams.total, *unigrams.by_count[1:3], unigrams.by_count[3:].sum()]])
+        total, *by_count = unigrams.total, *unigrams.by_count[1:3], unigrams.by_count[3:].sum()
         for width in range(1, self.order + 1):
             look_up = self._arrays(width).look_up if width > 1 else self._arrays(width).look_up_repeated
             rows = look_up(width, hash_tuples(windows(ids, width)), 1 if width == self.order else 5)
-            counts, discounts = rows[targets - width + 1, 0], self.totals[width].discounts
-            mass = counts - discounts[np.minimum(counts, 3)] + (contexts[:, 1:] @ discounts[1:]) * probabilities
-            np.divide(mass, contexts[:, 0], out=probabilities, where=contexts[:, 0] > 0)
-            contexts = rows.take(targets - width, axis=0)[:, 1:]
-        return probabilities
+            counts, discounts = rows[self.order - width :, 0], self.totals[width].discounts
+            freed = sum(discount * n for discount, n in zip(discounts[1:], by_count))
+            mass = counts - discounts.take(np.minimum(counts, 3).astype(np.uint8)) + freed * probabilities
+            np.divide(mass, total, out=probabilities, where=total > 0)
+            if width < self.order:
+                total, *by_count = rows[self.order - width - 1 : -1, 1:].T
+        return probabilities[is_token]
 
     @cached_property
     def totals(self) -> list["TableTotals"]:
@@ -117,7 +119,7 @@ class TableTotals:
                 self.discounts[k] = estimated
 
 
-def fit_kneser_ney(docs: DataFrame, order: int = 3, shard_bytes: int = 8 << 20) -> KneserNeyModel:
+def fit_kneser_ney(docs: DataFrame, order: int = 3, shard_bytes: int = 16 << 20) -> KneserNeyModel:
     """Count all n-grams of every whole ``text`` and write the model to the shared folder. Nothing is pruned.
 
     One job counts the tokens and one the longest n-grams. A third derives each lower order by one more shuffle of the
@@ -164,7 +166,7 @@ def with_perplexity(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
             "n_tokens": sizes,
             "n_known": np.add.reduceat(counts > 0, firsts, dtype=np.int64),
             "train_tokens": np.full(len(texts), corpus.total),
-            "base_score": np.add.reduceat(np.log10((counts + 1) / (corpus.total + corpus.distinct + 1)), firsts),
+            "base_score": np.add.reduceat(np.log10((counts + 1.0) / (corpus.total + corpus.distinct + 1)), firsts),
             "score": np.add.reduceat(np.log10(model.probabilities(_with_starts(ids, sizes, model.order))), firsts),
         }
 
