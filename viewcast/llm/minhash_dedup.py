@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from viewcast.llm.batches import list_array, row_lists, with_fields
 from viewcast.llm.components import connected_components, with_component
 from viewcast.llm.kernels.minhash import band_keys, bands_needed, shingle_sets, signatures
-from viewcast.sources.workspace import materialize
+from viewcast.llm.scratch import stored
 
 
 def near_duplicates(
@@ -35,22 +35,22 @@ def near_duplicates(
         raise ValueError(f"percent must be above 0 and at most 100, not {percent}")
     texts = docs.select("doc_id", "text")
     n_bands = bands_needed(percent / 100, band_rows, miss_rate)
-    sketches = materialize(_sketches(texts, shingle_words, band_rows, n_bands), "minhash-sketches")
+    sketches = stored(_sketches(texts, shingle_words, band_rows, n_bands), "minhash-sketches")
     comparable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     originals = comparable.groupBy("digest").agg(
         F.min("doc_id").alias("original"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")
     )
-    originals = materialize(originals, "minhash-originals")
+    originals = stored(originals, "minhash-originals")
     copies = comparable.join(originals, "digest").select("doc_id", "original")
 
-    members = materialize(_bucket_members(originals), "minhash-buckets")
-    involved = materialize(members.select("doc_id").distinct(), "minhash-involved")
-    sets = materialize(_sets(texts.join(involved, "doc_id", "semi").distinct(), shingle_words), "minhash-sets")
+    members = stored(_bucket_members(originals), "minhash-buckets")
+    involved = stored(members.select("doc_id").distinct(), "minhash-involved")
+    sets = stored(_sets(texts.join(involved, "doc_id", "semi").distinct(), shingle_words), "minhash-sets")
     stars = members.where("doc_id != centre").select("doc_id", "centre").distinct()
     components = connected_components(copies.union(_confirmed(stars, sets, percent)))
 
-    unsettled = materialize(sets.join(_unsettled(members, components), "doc_id"), "minhash-unsettled")
-    remaining = materialize(_pairs_across_components(unsettled, percent), "minhash-remaining")
+    unsettled = stored(sets.join(_unsettled(members, components), "doc_id"), "minhash-unsettled")
+    remaining = stored(_pairs_across_components(unsettled, percent), "minhash-remaining")
     if not remaining.isEmpty():
         components = connected_components(components.union(_confirmed(remaining, unsettled, percent)))
 
@@ -65,7 +65,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     Of several rows with one id only one stays, chosen by its content. Rows with a null id all stay.
     """
     groups = near_duplicates(docs, shingle_words, percent)
-    dropped = materialize(groups.where("NOT kept").select("doc_id").distinct(), "minhash-dropped")
+    dropped = stored(groups.where("NOT kept").select("doc_id").distinct(), "minhash-dropped")
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
     version = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(F.col("row").cast("string"))))
     single = rows.withColumn("version", version).where("version = 1")
@@ -100,7 +100,7 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
         F.explode("buckets").alias("bucket"), F.col("original").alias("doc_id"), priority.alias("priority")
     )
     centres = entries.groupBy("bucket").agg(F.max_by("doc_id", "priority").alias("centre"), F.count("*").alias("size"))
-    return entries.drop("priority").join(materialize(centres.where("size > 1"), "minhash-centres"), "bucket")
+    return entries.drop("priority").join(stored(centres.where("size > 1"), "minhash-centres"), "bucket")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -120,9 +120,9 @@ def _similar(shared: Column, size: Column, other_size: Column, percent: int) ->
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     """The documents, with their components, that share a bucket with another component. A star of two is complete."""
-    placed = materialize(with_component(members.where("size > 2"), components, "doc_id"), "minhash-placed")
+    placed = stored(with_component(members.where("size > 2"), components, "doc_id"), "minhash-placed")
     spans = placed.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("is_split"))
-    split = materialize(spans.where("is_split"), "minhash-split")
+    split = stored(spans.where("is_split"), "minhash-split")
     return placed.join(split, "bucket").select("doc_id", "component").distinct()
 
 
@@ -136,12 +136,12 @@ def _pairs_across_components(sets: DataFrame, percent: int) -> DataFrame:
     """
     sized = sets.selectExpr("*", "xxhash64(shingles) AS version", "size(shingles) AS size")
     shingles = sized.withColumn("shingle", F.explode("shingles")).drop("shingles")
-    shared = materialize(shingles.groupBy("shingle").count().where("count > 1"), "minhash-shared")
+    shared = stored(shingles.groupBy("shingle").count().where("count > 1"), "minhash-shared")
     common_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), "shingle")
     ranked = shingles.join(shared, "shingle").withColumn("rest", F.row_number().over(common_first))
     rest, size = F.col("rest"), F.col("size")
     prefixes = ranked.where(_similar(rest, rest, size, percent))
-    prefixes = materialize(prefixes.select("shingle", "component", "doc_id", "size", "rest"), "minhash-prefixes")
+    prefixes = stored(prefixes.select("shingle", "component", "doc_id", "size", "rest"), "minhash-prefixes")
 
     # The smaller set of a similar pair would also be similar to a set of its own size.
     smaller = prefixes.where(_similar(rest, size, size, percent))

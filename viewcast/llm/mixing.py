@@ -58,7 +58,9 @@ def mix(docs: DataFrame, weight: Column, share: float = 1.0, max_copies: int = 3
     """Each row, with all its columns, as many times as :func:`plan_mix` says."""
     plan = plan_mix(docs, weight, share, max_copies, seed).where("copies > 0")
     plan = plan.select(F.struct("source").alias("origin"), "fingerprint", "copies").distinct()
-    rows = docs.select(*_unit_keys(seed), F.struct("*").alias("row")).join(materialize(plan, "mix-plan"), UNIT)
+    # The plan has a row for most documents, so it is never broadcast. Hashing it spares the texts a sort.
+    plan = materialize(plan, "mix-plan").hint("shuffle_hash")
+    rows = docs.select(*_unit_keys(seed), F.struct("*").alias("row")).join(plan, UNIT)
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

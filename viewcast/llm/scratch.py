@@ -3,7 +3,9 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from viewcast.sources.workspace import materialize
 
 CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -24,6 +26,12 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(CLEANUP_SETTING)
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """The frame as a table in the shared folder, without the shuffles that made it."""
+    with shuffles_released(frame.sparkSession):
+        return materialize(frame, purpose)
+
+
 def with_scheme(spark: SparkSession, folder: str) -> str:
     """The folder with the scheme that Spark would assume for it, such as ``file:`` or ``hdfs:``."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
