@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from viewcast.llm.batches import row_lists, with_fields
 from viewcast.llm.components import connected_components, with_component
+from viewcast.llm.kernels.hashing import run_starts
 from viewcast.llm.kernels.lattice import LatticeHash, meet, visits
-from viewcast.session import task_count
+from viewcast.operators.grouping import spread
 from viewcast.sources.workspace import materialize
 
 CELL = ["label", "dimension", "table", "cell"]
-TILE = [*CELL, "tile_row", "tile_column"]
+BUNDLE = ["dimension", "table", "bundle"]
 IS_COMPARABLE = """
     vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))
@@ -42,15 +43,15 @@ def near_duplicate_vectors(
     points = rows.where(IS_COMPARABLE).groupBy("label", "embedding")
     points = points.agg(F.min("vec_id").alias("original"), F.count("*").alias("copies"))
     points = materialize(points.withColumn("point", F.monotonically_increasing_id()), "lattice-points")
-    largest_label = points.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    largest_label, n_points = points.groupBy("label").count().agg(F.max("count"), F.sum("count")).fillna(1).first()
     hasher = LatticeHash.tuned(threshold, largest_label, tile_size, probes, miss_rate)
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile, hasher, threshold)
+    def compare(bundle: pa.Table) -> pa.Table:
+        return _links_in_tiles(bundle, hasher, threshold)
 
     id_type = points.schema["original"].dataType.simpleString()
-    tiles = _tiles(_placements(points, hasher), tile_size).repartition(task_count(rows.sparkSession), *TILE)
-    found = tiles.groupBy(TILE).applyInArrow(compare, f"point long, original {id_type}, root {id_type}, links long")
+    tiles = spread(_tiles(_placements(points, hasher), tile_size, n_bundles=-(-n_points // tile_size)), *BUNDLE)
+    found = tiles.groupBy(BUNDLE).applyInArrow(compare, f"point long, original {id_type}, root {id_type}, links long")
     found = materialize(found, "lattice-links")
 
     degrees = points.join(found.groupBy("point").agg(F.sum("links").alias("links")), "point", "left")
@@ -81,8 +82,12 @@ def _placements(points: DataFrame, hasher: LatticeHash) -> DataFrame:
     return slots.selectExpr("* EXCEPT (slot)", f"slot div {per_table} AS table", f"slot % {per_table} = 0 AS is_home")
 
 
-def _tiles(placements: DataFrame, tile_size: int) -> DataFrame:
-    """Cut each cell into a grid: all its points ``seek`` in one row, and those at home ``host`` in one column."""
+def _tiles(placements: DataFrame, tile_size: int, n_bundles: int) -> DataFrame:
+    """Cut each cell into a grid: all its points ``seek`` in one row, and those at home ``host`` in one column.
+
+    Most cells are a single small tile. Those travel in bundles, as a call to Python for each would cost more than its
+    comparisons.
+    """
     sizes = placements.groupBy(CELL).agg(
         F.ceil(F.count("*") / tile_size).alias("n_rows"), F.ceil(F.count_if("is_home") / tile_size).alias("n_columns")
     )
@@ -94,24 +99,33 @@ def _tiles(placements: DataFrame, tile_size: int) -> DataFrame:
     along_row = F.transform(F.expr("sequence(0, n_columns - 1)"), lambda each: F.array(row, each))
     along_column = F.transform(F.expr("sequence(0, n_rows - 1)"), lambda each: F.array(each, column))
     visited = F.when(F.col("is_home"), F.array_union(along_row, along_column)).otherwise(along_row)
-    tile = F.col("tile")
-    return gridded.withColumn("tile", F.explode_outer(visited)).select(
-        *CELL,
-        *("point", "original", "copies", "embedding"),
-        tile[0].alias("tile_row"),
-        tile[1].alias("tile_column"),
-        (tile[0] == row).alias("seeks"),
-        (F.col("is_home") & (tile[1] == column)).alias("hosts"),
+    place, tile = F.col("place"), F.xxhash64(*CELL, "place")
+    return gridded.withColumn("place", F.explode_outer(visited)).select(
+        *("dimension", "table", "point", "original", "copies", "embedding"),
+        tile.alias("tile"),
+        F.when(F.col("n_rows") > 1, tile).otherwise(F.pmod(tile, F.lit(n_bundles))).alias("bundle"),
+        (place[0] == row).alias("seeks"),
+        (F.col("is_home") & (place[1] == column)).alias("hosts"),
     )
 
 
-def _links_in_tile(tile: pa.Table, hasher: LatticeHash, threshold: float) -> pa.Table:
-    """For each point with links that count in this tile: their number, and a ``root`` that it reaches by them."""
-    units, points = _unit_rows(tile["embedding"].combine_chunks()), tile["point"].to_numpy()
-    seekers, hosts = (np.flatnonzero(tile[role].to_numpy()) for role in ("seeks", "hosts"))
-    rows, columns = np.nonzero((units[seekers] @ units[hosts].T >= threshold) & (seekers[:, None] != hosts))
-    a, b = seekers[rows], hosts[columns]
-    own_table = tile["table"][0].as_py()
+def _similar_pairs(bundle: pa.Table, units: np.ndarray, threshold: float) -> np.ndarray:
+    """The row numbers of each seeker and each other host in its tile that it is similar to."""
+    tiles, seeks, hosts = (bundle[name].to_numpy() for name in ("tile", "seeks", "hosts"))
+    order, pairs = np.argsort(tiles), [np.empty((2, 0), int)]
+    for members in np.split(order, np.flatnonzero(run_starts(tiles[order]))):
+        if len(members) > 1 and len(hosting := members[hosts[members]]):
+            seeking = members[seeks[members]]
+            rows, columns = np.nonzero((units[seeking] @ units[hosting].T >= threshold) & (seeking[:, None] != hosting))
+            pairs.append((seeking[rows], hosting[columns]))
+    return np.hstack(pairs)
+
+
+def _links_in_tiles(bundle: pa.Table, hasher: LatticeHash, threshold: float) -> pa.Table:
+    """For each point with links that count in these tiles: their number, and a ``root`` that it reaches by them."""
+    units, points = _unit_rows(bundle["embedding"].combine_chunks()), bundle["point"].to_numpy()
+    a, b = _similar_pairs(bundle, units, threshold)
+    own_table = bundle["table"][0].as_py()
     for table in range(own_table + 1):
         if not len(a):
             break
@@ -124,11 +138,11 @@ def _links_in_tile(tile: pa.Table, hasher: LatticeHash, threshold: float) -> pa.
         a, b = a[~elsewhere], b[~elsewhere]
 
     ends, partners = np.concatenate([a, b]), np.concatenate([b, a])
-    links = np.bincount(ends, tile["copies"].to_numpy()[partners], len(units)).astype(np.int64)
+    links = np.bincount(ends, bundle["copies"].to_numpy()[partners], len(units)).astype(np.int64)
     linked = np.flatnonzero(links)
-    roots = tile["original"].take(_roots(ends, partners, len(units))[linked])
+    roots = bundle["original"].take(_roots(ends, partners, len(units))[linked])
     return pa.table(
-        {"point": points[linked], "original": tile["original"].take(linked), "root": roots, "links": links[linked]}
+        {"point": points[linked], "original": bundle["original"].take(linked), "root": roots, "links": links[linked]}
     )
 
 
