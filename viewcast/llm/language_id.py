@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from viewcast.llm.batches import with_fields
 from viewcast.llm.kernels.gru import PAD, Network, label_probabilities, new_network, train
 from viewcast.llm.kernels.words import utf8_bytes
+from viewcast.llm.salting import Salting
 from viewcast.sources.workspace import materialize
 
 UNDETERMINED = "und"
@@ -45,8 +46,9 @@ def fit_language_identifier(
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = labelled.select("lang", "text", (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw"))
     # Only draws that have a chance are ranked, so a large language sends its task no more rows than a small one.
-    chances = drawn.groupBy("lang").agg(((2 * per_language + 50) / F.approx_count_distinct("draw")).alias("chance"))
-    likely = drawn.join(materialize(chances, "language-sizes"), "lang").where("draw <= chance")
+    chance = ((2 * per_language + 50) / F.approx_count_distinct("draw")).alias("chance")
+    chances = materialize(drawn.groupBy("lang").agg(chance, F.count("*").alias("n_docs")), "language-sizes")
+    likely = Salting.from_sizes(chances, "lang", "n_docs").join(drawn, chances, "draw").where("draw <= chance")
     start = 1 + F.pmod(F.hash("text"), F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1)))
     excerpts = likely.select("lang", "draw", F.substring("text", start, F.lit(excerpt_chars)).alias("excerpt"))
     ranked = excerpts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))

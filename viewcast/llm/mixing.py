@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewcast.llm.expressions import word_count
+from viewcast.llm.salting import Salting
 from viewcast.sources.workspace import materialize
 
 UNIT = ["origin", "fingerprint"]
@@ -45,11 +46,12 @@ def plan_mix(
     sources = _with_targets(materialize(sources, "mix-sources"), share, max_copies)
     sources = sources.withColumn("due", F.expr("coalesce(try_divide(target, source_size), 0)"))
 
-    units = sized.groupBy(UNIT).agg(F.sum("size").cast("double").alias("size")).join(sources, "origin")
+    by_source = Salting.from_sizes(sources, "origin", "n_docs")
+    units = by_source.join(sized.groupBy(UNIT).agg(F.sum("size").cast("double").alias("size")), sources, "fingerprint")
     fraction = F.struct("fingerprint", "size", F.expr("size * (due - floor(due))").alias("mass"))
     fractions = units.select("origin", "n_docs", fraction.alias("residual")).where("residual.mass > 0")
     raised = _rounded_up(fractions, sources.agg(F.max("n_docs")).first()[0] or 0, fan_in).withColumn("extra", F.lit(1))
-    return sized.join(raised, UNIT, "left").join(sources, "origin").selectExpr(
+    return by_source.join(sized.join(raised, UNIT, "left"), sources, "fingerprint").selectExpr(
         "doc_id", "source", "fingerprint", "size", "source_size", "target", "int(due) + coalesce(extra, 0) AS copies"
     )
 

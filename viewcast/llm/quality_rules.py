@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewcast.llm.robust_covariance import chi_square_quantile, fit_robust_estimates, squared_distance
+from viewcast.llm.salting import Salting
 from viewcast.llm.text_statistics import COUNTS, with_text_statistics
 from viewcast.sources.workspace import materialize
 
@@ -56,11 +57,13 @@ def judge_quality(
     counted = counted.withColumn("point", F.when(~F.col("base_failed"), F.array(*map(F.expr, STATISTICS))))
     counted = materialize(counted, "quality-statistics")
 
-    points = counted.where("NOT base_failed").select(F.explode("groups").alias("group"), "point")
-    estimates = fit_robust_estimates(points, list(STATISTICS.values()), support, min_group)
+    points = counted.where("NOT base_failed").select("doc_id", F.explode("groups").alias("group"), "point")
+    estimates = fit_robust_estimates(points, list(STATISTICS.values()), support, min_group, spread_by="doc_id")
     choices = counted.select("groups").distinct().select("groups", F.posexplode("groups").alias("level", "group"))
+    choices = materialize(choices, "quality-choices")
+    offered = Salting.from_sizes(choices.groupBy("group").count(), "group", "count").join(choices, estimates, "groups")
     narrowest = F.min_by(F.struct("centre", "whitener"), "level").alias("estimate")
-    chosen = choices.join(estimates, "group").groupBy("groups").agg(narrowest).select("groups", "estimate.*")
+    chosen = offered.groupBy("groups").agg(narrowest).select("groups", "estimate.*")
 
     measured = counted.join(materialize(chosen, "quality-estimates"), "groups", "left")
     distance = F.sqrt(squared_distance(len(STATISTICS)))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewcast.llm.batches import with_fields
+from viewcast.llm.salting import Salting
 from viewcast.sources.workspace import materialize
 
 ESTIMATE = "centre array<double>, whitener array<double>, log_det double, log_cut double"
@@ -39,7 +40,12 @@ def squared_distance(dimension: int) -> Column:
 
 
 def fit_robust_estimates(
-    points: DataFrame, floors: Sequence[float], support: float, min_rows: int, tolerance: float = 0.01
+    points: DataFrame,
+    floors: Sequence[float],
+    support: float,
+    min_rows: int,
+    tolerance: float = 0.01,
+    spread_by: str = "point",
 ) -> DataFrame:
     """``group``, ``centre`` and ``whitener`` for each ``group`` that has ``min_rows`` arrays ``point``.
 
@@ -48,7 +54,8 @@ def fit_robust_estimates(
     group starts from its medians and quartiles and is stepped until its log-determinant falls by under ``tolerance``.
 
     A step is one pass, without a sort. Rows are summed on the map side into shells of distance, and a task then sees
-    a group's few dozen shells, however many rows it has.
+    a group's few dozen shells, however many rows it has. A large group meets its estimate in several tasks, among which
+    a hash of the column ``spread_by`` divides its rows.
     """
     dimension = len(floors)
     terms = ["1d", *(f"point[{k}]" for k in range(dimension))]
@@ -60,9 +67,10 @@ def fit_robust_estimates(
         return dict(zip(("centre", "whitener", "log_det", "log_cut"), zip(*estimates)))
 
     moving = materialize(_first_estimates(points, floors, min_rows), "covariance-start")
-    settled = [moving.limit(0)]
+    by_group, settled = Salting.from_sizes(moving, "group", "n_rows"), [moving.limit(0)]
+    log_distance = F.log(squared_distance(dimension) + 1e-12)
     while not moving.isEmpty():
-        measured = points.join(moving, "group").withColumn("log_distance", F.log(squared_distance(dimension) + 1e-12))
+        measured = by_group.join(points, moving, spread_by).withColumn("log_distance", log_distance)
         shells = measured.groupBy("group", F.col("log_det").alias("previous"), F.expr(SHELL)).agg(sums.alias("sums"))
         groups = shells.groupBy("group", "previous").agg(F.sort_array(F.collect_list("sums")).alias("shells"))
         stepped = materialize(with_fields(groups, concentrate, ESTIMATE, "shells").drop("shells"), "covariance-step")
@@ -82,6 +90,7 @@ def _first_estimates(points: DataFrame, floors: Sequence[float], min_rows: int)
     scales = [f"1 / hypot((q{k}[2] - q{k}[0]) / {NORMAL_QUARTILE_RANGE}, {floors[k]})" for k in axes]
     return groups.selectExpr(
         "group",
+        "n_rows",
         f"array({', '.join(f'q{k}[1]' for k in axes)}) AS centre",
         f"array({', '.join(scales[row] if k == row else '0d' for row in axes for k in range(row + 1))}) AS whitener",
         "double('infinity') AS log_det",
