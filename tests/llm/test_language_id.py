@@ -8,7 +8,8 @@ from pytest import approx
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, frame, prose, read_rows, with_clashing_columns, write_tables
 from viewcast.llm import queries
 from viewcast.llm.kernels import gru
-from viewcast.llm.language_id import fit_language_identifier, with_language
+from viewcast.llm.kernels.label_runs import majority_runs
+from viewcast.llm.language_id import fit_language_identifier, with_language, with_language_spans
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +59,29 @@ def test_all_of_a_very_long_text_counts(spark, identifier):
     assert (row.lang_pred, row.lang_share) == ("bb", approx(0.7, abs=0.03))
 
 
+def test_runs_follow_a_plain_majority_vote():
+    rng = random.Random(3)
+    for size, reach in ((1, 3), (7, 0), (200, 4), (50, 80)):
+        labels = rng.choices(range(3), k=size)
+        voted = [max(range(3), key=labels[max(at - reach, 0) : at + reach + 1].count) for at in range(size)]
+        runs = majority_runs(np.array(labels), reach)
+        assert [label for label, start, end, _ in runs for _ in range(start, end)] == voted
+        assert all(share == labels[start:end].count(label) / (end - start) for label, start, end, share in runs)
+
+
+def test_spans_find_where_the_language_changes_and_cover_every_text(spark, identifier):
+    rng = random.Random(4)
+    parts = [prose(rng, n_words, lang) for n_words, lang in ((9000, "cc"), (80, "aa"), (300, "bb"))]
+    docs = with_clashing_columns(frame(spark, list(enumerate(["".join(parts), *ODD_TEXTS * 2]))), "lang_spans")
+    mixed, *odd = sorted(with_language_spans(docs, identifier).collect())
+    assert [span.lang for span in mixed.lang_spans] == ["cc", "aa", "bb"]
+    assert [span.end for span in mixed.lang_spans] == approx(np.cumsum([len(part) for part in parts]), abs=64)
+    for row in (mixed, *odd):
+        has_letter = any(character.isalpha() for character in row.text or "")
+        assert "".join(row.text[span.start : span.end] for span in row.lang_spans) == (row.text if has_letter else "")
+    assert with_language_spans(docs.limit(0), identifier).collect() == []
+
+
 def test_odd_rows(spark, identifier):
     docs = with_clashing_columns(frame(spark, [(None, text) for text in ODD_TEXTS * 2]), "score", "lang_pred")
     result = with_language(docs, identifier).collect()

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from viewcast.llm.batches import with_fields
 from viewcast.llm.kernels.gru import PAD, Network, label_probabilities, new_network, train
+from viewcast.llm.kernels.label_runs import majority_runs
 from viewcast.llm.kernels.words import utf8_bytes
 from viewcast.llm.salting import Salting
 from viewcast.sources.workspace import materialize
@@ -20,6 +22,7 @@ WINDOW_BYTES = 64
 WINDOWS_AT_ONCE = 1024
 TRAINING_WINDOWS = 48
 LEARNING_RATE = 0.03
+SPANS = "lang_spans array<struct<lang: string, start: long, end: long, share: double>>"
 
 
 @dataclass(frozen=True)
@@ -77,7 +80,7 @@ def with_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
 
     def identify(texts: pa.Array) -> dict:
         best, figures = np.full(len(texts), -1), np.zeros((2, len(texts)))
-        legible = np.flatnonzero(pc.match_substring_regex(texts, r"\p{L}").fill_null(False))
+        legible = _with_letters(texts)
         if identifier.languages and len(legible):
             pooled = _pooled(identifier.network, texts.take(legible))
             best[legible] = pooled[:, 0].argmax(axis=1)
@@ -87,19 +90,61 @@ def with_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     return with_fields(docs, identify, "lang_pred string, score double, lang_share double", "text")
 
 
+def with_language_spans(docs: DataFrame, identifier: LanguageIdentifier, reach: int = 100) -> DataFrame:
+    """Add ``lang_spans``, which divides the whole ``text`` into runs of one ``lang`` from ``start`` to ``end``.
+
+    Offsets count code points and the end is exclusive. A character has the label of its first byte, and belongs to
+    the language that most characters within ``reach`` of it have, on a tie the first in code point order. A passage
+    shorter than ``reach`` thus goes with its surroundings, and lowers the ``share`` of their span's labels that agree.
+
+    A text that is null or has no letter has no spans, nor has any text if the identifier knows no language. Rows are
+    divided one by one, repeated ones too; a column named ``lang_spans`` is replaced; an empty table stays empty.
+    """
+
+    def divide(texts: pa.Array) -> dict:
+        spans, legible = [[] for _ in range(len(texts))], _with_letters(texts)
+        if identifier.languages and len(legible):
+            for index, labels in zip(legible, _character_labels(identifier.network, texts.take(legible))):
+                spans[index] = [(identifier.languages[label], *run) for label, *run in majority_runs(labels, reach)]
+        return {"lang_spans": spans}
+
+    return with_fields(docs, divide, SPANS, "text")
+
+
+def _with_letters(texts: pa.Array) -> np.ndarray:
+    return np.flatnonzero(pc.match_substring_regex(texts, r"\p{L}").fill_null(False))
+
+
 def _pooled(network: Network, texts: pa.Array) -> np.ndarray:
     """For each non-empty text, two rows by language: the mean probability, and the share of bytes that it wins."""
     data, offsets = utf8_bytes(texts)
+    sums = np.zeros((len(texts), 2, len(network.bias)))
+    for owners, windows in _consecutive_windows(data, offsets):
+        probabilities = label_probabilities(network, windows)
+        wins = (probabilities == probabilities.max(axis=1, keepdims=True)) & (probabilities > 0)
+        np.add.at(sums, owners, np.stack([probabilities.sum(axis=0).T, wins.sum(axis=0).T], axis=1))
+    return sums / np.diff(offsets)[:, None, None]
+
+
+def _character_labels(network: Network, texts: pa.Array) -> list[np.ndarray]:
+    """For each non-empty text, the likeliest language at the first byte of every character."""
+    data, offsets = utf8_bytes(texts)
+    by_byte = [
+        label_probabilities(network, windows).argmax(axis=1).T[windows.T != PAD].astype(np.uint16)
+        for _, windows in _consecutive_windows(data, offsets)
+    ]
+    labels, begins_character = np.concatenate(by_byte), data & 0xC0 != 0x80
+    return [labels[start:end][begins_character[start:end]] for start, end in pairwise(offsets)]
+
+
+def _consecutive_windows(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All bytes of all texts, a bounded number of windows at a time, with the index of each window's text."""
     counts = -(-np.diff(offsets) // WINDOW_BYTES)
-    owners = np.repeat(np.arange(len(texts)), counts)
+    owners = np.repeat(np.arange(len(counts)), counts)
     starts = offsets[owners] + WINDOW_BYTES * (np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners])
-    sums = np.zeros((len(texts), 2, len(network.bias)))
     for first in range(0, len(owners), WINDOWS_AT_ONCE):
         part = slice(first, first + WINDOWS_AT_ONCE)
-        probabilities = label_probabilities(network, _windows(data, starts[part], offsets[owners[part] + 1]))
-        wins = (probabilities == probabilities.max(axis=1, keepdims=True)) & (probabilities > 0)
-        np.add.at(sums, owners[part], np.stack([probabilities.sum(axis=0).T, wins.sum(axis=0).T], axis=1))
-    return sums / np.diff(offsets)[:, None, None]
+        yield owners[part], _windows(data, starts[part], offsets[owners[part] + 1])
 
 
 def _training_batches(
