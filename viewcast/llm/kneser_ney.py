@@ -10,15 +10,16 @@ words. The model keeps every n-gram of its corpus, in sorted hash arrays of eigh
 """
 
 import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewcast.llm.batches import bound_batches, with_fields
@@ -49,14 +50,20 @@ class MappedTables:
     shard_bits: int
 
     @classmethod
-    def write(cls, files: DataFrame, shard_bits: int) -> "MappedTables":
+    def write(cls, files: DataFrame, parent: str, shard_bits: int) -> "MappedTables":
         """The text writer passes bytes through as they are, and commits each file once even if tasks are repeated."""
-        tables = cls(with_scheme(files.sparkSession, new_folder(files.sparkSession, "hash-arrays")), shard_bits)
+        folder = with_scheme(files.sparkSession, f"{parent}/hash-arrays-{uuid.uuid4().hex}")
         with shuffles_released(files.sparkSession):
             writer = files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
-            writer.text(tables.folder, compression="none")
+            writer.text(folder, compression="none")
+        return cls.open(files.sparkSession, folder, shard_bits)
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, shard_bits: int) -> "MappedTables":
+        """Make a written folder, given with its scheme, available to the session's workers."""
+        tables = cls(folder, shard_bits)
         if not tables.is_mounted:
-            files.sparkSession.sparkContext.addFile(tables.folder, recursive=True)
+            spark.sparkContext.addFile(folder, recursive=True)
         return tables
 
     @property
@@ -119,8 +126,10 @@ class TableTotals:
                 self.discounts[k] = estimated
 
 
-def fit_kneser_ney(docs: DataFrame, order: int = 3, shard_bytes: int = 16 << 20) -> KneserNeyModel:
-    """Count all n-grams of every whole ``text`` and write the model to the shared folder. Nothing is pruned.
+def fit_kneser_ney(
+    docs: DataFrame, order: int = 3, shard_bytes: int = 16 << 20, folder: str | None = None
+) -> KneserNeyModel:
+    """Count all n-grams of every whole ``text`` into ``folder``, by default in the shared one. Nothing is pruned.
 
     One job counts the tokens and one the longest n-grams. A third derives each lower order by one more shuffle of the
     order above. It counts the longest anew, so that its shuffles and the largest table are never on disk together.
@@ -137,15 +146,17 @@ def fit_kneser_ney(docs: DataFrame, order: int = 3, shard_bytes: int = 16 << 20)
     n_shards = max(corpus_bytes / shard_bytes, docs.sparkSession.sparkContext.defaultParallelism)
     shard_bits = math.ceil(math.log2(n_shards))
 
+    folder = folder or new_folder(docs.sparkSession, "kneser-ney")
+    write = partial(MappedTables.write, parent=folder, shard_bits=shard_bits)
     counter = GramCounter(1, shard_bits)
-    vocabulary = MappedTables.write(_files(counter.shuffle(texts, _token_tallies), counter, VOCABULARY), shard_bits)
+    vocabulary = write(_files(counter.shuffle(texts, _token_tallies), counter, VOCABULARY))
     blocks, tallies, files = texts, _gram_tallies(vocabulary, order), []
     for width in range(order, 0, -1):
         counter = GramCounter(width, shard_bits)
         blocks, tallies = counter.shuffle(blocks, tallies), _shorter_tallies(counter)
         files.append(_files(blocks, counter, width))
-    lower_orders = MappedTables.write(reduce(DataFrame.union, files[1:]), shard_bits) if order > 1 else None
-    return KneserNeyModel(order, vocabulary, lower_orders, MappedTables.write(files[0], shard_bits))
+    lower_orders = write(reduce(DataFrame.union, files[1:])) if order > 1 else None
+    return KneserNeyModel(order, vocabulary, lower_orders, write(files[0]))
 
 
 def with_perplexity(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
