@@ -7,7 +7,7 @@ columns they were given. Nulls, repeated rows, extra columns and empty tables ar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewcast.llm import bpe, mixing, pii
+from viewcast.llm import bpe, cli, mixing, pii
 from viewcast.llm.minhash_dedup import drop_near_duplicates
 from viewcast.llm.quality_classifier import drop_low_quality, fit_quality_classifier
 from viewcast.llm.queries import SOURCE_WEIGHTS
@@ -56,3 +56,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    cli.run_job(run)
