@@ -1,6 +1,6 @@
 """Hand texts to Python in Arrow batches of bounded size."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +49,12 @@ def with_fields(frame: DataFrame, kernel: Kernel, fields: str, *columns: Column
     return frame.withColumns({name: result[name] for name in result_type.names})
 
 
-def list_array(values: np.ndarray, sizes: np.ndarray | list[int]) -> pa.ListArray:
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def list_array(values: np.ndarray | pa.Array, sizes: np.ndarray | list[int]) -> pa.ListArray:
     """Consecutive runs of ``values`` of the given sizes, as one list each."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values)
 
