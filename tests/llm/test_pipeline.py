@@ -20,6 +20,9 @@ OTHERS = [
     queries.language_model_scores,
     queries.quality_rule_verdicts,
     queries.quality_scores,
+    queries.embedding_clusters,
+    queries.spelling_variants,
+    queries.document_shards,
     corpus_pipeline.run,
 ]
 

@@ -1,15 +1,20 @@
 """Each corpus operator applied to its whole table in a data folder, with the settings used in production."""
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewcast.llm import bpe, mixing, pii, url_filter
+from viewcast.llm.centroids import cluster_vectors
 from viewcast.llm.embedding_dedup import near_duplicate_vectors
 from viewcast.llm.kneser_ney import fit_kneser_ney, with_perplexity
 from viewcast.llm.language_id import fit_language_identifier, with_language
 from viewcast.llm.minhash_dedup import near_duplicates
 from viewcast.llm.quality_classifier import fit_quality_classifier, with_quality_score
 from viewcast.llm.quality_rules import judge_quality
+from viewcast.llm.sharding import assign_shards
+from viewcast.llm.spelling import variant_groups, word_occurrences
 from viewcast.llm.tables import in_fold, read_corpus_table
 
 # Verdict, host and start of the path.
@@ -103,3 +108,24 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
     model = fit_quality_classifier(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     return with_quality_score(docs, model).drop("text")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's place among 16 centroids after three iterations, with a SHA-256 digest of its centroid."""
+    found = cluster_vectors(read_corpus_table(spark, data_dir, "embeddings"), n_clusters=16, dimension=64, iterations=3)
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids]
+    return found.members.withColumn("centroid_sha256", F.lit(digests).cast("array<string>")[F.col("cluster")])
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 24 shards of nearly equal bytes, which keep equal texts together."""
+    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    placed = assign_shards(read_corpus_table(spark, data_dir, "documents"), n_shards=24, columns=["doc_id", checksum])
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of six letters and five occurrences or more, each with the five times commoner form one edit away."""
+    return variant_groups(word_occurrences(read_corpus_table(spark, data_dir, "documents")))
