@@ -2,18 +2,22 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from pytest import approx
 
 from tests.faults import settings
 from tests.llm.corpus import ODD_TEXTS, frame, prose, read_rows, with_clashing_columns, words_of
-from viewcast.llm import kneser_ney, queries
-from viewcast.llm.batches import BATCH_SETTING
+from tests.plan_log import recorded_plans
+from viewcast.llm import batches, gram_counts, kneser_ney, queries
 from viewcast.llm.gram_counts import GramCounter
-from viewcast.llm.kernels.hash_arrays import HashArrays, shard_file, shard_of
+from viewcast.llm.kernels.hash_arrays import open_tables, shard_file, shard_of
+from viewcast.llm.kernels.tallies import compressed, decompressed, summed
 from viewcast.llm.kneser_ney import fit_kneser_ney, with_perplexity
 
 START, END = " start", " end"
@@ -63,11 +67,14 @@ def figures(row):
 
 
 @pytest.mark.parametrize("order", [1, 2, 4])
-def test_odd_texts_match_the_textbook_model(spark, order):
+def test_odd_texts_match_the_textbook_model(spark, monkeypatch, order):
+    monkeypatch.setattr(batches, "PIECE_BYTES", 2000)
+    monkeypatch.setattr(gram_counts, "SENT_AT_ONCE", 300)
+    monkeypatch.setattr(gram_counts, "MERGED_AT_ONCE", 100)
     rng = random.Random(order)
     training = [*ODD_TEXTS, *ODD_TEXTS[:5], "of the " * 40_000, *(prose(rng, 150) for _ in range(40))]
     scored = [*training[:20], prose(rng, 300), "never seen before of the"]
-    with settings(spark, {BATCH_SETTING: "4k"}):
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4k"}):
         model = fit_kneser_ney(frame(spark, [(None, text) for text in training]), order)
         docs = with_clashing_columns(frame(spark, [(None, text) for text in scored]), "score", "n_tokens")
         result = with_perplexity(docs, model).collect()
@@ -91,10 +98,35 @@ def test_probabilities_sum_to_one_when_spark_brings_the_files(spark, monkeypatch
     docs = frame(spark, [(1, text)])
     model = fit_kneser_ney(docs)
     assert figures(with_perplexity(docs, model).first()) == TextbookModel([text], 3).scores(text)
-    ids = sorted({0, *(row[1] for shard in model.vocabulary.arrays.tables[0].values() for row in shard.rows)})
+    ids = sorted({0, *kneser_ney._known(model.vocabulary, kneser_ney._tokens(pa.array([text]))[0])[1]})
     for context in ([], ids[:1], ids[1:3], ids[3:1:-1]):
         sentences = np.array([[kneser_ney.START_ID] * 2 + context + [token] for token in ids])
         assert model.probabilities(sentences.ravel()).reshape(len(ids), -1)[:, -1].sum() == approx(1)
+    assert with_perplexity(docs, model).first().n_known == 501, "a model that is mapped here can still be sent"
+
+
+def test_a_model_that_is_not_whole_is_refused(spark, tmp_path):
+    text = prose(random.Random(0), 400)
+    docs = frame(spark, [(1, text)])
+    model = fit_kneser_ney(docs, order=2, folder=str(tmp_path / "model #1 at 100%"))
+    assert figures(with_perplexity(docs, model).first()) == TextbookModel([text], 2).scores(text)
+
+    def assert_refused(damaged, message):
+        with pytest.raises(PythonException, match=message):
+            with_perplexity(docs, damaged).collect()
+
+    assert_refused(replace(model, vocabulary=replace(model.vocabulary, folder=f"file:{tmp_path}/absent")), "absent")
+    shard = Path(model.grams.folder.removeprefix("file:"), min(model.grams.files))
+    shard.write_bytes(shard.read_bytes()[:-9])
+    assert_refused(model, "but was written with")
+    shard.unlink()
+    assert_refused(model, "FileNotFoundError")
+
+
+def test_the_texts_are_read_twice_and_each_order_is_merged_once(spark):
+    with recorded_plans() as plans:
+        fit_kneser_ney(frame(spark, [(1, "a b c")]), order=3)
+    assert "".join(plans).count("send_blocks(text") == 2 and "".join(plans).count("_merge_shard(") == 1 + 3
 
 
 def test_a_model_of_nothing(spark):
@@ -110,15 +142,26 @@ def test_counts_reach_their_shards_over_several_hops(spark):
             numbers = batch["id"].to_numpy().astype(np.uint64)
             yield np.array([numbers % 7 << 40, numbers % 11, numbers])
 
-    def received(batches):
-        for tally in counter.receive(batches):
-            yield pa.record_batch(list(tally.astype(np.int64)), ["a", "b", "total"])
-
-    result = counter.shuffle(spark.range(5000), tallies).mapInArrow(received, "a long, b long, total long").collect()
+    blocks = counter.count(spark.range(5000), tallies).collect()
+    result = [entry for (block,) in blocks for entry in zip(*decompressed(block))]
     assert sorted(result) == sorted((n % 7 << 40, n % 11, sum(range(n, 5000, 77))) for n in range(77))
 
 
-@pytest.mark.parametrize(("n_keys", "shard_bits"), [(1, 0), (5, 3), (200_000, 2)])
+@pytest.mark.parametrize("bits", [(64,), (3, 3, 3), (24, 23, 23), (1, 32, 32), (40, 40, 40), (0, 0)])
+def test_keys_of_any_width_are_summed_and_survive_compression(bits):
+    rng = random.Random(0)
+    distinct = [tuple(rng.getrandbits(rng.choice([n // 2, n])) for n in bits) for _ in range(300)]
+    entries, expected = [(*key, rng.choice([1, 1, 2, 2**40])) for key in rng.choices(distinct, k=2000)], Counter()
+    for *key, amount in entries:
+        expected[tuple(key)] += amount
+    tally = summed(list(part) for part in np.hsplit(np.array(entries, np.uint64).T, 2))
+    blocks = compressed(tally, np.arange(0, len(expected), 50))
+    assert [entry for block in blocks for entry in zip(*decompressed(block))] == sorted(
+        (*key, amount) for key, amount in expected.items()
+    )
+
+
+@pytest.mark.parametrize(("n_keys", "shard_bits"), [(1, 0), (5, 3), (200_000, 2), (3000, 10)])
 def test_hash_arrays_find_exactly_their_keys(tmp_path, n_keys, shard_bits):
     rng = np.random.default_rng(0)
     keys, absent = rng.integers(2**64, size=(2, n_keys), dtype=np.uint64)
@@ -126,5 +169,6 @@ def test_hash_arrays_find_exactly_their_keys(tmp_path, n_keys, shard_bits):
     for shard in set(shards):
         content = shard_file(4, keys[shards == shard], rows[shards == shard].T, shard_bits)
         (tmp_path / f"part-{shard}").write_bytes(content + b"\n")
-    arrays = HashArrays(str(tmp_path), shard_bits)
-    assert (arrays.look_up(4, keys, 2) == rows).all() and not arrays.look_up(4, absent, 2).any()
+    table = open_tables(str(tmp_path), {file.name: file.stat().st_size for file in tmp_path.iterdir()}, shard_bits)[4]
+    extremes = np.array([0, 2**64 - 1], np.uint64)
+    assert (table.look_up(keys) == rows.T).all() and not table.look_up(np.append(absent, extremes)).any()

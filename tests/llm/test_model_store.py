@@ -41,5 +41,5 @@ def test_a_language_model_scores_as_before_from_a_copy_of_its_folder(spark, tmp_
         save_model(spark, model, second)
     save_model(spark, model, first)
     loaded = load_model(spark, shutil.copytree(first, second))
-    assert second in loaded.highest_order.folder
+    assert second in loaded.grams.folder
     assert with_perplexity(docs, loaded).collect() == with_perplexity(docs, model).collect()

@@ -1,7 +1,6 @@
 """Sum counts by n-gram in a Spark shuffle that moves compressed blocks of n-grams instead of a row for each.
 
-A tally is an unsigned matrix with a column per n-gram: first the rows of its words, then those of its counts. As Spark
-rows, the trigrams of a corpus would take several times its size; in blocks they take about five bytes each.
+As Spark rows, the trigrams of a corpus would take several times its size; in blocks they take about four bytes each.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -9,110 +8,79 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from viewcast.llm.kernels.hash_arrays import shard_of
 from viewcast.llm.kernels.hashing import hash_tuples, run_starts
+from viewcast.llm.kernels.tallies import Tally, compressed, decompressed, summed
 
 FAN_OUT_BITS = 9
-FIRST_WORD_BITS = 24
-PENDING_GRAMS = 2_000_000
+SENT_AT_ONCE = 1_000_000
+MERGED_AT_ONCE = 3_000_000
 
-Tallies = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
+Tallies = Callable[[Iterator[pa.RecordBatch]], Iterable[Tally]]
 
 
 @dataclass(frozen=True)
 class GramCounter:
-    """Counts n-grams of ``width`` words into 2 ** ``shard_bits`` shards, by the hash of the whole n-gram.
+    """Sums tallies whose keys begin with ``width`` words into 2 ** ``shard_bits`` shards, by the hash of those words.
 
-    No word or context decides the shard, and each tally is summed before it is sent, so the most frequent n-gram costs
-    its shard one column per tally.
+    No single word or context decides the shard, and tallies are summed before they are sent, so the most frequent
+    n-gram costs its shard one entry per block.
     """
 
     width: int
     shard_bits: int
     fan_out_bits: int = FAN_OUT_BITS
 
-    def shuffle(self, frame: DataFrame, tallies: Tallies) -> DataFrame:
-        """Blocks with one shard in each partition, from the ``tallies`` made of each partition of ``frame``.
+    def count(self, frame: DataFrame, tallies: Tallies) -> DataFrame:
+        """The summed ``block`` of each shard that has keys, from the ``tallies`` made of each partition of ``frame``.
 
         One shuffle cuts a tally into at most 2 ** ``fan_out_bits`` blocks, so that blocks stay large. More shards than
         that are reached in several hops, each of which settles more bits of the shard and sums again.
         """
         for settled in [*range(self.fan_out_bits, self.shard_bits, self.fan_out_bits), self.shard_bits]:
-            blocks = frame.mapInArrow(self._sender(tallies, settled), "target int, size int, bytes int, block binary")
-            frame, tallies = blocks.repartitionById(1 << self.shard_bits, "target"), self.receive
-        return frame
-
-    def receive(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        """The tally of a partition of blocks, with each n-gram once; nothing if it has none."""
-        pending, n_pending = [], 0
-        for batch in batches:
-            for block in zip(*(batch[name].to_pylist() for name in ("block", "size", "bytes"))):
-                pending.append(_decompressed(*block))
-                n_pending += pending[-1].shape[1]
-                if n_pending > PENDING_GRAMS:
-                    pending, n_pending = [self._merged(pending)], 0
-        if pending:
-            yield self._merged(pending)
-
-    def _merged(self, tallies: list[np.ndarray]) -> np.ndarray:
-        tally = np.hstack(tallies)
-        keys = hash_tuples(tally[: self.width])
-        return self._summed(tally, keys, np.argsort(keys))[0]
+            blocks = frame.mapInArrow(self._sender(tallies, settled), "target int, block binary")
+            frame, tallies = blocks.repartitionById(1 << self.shard_bits, "target"), read_blocks
+        return frame.mapInArrow(_merge_shard, "block binary")
 
     def _sender(self, tallies: Tallies, settled_bits: int) -> Callable:
         free_bits = self.shard_bits - settled_bits
 
         def send_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            compressor = zstandard.ZstdCompressor(level=1)
             # A task that is repeated sends each n-gram to the same target, in whatever order it reads its rows.
             salt = TaskContext.get().partitionId() % (1 << free_bits)
-            for tally in filter(np.size, tallies(batches)):
-                keys = hash_tuples(tally[: self.width])
-                # One sort by shard, first word and hash brings repeats together and makes the blocks compressible.
-                rank = shard_of(keys, settled_bits).astype(np.uint64) << FIRST_WORD_BITS
-                rank |= tally[0] & np.uint64((1 << FIRST_WORD_BITS) - 1)
-                hash_bits = 64 - settled_bits - FIRST_WORD_BITS
-                tally, keys = self._summed(tally, keys, np.argsort(rank << hash_bits | keys & (1 << hash_bits) - 1))
-                shards = shard_of(keys, settled_bits)
+            for tally in map(summed, _gathered(tallies(batches), SENT_AT_ONCE)):
+                shards = shard_of(hash_tuples(tally[: self.width]), settled_bits)
+                order = np.argsort(shards, kind="stable")
+                shards, *tally = (part.take(order) for part in (shards, *tally))
                 starts = np.flatnonzero(run_starts(shards))
-                columns = {
-                    "target": shards[starts].astype(np.int32) << free_bits | salt,
-                    "size": np.diff(starts, append=len(keys)).astype(np.int32),
-                    "bytes": np.full(len(starts), tally.itemsize, np.int32),
-                    "block": [_compressed(part, compressor) for part in np.split(tally, starts[1:], axis=1)],
-                }
-                yield pa.record_batch(columns)
+                targets = shards[starts].astype(np.int32) << free_bits | salt
+                yield pa.record_batch({"target": targets, "block": list(compressed(tally, starts))})
 
         return send_blocks
 
-    def _summed(self, tally: np.ndarray, keys: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tally in that ``order``, with neighbours of equal key added up, and the keys that remain."""
-        keys = keys.take(order)
-        lasts = np.flatnonzero(np.roll(run_starts(keys), -1))
-        words = tally[: self.width].take(order.take(lasts), axis=1)
-        running_sums = (row.take(order).cumsum(dtype=np.uint64).take(lasts) for row in tally[self.width :])
-        counts = (narrowed(np.diff(sums, prepend=np.uint64(0))) for sums in running_sums)
-        return np.vstack([narrowed(words), *counts]), keys.take(lasts)
 
+def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
+    return (decompressed(block.as_py()) for batch in batches for block in batch["block"])
 
-def narrowed(numbers: np.ndarray) -> np.ndarray:
-    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)), copy=False)
 
+def _merge_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    merged = []
+    for tallies in _gathered(read_blocks(batches), MERGED_AT_ONCE):
+        merged = [summed(merged + tallies)]
+    for tally in merged:
+        yield pa.record_batch({"block": list(compressed(tally, np.array([0])))})
 
-def _compressed(tally: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """First words as differences, and low bytes before high bytes, most of which are zero."""
-    steps = tally.copy()
-    steps[0, 1:] -= tally[0, :-1]
-    by_number = steps.view(np.uint8).reshape(-1, tally.itemsize)
-    return compressor.compress(np.concatenate(by_number.T))
 
-
-def _decompressed(block: bytes, size: int, item_bytes: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(item_bytes, -1, size)
-    tally = np.stack(planes, axis=-1).view(f"<u{item_bytes}")[..., 0]
-    np.cumsum(tally[0], out=tally[0])
-    return tally
+def _gathered(tallies: Iterable[Tally], least_keys: int) -> Iterator[list[Tally]]:
+    pending, n_keys = [], 0
+    for tally in tallies:
+        pending.append(tally)
+        n_keys += len(tally[0])
+        if n_keys >= least_keys:
+            yield pending
+            pending, n_keys = [], 0
+    if n_keys:
+        yield pending

@@ -3,26 +3,44 @@
 A table is sharded by the leading bits of the hash. Few rows of counts are distinct, so a shard lists those once, and an
 entry is eight bytes: the hash without the shard's bits, with the number of its row in place of the lowest bits.
 
-A shard's file is a sequence of 64-bit words: a header (table, shard, entries, rows, columns, greatest count), the
-sorted entries, the distinct rows and one of zeros, and the number of entries that have each row.
+A shard's file is a sequence of 64-bit words: a :class:`Header`, a directory with the first entry of each of some equal
+ranges of hashes, the sorted entries and a closing one, and the distinct rows followed by one of zeros.
 """
 
 from collections import defaultdict
-from pathlib import Path
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import as_strided
 
 from viewcast.llm.kernels.hashing import hash_tuples
 
-HEADER_WORDS = 6
+ENTRIES_PER_RANGE = 24
+# The lines of the files that so many searches touch stay in the CPU cache.
+KEYS_AT_ONCE = 4096
 
 
-class Shard(NamedTuple):
-    entries: np.ndarray
-    rows: np.ndarray
-    uses: np.ndarray
+class Header(NamedTuple):
+    """``total`` sums the first count of all entries; ``n_1`` to ``n_more`` tell how many have each small value."""
+
+    table: int
+    shard: int
+    n_ranges: int
+    fullest_range: int
+    n_entries: int
+    n_rows: int
+    width: int
+    total: int
+    n_1: int
+    n_2: int
+    n_3: int
+    n_4: int
+    n_more: int
+
+
+HEADER_WORDS = len(Header._fields)
 
 
 def shard_of(keys: np.ndarray, shard_bits: int) -> np.ndarray:
@@ -31,67 +49,86 @@ def shard_of(keys: np.ndarray, shard_bits: int) -> np.ndarray:
 
 def shard_file(table: int, keys: np.ndarray, columns: np.ndarray, shard_bits: int) -> bytes:
     """The content of the file for distinct ``keys`` of one shard and the ``columns`` of their counts."""
-    _, firsts, codes, uses = np.unique(hash_tuples(columns), return_index=True, return_inverse=True, return_counts=True)
-    rows, uses = np.pad(columns[:, firsts].T, ((0, 1), (0, 0))), np.append(uses, 0)
-    entries = np.sort((keys << shard_bits) & ~_code_mask(len(uses)) | codes.astype(np.uint64))
-    header = [table, shard_of(keys[:1], shard_bits)[0], len(keys), *rows.shape, rows.max()]
-    return b"".join(np.asarray(part, "<u8").tobytes() for part in (header, entries, rows, uses))
-
-
-class HashArrays:
-    """The tables in a folder. The files are mapped, so the workers of a machine share one copy in the page cache."""
-
-    def __init__(self, folder: str, shard_bits: int):
-        self.shard_bits = shard_bits
-        self.tables: dict[int, dict[int, Shard]] = defaultdict(dict)
-        self.types = defaultdict(lambda: np.uint8)
-        for path in Path(folder).glob("part-*"):
-            with pa.memory_map(str(path)) as file:
-                words = np.frombuffer(file.read_buffer(), "<i8", file.size() // 8)
-            if len(words):
-                table, shard, n_entries, n_rows, width, greatest = words[:HEADER_WORDS].tolist()
-                entries, rows, uses = np.split(words[HEADER_WORDS:], [n_entries, n_entries + n_rows * width])
-                self.tables[table][shard] = Shard(entries.view("<u8"), rows.reshape(n_rows, width), uses)
-                self.types[table] = np.promote_types(self.types[table], np.min_scalar_type(greatest))
-
-    def look_up(self, table: int, keys: np.ndarray, width: int) -> np.ndarray:
-        """The row of ``width`` counts for each key in the narrowest type, zeros if the table lacks it."""
-        shards = shard_of(keys, self.shard_bits)
-        order = np.argsort(shards, kind="stable")
-        bounds = np.concatenate([[0], np.bincount(shards, minlength=1 << self.shard_bits).cumsum()])
-        by_shard, found = keys.take(order) << self.shard_bits, np.zeros((len(keys), width), self.types[table])
-        for number, (entries, rows, _) in self.tables[table].items():
-            part, mask = slice(*bounds[number : number + 2]), _code_mask(len(rows))
-            wanted = by_shard[part] & ~mask
-            codes = entries.take(_first_at_least(entries, wanted), mode="clip") ^ wanted
-            found[part] = rows.take(np.minimum(codes, mask).view(np.int64), axis=0, mode="clip")
-        places = np.empty_like(order)
-        places[order] = np.arange(len(order))
-        return found.take(places, axis=0)
-
-    def look_up_repeated(self, table: int, keys: np.ndarray, width: int) -> np.ndarray:
-        """The same, faster where most keys are repeats."""
-        distinct = pa.array(keys).dictionary_encode()
-        return self.look_up(table, distinct.dictionary.to_numpy(), width).take(distinct.indices.to_numpy(), axis=0)
+    distinct = pa.array(hash_tuples(columns)).dictionary_encode()
+    codes, n_rows = distinct.indices.to_numpy(), len(distinct.dictionary)
+    examples = np.empty(n_rows, np.int64)
+    examples[codes] = np.arange(len(keys))
+    rows, uses = columns[:, examples].T.astype(np.int64), np.bincount(codes, minlength=n_rows)
+    entries = np.sort((keys << shard_bits) & ~_code_mask(n_rows) | codes.view(np.uint32))
+    n_ranges = len(keys) // ENTRIES_PER_RANGE + 1
+    sizes = np.bincount(_range_of(entries, n_ranges), minlength=n_ranges)
+    shape = n_ranges, sizes.max(), len(keys), n_rows, len(columns)
+    by_count = (uses[np.minimum(rows[:, 0], 5) == count].sum() for count in range(1, 6))
+    header = Header(table, shard_of(keys, shard_bits).max(initial=0), *shape, rows[:, 0] @ uses, *by_count)
+    parts = header, np.cumsum(sizes) - sizes, entries, [2**64 - 1], rows, [0] * len(columns)
+    return b"".join(np.asarray(part, "<u8").tobytes() for part in parts)
+
+
+def open_tables(folder: str, files: Mapping[str, int], shard_bits: int) -> dict[int, "HashTable"]:
+    """The tables in the ``files`` of a folder, which must all be there with the given sizes.
+
+    The files are mapped, so the workers of a machine share one copy in the page cache.
+    """
+    shards = defaultdict(dict)
+    for name, size in files.items():
+        with pa.memory_map(f"{folder}/{name}") as file:
+            if file.size() != size:
+                raise OSError(f"{folder}/{name} has {file.size()} bytes, but was written with {size}")
+            words = np.frombuffer(file.read_buffer(), "<i8", size // 8)
+        header = Header(*words[:HEADER_WORDS].tolist())
+        shards[header.table][header.shard] = words
+    return {table: HashTable(found, shard_bits) for table, found in shards.items()}
+
+
+class HashTable:
+    """The shards of a table, given as the words of their files, all searched in the same vectorised steps.
+
+    ``by_count`` tells how many entries have a first count of 1, 2, 3, 4 and more, and ``total`` is the sum of those.
+    """
+
+    def __init__(self, shards: Mapping[int, np.ndarray], shard_bits: int):
+        width = max((int(Header(*words[:HEADER_WORDS]).width) for words in shards.values()), default=1)
+        empty = np.frombuffer(shard_file(0, np.empty(0, np.uint64), np.empty((width, 0), int), 0), "<i8").copy()
+        self.shard_bits, self.width = shard_bits, width
+        self.shards = [shards.get(number, empty) for number in range(1 << shard_bits)]
+        self.headers = Header(*np.array([words[:HEADER_WORDS] for words in self.shards]).T.copy())
+        self.total, self.by_count = int(self.headers.total.sum()), np.sum(self.headers[-5:], axis=1)
+        self.masks = np.array([_code_mask(n_rows) for n_rows in self.headers.n_rows.tolist()])
+        addresses = np.array([words.ctypes.data for words in self.shards])
+        self.lowest = self.shards[addresses.argmin()]
+        self.directories = (addresses - addresses.min()) // 8 + HEADER_WORDS
+        self.firsts = self.directories + self.headers.n_ranges
+        self.lasts = self.firsts + self.headers.n_entries
+        self.extent = int((self.lasts + (self.headers.n_rows + 1) * width).max()) + 1
+        self.steps = [1 << bit for bit in reversed(range(int(self.headers.fullest_range.max()).bit_length()))]
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """A column of counts for each key, zeros if the table lacks it."""
+        found = np.empty((self.width, len(keys)), np.int64)
+        for start in range(0, len(keys), KEYS_AT_ONCE):
+            found[:, start : start + KEYS_AT_ONCE] = self._search(keys[start : start + KEYS_AT_ONCE])
+        return found
+
+    def _search(self, keys: np.ndarray) -> np.ndarray:
+        """Places count words from the lowest mapped file on, so the cost does not grow with the number of files.
+
+        The view has gaps between the files. It never leaves this method, and every place is kept within its own file.
+        """
+        words = as_strided(self.lowest, (self.extent,), writeable=False)
+        shards = shard_of(keys, self.shard_bits).astype(np.intp)
+        mask, last = self.masks.take(shards), self.lasts.take(shards)
+        wanted = (keys << self.shard_bits) & ~mask
+        listed = self.directories.take(shards) + _range_of(wanted, self.headers.n_ranges.take(shards))
+        at = self.firsts.take(shards) + words.take(listed)
+        for step in self.steps:
+            at += step * (words.take(np.minimum(at + (step - 1), last)).view(np.uint64) < wanted)
+        codes = np.minimum(words.take(at).view(np.uint64) ^ wanted, self.headers.n_rows.view(np.uint64).take(shards))
+        return words.take(last + codes.view(np.int64) * self.width + np.arange(1, self.width + 1)[:, None])
 
 
 def _code_mask(n_rows: int) -> np.uint64:
     return np.uint64((1 << n_rows.bit_length()) - 1)
 
 
-def _first_at_least(entries: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The position of the first entry that is not below each value. It may lie beyond either end.
-
-    Hashes are spread evenly, so three interpolations land within a few places and touch two pages of the file, where
-    a binary search would touch a dozen. That is left for the few values that are further off.
-    """
-    density = len(entries) / 2.0**64
-    at = ((wanted >> 1).view(np.int64) * (2 * density)).astype(np.int64)
-    for _ in range(3):
-        at += ((wanted - entries.take(at, mode="clip")).view(np.int64) * density).astype(np.int64)
-    below = at - 8
-    for step in (8, 4, 2, 1):
-        below += step * (entries.take(below + step, mode="clip") < wanted)
-    astray = (entries.take(below, mode="clip") >= wanted) | (entries.take(below + 1, mode="clip") < wanted)
-    below[astray] = np.searchsorted(entries, wanted[astray]) - 1
-    return below + 1
+def _range_of(entries: np.ndarray, n_ranges: np.ndarray | int) -> np.ndarray:
+    return (entries >> 33).view(np.int64) * n_ranges >> 31

@@ -3,18 +3,17 @@
 Tokens are the words of a text, with A-Z lower-cased, and one end token. Start symbols fill the context of the first
 words. The model keeps every n-gram of its corpus, in sorted hash arrays of eight bytes an entry:
 
-* table 0 gives each token its id and its count;
+* table 0 gives each token its count and its id;
 * table n gives each n-gram its count, which below the highest order is the number of distinct words before it. Below
-  that order it also describes the n-gram as a context: the summed counts of its continuations, and how many of them
-  have a count of one, of two and of more.
+  that order it also describes the n-gram as a context: how many of its continuations have a count of one, of two and
+  of more, and the summed counts of the last.
 """
 
 import math
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property, partial, reduce
-from urllib.parse import urlsplit
+from dataclasses import astuple, dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +21,21 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewcast.llm.batches import bound_batches, with_fields
-from viewcast.llm.gram_counts import GramCounter, Tallies, narrowed
-from viewcast.llm.kernels.hash_arrays import HashArrays, shard_file, shard_of
+from viewcast.llm.batches import pieces, with_fields
+from viewcast.llm.gram_counts import GramCounter, Tallies, read_blocks
+from viewcast.llm.kernels.hash_arrays import HashTable, open_tables, shard_file, shard_of
 from viewcast.llm.kernels.hashing import hash_tuples, windows
+from viewcast.llm.kernels.tallies import Tally, key_starts, narrowed, taken
 from viewcast.llm.kernels.words import Words
-from viewcast.llm.scratch import shuffles_released, with_scheme
+from viewcast.llm.scratch import as_uri, shuffles_released, stored, with_scheme, written_files
 from viewcast.sources.workspace import new_folder
 
 VOCABULARY = 0
 END_HASH = 0
 # An unknown token has the id 0.
 START_ID, FIRST_TOKEN_ID = 1, 2
+# Below the highest order, the key of a tally ends with the column of the table that its amount belongs to.
+COLUMNS = COUNT, SEEN_ONCE, SEEN_TWICE, SEEN_MORE, SUM_OF_MORE = range(5)
 # The discounts of counts of 0, 1, 2 and more, where a corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = (0, 0.5, 1, 1.5)
 SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -43,120 +45,99 @@ SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, sco
 class MappedTables:
     """A folder of hash arrays on shared storage, which a worker maps when it first needs it.
 
-    A mounted folder is mapped in place. From any other store Spark first brings the files to each executor.
+    A mounted folder is mapped in place. From any other store Spark first brings the files to each executor. ``files``
+    has the name and size of each one that was written, and a worker that finds one missing or cut raises.
     """
 
     folder: str
+    files: dict[str, int]
     shard_bits: int
 
     @classmethod
-    def write(cls, files: DataFrame, parent: str, shard_bits: int) -> "MappedTables":
+    def write(cls, shards: DataFrame, parent: str, shard_bits: int) -> "MappedTables":
         """The text writer passes bytes through as they are, and commits each file once even if tasks are repeated."""
-        folder = with_scheme(files.sparkSession, f"{parent}/hash-arrays-{uuid.uuid4().hex}")
-        with shuffles_released(files.sparkSession):
-            writer = files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
+        spark = shards.sparkSession
+        folder = with_scheme(spark, f"{parent}/hash-arrays-{uuid.uuid4().hex}")
+        with shuffles_released(spark):
+            writer = shards.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
             writer.text(folder, compression="none")
-        return cls.open(files.sparkSession, folder, shard_bits)
+        return cls(folder, written_files(spark, folder), shard_bits).shared_with(spark)
 
-    @classmethod
-    def open(cls, spark: SparkSession, folder: str, shard_bits: int) -> "MappedTables":
-        """Make a written folder, given with its scheme, available to the session's workers."""
-        tables = cls(folder, shard_bits)
-        if not tables.is_mounted:
-            spark.sparkContext.addFile(folder, recursive=True)
-        return tables
+    def shared_with(self, spark: SparkSession) -> "MappedTables":
+        """Make the folder, given with its scheme, available to the session's workers."""
+        if not self.is_mounted:
+            spark.sparkContext.addFile(as_uri(spark, self.folder), recursive=True)
+        return self
 
     @property
     def is_mounted(self) -> bool:
-        return urlsplit(self.folder).scheme == "file"
+        return self.folder.startswith("file:")
 
     @cached_property
-    def arrays(self) -> HashArrays:
-        local = urlsplit(self.folder).path if self.is_mounted else SparkFiles.get(self.folder.rpartition("/")[2])
-        return HashArrays(local, self.shard_bits)
+    def tables(self) -> dict[int, HashTable]:
+        local = self.folder.removeprefix("file:") if self.is_mounted else SparkFiles.get(self.folder.rpartition("/")[2])
+        return {VOCABULARY: HashTable({}, 0)} | open_tables(local, self.files, self.shard_bits)
+
+    def __reduce__(self) -> tuple:
+        """Only the description travels, never what this process has mapped."""
+        return type(self), astuple(self)
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
     order: int
     vocabulary: MappedTables
-    lower_orders: MappedTables | None
-    highest_order: MappedTables
+    grams: MappedTables
 
     def probabilities(self, ids: np.ndarray) -> np.ndarray:
         """The probability of each token given those before it, for texts in a row that begin with start symbols."""
         is_token = ids[self.order - 1 :] != START_ID
-        probabilities = np.full(len(is_token), 1 / (self.totals[VOCABULARY].distinct + 1))
-        unigrams = self.totals[1]
-        total, *by_count = unigrams.total, *unigrams.by_count[1:3], unigrams.by_count[3:].sum()
+        if not self.grams.files:
+            return np.ones(is_token.sum())
+        unigrams = self.grams.tables[1]
+        probabilities = np.full(len(is_token), 1 / (unigrams.by_count.sum() + 1))
+        total, by_count = unigrams.total, (*unigrams.by_count[:2], unigrams.by_count[2:].sum())
         for width in range(1, self.order + 1):
-            look_up = self._arrays(width).look_up if width > 1 else self._arrays(width).look_up_repeated
-            rows = look_up(width, hash_tuples(windows(ids, width)), 1 if width == self.order else 5)
-            counts, discounts = rows[self.order - width :, 0], self.totals[width].discounts
+            table = self.grams.tables[width]
+            columns, discounts = table.look_up(hash_tuples(windows(ids, width))), _discounts(table.by_count)
+            counts = columns[COUNT, self.order - width :]
             freed = sum(discount * n for discount, n in zip(discounts[1:], by_count))
-            mass = counts - discounts.take(np.minimum(counts, 3).astype(np.uint8)) + freed * probabilities
+            mass = counts - discounts.take(counts, mode="clip") + freed * probabilities
             np.divide(mass, total, out=probabilities, where=total > 0)
             if width < self.order:
-                total, *by_count = rows[self.order - width - 1 : -1, 1:].T
+                *by_count, sum_of_more = columns[SEEN_ONCE:, self.order - width - 1 : -1]
+                total = by_count[0] + 2 * by_count[1] + sum_of_more
         return probabilities[is_token]
 
-    @cached_property
-    def totals(self) -> list["TableTotals"]:
-        grams = [TableTotals(self._arrays(width), width) for width in range(1, self.order + 1)]
-        return [TableTotals(self.vocabulary.arrays, VOCABULARY), *grams]
-
-    def _arrays(self, width: int) -> HashArrays:
-        return (self.highest_order if width == self.order else self.lower_orders).arrays
-
-
-class TableTotals:
-    """Of one table's counts: their ``total``, how many are ``distinct`` n-grams, how many are 0, 1, 2, 3, 4 and more
-    (``by_count``), and the ``discounts`` that follow from that."""
-
-    def __init__(self, arrays: HashArrays, table: int):
-        shards = arrays.tables[table].values()
-        self.total = sum(int(shard.rows[:, 0] @ shard.uses) for shard in shards)
-        self.by_count = sum((np.bincount(np.minimum(rows[:, 0], 5), uses, 6) for _, rows, uses in shards), np.zeros(6))
-        self.distinct = int(self.by_count[1:].sum())
-        self.discounts = np.array(FALLBACK_DISCOUNTS)
-        n, k = self.by_count, np.arange(1, 4)
-        if n[k].all():
-            estimated = k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k]
-            if (estimated > 0).all():
-                self.discounts[k] = estimated
-
 
 def fit_kneser_ney(
     docs: DataFrame, order: int = 3, shard_bytes: int = 16 << 20, folder: str | None = None
 ) -> KneserNeyModel:
     """Count all n-grams of every whole ``text`` into ``folder``, by default in the shared one. Nothing is pruned.
 
-    One job counts the tokens and one the longest n-grams. A third derives each lower order by one more shuffle of the
-    order above. It counts the longest anew, so that its shuffles and the largest table are never on disk together.
-    A task holds the n-grams of about ``shard_bytes`` of text, and no count is collected.
+    One pass over the texts counts the tokens and one the longest n-grams. Each order is shuffled and merged once and
+    then stored in compressed form, from which come both the order below and the arrays. A task holds the n-grams of
+    about ``shard_bytes`` of text, and no count is collected.
 
     A null text is an empty one, which has only its end token. Repeated rows each count. An empty table gives a model
     that knows only the unknown token, with probability 1.
     """
     if order < 1:
         raise ValueError(f"order must be at least 1, not {order}")
-    bound_batches(docs.sparkSession)
     texts = docs.select("text")
     corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = max(corpus_bytes / shard_bytes, docs.sparkSession.sparkContext.defaultParallelism)
     shard_bits = math.ceil(math.log2(n_shards))
 
     folder = folder or new_folder(docs.sparkSession, "kneser-ney")
-    write = partial(MappedTables.write, parent=folder, shard_bits=shard_bits)
-    counter = GramCounter(1, shard_bits)
-    vocabulary = write(_files(counter.shuffle(texts, _token_tallies), counter, VOCABULARY))
-    blocks, tallies, files = texts, _gram_tallies(vocabulary, order), []
+    tokens = GramCounter(1, shard_bits).count(texts, _token_tallies)
+    vocabulary = MappedTables.write(_shard_files(tokens, VOCABULARY, shard_bits), folder, shard_bits)
+    counted, tallies, shards = texts, _gram_tallies(vocabulary, order), []
     for width in range(order, 0, -1):
-        counter = GramCounter(width, shard_bits)
-        blocks, tallies = counter.shuffle(blocks, tallies), _shorter_tallies(counter)
-        files.append(_files(blocks, counter, width))
-    lower_orders = write(reduce(DataFrame.union, files[1:])) if order > 1 else None
-    return KneserNeyModel(order, vocabulary, lower_orders, write(files[0]))
+        counted = stored(GramCounter(width, shard_bits).count(counted, tallies), "gram-counts")
+        shards.append(_shard_files(counted, width, shard_bits))
+        tallies = _shorter_tallies(width)
+    return KneserNeyModel(order, vocabulary, MappedTables.write(reduce(DataFrame.union, shards), folder, shard_bits))
 
 
 def with_perplexity(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
@@ -172,74 +153,96 @@ def with_perplexity(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
     def score(texts: pa.Array) -> dict:
         hashes, sizes = _tokens(texts)
         counts, ids = _known(model.vocabulary, hashes)
-        corpus, firsts = model.totals[VOCABULARY], np.cumsum(sizes) - sizes
+        corpus, firsts = model.vocabulary.tables[VOCABULARY], np.cumsum(sizes) - sizes
+        frequencies = (counts + 1) / (corpus.total + corpus.by_count.sum() + 1)
         return {
             "n_tokens": sizes,
             "n_known": np.add.reduceat(counts > 0, firsts, dtype=np.int64),
             "train_tokens": np.full(len(texts), corpus.total),
-            "base_score": np.add.reduceat(np.log10((counts + 1.0) / (corpus.total + corpus.distinct + 1)), firsts),
+            "base_score": np.add.reduceat(np.log10(frequencies), firsts),
             "score": np.add.reduceat(np.log10(model.probabilities(_with_starts(ids, sizes, model.order))), firsts),
         }
 
     return with_fields(docs, score, SCORES, "text").withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
+def _discounts(by_count: np.ndarray) -> np.ndarray:
+    """From the numbers of n-grams that have the counts 1 to 4."""
+    n, k = by_count, np.arange(1, 4)
+    if n[:3].all() and ((estimated := k - (k + 1) * n[0] / (n[0] + 2 * n[1]) * n[k] / n[k - 1]) > 0).all():
+        return np.append(0, estimated)
+    return np.array(FALLBACK_DISCOUNTS)
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the tokens of all texts in a row, and their number in each text."""
     words = Words(texts, fold_case=True)
     return np.insert(words.hashes, np.cumsum(words.counts), END_HASH), words.counts + 1
 
 
-def _known(vocabulary: MappedTables, hashes: np.ndarray) -> np.ndarray:
+def _known(vocabulary: MappedTables, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The count and the id of each token."""
-    return vocabulary.arrays.look_up_repeated(VOCABULARY, hash_tuples([hashes]), 2).T
+    columns = vocabulary.tables[VOCABULARY].look_up(hash_tuples([hashes]))
+    return columns[0], columns[-1]
 
 
 def _with_starts(ids: np.ndarray, sizes: np.ndarray, order: int) -> np.ndarray:
     return np.insert(ids, np.repeat(np.cumsum(sizes) - sizes, order - 1), START_ID)
 
 
-def _token_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _token_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
     for batch in batches:
-        hashes, _ = _tokens(batch["text"])
-        yield np.array(np.unique(hashes, return_counts=True), np.uint64)
+        for hashes, _ in map(_tokens, pieces(batch["text"])):
+            yield [hashes, np.ones(len(hashes), np.uint8)]
 
 
 def _gram_tallies(vocabulary: MappedTables, order: int) -> Tallies:
-    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
         for batch in batches:
-            hashes, sizes = _tokens(batch["text"])
-            grams = windows(narrowed(_with_starts(_known(vocabulary, hashes)[1], sizes, order)), order)
-            yield np.vstack([*grams, np.ones_like(grams[0])]).compress(grams[-1] != START_ID, axis=1)
+            for hashes, sizes in map(_tokens, pieces(batch["text"])):
+                grams = windows(_with_starts(narrowed(_known(vocabulary, hashes)[1]), sizes, order), order)
+                yield [*(words[grams[-1] != START_ID] for words in grams), np.ones(len(hashes), np.uint8)]
 
     return tallies
 
 
-def _shorter_tallies(counter: GramCounter) -> Tallies:
+def _shorter_tallies(width: int) -> Tallies:
     """Each distinct n-gram counts once for its last n - 1 words, and describes its first n - 1 as a context."""
 
-    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for tally in counter.receive(batches):
-            *words, count = tally[: counter.width + 1].compress(tally[counter.width] > 0, axis=1)
-            zero = np.zeros_like(count)
-            as_ending = np.vstack([*words[1:], zero + 1, zero, zero, zero, zero])
-            as_context = np.vstack([*words[:-1], zero, count, count == 1, count == 2, count > 2])
-            yield np.hstack([as_ending, as_context])
+    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
+        for tally in read_blocks(batches):
+            tally = tally if len(tally) == width + 1 else taken(tally, tally[width] == COUNT)
+            words, counts = tally[:width], tally[-1]
+            ones = np.ones(len(counts), np.uint8)
+            yield [*words[1:], ones * COUNT, ones]
+            yield taken([*words[:-1], ones * SUM_OF_MORE, counts], counts > 2)
+            yield [*words[:-1], np.minimum(counts, SEEN_MORE).astype(np.uint8), ones]
 
     return tallies
 
 
-def _files(blocks: DataFrame, counter: GramCounter, table: int) -> DataFrame:
+def _shard_files(counted: DataFrame, table: int, shard_bits: int) -> DataFrame:
     """The ``content`` of the file of each shard."""
+    width = max(table, 1)
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tally in counter.receive(batches):
-            keys, columns = hash_tuples(tally[: counter.width]), tally[counter.width :]
+        for tally in read_blocks(batches):
+            words, columns = _side_by_side(tally) if len(tally) > width + 1 else (tally[:-1], tally[-1][None])
+            keys = hash_tuples(words)
             if table == VOCABULARY:
-                columns = np.array([columns[0], _token_ids(keys, columns[0], counter.shard_bits)], np.uint64)
-            yield pa.record_batch({"content": [shard_file(table, keys, columns, counter.shard_bits)]})
+                columns = np.array([columns[0], _token_ids(keys, columns[0], shard_bits)], np.int64)
+            yield pa.record_batch({"content": [shard_file(table, keys, columns, shard_bits)]})
+
+    return counted.mapInArrow(pack_shard, "content binary")
+
 
-    return blocks.mapInArrow(pack_shard, "content binary")
+def _side_by_side(tally: Tally) -> tuple[list[np.ndarray], np.ndarray]:
+    """The words of each n-gram once, and its ``COLUMNS``."""
+    *words, column, amounts = tally
+    is_first = key_starts(words)
+    columns = np.zeros((len(COLUMNS), is_first.sum()), amounts.dtype)
+    columns[column, np.cumsum(is_first) - 1] = amounts
+    return taken(words, is_first), columns
 
 
 def _token_ids(keys: np.ndarray, counts: np.ndarray, shard_bits: int) -> np.ndarray:

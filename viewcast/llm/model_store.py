@@ -35,9 +35,9 @@ def load_model(spark: SparkSession, folder: str) -> Model:
         case {"kind": "additive model", "edges": edges, "intercept": intercept, "tables": tables}:
             by_term = {tuple(term): np.array(table) for term, table in tables}
             return AdditiveModel([np.array(bounds) for bounds in edges], intercept, by_term)
-        case {"kind": "kneser-ney", "order": order, "shard_bits": shard_bits, "tables": names}:
+        case {"kind": "kneser-ney", "order": order, "shard_bits": shard_bits, "files": files}:
             parent = with_scheme(spark, folder)
-            tables = (MappedTables.open(spark, f"{parent}/{name}", shard_bits) if name else None for name in names)
+            tables = (MappedTables(f"{parent}/{name}", sizes, shard_bits).shared_with(spark) for name, sizes in files)
             return KneserNeyModel(order, *tables)
     raise ValueError(f"{folder} holds no known kind of model")
 
@@ -48,9 +48,9 @@ def _description(model: Model, folder: str) -> dict:
             return {"kind": "language identifier", "languages": languages, "network": network}
         case AdditiveModel(edges, intercept, tables):
             return {"kind": "additive model", "edges": edges, "intercept": intercept, "tables": list(tables.items())}
-        case KneserNeyModel(order, vocabulary, lower_orders, highest_order):
+        case KneserNeyModel(order, vocabulary, grams):
             if vocabulary.folder.rpartition("/")[0] != folder:
                 raise ValueError(f"the model was not fitted into {folder}")
-            names = [part and part.folder.rpartition("/")[2] for part in (vocabulary, lower_orders, highest_order)]
-            return {"kind": "kneser-ney", "order": order, "shard_bits": vocabulary.shard_bits, "tables": names}
+            files = [(part.folder.rpartition("/")[2], part.files) for part in (vocabulary, grams)]
+            return {"kind": "kneser-ney", "order": order, "shard_bits": vocabulary.shard_bits, "files": files}
     raise TypeError(f"{type(model).__name__} is not a model")

@@ -34,5 +34,22 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
 
 def with_scheme(spark: SparkSession, folder: str) -> str:
     """The folder with the scheme that Spark would assume for it, such as ``file:`` or ``hdfs:``."""
+    store, path = _located(spark, folder)
+    return store.makeQualified(path).toString()
+
+
+def as_uri(spark: SparkSession, folder: str) -> str:
+    """The folder with such characters as ``#`` escaped."""
+    return _located(spark, folder)[1].toUri().toString()
+
+
+def written_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The name and size of each file with content that Spark has written to the folder."""
+    store, path = _located(spark, folder)
+    sizes = ((status.getPath().getName(), status.getLen()) for status in store.listStatus(path))
+    return {name: size for name, size in sizes if name.startswith("part-") and size}
+
+
+def _located(spark: SparkSession, folder: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
