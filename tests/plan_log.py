@@ -28,3 +28,33 @@ def recorded_plans():
         for name in ("collect", "count", "isEmpty", "toArrow"):
             patches.enter_context(patch.object(DataFrame, name, recording(getattr(DataFrame, name))))
         yield plans
+
+
+@contextmanager
+def recorded_writes():
+    """The frames that the enclosed jobs write."""
+    frames, write = [], DataFrame.write.fget
+
+    def recording(frame):
+        frames.append(frame)
+        return write(frame)
+
+    with patch.object(DataFrame, "write", property(recording)):
+        yield frames
+
+
+def shuffles_of(frame: DataFrame) -> list[tuple[int, list[int]]]:
+    """Run the frame, and give for each of its shuffles the number of rows and the bytes of each partition."""
+    frame.collect()
+    nodes, shuffles = [frame._jdf.queryExecution().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        if node.nodeName() == "ShuffleQueryStage" and node.mapStats().isDefined():
+            n_rows = int(str(node.getRuntimeStatistics().rowCount().get()))
+            shuffles.append((n_rows, list(node.mapStats().get().bytesByPartitionId())))
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+    return shuffles

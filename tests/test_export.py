@@ -12,7 +12,7 @@ from tests import awkward, brute_force
 from tests.comparison import assert_matches_statement, select
 from tests.expected_series import grouped, paired
 from tests.faults import settings, stop_before_commit
-from tests.plan_log import recorded_plans
+from tests.plan_log import recorded_plans, recorded_writes, shuffles_of
 from viewcast.functions import csv_fields
 from viewcast.plans.export import loading, study
 from viewcast.sources import export
@@ -57,6 +57,17 @@ def test_blank_very_long_and_header_like_lines_are_loaded(spark, tmp_path):
     assert loaded == ["   ,0,0", header, "x,1,2", "y,3,3"] and text_scans(plans) == 2
 
 
+def test_a_profile_shuffles_no_row_per_line(spark, tmp_path):
+    header = "Page," + ",".join(f"2016-01-{day:02}" for day in range(1, 13))
+    cells = np.random.default_rng(0).choice(["", "1", "2.0"], (5000, 12))
+    lines = [header, *("page," + ",".join(row) for row in cells)]
+    folder = awkward.write_tables(tmp_path, export_lines=[("a.csv", no, text) for no, text in enumerate(lines, 1)])
+    with recorded_writes() as frames:
+        profile = sorted(loading.export_load_profile(spark, folder).collect())
+    assert [row.n_null for row in profile] == [0, *(cells == "").sum(axis=0)]
+    assert 0 < max(n_rows for frame in frames for n_rows, _ in shuffles_of(frame)) <= 5 * 13
+
+
 def test_the_quarantine_tells_the_file_and_number_of_each_line(spark, tmp_path):
     header = "Page,2016-01-01,2016-01-02"
     bad = [("a é+1.csv", 4, header), ("a é+1.csv", 120_007, "far,1"), ("headless.csv", 2, "   ")]
@@ -101,6 +112,8 @@ def test_files_with_different_headers_are_not_loaded(spark, tmp_path):
     (tmp_path / "b.csv").write_text("Page,2016-01-02\ny,1\n")
     with pytest.raises(ValueError, match="share one header"):
         export.scan_export(spark, str(tmp_path), lambda lines, header: lines)
+    with pytest.raises(ValueError, match="share one header"):
+        loading.load_and_profile(spark, str(tmp_path), f"{tmp_path}/out")
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):

@@ -63,15 +63,21 @@ def with_field_types(lines: DataFrame, n_columns: int) -> DataFrame:
     return lines.selectExpr("*", f"IF(line_text = '', NULL, {narrowest_types('line_text', n_columns)}) AS field_types")
 
 
-def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """From the ``field_types`` of CSV lines, the narrowest type that fits all of each column.
+def each_field(lines: DataFrame, n_columns: int) -> DataFrame:
+    """Each line's ``field_types`` as rows of ``position`` and ``kind``, both null for an empty line.
+
+    Counted by these two, any number of lines leave a map task as at most five rows per column.
+    """
+    return lines.selectExpr("*", f"posexplode_outer(split(rpad(field_types, {n_columns}), '')) AS (position, kind)")
+
+
+def infer_types(fields: DataFrame, names: Sequence[str]) -> DataFrame:
+    """From the ``count`` of each ``position`` and ``kind`` of field, the narrowest type that fits all of each column.
 
     Columns: ``position``, ``column_name``, ``data_type``, ``n_rows`` and ``n_null``.
     """
-    shapes = lines.where("field_types IS NOT NULL").groupBy("field_types").count()
-    fields = shapes.selectExpr("count", f"posexplode(split(rpad(field_types, {len(names)}), '')) AS (position, kind)")
     facts = "(sum(count) AS n_rows, sum(IF(kind = ' ', count, 0)) AS n_null, max(ascii(kind)) AS kind) AS facts"
-    columns = fields.groupBy("position").agg(F.expr(facts))
+    columns = fields.where("position IS NOT NULL AND count > 0").groupBy("position").agg(F.expr(facts))
     found = columns.agg(F.expr("map_from_entries(collect_list((position, facts))) AS facts"))
     return _per_column(found, names).selectExpr(
         "position",

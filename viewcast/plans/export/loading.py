@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewcast.operators import export_parsing, profiling, traffic
+from viewcast.operators.grouping import group
 from viewcast.sources import export
 from viewcast.sources.stored import BY_MONTH, StoredTable
 from viewcast.sources.tables import read_table
@@ -16,8 +17,15 @@ BAD_LINES = "file_name string, line_no bigint, reason string, line_text string"
 
 
 def export_load_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """``load_and_profile`` on the export that the table ``export_lines`` holds."""
-    return load_and_profile(spark, export_files(spark, data_dir), out_dir or new_folder(spark, "export-profile"))
+    """``load_and_profile`` on the export that the table ``export_lines`` holds.
+
+    Neither the order of the lines nor their files matter to it, so each task writes the lines that it has read.
+    """
+    lines, csv_dir = read_table(spark, data_dir, "export_lines"), new_folder(spark, "export-files")
+    # The headers become empty lines, so that an export without data still has a file.
+    data = lines.selectExpr("IF(line_no > 1, line_text, '') AS line_text")
+    export.write_csv_lines(data, export.shared_header(lines.where("line_no = 1")), csv_dir)
+    return load_and_profile(spark, csv_dir, out_dir or new_folder(spark, "export-profile"))
 
 
 def export_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -42,21 +50,37 @@ def load_and_profile(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFra
 
     Writes that ``profile``, the typed table with missing views as 0 (``loaded``), a ``preview`` of five rows
     and the rows per page (``key_counts``). Only empty lines are skipped: short ones are padded, long ones are cut, and
-    no repeated page is removed. The text is read twice, for the types and for the values.
+    no repeated page is removed. The text is read twice, for the types and for the values, and no line is shuffled.
     """
-    header, numbered, _ = export.scan_export(spark, csv_dir, _field_types_only)
+    lines, header = export.marked_lines(spark, csv_dir)
     names = export.columns_of(header)
-    profile = save(profiling.infer_types(numbered, names), f"{out_dir}/profile")
+    fields, n_header_like = _data_fields(lines, len(names))
+    profile = save(profiling.infer_types(fields, names), f"{out_dir}/profile")
     types = {column.column_name: column.data_type for column in sorted(profile.collect())}
-    ordinary = export.read_lines(spark, csv_dir).select("line_text").where(~F.col("line_text").isin("", header))
-    lines = ordinary.union(numbered.where("is_header").select(F.lit(header)))
-    loaded = save(profiling.typed_with_zeros(lines, types), f"{out_dir}/loaded")
+    data = lines.select("line_text").where(~F.col("line_text").isin("", header))
+    data = data.union(spark.range(n_header_like).select(F.lit(header)))
+    loaded = save(profiling.typed_with_zeros(data, types), f"{out_dir}/loaded")
     publish(out_dir, preview=loaded.limit(profiling.PREVIEW_ROWS), key_counts=profiling.key_counts(loaded, names[0]))
     return profile
 
 
-def _field_types_only(lines: DataFrame, header: str) -> DataFrame:
-    return profiling.with_field_types(lines, len(export.columns_of(header))).drop("line_text")
+def _data_fields(lines: DataFrame, n_columns: int) -> tuple[DataFrame, int]:
+    """The ``count`` of the data lines' fields by ``position`` and ``kind``, and how many such lines equal the header.
+
+    The same pass checks the headers, for which it keeps the first fields of each file apart. Each task thus sends a few
+    rows per column and per file, and none per line.
+    """
+    fields = profiling.each_field(profiling.with_field_types(lines, n_columns), n_columns)
+    fields = fields.selectExpr("*", "IF(split_start = 0 AND nvl(position, 0) = 0, file_path, NULL) AS file")
+    keys = ["position", "kind", "is_header"]
+    counts = materialize(group(fields, [*keys, "file"], "count(*) AS count", "min(order) AS first"), "field-counts")
+    header_like = "sum(IF(is_header AND position = 0, count, 0)) AS n"
+    files = group(counts, ["file"], "min_by(is_header, first) AS has_header", header_like)
+    facts = "count(file)", "count_if(file IS NOT NULL AND NOT has_header)", "zeroifnull(sum(n))"
+    n_files, n_different, n_header_like = group(files, [], *facts).first()
+    if n_different:
+        raise ValueError(export.DIFFERENT_HEADERS)
+    return group(counts, keys, f"sum(count) - IF(is_header, {n_files}, 0) AS count"), n_header_like - n_files
 
 
 def validate(lines: DataFrame, out_dir: str, expected_header: str | None = None) -> DataFrame:

@@ -51,7 +51,7 @@ def summarise(
     reported = WideTable(pages.where(F.col("language").isin(*languages)), export.days_of(header))
     saved = publish(
         out_dir,
-        **({"profile": profiling.infer_types(numbered, export.columns_of(header))} if with_profile else {}),
+        **({"profile": _profile(numbered, export.columns_of(header))} if with_profile else {}),
         series=traffic.mean_series(reported, "language"),
         top_pages=rankings.top_pages(reported.rows),
         pages_per_language=traffic.count_pages(pages),
@@ -61,6 +61,10 @@ def summarise(
     return Study(saved["series"], reported.days)
 
 
+def _profile(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    return profiling.infer_types(profiling.each_field(lines, len(names)).groupBy("position", "kind").count(), names)
+
+
 def run_study(
     spark: SparkSession,
     csv_dir: str,
@@ -68,12 +72,13 @@ def run_study(
     site: str | None = None,
     languages: Sequence[str] = STUDIED_LANGUAGES,
     holdout: int = HOLDOUT_DAYS,
+    **options: int,
 ) -> DataFrame:
     """The whole study; returns the one-day-ahead forecast accuracy of each of the ``languages``.
 
     Writes what ``summarise`` does, with the profile, the ``daily_means`` of all reported languages, and what
-    ``Study.deliver`` does.
+    ``Study.deliver`` does. ``options`` are the windows, lags and test level of the ``Study``.
     """
     reported = summarise(spark, csv_dir, out_dir, site, [*REPORTED_LANGUAGES, *languages], with_profile=True)
-    study = Study(reported.means.where(F.col("language").isin(*languages)), reported.days, holdout=holdout)
+    study = Study(reported.means.where(F.col("language").isin(*languages)), reported.days, holdout=holdout, **options)
     return study.deliver(out_dir, daily_means=reported.daily_means())

@@ -74,10 +74,7 @@ def scan_export(spark: SparkSession, folder: str, describe: Callable[[DataFrame,
 
     The header is taken from one file. The others are checked against it, and lines are numbered, from what is stored.
     """
-    lines = read_lines(spark, folder)
-    first = lines.where("split_start = 0").select("line_text").first()
-    header = first.line_text if first else KEY_COLUMN
-    marked = lines.withColumns({"order": F.monotonically_increasing_id(), "is_header": F.col("line_text") == header})
+    marked, header = marked_lines(spark, folder)
     stored = materialize(describe(marked, header), "scanned")
     splits = materialize(_splits(stored, F.min_by("is_header", "order").alias("has_header")), "splits")
     if not splits.where("split_start = 0 AND NOT has_header").isEmpty():
@@ -86,6 +83,15 @@ def scan_export(spark: SparkSession, folder: str, describe: Callable[[DataFrame,
     return ScannedExport(header, numbered, stored.where("NOT is_header"))
 
 
+def marked_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
+    """All lines, with their ``order`` within a split and whether each ``is_header``, and that header of one file."""
+    lines = read_lines(spark, folder)
+    first = lines.where("split_start = 0").select("line_text").first()
+    header = first.line_text if first else KEY_COLUMN
+    marks = {"order": F.monotonically_increasing_id(), "is_header": F.col("line_text") == header}
+    return lines.withColumns(marks), header
+
+
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` of every line in a folder of text files."""
     lines = materialize(read_lines(spark, folder).withColumn("order", F.monotonically_increasing_id()), "lines")
