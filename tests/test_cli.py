@@ -29,7 +29,13 @@ def test_wide_study_of_another_site_language_and_holdout(spark, tmp_path):
     row = ("Home_nl.books.example_desktop_all-agents", *awkward.traffic(np.random.default_rng(0), 100))
     folder = awkward.write_tables(tmp_path, traffic_wide=[row])
     scope = "--site books.example --languages nl --holdout 7"
-    cli.main(["wide-study", folder, f"{tmp_path}/out", *scope.split()])
+    statistics = "--mean-window 3 --std-window 5 --max-lag 9 --test-percent 10"
+    cli.main(["wide-study", folder, f"{tmp_path}/out", *scope.split(), *statistics.split()])
+    fifth_day = spark.read.parquet(f"{tmp_path}/out/rolling_stats").where("transform = 'level' AND t = 4").first()
+    assert fifth_day[-2:] == pytest.approx((np.mean(row[3:6]), np.std(row[1:6], ddof=1)))
+    assert spark.read.parquet(f"{tmp_path}/out/correlogram").count() == 10
+    tests = spark.read.parquet(f"{tmp_path}/out/stationarity")
+    assert tests.where("is_stationary = (adf_stat <= crit_10pct)").count() == 2
     assert spark.read.parquet(f"{tmp_path}/out/accuracy").first()[:4] == ("nl", "ok", 1, 7)
     cli.main(["query", "language_walk_forward", folder, "--save", f"{tmp_path}/days", *scope.split()])
     assert spark.read.parquet(f"{tmp_path}/days").where("language = 'nl'").count() == 7

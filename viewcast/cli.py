@@ -14,6 +14,7 @@ from viewcast.sources.tables import read_wide
 from viewcast.sources.workspace import save
 
 SHOWN_ROWS = 20
+JOB_OPTIONS = ("out_dir", "languages", "holdout", "mean_window", "std_window", "max_lag", "test_percent")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -32,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    chosen = {name: getattr(options, name) for name in ("out_dir", "languages", "holdout") if name in options}
+    chosen = {name: getattr(options, name) for name in JOB_OPTIONS if name in options}
     match options.command:
         case "study":
             return study.run_study(spark, options.csv_dir, **chosen)
@@ -61,6 +62,12 @@ def _parser() -> argparse.ArgumentParser:
     scope.add_argument("--languages", nargs="+", help="the two-letter codes to study")
     scope.add_argument("--holdout", type=int, help="how many of the last days are forecast")
 
+    statistics = argparse.ArgumentParser(add_help=False, argument_default=argparse.SUPPRESS, parents=[scope])
+    statistics.add_argument("--mean-window", type=int, help="the days of the rolling mean")
+    statistics.add_argument("--std-window", type=int, help="the days of the rolling standard deviation")
+    statistics.add_argument("--max-lag", type=int, help="the greatest lag of the correlogram")
+    statistics.add_argument("--test-percent", type=int, choices=(1, 5, 10), help="the level of the stationarity test")
+
     query = commands.add_parser("query", parents=[scope], help="run a query on a folder of Parquet tables")
     query.add_argument("name", choices=catalog.queries(), metavar="name")
     query.add_argument("data_dir")
@@ -74,8 +81,8 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("validate", parents=[folders], help="list the malformed and repeated lines of CSV files")
     load = commands.add_parser("load", parents=[folders], help="add CSV files to a long table of page, day and views")
     load.add_argument("--name", default="export", help="a load of this name is taken only once")
-    commands.add_parser("study", parents=[folders, scope], help="from CSV files to forecast accuracy")
-    wide = commands.add_parser("wide-study", parents=[scope], help="from the wide table to forecast accuracy")
+    commands.add_parser("study", parents=[folders, statistics], help="from CSV files to forecast accuracy")
+    wide = commands.add_parser("wide-study", parents=[statistics], help="from the wide table to forecast accuracy")
     wide.add_argument("data_dir")
     wide.add_argument("out_dir")
     return parser

@@ -53,14 +53,16 @@ def run_study(
     site: str | None = None,
     languages: Sequence[str] = STUDIED_LANGUAGES,
     holdout: int = HOLDOUT_DAYS,
+    **options: int,
 ) -> DataFrame:
     """Write ``series``, ``daily_means``, ``top_pages`` and what ``Study.deliver`` does; return the accuracy.
 
     A requested language without pages has the status ``no_pages``, and one that grows at a fixed rate ``constant``.
+    ``options`` are the windows, lags and test level of the ``Study``.
     """
     pages = traffic.in_languages(wide, languages, site)
     means = save(traffic.mean_series(pages, "language"), f"{out_dir}/series")
-    study = Study(means, wide.days, holdout=holdout, steady_growth="constant")
+    study = Study(means, wide.days, holdout=holdout, steady_growth="constant", **options)
     scores = study.deliver(out_dir, daily_means=study.daily_means(), top_pages=rankings.top_pages(pages.rows))
     requested = means.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(sorted(set(languages)))).alias("language"))
     return requested.join(scores, "language", "left").fillna({"status": "no_pages", "n_pages": 0, "n_scored": 0})

@@ -16,13 +16,20 @@ LEAST_TRAINING_DAYS = 6
 
 @dataclass(frozen=True)
 class Study:
-    """``means`` has one row per series: the ``keys``, ``n_pages`` and ``y``, with a value for each of ``days``."""
+    """``means`` has one row per series: the ``keys``, ``n_pages`` and ``y``, with a value for each of ``days``.
+
+    ``test_percent``, the level at which a series is judged stationary, is 1, 5 or 10.
+    """
 
     means: DataFrame
     days: tuple[date, ...]
     keys: tuple[str, ...] = ("language",)
     holdout: int = series.HOLDOUT_DAYS
     steady_growth: str | None = None
+    mean_window: int = series.MEAN_WINDOW
+    std_window: int = series.STD_WINDOW
+    max_lag: int = diagnostics.MAX_LAG
+    test_percent: int = 1
 
     def daily_means(self) -> DataFrame:
         daily = traffic.by_day(self.means, self.days, "y")
@@ -37,15 +44,16 @@ class Study:
         """The rolling mean and deviation of the level and of the log difference, which starts a day later."""
         daily = traffic.by_day(series.with_transforms(self.means), self.days)
         defined = daily.selectExpr("*", f"t + size(y) - {len(self.days)} AS at").where("at >= 0")
-        value = F.expr("y[at] AS value")
-        return defined.select(*self.keys, "transform", "ds", "t", value, *series.rolling_columns("at"))
+        rolling = series.rolling_columns("at", self.mean_window, self.std_window)
+        return defined.select(*self.keys, "transform", "ds", "t", F.expr("y[at] AS value"), *rolling)
 
     def stationarity(self) -> DataFrame:
-        return diagnostics.stationarity(series.with_transforms(self.means), [*self.keys, "transform"])
+        both = series.with_transforms(self.means)
+        return diagnostics.stationarity(both, [*self.keys, "transform"], self.test_percent)
 
     def correlogram(self) -> DataFrame:
-        screened = series.screen(self.means, least_days=diagnostics.MAX_LAG + 2)
-        return diagnostics.correlogram(screened, self.keys).where(F.isnotnull("acf"))
+        screened = series.screen(self.means, least_days=self.max_lag + 2)
+        return diagnostics.correlogram(screened, self.keys, self.max_lag).where(F.isnotnull("acf"))
 
     def models(self) -> DataFrame:
         """The model of each series, with the ``forecast`` of the day after the last."""
