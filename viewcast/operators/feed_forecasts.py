@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from viewcast.functions import scores, vectors
 from viewcast.operators import arima, feed, series
 from viewcast.operators.grouping import group, spread
+from viewcast.sources.workspace import materialize
+
+LAST_HOUR = 23
 
 
 def morning_backtest(
@@ -56,6 +59,46 @@ def morning_backtest(
     )
 
 
+def nowcast(log: DataFrame, days: Sequence[date], window: int = series.MEAN_WINDOW) -> DataFrame:
+    """For each language, each of the ``days`` and the start of each ``hour`` from 1: what that day will total.
+
+    The ``nowcast`` is the day's ``seen_views``, those received before that moment, scaled as the ``window`` days before
+    it have grown: from what had arrived by that hour of their own day to what has arrived by now. It is null if nothing
+    had. ``ape`` is its error against the ``final_views``, which are all that depends on later records.
+
+    The feed is first reduced to sums by day and by the whole hours from that day's start to their arrival, so what
+    follows is bounded by the calendar.
+    """
+    hours = "24 * datediff(date(received_at), ds) + hour(received_at)"
+    counted = feed.records(log, "language", "ds", "views", "received_at")
+    delayed = counted.selectExpr("*", f"least(greatest({hours}, 0), {24 * window + LAST_HOUR}) AS delay")
+    arrivals = materialize(group(delayed, ["language", "ds", "delay"], "sum(views) AS views"), "arrivals")
+    onward = arrivals.selectExpr("*", f"explode(sequence(0, {window})) AS age").selectExpr(
+        "language",
+        "ds + age AS ds",
+        "age > 0 AS is_past",
+        f"least(delay, {LAST_HOUR}) AS own_hour",
+        f"least(greatest(delay - 24 * age, 0), {LAST_HOUR}) AS known_hour",
+        "views",
+    )
+    parts = group(onward, onward.columns[:-1], "sum(views) AS views")
+    by_day = group(parts, ["language", "ds"], "collect_list((is_past, own_hour, known_hour, views)) AS parts")
+    wanted = arrivals.select("language").distinct().selectExpr("*", f"explode({vectors.date_array(days)}) AS ds")
+
+    def total(condition: str) -> str:
+        return f"zeroifnull(aggregate(parts, 0L, (sum, part) -> sum + IF({condition}, part.views, 0)))"
+
+    moments = wanted.join(by_day, ["language", "ds"], "left").selectExpr("*", f"explode(sequence(1, {LAST_HOUR})) hour")
+    return moments.selectExpr(
+        *("language", "ds", "hour"),
+        f"{total('NOT part.is_past AND part.known_hour < hour')} AS seen_views",
+        f"{total('NOT part.is_past')} AS final_views",
+        f"{total('part.is_past AND part.own_hour < hour')} AS early",
+        f"IF(early > 0, double(seen_views) * {total('part.is_past AND part.known_hour < hour')} / early, NULL) nowcast",
+        "IF(final_views > 0, 100 * abs(nowcast - final_views) / final_views, NULL) AS ape",
+    ).drop("early")
+
+
 def intermittent(pages: DataFrame, smoothing: float = 0.1, holdout: int = series.HOLDOUT_DAYS) -> DataFrame:
     """The method of Teunter, Syntetos and Babai (2011) on each page's array of ``views``, in one fold over its days.
 

@@ -101,6 +101,11 @@ def point_in_time_backtest(
     return forecasts
 
 
+def same_day_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At every hour of every day: each language's expected total of that day, from the records received so far."""
+    return feed_forecasts.nowcast(read_table(spark, data_dir, "view_log"), read_calendar(spark, data_dir))
+
+
 def intermittent_page_forecast(spark: SparkSession, data_dir: str, holdout: int = HOLDOUT_DAYS) -> DataFrame:
     """For every listed page, however rarely viewed: the chance of a view tomorrow, the expected views and the error."""
     return feed_forecasts.intermittent(_listed_pages(spark, data_dir).rows, holdout=holdout)
