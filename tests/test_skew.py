@@ -5,7 +5,9 @@ import pytest
 from tests import awkward
 from tests.comparison import assert_matches_statement
 from tests.faults import settings
+from tests.plan_log import recorded_writes, shuffles_of
 from viewcast.catalog import queries
+from viewcast.operators.key_repair import match_keys
 
 CLUSTER_LIKE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -46,8 +48,19 @@ def skewed_dir(tmp_path_factory):
         "language_totals_refresh",
         "densify_page_days",
         "sparse_language_trend",
+        "same_day_nowcast",
+        "export_load_profile",
     ],
 )
 def test_hot_keys_without_automatic_broadcasts(spark, skewed_dir, name):
     with settings(spark, CLUSTER_LIKE):
         assert_matches_statement(queries()[name](spark, skewed_dir), name, skewed_dir)
+
+
+def test_no_task_gets_all_pages_of_one_initial(spark):
+    catalog = spark.range(0, 20_000, 1, 4).selectExpr("'P' || md5(string(id)) AS page")
+    with settings(spark, CLUSTER_LIKE), recorded_writes() as frames:
+        matches = match_keys(spark.sql("SELECT 'p' AS raw_page"), catalog)
+        assert matches.collect() == [("p", "cut", 20_000, None)]
+        large = [sizes for frame in [*frames, matches] for n_rows, sizes in shuffles_of(frame) if n_rows > 100]
+    assert large and all(max(sizes) < 1.5 * sum(sizes) / len(sizes) for sizes in large)

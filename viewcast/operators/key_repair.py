@@ -3,6 +3,7 @@
 import unicodedata
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from viewcast.operators.grouping import group
 from viewcast.sources.workspace import materialize
 
 RULES = ("same", "wrapped", "cut")
+FRAGMENT = ["rule", "text"]
 
 
 def match_keys(unlisted: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -17,7 +19,8 @@ def match_keys(unlisted: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Keys are compared without outer spaces, in NFC and in lower case. A key may be the ``same`` as a page, end in a
     slash and the page (``wrapped``) or be the start of the page (``cut``); otherwise its rule is ``none``. All three
-    are one equi-join, between the endings of the keys and the beginnings of the pages.
+    are one equi-join, between the endings of the keys and the beginnings of the pages. The beginnings are counted
+    first, on the map side, so one that most pages share costs each task a single row.
     """
     keys = materialize(unlisted.withColumn("key", _normalised("raw_page")), "unlisted-keys")
     pages = materialize(catalog.select("page", _normalised("page").alias("key")), "listed-keys")
@@ -29,9 +32,10 @@ def match_keys(unlisted: DataFrame, catalog: DataFrame) -> DataFrame:
     endings = f"transform(slice({slashes}, 2, {longest + 1}), (part, i) -> substring_index(key, '/', -1 - i))"
     beginnings = f"transform(filter(from_json('{lengths}', 'array<int>'), n -> n < length(key)), n -> left(key, n))"
     sought = _fragments(keys, "raw_page", "array(key)", endings, "array(key)")
-    offered = _fragments(pages, "page", "array(key)", "array(key)", beginnings).join(sought, ["rule", "text"], "semi")
-    candidates = group(offered, ["rule", "text"], "count(*) AS n", "min(page) AS page").join(sought, ["rule", "text"])
-    by_rule = group(candidates, ["raw_page", "rule"], "sum(n) AS n", "min(page) AS page")
+    offered = _fragments(pages, "page", "array(key)", "array(key)", beginnings)
+    counted = group(offered, FRAGMENT, "count(*) AS n", "min(page) AS page")
+    wanted = materialize(counted.join(sought.select(FRAGMENT).distinct(), FRAGMENT), "wanted-fragments")
+    by_rule = group(sought.join(wanted, FRAGMENT), ["raw_page", "rule"], "sum(n) AS n", "min(page) AS page")
     return keys.join(group(by_rule, ["raw_page"], "min((rule, n, page)) AS best"), "raw_page", "left").selectExpr(
         "raw_page",
         f"nvl2(best, get(array{RULES}, best.rule), 'none') AS rule",
@@ -47,9 +51,12 @@ def _fragments(keys: DataFrame, owner: str, *texts_by_rule: str) -> DataFrame:
 
 
 def _normalised(column: str) -> Column:
-    """Spark has no Unicode normalisation of its own."""
+    """Spark has no Unicode normalisation of its own, so Python sees the keys that are not plain ASCII."""
 
     def normalise_keys(keys: pa.Array) -> pa.Array:
-        return pa.array([unicodedata.normalize("NFC", key.strip(" ")).lower() for key in keys.to_pylist()], pa.string())
+        normal = [unicodedata.normalize("NFC", key).lower() for key in keys.drop_null().to_pylist()]
+        return pc.replace_with_mask(keys, keys.is_valid(), pa.array(normal, keys.type))
 
-    return F.arrow_udf(normalise_keys, "string")(column)
+    key = F.trim(column)
+    unusual = F.when(F.octet_length(key) > F.length(key), key)
+    return F.coalesce(F.arrow_udf(normalise_keys, "string")(unusual), F.lower(key))
