@@ -18,41 +18,97 @@ START_RANGES = ((-0.9, -0.5, 0, 0.5, 0.9), (-1.42, -1.3, -1.15, 1.15, 1.3, 1.42)
 # Two nearly cancelling pairs of roots with a period of about a week, which no smaller order leads to.
 WEEKLY_START = np.arcsin([np.cos(2 * np.pi / 7), -0.99, np.cos(2 * np.pi / 7), -0.93])
 TOLERANCE = 2e-3
+# A backtest searches all nested orders anew after so many days. In between it follows the peaks that it has found.
+DAYS_PER_SEARCH = 26
+COEFFICIENTS = ("ar_1", "ar_2", "ma_1", "ma_2")
 
 
 def fit_all(differences: Series) -> dict[str, np.ndarray]:
-    """Arrays with one row per series and one column per entry of ``ORDERS``.
+    """Arrays with one row per series and one column per entry of ``ORDERS``."""
+    sample = _Sample(differences)
+    angles = np.stack(list(_search(sample, ORDERS[-1]).values()), axis=1)
+    results = (*np.transpose([ORDERS] * len(differences)), *_coefficients(angles), *sample.likelihood(angles))
+    return dict(zip(("p", "q", *COEFFICIENTS, "loglik", "mu"), map(np.transpose, results)))
 
-    Each order starts from the best of the models nested in it, so it never fits worse than they do.
-    """
-    n, everyone = lengths_of(differences), np.arange(len(differences))
-    mean = np.array([d.mean() for d in differences])
-    centred = side_by_side([d - m for d, m in zip(differences, mean)], align_ends=True)
-    inputs = np.zeros((len(centred) + 2, 3, len(n)))
-    inputs[2:, 0], inputs[len(inputs) - n, 1, everyone] = centred, 1
-    inputs[:, 2] = inputs[:, 1].cumsum(axis=0)
-    _, phi, theta = arima_fit.estimate(differences)
-    one_and_one = np.arcsin(np.clip([phi, 0 * phi, -theta, 0 * theta] / LIMITS[:, None], -1, 1))
-    fitted = {(0, 0): np.zeros((4, len(n))), (1, 1): one_and_one}
-    for p, q in (order for order in ORDERS if order not in fitted):
-        free = np.eye(4)[:, [*range(p), *range(2, 2 + q)]]
-
-        def loss(angles, members, free=free):
-            return -_likelihood(np.tensordot(free, angles, 1), inputs, members, n[members])[0]
 
+def fit_prefixes(differences: Series, order: tuple[int, int], plain: np.ndarray) -> np.ndarray:
+    """mu, the ``COEFFICIENTS`` and the expected next difference of one order, by series, for its longest prefixes.
+
+    ``plain`` is what ``arima_fit.estimate_prefixes`` gives for the same prefixes. A fit starts only from what its own
+    prefix or a shorter one has shown, so later days cannot even choose among its peaks.
+    """
+    count = plain.shape[2]
+    prefixes = [[d[:length] for length in range(len(d) + 1 - count, len(d) + 1)] for d in differences]
+    searched = _search(_Sample([d for own in prefixes for d in own[::DAYS_PER_SEARCH]]), order)[order]
+    searched, fits = searched.reshape(4, len(differences), -1), []
+    known_searches = np.minimum(np.arange(searched.shape[2])[:, None], np.arange(count) // DAYS_PER_SEARCH)
+    for number, sample in enumerate(map(_Sample, prefixes)):
+        simple = min(order[0], 1), min(order[1], 1)
+        angles = _angles(*plain[1:3, number]) if simple == (1, 1) else _search(sample, simple)[simple]
+        if order != simple:
+            free, loss = sample.loss(order)
+            starts = np.tensordot(free.T, np.hstack([searched[:, number, known_searches], angles[:, None]]), 1)
+            angles = free @ newton.minimise(loss, newton.best_of(loss, starts), TOLERANCE)
+        angles = angles[:, None]
+        fits.append(np.vstack([sample.likelihood(angles)[1], *_coefficients(angles), sample.next_step(angles)]))
+    return np.stack(fits, axis=1)
+
+
+class _Sample:
+    """Series side by side, ending together. Angles have the axes (parameter, candidate, series)."""
+
+    def __init__(self, differences: Series):
+        self.differences, self.n = differences, lengths_of(differences)
+        self.everyone, self.mean = np.arange(len(differences)), np.array([d.mean() for d in differences])
+        centred = side_by_side([d - mean for d, mean in zip(differences, self.mean)], align_ends=True)
+        self.inputs = inputs = np.zeros((len(centred) + 2, 3, len(differences)))
+        inputs[2:, 0], inputs[len(inputs) - self.n, 1, self.everyone] = centred, 1
+        inputs[:, 2] = inputs[:, 1].cumsum(axis=0)
+
+    def likelihood(self, angles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log-likelihood at the best mu, and that mu."""
+        loglik, drift = _likelihood(angles, self.inputs, self.everyone, self.n)
+        return loglik, drift + self.mean
+
+    def loss(self, order: tuple[int, int]) -> tuple[np.ndarray, newton.Loss]:
+        """The matrix that makes four angles of those that are free in an order, and what these should minimise."""
+        free = np.eye(4)[:, [*range(order[0]), *range(2, 2 + order[1])]]
+
+        def loss(angles, members):
+            return -_likelihood(np.tensordot(free, angles, 1), self.inputs, members, self.n[members])[0]
+
+        return free, loss
+
+    def next_step(self, angles: np.ndarray) -> np.ndarray:
+        """The expected next difference is the likeliest one. The sum of squares is a parabola in it, so three tell."""
+        reach = np.linalg.norm(self.inputs[:, 0], axis=0)
+        longer = (_Sample(list(map(np.append, self.differences, self.mean + side * reach))) for side in (-1, 0, 1))
+        below, middle, above = (np.exp(-2 * sample.likelihood(angles)[0] / sample.n) for sample in longer)
+        return self.mean + reach * (below - above) / (2 * (below + above - 2 * middle))
+
+
+def _search(sample: _Sample, largest: tuple[int, int]) -> dict[tuple[int, int], np.ndarray]:
+    """The angles of an order and of all nested in it. Each starts from the best of its own, so it never fits worse."""
+    n_series, fitted = len(sample.n), {}
+    for p, q in product(range(largest[0] + 1), range(largest[1] + 1)):
+        if p == q < 2:
+            fitted[p, q] = _angles(*arima_fit.estimate(sample.differences)[1:]) if p else np.zeros((4, n_series))
+            continue
+        free, loss = sample.loss((p, q))
         if p + q == 1:
             ranges = START_RANGES if q else START_RANGES[:1]
-            starts = np.hstack([newton.best_of(loss, newton.grid(len(n), angles)) for angles in ranges])
+            starts = np.hstack([newton.best_of(loss, newton.grid(n_series, angles)) for angles in ranges])
         else:
             nested = [free.T @ fitted[order] for order in ((p - 1, q), (p, q - 1)) if order in fitted]
             starts = newton.best_of(loss, np.stack(nested, axis=1))
         if p + q == 4:
-            starts = np.hstack([starts, newton.grid(len(n), *WEEKLY_START)])
+            starts = np.hstack([starts, newton.grid(n_series, *WEEKLY_START)])
         fitted[p, q] = free @ newton.minimise(loss, starts, TOLERANCE)
-    angles = np.stack([fitted[order] for order in ORDERS], axis=1)
-    loglik, drift = _likelihood(angles, inputs, everyone, n)
-    results = (*np.transpose([ORDERS] * len(n)), *_coefficients(angles), loglik, drift + mean)
-    return dict(zip(("p", "q", "ar_1", "ar_2", "ma_1", "ma_2", "loglik", "mu"), map(np.transpose, results)))
+    return fitted
+
+
+def _angles(phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    return np.arcsin(np.clip([phi, 0 * phi, -theta, 0 * theta] / LIMITS[:, None], -1, 1))
 
 
 def _coefficients(angles):

@@ -204,3 +204,40 @@ def order_search(screened: DataFrame, keys: Sequence[str]) -> DataFrame:
         "aics[i] AS aic",
         "i + 1 = array_position(aics, array_min(aics)) AS is_best",
     )
+
+
+def selected_walk_forward(screened: DataFrame, keys: Sequence[str], holdout: int = HOLDOUT_DAYS) -> DataFrame:
+    """Choose each series' order by AIC before its last ``holdout`` days; refit it for each of them and for the next.
+
+    One row per series and day ``t``, with the ``aics`` of all orders, the chosen ``p`` and ``q``, that day's own ``mu``,
+    ``ar`` and ``ma``, ``actual``, ``forecast``, its error ``ape`` and that of order (1,1,1), ``plain_ape``. The last day
+    lies ahead, so it has no actual value or errors. A series without ``x`` has no rows.
+    """
+    terms = ("mu", *arima_orders.COEFFICIENTS, "step")
+
+    def backtest_orders(x):
+        differences = [np.diff(values) for values in x]
+        fits = arima_orders.fit_all([d[: len(d) - holdout] for d in differences])
+        aics = 2 * (fits["p"] + fits["q"] + 2 - fits["loglik"])
+        chosen, plain = aics.argmin(axis=1), arima_fit.estimate_prefixes(differences, holdout + 1)
+        refits = np.empty((len(terms), len(x), holdout + 1))
+        for number in np.unique(chosen):
+            members = np.flatnonzero(chosen == number)
+            own, order = [differences[member] for member in members], arima_orders.ORDERS[number]
+            refits[:, members] = arima_orders.fit_prefixes(own, order, plain[:, members])
+        p, q = np.transpose(arima_orders.ORDERS)[:, chosen]
+        return {"aics": aics, "p": p, "q": q, "plain_step": plain[3], **dict(zip(terms, refits))}
+
+    fields = ", ".join(["p int", "q int", *(f"{name} array<double>" for name in ("aics", "plain_step", *terms))])
+    fits = screened.withColumn("fits", batched(backtest_orders, fields, "x", cells_per_call=1_500_000 // (holdout + 1)))
+    return fits.selectExpr("*", "posexplode(fits.step) AS (i, step)").selectExpr(
+        *keys,
+        f"size(y) - {holdout} + i AS t",
+        *("fits.aics", "fits.p", "fits.q", "fits.mu[i] AS mu"),
+        "slice(array(fits.ar_1[i], fits.ar_2[i]), 1, fits.p) AS ar",
+        "slice(array(fits.ma_1[i], fits.ma_2[i]), 1, fits.q) AS ma",
+        "get(y, t) AS actual",
+        "exp(x[t - 1] + step) AS forecast",
+        f"{scores.percentage_error('forecast')} AS ape",
+        f"{scores.percentage_error('exp(x[t - 1] + fits.plain_step[i])')} AS plain_ape",
+    )

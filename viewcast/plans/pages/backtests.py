@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewcast.operators import arima, evaluation, regression, series, traffic
-from viewcast.operators.grouping import spread
+from viewcast.operators.grouping import group, spread
 from viewcast.plans.pages.inputs import MONITORING_START, filled_series, screened_series
 from viewcast.sources.stored import StoredTable
 from viewcast.sources.workspace import materialize, new_folder, save
@@ -21,6 +21,21 @@ def page_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select("page", ds, "status", "t", "actual", *arima.TERMS, "forecast", "ape")
 
 
+def selected_order_backtest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, holdout: int = series.HOLDOUT_DAYS
+) -> DataFrame:
+    """Each sound page's last 100 days and tomorrow, forecast by refits of the ARIMA order that was best before them.
+
+    Writes the ``forecasts``, and as ``errors`` each page's mean percentage error beside that of order (1,1,1).
+    """
+    out_dir = out_dir or new_folder(spark, "selected-orders")
+    pages = screened_series(spark, data_dir, holdout=holdout, steady_growth="constant_growth")
+    days = arima.selected_walk_forward(pages, ["page", "first_ds"], holdout)
+    days = save(days.selectExpr("page", "first_ds + t AS ds", "* EXCEPT (page, first_ds, t)"), f"{out_dir}/forecasts")
+    save(group(days, ["page", "p", "q"], "avg(ape) AS mape", "avg(plain_ape) AS plain_mape"), f"{out_dir}/errors")
+    return days.drop("plain_ape")
+
+
 def page_forecast_accuracy(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_shards: int = 8
 ) -> DataFrame:
