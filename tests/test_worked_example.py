@@ -4,7 +4,7 @@ from pytest import approx
 
 from tests.faults import settings
 from viewcast import session
-from viewcast.operators import rankings, traffic
+from viewcast.operators import profiling, rankings, traffic
 from viewcast.plans.export import loading, study
 from viewcast.sources.wide import from_day_columns
 
@@ -38,3 +38,15 @@ def test_from_the_file_to_means_and_top_pages(spark, tmp_path):
     assert sum(row.n_pages for row in means) == 6
     assert {row.language: row.y for row in means}["en"] == approx([10 / 3, 8, 26 / 3, 0])
     assert [(row.page.partition("_")[0], row.total_views) for row in top] == [("Alpha", 30), ("Beta", 30), ("Empty", 0)]
+
+
+def test_the_summary_of_columns(spark):
+    nan = float("nan")
+    rows = [("a", 0.0, 7.0, nan), ("", 3.0, None, None), ("a", 3.0, nan, None), (None, nan, None, None)]
+    table = spark.createDataFrame(rows, "page string, usual double, single double, unknown double")
+    assert sorted(profiling.column_summary(table).collect(), key=lambda row: row.position) == [
+        ("page", 0, "string", 3, 2, None, None, None, None),
+        ("usual", 1, "double", 3, 2, 0, 3, 2, approx(3**0.5)),
+        ("single", 2, "double", 1, 1, 7, 7, 7, None),
+        ("unknown", 3, "double", 0, 0, None, None, None, None),
+    ]

@@ -36,7 +36,7 @@ def estimate_prefixes(differences: Series, count: int) -> np.ndarray:
     """mu, phi, theta, the expected next difference and sigma2, by series, for its ``count`` longest prefixes."""
     sides = 8 * np.ceil(np.sqrt(lengths_of(differences)) / 8).astype(int)
     estimates = np.empty((5, len(differences), count))
-    # A series is padded by its own length alone, so that its neighbours cannot change even the last bit.
+    # A series is padded by its own length alone, so that its neighbours change no more than the rounding of sums.
     for side in np.unique(sides):
         members = np.flatnonzero(sides == side)
         likelihood = _Likelihood([differences[i] for i in members], count, side)
