@@ -26,8 +26,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and count ``n_chars`` anew. Every document stays."""
-    return pii.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by placeholders and count ``n_chars`` anew, if there is one. Every document stays."""
+    redacted = pii.redact(docs)
+    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
