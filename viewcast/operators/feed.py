@@ -11,7 +11,6 @@ from viewcast.functions.csv_fields import quoted_if_needed
 from viewcast.operators import packing, traffic
 from viewcast.operators.grouping import group
 from viewcast.operators.series import MEAN_WINDOW
-from viewcast.sources.workspace import materialize
 
 IS_COMPLETE = "page IS NOT NULL AND viewed_at IS NOT NULL AND views IS NOT NULL"
 # A sketch of 2^14 registers estimates a distinct count with a standard error of 0.8%.
@@ -57,11 +56,12 @@ def language_views(daily: DataFrame, listed: DataFrame) -> DataFrame:
 def language_trend(log: DataFrame, listed: DataFrame, days: Sequence[date]) -> DataFrame:
     """Per language and day the mean views of the ``listed`` pages, viewed or not, and its rolling mean.
 
-    The unlisted keys are found first. They are usually few enough to be broadcast, and the records then meet only one
-    shuffle, which carries no page key.
+    The feed is read once. Its records are reduced to page days before they meet the catalog, so the most requested page
+    weighs no more in that join than any other, and in place of their keys they carry a fingerprint of 128 bits.
     """
-    unlisted = materialize(log.select("page").distinct().join(listed, "page", "anti"), "unlisted")
-    counted = records(log.join(unlisted, "page", "anti"), "language", "ds", "views")
+    prints = {"print_a": F.xxhash64("page"), "print_b": F.xxhash64(F.lit(1), "page")}
+    daily = group(records(log.withColumns(prints), *prints, "ds", "views"), [*prints, "ds"], "sum(views) AS views")
+    counted = daily.join(listed.withColumns(prints), list(prints))
     sums = on_calendar(traffic.count_pages(listed), counted, "language", days)
     means = traffic.by_day(sums.selectExpr("*", "transform(views, sum -> nvl(sum, 0) / n_pages) AS y"), days)
     rolling_mean = f"{windows.mean('y', 't', MEAN_WINDOW)} AS rolling_mean"
