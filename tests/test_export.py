@@ -57,6 +57,17 @@ def test_blank_very_long_and_header_like_lines_are_loaded(spark, tmp_path):
     assert loaded == ["   ,0,0", header, "x,1,2", "y,3,3"] and text_scans(plans) == 2
 
 
+def test_odd_keys_and_numbers_are_loaded_as_they_were_written(spark, tmp_path):
+    keys = [" a ", '"', '""', 'x"y', "\\", '\\"', ",", "#", "\x00", "a\x00\\", "\t", "é😀", "null"]
+    numbers = "+1 007 1. .5 -0.25 1e3 2E-2 Inf -Inf +Infinity 99999999999999999999 3 4".split()
+    with open(tmp_path / "views.csv", "w", encoding="utf-8") as file:
+        rows = [("Page", "2016-01-01", "2016-01-02", "2016-01-03"), *zip(keys, numbers, keys[::-1], ["+05"] * 13)]
+        csv.writer(file).writerows(rows)
+    loading.load_and_profile(spark, f"{tmp_path}/views.csv", f"{tmp_path}/out")
+    loaded = spark.read.parquet(f"{tmp_path}/out/loaded").collect()
+    assert sorted(loaded) == sorted(zip(keys, map(float, numbers), keys[::-1], [5] * 13))
+
+
 def test_a_profile_shuffles_no_row_per_line(spark, tmp_path):
     header = "Page," + ",".join(f"2016-01-{day:02}" for day in range(1, 13))
     cells = np.random.default_rng(0).choice(["", "1", "2.0"], (5000, 12))

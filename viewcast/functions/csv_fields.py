@@ -57,6 +57,20 @@ def narrowest_types(line: str, count: int) -> str:
     return f"IF({is_usual}, {key} || {cells}, {careful})"
 
 
+def with_zeros(line: str, count: int) -> str:
+    """Any line as a sound one of ``count`` fields, with 0 for those after the first that are empty or absent."""
+
+    def requoted(field: str, empty: str) -> str:
+        return f"""IF({field} != '', '"' || replace({field}, '"', '""') || '"', {empty})"""
+
+    rest = rf"regexp_replace({line}, r'\A{FIELD}', '') || ','"
+    filled = f"trim(TRAILING ',' FROM replace(replace({rest}, ',,', ',0,'), ',,', ',0,'))"
+    field = requoted("field", "IF(position > 1, '0', '')")
+    fields = f"zip_with({loose_fields(line, count)}, sequence(1, {count}), (field, position) -> {field})"
+    is_usual = _is(line, f'{FIELD}(?:,[^,"]*+){{{count - 1}}}+')
+    return f"""IF({is_usual}, {requoted(first_field(line), "''")} || {filled}, array_join({fields}, ','))"""
+
+
 def first_field(line: str) -> str:
     return _unquoted(rf"regexp_extract({line}, r'\A{FIELD}', 0)")
 
@@ -77,7 +91,7 @@ def quoted_if_needed(text: str) -> str:
 
 def narrowest_type(field: str) -> str:
     """The position in ``FIELD_TYPES`` of the first type that can hold the field; null for a null field."""
-    fraction = "[+-]?(?:(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?|Inf|Infinity)|NaN"
+    fraction = "[+-]?(?:(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?|Infinity)|-?Inf|NaN"
     whole = f"nvl2(try_cast({field} AS int), 0, nvl2(try_cast({field} AS bigint), 1, 2))"
     return f"""CASE
         WHEN {_is(field, "[+-]?[0-9]++")} THEN {whole}

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from viewcast.functions.csv_fields import FIELD_TYPES, loose_fields, narrowest_types
+from viewcast.functions.csv_fields import FIELD_TYPES, narrowest_types, with_zeros
 from viewcast.functions.vectors import observed
 from viewcast.operators.grouping import aggregate_vectors, group
 from viewcast.sources.wide import quoted
@@ -90,13 +90,10 @@ def infer_types(fields: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def typed_with_zeros(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """CSV lines as columns of the given types. Missing values are 0 in all but the first, text columns included."""
-    fields = lines.selectExpr(f"explode(array({loose_fields('line_text', len(types))})) AS fields")
-    return fields.selectExpr(
-        *(
-            f"CAST(IF(get(fields, {i}) != '', get(fields, {i}), string({0 if i else 'NULL'})) AS {kind}) {quoted(name)}"
-            for i, (name, kind) in enumerate(types.items())
-        )
-    )
+    schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
+    options = {"escape": '"', "mode": "FAILFAST", "maxColumns": str(len(types) + 1)}
+    row = F.from_csv(F.expr(with_zeros("line_text", len(types))), schema, options)
+    return lines.select(F.inline_outer(F.array(row)))
 
 
 def key_counts(table: DataFrame, key: str = "page") -> DataFrame:

@@ -58,7 +58,7 @@ def load_and_profile(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFra
     profile = save(profiling.infer_types(fields, names), f"{out_dir}/profile")
     types = {column.column_name: column.data_type for column in sorted(profile.collect())}
     data = lines.select("line_text").where(~F.col("line_text").isin("", header))
-    data = data.union(spark.range(n_header_like).select(F.lit(header)))
+    data = data.union(spark.range(0, n_header_like, 1, 1).select(F.lit(header)))
     loaded = save(profiling.typed_with_zeros(data, types), f"{out_dir}/loaded")
     publish(out_dir, preview=loaded.limit(profiling.PREVIEW_ROWS), key_counts=profiling.key_counts(loaded, names[0]))
     return profile
@@ -80,7 +80,8 @@ def _data_fields(lines: DataFrame, n_columns: int) -> tuple[DataFrame, int]:
     n_files, n_different, n_header_like = group(files, [], *facts).first()
     if n_different:
         raise ValueError(export.DIFFERENT_HEADERS)
-    return group(counts, keys, f"sum(count) - IF(is_header, {n_files}, 0) AS count"), n_header_like - n_files
+    without_headers = group(counts, keys, f"sum(count) - IF(is_header, {n_files}, 0) AS count")
+    return without_headers.coalesce(1), n_header_like - n_files
 
 
 def validate(lines: DataFrame, out_dir: str, expected_header: str | None = None) -> DataFrame:
