@@ -1,8 +1,10 @@
 import math
 import random
+import struct
 from collections import Counter, defaultdict
 
 import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -24,6 +26,27 @@ def plain_targets(sizes):
             del weights[source]
 
 
+def spark_hash(formats, *numbers):
+    digest = 42
+    for letter, number in zip(formats, numbers):
+        digest = xxhash.xxh64_intdigest(struct.pack(f"<{letter}", number), digest)
+    return digest
+
+
+def plain_duels(fractions, level, winners):
+    """From (fingerprint, size, mass) in order, the one that is left. Those that become whole join the ``winners``."""
+    holder = None, 0, 0
+    for rival in fractions:
+        joint = holder[2] + rival[2]
+        most, least = min(holder[1], joint), max(joint - rival[1], 0)
+        chance = (spark_hash("qi", rival[0], level) >> 11) / 2**53
+        taker, giver = (holder, rival) if least + chance * (most - least) < holder[2] else (rival, holder)
+        if joint >= taker[1]:
+            winners.add(taker[0])
+        holder = (*giver[:2], joint - taker[1]) if joint >= taker[1] else (*taker[:2], joint)
+    return holder
+
+
 def assert_sound_plan(plan, docs):
     sizes, by_source = Counter(), defaultdict(list)
     for _, text, _, source, *_ in docs:
@@ -50,6 +73,20 @@ def test_sources_meet_their_targets_through_a_deep_tree_in_any_partitioning(spar
     assert sorted(again) == sorted(plan)
 
 
+def test_every_document_is_rounded_as_in_a_plain_tournament(spark):
+    rng, due = random.Random(1), math.sqrt(2)
+    docs = [(doc_id, "w " * rng.randrange(1, 60)) for doc_id in range(200)]
+    plan = plan_mix(frame(spark, docs), F.lit(1), share=due, fan_in=6).collect()
+    left, winners = [(row.fingerprint, row.size, row.size * (due - 1)) for row in plan], set()
+    for level, n_nodes in enumerate([34, 6, 1]):
+        nodes = defaultdict(list)
+        for fraction in sorted(left):
+            nodes[np.uint64(spark_hash("iq", level, fraction[0])).view(np.int64) % n_nodes].append(fraction)
+        left = [plain_duels(fractions, level, winners) for fractions in nodes.values()]
+    winners |= {last for last, size, mass in left if spark_hash("qi", last, 3) < 2**64 * mass / size}
+    assert [row.copies for row in plan] == [1 + (row.fingerprint in winners) for row in plan]
+
+
 def test_a_document_gets_its_due_on_average_whatever_its_size(spark):
     docs = [(n, "w " * size, None, f"s{n // 6}") for n, size in enumerate([1, 1, 5, 5, 20, 100] * 2000)]
     plan = plan_mix(frame(spark, docs), F.lit(1), share=1.3, fan_in=3).collect()

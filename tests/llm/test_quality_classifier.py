@@ -1,14 +1,65 @@
 import random
 import zlib
+from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
+from pytest import approx
 
 from tests.llm.corpus import ODD_TEXTS, frame, prose, read_rows, with_clashing_columns, write_tables
-from viewcast.llm import queries
+from viewcast.llm import quality_classifier, queries
 from viewcast.llm.kernels.additive_model import fit_additive_model
 from viewcast.llm.quality_classifier import drop_low_quality, fit_quality_classifier, with_quality_score
 
 
+def plain_tree(bins, labels, log_odds, depth):
+    """Each row's Newton step in the best greedy tree, found by trying every cut on the rows themselves."""
+    chances = 1 / (1 + np.exp(-log_odds))
+    residuals, weights = labels - chances, chances * (1 - chances)
+    if not depth or not len(labels):
+        return np.full(len(labels), residuals.sum() / (weights.sum() + 2))
+
+    def leaves(cuts):
+        sides = (bins > cuts) @ 2 ** np.arange(len(cuts))
+        return [sides == side for side in range(2 ** len(cuts))]
+
+    def gain(cuts):
+        return sum(residuals[leaf].sum() ** 2 / (weights[leaf].sum() + 2) for leaf in leaves(cuts))
+
+    steps, candidates = np.empty(len(labels)), product(*map(range, bins.min(axis=0), bins.max(axis=0)))
+    for leaf in leaves(max(candidates, key=gain, default=bins[0])):
+        steps[leaf] = plain_tree(bins[leaf], labels[leaf], log_odds[leaf], depth - 1)
+    return steps
+
+
+def test_the_tables_hold_what_plain_boosting_on_rows_learns():
+    rng = np.random.default_rng(1)
+    features = rng.normal(size=(640, 3))
+    labels = (features[:, 0] * features[:, 1] + features[:, 2] / 2 > rng.normal(0, 0.3, 640)).astype(float)
+    bins = features.argsort(axis=0).argsort(axis=0) // 10
+    log_odds = np.full(640, np.log((labels.sum() + 1) / (641 - labels.sum())))
+    for feature in [0, 1, 2] * 4:
+        log_odds += 0.3 * plain_tree(bins[:, [feature]], labels, log_odds, 2)
+    residuals = labels - 1 / (1 + np.exp(-log_odds))
+    coarse = (bins[:, pair] // 4 for pair in combinations(range(3), 2))
+    best = max(coarse, key=lambda both: plain_tree(both, labels, log_odds, 1) @ residuals)
+    for _ in range(2):
+        log_odds += 0.3 * plain_tree(best, labels, log_odds, 1)
+    model = fit_additive_model(features, labels, n_pairs=1, cycles=4, rate=0.3)
+    assert model.probabilities(features) == approx(1 / (1 + np.exp(-log_odds)))
+
+
+def test_scores_are_plain_sums_of_table_entries(spark, sample_dir):
+    docs = frame(spark, read_rows(sample_dir, "documents"))
+    model = fit_quality_classifier(docs, frame(spark, read_rows(sample_dir, "labels"), "labels"))
+    for row in with_quality_score(docs, model).collect():
+        features = quality_classifier._features(pa.array([row.text], pa.string()))[0]
+        bins, log_odds = [(value > edges).sum() for value, edges in zip(features, model.edges)], model.intercept
+        for term, table in model.tables.items():
+            log_odds += table[bins[term[0]]] if len(term) == 1 else table[bins[term[0]] // 4, bins[term[1]] // 4]
+        assert row.score == approx(1 / (1 + np.exp(-log_odds)))
+
+
 def test_a_bump_needs_one_table_and_an_exclusive_or_needs_a_pair():
     features = np.random.default_rng(0).normal(size=(6000, 4))
 

@@ -1,9 +1,10 @@
 """All URLs and pages here are made up."""
 
+import random
 from collections import Counter
 from urllib.parse import urljoin
 
-from tests.llm.corpus import frame, read_rows, with_clashing_columns, write_tables
+from tests.llm.corpus import frame, least_reachable, read_rows, with_clashing_columns, write_tables
 from viewcast.llm import queries
 from viewcast.llm.url_filter import declared_aliases, judge_urls, rule_table
 
@@ -66,6 +67,29 @@ def test_blocks_reach_aliases_unless_a_rule_allows_them(spark):
     assert reasons["http://good.example/"] == ("good.example/", None, "extra")
 
 
+def test_blocks_spread_over_a_random_graph_as_a_plain_search_finds(spark):
+    rng, starts = random.Random(0), ["bad.example/", "bad.example/open/", "good.example/", "other.example/"]
+    urls = [f"http://{start}{n}" for n, start in enumerate(rng.choices(starts, [1, 1, 2, 30], k=1500))]
+    edges = [tuple(rng.choices(urls, k=2)) for _ in range(700)] + list(zip(urls[:40], urls[1:]))
+    component, blocked = least_reachable(urls, edges), {}
+    rulings = {url: "allow" if "open" in url or "good" in url else "block" for url in urls if "other" not in url}
+    for url in sorted(url for url, ruling in rulings.items() if ruling == "block"):
+        blocked.setdefault(component[url], url)
+
+    pages = frame(spark, list(enumerate(urls[::2])), "pages")
+    result = judge_urls(pages, rule_table(spark, RULES), spark.createDataFrame(edges, "a string, b string")).collect()
+    for row in result:
+        alias = None if row.url in rulings else blocked.get(component[row.url])
+        assert (row.verdict, row.blocked_alias) == (rulings.get(row.url, "block" if alias else "allow"), alias)
+    assert len(result) == 750 and 50 < sum(bool(row.blocked_alias) for row in result) < 500
+
+
+def test_a_link_at_the_end_of_a_very_long_page_is_found(spark):
+    filler = "<p>text <meta name=a content=b> <!-- note --><script>if (a < b) go()</script>" * 30_000
+    pages = frame(spark, [(1, "http://site.example/", filler + canonical("/end"))], "pages")
+    assert declared_aliases(pages).collect() == [("http://site.example/", "http://site.example/end")]
+
+
 def test_of_two_equal_rules_the_allowing_one_wins(spark):
     pages = frame(spark, [(1, "http://both.example/")], "pages")
     rules = rule_table(spark, [("allow", "BOTH.example", "/"), ("block", "both.example", "/"), ("block", None, "/")])

@@ -150,7 +150,8 @@ def redact(docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, thr
     """Replace in ``text`` what :func:`with_spans` finds by its kind, as in ``<EMAIL>``.
 
     Overlapping spans become one placeholder, that of the first. A text without spans, a null one included, and all
-    other columns stay as they are.
+    other columns stay as they are. Texts are read whole, repeated rows are each redacted, and an empty table stays
+    empty.
     """
     text = F.col("text")
     return docs.withColumn("text", let(_spans(text, recognizers, threshold), lambda spans: _redacted(text, spans)))

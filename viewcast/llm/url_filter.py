@@ -63,7 +63,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
 
 
 def declared_aliases(pages: DataFrame) -> DataFrame:
-    """``url`` and ``target`` for each canonical link and refresh redirect in ``html``, outside comments and scripts."""
+    """``url`` and ``target`` for each canonical link and refresh redirect in ``html``, outside comments and scripts.
+
+    All of a page is searched, however long. A null or empty ``html`` or link gives no row, and a page with several
+    links one for each. Repeated rows each give theirs; other columns are ignored; an empty table gives an empty result.
+    """
     markup = F.regexp_replace("html", NOT_MARKUP, "")
     tags = pages.where(F.col("html").rlike("(?i)canonical|refresh")).select(
         "url", F.explode(F.regexp_extract_all(markup, F.lit(r"(?i)<(?:link|meta)\s[^<>]*+>"), 0)).alias("tag")
