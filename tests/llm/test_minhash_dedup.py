@@ -3,12 +3,15 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pytest import approx
 
 from tests.llm.corpus import ODD_TEXTS, frame, least_reachable, prose, read_rows, with_clashing_columns, words_of
-from viewcast.llm import minhash_dedup, queries
+from viewcast.llm import minhash_dedup, minhash_tiles, queries, screening
+from viewcast.llm.kernels import overlaps
 from viewcast.llm.kernels.hashing import hash_tuples
-from viewcast.llm.kernels.minhash import shingle_sets, signatures
+from viewcast.llm.kernels.minhash import DIVISION_LOSS, Banding, shingle_sets, signatures
+from viewcast.llm.kernels.overlaps import linked_roots
 
 
 def brute_force(rows, width, percent):
@@ -33,6 +36,28 @@ def edited(rng, text, n_edits):
     return " ".join(words)
 
 
+def catalogue_pages(rng, n_pages, n_planted):
+    """300 words, of which every tenth takes one of four values. The planted pages differ from others in a few."""
+    choices = [rng.choices("abcd", k=30) for _ in range(n_pages)]
+    for model in rng.sample(choices, n_planted):
+        changed = rng.sample(range(30), rng.randrange(1, 13))
+        choices.append([rng.choice("abcd") if slot in changed else value for slot, value in enumerate(model)])
+    return [" ".join(f"w{at}{values[at // 10] * (at % 10 == 5)}" for at in range(300)) for values in choices]
+
+
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """For each pass over tiles, the number of documents in each."""
+    sizes, edges = [], minhash_tiles._edges
+
+    def counting(tiles, *rest):
+        sizes.append([size for _, size in tiles.groupBy("tile").count().collect()])
+        return edges(tiles, *rest)
+
+    monkeypatch.setattr(minhash_tiles, "_edges", counting)
+    return sizes
+
+
 def test_signatures_follow_the_definition():
     sets = shingle_sets(pa.array([numbered_words(0, n) for n in (1, 5, 40, 2000)]), 1)
     for shingles, signature in zip(sets, signatures(sets, 64)):
@@ -50,7 +75,28 @@ def test_agreement_estimates_the_similarity_of_small_and_large_sets():
         assert np.mean(signature[::2] == signature[1::2]) == approx(2 / 3, abs=0.015)
 
 
-def test_groups_around_the_threshold_match_brute_force(spark):
+def test_a_pair_at_the_threshold_stays_together_in_some_part_of_a_bucket():
+    first, second = shingle_sets(pa.array([numbered_words(0, 90), numbered_words(10, 100)]), 1)
+    buckets, banding = np.arange(3000, dtype=np.uint64), Banding(80, 6, 1e-6)
+    parts, other_parts = (banding.parts([shingles] * len(buckets), buckets) for shingles in (first, second))
+    assert (parts == other_parts).mean() == approx(0.8**6, abs=0.015)
+    assert (parts != other_parts).all(axis=1).mean() < DIVISION_LOSS + 0.01
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_a_tile_of_rare_and_common_shingles_matches_brute_force(monkeypatch, seed):
+    monkeypatch.setattr(overlaps, "CELLS_AT_ONCE", 700)
+    rng = random.Random(seed)
+    models = [{*range(30), *rng.sample(range(30, 900), rng.randrange(1, 40))} for _ in range(50)]
+    sets = [{shingle for shingle in rng.choice(models) if rng.random() < 0.93} for _ in range(200)]
+    links = [(i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if 10 * len(a & b) >= 8 * len(a | b)]
+    known = np.array([0 if number % 20 == 0 else number for number in range(200)])
+    roots = linked_roots(np.concatenate([sorted(each) for each in sets]), np.array(list(map(len, sets))), known, 80)
+    assert dict(enumerate(roots)) == least_reachable(range(200), links + list(enumerate(known)))
+
+
+@pytest.mark.parametrize("chunk_shingles", [2_000_000, 15_000])
+def test_groups_around_the_threshold_match_brute_force(spark, chunk_shingles):
     rng = random.Random(0)
     original, passage, long = prose(rng, 300), prose(rng, 200), prose(rng, 50_000)
     texts = [edited(rng, original, rng.randrange(1, 14)) for _ in range(120)]
@@ -61,28 +107,56 @@ def test_groups_around_the_threshold_match_brute_force(spark):
     rng.shuffle(texts)
     rows = list(enumerate(texts))
     docs = with_clashing_columns(frame(spark, rows), "component", "digest", "kept")
-    assert sorted(minhash_dedup.near_duplicates(docs, 3, 85).collect()) == brute_force(rows, 3, 85)
+    result = minhash_dedup.near_duplicates(docs, 3, 85, chunk_shingles=chunk_shingles)
+    assert sorted(result.collect()) == brute_force(rows, 3, 85)
 
 
-def test_links_that_no_star_shows_are_found_without_pairing_everyone(spark, monkeypatch):
+def test_links_that_no_star_shows_are_found_without_pairing_everyone(spark, monkeypatch, tile_sizes):
     passage = numbered_words(0, 100)
     twins = [f"{passage} {numbered_words(500, 520)} {end}" for end in ("left", "right")]
     quoting = [f"{passage} {numbered_words(n, n + 40)}" for n in range(1000, 9000, 40)]
     rows = list(enumerate([passage] * 3 + quoting + twins))
-    compared, confirmed, sketches = [], minhash_dedup._confirmed, minhash_dedup._sketches
+    sketches = minhash_dedup._sketches
 
     def in_one_bucket(*given):
         return sketches(*given).selectExpr("* EXCEPT (buckets)", "array(1L) AS buckets")
 
-    def counting(pairs, *rest):
-        compared.append(pairs.count())
-        return confirmed(pairs, *rest)
-
     monkeypatch.setattr(minhash_dedup, "_sketches", in_one_bucket)
-    monkeypatch.setattr(minhash_dedup, "_confirmed", counting)
-    result = sorted(minhash_dedup.near_duplicates(frame(spark, rows), 3, 85).collect())
+    result = sorted(minhash_dedup.near_duplicates(frame(spark, rows), 3, 85, chunk_shingles=1000).collect())
     assert result == brute_force(rows, 3, 85) and not result[-1].kept
-    assert sum(compared) < 2 * len(rows)
+    around_centre, across_chunks = tile_sizes
+    assert sum(around_centre) < 1.5 * len(rows) and sorted(across_chunks) == [2, 3]
+
+
+@pytest.mark.parametrize(("width", "percent"), [(3, 85), (5, 80)])
+def test_near_copies_among_pages_of_one_template_cost_a_few_rows_each(spark, tile_sizes, width, percent):
+    rows = list(enumerate(catalogue_pages(random.Random(1), 350, 100)))
+    result = sorted(minhash_dedup.near_duplicates(frame(spark, rows), width, percent).collect())
+    assert result == brute_force(rows, width, percent) and 50 < sum(not row.kept for row in result) < 100
+    assert sum(map(sum, tile_sizes)) < 25 * len(rows)
+
+
+def test_crowded_buckets_are_divided_until_tiles_are_small_and_no_link_is_lost(spark, monkeypatch, tile_sizes):
+    rows, written, stored = list(enumerate(catalogue_pages(random.Random(2), 300, 60))), [], minhash_tiles.stored
+
+    def recording(rows, purpose):
+        written.append((purpose, stored(rows, purpose)))
+        return written[-1][1]
+
+    monkeypatch.setattr(minhash_tiles, "stored", recording)
+    result = minhash_dedup.near_duplicates(frame(spark, rows), 3, 85, chunk_shingles=1500)
+    assert sorted(result.collect()) == brute_force(rows, 3, 85)
+    assert max(map(max, tile_sizes)) < 40
+    assert sum(not table.isEmpty() for purpose, table in written if purpose == "minhash-divided") >= 2
+
+
+@pytest.mark.parametrize("most_words", [1, screening.MOST_WORDS])
+def test_a_screen_of_any_size_passes_all_its_keys(spark, monkeypatch, most_words):
+    monkeypatch.setattr(screening, "MOST_WORDS", most_words)
+    rows = spark.range(20_000).selectExpr("nullif(id, 7) AS key")
+    passing = {key for (key,) in rows.where(screening.may_be_among(rows.where("key % 10 = 0"), "key")).collect()}
+    assert passing >= set(range(0, 20_000, 10))
+    assert len(passing) == 20_000 if most_words == 1 else len(passing) < 2200
 
 
 def test_one_row_of_each_group_stays(spark):

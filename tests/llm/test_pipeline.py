@@ -5,8 +5,9 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns, write_tables
-from tests.plan_log import NEVER, recorded_plans
+from tests.faults import settings
+from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashing_columns, write_tables
+from tests.plan_log import NEVER, recorded_plans, recorded_writes, shuffles_of
 from viewcast.llm import bpe, queries
 from viewcast.llm.tables import read_corpus_table
 from viewcast.sources.workspace import materialize
@@ -58,9 +59,33 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert decoded == [texts[row.doc_id] for row in encoded]
 
 
+def test_very_long_texts_pass_whole_and_only_the_mix_shuffles_them(spark, tmp_path):
+    rng = random.Random(1)
+    texts = [prose(rng, n_words) for n_words in [200_000] + [20_000] * 12]
+    rows = [(doc_id, text, "aa", "only") for doc_id, text in enumerate([*texts, texts[1] + " more"])]
+    folder = write_tables(tmp_path, documents=rows)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        docs, shuffled = read_corpus_table(spark, folder, "documents"), {}
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            with recorded_writes() as frames:
+                docs = materialize(stage(spark, docs, folder), name)
+            shuffled[name] = [sum(sizes) for written in frames for _, sizes in shuffles_of(written)]
+    a_quarter = len("".join(texts)) / 4
+    assert [name for name, sizes in shuffled.items() for size in sizes if size > a_quarter] == ["source_mixing"]
+    encoded = sorted(corpus_pipeline.encode_tokens(spark, docs, folder).collect())
+    assert bpe.load_vocabulary().decode(pa.array([row.ids for row in encoded])) == texts
+
+
+def test_redaction_adds_no_column(spark):
+    docs = frame(spark, [(1, "text")]).drop("n_chars")
+    assert corpus_pipeline.redact_personal_data(spark, docs, "unused").columns == docs.columns
+
+
 @pytest.mark.parametrize("query", NATIVE + OTHERS)
 def test_empty_tables_and_the_plans_of_all_steps(spark, tmp_path, query):
+    before = spark.conf.getAll
     with recorded_plans() as plans:
         assert query(spark, write_tables(tmp_path)).collect() == []
+    assert spark.conf.getAll == before
     banned = (*NEVER, "Python", "Arrow", "Pandas", "ExistingRDD") if query in NATIVE else NEVER
     assert plans and not [node for node in banned for plan in plans if node in plan]

@@ -1,14 +1,39 @@
 """Shingle sets and their one-permutation MinHash signatures."""
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from viewcast.llm.kernels.hashing import hash_tuples, run_starts
+from viewcast.llm.kernels.hashing import hash_tuples, mix, run_starts
 from viewcast.llm.kernels.words import Words
 
 PROBES_AT_ONCE = 100_000
+# The chance that a pair at the threshold, which shares a bucket, shares none of its parts, however often it is divided.
+DIVISION_LOSS = 0.03
+
+
+@dataclass(frozen=True)
+class Banding:
+    """Bands of ``rows`` values each, enough that a pair at ``percent`` ends in no common bucket at ``miss_rate``."""
+
+    percent: int
+    rows: int
+    miss_rate: float
+
+    def buckets(self, sets: list[np.ndarray]) -> np.ndarray:
+        return self._keys(sets, self.miss_rate)
+
+    def parts(self, sets: list[np.ndarray], buckets: np.ndarray) -> np.ndarray:
+        """Each set's keys within its bucket, from further bands under a permutation of that bucket's own."""
+        permuted = [np.sort(mix(shingles ^ bucket)) for shingles, bucket in zip(sets, buckets)]
+        return self._keys(permuted, DIVISION_LOSS)
+
+    def _keys(self, sets: list[np.ndarray], miss_rate: float) -> np.ndarray:
+        staying_together = (self.percent / 100) ** self.rows * (1 - DIVISION_LOSS)
+        n_bands = math.ceil(math.log(miss_rate) / math.log1p(-staying_together))
+        return band_keys(signatures(sets, self.rows * n_bands), n_bands)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -58,8 +83,3 @@ def band_keys(signature: np.ndarray, n_bands: int) -> np.ndarray:
     """A key for each band of a signature. Equal values in different bands give different keys."""
     rows_of_bands = signature.reshape(len(signature), -1, n_bands).swapaxes(0, 1)
     return hash_tuples([np.arange(n_bands), *rows_of_bands]).view(np.int64)
-
-
-def bands_needed(similarity: float, band_rows: int, miss_rate: float) -> int:
-    """The fewest bands with which a pair of that similarity shares none at no more than ``miss_rate``."""
-    return 1 if similarity == 1 else math.ceil(math.log(miss_rate) / math.log1p(-(similarity**band_rows)))

@@ -3,17 +3,28 @@
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewcast.llm.batches import list_array, row_lists, with_fields
-from viewcast.llm.components import connected_components, with_component
-from viewcast.llm.kernels.minhash import band_keys, bands_needed, shingle_sets, signatures
+from viewcast.llm.components import with_component
+from viewcast.llm.kernels.minhash import Banding, shingle_sets
+from viewcast.llm.minhash_tiles import linked_components
 from viewcast.llm.scratch import stored
+from viewcast.llm.screening import may_be_among
+from viewcast.operators.grouping import group
+
+# A set weighs as much as its shingles, but no less than this, which bounds the documents of a tile.
+LEAST_WEIGHT = 256
 
 
 def near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, band_rows: int = 6, miss_rate: float = 1e-6
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    band_rows: int = 6,
+    miss_rate: float = 1e-6,
+    chunk_shingles: int = 2_000_000,
 ) -> DataFrame:
     """For each row of ``doc_id`` and ``text``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -21,10 +32,11 @@ def near_duplicates(
     least ``percent``. ``component_id`` is the least id that links lead to, and that document is ``kept``.
 
     1. Documents with equal sets are linked at once, and one of them stands for all.
-    2. Signatures are cut into enough bands that a pair at the threshold shares no bucket only at ``miss_rate``.
-    3. Each member of a bucket is compared with the bucket's centre, on the full sets: n - 1 pairs for n members.
-    4. A star misses two members that resemble each other but not the centre. So the members of buckets that still
-       span several components go through an exact prefix filter, which proposes pairs across components only.
+    2. Signatures are cut into enough bands that a pair at the threshold is missed only at ``miss_rate``.
+    3. Each member of a bucket is sent to the bucket's centre and compared with it on the full sets: n - 1 edges for n
+       members. The texts stay where they are, and only the members' sets are shuffled.
+    4. A star misses two members that resemble each other but not the centre. Those are found within tiles of one or
+       two times ``chunk_shingles``, after crowded buckets have been divided; see :mod:`viewcast.llm.minhash_tiles`.
 
     A text shorter than a shingle is one shingle. A null or blank text has none and is linked with nothing. A row with
     a null id is compared with nothing and kept, with a null component. Rows that share an id count as one document
@@ -33,27 +45,17 @@ def near_duplicates(
     """
     if not 0 < percent <= 100:
         raise ValueError(f"percent must be above 0 and at most 100, not {percent}")
-    texts = docs.select("doc_id", "text")
-    n_bands = bands_needed(percent / 100, band_rows, miss_rate)
-    sketches = stored(_sketches(texts, shingle_words, band_rows, n_bands), "minhash-sketches")
+    texts, banding = docs.select("doc_id", "text"), Banding(percent, band_rows, miss_rate)
+    sketches = stored(_sketches(texts, shingle_words, banding), "minhash-sketches")
     comparable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    originals = comparable.groupBy("digest").agg(
-        F.min("doc_id").alias("original"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")
-    )
-    originals = stored(originals, "minhash-originals")
-    copies = comparable.join(originals, "digest").select("doc_id", "original")
+    facts = "min(doc_id) AS original", "count(*) AS copies", "first(buckets) AS buckets"
+    originals = stored(group(comparable, ["digest", "n_shingles"], *facts), "minhash-originals")
+    copies = comparable.join(originals.where("copies > 1"), "digest").select("doc_id", "original")
 
     members = stored(_bucket_members(originals), "minhash-buckets")
     involved = stored(members.select("doc_id").distinct(), "minhash-involved")
-    sets = stored(_sets(texts.join(involved, "doc_id", "semi").distinct(), shingle_words), "minhash-sets")
-    stars = members.where("doc_id != centre").select("doc_id", "centre").distinct()
-    components = connected_components(copies.union(_confirmed(stars, sets, percent)))
-
-    unsettled = stored(sets.join(_unsettled(members, components), "doc_id"), "minhash-unsettled")
-    remaining = stored(_pairs_across_components(unsettled, percent), "minhash-remaining")
-    if not remaining.isEmpty():
-        components = connected_components(components.union(_confirmed(remaining, unsettled, percent)))
-
+    sets = _sets(texts.where(may_be_among(involved, "doc_id")), shingle_words).join(involved, "doc_id").distinct()
+    components = linked_components(copies, members, stored(sets, "minhash-sets"), banding, chunk_shingles)
     return with_component(sketches, components, "doc_id").selectExpr(
         "doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept"
     )
@@ -62,23 +64,25 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The rows that :func:`near_duplicates` keeps, with all their columns.
 
-    Of several rows with one id only one stays, chosen by its content. Rows with a null id all stay.
+    Of several rows with one id only one stays, chosen by its content. Rows with a null id all stay. Only the rows that
+    may be dropped or share an id are shuffled.
     """
-    groups = near_duplicates(docs, shingle_words, percent)
-    dropped = stored(groups.where("NOT kept").select("doc_id").distinct(), "minhash-dropped")
-    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
+    groups = near_duplicates(docs, shingle_words, percent).where("doc_id IS NOT NULL")
+    affected = stored(groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"), "minhash-affected")
+    is_affected = F.col("doc_id").isNotNull() & may_be_among(affected, "doc_id")
+    rows = docs.where(is_affected).select("doc_id", F.struct("*").alias("row"))
     version = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(F.col("row").cast("string"))))
     single = rows.withColumn("version", version).where("version = 1")
-    return single.join(dropped, "doc_id", "anti").select("row.*").union(docs.where("doc_id IS NULL"))
+    return single.join(affected.where("NOT kept"), "doc_id", "anti").select("row.*").union(docs.where(~is_affected))
 
 
-def _sketches(texts: DataFrame, shingle_words: int, band_rows: int, n_bands: int) -> DataFrame:
+def _sketches(texts: DataFrame, shingle_words: int, banding: Banding) -> DataFrame:
     def sketch(batch: pa.Array) -> dict:
         sets = shingle_sets(batch, shingle_words)
         return {
             "n_shingles": [len(shingles) for shingles in sets],
             "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
-            "buckets": row_lists(band_keys(signatures(sets, band_rows * n_bands), n_bands)),
+            "buckets": row_lists(banding.buckets(sets)),
         }
 
     return with_fields(texts, sketch, "n_shingles long, digest binary, buckets array<long>", "text").drop("text")
@@ -94,60 +98,12 @@ def _sets(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
     """The members of all buckets that have several. The centre is the most copied one, the likeliest source of the
-    others; ties are broken in the same way in all bands, so that bands propose the same pairs."""
-    priority = F.col("copies") + F.xxhash64("original") / 2.0**64
-    entries = originals.select(
-        F.explode("buckets").alias("bucket"), F.col("original").alias("doc_id"), priority.alias("priority")
+    others; ties are broken in the same way in all bands, so that bands propose the same edges."""
+    entries = originals.selectExpr(
+        "explode(buckets) AS bucket",
+        "original AS doc_id",
+        f"greatest(n_shingles, {LEAST_WEIGHT}) AS weight",
+        "copies + xxhash64(original) / pow(2, 64) AS priority",
     )
-    centres = entries.groupBy("bucket").agg(F.max_by("doc_id", "priority").alias("centre"), F.count("*").alias("size"))
-    return entries.drop("priority").join(stored(centres.where("size > 1"), "minhash-centres"), "bucket")
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough. The second id, which many pairs may share, is joined last: its
-    partition is then large in bytes too, so Spark splits it."""
-    pairs = pairs.toDF("a", "b")
-    for end in ("a", "b"):
-        pairs = pairs.join(sets.selectExpr(f"doc_id AS {end}", f"shingles AS of_{end}"), end)
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.where(_similar(shared, F.size("of_a"), F.size("of_b"), percent)).select("a", "b")
-
-
-def _similar(shared: Column, size: Column, other_size: Column, percent: int) -> Column:
-    """100 * intersection >= percent * union, in whole numbers."""
-    return shared.cast("long") * (100 + percent) >= (size.cast("long") + other_size) * percent
-
-
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The documents, with their components, that share a bucket with another component. A star of two is complete."""
-    placed = stored(with_component(members.where("size > 2"), components, "doc_id"), "minhash-placed")
-    spans = placed.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("is_split"))
-    split = stored(spans.where("is_split"), "minhash-split")
-    return placed.join(split, "bucket").select("doc_id", "component").distinct()
-
-
-def _pairs_across_components(sets: DataFrame, percent: int) -> DataFrame:
-    """A superset of the similar pairs that lie in different components (Xiao, Wang, Lin and Yu, 2008).
-
-    Order all shingles from rare to common, and let ``rest`` count a set's shingles from a given one on. Two sets share
-    no more than either's ``rest`` at their first common shingle, so only the rarest few of each set need to meet. A
-    passage that many documents quote is too common to be among them. Shingles first meet whole components, so
-    members of one component are never paired.
-    """
-    sized = sets.selectExpr("*", "xxhash64(shingles) AS version", "size(shingles) AS size")
-    shingles = sized.withColumn("shingle", F.explode("shingles")).drop("shingles")
-    shared = stored(shingles.groupBy("shingle").count().where("count > 1"), "minhash-shared")
-    common_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), "shingle")
-    ranked = shingles.join(shared, "shingle").withColumn("rest", F.row_number().over(common_first))
-    rest, size = F.col("rest"), F.col("size")
-    prefixes = ranked.where(_similar(rest, rest, size, percent))
-    prefixes = stored(prefixes.select("shingle", "component", "doc_id", "size", "rest"), "minhash-prefixes")
-
-    # The smaller set of a similar pair would also be similar to a set of its own size.
-    smaller = prefixes.where(_similar(rest, size, size, percent))
-    smaller = smaller.toDF("shingle", "other_component", "other_id", "other_size", "other_rest")
-    rivals = smaller.select("shingle", "other_component").distinct()
-    meetings = prefixes.join(rivals, "shingle").where("component != other_component")
-    pairs = meetings.join(smaller, ["shingle", "other_component"])
-    possible = _similar(F.least("rest", "other_rest"), size, F.col("other_size"), percent)
-    return pairs.where(possible & (F.col("other_size") <= size)).select("doc_id", "other_id").distinct()
+    centres = group(entries, ["bucket"], "max_by(doc_id, priority) AS centre", "count(*) AS size").where("size > 1")
+    return entries.drop("priority").join(stored(centres.drop("size"), "minhash-centres"), "bucket")
