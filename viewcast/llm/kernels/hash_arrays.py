@@ -3,8 +3,9 @@
 A table is sharded by the leading bits of the hash. Few rows of counts are distinct, so a shard lists those once, and an
 entry is eight bytes: the hash without the shard's bits, with the number of its row in place of the lowest bits.
 
-A shard's file is a sequence of 64-bit words: a :class:`Header`, a directory with the first entry of each of some equal
-ranges of hashes, the sorted entries and a closing one, and the distinct rows followed by one of zeros.
+A shard's file is a sequence of 64-bit words: a :class:`Header`, a directory, the sorted entries and a closing one, and
+the distinct rows followed by one of zeros. The directory divides the hashes into equal ranges, and tells in 16 bits how
+far the first entry of each lies from where an even spread would put it. A search thus reads about two entries.
 """
 
 from collections import defaultdict
@@ -17,9 +18,10 @@ from numpy.lib.stride_tricks import as_strided
 
 from viewcast.llm.kernels.hashing import hash_tuples
 
-ENTRIES_PER_RANGE = 24
+ENTRIES_PER_RANGE = 2
+RANGES_PER_WORD = 4
 # The lines of the files that so many searches touch stay in the CPU cache.
-KEYS_AT_ONCE = 4096
+KEYS_AT_ONCE = 8192
 
 
 class Header(NamedTuple):
@@ -28,7 +30,6 @@ class Header(NamedTuple):
     table: int
     shard: int
     n_ranges: int
-    fullest_range: int
     n_entries: int
     n_rows: int
     width: int
@@ -55,12 +56,11 @@ def shard_file(table: int, keys: np.ndarray, columns: np.ndarray, shard_bits: in
     examples[codes] = np.arange(len(keys))
     rows, uses = columns[:, examples].T.astype(np.int64), np.bincount(codes, minlength=n_rows)
     entries = np.sort((keys << shard_bits) & ~_code_mask(n_rows) | codes.view(np.uint32))
-    n_ranges = len(keys) // ENTRIES_PER_RANGE + 1
-    sizes = np.bincount(_range_of(entries, n_ranges), minlength=n_ranges)
-    shape = n_ranges, sizes.max(), len(keys), n_rows, len(columns)
+    directory = _directory(entries)
+    shape = len(directory), len(keys), n_rows, len(columns)
     by_count = (uses[np.minimum(rows[:, 0], 5) == count].sum() for count in range(1, 6))
     header = Header(table, shard_of(keys, shard_bits).max(initial=0), *shape, rows[:, 0] @ uses, *by_count)
-    parts = header, np.cumsum(sizes) - sizes, entries, [2**64 - 1], rows, [0] * len(columns)
+    parts = header, directory.view("<u8"), entries, [2**64 - 1], rows, [0] * len(columns)
     return b"".join(np.asarray(part, "<u8").tobytes() for part in parts)
 
 
@@ -93,37 +93,50 @@ class HashTable:
         self.shards = [shards.get(number, empty) for number in range(1 << shard_bits)]
         self.headers = Header(*np.array([words[:HEADER_WORDS] for words in self.shards]).T.copy())
         self.total, self.by_count = int(self.headers.total.sum()), np.sum(self.headers[-5:], axis=1)
-        self.masks = np.array([_code_mask(n_rows) for n_rows in self.headers.n_rows.tolist()])
+        self.hash_masks = ~np.array([_code_mask(n_rows) for n_rows in self.headers.n_rows.tolist()])
         addresses = np.array([words.ctypes.data for words in self.shards])
         self.lowest = self.shards[addresses.argmin()]
-        self.directories = (addresses - addresses.min()) // 8 + HEADER_WORDS
-        self.firsts = self.directories + self.headers.n_ranges
-        self.lasts = self.firsts + self.headers.n_entries
-        self.extent = int((self.lasts + (self.headers.n_rows + 1) * width).max()) + 1
-        self.steps = [1 << bit for bit in reversed(range(int(self.headers.fullest_range.max()).bit_length()))]
+        self.directories = ((addresses - addresses.min()) // 8 + HEADER_WORDS) * RANGES_PER_WORD
+        self.first_entries = (self.directories + self.headers.n_ranges) // RANGES_PER_WORD
+        self.first_rows = self.first_entries + self.headers.n_entries + 1
+        self.extent = int((self.first_rows + (self.headers.n_rows + 1) * width).max())
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
-        """A column of counts for each key, zeros if the table lacks it."""
+        """A column of counts for each key, zeros if the table lacks it.
+
+        Places count words from the lowest mapped file on, so the cost does not grow with the number of files. That
+        view has gaps between the files. It is never kept, and every place lies within its own file.
+        """
+        words = as_strided(self.lowest, (self.extent,), writeable=False)
         found = np.empty((self.width, len(keys)), np.int64)
         for start in range(0, len(keys), KEYS_AT_ONCE):
-            found[:, start : start + KEYS_AT_ONCE] = self._search(keys[start : start + KEYS_AT_ONCE])
+            rows = self._rows(words, keys[start : start + KEYS_AT_ONCE])
+            for column in range(self.width):
+                words[column:].take(rows, out=found[column, start : start + KEYS_AT_ONCE], mode="clip")
         return found
 
-    def _search(self, keys: np.ndarray) -> np.ndarray:
-        """Places count words from the lowest mapped file on, so the cost does not grow with the number of files.
-
-        The view has gaps between the files. It never leaves this method, and every place is kept within its own file.
-        """
-        words = as_strided(self.lowest, (self.extent,), writeable=False)
-        shards = shard_of(keys, self.shard_bits).astype(np.intp)
-        mask, last = self.masks.take(shards), self.lasts.take(shards)
-        wanted = (keys << self.shard_bits) & ~mask
-        listed = self.directories.take(shards) + _range_of(wanted, self.headers.n_ranges.take(shards))
-        at = self.firsts.take(shards) + words.take(listed)
-        for step in self.steps:
-            at += step * (words.take(np.minimum(at + (step - 1), last)).view(np.uint64) < wanted)
-        codes = np.minimum(words.take(at).view(np.uint64) ^ wanted, self.headers.n_rows.view(np.uint64).take(shards))
-        return words.take(last + codes.view(np.int64) * self.width + np.arange(1, self.width + 1)[:, None])
+    def _rows(self, words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        shards, entries = (keys >> (64 - self.shard_bits)).view(np.int64), words.view(np.uint64)
+        wanted = (keys << self.shard_bits) & self.hash_masks[shards]
+        ranges = _range_of(wanted, self.headers.n_ranges[shards])
+        at = self.first_entries[shards] + ENTRIES_PER_RANGE * ranges
+        at += words.view(np.int16)[self.directories[shards] + ranges]
+        reached = entries[at]
+        behind, steps = np.flatnonzero(reached < wanted), 1
+        while len(behind):
+            reached[behind] = further = entries[steps:][at[behind]]
+            behind, steps = behind.compress(further < wanted[behind]), steps + 1
+        codes = np.minimum(reached ^ wanted, self.headers.n_rows.view(np.uint64)[shards])
+        return self.first_rows[shards] + codes.view(np.int64) * self.width
+
+
+def _directory(entries: np.ndarray) -> np.ndarray:
+    n_ranges = (len(entries) // (ENTRIES_PER_RANGE * RANGES_PER_WORD) + 1) * RANGES_PER_WORD
+    surplus = np.bincount(_range_of(entries, n_ranges), minlength=n_ranges) - ENTRIES_PER_RANGE
+    offsets = np.cumsum(surplus) - surplus
+    if np.abs(offsets).max() >= 2**15:
+        raise ValueError(f"a shard of {len(entries)} entries is too large")
+    return offsets.astype("<i2")
 
 
 def _code_mask(n_rows: int) -> np.uint64:

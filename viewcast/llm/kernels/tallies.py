@@ -37,7 +37,7 @@ def key_starts(keys: list[np.ndarray]) -> np.ndarray:
 
 
 def compressed(tally: Tally, starts: np.ndarray) -> Iterator[bytes]:
-    """A block for the keys from each of ``starts`` on. Numbers are laid out byte by byte, as high bytes are mostly 0."""
+    """A block for the keys from each of ``starts`` on. Numbers are laid out byte by byte, as most high ones are 0."""
     steps = [part.copy() for part in tally[:SLOW_PARTS]]
     for step, part in zip(steps, tally):
         step[1:] ^= part[:-1]
