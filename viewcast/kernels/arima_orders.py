@@ -48,7 +48,7 @@ def fit_prefixes(differences: Series, order: tuple[int, int], plain: np.ndarray)
         if order != simple:
             free, loss = sample.loss(order)
             starts = np.tensordot(free.T, np.hstack([searched[:, number, known_searches], angles[:, None]]), 1)
-            angles = free @ newton.minimise(loss, newton.best_of(loss, starts), TOLERANCE)
+            angles = free @ newton.minimise(loss, newton.best_of(loss, starts), TOLERANCE / 20)
         angles = angles[:, None]
         fits.append(np.vstack([sample.likelihood(angles)[1], *_coefficients(angles), sample.next_step(angles)]))
     return np.stack(fits, axis=1)

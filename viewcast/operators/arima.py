@@ -209,9 +209,9 @@ def order_search(screened: DataFrame, keys: Sequence[str]) -> DataFrame:
 def selected_walk_forward(screened: DataFrame, keys: Sequence[str], holdout: int = HOLDOUT_DAYS) -> DataFrame:
     """Choose each series' order by AIC before its last ``holdout`` days; refit it for each of them and for the next.
 
-    One row per series and day ``t``, with the ``aics`` of all orders, the chosen ``p`` and ``q``, that day's own ``mu``,
-    ``ar`` and ``ma``, ``actual``, ``forecast``, its error ``ape`` and that of order (1,1,1), ``plain_ape``. The last day
-    lies ahead, so it has no actual value or errors. A series without ``x`` has no rows.
+    One row per series and day ``t``, with the ``aics`` of all orders, the chosen ``p`` and ``q``, that day's own
+    ``mu``, ``ar`` and ``ma``, ``actual``, ``forecast``, its error ``ape`` and that of order (1,1,1), ``plain_ape``. The
+    last day lies ahead, so it has no actual value or errors. A series without ``x`` has no rows.
     """
     terms = ("mu", *arima_orders.COEFFICIENTS, "step")
 
