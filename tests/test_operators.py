@@ -34,7 +34,8 @@ def test_a_stray_date_changes_no_other_page(spark):
         return sorted(arima.fit(series.screen(daily.coalesce(1), allow_zero=True)).drop("x", "y").collect())
 
     plain, stray = models(("stray", date(1969, 12, 3), 4))
-    assert plain.asDict() == approx(models()[0].asDict(), rel=1e-9)
+    alone, _ = models()
+    assert plain[:3] == alone[:3] and plain[3:] == approx(alone[3:], rel=1e-9)
     assert stray.first_ds + timedelta(days=stray.n_obs) == awkward.DAYS[-1] and np.isfinite(stray.loglik)
 
 
