@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import regex
+
 from tests.llm.corpus import ODD_TEXTS, frame, read_rows, with_clashing_columns, write_tables
 from viewcast.llm import pii, queries
 
@@ -36,11 +38,50 @@ def plain_spans(text):
     return sorted(found, key=lambda span: span[1])
 
 
+def mod_97(match):
+    letters = match.replace(" ", "")
+    return int("".join(str(int(letter, 36)) for letter in letters[4:] + letters[:4])) % 97 == 1
+
+
+PLAIN_CHECKS = {kind: valid for kind, (_, valid) in PLAIN_RULES.items()} | {
+    "iban": mod_97,
+    "local_phone": lambda match: digits(match)[0] != 1,
+    "ssn": lambda match: all(map(int, match.split("-"))) and match[:3] != "666" and match[0] != "9",
+    "credential": lambda match: bool(digits(match)) and any(map(str.isalpha, match)),
+}
+
+
+def plain_scored_spans(text):
+    """Every kind, scored by the words within 40 characters, but not beyond the next match of its pattern."""
+    found = []
+    for each in pii.RECOGNIZERS:
+        gaps = regex.split(each.pattern, text, flags=regex.ASCII)
+        for match, before, after in zip(regex.finditer(each.pattern, text, regex.ASCII), gaps, gaps[1:]):
+            words = regex.findall(r"\p{L}+", f"{before[-40:]} {after[:40]}".lower())
+            up, down = (any(word in listed.split("|") for word in words) for listed in (each.supporting, each.opposing))
+            score = round(min(each.score + 0.3 * (up - down), 1), 2)
+            if PLAIN_CHECKS[each.kind](match[0]) and score >= 0.5:
+                found.append((each.kind, *match.span(), score))
+    return sorted(found, key=lambda span: span[1])
+
+
 def redacted(spark, texts, **options):
     docs = frame(spark, list(enumerate(texts))).repartition(2)
     return [row.text for row in sorted(pii.redact(docs, **options).collect())]
 
 
+def test_all_kinds_and_their_scores_match_plain_python(spark):
+    rng = random.Random(1)
+    pieces = [CARD, "a@b.example", "10.0.0.1", "+49 30 1234567", "(212) 555-0100", "112-555-0100", "212.555.0100"]
+    pieces += ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "DE89370400440532013001", "= abc123def456"]
+    pieces += ["123-45-6789", "666-45-6789", "123-00-6789", ": onlyletters", "😀 filler words", "x" * 30]
+    pieces += "Phone SSN password account serial order version commit git telephones".split()
+    texts = [" ".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(1500)]
+    result = sorted(pii.with_spans(frame(spark, list(enumerate(texts)))).collect())
+    assert [row.spans for row in result] == [plain_scored_spans(text) for text in texts]
+    assert {span.kind for row in result for span in row.spans} == set(PLAIN_CHECKS)
+
+
 def test_spans_match_plain_patterns_on_samples_and_noise(spark, sample_dir, tmp_path):
     rng = random.Random(0)
     pieces = [*"0123456789..  -+@_()a😀é\n", "255.", "256", "000", "1.2.3", "+49 30", "a@b.c", CARD]
