@@ -3,13 +3,14 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, frame, prose, read_rows, with_clashing_columns, write_tables
 from viewcast.llm import queries
 from viewcast.llm.kernels import gru
 from viewcast.llm.kernels.label_runs import majority_runs
-from viewcast.llm.language_id import fit_language_identifier, with_language, with_language_spans
+from viewcast.llm.language_id import LanguageIdentifier, fit_language_identifier, with_language, with_language_spans
 
 
 @pytest.fixture(scope="module")
@@ -20,14 +21,28 @@ def identifier(spark):
     return fit_language_identifier(frame(spark, rows), steps=120)
 
 
+def plain_probabilities(network, symbols):
+    """One byte at a time, in double precision."""
+    logits = np.tile(network.bias.T.astype(float), (len(symbols), 1))
+    for side, positions in enumerate([range(len(symbols)), reversed(range(len(symbols)))]):
+        state = np.zeros(network.recurrent.shape[-1])
+        for at in positions:
+            given, carried = network.inputs[side, :, symbols[at]], state @ network.recurrent[side]
+            update, reset = (1 + np.tanh(given[:2] + carried[:2])) / 2
+            state = (1 - update) * state + update * np.tanh(given[2] + reset * carried[2])
+            logits[at] += network.outputs[side] @ state
+    return np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     network = gru.Network(*(part.astype(float) for part in gru.new_network(3, 4, rng)))
-    windows, labels = rng.integers(3, size=(7, 5)), rng.integers(3, size=5)
-    windows[4:, :2] = gru.PAD
+    windows, labels = rng.integers(3, size=(2, 7, 5))
+    windows[4:, :2] = gru.BOUNDARY
 
     def loss():
-        return -np.log(gru.label_probabilities(network, windows)[:, labels, range(5)][windows != gru.PAD]).mean()
+        right = [plain_probabilities(network, window)[range(7), own] for window, own in zip(windows.T, labels.T)]
+        return -np.log(right)[windows.T != gru.BOUNDARY].mean()
 
     for weights, gradient in zip(network, gru.gradients(network, windows, labels)):
         direction = 1e-6 * rng.normal(size=weights.shape)
@@ -36,14 +51,51 @@ def test_gradients_match_finite_differences():
         assert loss() - before == approx((gradient * direction).sum(), rel=1e-3)
 
 
-def test_a_position_sees_both_sides_but_not_the_padding():
+def test_a_position_sees_both_sides_but_nothing_beyond_a_boundary():
     network = gru.new_network(2, 4, np.random.default_rng(0))
 
-    def at_second_byte(*symbols):
-        return gru.label_probabilities(network, np.array(symbols)[:, None])[1, 0, 0]
+    def at_byte_two(*symbols):
+        return gru.label_probabilities(network, np.array(symbols), 0)[0, symbols.index(2)]
+
+    assert at_byte_two(1, 2, 3) == at_byte_two(7, gru.BOUNDARY, 1, 2, 3, gru.BOUNDARY, 8)
+    assert at_byte_two(9, 2, 3) != at_byte_two(1, 2, 3) != at_byte_two(1, 2, 9)
 
-    assert at_second_byte(1, 2, 3) == at_second_byte(1, 2, 3, gru.PAD, gru.PAD)
-    assert at_second_byte(9, 2, 3) != at_second_byte(1, 2, 3) != at_second_byte(1, 2, 9)
+
+def test_a_state_that_never_fades_is_carried_through_all_lanes():
+    network = gru.new_network(2, 4, np.random.default_rng(0))
+    network.inputs[:, 0, 0] = -1000
+    symbols = np.array([5, *[0] * 3000, 9, gru.BOUNDARY, 7, *[0] * 1000])
+    found = gru.label_probabilities(network, symbols, 1e-3).T
+    assert found[:3002] == approx(plain_probabilities(network, symbols[:3002]), abs=1e-6)
+    assert found[3003:] == approx(plain_probabilities(network, symbols[3003:]), abs=1e-6)
+
+
+def test_scores_match_a_plain_pass_over_each_whole_text(spark, identifier):
+    rng = random.Random(5)
+    texts = [prose(rng, n_words, lang) for lang in SYLLABLES for n_words in (1, 30, 400)]
+    texts += [texts[2] + " 0123" * 300 + texts[8], "😀 x"]
+    rows = with_language(frame(spark, list(enumerate(texts))).coalesce(1), identifier).collect()
+    for row in rows:
+        pooled = plain_probabilities(identifier.network, row.text.encode()).mean(axis=0)
+        assert (row.lang_pred, row.score) == (identifier.languages[pooled.argmax()], approx(pooled.max(), abs=1e-4))
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    network = gru.new_network(3, 4, np.random.default_rng(0))
+    network.outputs[:], network.bias[0] = 0, -100
+    row = with_language(frame(spark, [(1, "text")]), LanguageIdentifier(("aa", "bb", "cc"), network)).first()
+    assert (row.lang_pred, row.score) == ("bb", 0.5)
+
+
+def test_copies_of_a_text_do_not_change_the_model(spark):
+    rng = random.Random(6)
+    rows = [(0, prose(rng, 30, lang), lang) for lang in ("aa", "bb") for _ in range(150)]
+    first_drawn = tuple(frame(spark, rows).orderBy(F.xxhash64("text")).first())
+    once, often = (
+        fit_language_identifier(frame(spark, rows + [first_drawn] * n).repartition(3), per_language=20, steps=3)
+        for n in (0, 5000)
+    )
+    assert all(np.array_equal(a, b) for a, b in zip(once.network, often.network))
 
 
 def test_languages_with_equal_letters_are_told_apart_by_their_order(spark, identifier):

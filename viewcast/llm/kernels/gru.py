@@ -1,6 +1,6 @@
-"""A bidirectional gated recurrent network (Cho et al., 2014) that labels every byte of a batch of windows.
+"""A bidirectional gated recurrent network (Cho et al., 2014) that labels every byte of a sequence.
 
-Windows are the columns of an integer matrix of bytes, filled up at the end with ``PAD``.
+The symbol ``BOUNDARY`` sets the state to zero, so texts that it separates are read as if each stood alone.
 """
 
 from collections.abc import Iterator
@@ -8,7 +8,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-PAD = 256
+BOUNDARY = 256
+LANES = 1000
+LEAST_LANE_BYTES = 256
+LEG_BYTES = 32
 DIRECTIONS = slice(None), slice(None, None, -1)
 
 
@@ -22,35 +25,40 @@ class Network(NamedTuple):
 
 
 def new_network(n_labels: int, units: int, random: np.random.Generator) -> Network:
-    inputs = random.normal(0, 0.3, (2, 3, PAD + 1, units))
-    # Padding shuts the update gate, so it neither changes a state nor receives a gradient.
-    inputs[:, 0, PAD] = -1000
+    inputs = random.normal(0, 0.3, (2, 3, BOUNDARY + 1, units))
+    # A boundary opens the update gate, shuts the reset gate and offers a candidate of zero.
+    inputs[:, :, BOUNDARY] = [[1000], [-1000], [0]]
     recurrent = random.normal(0, 0.5 / units**0.5, (2, 3, units, units))
     outputs = random.normal(0, 1 / units**0.5, (2, n_labels, units))
     return Network(*(part.astype(np.float32) for part in (inputs, recurrent, outputs, np.zeros((n_labels, 1)))))
 
 
-def label_probabilities(network: Network, windows: np.ndarray) -> np.ndarray:
-    """Probabilities by position, label and window; all 0 at padding."""
-    logits = np.tile(network.bias, (len(windows), 1, windows.shape[1]))
-    for side, order in enumerate(DIRECTIONS):
-        for at_position, (state, _, _) in zip(logits[order], _steps(network, side, windows[order])):
-            at_position += network.outputs[side] @ state.T
-    return _softmax(logits, windows)
+def label_probabilities(network: Network, symbols: np.ndarray, tolerance: float) -> np.ndarray:
+    """Probabilities by label and position, with both states carried through the whole sequence; 0 at boundaries."""
+    length = max(-(-len(symbols) // LANES), LEAST_LANE_BYTES)
+    lanes = np.pad(symbols, (0, -len(symbols) % length), constant_values=BOUNDARY).reshape(-1, length).T.copy()
+    logits = _carried_logits(network, 0, lanes, tolerance)
+    logits += _carried_logits(network, 1, lanes[::-1, ::-1], tolerance)[::-1, :, ::-1]
+    logits += network.bias
+    return _softmax(logits, lanes).transpose(1, 2, 0).reshape(len(network.bias), -1)[:, : len(symbols)]
 
 
 def gradients(network: Network, windows: np.ndarray, labels: np.ndarray) -> Network:
-    """Of the mean cross-entropy of all positions against their window's label, by backpropagation through time."""
+    """Of the mean cross-entropy of all bytes against their labels, by backpropagation through time.
+
+    Both matrices have a row for each position and a column for each window.
+    """
+    blank = np.zeros((windows.shape[1], network.recurrent.shape[-1]), network.recurrent.dtype)
     traces = [
-        [np.stack(part) for part in zip(*_steps(network, side, windows[order]))]
+        [np.stack(part) for part in zip(*_steps(network, side, windows[order], blank))]
         for side, order in enumerate(DIRECTIONS)
     ]
     logits = network.bias + sum(
         network.outputs[side] @ traces[side][0][order].swapaxes(1, 2) for side, order in enumerate(DIRECTIONS)
     )
     errors = _softmax(logits, windows)
-    errors[:, labels, np.arange(len(labels))] -= windows != PAD
-    errors /= np.count_nonzero(windows != PAD)
+    errors -= (labels[:, None] == np.arange(len(network.bias))[:, None]) & (windows != BOUNDARY)[:, None]
+    errors /= np.count_nonzero(windows != BOUNDARY)
 
     found = Network(*map(np.zeros_like, network))
     found.bias[:, 0] = errors.sum(axis=(0, 2))
@@ -71,6 +79,7 @@ def train(network: Network, batches: Iterator[tuple[np.ndarray, np.ndarray]], st
     means, squares = ([np.zeros_like(part) for part in network] for _ in range(2))
     for step, (windows, labels) in zip(range(1, steps + 1), batches):
         found = gradients(network, windows, labels)
+        found.inputs[:, :, BOUNDARY] = 0
         excess = max(np.sqrt(sum(np.square(part).sum() for part in found)), 1)
         pace = rate * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for weights, gradient, mean, square in zip(network, found, means, squares):
@@ -79,13 +88,40 @@ def train(network: Network, batches: Iterator[tuple[np.ndarray, np.ndarray]], st
             weights -= pace * mean / (np.sqrt(square) + 1e-8)
 
 
-def _steps(network: Network, side: int, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _carried_logits(network: Network, side: int, lanes: np.ndarray, tolerance: float) -> np.ndarray:
+    """One direction's share of the logits by position, label and lane. The ``lanes`` are a sequence cut into columns.
+
+    A step on one byte would cost nearly as much as one on a hundred, so the lanes are read side by side, from a zero
+    state. Each is then read again from the state in which the one before it ended, but only until it is within
+    ``tolerance`` of its earlier reading. If it gets to its end first, the next is read once more.
+    """
+    (length, n_lanes), outputs = lanes.shape, network.outputs[side]
+    legs = [slice(start, start + LEG_BYTES) for start in range(0, length, LEG_BYTES)]
+    logits = np.empty((length, len(outputs), n_lanes), outputs.dtype)
+    reached = np.full((len(legs), n_lanes, outputs.shape[1]), np.inf, outputs.dtype)
+    stale, state = np.arange(n_lanes), np.zeros_like(reached[0])
+    while len(stale):
+        for leg, earlier in zip(legs, reached):
+            chosen = stale if len(stale) < n_lanes else slice(None)
+            steps = _steps(network, side, lanes[leg, chosen], state)
+            for at_position, (state, _, _) in zip(logits[leg], steps):
+                at_position[:, chosen] = outputs @ state.T
+            differs = (np.abs(state - earlier[stale]) > tolerance).any(axis=1)
+            earlier[stale] = state
+            stale, state = stale[differs], state[differs]
+            if not len(stale):
+                break
+        has_next = stale + 1 < n_lanes
+        stale, state = stale[has_next] + 1, state[has_next]
+    return logits
+
+
+def _steps(network: Network, side: int, windows: np.ndarray, state: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """At each position: the new state, the three gates, and the old state's term in the candidate before its reset.
 
     The two sigmoid gates are computed as (1 + tanh) / 2.
     """
     inputs, recurrent = network.inputs[side], network.recurrent[side]
-    state = np.zeros((windows.shape[1], recurrent.shape[-1]), recurrent.dtype)
     for symbols in windows:
         gates, carried = inputs.take(symbols, axis=1), state @ recurrent
         sigmoids, (update, reset, candidate) = gates[:2], gates
@@ -122,5 +158,5 @@ def _through_time(
 def _softmax(logits: np.ndarray, windows: np.ndarray) -> np.ndarray:
     logits -= logits.max(axis=1, keepdims=True)
     np.exp(logits, out=logits)
-    logits *= (windows != PAD)[:, None] / logits.sum(axis=1, keepdims=True)
+    logits *= (windows != BOUNDARY)[:, None] / logits.sum(axis=1, keepdims=True)
     return logits

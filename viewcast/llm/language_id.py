@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,16 +9,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewcast.llm.batches import with_fields
-from viewcast.llm.kernels.gru import PAD, Network, label_probabilities, new_network, train
+from viewcast.llm.batches import pieces, with_fields
+from viewcast.llm.kernels.gru import BOUNDARY, Network, label_probabilities, new_network, train
 from viewcast.llm.kernels.label_runs import majority_runs
 from viewcast.llm.kernels.words import utf8_bytes
 from viewcast.llm.salting import Salting
 from viewcast.sources.workspace import materialize
 
 UNDETERMINED = "und"
-WINDOW_BYTES = 64
-WINDOWS_AT_ONCE = 1024
+PROBABILITIES_AT_ONCE = 8_000_000
 TRAINING_WINDOWS = 48
 LEARNING_RATE = 0.03
 SPANS = "lang_spans array<struct<lang: string, start: long, end: long, share: double>>"
@@ -38,40 +36,40 @@ def fit_language_identifier(
     excerpt_chars: int = 512,
     units: int = 16,
     steps: int = 300,
+    window_bytes: int = 80,
 ) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang``. Rows with a null ``lang`` or without a letter teach nothing.
 
-    The sample is bounded: ``per_language`` documents of each language, ``max_excerpts`` in all, and of each an excerpt
-    of ``excerpt_chars`` from anywhere in it. It is drawn by a hash of the text, so neither row order nor partitioning
-    matters, and repeated texts count once. Languages weigh alike. Raise ``units`` and ``steps`` for many languages.
-    Without any example the identifier knows no language.
+    The sample is bounded: ``per_language`` distinct texts of each language, ``max_excerpts`` in all, and of each an
+    excerpt of ``excerpt_chars`` from anywhere in it. It is drawn by a hash of the text, so neither row order nor
+    partitioning nor repeated texts change the model. Languages weigh alike. Raise ``units`` and ``steps`` for many
+    languages. Without any example the identifier knows no language.
+
+    Errors are propagated through ``window_bytes``. Half of these windows change from one excerpt to another, so that
+    the network learns to give up a language, which it must in a long text.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    drawn = labelled.select("lang", "text", (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw"))
-    # Only draws that have a chance are ranked, so a large language sends its task no more rows than a small one.
-    chance = ((2 * per_language + 50) / F.approx_count_distinct("draw")).alias("chance")
-    chances = materialize(drawn.groupBy("lang").agg(chance, F.count("*").alias("n_docs")), "language-sizes")
-    likely = Salting.from_sizes(chances, "lang", "n_docs").join(drawn, chances, "draw").where("draw <= chance")
+    drawn = labelled.select("lang", "text", F.xxhash64("text").alias("draw"))
+    chosen = drawn.join(F.broadcast(_least_draws(drawn, per_language).limit(max_excerpts)), ["lang", "draw"], "semi")
     start = 1 + F.pmod(F.hash("text"), F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1)))
-    excerpts = likely.select("lang", "draw", F.substring("text", start, F.lit(excerpt_chars)).alias("excerpt"))
-    ranked = excerpts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-    sample = ranked.where(F.col("rank") <= per_language).orderBy("rank", "lang").limit(max_excerpts)
-    examples = sorted(set(sample.select("lang", "excerpt").collect()))
+    excerpts = chosen.select("lang", F.substring("text", start, F.lit(excerpt_chars)).alias("excerpt"))
+    examples = sorted(excerpts.distinct().collect())
 
     languages, sizes = np.unique([example.lang for example in examples], return_counts=True)
     random = np.random.default_rng(0)
     network = new_network(len(languages), units, random)
     if examples:
-        batches = _training_batches(pa.array([example.excerpt for example in examples]), sizes, random)
+        batches = _training_batches(pa.array([example.excerpt for example in examples]), sizes, window_bytes, random)
         train(network, batches, steps, LEARNING_RATE)
     return LanguageIdentifier(tuple(languages.tolist()), network)
 
 
-def with_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+def with_language(docs: DataFrame, identifier: LanguageIdentifier, tolerance: float = 1e-3) -> DataFrame:
     """Add ``lang_pred``, its mean probability over all bytes of ``text`` as ``score``, and as ``lang_share`` the share
     of the bytes that are labelled with it, which is low in mixed texts.
 
-    A text of any length is read whole, in consecutive windows like those of the training. Ties go to the first
+    A text of any length is read whole, from end to end in both directions. The states are those of a pass byte by
+    byte to within about ``tolerance``, so the last digit of a score may depend on the batch. Ties go to the first
     language in code point order. A text that is null or has no letter is ``und`` with both figures 0, as is every text
     if the identifier knows no language. Rows are judged one by one, repeated ones too; columns with the three names
     are replaced; an empty table stays empty.
@@ -82,7 +80,7 @@ def with_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
         best, figures = np.full(len(texts), -1), np.zeros((2, len(texts)))
         legible = _with_letters(texts)
         if identifier.languages and len(legible):
-            pooled = _pooled(identifier.network, texts.take(legible))
+            pooled = np.vstack(list(_pooled(identifier.network, texts.take(legible), tolerance)))
             best[legible] = pooled[:, 0].argmax(axis=1)
             figures[:, legible] = pooled[np.arange(len(legible)), :, best[legible]].T.clip(0, 1).round(5)
         return {"lang_pred": names[best], "score": figures[0], "lang_share": figures[1]}
@@ -90,7 +88,9 @@ def with_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     return with_fields(docs, identify, "lang_pred string, score double, lang_share double", "text")
 
 
-def with_language_spans(docs: DataFrame, identifier: LanguageIdentifier, reach: int = 100) -> DataFrame:
+def with_language_spans(
+    docs: DataFrame, identifier: LanguageIdentifier, reach: int = 100, tolerance: float = 1e-3
+) -> DataFrame:
     """Add ``lang_spans``, which divides the whole ``text`` into runs of one ``lang`` from ``start`` to ``end``.
 
     Offsets count code points and the end is exclusive. A character has the label of its first byte, and belongs to
@@ -104,61 +104,64 @@ def with_language_spans(docs: DataFrame, identifier: LanguageIdentifier, reach:
     def divide(texts: pa.Array) -> dict:
         spans, legible = [[] for _ in range(len(texts))], _with_letters(texts)
         if identifier.languages and len(legible):
-            for index, labels in zip(legible, _character_labels(identifier.network, texts.take(legible))):
+            for index, labels in zip(legible, _character_labels(identifier.network, texts.take(legible), tolerance)):
                 spans[index] = [(identifier.languages[label], *run) for label, *run in majority_runs(labels, reach)]
         return {"lang_spans": spans}
 
     return with_fields(docs, divide, SPANS, "text")
 
 
+def _least_draws(drawn: DataFrame, per_language: int) -> DataFrame:
+    """The least distinct draws of each language, the languages taking turns. Copies are merged on the map side."""
+    draws = materialize(drawn.select("lang", "draw").distinct(), "language-draws")
+    sizes = materialize(draws.groupBy("lang").count(), "language-sizes")
+    # Only draws that have a chance are ranked, so a large language sends its task no more rows than a small one.
+    has_chance = (F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= 2 * per_language + 50
+    likely = Salting.from_sizes(sizes, "lang", "count").join(draws, sizes, "draw").where(has_chance)
+    ranked = likely.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    return ranked.where(F.col("rank") <= per_language).orderBy("rank", "lang")
+
+
 def _with_letters(texts: pa.Array) -> np.ndarray:
     return np.flatnonzero(pc.match_substring_regex(texts, r"\p{L}").fill_null(False))
 
 
-def _pooled(network: Network, texts: pa.Array) -> np.ndarray:
-    """For each non-empty text, two rows by language: the mean probability, and the share of bytes that it wins."""
-    data, offsets = utf8_bytes(texts)
-    sums = np.zeros((len(texts), 2, len(network.bias)))
-    for owners, windows in _consecutive_windows(data, offsets):
-        probabilities = label_probabilities(network, windows)
-        wins = (probabilities == probabilities.max(axis=1, keepdims=True)) & (probabilities > 0)
-        np.add.at(sums, owners, np.stack([probabilities.sum(axis=0).T, wins.sum(axis=0).T], axis=1))
-    return sums / np.diff(offsets)[:, None, None]
+def _labelled(network: Network, texts: pa.Array, tolerance: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """For some texts at a time: their bytes, each text closed by a boundary, its start, and the probabilities."""
+    for piece in pieces(texts, PROBABILITIES_AT_ONCE // len(network.bias)):
+        data, offsets = utf8_bytes(piece)
+        symbols = np.insert(data.astype(np.uint16), offsets[1:], BOUNDARY)
+        yield symbols, offsets[:-1] + np.arange(len(piece)), label_probabilities(network, symbols, tolerance)
 
 
-def _character_labels(network: Network, texts: pa.Array) -> list[np.ndarray]:
-    """For each non-empty text, the likeliest language at the first byte of every character."""
-    data, offsets = utf8_bytes(texts)
-    by_byte = [
-        label_probabilities(network, windows).argmax(axis=1).T[windows.T != PAD].astype(np.uint16)
-        for _, windows in _consecutive_windows(data, offsets)
-    ]
-    labels, begins_character = np.concatenate(by_byte), data & 0xC0 != 0x80
-    return [labels[start:end][begins_character[start:end]] for start, end in pairwise(offsets)]
+def _pooled(network: Network, texts: pa.Array, tolerance: float) -> Iterator[np.ndarray]:
+    """For each non-empty text, two rows by language: the mean probability, and the share of bytes that it wins."""
+    for symbols, starts, probabilities in _labelled(network, texts, tolerance):
+        wins = (probabilities == probabilities.max(axis=0)) & (symbols != BOUNDARY)
+        sums = [np.add.reduceat(part, starts, axis=1, dtype=np.float32).T for part in (probabilities, wins)]
+        yield np.stack(sums, axis=1) / (np.diff(starts, append=len(symbols)) - 1)[:, None, None]
 
 
-def _consecutive_windows(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All bytes of all texts, a bounded number of windows at a time, with the index of each window's text."""
-    counts = -(-np.diff(offsets) // WINDOW_BYTES)
-    owners = np.repeat(np.arange(len(counts)), counts)
-    starts = offsets[owners] + WINDOW_BYTES * (np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners])
-    for first in range(0, len(owners), WINDOWS_AT_ONCE):
-        part = slice(first, first + WINDOWS_AT_ONCE)
-        yield owners[part], _windows(data, starts[part], offsets[owners[part] + 1])
+def _character_labels(network: Network, texts: pa.Array, tolerance: float) -> Iterator[np.ndarray]:
+    """For each non-empty text, the likeliest language at the first byte of every character."""
+    for symbols, starts, probabilities in _labelled(network, texts, tolerance):
+        begins_character = (symbols & 0xC0 != 0x80) & (symbols != BOUNDARY)
+        labels = probabilities.argmax(axis=0)[begins_character]
+        yield from np.split(labels, np.cumsum(begins_character)[starts[1:] - 1])
 
 
 def _training_batches(
-    excerpts: pa.Array, sizes: np.ndarray, random: np.random.Generator
+    excerpts: pa.Array, sizes: np.ndarray, window_bytes: int, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Random windows with their labels, from excerpts that are ordered by label with ``sizes`` for each."""
+    """Random windows with the label of each byte, from excerpts that are ordered by label with ``sizes`` for each."""
     data, offsets = utf8_bytes(excerpts)
+    places = np.arange(window_bytes)[:, None]
     while True:
-        labels = random.integers(len(sizes), size=TRAINING_WINDOWS)
+        labels = random.integers(len(sizes), size=2 * TRAINING_WINDOWS)
         chosen = (np.cumsum(sizes) - sizes)[labels] + random.integers(sizes[labels])
         firsts, ends = offsets[chosen], offsets[chosen + 1]
-        yield _windows(data, random.integers(firsts, np.maximum(ends - WINDOW_BYTES, firsts) + 1), ends), labels
-
-
-def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    positions = starts + np.arange(WINDOW_BYTES)[:, None]
-    return np.where(positions < ends, data.take(positions, mode="clip"), np.int64(PAD))
+        starts = random.integers(firsts, np.maximum(ends - window_bytes, firsts) + 1)
+        sources = 2 * np.arange(TRAINING_WINDOWS) + (places >= random.integers(2 * window_bytes, size=TRAINING_WINDOWS))
+        positions = starts[sources] + places
+        windows = np.where(positions < ends[sources], data.take(positions, mode="clip"), np.int64(BOUNDARY))
+        yield windows, labels[sources]
