@@ -125,7 +125,7 @@ def test_links_that_no_star_shows_are_found_without_pairing_everyone(spark, monk
     result = sorted(minhash_dedup.near_duplicates(frame(spark, rows), 3, 85, chunk_shingles=1000).collect())
     assert result == brute_force(rows, 3, 85) and not result[-1].kept
     around_centre, across_chunks = tile_sizes
-    assert sum(around_centre) < 1.5 * len(rows) and sorted(across_chunks) == [2, 3]
+    assert sum(around_centre) < 1.5 * len(rows) and across_chunks == [3]
 
 
 @pytest.mark.parametrize(("width", "percent"), [(3, 85), (5, 80)])

@@ -133,7 +133,7 @@ def _chunk_pairs(entries: DataFrame, chunk_weight: int) -> DataFrame:
     """A tile for any two chunks of a group between which a new link is possible.
 
     A chunk holds one ``kind`` of documents, with a bit for lying in the main component and one for being the larger.
-    Two kinds need to meet only if they have no bit in common.
+    Two kinds need to meet only if they have no bit in common. A tile also compares each of its chunks with itself.
     """
     mains = stored(_costs(entries, chunk_weight).where("n_chunks > 0").select("group", "main"), "minhash-mains")
     kinds = entries.join(mains, "group").selectExpr("group", *ENTRY, "int(component = main) + 2 * int(is_larger) kind")
@@ -147,4 +147,4 @@ def _chunk_pairs(entries: DataFrame, chunk_weight: int) -> DataFrame:
         "explode(sequence(other_kind, 4 * n_others - 1, 4)) AS other",
     )
     tile = "xxhash64(group, least(own, other), greatest(own, other)) AS tile"
-    return meetings.selectExpr(tile, "doc_id", "component", "false AS leads")
+    return meetings.where("own != other").selectExpr(tile, "doc_id", "component", "false AS leads")

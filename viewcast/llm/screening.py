@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from viewcast.operators.grouping import group
 
 KEYS_PER_WORD = 3
-BITS_PER_KEY = 4
-# 32 MB, which turn away 99 of 100 other rows up to 20 million keys, and still half of them at 120 million.
+# The low 24 bits of a key's hash choose four bits of a word, and the others choose the word.
+BIT_SHIFTS = range(0, 24, 6)
+# 32 MB, which turn away 99 of 100 other rows up to 18 million keys, and still half of them at 120 million.
 MOST_WORDS = 1 << 22
 
 
@@ -20,14 +21,15 @@ def may_be_among(table: DataFrame, key: str) -> Column:
     the rows that pass, so results are exact at any size; more keys only let more rows through. It is never null.
     """
     n_words = min(table.count() // KEYS_PER_WORD + 1, MOST_WORDS)
-    place = f"int(pmod(xxhash64({key}) >> {6 * BITS_PER_KEY}, {n_words}))"
-    bits = " | ".join(f"shiftleft(1L, int((xxhash64({key}) >> {6 * at}) & 63))" for at in range(BITS_PER_KEY))
-    marks = table.selectExpr(f"{place} AS place", f"{bits} AS bits")
-    filled, words = group(marks, ["place"], "bit_or(bits) AS word").toArrow(), np.zeros(n_words, np.int64)
+    bits = " | ".join(f"shiftleft(1L, int((hash >> {shift}) & 63))" for shift in BIT_SHIFTS)
+    marks = table.selectExpr(f"xxhash64({key}) AS hash", f"pmod(hash >> {BIT_SHIFTS.stop}, {n_words}) AS place")
+    filled, words = group(marks, ["place"], f"bit_or({bits}) AS word").toArrow(), np.zeros(n_words, np.int64)
     words[filled["place"].to_numpy()] = filled["word"].to_numpy()
     shared = table.sparkSession.sparkContext.broadcast(words)
 
-    def filter_words(places: pa.Array) -> pa.Array:
-        return pa.array(shared.value.take(places.to_numpy()))
+    def passes_filter(keys: pa.Array) -> pa.Array:
+        hashes = keys.to_numpy()
+        found = shared.value[(hashes >> BIT_SHIFTS.stop) % n_words]
+        return pa.array(np.all([found >> (hashes >> shift & 63) & 1 for shift in BIT_SHIFTS], axis=0))
 
-    return F.arrow_udf(filter_words, "long")(F.expr(place)).bitwiseAND(F.expr(bits)) == F.expr(bits)
+    return F.arrow_udf(passes_filter, "boolean")(F.xxhash64(key))
