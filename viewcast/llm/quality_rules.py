@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewcast.llm.robust_covariance import chi_square_quantile, fit_robust_estimates, squared_distance
-from viewcast.llm.salting import Salting
+from viewcast.llm.robust_covariance import chi_square_quantile, fit_robust_estimates, shrunk_estimates, squared_distance
 from viewcast.llm.text_statistics import COUNTS, with_text_statistics
 from viewcast.sources.workspace import materialize
 
@@ -32,24 +31,26 @@ def judge_quality(
     max_repeat_percent: int = 50,
     support: float = 0.75,
     confidence: float = 0.9999,
-    min_group: int = 50,
+    half_weight_rows: float = 20,
 ) -> DataFrame:
-    """For each row: ``doc_id``, the counts of its whole ``text``, ``base_failed``, ``distance`` and ``kept``.
+    """For each row: ``doc_id``, the counts of its whole ``text``, ``base_failed``, ``distance``, ``weight``, ``kept``.
 
     ``base_failed`` marks a text of fewer than ``min_words``, or with more than ``max_repeat_percent`` of its words in
     repeated runs of three. All other texts make up the minimum-covariance-determinant estimate of the ``STATISTICS``
     of their group, which rests on the ``support`` share of it and so is not misled by the junk in the rest. A text
     is ``kept`` if its Mahalanobis ``distance`` lies within the ``confidence`` quantile of a normal group.
 
-    A group of fewer than ``min_group`` such texts has no estimate. Its texts are measured against the group that
-    omits the last of ``by``, and so on up to the whole corpus; if even that is too small they are kept, with a null
-    distance. Null is a language and a source like any other. A null or blank text counts 0 and fails the base rule.
-    Repeated rows each count and are each returned, and texts at equal distance get equal verdicts. Other columns are
-    ignored; an empty table gives an empty result.
+    One rule serves groups of every size. An estimate is shrunk towards that of the group which omits the last of
+    ``by``, and so on up to the whole corpus. The ``weight`` of the group's own estimate rises smoothly with its texts,
+    and is one half at ``half_weight_rows``.
+
+    Null is a language and a source like any other. A null or blank text counts 0 and fails the base rule; a text that
+    fails it has no distance. Repeated rows each count and are each returned, and texts at equal distance get equal
+    verdicts. Other columns are ignored; an empty table gives an empty result.
     """
     if not 0.5 <= support < 1:
         raise ValueError(f"support must be at least 0.5 and below 1, not {support}")
-    levels = [F.to_json(F.struct(F.lit(depth), *by[:depth])) for depth in range(len(by), -1, -1)]
+    levels = [F.to_json(F.struct(F.lit(depth), *by[:depth])) for depth in range(len(by) + 1)]
     counted = with_text_statistics(docs.select("doc_id", "text", F.array(*levels).alias("groups"))).drop("text")
     is_short = F.col("n_words") < max(min_words, 1)
     is_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
@@ -58,15 +59,11 @@ def judge_quality(
     counted = materialize(counted, "quality-statistics")
 
     points = counted.where("NOT base_failed").select("doc_id", F.explode("groups").alias("group"), "point")
-    estimates = fit_robust_estimates(points, list(STATISTICS.values()), support, min_group, spread_by="doc_id")
-    choices = counted.select("groups").distinct().select("groups", F.posexplode("groups").alias("level", "group"))
-    choices = materialize(choices, "quality-choices")
-    offered = Salting.from_sizes(choices.groupBy("group").count(), "group", "count").join(choices, estimates, "groups")
-    narrowest = F.min_by(F.struct("centre", "whitener"), "level").alias("estimate")
-    chosen = offered.groupBy("groups").agg(narrowest).select("groups", "estimate.*")
+    estimates = fit_robust_estimates(points, list(STATISTICS.values()), support, spread_by="doc_id")
+    estimates = shrunk_estimates(counted.select("groups").distinct(), estimates, half_weight_rows)
 
-    measured = counted.join(materialize(chosen, "quality-estimates"), "groups", "left")
+    measured = counted.join(materialize(estimates, "quality-estimates"), "groups", "left")
     distance = F.sqrt(squared_distance(len(STATISTICS)))
-    measured = measured.select("doc_id", *COUNTS, "base_failed", distance.alias("distance"))
-    is_usual = F.coalesce(F.col("distance") <= chi_square_quantile(confidence, len(STATISTICS)) ** 0.5, F.lit(True))
+    measured = measured.select("doc_id", *COUNTS, "base_failed", distance.alias("distance"), "weight")
+    is_usual = F.col("distance") <= chi_square_quantile(confidence, len(STATISTICS)) ** 0.5
     return measured.withColumn("kept", ~F.col("base_failed") & is_usual)

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from viewcast.llm.batches import with_fields
 from viewcast.llm.salting import Salting
+from viewcast.operators.grouping import group
 from viewcast.sources.workspace import materialize
 
-ESTIMATE = "centre array<double>, whitener array<double>, log_det double, log_cut double"
-# Shells of distance are 0.1% thick at the last step's cut, and a quarter of their distance from it further away.
-SHELL = "int(round(4 * asinh((log_distance - log_cut) / 0.004)))"
+ESTIMATE = "centre array<double>, whitener array<double>"
+# Rows in the same sixteenth of ln(1 + squared distance) count as equally near. Their distances agree within some 3%.
+SHELLS_PER_LOG_UNIT = 16
 NORMAL_QUARTILE_RANGE = 1.349
 
 
@@ -40,14 +41,9 @@ def squared_distance(dimension: int) -> Column:
 
 
 def fit_robust_estimates(
-    points: DataFrame,
-    floors: Sequence[float],
-    support: float,
-    min_rows: int,
-    tolerance: float = 0.01,
-    spread_by: str = "point",
+    points: DataFrame, floors: Sequence[float], support: float, tolerance: float = 0.01, spread_by: str = "point"
 ) -> DataFrame:
-    """``group``, ``centre`` and ``whitener`` for each ``group`` that has ``min_rows`` arrays ``point``.
+    """``group``, ``n_rows``, ``centre`` and ``whitener`` for each ``group`` of arrays ``point``, however small.
 
     The whitener is the lower triangle, row by row, of the inverse Cholesky factor of the covariance. ``support`` is the
     share of rows that an estimate rests on, and ``floors`` are the least standard deviations of the coordinates. A
@@ -60,33 +56,54 @@ def fit_robust_estimates(
     dimension = len(floors)
     terms = ["1d", *(f"point[{k}]" for k in range(dimension))]
     products = [f"sum({terms[row]} * {terms[column]})" for row, column in zip(*np.tril_indices(dimension + 1))]
-    sums = F.expr(f"array(avg(log_distance), {', '.join(products)})")
+    shell = F.floor(SHELLS_PER_LOG_UNIT * F.log1p(squared_distance(dimension)))
 
     def concentrate(groups: pa.Array) -> dict:
         estimates = [_estimate(np.array(shells), np.array(floors), support) for shells in groups.to_pylist()]
-        return dict(zip(("centre", "whitener", "log_det", "log_cut"), zip(*estimates)))
+        return dict(zip(("centre", "whitener", "log_det"), zip(*estimates)))
 
-    moving = materialize(_first_estimates(points, floors, min_rows), "covariance-start")
+    moving = materialize(_first_estimates(points, floors), "covariance-start")
     by_group, settled = Salting.from_sizes(moving, "group", "n_rows"), [moving.limit(0)]
-    log_distance = F.log(squared_distance(dimension) + 1e-12)
+    keys = ["group", "n_rows", "previous"]
     while not moving.isEmpty():
-        measured = by_group.join(points, moving, spread_by).withColumn("log_distance", log_distance)
-        shells = measured.groupBy("group", F.col("log_det").alias("previous"), F.expr(SHELL)).agg(sums.alias("sums"))
-        groups = shells.groupBy("group", "previous").agg(F.sort_array(F.collect_list("sums")).alias("shells"))
-        stepped = materialize(with_fields(groups, concentrate, ESTIMATE, "shells").drop("shells"), "covariance-step")
+        measured = by_group.join(points, moving, spread_by).withColumns({"shell": shell, "previous": F.col("log_det")})
+        shells = group(measured, [*keys, "shell"], f"array({', '.join(products)}) AS sums")
+        groups = group(shells, keys, "sort_array(collect_list((shell, sums))).sums AS shells")
+        stepped = with_fields(groups, concentrate, f"{ESTIMATE}, log_det double", "shells").drop("shells")
+        stepped = materialize(stepped, "covariance-step")
         improved = F.col("log_det") < F.col("previous") - tolerance
-        moving = stepped.where(improved).drop("previous")
+        moving = stepped.where(improved)
         settled.append(stepped.where(~improved))
-    estimates = reduce(DataFrame.union, (part.select("group", "centre", "whitener") for part in settled))
+    estimates = reduce(DataFrame.union, (part.select("group", "n_rows", "centre", "whitener") for part in settled))
     return materialize(estimates, "covariance-estimates")
 
 
-def _first_estimates(points: DataFrame, floors: Sequence[float], min_rows: int) -> DataFrame:
+def shrunk_estimates(lineages: DataFrame, estimates: DataFrame, half_weight_rows: float) -> DataFrame:
+    """``groups``, ``centre``, ``whitener`` and ``weight`` for distinct arrays of nested ``groups``, widest first.
+
+    A group's centre and covariance are the mean of its own and its parent's, which is shrunk in the same way. With n
+    rows its own have the ``weight`` n² / (n² + ``half_weight_rows``²). The squares keep a handful of outliers from
+    excusing themselves. The widest group has the weight 1, and one without an estimate 0.
+    """
+
+    def shrink(chains: pa.Array) -> dict:
+        blends = [_blend(chain, half_weight_rows) for chain in chains.to_pylist()]
+        return dict(zip(("centre", "whitener", "weight"), zip(*blends)))
+
+    levels = materialize(lineages.selectExpr("groups", "posexplode(groups) AS (level, group)"), "covariance-levels")
+    found = Salting.from_sizes(levels.groupBy("group").count(), "group", "count").join(levels, estimates, "groups")
+    chains = group(found, ["groups"], "sort_array(collect_list((level, n_rows, centre, whitener))) AS chain")
+    return with_fields(chains, shrink, f"{ESTIMATE}, weight double", "chain").selectExpr(
+        "groups", "centre", "whitener", "IF(size(chain) = size(groups), weight, 0) AS weight"
+    )
+
+
+def _first_estimates(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     """Rounded to half a floor, a coordinate has few values, so its exact quartiles come from a small histogram."""
     axes = range(len(floors))
     rounded = (F.rint(F.col("point")[k] / (floors[k] / 2)) * (floors[k] / 2) for k in axes)
     quartiles = [F.percentile(value, [0.25, 0.5, 0.75]).alias(f"q{k}") for k, value in enumerate(rounded)]
-    groups = points.groupBy("group").agg(F.count("*").alias("n_rows"), *quartiles).where(F.col("n_rows") >= min_rows)
+    groups = points.groupBy("group").agg(F.count("*").alias("n_rows"), *quartiles)
     scales = [f"1 / hypot((q{k}[2] - q{k}[0]) / {NORMAL_QUARTILE_RANGE}, {floors[k]})" for k in axes]
     return groups.selectExpr(
         "group",
@@ -94,24 +111,40 @@ def _first_estimates(points: DataFrame, floors: Sequence[float], min_rows: int)
         f"array({', '.join(f'q{k}[1]' for k in axes)}) AS centre",
         f"array({', '.join(scales[row] if k == row else '0d' for row in axes for k in range(row + 1))}) AS whitener",
         "double('infinity') AS log_det",
-        f"ln({len(floors)}) AS log_cut",
     )
 
 
-def _estimate(shells: np.ndarray, floors: np.ndarray, support: float) -> tuple[np.ndarray, np.ndarray, float, float]:
+def _estimate(shells: np.ndarray, floors: np.ndarray, support: float) -> tuple[np.ndarray, np.ndarray, float]:
     """The estimate from the innermost shells. The one in which the cut falls counts in proportion."""
-    dimension = len(floors)
-    log_distances, counts = shells[:, 0], shells[:, 1]
-    wanted = math.ceil(support * counts.sum())
+    dimension, counts = len(floors), shells[:, 0]
+    wanted = support * counts.sum()
     weights = np.clip((wanted - (np.cumsum(counts) - counts)) / counts, 0, 1)
-    moments = np.zeros((dimension + 1, dimension + 1))
-    moments[np.tril_indices(dimension + 1)] = weights @ shells[:, 1:] / wanted
+    moments = _triangular(weights @ shells / wanted)
     moments += np.tril(moments, -1).T
     centre = moments[0, 1:]
     scatter = _consistency_factor(support, dimension) * (moments[1:, 1:] - np.outer(centre, centre))
-    root = np.linalg.cholesky(scatter + np.diag(floors**2))
-    whitener = np.linalg.inv(root)[np.tril_indices(dimension)]
-    return centre, whitener, 2 * np.log(np.diag(root)).sum(), log_distances[weights > 0][-1]
+    covariance = scatter + np.diag(floors**2)
+    return centre, _whitener(covariance), np.linalg.slogdet(covariance).logabsdet
+
+
+def _blend(chain: list[dict], half_weight_rows: float) -> tuple[np.ndarray, np.ndarray, float]:
+    centre = covariance = 0
+    for own in chain:
+        weight = 1 / (1 + (half_weight_rows / own["n_rows"]) ** 2) if own["level"] else 1.0
+        root = np.linalg.inv(_triangular(own["whitener"]))
+        centre = weight * np.array(own["centre"]) + (1 - weight) * centre
+        covariance = weight * (root @ root.T) + (1 - weight) * covariance
+    return centre, _whitener(covariance), weight
+
+
+def _whitener(covariance: np.ndarray) -> np.ndarray:
+    return np.linalg.inv(np.linalg.cholesky(covariance))[np.tril_indices(len(covariance))]
+
+
+def _triangular(entries: Sequence[float]) -> np.ndarray:
+    matrix = np.zeros((math.isqrt(2 * len(entries)),) * 2)
+    matrix[np.tril_indices(len(matrix))] = entries
+    return matrix
 
 
 def _consistency_factor(support: float, dimension: int) -> float:
