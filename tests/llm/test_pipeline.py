@@ -9,6 +9,7 @@ from tests.faults import settings
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashing_columns, write_tables
 from tests.plan_log import NEVER, recorded_plans, recorded_writes, shuffles_of
 from viewcast.llm import bpe, queries
+from viewcast.llm.scratch import BATCH_SETTING
 from viewcast.llm.tables import read_corpus_table
 from viewcast.sources.workspace import materialize
 
@@ -83,6 +84,7 @@ def test_redaction_adds_no_column(spark):
 
 @pytest.mark.parametrize("query", NATIVE + OTHERS)
 def test_empty_tables_and_the_plans_of_all_steps(spark, tmp_path, query):
+    spark.conf.unset(BATCH_SETTING)
     before = spark.conf.getAll
     with recorded_plans() as plans:
         assert query(spark, write_tables(tmp_path)).collect() == []

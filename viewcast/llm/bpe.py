@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from viewcast.llm.batches import list_array, with_fields
 from viewcast.llm.kernels.byte_pairs import Vocabulary
+from viewcast.sources.workspace import materialize
 
 
 def load_vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None) -> Vocabulary:
@@ -40,6 +41,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, task_bytes: int = 65_536) ->
     is_long = F.coalesce(F.octet_length("text"), F.lit(0)) > task_bytes
     docs = docs.drop("ids")
     long_rows = docs.where(is_long).select(F.sha2("text", 256).alias("digest"), F.struct("*").alias("row"))
+    long_rows = materialize(long_rows, "long-texts")
     parts = with_fields(long_rows, halve, "parts array<string>", "row.text")
     parts = parts.select("digest", F.posexplode_outer("parts").alias("position", "part")).distinct()
     parts = with_fields(parts, encode_texts, "ids array<int>", "part")

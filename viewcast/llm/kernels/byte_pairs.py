@@ -76,9 +76,9 @@ class Vocabulary:
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of each list. Null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
-        flat = ids.values.fill_null(-1).to_numpy()
+        flat, ends = ids.flatten().fill_null(-1).to_numpy(), np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
         known = pa.array(flat, mask=(flat < 0) | (flat >= len(self.tokens)))
-        pieces = pa.ListArray.from_arrays(ids.offsets, self.tokens.take(known).fill_null(b""))
+        pieces = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), self.tokens.take(known).fill_null(b""))
         return [data.decode(errors="replace") for data in pc.binary_join(pieces, b"").to_pylist()]
 
     def _encode_directly(self, text: str) -> np.ndarray:

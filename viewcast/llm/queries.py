@@ -13,6 +13,7 @@ from viewcast.llm.language_id import fit_language_identifier, with_language
 from viewcast.llm.minhash_dedup import near_duplicates
 from viewcast.llm.quality_classifier import fit_quality_classifier, with_quality_score
 from viewcast.llm.quality_rules import judge_quality
+from viewcast.llm.scratch import small_batches, stored
 from viewcast.llm.sharding import assign_shards
 from viewcast.llm.spelling import variant_groups, word_occurrences
 from viewcast.llm.tables import in_fold, read_corpus_table
@@ -33,12 +34,14 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with SHA-256 digests of its ids and of the text that they decode to."""
     vocabulary = bpe.load_vocabulary()
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    digests = bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+    with small_batches(spark):
+        return stored(digests, "token-digests")
 
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +51,8 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that are linked by sharing 85% of their three-word shingles."""
-    return near_duplicates(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, percent=85)
+    with small_batches(spark):
+        return near_duplicates(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, percent=85)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +103,7 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is long and varied enough, and usual for its language and source."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     judged = judge_quality(read_corpus_table(spark, data_dir, "documents"))
-    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance", "weight")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

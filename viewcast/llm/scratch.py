@@ -1,29 +1,30 @@
-"""Where a job of many steps keeps its files, and for how long."""
+"""Where a job of many steps keeps its files, and the settings that bound its disk and memory."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewcast.sources.workspace import materialize
 
 CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH = "4m"
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffles of each enclosed write when it ends, and not at some later garbage collection.
+def shuffles_released(spark: SparkSession) -> AbstractContextManager:
+    """Have Spark drop the shuffles of each enclosed write when it ends, and not at some later garbage collection."""
+    return _unless_set(spark, CLEANUP_SETTING, "true")
 
-    A session that has made this setting itself keeps its choice.
-    """
-    is_unset = spark.conf.get(CLEANUP_SETTING, None) is None
-    if is_unset:
-        spark.conf.set(CLEANUP_SETTING, True)
-    try:
-        yield
-    finally:
-        if is_unset:
-            spark.conf.unset(CLEANUP_SETTING)
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Limit the Arrow batches of the enclosed jobs to 4 MB. A task holds several for each Python step of its plan."""
+    return _unless_set(spark, BATCH_SETTING, SMALL_BATCH)
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """The same for the rest of the session, for a job that owns it and leaves the writing of its frames to others."""
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, SMALL_BATCH))
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
@@ -50,6 +51,19 @@ def written_files(spark: SparkSession, folder: str) -> dict[str, int]:
     return {name: size for name, size in sizes if name.startswith("part-") and size}
 
 
+@contextmanager
+def _unless_set(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """A session that has made the setting itself keeps its choice, and any other is left as it was found."""
+    is_unset = spark.conf.get(setting, None) is None
+    if is_unset:
+        spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(setting)
+
+
 def _located(spark: SparkSession, folder: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
