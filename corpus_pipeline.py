@@ -2,6 +2,9 @@
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return the
 columns they were given. Nulls, repeated rows, extra columns and empty tables are treated as each stage's operator says.
+
+The stages that hand texts to Python limit the session's Arrow batches to 4 MB, unless it has a limit of its own.
+``run`` lifts that limit again when it ends.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +14,20 @@ from viewcast.llm import bpe, cli, mixing, pii
 from viewcast.llm.minhash_dedup import drop_near_duplicates
 from viewcast.llm.quality_classifier import drop_low_quality, fit_quality_classifier
 from viewcast.llm.queries import SOURCE_WEIGHTS
+from viewcast.llm.scratch import keep_batches_small, small_batches
 from viewcast.llm.tables import read_corpus_table
 from viewcast.sources.workspace import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier rejects, which is fitted on those that have a label."""
+    keep_batches_small(spark)
     return drop_low_quality(docs, fit_quality_classifier(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that are linked by sharing 80% of their five-word shingles, keep the one with the least id."""
+    keep_batches_small(spark)
     return drop_near_duplicates(docs, shingle_words=5, percent=80)
 
 
@@ -38,6 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``lang``, ``source``, ``n_tokens`` and the token ``ids`` of every row."""
+    keep_batches_small(spark)
     encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), bpe.load_vocabulary())
     return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
@@ -54,8 +61,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    with small_batches(spark):
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
 
 
