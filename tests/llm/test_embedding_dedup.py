@@ -3,8 +3,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.corpus import frame, least_reachable, with_clashing_columns
+from tests.llm.corpus import frame, least_reachable, with_clashing_columns, write_tables
+from viewcast.llm import queries
 from viewcast.llm.embedding_dedup import near_duplicate_vectors
+from viewcast.llm.kernels import codes
 from viewcast.llm.kernels.lattice import ROOTS, LatticeHash, meet, nearest_points
 
 
@@ -19,6 +21,13 @@ def turned(rng, units, cosines):
     return cosines * units + np.sqrt(1 - cosines**2) * across
 
 
+def brute_force(vectors, labels):
+    units = unit(vectors.astype(float))
+    links = [(a, b) for a, b in np.argwhere(units @ units.T >= 0.93) if a != b and labels[a] == labels[b]]
+    degrees, least = Counter(a for a, _ in links), least_reachable(range(len(vectors)), links)
+    return [(n, degrees[n], least[n], least[n] == n) for n in sorted(least)]
+
+
 def test_decoding_finds_the_nearest_lattice_point():
     points = np.random.default_rng(0).normal(0, 5, (3000, 8))
     nearest = nearest_points(points)
@@ -45,13 +54,45 @@ def test_links_and_components_match_brute_force(spark, tile_size):
     crowd = turned(rng, np.tile(seeds[0], (100, 1)), rng.uniform(0.95, 1, (100, 1)))
     vectors = rng.permutation(np.vstack([seeds, around, crowd, [seeds[1]] * 30, crowd[:5]])).astype(np.float32)
     labels = (rng.random(len(vectors)) < 0.2).astype(int)
-    units = unit(vectors.astype(float))
-    links = [(a, b) for a, b in np.argwhere(units @ units.T >= 0.93) if a != b and labels[a] == labels[b]]
-    degrees, least = Counter(a for a, _ in links), least_reachable(range(len(vectors)), links)
-
     rows = frame(spark, list(zip(range(len(vectors)), vectors.tolist(), labels.tolist())), "embeddings")
     result = near_duplicate_vectors(rows, miss_rate=1e-5, tile_size=tile_size)
-    assert sorted(result.collect()) == [(n, degrees[n], least[n], least[n] == n) for n in sorted(least)]
+    assert sorted(result.collect()) == brute_force(vectors, labels)
+
+
+def test_the_query_finds_the_links_around_its_threshold_among_vectors_with_a_common_direction(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    seeds = unit(rng.normal(1, 1, (1500, 64)))
+    vectors = np.vstack([seeds, turned(rng, seeds, rng.uniform(0.915, 0.96, (1500, 1)))]).astype(np.float32)
+    labels = np.tile(rng.integers(2, size=1500), 2)
+    folder = write_tables(tmp_path, embeddings=list(zip(range(3000), vectors.tolist(), labels.tolist())))
+    result, expected = sorted(queries.embedding_near_duplicates(spark, folder).collect()), brute_force(vectors, labels)
+    assert all(found.n_links <= wanted[1] for found, wanted in zip(result, expected, strict=True))
+    assert sum(found != wanted for found, wanted in zip(result, expected)) <= 4 < 2000 < sum(row[1] for row in expected)
+
+
+@pytest.mark.parametrize(("threshold", "n_links"), [(0.5, 1), (np.nextafter(0.5, 1), 0)])
+def test_a_cosine_exactly_at_the_threshold_is_a_link(spark, threshold, n_links):
+    rows = frame(spark, [(1, [1.0, 0.0, 0.0, 0.0], 0), (2, [1.0] * 4, 0)], "embeddings")
+    assert [row.n_links for row in near_duplicate_vectors(rows, float(threshold)).collect()] == [n_links] * 2
+
+
+@pytest.mark.parametrize("dimension", [2, 64, 1500])
+def test_codes_never_decide_a_pair_wrongly(dimension):
+    rng = np.random.default_rng(4)
+    seeds = unit(rng.standard_t(3, (200, dimension)))
+    units = np.vstack([seeds, turned(rng, seeds, rng.uniform(0.9, 1, (200, 1)))])
+    everyone = np.ones(400, bool)
+    a, b, is_certain = codes.possible_links(codes.encoded(units), np.zeros(400), everyone, everyone, 0.93)
+    links = {(i, j) for i, j in np.argwhere(units @ units.T >= 0.93) if i != j}
+    assert set() < set(zip(a[is_certain], b[is_certain])) < links < set(zip(a, b))
+
+
+def test_a_common_direction_gets_finer_cells_of_about_the_same_size():
+    units = unit(np.random.default_rng(5).normal(1, 1, (2000, 64)))
+    hasher = LatticeHash.tuned(0.93, 10**6, 1024, 2, 1e-3, cosines=(units[1:] * units[:-1]).sum(axis=1))
+    homes = [hasher.cells(units, table)[:, 0] for table in range(hasher.tables)]
+    assert hasher.blocks > LatticeHash.tuned(0.93, 10**6, 1024, 2, 1e-3).blocks
+    assert 10**6 * np.mean([home[:1000, None] == home[1000:] for home in homes]) < 1024
 
 
 def test_odd_vectors_link_with_nothing(spark):

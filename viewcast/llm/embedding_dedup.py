@@ -1,27 +1,45 @@
 """Near-duplicate vectors by E8 lattice hashing with probes into neighbouring cells."""
 
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewcast.llm.batches import row_lists, with_fields
+from viewcast.llm.batches import row_lists, whole_runs, with_fields
 from viewcast.llm.components import connected_components, with_component
-from viewcast.llm.kernels.hashing import run_starts
+from viewcast.llm.kernels import codes
+from viewcast.llm.kernels.forests import joined
 from viewcast.llm.kernels.lattice import LatticeHash, meet, visits
-from viewcast.operators.grouping import spread
-from viewcast.sources.workspace import materialize
-
-CELL = ["label", "dimension", "table", "cell"]
-BUNDLE = ["dimension", "table", "bundle"]
-IS_COMPARABLE = """
-    vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
-    AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))
-"""
+from viewcast.llm.kernels.words import utf8_bytes
+from viewcast.llm.scratch import stored
+from viewcast.llm.screening import may_be_among
+from viewcast.operators.grouping import group, spread
+
+# A search in an array that holds a null gives null where it finds nothing.
+IS_COMPARABLE = """(
+    vec_id IS NOT NULL AND label IS NOT NULL AND NOT array_contains(embedding, float('nan'))
+    AND greatest(array_max(embedding), -array_min(embedding)) NOT IN (0D, double('infinity'))
+) IS TRUE"""
+DIGEST = "(xxhash64(is_comparable, label, embedding) AS a, xxhash64(embedding, label) AS b)"
+PLACEMENT = ["tile", "table", "seeks", "hosts", "point", "original", "copies"]
+# A cell of a tile's size has about so many points in the sample by which cells are cut.
+SAMPLED_PER_TILE = 32
+PLACEMENTS_AT_ONCE = 4096
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.93, probes: int = 2, miss_rate: float = 1e-3, tile_size: int = 1024
+    vectors: DataFrame,
+    threshold: float = 0.93,
+    probes: int = 2,
+    miss_rate: float = 1e-3,
+    tile_size: int = 1024,
+    tables_at_once: int = 2,
+    tuning_vectors: int = 1000,
 ) -> DataFrame:
     """For each row of ``vec_id``, ``embedding`` and ``label``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -29,9 +47,14 @@ def near_duplicate_vectors(
     is at least ``threshold``. A pair at the threshold fails to meet at ``miss_rate``, whatever the size of the table,
     and closer pairs far less often. ``component_id`` is the least id that links lead to, and that vector is ``kept``.
 
-    Equal vectors are searched once. A cell is compared in tiles of about ``tile_size`` by ``tile_size`` vectors, so a
-    crowded one is spread over many tasks. A tile returns a count and one edge for each vector, never its pairs, and a
-    pair counts only in the first table in which it meets.
+    Equal vectors are searched once, as a code of one byte per component, and in ``tables_at_once`` tables per shuffle,
+    so the disk in use does not grow with the number of tables. Codes prove most cosines to lie above or below the
+    threshold. Only for the others are the vectors fetched. A cell is compared in tiles of about ``tile_size`` by
+    ``tile_size``, so a crowded one is spread over many tasks. A tile returns a count and one edge for each vector,
+    never its pairs, and a pair counts only in the first table in which it meets.
+
+    Every vector is hashed and compared. Samples only size the work: ``tuning_vectors`` of the largest label decide how
+    fine the cells are, and a share of all vectors into how many tiles a cell is cut.
 
     A row whose id or label is null, or whose vector is null, empty, zero or holds a null or non-finite number, is
     linked with nothing and kept. Repeated rows are each returned and count as links of each other; rows that share an
@@ -39,123 +62,161 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold < 1:
         raise ValueError(f"threshold must lie between 0 and 1, not {threshold}")
-    rows = vectors.select("vec_id", "label", "embedding")
-    points = rows.where(IS_COMPARABLE).groupBy("label", "embedding")
-    points = points.agg(F.min("vec_id").alias("original"), F.count("*").alias("copies"))
-    points = materialize(points.withColumn("point", F.monotonically_increasing_id()), "lattice-points")
-    largest_label, n_points = points.groupBy("label").count().agg(F.max("count"), F.sum("count")).fillna(1).first()
-    hasher = LatticeHash.tuned(threshold, largest_label, tile_size, probes, miss_rate)
-
-    def compare(bundle: pa.Table) -> pa.Table:
-        return _links_in_tiles(bundle, hasher, threshold)
-
-    id_type = points.schema["original"].dataType.simpleString()
-    tiles = spread(_tiles(_placements(points, hasher), tile_size, n_bundles=-(-n_points // tile_size)), *BUNDLE)
-    found = tiles.groupBy(BUNDLE).applyInArrow(compare, f"point long, original {id_type}, root {id_type}, links long")
-    found = materialize(found, "lattice-links")
-
-    degrees = points.join(found.groupBy("point").agg(F.sum("links").alias("links")), "point", "left")
-    identified = rows.withColumn("label", F.expr("if(vec_id IS NULL, NULL, label)"))
-    counted = identified.join(degrees, ["label", "embedding"], "left")
-    counted = counted.selectExpr("vec_id", "original", "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links")
-    counted = materialize(counted, "lattice-degrees")
+    rows = vectors.selectExpr("vec_id", "label", "embedding", f"{IS_COMPARABLE} AS is_comparable")
+    rows = rows.withColumn("digest", F.expr(DIGEST))
+    points = stored(_points(rows.where("is_comparable")), "lattice-points")
+    hasher = _tuned(points, tuning_vectors, threshold, tile_size, probes, miss_rate)
+    grids = stored(_grids(points, hasher, tile_size), "lattice-grids")
+
+    def compared(placements: DataFrame) -> DataFrame:
+        return stored(_compared(placements, hasher, threshold), "lattice-links")
+
+    passes = (_placements(points, hasher, tables) for tables in batched(range(hasher.tables), tables_at_once))
+    found = reduce(DataFrame.union, (compared(_tiles(placements, grids)) for placements in passes))
+    doubtful = found.where("is_doubtful").select(PLACEMENT).join(points.select("point", "digest", "code"), "point")
+    doubtful = stored(doubtful, "lattice-doubtful")
+    if not doubtful.isEmpty():
+        wanted = rows.where(may_be_among(doubtful.selectExpr("original AS vec_id"), "vec_id"))
+        fetched = wanted.select("digest", "embedding").dropDuplicates(["digest"])
+        found = found.union(compared(doubtful.join(fetched, "digest").drop("digest")))
+
+    degrees = points.join(group(found.where("links > 0"), ["point"], "sum(links) AS links"), "point", "left")
+    degrees = degrees.selectExpr("digest", "original", "copies - 1 + zeroifnull(links) AS n_links").where("n_links > 0")
+    counted = rows.join(degrees, "digest", "left").selectExpr("vec_id", "original", "zeroifnull(n_links) AS n_links")
+    counted = stored(counted, "lattice-degrees")
     components = connected_components(counted.select("vec_id", "original").union(found.select("original", "root")))
     return with_component(counted, components, "vec_id").selectExpr(
         "vec_id", "n_links", "component AS component_id", "vec_id <=> component AS kept"
     )
 
 
-def _placements(points: DataFrame, hasher: LatticeHash) -> DataFrame:
-    """Each point once for every cell that it lives in (``is_home``) or probes."""
+def _points(rows: DataFrame) -> DataFrame:
+    """A ``point`` for each distinct vector of a label. Those of one ``space`` have the same label and length."""
+
+    def encode(embeddings: pa.Array) -> dict:
+        dimensions, encoded = embeddings.value_lengths().to_numpy(), np.empty(len(embeddings), object)
+        for dimension in np.unique(dimensions):
+            chosen = dimensions == dimension
+            encoded[chosen] = [code.tobytes() for code in codes.encoded(_vectors(embeddings.filter(chosen)))]
+        return {"code": encoded}
+
+    coded = with_fields(rows, encode, "code binary", "embedding")
+    coded = coded.withColumn("space", F.xxhash64("label", F.size("embedding")))
+    points = group(coded, ["digest", "space", "code"], "min(vec_id) AS original", "count(*) AS copies")
+    return points.withColumn("point", F.monotonically_increasing_id())
+
+
+def _tuned(
+    points: DataFrame, n_sampled: int, threshold: float, tile_size: int, probes: int, miss_rate: float
+) -> LatticeHash:
+    largest = points.groupBy("space").count().agg(F.max(F.struct("count", "space"))).first()[0]
+    n_points, space = largest or (0, 0)
+    sample = points.where(F.col("space") == space).orderBy("digest.a").select("code").limit(n_sampled).toArrow()
+    units = codes.unit_rows(_codes(sample["code"].combine_chunks())) if n_points else np.empty((0, 0))
+    cosines = units @ units.T
+    unrelated = np.append(cosines[cosines < threshold], 0)
+    return LatticeHash.tuned(threshold, n_points, tile_size, probes, miss_rate, unrelated)
+
+
+def _placements(points: DataFrame, hasher: LatticeHash, tables: Sequence[int]) -> DataFrame:
+    """Each point once for every ``cell`` of these consecutive tables that it lives in (``is_home``) or probes."""
     per_table = 1 + hasher.probes
 
-    def lattice_cells(embeddings: pa.Array) -> dict:
-        dimensions = embeddings.value_lengths().to_numpy()
-        cells = np.empty((len(embeddings), hasher.tables * per_table), np.int64)
+    def lattice_cells(encoded: pa.Array) -> dict:
+        dimensions = pc.binary_length(encoded).to_numpy()
+        cells = np.empty((len(encoded), len(tables) * per_table), np.int64)
         for dimension in np.unique(dimensions):
-            units = _unit_rows(embeddings.filter(dimensions == dimension))
-            cells[dimensions == dimension] = np.hstack([hasher.cells(units, table) for table in range(hasher.tables)])
+            units = codes.unit_rows(_codes(encoded.filter(dimensions == dimension)))
+            cells[dimensions == dimension] = np.hstack([hasher.cells(units, table) for table in tables])
         return {"cells": row_lists(cells)}
 
-    hashed = with_fields(points, lattice_cells, "cells array<long>", "embedding")
-    slots = hashed.selectExpr("* EXCEPT (cells)", "size(embedding) dimension", "posexplode_outer(cells) (slot, cell)")
-    return slots.selectExpr("* EXCEPT (slot)", f"slot div {per_table} AS table", f"slot % {per_table} = 0 AS is_home")
+    hashed = with_fields(points, lattice_cells, "cells array<long>", "code")
+    return hashed.selectExpr("*", "posexplode_outer(cells) AS (slot, key)").selectExpr(
+        *("point", "original", "copies", "code"),
+        "xxhash64(space, key) AS cell",
+        f"{tables[0]} + slot div {per_table} AS table",
+        f"slot % {per_table} = 0 AS is_home",
+    )
 
 
-def _tiles(placements: DataFrame, tile_size: int, n_bundles: int) -> DataFrame:
-    """Cut each cell into a grid: all its points ``seek`` in one row, and those at home ``host`` in one column.
+def _grids(points: DataFrame, hasher: LatticeHash, tile_size: int) -> DataFrame:
+    """``n_rows`` and ``n_columns`` of tiles for each crowded cell. They divide the work and change no result."""
+    one_in = max(tile_size // SAMPLED_PER_TILE, 1)
+    sampled = _placements(points.where(F.col("digest.b") % one_in == 0), hasher, range(hasher.tables))
+    n_rows, n_columns = (f"ceil({n} * {one_in} / {tile_size})" for n in ("count(*)", "count_if(is_home)"))
+    return group(sampled, ["cell"], f"{n_rows} AS n_rows", f"{n_columns} AS n_columns").where("n_rows > 1")
 
-    Most cells are a single small tile. Those travel in bundles, as a call to Python for each would cost more than its
-    comparisons.
-    """
-    sizes = placements.groupBy(CELL).agg(
-        F.ceil(F.count("*") / tile_size).alias("n_rows"), F.ceil(F.count_if("is_home") / tile_size).alias("n_columns")
-    )
-    crowded = materialize(sizes.where("n_rows > 1"), "lattice-crowded")
-    gridded = placements.join(crowded, CELL, "left").withColumns(
-        {size: F.greatest(size, F.lit(1)) for size in ("n_rows", "n_columns")}
-    )
-    row, column = (F.pmod(F.xxhash64("point"), size) for size in ("n_rows", "n_columns"))
-    along_row = F.transform(F.expr("sequence(0, n_columns - 1)"), lambda each: F.array(row, each))
-    along_column = F.transform(F.expr("sequence(0, n_rows - 1)"), lambda each: F.array(each, column))
-    visited = F.when(F.col("is_home"), F.array_union(along_row, along_column)).otherwise(along_row)
-    place, tile = F.col("place"), F.xxhash64(*CELL, "place")
-    return gridded.withColumn("place", F.explode_outer(visited)).select(
-        *("dimension", "table", "point", "original", "copies", "embedding"),
-        tile.alias("tile"),
-        F.when(F.col("n_rows") > 1, tile).otherwise(F.pmod(tile, F.lit(n_bundles))).alias("bundle"),
-        (place[0] == row).alias("seeks"),
-        (F.col("is_home") & (place[1] == column)).alias("hosts"),
+
+def _tiles(placements: DataFrame, grids: DataFrame) -> DataFrame:
+    """A point ``seeks`` in all tiles of one row of its cell's grid, and if at home ``hosts`` in those of a column."""
+    sizes = {size: F.greatest(size, F.lit(1)) for size in ("n_rows", "n_columns")}
+    steps = placements.join(grids, "cell", "left").withColumns(sizes).selectExpr(
+        "*", "explode(sequence(1 - n_columns, IF(is_home, n_rows - 1, 0))) AS step"
     )
+    row = "pmod(hash(point) + greatest(step, 0), n_rows)"
+    column = "pmod(hash(point, 0) + least(step, 0), n_columns)"
+    return steps.selectExpr(
+        "*", f"xxhash64(cell, {row}, {column}) AS tile", "step <= 0 AS seeks", "is_home AND step >= 0 AS hosts"
+    ).select(*PLACEMENT, "code")
+
+
+def _compared(placements: DataFrame, hasher: LatticeHash, threshold: float) -> DataFrame:
+    """Most cells are a single small tile, so many are compared in one call."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles in whole_runs(batches, "tile", PLACEMENTS_AT_ONCE):
+            dimensions = pc.binary_length(tiles["code"]).to_numpy()
+            for dimension in np.unique(dimensions):
+                yield _links_in_tiles(tiles.filter(dimensions == dimension), hasher, threshold)
 
+    result = placements.selectExpr(*PLACEMENT, "original AS root", "0L AS links", "true AS is_doubtful").schema
+    return spread(placements, "tile").sortWithinPartitions("tile").mapInArrow(compare, result.toNullable())
 
-def _similar_pairs(bundle: pa.Table, units: np.ndarray, threshold: float) -> np.ndarray:
-    """The row numbers of each seeker and each other host in its tile that it is similar to."""
-    tiles, seeks, hosts = (bundle[name].to_numpy() for name in ("tile", "seeks", "hosts"))
-    order, pairs = np.argsort(tiles), [np.empty((2, 0), int)]
-    for members in np.split(order, np.flatnonzero(run_starts(tiles[order]))):
-        if len(members) > 1 and len(hosting := members[hosts[members]]):
-            seeking = members[seeks[members]]
-            rows, columns = np.nonzero((units[seeking] @ units[hosting].T >= threshold) & (seeking[:, None] != hosting))
-            pairs.append((seeking[rows], hosting[columns]))
-    return np.hstack(pairs)
-
-
-def _links_in_tiles(bundle: pa.Table, hasher: LatticeHash, threshold: float) -> pa.Table:
-    """For each point with links that count in these tiles: their number, and a ``root`` that it reaches by them."""
-    units, points = _unit_rows(bundle["embedding"].combine_chunks()), bundle["point"].to_numpy()
-    a, b = _similar_pairs(bundle, units, threshold)
-    own_table = bundle["table"][0].as_py()
-    for table in range(own_table + 1):
-        if not len(a):
+
+def _links_in_tiles(tiles: pa.RecordBatch, hasher: LatticeHash, threshold: float) -> pa.RecordBatch:
+    """The placements with ``links`` that count in these tiles, and a ``root`` that each reaches by them.
+
+    Without ``embedding`` these are the links that the codes prove, and a placement ``is_doubtful`` if it may have more.
+    With it they are those others.
+    """
+    encoded = _codes(tiles["code"])
+    roles = (tiles[name].to_numpy(zero_copy_only=False) for name in ("tile", "seeks", "hosts"))
+    a, b, is_link = codes.possible_links(encoded, *roles, threshold)
+    counting = _first_meetings(tiles, encoded, a, b, hasher)
+    a, b, is_link = a[counting], b[counting], is_link[counting]
+    is_doubtful = np.bincount(np.append(a[~is_link], b[~is_link]), minlength=len(tiles)) > 0
+    if "embedding" in tiles.column_names:
+        a, b = a[~is_link], b[~is_link]
+        is_link = codes.cosines(_vectors(tiles["embedding"]), a, b) >= threshold
+
+    a, b, copies = a[is_link], b[is_link], tiles["copies"].to_numpy()
+    links = np.bincount(np.append(a, b), copies[np.append(b, a)], len(tiles)).astype(np.int64)
+    roots = tiles["original"].take(joined(np.arange(len(tiles)), a, b))
+    found = {name: tiles[name] for name in PLACEMENT} | {"root": roots, "links": links, "is_doubtful": is_doubtful}
+    return pa.record_batch(found).filter((links > 0) | is_doubtful)
+
+
+def _first_meetings(
+    tiles: pa.RecordBatch, encoded: np.ndarray, a: np.ndarray, b: np.ndarray, hasher: LatticeHash
+) -> np.ndarray:
+    """The numbers of the pairs that meet in no earlier table. Where each seeks the other, the lesser point's counts."""
+    points, own_tables = tiles["point"].to_numpy(), tiles["table"].to_numpy()
+    pairs, counting, cells = np.arange(len(a)), [np.arange(0)], np.empty((len(tiles), 1 + hasher.probes), np.int64)
+    for table in range(hasher.tables):
+        if not len(pairs):
             break
-        is_linked = np.bincount(np.concatenate([a, b]), minlength=len(units)) > 0
-        cells = hasher.cells(units[is_linked], table)[np.cumsum(is_linked) - 1]
-        if table < own_table:
-            elsewhere = meet(cells[a], cells[b])
-        else:
-            elsewhere = visits(cells[b], cells[a]) & (points[b] < points[a])
-        a, b = a[~elsewhere], b[~elsewhere]
-
-    ends, partners = np.concatenate([a, b]), np.concatenate([b, a])
-    links = np.bincount(ends, bundle["copies"].to_numpy()[partners], len(units)).astype(np.int64)
-    linked = np.flatnonzero(links)
-    roots = bundle["original"].take(_roots(ends, partners, len(units))[linked])
-    return pa.table(
-        {"point": points[linked], "original": bundle["original"].take(linked), "root": roots, "links": links[linked]}
-    )
+        seekers, hosts = a[pairs], b[pairs]
+        paired = np.flatnonzero(np.bincount(np.append(seekers, hosts)))
+        cells[paired] = hasher.cells(codes.unit_rows(encoded[paired]), table)
+        of_seekers, of_hosts, is_here = cells.take(seekers, 0), cells.take(hosts, 0), own_tables[seekers] == table
+        counting.append(pairs[is_here & ~(visits(of_hosts, of_seekers) & (points[hosts] < points[seekers]))])
+        pairs = pairs[~is_here & ~meet(of_seekers, of_hosts)]
+    return np.concatenate(counting)
 
 
-def _roots(ends: np.ndarray, partners: np.ndarray, size: int) -> np.ndarray:
-    """The first index that each of ``size`` nodes reaches, given every edge in both directions."""
-    roots = np.arange(size)
-    while (roots[ends] != roots[partners]).any():
-        np.minimum.at(roots, ends, roots[partners])
-        roots = roots[roots]
-    return roots
+def _codes(encoded: pa.Array) -> np.ndarray:
+    return utf8_bytes(encoded)[0].view(np.int8).reshape(len(encoded), -1)
 
 
-def _unit_rows(embeddings: pa.ListArray) -> np.ndarray:
-    matrix = embeddings.flatten().to_numpy().reshape(len(embeddings), -1).astype(np.float64)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def _vectors(embeddings: pa.Array) -> np.ndarray:
+    return embeddings.flatten().to_numpy().reshape(len(embeddings), -1)

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import product
 
 import numpy as np
@@ -9,27 +10,34 @@ import numpy as np
 # The 240 shortest vectors of E8, which lead from a cell to its neighbours.
 ROOTS = np.array(
     [root for root in product((-1, 0, 1), repeat=8) if sum(map(abs, root)) == 2]
-    + [root for root in product((-0.5, 0.5), repeat=8) if sum(root) % 2 == 0]
+    + [root for root in product((-0.5, 0.5), repeat=8) if sum(root) % 2 == 0],
+    np.float32,
 )
 # The mean squared distance, per coordinate, between a point and its lattice point.
 SECOND_MOMENT = 929 / 12960
 # Projections are scaled so that a pair at the threshold differs by this much per coordinate.
 THRESHOLD_SPREAD = 0.15
 SIMULATED_PAIRS = 4000
+# The projections of so many vectors, and the distances from so many points to their neighbours, stay in the CPU cache.
+VECTORS_AT_ONCE = 1024
+POINTS_AT_ONCE = 256
 
 
 def nearest_points(points: np.ndarray) -> np.ndarray:
     """The E8 point nearest to each run of eight coordinates on the last axis (Conway and Sloane, 1982)."""
-    whole, halves = _nearest_even_sum(points), _nearest_even_sum(points - 0.5) + 0.5
-    whole_is_nearer = np.square(points - whole).sum(-1) <= np.square(points - halves).sum(-1)
-    return np.where(whole_is_nearer[..., None], whole, halves)
+    coordinates = points.reshape(-1, 8).T.copy()
+    whole, halves = _nearest_even_sum(coordinates), _nearest_even_sum(coordinates - 0.5) + 0.5
+    whole_is_nearer = np.square(coordinates - whole).sum(0) <= np.square(coordinates - halves).sum(0)
+    return (halves + whole_is_nearer * (whole - halves)).T.reshape(points.shape)
 
 
-def _nearest_even_sum(points: np.ndarray) -> np.ndarray:
-    rounded = np.rint(points)
-    errors = points - rounded
-    is_worst = np.arange(8) == np.abs(errors).argmax(-1, keepdims=True)
-    return rounded + is_worst * np.copysign(rounded.sum(-1, keepdims=True) % 2, errors)
+def _nearest_even_sum(coordinates: np.ndarray) -> np.ndarray:
+    """For each column. Where rounding gives an odd sum, the worst coordinate is rounded the other way."""
+    rounded = np.rint(coordinates)
+    errors, odd = coordinates - rounded, np.flatnonzero(rounded.sum(0).astype(np.int64) & 1)
+    worst = np.abs(errors[:, odd]).argmax(0)
+    rounded[worst, odd] += np.copysign(1, errors[worst, odd])
+    return rounded
 
 
 @dataclass(frozen=True)
@@ -43,35 +51,74 @@ class LatticeHash:
     seed: int = 0
 
     @classmethod
-    def tuned(cls, threshold: float, n_vectors: int, cell_size: int, probes: int, miss_rate: float) -> "LatticeHash":
-        """Enough blocks that about ``cell_size`` of ``n_vectors`` unrelated vectors share a cell at most, and enough
-        tables that a pair at the ``threshold`` cosine meets in none only at ``miss_rate``."""
+    def tuned(
+        cls,
+        threshold: float,
+        n_vectors: int,
+        tile_size: int,
+        probes: int,
+        miss_rate: float,
+        cosines: np.ndarray | float = 0.0,
+    ) -> "LatticeHash":
+        """The number of blocks that makes the least work, with enough tables that a pair at the ``threshold`` cosine
+        meets in none only at ``miss_rate``.
+
+        More blocks need more tables but make smaller cells. A lattice looks the same from everywhere, so the size of a
+        cell depends only on how far unrelated vectors lie from each other, as their ``cosines`` tell. Vectors with a
+        common direction lie closer and get more blocks.
+        """
         scale = THRESHOLD_SPREAD / math.sqrt(2 - 2 * threshold)
-        cells_per_block = max((4 * math.pi * (scale**2 + SECOND_MOMENT)) ** 4, 2)
-        table = cls(scale, max(math.ceil(math.log(max(n_vectors / cell_size, 1), cells_per_block)), 1), probes)
-        random = np.random.default_rng(0)
-        points = random.uniform(0, 2, (SIMULATED_PAIRS, table.blocks, 8))
-        near = points + random.normal(0, THRESHOLD_SPREAD, points.shape)
-        met = meet(table._cells_of_points(points, 0), table._cells_of_points(near, 0))
-        meeting_rate = (met.sum() + 1) / (SIMULATED_PAIRS + 2)
-        return replace(table, tables=math.ceil(math.log(miss_rate) / math.log1p(-meeting_rate)))
+        same_cell = np.minimum((4 * math.pi * (scale**2 * (1 - cosines) + SECOND_MOMENT)) ** -4, 1)
+
+        def work(hasher: LatticeHash) -> float:
+            return hasher.tables * (1 + 2 * n_vectors * np.mean(same_cell**hasher.blocks) / tile_size)
+
+        best = cls(scale, 1, probes)._with_tables(miss_rate)
+        while work(finer := cls(scale, best.blocks + 1, probes)._with_tables(miss_rate)) < work(best):
+            best = finer
+        return best
 
     def cells(self, units: np.ndarray, table: int) -> np.ndarray:
         """For each unit vector, the key of its own cell in that table and then those of the nearest neighbours."""
-        random = np.random.default_rng([self.seed, table, units.shape[1]])
-        projection = random.normal(0, self.scale, (units.shape[1], 8 * self.blocks))
-        points = units @ projection + random.uniform(0, 2, 8 * self.blocks)
-        return self._cells_of_points(points.reshape(len(units), self.blocks, 8), table)
+        if (key := (table, units.shape[1])) not in self._projections:
+            random, width = np.random.default_rng([self.seed, *key]), 8 * self.blocks
+            self._projections[key] = random.normal(0, self.scale, (units.shape[1], width)), random.uniform(0, 2, width)
+        projection, shift = self._projections[key]
+        parts = np.split(units, range(VECTORS_AT_ONCE, len(units), VECTORS_AT_ONCE))
+        points = ((part @ projection + shift).reshape(len(part), self.blocks, 8) for part in parts)
+        return np.vstack([self._cells_of_points(part) for part in points]) + table
+
+    def _with_tables(self, miss_rate: float) -> "LatticeHash":
+        random = np.random.default_rng(0)
+        points = random.uniform(0, 2, (SIMULATED_PAIRS, self.blocks, 8))
+        near = points + random.normal(0, THRESHOLD_SPREAD, points.shape)
+        n_met = meet(self._cells_of_points(points), self._cells_of_points(near)).sum()
+        return replace(self, tables=math.ceil(math.log(miss_rate) / math.log1p(-(n_met + 1) / (SIMULATED_PAIRS + 2))))
+
+    @cached_property
+    def _projections(self) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
+        return {}
+
+    @cached_property
+    def _weights(self) -> np.ndarray:
+        return np.random.default_rng(self.seed).integers(-(2**63), 2**63, (self.blocks, 8))
 
-    def _cells_of_points(self, points: np.ndarray, table: int) -> np.ndarray:
+    def _cells_of_points(self, points: np.ndarray) -> np.ndarray:
         """A key is linear in its point's coordinates, so a step to a neighbour adds a constant to it."""
-        random = np.random.default_rng([self.seed, table])
-        base, weights = random.integers(-(2**63), 2**63), random.integers(-(2**63), 2**63, (self.blocks, 8))
         centres = nearest_points(points)
-        own = base + ((2 * centres).astype(np.int64) * weights).sum(axis=(1, 2))[:, None]
-        steps = (weights @ (2 * ROOTS.T).astype(np.int64)).ravel()
-        remoteness = ((centres - points).reshape(-1, 8) @ ROOTS.T).reshape(len(points), len(steps))
-        return np.hstack([own, own + steps[np.argpartition(remoteness, self.probes, axis=1)[:, : self.probes]]])
+        own = (2 * centres).astype(np.int64).reshape(len(points), -1) @ self._weights.ravel()
+        steps = (self._weights @ (2 * ROOTS.T).astype(np.int64)).ravel()
+        cells = np.repeat(own[:, None], 1 + self.probes, axis=1)
+        # As whole numbers the offsets give exact products, and so the same probes in any batch.
+        offsets = np.rint(2**20 * (points - centres)).astype(np.float32)
+        for start in range(0, len(points), POINTS_AT_ONCE):
+            part = slice(start, start + POINTS_AT_ONCE)
+            nearness = (offsets[part].reshape(-1, 8) @ ROOTS.T).reshape(-1, len(steps))
+            for probe in range(1, 1 + self.probes):
+                nearest = nearness.argmax(axis=1)
+                cells[part, probe] += steps[nearest]
+                nearness[np.arange(len(nearest)), nearest] = -np.inf
+        return cells
 
 
 def visits(cells: np.ndarray, other_cells: np.ndarray) -> np.ndarray:
