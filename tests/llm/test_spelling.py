@@ -6,6 +6,7 @@ from itertools import combinations, product
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, frame, read_rows, with_clashing_columns
 from viewcast.llm import queries, spelling
@@ -67,15 +68,15 @@ def test_the_composition_accepts_each_near_pair_once(words):
     assert found == [pair for pair in combinations(marked, 2) if is_near(*pair)]
 
 
-@pytest.mark.parametrize("partition_words", [12, 10_000])
-def test_partitions_are_bounded_and_neither_lose_nor_repeat_a_pair(spark, partition_words):
+@pytest.mark.parametrize("partition_letters", [24, 10_000])
+def test_partitions_are_bounded_and_neither_lose_nor_repeat_a_pair(spark, partition_letters):
     short = ["".join(letters) for length in range(5) for letters in product("a$😀", repeat=length)]
     words = sorted({shape.format(middle) for middle in short for shape in ("{}", "common{}", "{}common", "in{}side")})
     table = spark.createDataFrame([(word, 1) for word in [*words, None]], "word string, n long")
-    found = sorted(tuple(sorted((row.word, row.other))) for row in near_words(table, partition_words).collect())
+    found = sorted(tuple(sorted((row.word, row.other))) for row in near_words(table, partition_letters).collect())
     assert found == [pair for pair in combinations(words, 2) if is_near(*pair)]
-    sizes = spelling._partitions(table, partition_words).groupBy(spelling.PARTITION).count()
-    assert max(row["count"] for row in sizes.collect()) <= partition_words
+    sizes = spelling._partitions(table, partition_letters).groupBy(spelling.PARTITION).agg(F.sum(F.length("middle")))
+    assert max(row[-1] for row in sizes.collect()) <= partition_letters
 
 
 def test_chains_ties_and_odd_texts(spark):

@@ -33,7 +33,7 @@ def word_occurrences(docs: DataFrame) -> DataFrame:
 
 
 def variant_groups(
-    occurrences: DataFrame, min_length: int = 6, min_count: int = 5, ratio: float = 5, partition_words: int = 10_000
+    occurrences: DataFrame, min_length: int = 6, min_count: int = 5, ratio: float = 5, partition_letters: int = 16_000
 ) -> DataFrame:
     """From a row for each occurrence of a ``word``: ``word``, ``form``, ``root``, ``n``, ``n_near`` and ``form_n``.
 
@@ -49,7 +49,7 @@ def variant_groups(
         raise ValueError(f"ratio must be above 1, not {ratio}")
     counts = group(occurrences.select("word"), ["word"], "count(*) AS n", "first(length(word)) AS length")
     words = stored(counts.where(f"n >= {min_count} AND length >= {min_length}").drop("length"), "spelling-words")
-    both_ways = near_words(words, partition_words).selectExpr(
+    both_ways = near_words(words, partition_letters).selectExpr(
         "stack(2, word, n, other, other_n, other, other_n, word, n) AS (word, n, other, other_n)"
     )
     offers = both_ways.unionByName(words, allowMissingColumns=True)
@@ -61,7 +61,7 @@ def variant_groups(
     return rooted.selectExpr("word", "form", "nvl(root, word) AS root", "n", "n_near", "form_n")
 
 
-def near_words(words: DataFrame, partition_words: int = 10_000) -> DataFrame:
+def near_words(words: DataFrame, partition_letters: int = 16_000) -> DataFrame:
     """From distinct rows of ``word`` and ``n``, each pair that differs by one inserted, deleted or replaced code point,
     once, as ``word``, ``n``, ``other`` and ``other_n``. A word has at most two such partners per letter and place.
 
@@ -74,17 +74,17 @@ def near_words(words: DataFrame, partition_words: int = 10_000) -> DataFrame:
         for pairs in batched(_accepted(rows_of(batches)), PAIRS_PER_BATCH):
             yield pa.record_batch(list(zip(*pairs)), ["word", "n", "other", "other_n"])
 
-    entries = _partitions(words, partition_words).select(*PARTITION, "middle", "word", "n")
+    entries = _partitions(words, partition_letters).select(*PARTITION, "middle", "word", "n")
     in_order = spread(entries, *PARTITION).sortWithinPartitions(PARTITION)
     return in_order.mapInArrow(compose, "word string, n long, other string, other_n long")
 
 
-def _partitions(words: DataFrame, partition_words: int) -> DataFrame:
+def _partitions(words: DataFrame, partition_letters: int) -> DataFrame:
     """Each word's ``middle`` in each of its partitions. That of the shorter words has ``width`` letters.
 
     Two words that differ by one edit agree in the first half of their middles or else in the second (Mihov and Schulz,
-    2004). A partition of more than ``partition_words`` is therefore divided twice, by either half, and so on. That ends
-    at the latest at a width of one, where the alphabet bounds the size.
+    2004). A partition with more than ``partition_letters`` in its middles is therefore divided twice, by either half,
+    and so on. That ends at the latest with a single word, or at a width of one, where the alphabet bounds the size.
     """
     entries = words.where("word IS NOT NULL").selectExpr(
         "word", "n", "explode(array(length(word) - 1, length(word))) AS length"
@@ -92,8 +92,8 @@ def _partitions(words: DataFrame, partition_words: int) -> DataFrame:
     entries = entries.selectExpr("*", "'' AS prefix", "word AS middle", "'' AS suffix", "length AS width")
     settled = entries.limit(0)
     while True:
-        sizes = entries.where("width > 1").groupBy(PARTITION).count()
-        crowded = stored(sizes.where(F.col("count") > partition_words), "spelling-crowded")
+        sizes = group(entries.where("width > 1"), PARTITION, "count(*) AS count", "sum(length(middle)) AS size")
+        crowded = stored(sizes.where(f"count > 1 AND size > {partition_letters}").drop("size"), "spelling-crowded")
         if crowded.isEmpty():
             return settled.unionByName(entries)
         sized = stored(entries.join(crowded, PARTITION, "left"), "spelling-partitions")
