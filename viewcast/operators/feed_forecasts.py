@@ -84,6 +84,7 @@ def nowcast(log: DataFrame, days: Sequence[date], window: int = series.MEAN_WIND
     parts = group(onward, onward.columns[:-1], "sum(views) AS views")
     by_day = group(parts, ["language", "ds"], "collect_list((is_past, own_hour, known_hour, views)) AS parts")
     wanted = arrivals.select("language").distinct().selectExpr("*", f"explode({vectors.date_array(days)}) AS ds")
+    wanted = spread(wanted, "language", "ds")
 
     def total(condition: str) -> str:
         return f"zeroifnull(aggregate(parts, 0L, (sum, part) -> sum + IF({condition}, part.views, 0)))"
