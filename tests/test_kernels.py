@@ -125,3 +125,25 @@ def test_newton_finds_each_series_own_minimum():
 
     found = newton.minimise(curved_valley, newton.grid(3, [0.0], [0.0, 1.0]), tolerance=1e-12)
     assert found == approx(np.array([centres, centres**2]), abs=1e-3)
+
+
+@pytest.mark.parametrize("n", [29, 64, 400])
+def test_second_order_likelihoods_and_steps_equal_the_dense_ones(n):
+    d, edge = simulated(3, n, 0.5, -0.8), np.pi / 2
+    corners = [(0.3, -0.2, first, second) for first in (-edge, 0, 1.5, edge) for second in (-edge, 0, 1.5, edge)]
+    angles = np.vstack([np.random.default_rng(0).uniform(-1.5, 1.5, (8, 4)), corners]).T[:, :, None].repeat(2, axis=2)
+    found, coefficients = np.array(arima_orders._Sample([d], 2).likelihood(angles)), arima_orders._coefficients(angles)
+    for model, prefix in np.ndindex(angles.shape[1:]):
+        (loglik, mu, step), known = found[:, model, prefix], d[: n - 1 + prefix]
+        ar, ma = np.reshape(np.array(coefficients)[:, model, prefix], (2, 2)).tolist()
+        covariance = brute_force.arma_covariance(len(known) + 1, ar, ma)
+        assert loglik == approx(brute_force.dense_loglik(known, mu, ar, ma)[0], abs=1e-5)
+        assert step == approx(mu + covariance[-1, :-1] @ np.linalg.solve(covariance[:-1, :-1], known - mu), rel=1e-5)
+
+
+def test_the_refits_of_several_series_share_their_passes(monkeypatch):
+    likelihood, passes = arima_orders._likelihood, []
+    monkeypatch.setattr(arima_orders, "_likelihood", lambda *given: passes.append(len(several)) or likelihood(*given))
+    for several in ([simulated(0, 200, 0.5, -0.8)] * copies for copies in (1, 12)):
+        arima_orders.fit_prefixes(several, (2, 2), arima_fit.estimate_prefixes(several, 11))
+    assert passes.count(12) < 1.2 * passes.count(1)

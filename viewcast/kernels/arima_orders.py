@@ -4,12 +4,14 @@ A model is given by four angles, the arcsines of two autoregressive and two movi
 autocorrelations. Any angles make a stationary, invertible model, and zeros make a smaller order.
 """
 
-from itertools import product
+import math
+from functools import reduce
+from itertools import combinations, product
 
 import numpy as np
 
-from viewcast.kernels import arima_filter, arima_fit, newton
-from viewcast.kernels.padding import Series, lengths_of, side_by_side
+from viewcast.kernels import arima_filter, arima_fit, arima_products, newton
+from viewcast.kernels.padding import Series, portions
 
 ORDERS = tuple(product(range(3), range(3)))
 LIMITS = np.array([arima_fit.PHI_LIMIT, *[arima_fit.THETA_LIMIT] * 3])
@@ -21,13 +23,17 @@ TOLERANCE = 2e-3
 # A backtest searches all nested orders anew after so many days. In between it follows the peaks that it has found.
 DAYS_PER_SEARCH = 26
 COEFFICIENTS = ("ar_1", "ar_2", "ma_1", "ma_2")
+# The days of all prefixes that are refitted together, which bounds the memory of a backtest.
+CELLS_PER_REFIT = 600_000
+# So many likelihoods fit into the CPU cache together.
+MODELS_PER_PASS = 8192
 
 
 def fit_all(differences: Series) -> dict[str, np.ndarray]:
     """Arrays with one row per series and one column per entry of ``ORDERS``."""
     sample = _Sample(differences)
     angles = np.stack(list(_search(sample, ORDERS[-1]).values()), axis=1)
-    results = (*np.transpose([ORDERS] * len(differences)), *_coefficients(angles), *sample.likelihood(angles))
+    results = (*np.transpose([ORDERS] * len(differences)), *_coefficients(angles), *sample.likelihood(angles)[:2])
     return dict(zip(("p", "q", *COEFFICIENTS, "loglik", "mu"), map(np.transpose, results)))
 
 
@@ -38,54 +44,44 @@ def fit_prefixes(differences: Series, order: tuple[int, int], plain: np.ndarray)
     prefix or a shorter one has shown, so later days cannot even choose among its peaks.
     """
     count = plain.shape[2]
-    prefixes = [[d[:length] for length in range(len(d) + 1 - count, len(d) + 1)] for d in differences]
-    searched = _search(_Sample([d for own in prefixes for d in own[::DAYS_PER_SEARCH]]), order)[order]
-    searched, fits = searched.reshape(4, len(differences), -1), []
+    origins = [d[:length] for d in differences for length in range(len(d) + 1 - count, len(d) + 1, DAYS_PER_SEARCH)]
+    searched, fits = _search(_Sample(origins), order)[order].reshape(4, len(differences), -1), []
     known_searches = np.minimum(np.arange(searched.shape[2])[:, None], np.arange(count) // DAYS_PER_SEARCH)
-    for number, sample in enumerate(map(_Sample, prefixes)):
-        simple = min(order[0], 1), min(order[1], 1)
-        angles = _angles(*plain[1:3, number]) if simple == (1, 1) else _search(sample, simple)[simple]
+    simple = min(order[0], 1), min(order[1], 1)
+    for some in portions(differences, CELLS_PER_REFIT // count):
+        sample = _Sample(differences[some], count)
+        angles = _angles(*plain[1:3, some].reshape(2, -1)) if simple == (1, 1) else _search(sample, simple)[simple]
         if order != simple:
             free, loss = sample.loss(order)
-            starts = np.tensordot(free.T, np.hstack([searched[:, number, known_searches], angles[:, None]]), 1)
+            known = searched[:, some, known_searches].swapaxes(1, 2).reshape(4, len(known_searches), -1)
+            starts = np.tensordot(free.T, np.hstack([known, angles[:, None]]), 1)
             angles = free @ newton.minimise(loss, newton.best_of(loss, starts), TOLERANCE / 20)
-        angles = angles[:, None]
-        fits.append(np.vstack([sample.likelihood(angles)[1], *_coefficients(angles), sample.next_step(angles)]))
-    return np.stack(fits, axis=1)
+        _, mu, step = sample.likelihood(angles[:, None])
+        fits.append(np.vstack([mu, *_coefficients(angles[:, None]), step]))
+    return np.hstack(fits).reshape(-1, len(differences), count)
 
 
-class _Sample:
-    """Series side by side, ending together. Angles have the axes (parameter, candidate, series)."""
+class _Sample(arima_fit.Prefixes):
+    """The ``count`` longest prefixes of each series. Angles have the axes (parameter, candidate, prefix)."""
 
-    def __init__(self, differences: Series):
-        self.differences, self.n = differences, lengths_of(differences)
-        self.everyone, self.mean = np.arange(len(differences)), np.array([d.mean() for d in differences])
-        centred = side_by_side([d - mean for d, mean in zip(differences, self.mean)], align_ends=True)
-        self.inputs = inputs = np.zeros((len(centred) + 2, 3, len(differences)))
-        inputs[2:, 0], inputs[len(inputs) - self.n, 1, self.everyone] = centred, 1
-        inputs[:, 2] = inputs[:, 1].cumsum(axis=0)
+    def __init__(self, differences: Series, count: int = 1):
+        super().__init__(differences, count, math.isqrt(max(map(len, differences))) + 1)
+        self.differences = [d[:length] for d in differences for length in range(len(d) + 1 - count, len(d) + 1)]
 
-    def likelihood(self, angles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The log-likelihood at the best mu, and that mu."""
-        loglik, drift = _likelihood(angles, self.inputs, self.everyone, self.n)
-        return loglik, drift + self.mean
+    def likelihood(self, angles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The log-likelihood at the best mu, that mu, and the expected next difference."""
+        loglik, drift, step = _likelihood(angles, self, np.arange(len(self.n)))
+        return loglik, drift + self.centre.T, step + self.centre.T
 
     def loss(self, order: tuple[int, int]) -> tuple[np.ndarray, newton.Loss]:
         """The matrix that makes four angles of those that are free in an order, and what these should minimise."""
         free = np.eye(4)[:, [*range(order[0]), *range(2, 2 + order[1])]]
 
         def loss(angles, members):
-            return -_likelihood(np.tensordot(free, angles, 1), self.inputs, members, self.n[members])[0]
+            return -_likelihood(np.tensordot(free, angles, 1), self, members)[0]
 
         return free, loss
 
-    def next_step(self, angles: np.ndarray) -> np.ndarray:
-        """The expected next difference is the likeliest one. The sum of squares is a parabola in it, so three tell."""
-        reach = np.linalg.norm(self.inputs[:, 0], axis=0)
-        longer = (_Sample(list(map(np.append, self.differences, self.mean + side * reach))) for side in (-1, 0, 1))
-        below, middle, above = (np.exp(-2 * sample.likelihood(angles)[0] / sample.n) for sample in longer)
-        return self.mean + reach * (below - above) / (2 * (below + above - 2 * middle))
-
 
 def _search(sample: _Sample, largest: tuple[int, int]) -> dict[tuple[int, int], np.ndarray]:
     """The angles of an order and of all nested in it. Each starts from the best of its own, so it never fits worse."""
@@ -116,53 +112,39 @@ def _coefficients(angles):
     return ar_1 * (1 - ar_2), ar_2, ma_1 * (ma_2 - 1), -ma_2
 
 
-def _inner_products(inputs, members, ma_1, ma_2):
-    """Undo the moving average on the differences, an impulse and a run of ones, which gives a, h and b.
-
-    Returns the inner products of h, its lag, b, a and its two lags. Candidates that differ only in their
-    autoregression share them.
-    """
-    lanes = np.stack(np.broadcast_arrays(members, ma_1, ma_2), axis=-1).reshape(-1, 3)
-    _, distinct, lane = np.unique(lanes.view("V24"), return_index=True, return_inverse=True)
-    series, first, second = lanes[distinct].T.copy()
-    filtered = inputs.take(series.astype(int), axis=2)
-    if first.any() or second.any():
-        for before, earlier, day in zip(filtered, filtered[1:], filtered[2:]):
-            day -= first * earlier + second * before
-    a, h, b = filtered.swapaxes(0, 1)
-    columns, gram = (h[2:], h[1:-1], b[2:], a[2:], a[1:-1], a[:-2]), np.empty((len(series), 6, 6))
-    for i, j in zip(*np.triu_indices(6)):
-        if {i, j} <= {1, 4, 5}:
-            gram[:, i, j] = gram[:, j, i] = gram[:, i - 1, j - 1] - columns[i - 1][-1] * columns[j - 1][-1]
-        else:
-            gram[:, i, j] = gram[:, j, i] = np.einsum("tl,tl->l", columns[i], columns[j])
-    return gram[lane.reshape(ma_1.shape)]
-
-
-def _likelihood(angles, inputs, members, n):
-    """The log-likelihood at the best drift and variance, and that drift.
+def _likelihood(angles, sample, members):
+    """The log-likelihood at the best drift and variance, that drift, and the expected next centred difference.
 
     Residuals that assume nothing before the series are off by the filter's response to two unknown start
     values. Both are integrated out under their stationary covariance.
     """
+    if angles[0].size > MODELS_PER_PASS:
+        halves = zip(np.array_split(angles, 2, axis=2), np.array_split(members, 2))
+        return np.dstack([_likelihood(own, sample, some) for own, some in halves])
     ar_1, ar_2, ma_1, ma_2 = _coefficients(angles)
     first, second, gap = ar_1 + ma_1, ar_2 + ma_2, 1 - ar_1 - ar_2
     variance = ((1 - ar_2) * (first**2 + second**2) + 2 * ar_1 * first * second) / ((1 + ar_2) * gap * (gap + 2 * ar_1))
     spread = np.sqrt(np.maximum(variance, 1e-300))
     shared = (ar_1 * ar_2 * variance + first * second) / (1 - ar_2) / spread
     own = np.sqrt(np.maximum(ar_2**2 * variance + second**2 - shared**2, 0))
-    # The rows weigh the six filtered columns into the two start values, the drift and the residuals.
-    rows = (
-        (spread, shared, 0, 0, 0, 0),
-        (0, own, 0, 0, 0, 0),
-        (1 - gap, ar_2, gap, 0, 0, 0),
-        (0, 0, 0, 1, -ar_1, -ar_2),
-    )
-    weights = np.stack(np.broadcast_arrays(*sum(rows, ())), axis=-1).reshape(*ar_1.shape, 4, 6)
-    gram = weights @ _inner_products(inputs, members, ma_1, ma_2) @ weights.mT + np.diag([1, 1, 0, 0])
-    log_determinant = 0
-    for _ in range(2):
-        log_determinant = log_determinant + np.log(gram[..., 0, 0])
-        gram = gram[..., 1:, 1:] - gram[..., 1:, :1] * gram[..., :1, 1:] / gram[..., :1, :1]
-    drift = gram[..., 0, 1] / gram[..., 0, 0]
-    return arima_filter.gaussian_loglik(n, gram[..., 1, 1] - drift * gram[..., 0, 1], log_determinant), drift
+    # The rows weigh the six filtered columns into the two start values, the drift and the residuals. The last one
+    # picks their values on the next day, so the elimination leaves that day's residual there.
+    rows = ({0: spread, 1: shared}, {1: own}, {0: 1 - gap, 1: ar_2, 2: gap}, {3: 1, 4: -ar_1, 5: -ar_2}, {6: 1})
+    products = arima_products.inner_products(sample, members, ma_1, ma_2)
+    gram = {
+        (i, j): _weighed(rows[i], {column: _weighed(rows[j], products[column]) for column in rows[i]})
+        for i in range(4)
+        for j in range(i, 5)
+    }
+    gram[0, 0] += 1
+    gram[1, 1] += 1
+    for pivot, i in combinations(range(4), 2):
+        factor = gram[pivot, i] / gram[pivot, pivot]
+        for j in range(i, 5):
+            gram[i, j] -= factor * gram[pivot, j]
+    loglik = arima_filter.gaussian_loglik(sample.n[members, 0], gram[3, 3], np.log(gram[0, 0]) + np.log(gram[1, 1]))
+    return np.array([loglik, gram[2, 3] / gram[2, 2], -gram[3, 4]])
+
+
+def _weighed(weights, values):
+    return reduce(np.add, [weight * values[column] for column, weight in weights.items()])

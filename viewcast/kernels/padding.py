@@ -11,6 +11,12 @@ def lengths_of(series: Series) -> np.ndarray:
     return np.array([len(values) for values in series])
 
 
+def portions(series: Series, cells: int) -> list[slice]:
+    """Runs of at least one series that have at most ``cells`` cells when padded to the longest."""
+    size = max(cells // max(map(len, series)), 1)
+    return [slice(start, start + size) for start in range(0, len(series), size)]
+
+
 def side_by_side(series: Series, align_ends: bool = False) -> np.ndarray:
     """A time-by-series matrix, padded with zeros after each series, or before it if ``align_ends``."""
     steps = max(map(len, series))

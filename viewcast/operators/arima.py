@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from viewcast.functions import scores, vectors
 from viewcast.functions.batched import batched
 from viewcast.kernels import arima_filter, arima_fit, arima_orders, correlation
+from viewcast.kernels.padding import portions
 from viewcast.operators.series import HOLDOUT_DAYS
 
 TERMS = ("mu", "phi", "theta")
@@ -219,7 +220,8 @@ def selected_walk_forward(screened: DataFrame, keys: Sequence[str], holdout: int
         differences = [np.diff(values) for values in x]
         fits = arima_orders.fit_all([d[: len(d) - holdout] for d in differences])
         aics = 2 * (fits["p"] + fits["q"] + 2 - fits["loglik"])
-        chosen, plain = aics.argmin(axis=1), arima_fit.estimate_prefixes(differences, holdout + 1)
+        chosen, runs = aics.argmin(axis=1), portions(differences, 250_000 // (holdout + 1))
+        plain = np.hstack([arima_fit.estimate_prefixes(differences[some], holdout + 1) for some in runs])
         refits = np.empty((len(terms), len(x), holdout + 1))
         for number in np.unique(chosen):
             members = np.flatnonzero(chosen == number)
@@ -229,7 +231,8 @@ def selected_walk_forward(screened: DataFrame, keys: Sequence[str], holdout: int
         return {"aics": aics, "p": p, "q": q, "plain_step": plain[3], **dict(zip(terms, refits))}
 
     fields = ", ".join(["p int", "q int", *(f"{name} array<double>" for name in ("aics", "plain_step", *terms))])
-    fits = screened.withColumn("fits", batched(backtest_orders, fields, "x", cells_per_call=1_500_000 // (holdout + 1)))
+    cells = arima_orders.CELLS_PER_REFIT // (holdout // arima_orders.DAYS_PER_SEARCH + 1)
+    fits = screened.withColumn("fits", batched(backtest_orders, fields, "x", cells_per_call=cells))
     return fits.selectExpr("*", "posexplode(fits.step) AS (i, step)").selectExpr(
         *keys,
         f"size(y) - {holdout} + i AS t",
