@@ -11,7 +11,8 @@ from pytest import approx
 from tests import awkward
 from tests.comparison import assert_matches_statement, assert_same_rows, run_sql, select
 from tests.expected_series import Series, assert_best_fit, column, expected_levels, paired, watched_pages
-from tests.faults import rows_written, stop_before_commit
+from tests.faults import rows_written, settings, stop_before_commit
+from tests.plan_log import recorded_writes, shuffles_of
 from tests.together import run_selected
 from viewcast.plans.pages.inputs import MONITORING_START
 from viewcast.plans.statements import statements
@@ -153,6 +154,58 @@ def test_a_batch_of_one_record_writes_one_row_of_each_large_table(spark, tmp_pat
     assert column(sorted(top.read().collect()), "page") == ["page 0", "page 38"]
 
 
+def january_of(spark, n_pages):
+    """One record for each made-up page and day."""
+    return spark.range(0, 31 * n_pages, 1, 2).selectExpr(
+        "id AS log_id",
+        f"sha2(string(id % {n_pages}), 256) AS page",
+        f"make_timestamp_ntz(2016, 1, int(1 + id DIV {n_pages}), 5, 0, 0) AS viewed_at",
+        "1L AS views",
+        "viewed_at + INTERVAL 1 HOUR AS received_at",
+    )
+
+
+def test_alerts_shuffle_the_history_once_and_with_little_room_for_keys(spark, tmp_path):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with recorded_writes() as frames:
+            SurgeAlerts(spark, str(tmp_path)).process(january_of(spark, 3000), 0)
+        (alerts,) = (frame for frame in frames if "baseline" in frame.columns)
+        large = [sum(sizes) / n_rows for n_rows, sizes in shuffles_of(alerts) if n_rows == 31 * 3000]
+    assert len(large) == 1 and large[0] < 15
+
+
+def test_alerts_read_each_record_of_a_batch_once(spark, tmp_path):
+    n_read, landing = spark.sparkContext.accumulator(0), f"{tmp_path}/landing"
+
+    def counted(batches):
+        for records in batches:
+            n_read.add(len(records))
+            yield records
+
+    class Counting(SurgeAlerts):
+        def prepare(self, stream):
+            prepared = super().prepare(stream)
+            return prepared.mapInArrow(counted, prepared.schema)
+
+    for page in range(2):
+        rows = [(2 * page + n, str(page), datetime(2016, 1, 1 + n), 500**n, datetime(2016, 2, 1)) for n in range(2)]
+        spark.createDataFrame(rows, SCHEMAS["view_log"]).coalesce(1).write.parquet(landing, mode="append")
+    stream = spark.readStream.schema(SCHEMAS["view_log"]).option("maxFilesPerTrigger", 1).parquet(landing)
+    assert Counting(spark, f"{tmp_path}/job").catch_up(stream).count() == 2 and n_read.value == 4
+
+
+@pytest.mark.parametrize("kind", [DailyPageViews, MonthlyTopPages, SurgeAlerts])
+def test_incomplete_records_are_set_aside_unchanged(spark, tmp_path, kind):
+    hour, arrival = datetime(2016, 1, 5, 7), datetime(2016, 1, 5, 8, 1)
+    incomplete = [(1, None, hour, 4, arrival), (2, "page", None, 4, arrival)]
+    incomplete += [(log_id, "page", hour, None, arrival) for log_id in (3, 4)]
+    job = kind(spark, str(tmp_path))
+    records = spark.createDataFrame([*incomplete, (5, "page", hour, 4, arrival)] * 2, SCHEMAS["view_log"])
+    job.process(job.prepare(records), 0)
+    assert sorted(job.quarantine.read().collect()) == incomplete
+    assert column(job.totals.read().collect(), "views") == [4]
+
+
 def test_the_monitor_takes_a_page_up_at_its_last_unchanged_day(spark, tmp_path):
     counts = awkward.traffic(np.random.default_rng(0), 50)
     daily = [(page, day, views) for page in "ab" for day, views in zip(awkward.DAYS, counts)]
