@@ -206,6 +206,27 @@ def test_incomplete_records_are_set_aside_unchanged(spark, tmp_path, kind):
     assert column(job.totals.read().collect(), "views") == [4]
 
 
+def test_the_ranking_sums_a_batch_straight_into_months(spark, tmp_path):
+    job = MonthlyTopPages(spark, str(tmp_path))
+    with recorded_writes() as frames:
+        job.process(january_of(spark, 100), 0)
+    assert column(job.read().collect(), "total_views") == [31] * 5
+    assert max(n_rows for frame in frames for n_rows, _ in shuffles_of(frame)) == 2 * 100
+
+
+@pytest.mark.parametrize("begun_with_plain_ids", [False, True])
+def test_repeats_of_any_id_are_ignored_after_a_restart(spark, tmp_path, begun_with_plain_ids):
+    landing, ids = f"{tmp_path}/landing", [0, 1, 16, 256, -1, 2**63 - 1, -(2**63)]
+    first, second = (MonthlyTopPages(spark, f"{tmp_path}/job") for _ in range(2))
+    if begun_with_plain_ids:
+        first.prepare = lambda stream: stream.dropDuplicates(["log_id"])
+    for job, delivered in ((first, ids), (second, [*ids, 2])):
+        rows = [(log_id, "page", datetime(2016, 1, 9), 1, datetime(2016, 2, 1)) for log_id in delivered]
+        spark.createDataFrame(rows, SCHEMAS["view_log"]).write.parquet(landing, mode="append")
+        ranking = job.catch_up(spark.readStream.schema(SCHEMAS["view_log"]).parquet(landing))
+    assert column(ranking.collect(), "total_views") == [len(ids) + 1]
+
+
 def test_the_monitor_takes_a_page_up_at_its_last_unchanged_day(spark, tmp_path):
     counts = awkward.traffic(np.random.default_rng(0), 50)
     daily = [(page, day, views) for page in "ab" for day, views in zip(awkward.DAYS, counts)]
