@@ -8,6 +8,9 @@ from pytest import approx
 from tests import awkward
 from tests.comparison import select
 from tests.expected_series import column, rows_by, wide_pages
+from tests.faults import settings
+from tests.plan_log import shuffles_of
+from viewcast.kernels.curves import packed, standardised, unpacked
 from viewcast.operators import clustering, distribution, factors, similarity, traffic
 from viewcast.plans.wide import audience, patterns, quality
 from viewcast.sources.tables import read_wide
@@ -103,6 +106,21 @@ def test_small_families_of_loosely_similar_pages_are_found_among_hundreds_of_blo
     assert np.mean([row.correlation >= truth[int(row.page), -1 - row.rank] - 0.05 for row in result]) >= 0.9
 
 
+def test_packed_curves_lose_nothing():
+    draws = np.random.default_rng(0).uniform(-0.1, 1.1, 90).clip(max=1)
+    views = np.array([*(np.round(draws * most) for most in (1, 255, 256, 65_536, 2**24 - 1, 2**24, 1e15)), draws])
+    assert np.array_equal(unpacked(packed(views)), standardised(views).astype(np.float32))
+
+
+def test_a_sweep_shuffles_each_curve_once_and_in_few_bytes(spark):
+    n, n_days = 600, 400
+    views = np.random.default_rng(0).poisson(60, (n, n_days)).astype(float)
+    rows = pa.table({"page": [str(i) for i in range(n)], "language": ["en"] * n, "views": views.tolist()})
+    wide = WideTable(spark.createDataFrame(rows), tuple(awkward.DAYS[0] + timedelta(t) for t in range(n_days)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert sum(sum(sizes) for _, sizes in shuffles_of(similarity.nearest_curves(wide))) < 1.5 * n * n_days
+
+
 def test_a_poor_start_is_carried_on_until_the_clusters_are_full_and_settled(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(clustering, "_k_means", lambda profiles, k, seed: [[float(far)] * 7 for far in range(k)])
     test_clusters_have_settled(spark, awkward_dir, tmp_path)
