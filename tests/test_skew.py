@@ -5,9 +5,11 @@ import pytest
 from tests import awkward
 from tests.comparison import assert_matches_statement
 from tests.faults import settings
-from tests.plan_log import recorded_writes, shuffles_of
+from tests.plan_log import plan_of, recorded_writes, shuffles_of
 from viewcast.catalog import queries
+from viewcast.operators import traffic
 from viewcast.operators.key_repair import match_keys
+from viewcast.sources.wide import WideTable
 
 CLUSTER_LIKE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -64,3 +66,25 @@ def test_no_task_gets_all_pages_of_one_initial(spark):
         assert matches.collect() == [("p", "cut", 20_000, None)]
         large = [sizes for frame in [*frames, matches] for n_rows, sizes in shuffles_of(frame) if n_rows > 100]
     assert large and all(max(sizes) < 1.5 * sum(sizes) / len(sizes) for sizes in large)
+
+
+def with_few_repeats(spark):
+    """2,000 pages of which the first five come twice, each with one missing day."""
+    cells = "transform(sequence(0, 99), t -> IF(t = 7, NULL, double(pmod(hash(id, t), 10000)))) AS views"
+    rows = spark.range(0, 2005, 1, 4).selectExpr("string(id % 2000) AS page", cells)
+    return WideTable(rows, tuple(awkward.DAYS[:100]))
+
+
+def test_pages_that_come_once_are_neither_shuffled_nor_sorted_to_be_merged(spark):
+    with settings(spark, CLUSTER_LIKE):
+        merged = traffic.merge_repeated_pages(with_few_repeats(spark)).rows
+        assert "Sort" not in plan_of(merged)
+        assert sum(sum(sizes) for _, sizes in shuffles_of(merged)) < 50 * 2000
+
+
+def test_merged_pages_stay_exact_when_they_share_bits(spark, monkeypatch):
+    monkeypatch.setattr(traffic, "BITMAP_WORDS", 1)
+    wide, expected = with_few_repeats(spark), {}
+    for page, views in wide.rows.collect():
+        expected[page] = [before + (cell or 0) for before, cell in zip(expected.get(page, [0] * 100), views)]
+    assert sorted(traffic.merge_repeated_pages(wide).rows.collect()) == sorted(expected.items())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewcast.functions import scores
 from viewcast.operators import arima, series, traffic, weekly_forecasts
-from viewcast.operators.grouping import spread
+from viewcast.operators.grouping import spread_few_files
 from viewcast.plans.pages.inputs import filled_series, screened_series
 from viewcast.sources.tables import read_wide
 from viewcast.sources.workspace import new_folder, save
@@ -14,7 +14,7 @@ from viewcast.sources.workspace import new_folder, save
 def page_next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tomorrow's views of every page in the wide table. The model is fitted to ln(1 + views), so zeros are fine."""
     pages, days = traffic.merge_repeated_pages(read_wide(spark, data_dir))
-    models = arima.fit(series.screen(spread(pages, "page").withColumnRenamed("views", "y"), allow_zero=True))
+    models = arima.fit(series.screen(spread_few_files(pages, "page").withColumnRenamed("views", "y"), allow_zero=True))
     forecast = f"{scores.from_log1p(arima.expected_log(1))} AS forecast"
     return models.selectExpr("page", f"DATE '{days[-1]}' + 1 AS ds", "status", *arima.TERMS, forecast)
 
